@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwash.functions.columns import named, quoted
@@ -71,6 +71,16 @@ def upper_headers(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(name.upper() for name in rows.columns))
 
 
+def with_original(rows: DataFrame, *columns: str) -> DataFrame:
+    """Set the present values of some columns aside, for ``has_changed``."""
+    return rows.withColumn("_original", F.struct(*columns))
+
+
+def has_changed(column: str) -> Column:
+    """Whether a column differs from what ``with_original`` set aside."""
+    return ~F.col(column).eqNullSafe(F.col(f"_original.{column}"))
+
+
 def melt(
     rows: DataFrame, values: Sequence[str] | Mapping[str, Column], keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -87,3 +97,8 @@ def melt(
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name. A column that a table lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
+
+
+def one_row_each(spark: SparkSession, name: str, labels: Iterable[object]) -> DataFrame:
+    """A row per label. Stacked under a table, it makes groups appear that have no rows."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(labels))).alias(name))

@@ -7,17 +7,12 @@ and come here for the join.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwash.functions.columns import quoted
 from ledgerwash.scratch import Stored, checkpoint, store
-
-# Session settings, with their defaults.
-BROADCAST_BYTES_SETTING = "spark.ledgerwash.broadcastBytes"
-BROADCAST_BYTES = 32 * 2**20
-ROWS_PER_SALT_SETTING = "spark.ledgerwash.rowsPerSalt"
-ROWS_PER_SALT = 20_000
+from ledgerwash.settings import BROADCAST_BYTES, ROWS_PER_SALT, SHUFFLE_PARTITIONS
 
 # A key is split once this many of its rows turn up in the sample that looks for hot keys.
 _SAMPLED_PER_SALT = 20
@@ -40,7 +35,7 @@ def attach(
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup can't be attached with a {how!r} join.")
     lookup = store(lookup)
-    if lookup.size <= _setting(rows.sparkSession, BROADCAST_BYTES_SETTING, BROADCAST_BYTES):
+    if lookup.size <= BROADCAST_BYTES.of(rows.sparkSession):
         joined = rows.join(F.broadcast(lookup.frame), list(keys), how)
     else:
         joined = _salted_join(rows, lookup.frame, list(keys), how)
@@ -48,11 +43,6 @@ def attach(
     return joined.selectExpr(*map(quoted, in_order))
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Give each row of a hot key one of several salts, and its lookup row all of them."""
     hot_keys = F.broadcast(_hot_keys(rows, keys))
@@ -74,18 +64,15 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Estimate from a sample which keys need how many salts. This only routes rows."""
     spark = rows.sparkSession
-    rows_per_salt = _setting(spark, ROWS_PER_SALT_SETTING, ROWS_PER_SALT)
+    rows_per_salt = ROWS_PER_SALT.of(spark)
     fraction = min(1.0, _SAMPLED_PER_SALT / rows_per_salt)
     needed = F.ceil(F.count("*") / (fraction * rows_per_salt))
+    useful = F.lit(_SALTS_PER_PARTITION * SHUFFLE_PARTITIONS.of(spark))
     return checkpoint(
         rows.sample(fraction, seed=0)
         .groupBy(F.struct(*keys).alias("_hot_key"))
-        .agg(F.least(needed, F.lit(_SALTS_PER_PARTITION * shuffle_partitions(spark))).alias("_salts"))
+        .agg(F.least(needed, useful).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"))
         .limit(_MOST_HOT_KEYS)
     )
-
-
-def _setting(spark: SparkSession, name: str, default: int) -> int:
-    return int(spark.conf.get(name, str(default)))

@@ -38,6 +38,12 @@ TEXT_COLUMNS = tuple(name for name in COLUMNS if name != PURCHASE_ID)
 
 AMOUNTS = ("valor", "quantidade", "frete", "total")
 
+# A line's columns with their types, in DDL form, before and after cleaning.
+_RAW_TYPES = {PURCHASE_ID: "bigint"} | dict.fromkeys(TEXT_COLUMNS, "string")
+_CLEAN_TYPES = _RAW_TYPES | {"data": "date"} | dict.fromkeys(AMOUNTS, "double")
+RAW_LINE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _RAW_TYPES.items())
+CLEAN_LINE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _CLEAN_TYPES.items())
+
 # Columns that hold one of a limited set of names.
 CATEGORIES = ("produto", "marca", "vendedor", "cliente", "pais", "cidade", "estado")
 

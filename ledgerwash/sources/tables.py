@@ -31,9 +31,13 @@ def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, EXPORT), "line_id")
 
 
-def read_marketplace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the typed marketplace lines. Amounts that are NaN or infinite become null."""
-    return apply_to(read_table(spark, data_dir, MARKETPLACE), finite, AMOUNTS)
+def read_marketplace(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Read the typed marketplace lines: entry_id and the given columns, or all of them.
+
+    Amounts that are NaN or infinite become null.
+    """
+    lines = read_table(spark, data_dir, MARKETPLACE)
+    return apply_to(lines.select("entry_id", *columns) if columns else lines, finite, AMOUNTS)
 
 
 def spread(scan: DataFrame, row_id: str) -> DataFrame:
