@@ -1,5 +1,6 @@
 """The batch jobs on the shop's tables, composed from the operators.
 
 A job takes ``(spark, data_dir)`` and returns its result. A job that also writes something takes an
-``output_dir``; without one, it writes to a new folder under ``spark.checkpoint.dir``.
+``output_dir``, by default a new folder under ``spark.checkpoint.dir``. It writes only to subfolders
+of its own there, and leaves everything else in that folder alone.
 """

@@ -10,7 +10,7 @@ from ledgerwash.operators.columns import melt, one_row_each, union_all
 from ledgerwash.plans.cleaning import DUPLICATE, clean
 from ledgerwash.plans.standardize import sale_month, with_amounts
 from ledgerwash.purchases import AMOUNTS, PURCHASE_ID, TEXT_COLUMNS
-from ledgerwash.scratch import fresh_path
+from ledgerwash.scratch import output_folder
 from ledgerwash.sources.tables import read_export
 
 # Amounts this close to each other count as equal.
@@ -29,7 +29,7 @@ def clean_sales_quarantine(
     """
     raw = read_export(spark, data_dir)
     quarantined = raw.join(clean(raw).dropped_lines().drop(PURCHASE_ID), "line_id")
-    table = output_dir or fresh_path(spark, "quarantine")
+    table = f"{output_folder(spark, output_dir)}/quarantine"
     quarantined.write.mode("overwrite").parquet(table)
     stored = spark.read.schema(quarantined.schema).parquet(table)
     return stored.select("line_id", PURCHASE_ID, "reason", "duplicate_of")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwash.operators.columns import upper_headers
 from ledgerwash.purchases import COLUMNS, REQUIRED_COLUMNS
-from ledgerwash.scratch import fresh_path
+from ledgerwash.scratch import output_folder
 from ledgerwash.sources.csv_delivery import Delivery, parse_delivery, read_delivery
 from ledgerwash.sources.csv_tables import read_csv, write_csv
 from ledgerwash.sources.tables import CSV_RECORDS, REEXPORT, read_table, spread
@@ -20,7 +20,7 @@ def receive(spark: SparkSession, input_path: str, output_dir: str) -> Delivery:
 
 def scan_folder(spark: SparkSession, input_path: str, output_dir: str | None = None) -> DataFrame:
     """Read a folder of purchase files into one table of text, with each row's file name."""
-    delivery = receive(spark, input_path, output_dir or fresh_path(spark, "csv-scan"))
+    delivery = receive(spark, input_path, output_folder(spark, output_dir))
     return delivery.rows().drop("record_id")
 
 
@@ -33,6 +33,6 @@ def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the later export, awkward notes and all, as CSV, and return what the files hold."""
     lines = spread(read_table(spark, data_dir, REEXPORT), "line_id")
-    folder = output_dir or fresh_path(spark, "csv-sink")
+    folder = f"{output_folder(spark, output_dir)}/csv"
     write_csv(upper_headers(lines), folder)
     return read_csv(spark, folder, lines.schema)

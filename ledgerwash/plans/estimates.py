@@ -8,11 +8,10 @@ from ledgerwash.operators import sketches
 from ledgerwash.operators.columns import has_changed, with_original
 from ledgerwash.operators.missing import approx_mean_median_fills, fill_defaults
 from ledgerwash.operators.outliers import approx_fences
-from ledgerwash.plans.snapshots import read_snapshots
 from ledgerwash.plans.standardize import sale_month
 from ledgerwash.purchases import PRICE_GROUP, PURCHASE_ID
-from ledgerwash.scratch import fresh_path
-from ledgerwash.sources.tables import read_export, read_marketplace
+from ledgerwash.scratch import output_folder
+from ledgerwash.sources.tables import read_export, read_marketplace, read_snapshots
 
 COUNTED_NAMES = ("cliente", "produto", "vendedor", "cep")
 KEY_COLUMNS = (PURCHASE_ID, *COUNTED_NAMES, "cidade")
@@ -53,9 +52,9 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_key_diff(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a small summary of each export's purchases, and compare just the two summaries."""
-    output_dir = output_dir or fresh_path(spark, "key-summaries")
+    output_dir = output_folder(spark, output_dir)
     summaries = []
-    for side, lines in zip(("before", "after"), read_snapshots(spark, data_dir)):
+    for side, lines in zip(("keys_before", "keys_after"), read_snapshots(spark, data_dir)):
         summary = sketches.key_summary(lines, PURCHASE_ID)
         summary.write.mode("overwrite").parquet(f"{output_dir}/{side}")
         summaries.append(spark.read.schema(summary.schema).parquet(f"{output_dir}/{side}"))

@@ -7,7 +7,7 @@ from ledgerwash.feed import VERSION, latest_per_line
 from ledgerwash.operators.snapshots import row_changes
 from ledgerwash.plans.cleaning import clean
 from ledgerwash.purchases import CLEAN_LINE_SCHEMA, COLUMNS, RAW_LINE_SCHEMA
-from ledgerwash.scratch import fresh_path
+from ledgerwash.scratch import output_folder
 from ledgerwash.sources.batches import AppendTable, KeyedTable
 from ledgerwash.sources.tables import FEED, read_export, read_table
 
@@ -57,7 +57,7 @@ def merge_corrections(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the feed's corrections, new lines and deletions into the ledger, and return it."""
-    ledger = Ledger(spark, output_dir or fresh_path(spark, "ledger"))
+    ledger = Ledger(spark, f"{output_folder(spark, output_dir)}/ledger")
     ledger.start_from(read_export(spark, data_dir))
     ledger.merge(read_table(spark, data_dir, FEED))
     return ledger.lines()
@@ -77,12 +77,12 @@ def clean_sales_refresh(
     majority, and with it lines that no message touched. Each run stores its change set as a new
     batch under ``change_sets`` before applying it, so a run that stops can simply be repeated.
     """
-    output_dir = output_dir or fresh_path(spark, "refresh")
+    output_dir = output_folder(spark, output_dir)
     published = published_table(spark, output_dir)
     if published.next_batch() == 0:
         published.replace(clean(read_export(spark, data_dir)).clean_rows(), 0)
 
-    corrected = merge_corrections(spark, data_dir, f"{output_dir}/ledger").drop("message_id")
+    corrected = merge_corrections(spark, data_dir, output_dir).drop("message_id")
     schema = f"change string, {CLEAN_LINE_SCHEMA}"
     change_sets = AppendTable(spark, f"{output_dir}/change_sets", schema)
     batch = published.next_batch()

@@ -11,7 +11,7 @@ from ledgerwash.operators.lookup import attach
 from ledgerwash.operators.modes import group_mode
 from ledgerwash.plans.standardize import product_name
 from ledgerwash.purchases import DEFAULTS, PRODUCT_SIMILARITY
-from ledgerwash.scratch import fresh_path, store
+from ledgerwash.scratch import output_folder, store
 from ledgerwash.sources.batches import AppendTable
 from ledgerwash.sources.tables import FEED, POSTAL_RANGES, read_export, read_table
 
@@ -104,7 +104,7 @@ def extend_name_dictionary(
 
     A dictionary that doesn't exist yet is first built from the export.
     """
-    path = output_dir or fresh_path(spark, "name-dictionary")
+    path = f"{output_folder(spark, output_dir)}/name_dictionary"
     dictionary = AppendTable(spark, path, DICTIONARY_SCHEMA)
     if not dictionary.batches():
         unmatched = {"nearest": F.lit(None).cast("string"), "score": F.lit(None).cast("int")}

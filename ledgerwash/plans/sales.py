@@ -19,7 +19,7 @@ from ledgerwash.plans.cleaning import Profile, clean
 from ledgerwash.plans.deliveries import receive
 from ledgerwash.plans.snapshots import write_report
 from ledgerwash.purchases import PRODUCT_SIMILARITY, PURCHASE_ID
-from ledgerwash.scratch import fresh_path, stage
+from ledgerwash.scratch import output_folder, stage
 from ledgerwash.sources.csv_tables import write_csv
 from ledgerwash.sources.tables import EXPORT, REEXPORT, spread, table_path
 
@@ -95,7 +95,7 @@ def clean_sales_report(
 def _run(
     spark: SparkSession, data_dir: str, output_dir: str | None, table: str, profile: Profile
 ) -> Delivered:
-    output_dir = output_dir or fresh_path(spark, "clean-sales")
+    output_dir = output_folder(spark, output_dir)
     return clean_parquet_export(spark, table_path(data_dir, table), output_dir, profile)
 
 

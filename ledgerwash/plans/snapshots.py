@@ -6,14 +6,9 @@ from pyspark.sql import functions as F
 from ledgerwash.operators import report, snapshots
 from ledgerwash.operators.sampling import first_rows
 from ledgerwash.purchases import PURCHASE_ID
-from ledgerwash.scratch import checkpoint, fresh_path
+from ledgerwash.scratch import checkpoint, output_folder
 from ledgerwash.sources.csv_tables import write_csv
-from ledgerwash.sources.tables import EXPORT, REEXPORT, read_table
-
-
-def read_snapshots(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The earlier and the later export."""
-    return read_table(spark, data_dir, EXPORT), read_table(spark, data_dir, REEXPORT)
+from ledgerwash.sources.tables import read_snapshots
 
 
 def write_report(findings: DataFrame, folder: str) -> DataFrame:
@@ -27,7 +22,7 @@ def write_report(findings: DataFrame, folder: str) -> DataFrame:
 def change_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report on rows, purchases, nulls, status changes and brand conflicts, with samples."""
     findings = report.change_report(*read_snapshots(spark, data_dir), PURCHASE_ID)
-    return write_report(findings, output_dir or fresh_path(spark, "change-report"))
+    return write_report(findings, f"{output_folder(spark, output_dir)}/report")
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

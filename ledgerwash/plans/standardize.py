@@ -8,7 +8,7 @@ from ledgerwash.functions import dates, numbers, postal, text
 from ledgerwash.operators import columns
 from ledgerwash.operators.columns import ColumnRule, apply_to, has_columns
 from ledgerwash.operators.synonyms import apply_rules
-from ledgerwash.scratch import fresh_path
+from ledgerwash.scratch import output_folder
 from ledgerwash.sources.tables import EXPORT, SYNONYM_RULES, read_export, read_table
 
 # The layouts in which dates arrive, most trusted first.
@@ -78,7 +78,7 @@ def standardize_lines(
         .withColumn("sale_month", dates.month_label(F.col("data")))
         .drop("_given")
     )
-    table = output_dir or fresh_path(spark, "standardized-lines")
+    table = f"{output_folder(spark, output_dir)}/standardized"
     # Rebalancing gathers each month into few files, and splits a month that is very large.
     writer = typed.hint("rebalance", "sale_month").write.partitionBy("sale_month")
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table)

@@ -60,15 +60,19 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def fresh_path(spark: SparkSession, label: str) -> str:
-    """Name a new location in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
+def output_folder(spark: SparkSession, output_dir: str | None = None) -> str:
+    """The folder under which a job keeps its outputs: the given one, or a new shared one."""
+    if output_dir:
+        return str(output_dir).rstrip("/")
+    return f"{shared_folder(spark)}/output-{uuid4().hex}"
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now and cut its lineage."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    # A checkpoint remembers constraints on its columns, and Spark can fail to rebind them when it
+    # is used twice in one plan. Packed into a struct, the columns carry none.
+    return frame.select(F.struct("*").alias("row")).checkpoint().select("row.*")
 
 
 def store(table: DataFrame | Stored, **metrics: Column) -> Stored:

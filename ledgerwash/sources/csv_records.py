@@ -64,11 +64,8 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     place = ["file_name", "line"]
     single = attach(numbered, spans, place, "left_anti").select(*place, "text")
     joined = _joined(attach(numbered, spans, place, "inner"))
-    text = F.col("text")
-    raw_text = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return single.unionByName(joined).select(
-        "file_name", F.col("line").alias("record_id"), raw_text.alias("raw_text")
-    )
+    raw_text = _without_line_end(F.col("text")).alias("raw_text")
+    return single.unionByName(joined).select("file_name", F.col("line").alias("record_id"), raw_text)
 
 
 def _numbered(lines: DataFrame) -> DataFrame:
@@ -97,7 +94,7 @@ def _spanned_lines(numbered: DataFrame) -> DataFrame:
     """
     text, line = F.col("text"), F.col("line")
     opens = ends_inside_quotes(text)
-    closes = is_well_formed(_after_open_quote(text)) | ~opens
+    closes = is_well_formed(_after_open_quote(_without_line_end(text))) | ~opens
     marks = numbered.where(has_unpaired_quote(text)).select(
         "file_name", "line", "last_line", opens.alias("opens"), closes.alias("closes")
     )
@@ -143,5 +140,9 @@ def _joined(spanned: DataFrame) -> DataFrame:
     )
 
 
+def _without_line_end(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
 def _after_open_quote(text: Column) -> Column:
     return F.concat(F.lit(QUOTE), text)

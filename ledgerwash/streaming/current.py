@@ -15,7 +15,7 @@ from ledgerwash.operators.modes import group_mode
 from ledgerwash.plans.cleaning import with_total
 from ledgerwash.plans.standardize import standard_status, with_amounts
 from ledgerwash.purchases import PURCHASE_ID
-from ledgerwash.scratch import fresh_path, store
+from ledgerwash.scratch import output_folder, store
 from ledgerwash.sources.batches import KeyedTable
 from ledgerwash.streaming.runner import CATCH_UP, Pace, read_feed, run_stream
 
@@ -31,7 +31,7 @@ def stream_upsert_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep a typed table of each changed line's present state, with recomputed totals."""
-    output_dir = output_dir or fresh_path(spark, "stream-upsert-lines")
+    output_dir = output_folder(spark, output_dir)
     table = KeyedTable(spark, f"{output_dir}/lines", _LINE_SCHEMA, ["line_id"])
 
     def upsert(batch: DataFrame, number: int) -> None:
@@ -51,7 +51,7 @@ def stream_seller_mode(
 
     A batch recounts only the purchases that its lines now belong to, or have just left.
     """
-    output_dir = output_dir or fresh_path(spark, "stream-seller-mode")
+    output_dir = output_folder(spark, output_dir)
     ballots = KeyedTable(spark, f"{output_dir}/live_lines", _BALLOT_SCHEMA, ["line_id"])
     purchases = KeyedTable(spark, f"{output_dir}/purchases", _PURCHASE_SCHEMA, [PURCHASE_ID])
 

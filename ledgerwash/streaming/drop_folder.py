@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerwash.functions.dates import parse_date
 from ledgerwash.functions.numbers import parse_money
 from ledgerwash.purchases import COLUMNS, PURCHASE_ID, REQUIRED_COLUMNS
-from ledgerwash.scratch import fresh_path
+from ledgerwash.scratch import output_folder
 from ledgerwash.sources.batches import AppendTable
 from ledgerwash.sources.csv_delivery import parse_delivery
 from ledgerwash.sources.csv_records import assemble_records, text_lines
@@ -31,7 +31,7 @@ def ingest_folder(
     Refused files and malformed records go to tables of their own and never stop the job. Files
     must appear whole, for instance by being moved into the folder.
     """
-    output_dir = output_dir or fresh_path(spark, "stream-csv-ingest")
+    output_dir = output_folder(spark, output_dir)
     raw, refused, malformed, totals = (
         AppendTable(spark, f"{output_dir}/{name}", schema) for name, schema in _SCHEMAS.items()
     )

@@ -11,7 +11,7 @@ from ledgerwash.functions.text import non_empty, title_case, trim
 from ledgerwash.operators.lookup import attach
 from ledgerwash.operators.ordering import with_previous
 from ledgerwash.plans.standardize import standard_status
-from ledgerwash.scratch import fresh_path
+from ledgerwash.scratch import output_folder
 from ledgerwash.sources.batches import BATCH, AppendTable, KeyedTable
 from ledgerwash.streaming.runner import CATCH_UP, Pace, read_feed, run_stream
 
@@ -33,7 +33,7 @@ def stream_quality_windows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Count messages per UTC hour of change: late ones, deletions, and missing or bad values."""
-    output_dir = output_dir or fresh_path(spark, "stream-quality-windows")
+    output_dir = output_folder(spark, output_dir)
     hours = KeyedTable(spark, f"{output_dir}/hours", _HOUR_SCHEMA, ["window_start"])
     is_change = ~F.col("is_deleted")
     delay = F.unix_micros("received_at") - F.unix_micros("event_time")
@@ -65,7 +65,7 @@ def stream_status_transitions(
     out the transitions of the lines it touches twice, without and with its own messages, and adds
     the difference to the stored counts.
     """
-    output_dir = output_dir or fresh_path(spark, "stream-status-transitions")
+    output_dir = output_folder(spark, output_dir)
     versions = AppendTable(spark, f"{output_dir}/versions", _VERSION_SCHEMA)
     counts = KeyedTable(spark, f"{output_dir}/transitions", _TRANSITION_SCHEMA, _STATUS_PAIR)
 

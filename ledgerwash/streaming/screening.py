@@ -18,7 +18,7 @@ from ledgerwash.purchases import (
     PURCHASE_ID,
     RAW_LINE_SCHEMA,
 )
-from ledgerwash.scratch import checkpoint, fresh_path, store
+from ledgerwash.scratch import checkpoint, output_folder, store
 from ledgerwash.sources.batches import AppendTable
 from ledgerwash.sources.tables import read_export
 from ledgerwash.streaming.runner import CATCH_UP, Pace, read_feed, run_stream
@@ -38,7 +38,7 @@ def stream_standardize(
 
     Returns both tables together; problem names the first value that a quarantined line lacks.
     """
-    output_dir = output_dir or fresh_path(spark, "stream-standardize")
+    output_dir = output_folder(spark, output_dir)
     typed = AppendTable(spark, f"{output_dir}/typed", _TYPED_SCHEMA)
     quarantine = AppendTable(spark, f"{output_dir}/quarantine", f"{_TYPED_SCHEMA}, problem string")
 
@@ -60,7 +60,7 @@ def stream_price_screen(
 
     The statistics are stored on the first run, so that a restart judges by the same history.
     """
-    output_dir = output_dir or fresh_path(spark, "stream-price-screen")
+    output_dir = output_folder(spark, output_dir)
     history = AppendTable(spark, f"{output_dir}/history", _HISTORY_SCHEMA)
     verdicts = AppendTable(spark, f"{output_dir}/verdicts", _VERDICT_SCHEMA)
     if not history.batches():
@@ -90,7 +90,7 @@ def stream_drop_duplicates(
     The job's memory is a column of digests in two tables, not streaming state, because it starts
     with the whole export. A batch looks up its own digests in them, so they are only scanned.
     """
-    output_dir = output_dir or fresh_path(spark, "stream-drop-duplicates")
+    output_dir = output_folder(spark, output_dir)
     loaded = AppendTable(spark, f"{output_dir}/export_digests", "digest binary")
     passed = AppendTable(spark, f"{output_dir}/new_lines", f"{RAW_LINE_SCHEMA}, digest binary")
     if not loaded.batches():
