@@ -15,6 +15,9 @@ _CASED_CLASS = r"\p{IsLowercase}\p{IsUppercase}\p{Lt}"
 # Java tests a class that lists Latin-1 characters one by one with a single table lookup, which is
 # several times faster than ranges or Unicode properties.
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
+_LATIN_WORD = "[{}][{}]*+".format(
+    *("".join(filter(case, _LATIN_LETTERS)) for case in (str.isupper, str.islower))
+)
 
 
 def trim(text: Column) -> Column:
@@ -56,13 +59,15 @@ def strip_special(text: Column) -> Column:
 def title_case(text: Column) -> Column:
     """Capitalise each run of cased characters, then trim: "d'ávila" gives "D'Ávila".
 
-    ``initcap`` starts a word only after a space, so text that holds anything but letters and
-    spaces is first cut into runs.
+    Most values are right already and are only checked. ``initcap`` starts a word only after a
+    space, so text that holds anything but letters and spaces is first cut into runs.
     """
     runs = F.regexp_extract_all(text, F.lit(f"[{_CASED_CLASS}]+|[^{_CASED_CLASS}]+"), 0)
-    run_by_run = F.array_join(F.transform(runs, F.initcap), "")
-    plain_words = text.rlike(rf"\A[ {_LATIN_LETTERS}]*+\z")
-    return trim(F.when(plain_words, F.initcap(text)).otherwise(run_by_run))
+    return (
+        F.when(text.rlike(rf"\A{_LATIN_WORD}(?:[ '-]{_LATIN_WORD})*+\z"), text)
+        .when(text.rlike(rf"\A[ {_LATIN_LETTERS}]*+\z"), F.initcap(F.trim(text)))
+        .otherwise(trim(F.array_join(F.transform(runs, F.initcap), "")))
+    )
 
 
 def standard_name(text: Column, synonyms: Mapping[str, str]) -> Column:

@@ -8,53 +8,64 @@ from pyspark.sql import functions as F
 
 from ledgerwash.functions.numbers import round_money
 from ledgerwash.operators.lookup import attach
-from ledgerwash.operators.quantiles import medians, value_counts
+from ledgerwash.operators.quantiles import value_counts
 from ledgerwash.scratch import Stored, checkpoint, store
 
 # A level that was seen fewer times than this gets no effect of its own.
 MIN_LEVEL_ROWS = 3
 
+# Residuals are rounded to steps of this relative size before their median is taken.
+_PRECISION = 0.002
+
 
 @dataclass(frozen=True)
 class AdditiveModel:
     """One table of effects per factor, fitted in turn to what the earlier ones left unexplained.
 
-    An effect is the exact median of its level's residuals (Tukey's median polish). That minimises
-    the absolute error, ignores outliers and gives the same model on any cluster. An unseen level
-    has no effect, so factors should go from coarse to fine. The tables stay distributed.
+    An effect is the median of its level's residuals (Tukey's median polish). That minimises the
+    absolute error, ignores outliers and gives the same model on any cluster. An unseen level has
+    no effect, so factors should go from coarse to fine. The tables stay distributed.
     """
 
+    base: float | None
     factors: Sequence[Column]
     effects: Sequence[Stored]
 
     @classmethod
     def fit(cls, rows: DataFrame, target: str, factors: Sequence[Column]) -> "AdditiveModel":
-        """Learn the amount of money in ``target`` from rows where it is not null."""
-        # The constant first factor yields the base value.
-        factors = [F.lit(0), *factors]
+        """Learn the amount in ``target`` from the rows where it is not null."""
         levels = [f"level_{index}" for index in range(len(factors))]
         hashed = (F.xxhash64(factor).alias(level) for factor, level in zip(factors, levels))
         known = rows.where(F.isnotnull(target)).select(*hashed, target)
-        residuals = checkpoint(value_counts(known, levels, target))
+        counts = checkpoint(value_counts(known, levels, target))
 
-        effects = []
+        (base,) = counts.agg(_coarse_median()).first()
+        residuals, effects = counts.withColumn("value", F.col("value") - F.lit(base)), []
         for level in levels:
-            centres = medians(value_counts(residuals, [level], "value", "weight"), [level])
-            supported = centres.where(F.col("known") >= (MIN_LEVEL_ROWS if effects else 1))
-            effects.append(store(supported.select(level, "median").toDF("_level", "_effect")))
+            effect = (
+                residuals.groupBy(F.col(level).alias("_level"))
+                .agg(_coarse_median().alias("_effect"), F.sum("weight").alias("seen"))
+                .where(F.col("seen") >= MIN_LEVEL_ROWS)
+            )
+            effects.append(store(effect.drop("seen")))
             residuals = _shifted(residuals, "value", F.col(level), effects[-1], sign=-1)
-        return cls(factors, effects)
+        return cls(base, factors, effects)
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the predicted amount. It is null only if there was nothing to learn from."""
-        start = 0.0 if self.effects[0].rows else None
-        rows = rows.withColumn(name, F.lit(start).cast("double"))
+        """Add the predicted amount, to two places. It is null only if nothing was learned."""
+        rows = rows.withColumn(name, F.lit(self.base).cast("double"))
         for factor, effect in zip(self.factors, self.effects):
             rows = _shifted(rows, name, F.xxhash64(factor), effect, sign=1)
-        return rows
+        return rows.withColumn(name, round_money(F.col(name)))
+
+
+def _coarse_median() -> Column:
+    """Aggregate: a weighted median whose buffer is bounded by the steps of a logarithmic scale."""
+    step = F.rint(F.asinh("value") / _PRECISION)
+    return F.sinh(F.percentile(step, 0.5, F.col("weight")) * _PRECISION)
 
 
 def _shifted(rows: DataFrame, column: str, level: Column, effect: Stored, sign: int) -> DataFrame:
-    moved = round_money(F.col(column) + sign * F.coalesce("_effect", F.lit(0.0)))
+    moved = F.col(column) + sign * F.coalesce("_effect", F.lit(0.0))
     joined = attach(rows.withColumn("_level", level), effect, ["_level"])
     return joined.withColumn(column, moved).drop("_level", "_effect")

@@ -23,6 +23,6 @@ def words(plain: Column) -> Column:
 
 
 def character_grams(plain: Column, size: int) -> Column:
-    """The distinct runs of ``size`` characters in a ``plain_text``, counting a space at each end."""
+    """The distinct runs of ``size`` characters in a ``plain_text``, with a space at each end."""
     padded = F.concat(F.lit(" "), plain, F.lit(" "))
     return F.array_distinct(F.regexp_extract_all(padded, F.lit(f"(?=(.{{{size}}}))"), 1))

@@ -10,6 +10,7 @@ from ledgerwash.scratch import Stored, store
 from ledgerwash.settings import CELL_NAMES, SHUFFLE_PARTITIONS
 
 _MEMBERS_PER_PARTITION = 1000
+_SAMPLED_PER_CELL = 64
 
 
 def join_buckets(
@@ -44,15 +45,17 @@ def join_buckets(
 
 
 def _grids(left: DataFrame, right: DataFrame, keys: list[str], cell_size: int) -> Stored:
-    """The number of grid rows and columns of each bucket that needs more than one cell."""
+    """Estimate from a sample which buckets need how large a grid. This only routes rows."""
+    sampled = min(cell_size, _SAMPLED_PER_CELL)
     is_left = F.col("_is_left")
     return store(
         left.select(*keys, F.lit(True).alias("_is_left"))
         .unionByName(right.select(*keys, F.lit(False).alias("_is_left")))
+        .sample(sampled / cell_size, seed=0)
         .groupBy(*keys)
         .agg(
-            F.ceil(F.count_if(is_left) / cell_size).alias("_rows"),
-            F.ceil(F.count_if(~is_left) / cell_size).alias("_columns"),
+            F.ceil(F.count_if(is_left) / sampled).alias("_rows"),
+            F.ceil(F.count_if(~is_left) / sampled).alias("_columns"),
         )
         .where("_rows * _columns > 1")
     )

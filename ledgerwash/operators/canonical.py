@@ -10,16 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwash.functions.columns import named
+from ledgerwash.operators.candidates import Threshold, index_names
 from ledgerwash.operators.columns import one_row_each, union_all
 from ledgerwash.operators.graphs import connected_components, greedy_independent_set
 from ledgerwash.operators.lookup import attach
 from ledgerwash.operators.modes import most_frequent
 from ledgerwash.operators.ordering import with_ordinal, with_rising_id
-from ledgerwash.operators.similarity import Threshold, index_names, similar_between, similar_within
+from ledgerwash.operators.similarity import similar_pairs
 from ledgerwash.scratch import Stored, checkpoint, store
 from ledgerwash.settings import FIRST_WAVE_NAMES
 
-_WAVE_GROWTH = 8
+_WAVE_GROWTH = 16
 
 
 def vocabulary(rows: DataFrame, column: str, order: str, block: Sequence[str] = ()) -> DataFrame:
@@ -104,7 +105,7 @@ def name_components(names: DataFrame, threshold: int) -> DataFrame:
     """
     node = F.monotonically_increasing_id().alias("node")
     nodes = index_names(names.select(node, "name", "lines"))
-    edges = similar_within(nodes, threshold).selectExpr("a.node AS source", "b.node AS target")
+    edges = similar_pairs(nodes, threshold).selectExpr("a.node AS source", "b.node AS target")
     labelled = connected_components(nodes.frame.select("node", "name", "lines"), edges)
     components = labelled.groupBy("component").agg(
         most_frequent("name", "lines").alias("canonical"), F.count("*").alias("component_names")
@@ -133,9 +134,8 @@ def _neighbourhoods(names: Stored, threshold: Threshold, block: Sequence[str]) -
         wave_nodes = wave.select("node")
         outside = store(attach(non_seeds, wave_nodes, ["node"], "left_anti"))
         seed_names = store(attach(wave.frame, seeds, ["node"], "left_semi"))
-        reached = checkpoint(
-            _members(similar_between(seed_names, outside, threshold, block), "a", "b", block)
-        )
+        pairs = similar_pairs(seed_names, threshold, block, others=outside)
+        reached = checkpoint(_members(pairs, "a", "b", block))
         found.append(reached)
 
         settled = wave_nodes.frame.union(reached.select("node")).distinct()
@@ -150,15 +150,16 @@ def _earliest(names: Stored, block: Sequence[str], limit: int) -> Stored:
     """The first ``limit`` names of each block."""
     if names.rows <= limit:
         return names
-    numbered = with_ordinal(names.frame, block, ["node"], "_place")
-    return store(numbered.where(F.col("_place") <= limit).drop("_place"))
+    numbered = with_ordinal(names.frame.select(*block, "node"), block, ["node"], "place")
+    later = store(numbered.where(F.col("place") > limit).select("node"))
+    return store(attach(names.frame, later, ["node"], "left_anti")) if later.rows else names
 
 
 def _settle_wave(
     wave: Stored, threshold: Threshold, block: Sequence[str]
 ) -> tuple[Stored, DataFrame]:
     """The seeds of a wave, and the members that they have inside it."""
-    pairs = checkpoint(similar_within(wave, threshold, block))
+    pairs = checkpoint(similar_pairs(wave, threshold, block))
     edges = pairs.select(
         F.least("a.node", "b.node").alias("earlier"), F.greatest("a.node", "b.node").alias("later")
     )
@@ -171,4 +172,5 @@ def _settle_wave(
 
 
 def _members(pairs: DataFrame, seed_side: str, member_side: str, block: Sequence[str]) -> DataFrame:
-    return pairs.select(*block, F.col(f"{seed_side}.node").alias("seed"), f"{member_side}.*")
+    member = (F.col(member_side)[field].alias(field) for field in ("node", "name", "lines"))
+    return pairs.select(*block, F.col(seed_side)["node"].alias("seed"), *member)

@@ -11,7 +11,7 @@ from ledgerwash.operators.columns import melt, one_row_each, union_all
 from ledgerwash.operators.lookup import attach
 from ledgerwash.operators.modes import group_mode, with_mode
 from ledgerwash.operators.quantiles import value_counts
-from ledgerwash.scratch import checkpoint
+from ledgerwash.scratch import checkpoint, store
 
 TIE_SEPARATOR = "|"
 
@@ -42,11 +42,13 @@ def dependency_violations(
     """
     known = rows.where(all_present([determinant, dependent]))
     counts = checkpoint(value_counts(known, [determinant], dependent))
-    disputed = (
+    disputed = store(
         counts.groupBy(determinant)
         .agg(F.max("weight").alias("top"), F.min("weight").alias("bottom"))
         .where("bottom < top")
     )
+    if not disputed.rows:
+        return known.limit(0).withColumn("expected", F.lit("") if list_ties else named(dependent))
     contested = attach(counts, disputed, [determinant], "inner")
     all_ties = F.array_join(F.sort_array(F.collect_list("value")), TIE_SEPARATOR)
     accepted = (

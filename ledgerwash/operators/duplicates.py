@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwash.functions.columns import all_present, quoted
+from ledgerwash.operators.candidates import index_names
 from ledgerwash.operators.canonical import vocabulary
 from ledgerwash.operators.lookup import attach
-from ledgerwash.operators.similarity import index_names, similar_within
-from ledgerwash.scratch import checkpoint, stage, store
+from ledgerwash.operators.similarity import similar_pairs
+from ledgerwash.scratch import checkpoint, store
 
 
 def drop_duplicates(rows: DataFrame, order: str, count_as: str | None = None) -> DataFrame:
@@ -27,7 +28,7 @@ def drop_duplicates(rows: DataFrame, order: str, count_as: str | None = None) ->
 
 
 def later_copies(rows: DataFrame, order: str) -> DataFrame:
-    """The rows that ``drop_duplicates`` removes, with the ``order`` of the first as duplicate_of."""
+    """The rows that ``drop_duplicates`` removes; duplicate_of is the first one's ``order``."""
     content = F.struct(*_content(rows, order)).alias("_content")
     repeated = drop_duplicates(rows, order, "_copies").where("_copies > 1")
     firsts = repeated.select(content, F.col(order).alias("duplicate_of"))
@@ -50,27 +51,30 @@ def near_duplicates(
     """
     block = [f"_same_{index}" for index in range(len(same))]
     keys = [*block, "name"]
-    content = F.struct(*_content(rows, order))
-    keyed = stage(rows.select(order, *same, name, content).toDF(order, *keys, "content"))
-    keyed = keyed.where(all_present(keys))
-
+    keyed = checkpoint(rows.select(order, *same, name).toDF(order, *keys)).where(all_present(keys))
     names = checkpoint(vocabulary(keyed, "name", order, block))
-    originals = store(_first_matches(names, threshold, block))
-    original_ids = originals.frame.select(F.col("duplicate_of").alias(order)).distinct()
-    contents = attach(keyed.select(order, "content"), original_ids, [order], "left_semi")
+    repeats = checkpoint(
+        attach(keyed, _first_matches(names, threshold, block), keys, "inner")
+        .where(F.col(order) > F.col("duplicate_of"))
+        .select(order, "duplicate_of", "score")
+    )
 
-    repeats = attach(keyed, originals, keys, "inner").where(F.col(order) > F.col("duplicate_of"))
-    exact_copy = (F.col("content") == F.col("original")).alias("exact_copy")
-    compared = attach(repeats, contents.toDF("duplicate_of", "original"), ["duplicate_of"])
-    return compared.select(order, "duplicate_of", "score", exact_copy)
+    # Whole rows are fetched only for the few pairs that are left.
+    involved = repeats.select(F.explode(F.array(order, "duplicate_of")).alias(order)).distinct()
+    content = F.struct(*_content(rows, order)).alias("content")
+    contents = store(attach(rows, involved, [order], "left_semi").select(order, content))
+    firsts = contents.select(F.col(order).alias("duplicate_of"), F.col("content").alias("original"))
+    return (
+        attach(attach(repeats, contents, [order]), firsts, ["duplicate_of"])
+        .withColumn("exact_copy", F.col("content") == F.col("original"))
+        .drop("content", "original")
+    )
 
 
 def _first_matches(names: DataFrame, threshold: int, block: Sequence[str]) -> DataFrame:
     """For each name that has a duplicate among its rows, the first row with a similar name."""
     crowded = names.groupBy(*block).count().where("count > 1").drop("count")
-    pairs = similar_within(
-        index_names(attach(names, crowded, block, "left_semi")), threshold, block
-    )
+    pairs = similar_pairs(index_names(attach(names, crowded, block, "left_semi")), threshold, block)
     a_is_first = F.col("a.first_seen") < F.col("b.first_seen")
     other_spellings = pairs.select(
         *block,

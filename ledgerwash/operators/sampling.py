@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwash.operators.lookup import attach
-from ledgerwash.scratch import store
+from ledgerwash.scratch import checkpoint, store
 
 # A shortlist is expected to hold this many times the wanted rows, plus the margin. By the
 # Chernoff bound it comes out too short with a probability below 1e-40.
@@ -30,6 +30,7 @@ def stratified_sample(
     the lowest hashes of the unique ``row_id`` are drawn, so the sample doesn't depend on how the
     table is stored. Only a shortlist of low hashes is ever sorted.
     """
+    rows = checkpoint(rows)
     sizes = rows.groupBy(stratum).agg(F.count("*").alias("stratum_lines"))
     lines = F.col("stratum_lines")
     ticket = F.xxhash64(row_id, F.lit(seed))

@@ -1,182 +1,81 @@
-"""Similarity joins over tables of distinct names.
-
-A common subsequence can't be longer than the number of characters that two names share. So two
-names that reach a threshold must share one of their rarest characters (prefix filtering; Xiao et
-al., 2008). Each name is filed under those few characters, the two sides meet in an equi-join on
-them, and bit counts on the names' letter profiles reject most candidates inside the join. Only
-the rest are scored. None of the filters loses a pair.
+"""Similarity joins over tables of distinct names: find candidate pairs, then score them exactly.
 
 Tables of names have a column ``name`` that is unique within a ``block``; names in different
-blocks are never compared. Pairs come back as the block, two structs a and b that hold each side's
-other columns, and the score.
+blocks are never compared.
 """
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwash.functions.similarity import PLANE_FIELDS, letter_profile, minhash_bands, similarity
-from ledgerwash.operators.buckets import join_buckets
+from ledgerwash.functions.similarity import similarity
+from ledgerwash.operators import candidates
+from ledgerwash.operators.candidates import INDEX_COLUMNS, Threshold, index_names
 from ledgerwash.operators.lookup import attach
-from ledgerwash.scratch import Stored, store
-
-# A threshold is a score from 1 to 100, or the name of a block column that holds one.
-Threshold = int | str
-
-_PROFILE = "_profile"
-_BOUND_FIELDS = ("length", *PLANE_FIELDS, "spare")
-
-_LEAST_HASHES_PER_BAND = 5
-_MOST_BANDS = 2048
+from ledgerwash.scratch import Stored
+from ledgerwash.settings import CELL_NAMES
 
 
-def index_names(names: DataFrame) -> Stored:
-    """Store names together with the letter profiles that the joins need."""
-    return store(names.withColumn(_PROFILE, letter_profile(F.col("name"))))
-
+def similar_pairs(
+    names: Stored, threshold: Threshold, block: Sequence[str] = (), others: Stored | None = None
+) -> DataFrame:
+    """Find every pair of different indexed names that reaches the threshold, each pair once.
 
-def similar_within(names: Stored, threshold: Threshold, block: Sequence[str] = ()) -> DataFrame:
-    """Every pair of different indexed names that reaches the threshold, once, the shorter first."""
-    shorter = _postings(names.frame, threshold, partners_are_longer=True)
-    longer = _postings(names.frame, threshold)
-    in_order = (F.col("a._length") < F.col("b._length")) | (
-        (F.col("a._length") == F.col("b._length")) & (F.col("a.name") < F.col("b.name"))
+    With ``others``, a pair is one of the names and one of the others instead. Returns the block,
+    two structs a and b with each side's other columns, and the score.
+    """
+    use_segments = (
+        isinstance(threshold, int)
+        and candidates.segment_length(threshold) >= candidates.MIN_SEGMENT_LENGTH
+        and _has_large_block(others or names, block)
     )
-    joined = join_buckets(shorter, longer, [*block, "_class"], "name", names.rows)
-    candidates = joined.where(_is_candidate(threshold) & in_order)
-    return _scored(candidates, names.frame, names.frame, threshold, block)
-
-
-def similar_between(
-    left: Stored, right: Stored, threshold: Threshold, block: Sequence[str] = ()
-) -> DataFrame:
-    """Every pair of a left and a right indexed name that reaches the threshold."""
-    sides = (_postings(side.frame, threshold) for side in (left, right))
-    joined = join_buckets(*sides, [*block, "_class"], "name", max(left.rows, right.rows))
-    candidates = joined.where(_is_candidate(threshold))
-    return _scored(candidates, left.frame, right.frame, threshold, block)
+    find = candidates.by_segments if use_segments else candidates.by_rare_letters
+    return _scored(find(names, others, threshold, block), threshold)
 
 
 def similarity_join(names: DataFrame, threshold: int) -> DataFrame:
     """All similar pairs of distinct names as (name_a, name_b, score), name_a the smaller."""
-    return _as_sorted_pairs(similar_within(index_names(names.select("name")), threshold))
+    return _as_sorted_pairs(similar_pairs(index_names(names.select("name")), threshold))
 
 
 def approx_similarity_join(names: DataFrame, threshold: int, recall: float = 0.9) -> DataFrame:
     """Like ``similarity_join``, for high thresholds and vocabularies of any size.
 
-    Candidates come from MinHash banding over character pairs and are then scored exactly, so no
-    false pair is returned. There are enough bands that even the least alike qualifying pairs are
-    found with a probability of about ``recall``; typical pairs fare much better. Bands get
-    stricter as the vocabulary grows, which keeps chance collisions in check.
+    It returns no false pair, and can be expected to find at least a share ``recall`` of the true.
     """
-    indexed = index_names(names.select("name"))
-    bands, hashes_per_band = _banding(threshold, recall, indexed.rows)
-    keyed = store(
-        indexed.frame.withColumn("_keys", minhash_bands(F.col("name"), bands, hashes_per_band))
-    )
-    postings = keyed.frame.select("name", *_bound_fields(), F.explode("_keys").alias("_key"))
-    candidates = (
-        join_buckets(postings, postings, ["_key"], "name", keyed.rows)
-        .where(_reaches(_shared_characters(), threshold) & (F.col("a.name") < F.col("b.name")))
-        .select(F.col("a.name").alias("name_a"), F.col("b.name").alias("name_b"))
-        .distinct()
-    )
-    scored = candidates.withColumn("score", similarity(F.col("name_a"), F.col("name_b")))
-    return scored.where(F.col("score") >= threshold)
+    pairs = candidates.by_minhash(index_names(names.select("name")), threshold, recall)
+    return _as_sorted_pairs(_scored(pairs, threshold))
 
 
-def with_best_match(names: DataFrame, candidates: DataFrame, threshold: int) -> DataFrame:
-    """Add to each distinct name the score and the columns of its most similar candidate.
+def with_best_match(names: DataFrame, choices: DataFrame, threshold: int) -> DataFrame:
+    """Add to each distinct name the score and the columns of the most similar of the choices.
 
-    ``candidates`` has a column ``name``, which is scored, and others, which are added and which
-    break ties, the smallest winning. The added columns are null if no candidate is similar.
+    ``choices`` has a column ``name``, which is scored, and others, which are added and which
+    break ties, the smallest winning. The added columns are null if no choice is similar enough.
     """
-    added = [column for column in candidates.columns if column != "name"]
+    added = [column for column in choices.columns if column != "name"]
     indexed = index_names(names)
-    pairs = similar_between(indexed.select("name", _PROFILE), index_names(candidates), threshold)
+    pairs = similar_pairs(indexed, threshold, others=index_names(choices))
     ranked = F.struct((-F.col("score")).alias("rank"), *(f"b.{column}" for column in added))
     best = (
         pairs.groupBy(F.col("a.name").alias("name"))
         .agg(F.min(ranked).alias("best"), F.max("score").alias("score"))
         .select("name", *(f"best.{column}" for column in added), "score")
     )
-    return attach(indexed.frame.drop(_PROFILE), best, ["name"])
+    return attach(indexed.frame.drop(*INDEX_COLUMNS), best, ["name"])
 
 
-def _postings(
-    names: DataFrame, threshold: Threshold, partners_are_longer: bool = False
-) -> DataFrame:
-    """File each name under the character classes that could be the rarest it shares with a partner.
-
-    If class c is that class, the two have at most ``reach[c]`` characters in common.
-    """
-    length, reach = F.col("_length"), F.col("_reach")
-    shortest_partner = length if partners_are_longer else reach
-    return (
-        names.select(
-            "*", *_bound_fields(), F.posexplode(f"{_PROFILE}.reach").alias("_class", "_reach")
-        )
-        .where(_reaches(reach, threshold, length + shortest_partner))
-        .withColumn("_rarer", F.expr("_plane0 & ~shiftleft(-1L, _class)"))
-        .drop(_PROFILE)
-    )
+def _has_large_block(names: Stored, block: Sequence[str]) -> bool:
+    """Whether the pairs that segments avoid would outweigh their extra rows per name."""
+    limit = CELL_NAMES.of(names.frame.sparkSession)
+    large_blocks = names.frame.groupBy(*block).count().where(F.col("count") > limit)
+    return names.rows > limit and not large_blocks.isEmpty()
 
 
-def _bound_fields() -> list[Column]:
-    return [F.col(f"{_PROFILE}.{field}").alias(f"_{field}") for field in _BOUND_FIELDS]
-
-
-def _is_candidate(threshold: Threshold) -> Column:
-    """Accept a pair only in the bucket of its rarest shared class, and only if it can qualify."""
-    is_rarest_shared = F.col("a._rarer").bitwiseAND(F.col("b._rarer")) == 0
-    return (
-        is_rarest_shared
-        & _reaches(F.least("a._reach", "b._reach"), threshold)
-        & _reaches(_shared_characters(), threshold)
-    )
-
-
-def _shared_characters() -> Column:
-    """An upper bound on the number of characters that a and b have in common."""
-    shared = F.least("a._spare", "b._spare")
-    for plane in PLANE_FIELDS:
-        shared += F.bit_count(F.col(f"a._{plane}").bitwiseAND(F.col(f"b._{plane}")))
-    return shared
-
-
-def _reaches(common: Column, threshold: Threshold, summed_length: Column | None = None) -> Column:
-    """Whether a common subsequence this long could be rounded up to the threshold."""
-    if summed_length is None:
-        summed_length = F.col("a._length") + F.col("b._length")
-    return common.cast("bigint") * 400 >= (_as_column(threshold) * 2 - 1) * summed_length
-
-
-def _as_column(threshold: Threshold) -> Column:
-    if isinstance(threshold, str):
-        return F.col(threshold)
-    if not 1 <= threshold <= 100:
-        raise ValueError(f"A similarity threshold lies between 1 and 100, not at {threshold}.")
-    return F.lit(threshold)
-
-
-def _scored(
-    candidates: DataFrame,
-    left: DataFrame,
-    right: DataFrame,
-    threshold: Threshold,
-    block: Sequence[str],
-) -> DataFrame:
-    def side(alias: str, names: DataFrame) -> Column:
-        own = (column for column in names.columns if column not in (*block, _PROFILE))
-        return F.struct(*(f"{alias}.{column}" for column in own)).alias(alias)
-
-    score = similarity(F.col("a.name"), F.col("b.name")).alias("score")
-    # The new alias frees the names a and b, which now mean the structs.
-    pairs = candidates.select(*block, side("a", left), side("b", right), score).alias("pairs")
-    return pairs.where(F.col("score") >= _as_column(threshold))
+def _scored(pairs: DataFrame, threshold: Threshold) -> DataFrame:
+    scored = pairs.withColumn("score", similarity(F.col("a.name"), F.col("b.name")))
+    return scored.where(F.col("score") >= candidates.as_column(threshold))
 
 
 def _as_sorted_pairs(pairs: DataFrame) -> DataFrame:
@@ -185,16 +84,3 @@ def _as_sorted_pairs(pairs: DataFrame) -> DataFrame:
         F.greatest("a.name", "b.name").alias("name_b"),
         "score",
     )
-
-
-def _banding(threshold: int, recall: float, vocabulary_size: int) -> tuple[int, int]:
-    """Choose the number of bands and of hashes per band."""
-    # Each character outside the common subsequence breaks at most one of its character pairs.
-    least_shared = max(1.5 * (threshold - 0.5) / 100 - 1, 0.0)
-    least_jaccard = least_shared / (1 - least_shared)
-    hashes_per_band = max(_LEAST_HASHES_PER_BAND, int(math.log10(vocabulary_size + 1)))
-    gain_per_band = -math.log1p(-(least_jaccard**hashes_per_band))
-    needed = -math.log1p(-recall)
-    if needed > gain_per_band * _MOST_BANDS:
-        raise ValueError(f"Threshold {threshold} is too low for MinHash; use similarity_join.")
-    return math.ceil(needed / gain_per_band), hashes_per_band

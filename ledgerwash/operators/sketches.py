@@ -1,4 +1,4 @@
-"""Estimates from mergeable sketches of bounded size. Each scans its input once and shuffles no rows."""
+"""Estimates from mergeable sketches of bounded size. Each takes one scan of its input."""
 
 from collections.abc import Mapping, Sequence
 

@@ -26,7 +26,8 @@ def apply_rules(rows: DataFrame, rules: DataFrame, columns: Sequence[str]) -> Da
     rows = rows.withColumn("replaced", F.lit(0))
     for column in columns:
         own_rules = newest.where(F.col("field_name") == column).select("_spelling", "_preferred")
-        matched = attach(rows.withColumn("_spelling", trim(named(column))), own_rules, ["_spelling"])
+        spelled = rows.withColumn("_spelling", trim(named(column)))
+        matched = attach(spelled, own_rules, ["_spelling"])
         rows = matched.withColumns(
             {
                 column: F.coalesce("_preferred", named(column)),

@@ -4,14 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwash.functions.columns import first_label
-from ledgerwash.functions.dates import month_label
 from ledgerwash.functions.numbers import to_number
 from ledgerwash.operators.columns import melt, one_row_each, union_all
-from ledgerwash.plans.cleaning import DUPLICATE, clean
+from ledgerwash.operators.lookup import attach
+from ledgerwash.plans.cleaning import clean
 from ledgerwash.plans.standardize import sale_month, with_amounts
 from ledgerwash.purchases import AMOUNTS, PURCHASE_ID, TEXT_COLUMNS
 from ledgerwash.scratch import output_folder
-from ledgerwash.sources.tables import read_export
+from ledgerwash.sources.tables import EXPORT, read_export, read_table
 
 # Amounts this close to each other count as equal.
 AMOUNT_TOLERANCE = 1e-6
@@ -27,8 +27,8 @@ def clean_sales_quarantine(
     The lines are also written with their raw values to a quarantine table, which a rerun
     replaces, so that they can be repaired at the source.
     """
-    raw = read_export(spark, data_dir)
-    quarantined = raw.join(clean(raw).dropped_lines().drop(PURCHASE_ID), "line_id")
+    dropped = clean(read_export(spark, data_dir)).dropped_lines()
+    quarantined = attach(read_table(spark, data_dir, EXPORT), dropped, ["line_id"], "inner")
     table = f"{output_folder(spark, output_dir)}/quarantine"
     quarantined.write.mode("overwrite").parquet(table)
     stored = spark.read.schema(quarantined.schema).parquet(table)
@@ -57,27 +57,23 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     stated = raw.select(
         "line_id", sale_month().alias("sale_month"), to_number(F.col("total")).alias("stated")
     )
-    reason, amount = F.col("reason"), F.col("stated")
-    before = (
-        stated.join(cleaning.dropped_lines(), "line_id", "left")
+    delivered = cleaning.traced_rows().select("line_id", PURCHASE_ID, "total")
+    is_rejected, is_delivered = F.isnotnull("reason"), F.isnotnull("total")
+    return (
+        stated.join(cleaning.rejected, "line_id", "left")
+        .join(delivered, "line_id", "left")
         .groupBy("sale_month")
         .agg(
             F.count("*").alias("raw_lines"),
-            F.sum(amount).alias("stated_total"),
-            F.sum(F.when(reason == DUPLICATE, amount)).alias("duplicate_total"),
-            F.sum(F.when(reason != DUPLICATE, amount)).alias("rejected_total"),
-        )
-    )
-    after = (
-        cleaning.clean_rows()
-        .groupBy(month_label(F.col("data")).alias("sale_month"))
-        .agg(
-            F.count("*").alias("clean_lines"),
+            F.sum("stated").alias("stated_total"),
+            F.sum(F.when(~is_rejected & ~is_delivered, F.col("stated"))).alias("duplicate_total"),
+            F.sum(F.when(is_rejected, F.col("stated"))).alias("rejected_total"),
+            F.count_if(is_delivered).alias("clean_lines"),
             F.count_distinct(PURCHASE_ID).alias("clean_purchases"),
             F.sum("total").alias("clean_total"),
         )
+        .fillna(0)
     )
-    return before.join(after, "sale_month", "left").fillna(0)
 
 
 def _cell_fate(column: str) -> Column:

@@ -25,7 +25,12 @@ from ledgerwash.functions.columns import all_present, first_label
 from ledgerwash.functions.numbers import clamp_min, line_total, parse_money_signed, round_money
 from ledgerwash.functions.text import title_case
 from ledgerwash.operators import outliers
-from ledgerwash.operators.canonical import fuzzy_canonicalize
+from ledgerwash.operators.canonical import (
+    canonical_names,
+    fuzzy_canonicalize,
+    replace_names,
+    vocabulary,
+)
 from ledgerwash.operators.columns import apply_to, require_columns, union_all
 from ledgerwash.operators.dependencies import repair_dependency
 from ledgerwash.operators.duplicates import drop_duplicates, later_copies
@@ -35,8 +40,6 @@ from ledgerwash.plans.standardize import product_name, standardize
 from ledgerwash.purchases import PRICE_GROUP, PRODUCT_SIMILARITY, PURCHASE_ID
 from ledgerwash.scratch import stage
 
-DUPLICATE = "duplicate"
-
 _PRICE_REASONS = {
     "no_product_or_brand": outliers.NO_GROUP,
     "no_price": outliers.NO_PRICE,
@@ -55,8 +58,8 @@ class Profile(StrEnum):
 class Cleaning:
     """What became of each line of an export.
 
-    ``kept`` holds the cleaned lines, repeats still included, and ``rejected`` holds the purchase
-    id and the reason of the others. Both identify a line by the column ``order``.
+    ``kept`` holds the cleaned lines, repeats still included, and ``rejected`` holds the reason for
+    each of the others. Both identify a line by the column ``order``.
     """
 
     kept: DataFrame
@@ -72,11 +75,9 @@ class Cleaning:
         return drop_duplicates(self.kept, self.order)
 
     def dropped_lines(self) -> DataFrame:
-        """Every other line: ``order``, purchase id, reason and, for a repeat, duplicate_of."""
-        repeats = later_copies(self.kept, self.order).select(
-            self.order, PURCHASE_ID, F.lit(DUPLICATE).alias("reason"), "duplicate_of"
-        )
-        return union_all([self.rejected, repeats])
+        """Every other line: ``order``, reason and, for a repeat, duplicate_of."""
+        repeats = later_copies(self.kept, self.order).select(self.order, "duplicate_of")
+        return union_all([self.rejected, repeats.withColumn("reason", F.lit("duplicate"))])
 
 
 def clean(
@@ -93,7 +94,7 @@ def clean(
     require_columns(raw, [order, *purchases.REQUIRED_COLUMNS])
     steps = {Profile.CLASSIC: _classic, Profile.CORRECTED: _corrected}[Profile(profile)]
     kept, rejected = steps(raw, order, threshold)
-    reasons = union_all(part.select(order, PURCHASE_ID, "_reason") for part in rejected)
+    reasons = union_all(part.select(order, "_reason") for part in rejected)
     return Cleaning(kept, reasons.withColumnRenamed("_reason", "reason"), order)
 
 
@@ -103,10 +104,10 @@ def with_total(lines: DataFrame) -> DataFrame:
 
 
 def _classic(raw: DataFrame, order: str, threshold: int) -> tuple[DataFrame, list[DataFrame]]:
-    # Product names are merged in their original case, and title-cased only afterwards.
-    lines = standardize(raw.withColumn("_name", product_name(F.col("produto"))))
-    lines = fuzzy_canonicalize(lines, "_name", order, threshold)
-    lines = lines.withColumn("produto", title_case(F.col("_name"))).drop("_name")
+    # Product names are merged in their original case, and only the winners are title-cased.
+    lines = standardize(raw, produto=product_name)
+    mapping = canonical_names(vocabulary(lines, "produto", order), threshold)
+    lines = replace_names(lines, "produto", apply_to(mapping, title_case, ["canonical"]))
     # The text work ends here. Each statistic below reads a few columns of the staged table.
     lines = stage(overwrite_with_mode(lines, [PURCHASE_ID], "vendedor"))
 

@@ -45,7 +45,7 @@ def learned_name_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learned_fee_imputer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each shipping fee from place, product and quantity, and fill the missing ones."""
-    lines = read_marketplace(spark, data_dir)
+    lines = spread(read_marketplace(spark, data_dir), "entry_id")
     model = _fee_model(lines.where(F.col("data") < TRAINING_ENDS))
     return apply_to(model.predict(lines, "predicted"), clamp_min, ["predicted"]).select(
         "entry_id",
@@ -76,7 +76,7 @@ def learned_line_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     ordinary overall can so stand out for its city. rank 1 is the most unusual line, and cause
     names its most deviant amount. No labels are involved, so all lines are learned from.
     """
-    lines = read_marketplace(spark, data_dir)
+    lines = spread(read_marketplace(spark, data_dir), "entry_id")
     product = fold(F.col("produto"))
     price_factors = [_product_kind(), product, F.struct(product, fold(F.col("marca")))]
     models = {

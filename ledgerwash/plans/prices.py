@@ -34,7 +34,8 @@ def clean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def iqr_filter_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat the outlier filter, to catch outliers that larger ones had hidden."""
     lines = _prices(spark, data_dir)
-    return outliers.peel_outliers(lines, PRICE_GROUP, "valor", "dropped_in_round").drop(*PRICE_GROUP)
+    peeled = outliers.peel_outliers(lines, PRICE_GROUP, "valor", "dropped_in_round")
+    return peeled.drop(*PRICE_GROUP)
 
 
 def trailing_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,14 @@ from ledgerwash.operators.report import VIOLATIONS_SHOWN
 from ledgerwash.operators.sampling import first_rows, stratified_sample
 from ledgerwash.plans.standardize import sale_month, with_amounts
 from ledgerwash.purchases import PURCHASE_ID
-from ledgerwash.sources.tables import POSTAL_RANGES, read_export, read_marketplace, read_table
+from ledgerwash.sources.tables import (
+    EXPORT,
+    POSTAL_RANGES,
+    read_export,
+    read_marketplace,
+    read_table,
+    spread,
+)
 
 # The parser that the cleaning applies to each column that it types.
 PARSERS = {
@@ -58,7 +65,8 @@ def format_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the first of the lines that are equal in every column, and count their copies."""
-    return duplicates.drop_duplicates(read_export(spark, data_dir), "line_id", count_as="copies")
+    lines = read_table(spark, data_dir, EXPORT)
+    return duplicates.drop_duplicates(lines, "line_id", count_as="copies")
 
 
 def near_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,7 +199,8 @@ def postal_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dependency_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure which marketplace columns nearly decide others, and so are safe to repair by vote."""
-    return dependencies.dependency_strength(read_marketplace(spark, data_dir), DEPENDENCY_COLUMNS)
+    lines = spread(read_marketplace(spark, data_dir), "entry_id")
+    return dependencies.dependency_strength(lines, DEPENDENCY_COLUMNS)
 
 
 def dependency_violations(spark: SparkSession, data_dir: str) -> DataFrame:

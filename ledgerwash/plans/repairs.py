@@ -92,7 +92,8 @@ def repair_dependency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_address_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the postal code decide the city, and then the repaired city decide the state."""
-    lines = with_original(read_marketplace(spark, data_dir, "cep", "cidade", "estado"), "cidade", "estado")
+    lines = read_marketplace(spark, data_dir, "cep", "cidade", "estado")
+    lines = with_original(lines, "cidade", "estado")
     lines = dependencies.repair_dependency(lines, "cep", "cidade", ignore_empty=True)
     lines = dependencies.repair_dependency(lines, "cidade", "estado", ignore_empty=True)
     changed = has_changed("cidade").cast("int") + has_changed("estado").cast("int")

@@ -35,25 +35,27 @@ def with_amounts(raw: DataFrame, parse_price: ColumnRule = numbers.parse_money)
     return columns.coerce_numeric(priced, PLAIN_NUMBERS)
 
 
-def standardize(raw: DataFrame, parse_price: ColumnRule = numbers.parse_money) -> DataFrame:
+def standardize(
+    raw: DataFrame, parse_price: ColumnRule = numbers.parse_money, **own_rules: ColumnRule
+) -> DataFrame:
     """Trim, recase and type raw purchase lines. Nothing is dropped, imputed or recomputed.
 
     Absent columns are skipped and unknown text columns are only trimmed. The date and the time
-    are typed only if the table has both.
+    are typed only if the table has both. ``own_rules`` replace the rules of text columns.
     """
     # The parsers and title_case do their own trimming.
     rules: dict[str, ColumnRule] = dict.fromkeys(purchases.TITLE_CASED, text.title_case)
-    rules["status"] = lambda status: text.title_case(standard_status(status))
-    rules["produto"] = lambda name: text.title_case(text.strip_special(name))
     rules["cep"] = lambda code: postal.format_postal_code(code.cast("string"))
     if has_columns(raw, "data", "hora"):
         rules |= {"data": dates.parse_date, "hora": dates.parse_time}
+    rules |= own_rules
 
-    typed = with_amounts(raw, parse_price)
-    others = (name for name in columns.text_columns(typed) if name not in rules)
-    return apply_to(typed, text.trim, others).withColumns(
-        {name: rule(F.col(name)) for name, rule in rules.items() if name in raw.columns}
-    )
+    lines = with_amounts(raw, parse_price)
+    lines = apply_to(lines, text.trim, (c for c in columns.text_columns(lines) if c not in rules))
+    for name, prepare in {"status": standard_status, "produto": text.strip_special}.items():
+        if name not in own_rules:
+            lines = apply_to(lines, prepare, [name])
+    return lines.withColumns({c: rule(F.col(c)) for c, rule in rules.items() if c in raw.columns})
 
 
 def product_name(raw_name: Column) -> Column:
@@ -171,7 +173,7 @@ def format_postal_code(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enforce_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Force the classic output types: numeric amounts; trimmed, never null status, code, payment."""
+    """Make amounts numbers, and status, postal code and payment trimmed text that is never null."""
     return columns.enforce_schema(
         read_export(spark, data_dir),
         numbers=purchases.AMOUNTS,

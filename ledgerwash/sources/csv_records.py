@@ -64,13 +64,17 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     place = ["file_name", "line"]
     single = attach(numbered, spans, place, "left_anti").select(*place, "text")
     joined = _joined(attach(numbered, spans, place, "inner"))
-    raw_text = _without_line_end(F.col("text")).alias("raw_text")
-    return single.unionByName(joined).select("file_name", F.col("line").alias("record_id"), raw_text)
+    records = single.unionByName(joined).withColumn("text", _without_line_end(F.col("text")))
+    return records.toDF("file_name", "record_id", "raw_text")
 
 
 def _numbered(lines: DataFrame) -> DataFrame:
     """Number each file's lines from 1. Only the line counts of its splits are shuffled."""
-    staged = stage(lines.withColumn("position", F.monotonically_increasing_id()))
+    placed = lines.withColumn("position", F.monotonically_increasing_id())
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    # Spark doesn't split the files of a small delivery, so its largest would hold up every step.
+    is_small = lines.rdd.getNumPartitions() < 2 * cores
+    staged = stage(placed.repartition(cores, "position") if is_small else placed)
     in_file = Window.partitionBy("file_name")
     shifts = (
         staged.groupBy("file_name", "split")

@@ -24,4 +24,4 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read what ``write_csv`` wrote. Fields fill ``schema`` by position; empty ones are null."""
-    return spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(folder)
+    return spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(folder, schema)

@@ -58,9 +58,8 @@ def stream_seller_mode(
     def recount(batch: DataFrame, number: int) -> None:
         changed = store(batch)
         replaced = attach(ballots.read(number), changed.select("line_id"), ["line_id"], "left_semi")
-        touched = store(
-            changed.frame.select(PURCHASE_ID).union(replaced.select(PURCHASE_ID)).dropna().distinct()
-        )
+        new_and_old = changed.frame.select(PURCHASE_ID).union(replaced.select(PURCHASE_ID))
+        touched = store(new_and_old.dropna().distinct())
         ballots.merge(changed.frame, number, delete_where=F.col("is_deleted"))
 
         voting = attach(ballots.read(number + 1), touched, [PURCHASE_ID], "left_semi")

@@ -20,7 +20,7 @@ from ledgerwash.purchases import (
 )
 from ledgerwash.scratch import checkpoint, output_folder, store
 from ledgerwash.sources.batches import AppendTable
-from ledgerwash.sources.tables import read_export
+from ledgerwash.sources.tables import read_export, spread
 from ledgerwash.streaming.runner import CATCH_UP, Pace, read_feed, run_stream
 
 # No later cleaning step can supply these values.
@@ -94,16 +94,16 @@ def stream_drop_duplicates(
     loaded = AppendTable(spark, f"{output_dir}/export_digests", "digest binary")
     passed = AppendTable(spark, f"{output_dir}/new_lines", f"{RAW_LINE_SCHEMA}, digest binary")
     if not loaded.batches():
-        loaded.write(_with_digest(read_export(spark, data_dir)), 0)
+        loaded.write(_with_digest(_content(read_export(spark, data_dir))), 0)
 
     def pass_on(batch: DataFrame, number: int) -> None:
-        arrived = checkpoint(batch.distinct())
+        arrived = checkpoint(_with_digest(_content(spread(batch, "message_id")).distinct()))
         earlier = loaded.read().union(passed.read(passed.batches(before=number)).select("digest"))
         repeats = attach(earlier, arrived.select("digest"), ["digest"], "left_semi").distinct()
         passed.write(attach(arrived, repeats, ["digest"], "left_anti"), number)
 
     messages = read_feed(spark, data_dir, pace).where("NOT is_deleted")
-    run_stream(_with_digest(messages), pass_on, output_dir, pace)
+    run_stream(messages, pass_on, output_dir, pace)
     return passed.read().drop("digest")
 
 
@@ -117,6 +117,9 @@ def _priced(lines: DataFrame) -> DataFrame:
     return apply_to(apply_to(lines, fold, PRICE_GROUP), parse_money, ["valor"])
 
 
-def _with_digest(lines: DataFrame) -> DataFrame:
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*COLUMNS)), 256))
-    return trim_strings(lines.select(*COLUMNS)).withColumn("digest", digest)
+def _content(lines: DataFrame) -> DataFrame:
+    return trim_strings(lines.select(*COLUMNS))
+
+
+def _with_digest(content: DataFrame) -> DataFrame:
+    return content.withColumn("digest", F.unhex(F.sha2(F.to_json(F.struct(*COLUMNS)), 256)))

@@ -29,9 +29,10 @@ def files(tables):
             "malformed_records": len(texts[1:]) - len(readable),
             "short_records": sum(len(record) < len(header) for record in readable),
         }
+        if verdict != "ok":
+            readable, counts = [], dict.fromkeys(counts)
         summary = {"file_name": name, "verdict": verdict, "missing_columns": missing}
-        summary |= {"records": len(texts[1:])} | (counts if verdict == "ok" else dict.fromkeys(counts))
-        yield summary, header, readable if verdict == "ok" else []
+        yield summary | counts | {"records": len(texts[1:])}, header, readable
 
 
 def csv_file_validation(tables):

@@ -4,6 +4,7 @@ from collections import Counter
 from itertools import product
 
 from tests.expected import values as v
+from tests.expected.repairs import complete
 
 KEY = "id_da_compra"
 
@@ -44,8 +45,8 @@ def violations(rows):
     for name, group in v.groups(rows, "produto").items():
         counts = Counter(v.present(v.column(group, "marca")))
         accepted[name] = sorted(b for b in counts if counts[b] == max(counts.values()))
-    for row in rows:
-        if None not in (row["produto"], row["marca"]) and row["marca"] not in accepted[row["produto"]]:
+    for row in complete(rows, "produto", "marca"):
+        if row["marca"] not in accepted[row["produto"]]:
             yield row, accepted[row["produto"]]
 
 
@@ -81,7 +82,8 @@ def row_counts(tables):
 def key_diff(tables):
     before, after = both(tables)
     for change, sides in {"removed": (before, after), "added": (after, before)}.items():
-        yield from ({KEY: key, "change": change, "lines": n} for key, n in one_sided(*sides).items())
+        for key, lines in one_sided(*sides).items():
+            yield {KEY: key, "change": change, "lines": lines}
 
 
 def removed_key_sample(tables):

@@ -25,9 +25,10 @@ def stream_standardize(tables):
 
 def stream_price_screen(tables):
     rules = {"produto": v.fold, "marca": v.fold, "valor": v.money}
+    priced = complete(v.rewritten(tables[EXPORT], **rules), "valor")
     history = {
         key: (v.median(v.column(group, "valor")), v.quartiles(v.column(group, "valor")))
-        for key, group in price_groups(complete(v.rewritten(tables[EXPORT], **rules), "valor")).items()
+        for key, group in price_groups(priced).items()
     }
     for row in v.rewritten(changes(tables), **rules):
         middle, bounds = history.get((row["produto"], row["marca"]), (None, None))

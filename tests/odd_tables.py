@@ -32,7 +32,8 @@ _TEXTS = {
     "status": ["PC", "pc", "Pago", "Entg", "Entregue", "ENTREGUE", "Sep", "AP", "Transp", "nan"],
     "pagamento": ["pix", "PIX", "cartão de crédito", "1ªvia", "\u200bboleto"],
     "vendedor": ["joão", "João", "maria", "Zé-luís", "Ávila", "*"],
-    "cep": ["01310-100"] * 4 + ["1310100", "01.310-100", "50000-000", "99999999", "123456789", "s/n"],
+    "cep": ["01310-100"] * 4
+    + ["1310100", "01.310-100", "50000-000", "99999999", "123456789", "s/n"],
     "cidade": ["são paulo", "São Paulo", "Sao Paulo", "Recife", "Recfe", "X"],
     "estado": ["SP", "sp", "PE", "S.P."],
     "pais": ["Brasil", "BRASIL", "BR"],
@@ -125,7 +126,7 @@ def write_files(folder, records):
 
 
 def odd_tables(seed=0):
-    """All the tables, stored out of order. One purchase and one product hold a third of the rows."""
+    """All tables, stored out of order. One purchase and one product have a third of all lines."""
     rng = random.Random(seed)
     export = [_line(rng) for _ in range(360)]
     export += [rng.choice(export[:5]) for _ in range(20)]
@@ -177,7 +178,8 @@ def _line(rng):
 
 
 def _reexport(rng, export):
-    notes = [None, None, "", " note ", 'a,"b"\\"\r\n\rc\n', "\rx", "#1", "\ufeffx", '"', "é\n" * 6000]
+    notes = [None, None, "", " note ", 'a,"b"\\"\r\n\rc\n', "\rx", "#1", "\ufeffx", '"']
+    notes.append("é\n" * 6000)
     kept = [row for row in export if (row["id_da_compra"] or 0) % 4 != 1]
     added = [_line(rng) | {"line_id": 10_000 + index} for index in range(30)]
     edits = ({name: _line(rng)[name] for name in rng.sample(LINE, rng.randrange(3))} for _ in kept)
@@ -231,8 +233,9 @@ def _records(rng):
         return [_record(fields, quoting) for fields in [header, *rows]]
 
     plain = file(LINE, 60)
-    damaged = ["", plain[0], "7,2024-01-05", " ", plain[1] + ",", '7,"x"y,z', '7,"x\ny"z,z', '7,27",x']
-    damaged += ['8,,,"\n",Mesa', '8,,,"\n\n""a"",b\n",Mesa', '9,,,"a\nb","c\nd"', '9,,,"never closed']
+    damaged = ["", plain[0], "7,2024-01-05", " ", plain[1] + ",", '7,"x"y,z', '7,"x\ny"z,z']
+    damaged += ['8,,,"\n",Mesa', '8,,,"\n\n""a"",b\n",Mesa', '9,,,"a\nb","c\nd"']
+    damaged += ['7,27",x', '9,,,"never closed']
     files = {
         "a.csv": plain[:30] + damaged + ['9,"then a whole one"'] + plain[30:],
         "b reordered+é%20.csv": ["", *file(sorted(LINE), 30, csv.QUOTE_ALL)],

@@ -36,9 +36,9 @@ def test_a_folder_is_read_by_header_name_and_the_rest_is_set_aside(spark, odd_sh
     refused = read_csv(spark, f"{tmp_path}/refused_files", schema).fillna("")
     assert_rows(refused, [file for file in files if file["verdict"] != "ok"])
     schema = "file_name string, record_id bigint, raw_text string"
-    malformed = read_csv(spark, f"{tmp_path}/malformed_records", schema).groupBy("file_name").count()
+    malformed = read_csv(spark, f"{tmp_path}/malformed_records", schema)
     counts = ((file["file_name"], file["malformed_records"]) for file in files)
-    assert_rows(malformed, [(name, count) for name, count in counts if count])
+    assert_rows(malformed.groupBy("file_name").count(), [pair for pair in counts if pair[1]])
 
 
 def test_files_may_be_split_anywhere(spark, odd_shop, tmp_path, configure, low_limits):

@@ -120,14 +120,16 @@ def stratum(row):
 
 
 def test_review_sample(spark, tables):
-    lines = v.groups([row | {"stratum": stratum(row)} for row in tables["purchase_export"]], "stratum")
+    export = [row | {"stratum": stratum(row)} for row in tables["purchase_export"]]
+    lines = v.groups(export, "stratum")
     sample = v.groups(quality.review_sample(spark, tables.folder).collect(), "stratum")
     assert sample.keys() == lines.keys()
     for name, rows in sample.items():
         ids, drawn = v.column(lines[name], "line_id"), set(v.column(rows, "line_id"))
         assert drawn <= set(ids)
         assert len(rows) == len(drawn) == min(100, len(ids))
-        assert {(row.stratum_lines, row.weight) for row in rows} == {(len(ids), len(ids) / len(rows))}
+        assert {row.stratum_lines for row in rows} == {len(ids)}
+        assert {row.weight for row in rows} == {len(ids) / len(rows)}
         if len(ids) > 100:
             assert 28 <= len(drawn.intersection(ids[: len(ids) // 2])) <= 72
 

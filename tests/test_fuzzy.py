@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from ledgerwash.functions.similarity import similarity
 from ledgerwash.operators import canonical
+from ledgerwash.operators.candidates import index_names
 from ledgerwash.operators.graphs import connected_components, greedy_independent_set
 from ledgerwash.operators.similarity import (
     approx_similarity_join,
+    similar_pairs,
     similarity_join,
     with_best_match,
 )
@@ -77,9 +79,21 @@ def test_the_join_misses_no_pair(spark, threshold):
     assert_rows(found, expected.similar_pairs(names, threshold))
 
 
-def test_the_join_finds_each_pair_once_when_buckets_are_cut_into_cells(spark, low_limits):
-    names = misspellings(1, originals=10, each=6)
-    assert_rows(similarity_join(names_table(spark, names), 60), expected.similar_pairs(names, 60))
+@pytest.mark.parametrize("threshold", [60, 84, 92, 100])
+def test_the_join_of_a_large_vocabulary_finds_each_pair_once(spark, low_limits, threshold):
+    names = misspellings(1, originals=16, each=8, lengths=(3, 9, 14, 20, 110))
+    names += ["", "x" * 200, "x" * 201]
+    found = similarity_join(names_table(spark, names), threshold)
+    assert_rows(found, expected.similar_pairs(names, threshold))
+
+
+def test_a_join_of_two_large_vocabularies_by_segments(spark, low_limits):
+    names = misspellings(5, originals=24, each=14, letters="abcdefgh", lengths=(4, 7, 13, 26, 60))
+    sides = [{"", *names[start::2]} for start in (0, 1)]
+    left, right = (index_names(names_table(spark, side)) for side in sides)
+    found = similar_pairs(left, 85, others=right).selectExpr("a.name AS x", "b.name AS y", "score")
+    scores = ((a, b, v.score(a, b)) for a, b in product(*sides))
+    assert_rows(found, [pair for pair in scores if pair[2] >= 85])
 
 
 @pytest.mark.parametrize("threshold", [0, 101])
@@ -140,9 +154,8 @@ def test_merging_in_waves_within_blocks_equals_the_sequential_rule(spark, low_li
 
 
 def test_a_long_chain_needs_no_pass_per_link(spark, configure):
-    configure(
-        {"spark.sql.shuffle.partitions": 2, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    )
+    configure({"spark.sql.shuffle.partitions": 2})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     edges = spark.range(2999).selectExpr("id AS earlier", "id + 1 AS later")
     chosen = greedy_independent_set(spark.range(3000).toDF("node"), edges)
     assert_rows(chosen.frame, [(node,) for node in range(0, 3000, 2)])

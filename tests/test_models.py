@@ -61,7 +61,8 @@ def test_the_matcher_without_examples_of_both_kinds(spark, tmp_path, label, prob
 
 def test_predicted_fees_beat_one_constant(spark, shop):
     found = by_id(learned.learned_fee_imputer(spark, shop.folder))
-    training, held_out = split([row for row in marketplace(shop) if (row["frete"] or 0) > 0], "data")
+    charged = [row for row in marketplace(shop) if (row["frete"] or 0) > 0]
+    training, held_out = split(charged, "data")
     constant = v.midpoint(v.column(training, "frete"))
     error = fmean(abs(found[row["entry_id"]].predicted - row["frete"]) for row in held_out)
     assert error <= 0.5 * fmean(abs(constant - row["frete"]) for row in held_out)
@@ -131,8 +132,8 @@ def test_values_that_are_ordinary_alone_stand_out_in_the_wrong_company(spark, tm
     }
     lines = [*planted.values(), {"valor": math.nan}, *ordinary]
     numbered = [row | {"entry_id": index} for index, row in enumerate(lines)]
-    ranked = learned.learned_line_anomalies(spark, write_tables(tmp_path, marketplace_lines=numbered))
-    rows = ranked.orderBy("rank").collect()
+    folder = write_tables(tmp_path, marketplace_lines=numbered)
+    rows = learned.learned_line_anomalies(spark, folder).orderBy("rank").collect()
     assert v.column(rows, "rank") == list(range(1, len(lines) + 1))
     assert {row.entry_id: row.cause for row in rows[:4]} == dict(enumerate(planted))
     assert rows[3].score > 5 * rows[4].score

@@ -22,16 +22,26 @@ def day_first(value):
 
 
 EXAMPLES = {
-    text.trim: {"\t a\xa0": "a", "  ": "", "a  b \x1c": "a  b", "​a﻿": "​a﻿"},
+    text.trim: {
+        "\t a\xa0": "a",
+        "  ": "",
+        "a  b \x1c": "a  b",
+        "​a﻿": "​a﻿",
+    },
     standard_status: {"PC": "Pagamento Confirmado", " Entg ": "Entregue", "pc": "pc", " x ": " x "},
-    text.strip_special: {"Fogão_4²!": "Fogão_4²", "Wi-Fi 2.0": "WiFi 20", "a - b": "a  b", "®🔥": ""},
+    text.strip_special: {
+        "Fogão_4²!": "Fogão_4²",
+        "Wi-Fi 2.0": "WiFi 20",
+        "a - b": "a  b",
+        "®🔥": "",
+    },
     text.title_case: {
         "bruno d'ávila": "Bruno D'Ávila",
         "wi-fi 4k": "Wi-Fi 4K",
         " LG\xa0": "Lg",
         "1ªvia": "1ªvia",
         "ßa ǆa": "Ssa ǅa",
-        "são": "SãO",
+        "sa\u0303o": "Sa\u0303O",
     },
     text.layout_pattern: {" R$ \t12,50": "A$ 99,99", "grátis²": "A²", " ": ""},
     numbers.parse_money: {
@@ -52,7 +62,14 @@ EXAMPLES = {
         "1.234": 1.23,
         "1.234.567": None,
     },
-    numbers.to_number: {"1e3": 1000.0, ".5": 0.5, " 003\n": 3.0, "1,5": None, "1d": None, "NaN": None},
+    numbers.to_number: {
+        "1e3": 1000.0,
+        ".5": 0.5,
+        " 003\n": 3.0,
+        "1,5": None,
+        "1d": None,
+        "NaN": None,
+    },
     numbers.to_integer: {" +7 ": 7, "-0": 0, "1.0": None, str(2**63): None, "٣": None},
     dates.parse_date: {
         "2024-1-5": date(2024, 1, 5),
@@ -75,8 +92,8 @@ EXAMPLES = {
 
 # Each expression, its plain Python rule, and pieces to assemble made-up, damaged text from.
 RANDOM_TEXT = {
-    text.trim: (expected.trim, list(" \t\n\xa0 ​a")),
-    text.title_case: (expected.title, list("aB çÉ'-1ªßµÿİǅ́\xa0𐐨")),
+    text.trim: (expected.trim, list(" \t\n\xa0\u2028\u200ba")),
+    text.title_case: (expected.title, list("aB çÉ'-1ªßµÿİǅ\u0301\xa0𐐨")),
     numbers.to_number: (expected.number, list("0019.e-+ fx\n")),
     numbers.parse_money: (expected.money, list("00159.,-R ")),
     numbers.parse_money_signed: (expected.signed_money, list("00159.,-R\n")),
@@ -135,7 +152,8 @@ def test_a_total_that_overflows_is_null(spark):
     def total(amount):
         return numbers.line_total(amount, F.lit(2.0), F.lit(3.0))
 
-    assert evaluate(spark, total, [10.5, 1e308, math.nan, None], "double") == [24.0, None, None, None]
+    prices = [10.5, 1e308, math.nan, None]
+    assert evaluate(spark, total, prices, "double") == [24.0, None, None, None]
 
 
 def test_a_signed_zero_loses_its_sign(spark):
