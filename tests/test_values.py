@@ -25,8 +25,8 @@ EXAMPLES = {
     text.trim: {
         "\t a\xa0": "a",
         "  ": "",
-        "a  b \x1c": "a  b",
-        "​a﻿": "​a﻿",
+        "a  b\u2003\x1c": "a  b",
+        "\u200ba\ufeff": "\u200ba\ufeff",
     },
     standard_status: {"PC": "Pagamento Confirmado", " Entg ": "Entregue", "pc": "pc", " x ": " x "},
     text.strip_special: {
