@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 
 from ledgerwash.catalog import JOBS
-from ledgerwash.operators.columns import MissingColumnsError
+from ledgerwash.operators.columns import InputError
 from ledgerwash.operators.report import change_report
 from ledgerwash.plans.cleaning import Profile
 from ledgerwash.plans.sales import clean_csv_export, clean_parquet_export
@@ -18,7 +18,6 @@ from ledgerwash.session import build_session
 from ledgerwash.streaming.drop_folder import ingest_folder
 from ledgerwash.streaming.runner import Pace
 
-_CLEANERS = {"csv": clean_csv_export, "parquet": clean_parquet_export}
 _INTERVAL_HELP = 'keep a stream running, with a batch this often, such as "1 minute"'
 
 
@@ -27,7 +26,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     try:
         arguments.command(arguments)
-    except (AnalysisException, MissingColumnsError) as error:
+    except (AnalysisException, InputError) as error:
         print(f"ledgerwash: {error}", file=sys.stderr)
         return 1
     return 0
@@ -40,9 +39,10 @@ def _parser() -> argparse.ArgumentParser:
     clean = commands.add_parser("clean", help="clean an export; write the clean CSV and a report")
     clean.add_argument("input", help="a file, a folder or a glob pattern")
     clean.add_argument("output_dir")
-    clean.add_argument("--format", choices=_CLEANERS, default="csv")
+    clean.add_argument("--format", choices=["csv", "parquet"], default="csv")
     clean.add_argument("--profile", choices=list(map(str, Profile)), default=Profile.CLASSIC)
     clean.add_argument("--threshold", type=int, default=PRODUCT_SIMILARITY, help="from 1 to 100")
+    clean.add_argument("--keep", nargs="+", default=[], help="further CSV columns to pass through")
     clean.set_defaults(command=_clean)
 
     report = commands.add_parser("report", help="write the change report of two Parquet tables")
@@ -70,13 +70,11 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _clean(arguments: argparse.Namespace) -> None:
-    _CLEANERS[arguments.format](
-        build_session(),
-        arguments.input,
-        arguments.output_dir,
-        arguments.profile,
-        arguments.threshold,
-    )
+    options = (arguments.input, arguments.output_dir, arguments.profile, arguments.threshold)
+    if arguments.format == "csv":
+        clean_csv_export(build_session(), *options, extra_columns=arguments.keep)
+    else:
+        clean_parquet_export(build_session(), *options)
 
 
 def _report(arguments: argparse.Namespace) -> None:

@@ -117,8 +117,8 @@ def by_minhash(names: Stored, threshold: int, recall: float) -> DataFrame:
         raise ValueError(f"Threshold {threshold} is too low for MinHash; use the exact join.")
 
     keys = minhash_bands(F.col("name"), math.ceil(needed / gain_per_band), hashes_per_band)
-    keyed = store(names.frame.select(*_bounds(), keys.alias("_key")))
-    postings = keyed.frame.withColumn("_key", F.explode("_key"))
+    keyed = checkpoint(names.frame.select(*_bounds(), keys.alias("_key")))
+    postings = keyed.withColumn("_key", F.explode("_key"))
     joined = join_buckets(postings, postings, ["_key"], "_id", names.rows)
     return _distinct_pairs(joined.where(_a_is_shorter() & _shares_enough(threshold)), names, names)
 

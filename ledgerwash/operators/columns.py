@@ -13,15 +13,15 @@ from ledgerwash.functions.text import trim
 ColumnRule = Callable[[Column], Column]
 
 
-class MissingColumnsError(ValueError):
-    """A table lacks columns that a job can't do without."""
+class InputError(ValueError):
+    """A job can't work with its input, for instance because a required column is missing."""
 
 
 def require_columns(rows: DataFrame, columns: Iterable[str]) -> None:
-    """Raise ``MissingColumnsError`` unless the table has all the columns."""
+    """Raise ``InputError`` unless the table has all the columns."""
     missing = [name for name in columns if name not in rows.columns]
     if missing:
-        raise MissingColumnsError(f"The input lacks required columns: {', '.join(missing)}")
+        raise InputError(f"The input lacks required columns: {', '.join(missing)}")
 
 
 def has_columns(rows: DataFrame, *columns: str) -> bool:

@@ -9,6 +9,7 @@ from ledgerwash.functions.columns import all_present, first_label, named
 from ledgerwash.operators.lookup import attach
 from ledgerwash.operators.modes import group_mode, with_mode
 from ledgerwash.operators.quantiles import mean_and_median, medians, value_counts
+from ledgerwash.operators.sketches import for_sketching
 
 # An estimated median is off by at most this share of the values, by rank.
 MEDIAN_RANK_ERROR = 0.0001
@@ -43,7 +44,7 @@ def approx_mean_median_fills(rows: DataFrame, columns: Sequence[str]) -> dict[st
     """Like ``mean_median_fills`` with a sketched median: one scan, and no shuffle of values."""
     accuracy = round(1 / MEDIAN_RANK_ERROR)
     midpoints = ((F.avg(c) + F.percentile_approx(c, 0.5, accuracy)) / 2 for c in columns)
-    fills = rows.agg(*midpoints).first()
+    fills = for_sketching(rows).agg(*midpoints).first()
     return {name: fill for name, fill in zip(columns, fills) if fill is not None}
 
 

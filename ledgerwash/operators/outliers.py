@@ -14,6 +14,7 @@ from ledgerwash.functions.numbers import round_money
 from ledgerwash.operators.columns import union_all
 from ledgerwash.operators.lookup import attach
 from ledgerwash.operators.quantiles import quartiles, value_counts
+from ledgerwash.operators.sketches import for_sketching
 from ledgerwash.scratch import store
 from ledgerwash.settings import GROUP_ROWS
 
@@ -83,7 +84,8 @@ def approx_fences(rows: DataFrame, keys: Sequence[str], column: str) -> DataFram
     known = rows.where(all_present([*keys, column])).select(*keys, column)
     names = ("q1", "median", "q3")
     sketch = F.percentile_approx(column, [0.25, 0.5, 0.75], round(1 / QUARTILE_RANK_ERROR))
-    estimates = known.groupBy(*keys).agg(*(sketch[i].alias(name) for i, name in enumerate(names)))
+    parts = (sketch[index].alias(name) for index, name in enumerate(names))
+    estimates = for_sketching(known).groupBy(*keys).agg(*parts)
     lower, upper = fences()
     return (
         attach(known, estimates, keys, "inner")

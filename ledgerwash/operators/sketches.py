@@ -7,13 +7,24 @@ from pyspark.sql import functions as F
 
 from ledgerwash.functions.columns import quoted
 
-# Base-2 logarithms of the sketch sizes. Both give a standard error of about 0.4%.
-HLL_LOG_BUCKETS = 16
+# Base-2 logarithms of the sketch sizes. They give standard errors of about 0.8% and 0.4%.
+HLL_LOG_BUCKETS = 14
 THETA_LOG_ENTRIES = 16
 
 # A frequent-items sketch with this many counters is off by less than 0.04% of the values.
 TRACKED_ITEMS = 10_000
 
+_MOST_PARTIAL_SKETCHES = 10_000
+
+
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Limit the number of input tasks, without a shuffle.
+
+    Each task makes a sketch per group and one task merges them, which the million splits of a
+    very large table would turn into a bottleneck.
+    """
+    return rows.coalesce(_MOST_PARTIAL_SKETCHES)
+
 
 def approx_distinct_profile(
     rows: DataFrame, group: str, values: Mapping[str, Column], overall: str
@@ -29,7 +40,8 @@ def approx_distinct_profile(
         return F.struct(F.count(name).alias("lines"), sketch.alias("sketch")).alias(name)
 
     return (
-        rows.select(group, *(value.alias(name) for name, value in values.items()))
+        for_sketching(rows)
+        .select(group, *(value.alias(name) for name, value in values.items()))
         .groupBy(group)
         .agg(*map(summary, values))
         .unpivot(group, list(values), "column_name", "summary")
@@ -57,7 +69,8 @@ def approx_frequent_values(rows: DataFrame, columns: Sequence[str], min_share: f
         return F.struct(F.count(quoted(name)).alias("lines"), top.alias("top")).alias(name)
 
     return (
-        rows.agg(*map(summary, columns))
+        for_sketching(rows)
+        .agg(*map(summary, columns))
         .unpivot([], None, "column_name", "summary")
         .select("column_name", F.inline("summary.top"), "summary.lines")
         .toDF("column_name", "spelling", "lines_estimate", "column_lines")
@@ -68,7 +81,7 @@ def approx_frequent_values(rows: DataFrame, columns: Sequence[str], min_share: f
 
 def key_summary(rows: DataFrame, key: str) -> DataFrame:
     """Summarise the set of non-null keys in one row: a theta sketch of at most about 1 MB."""
-    return rows.agg(F.theta_sketch_agg(key, THETA_LOG_ENTRIES).alias("sketch"))
+    return for_sketching(rows).agg(F.theta_sketch_agg(key, THETA_LOG_ENTRIES).alias("sketch"))
 
 
 def compare_key_summaries(before: DataFrame, after: DataFrame) -> DataFrame:

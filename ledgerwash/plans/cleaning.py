@@ -89,7 +89,7 @@ def clean(
     """Clean raw purchase lines. ``order`` is a unique column that gives their order in the file.
 
     Steps for absent optional columns are skipped, and unknown columns pass through, trimmed.
-    Raises ``MissingColumnsError`` if a required column is absent.
+    Raises ``InputError`` if a required column is absent.
     """
     require_columns(raw, [order, *purchases.REQUIRED_COLUMNS])
     steps = {Profile.CLASSIC: _classic, Profile.CORRECTED: _corrected}[Profile(profile)]

@@ -1,5 +1,7 @@
 """Jobs on CSV files: checking and loading delivered ones, and writing our own."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwash.operators.columns import upper_headers
@@ -10,9 +12,11 @@ from ledgerwash.sources.csv_tables import read_csv, write_csv
 from ledgerwash.sources.tables import CSV_RECORDS, REEXPORT, read_table, spread
 
 
-def receive(spark: SparkSession, input_path: str, output_dir: str) -> Delivery:
+def receive(
+    spark: SparkSession, input_path: str, output_dir: str, extra_columns: Sequence[str] = ()
+) -> Delivery:
     """Read delivered purchase files, and list what can't be used under ``output_dir``."""
-    delivery = read_delivery(spark, input_path, COLUMNS, REQUIRED_COLUMNS)
+    delivery = read_delivery(spark, input_path, [*COLUMNS, *extra_columns], REQUIRED_COLUMNS)
     write_csv(delivery.refused_files(), f"{output_dir}/refused_files")
     write_csv(delivery.malformed_records(), f"{output_dir}/malformed_records")
     return delivery

@@ -7,13 +7,14 @@ An output folder gets these subfolders of CSV files, each replaced by a rerun:
 * ``refused_files`` and ``malformed_records``: what was set aside, if the input was CSV.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwash.functions.numbers import to_integer
-from ledgerwash.operators.columns import upper_headers
+from ledgerwash.operators.columns import InputError, upper_headers
 from ledgerwash.operators.report import change_report
 from ledgerwash.plans.cleaning import Profile, clean
 from ledgerwash.plans.deliveries import receive
@@ -21,6 +22,7 @@ from ledgerwash.plans.snapshots import write_report
 from ledgerwash.purchases import PRODUCT_SIMILARITY, PURCHASE_ID
 from ledgerwash.scratch import output_folder, stage
 from ledgerwash.sources.csv_tables import write_csv
+from ledgerwash.sources.files import is_file
 from ledgerwash.sources.tables import EXPORT, REEXPORT, spread, table_path
 
 
@@ -54,11 +56,20 @@ def clean_csv_export(
     output_dir: str,
     profile: Profile | str = Profile.CLASSIC,
     threshold: int = PRODUCT_SIMILARITY,
+    extra_columns: Sequence[str] = (),
 ) -> Delivered:
-    """Clean a CSV file, or a folder of them as one export in the order of their names."""
+    """Clean a CSV file, or a folder of them as one export in the order of their names.
+
+    In a folder, unusable files are only listed; a single unusable file is an error. Columns beyond
+    the usual ones are ignored unless they are among ``extra_columns``.
+    """
+    delivery = receive(spark, input_path, output_dir, extra_columns)
+    if is_file(spark, input_path) and (refusal := delivery.refused_files().first()):
+        missing = refusal.missing_columns
+        fault = f"lacks required columns: {missing}" if missing else "is not named *.csv"
+        raise InputError(f"{input_path} {fault}.")
     raw = (
-        receive(spark, input_path, output_dir)
-        .rows()
+        delivery.rows()
         .withColumn(PURCHASE_ID, to_integer(F.col(PURCHASE_ID)))
         .withColumn("_place", F.struct("file_name", "record_id"))
         .drop("file_name", "record_id")

@@ -1,24 +1,28 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from typing import Any
+from urllib.parse import urlparse
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerwash.functions.columns import named
-from ledgerwash.sources.files import make_temporary_folder
+from ledgerwash.functions.columns import quoted
+from ledgerwash.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # What a row costs in a join's hash table, apart from its variable-length values.
 _ROW_BYTES = 32
 _FIELD_BYTES = 8
-_VARIABLE_LENGTH = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
+
+_current_scope: ContextVar[ExitStack | None] = ContextVar("staging_scope", default=None)
 
 
 @dataclass(frozen=True)
@@ -55,9 +59,10 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="ledgerwash-")
-    if not in_use:
+    folder = folder.rstrip("/")
+    if not in_use or urlparse(folder).path.lstrip(".") not in in_use:
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def output_folder(spark: SparkSession, output_dir: str | None = None) -> str:
@@ -80,27 +85,48 @@ def store(table: DataFrame | Stored, **metrics: Column) -> Stored:
     if isinstance(table, Stored):
         return table
     observation = Observation()
-    wanted = {"rows": F.count("*"), "size": F.sum(_row_size(table.schema)), **metrics}
+    size = F.expr(f"sum({_ROW_BYTES}L + {_fields_size(table.schema)})")
+    wanted = {"rows": F.count("*"), "size": size, **metrics}
     frame = checkpoint(table.observe(observation, *(c.alias(name) for name, c in wanted.items())))
     measured = dict(observation.get)
     return Stored(frame, measured.pop("rows"), measured.pop("size") or 0, measured)
 
 
 def stage(frame: DataFrame) -> DataFrame:
-    """Cut lineage through a Parquet table that lasts as long as the application.
+    """Cut lineage through a Parquet table that lasts as long as the application or the scope.
 
     Use it for wide tables that are read several times: unlike a checkpoint, it lets each
     reader fetch only the columns it needs.
     """
     spark = frame.sparkSession
-    path = f"{make_temporary_folder(spark, shared_folder(spark))}/rows"
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if scope := _current_scope.get():
+        scope.callback(folder.remove)
+    path = f"{folder.path}/rows"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def _row_size(schema: T.StructType) -> Column:
-    size = F.lit(_ROW_BYTES + _FIELD_BYTES * len(schema))
-    for field in schema:
-        if isinstance(field.dataType, _VARIABLE_LENGTH):
-            size += F.coalesce(F.octet_length(named(field.name).cast("string")), F.lit(0))
-    return size
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """Remove the tables staged inside the block when it ends, as an endless stream must."""
+    with ExitStack() as scope:
+        scope.callback(_current_scope.reset, _current_scope.set(scope))
+        yield
+
+
+def _fields_size(schema: T.StructType, prefix: str = "") -> str:
+    """SQL for roughly how many bytes the fields of a row or a struct take."""
+    sizes = (_value_size(prefix + quoted(field.name), field.dataType) for field in schema)
+    return " + ".join([str(_FIELD_BYTES * len(schema)), *filter(None, sizes)])
+
+
+def _value_size(value: str, kind: T.DataType) -> str | None:
+    """SQL for the bytes that a value takes beyond its slot, or None if it takes none."""
+    if isinstance(kind, T.StructType):
+        return _fields_size(kind, f"{value}.")
+    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+        return f"coalesce(array_size({value}), 0) * {_FIELD_BYTES}"
+    if isinstance(kind, (T.StringType, T.BinaryType, T.ArrayType, T.MapType)):
+        return f"coalesce(octet_length(CAST({value} AS STRING)), 0)"
+    return None

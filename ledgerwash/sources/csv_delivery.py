@@ -14,11 +14,9 @@ from pyspark.sql import functions as F
 from ledgerwash.functions.columns import first_label, quoted
 from ledgerwash.operators.lookup import attach
 from ledgerwash.scratch import stage, store
-from ledgerwash.sources.csv_records import assemble_records, text_lines
+from ledgerwash.sources.csv_records import EXTENSION, assemble_records, text_lines
 from ledgerwash.sources.csv_syntax import null_if_token, split_fields
 
-EXTENSION = ".csv"
-
 # Verdicts on a file.
 OK, BAD_NAME, BAD_HEADER = "ok", "bad_name", "bad_header"
 
@@ -55,8 +53,9 @@ class Delivery:
         return broken.select("file_name", "record_id", "raw_text")
 
     def refused_files(self) -> DataFrame:
-        """Files with a wrong name or without the required columns."""
-        return self.files.where(F.col("verdict") != OK)
+        """Files with a wrong name, and files without the required columns, which are listed."""
+        missing = F.when(F.col("verdict") == BAD_HEADER, F.col("missing_columns"))
+        return self.files.where(F.col("verdict") != OK).withColumn("missing_columns", missing)
 
     def validation(self) -> DataFrame:
         """Each file's verdict and number of records, with malformed and short ones if accepted."""

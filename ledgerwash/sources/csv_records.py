@@ -6,9 +6,10 @@ lines are joined up afterwards.
 """
 
 import re
+from collections.abc import Callable
 from itertools import takewhile
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -22,35 +23,36 @@ from ledgerwash.sources.csv_syntax import (
 )
 from ledgerwash.sources.files import is_file, locate
 
+EXTENSION = ".csv"
+
 # A quote that stays open for more lines than this is a stray one. Its line is then malformed, and
 # the following lines are records of their own, so one bad character can't swallow a whole file.
 MAX_RECORD_LINES = 100_000
 
 _GLOB_CHARACTER = re.compile(r"[*?\[{]")
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def text_lines(
-    spark: SparkSession, path: str, reader: DataFrameReader | DataStreamReader | None = None
+    spark: SparkSession, path: str, new_reader: Callable[[], DataStreamReader] | None = None
 ) -> DataFrame:
     """Read a file, folder or glob pattern as (file_name, split, text), one row per line.
 
     file_name is relative to the folder, and split is the byte offset of the part of the file that
-    the line was read in. Pass a stream ``reader`` to watch a folder.
+    the line was read in. A file with another extension could hold anything, so it is not opened
+    and shows up as one empty line. To watch a folder, pass a function that makes stream readers.
     """
-    location = locate(spark, path)[1].toUri().getPath()
-    parts = filter(None, location.split("/"))
-    folders = len(list(takewhile(lambda part: not _GLOB_CHARACTER.search(part), parts)))
-    folders -= is_file(spark, path)
-    scheme_and_folders = rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]*+){{{folders}}}/"
-    relative = F.regexp_replace("_metadata.file_path", scheme_and_folders, "")
-    # Paths are percent-encoded, but a plus sign in them is not a space.
-    file_name = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
-    lines = (reader or spark.read).text(str(path), lineSep="\n", recursiveFileLookup=True)
-    return lines.select(
-        file_name.alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").alias("text"),
+    csv_reader, other_reader = (new_reader() if new_reader else spark.read for _ in range(2))
+    file_name = _relative_name(spark, path).alias("file_name")
+    lines = csv_reader.text(
+        path, lineSep="\n", pathGlobFilter=f"*{EXTENSION}", recursiveFileLookup=True
+    ).select(file_name, "_metadata.file_block_start", "value")
+    others = (
+        other_reader.load(path, "binaryFile", _LISTING_SCHEMA, recursiveFileLookup=True)
+        .select(file_name, F.lit(0), F.lit(""))
+        .where(~F.col("file_name").endswith(EXTENSION))
     )
+    return lines.union(others).toDF("file_name", "split", "text")
 
 
 def assemble_records(lines: DataFrame) -> DataFrame:
@@ -68,6 +70,17 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     return records.toDF("file_name", "record_id", "raw_text")
 
 
+def _relative_name(spark: SparkSession, path: str) -> Column:
+    """The path of a row's file below the last plain folder of ``path``."""
+    parts = filter(None, locate(spark, path)[1].toUri().getPath().split("/"))
+    folders = len(list(takewhile(lambda part: not _GLOB_CHARACTER.search(part), parts)))
+    folders -= is_file(spark, path)
+    scheme_and_folders = rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]*+){{{folders}}}/"
+    relative = F.regexp_replace("_metadata.file_path", scheme_and_folders, "")
+    # Paths are percent-encoded, but a plus sign in them is not a space.
+    return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
+
+
 def _numbered(lines: DataFrame) -> DataFrame:
     """Number each file's lines from 1. Only the line counts of its splits are shuffled."""
     placed = lines.withColumn("position", F.monotonically_increasing_id())

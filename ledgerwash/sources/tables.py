@@ -51,6 +51,6 @@ def spread(scan: DataFrame, row_id: str) -> DataFrame:
     A scan of many files or splits is returned as it is, so large inputs are never shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if len(scan.inputFiles()) >= cores or scan.rdd.getNumPartitions() > cores:
+    if len(scan.inputFiles()) * 2 > cores or scan.rdd.getNumPartitions() > cores:
         return scan
     return scan.repartition(cores, row_id)

@@ -43,7 +43,7 @@ def ingest_folder(
         malformed.write(delivery.malformed_records(), number)
         totals.write(control_totals(raw.read([number])), number)
 
-    run_stream(text_lines(spark, folder, pace.reader(spark)), load, output_dir, pace)
+    run_stream(text_lines(spark, folder, lambda: pace.reader(spark)), load, output_dir, pace)
     return totals.read()
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from ledgerwash.feed import MESSAGE_SCHEMA
+from ledgerwash.scratch import staging_scope
 from ledgerwash.sources.files import is_file
 from ledgerwash.sources.tables import FEED, table_path
 
@@ -61,7 +62,7 @@ def run_stream(
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .trigger(**trigger)
-        .foreachBatch(store_batch)
+        .foreachBatch(staging_scope()(store_batch))
     )
     with _defaults(stream.sparkSession, _STATE_ON_DISK):
         query = writer.start()

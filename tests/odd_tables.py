@@ -246,6 +246,7 @@ def _records(rng):
         "no_brand.csv": file([name for name in LINE if name != "marca"], 3),
         "semicolons.csv": [";".join(LINE), "1;2;3"],
         "upper.CSV": file(LINE, 3),
+        "not really packed.csv.gz": plain[:3],
     }
     records = [(name, text) for name, texts in files.items() for text in texts]
     return [(index * 2, name, text) for index, (name, text) in enumerate(records)]

@@ -12,6 +12,7 @@ from ledgerwash.sources import csv_records
 from ledgerwash.sources.csv_delivery import read_delivery
 from ledgerwash.sources.csv_tables import read_csv, write_csv
 from tests.expected import deliveries as expected
+from tests.expected.values import groups
 from tests.odd_tables import write_files
 from tests.support import assert_rows
 
@@ -33,8 +34,10 @@ def test_a_folder_is_read_by_header_name_and_the_rest_is_set_aside(spark, odd_sh
 
     files = expected.csv_file_validation(odd_shop)
     schema = "file_name string, verdict string, missing_columns string"
-    refused = read_csv(spark, f"{tmp_path}/refused_files", schema).fillna("")
-    assert_rows(refused, [file for file in files if file["verdict"] != "ok"])
+    refused = read_csv(spark, f"{tmp_path}/refused_files", schema)
+    by_verdict = groups(files, "verdict")
+    unopened = [file | {"missing_columns": None} for file in by_verdict["bad_name"]]
+    assert_rows(refused, by_verdict["bad_header"] + unopened)
     schema = "file_name string, record_id bigint, raw_text string"
     malformed = read_csv(spark, f"{tmp_path}/malformed_records", schema)
     counts = ((file["file_name"], file["malformed_records"]) for file in files)
@@ -46,7 +49,8 @@ def test_files_may_be_split_anywhere(spark, odd_shop, tmp_path, configure, low_l
     folder = write_files(tmp_path, odd_shop["csv_records"])
     delivery = read_delivery(spark, folder, COLUMNS, REQUIRED_COLUMNS)
     assert_rows(delivery.rows().drop("record_id"), expected.scanned(odd_shop))
-    assert_rows(delivery.validation(), expected.csv_file_validation(odd_shop))
+    opened = (f for f in expected.csv_file_validation(odd_shop) if f["verdict"] != "bad_name")
+    assert_rows(delivery.validation().where("verdict != 'bad_name'"), opened)
 
 
 @pytest.mark.parametrize(

@@ -129,6 +129,14 @@ def test_a_missing_column_stops_the_job(spark, odd_shop, tmp_path, capsys):
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize(("name", "fault"), [("export.txt", "*.csv"), ("export.csv", "marca")])
+def test_a_single_unusable_file_stops_the_job(spark, tmp_path, capsys, name, fault):
+    (tmp_path / name).write_text(EXPORT.replace("marca", "brand"), "utf-8")
+    assert main(["clean", str(tmp_path / name), str(tmp_path)]) == 1
+    assert fault in capsys.readouterr().err
+    assert not (tmp_path / "clean").exists()
+
+
 def test_a_report_leaves_out_sections_whose_columns_are_absent(spark):
     before = spark.createDataFrame([("a", None), ("a", 1), ("b", 2)], "code string, size int")
     after = spark.createDataFrame([("a", 1), ("c", 3)], "code string, size int")

@@ -3,6 +3,7 @@
 import re
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -102,6 +103,18 @@ def test_staged_tables_lie_in_the_shared_folder(spark):
     assert scratch.shared_folder(spark).removeprefix("file:") in file
 
 
+def test_a_scope_removes_only_what_was_staged_inside_it(spark):
+    def staged_file():
+        (uri,) = scratch.stage(spark.range(3, numPartitions=1)).inputFiles()
+        return Path(urlparse(uri).path)
+
+    before = staged_file()
+    with scratch.staging_scope():
+        inside = staged_file()
+        assert inside.exists()
+    assert [file.exists() for file in (before, inside, staged_file())] == [True, False, True]
+
+
 def session_without_folder(master):
     chosen = []
     context = SimpleNamespace(

@@ -88,4 +88,4 @@ def test_each_dropped_file_is_loaded_once(spark, odd_shop, tmp_path):
     assert_rows(totals, expected_files.control_totals(odd_shop))
     raw = spark.read.parquet(f"{tmp_path}/raw").drop("record_id", "batch")
     assert_rows(raw, expected_files.scanned(odd_shop))
-    assert spark.read.parquet(f"{tmp_path}/refused_files").count() == 4
+    assert spark.read.parquet(f"{tmp_path}/refused_files").count() == 5
