@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwash.functions.columns import first_label
+from ledgerwash.operators.sketches import for_sketching
 
 # A deviation's scale is this quantile of its size; for normal noise that is 1.64 sigma.
 _SCALE_QUANTILE = 0.9
@@ -34,8 +35,9 @@ class DeviationModel:
     @classmethod
     def fit(cls, rows: DataFrame, deviations: Sequence[str], min_scale: float) -> "DeviationModel":
         """Learn in two aggregations. No deviation gets a scale below ``min_scale``."""
-        sizes = rows.agg(*(F.percentile_approx(F.abs(d), _SCALE_QUANTILE) for d in deviations))
-        scales = {d: max(size or 0.0, min_scale) for d, size in zip(deviations, sizes.first())}
+        quantiles = (F.percentile_approx(F.abs(name), _SCALE_QUANTILE) for name in deviations)
+        sizes = for_sketching(rows).agg(*quantiles).first()
+        scales = {name: max(size or 0.0, min_scale) for name, size in zip(deviations, sizes)}
 
         limit = F.lit(_LEARNING_LIMIT)
         clipped = [F.greatest(F.least(z, limit), -limit) for z in _scaled(scales)]
@@ -47,11 +49,15 @@ class DeviationModel:
         return cls(scales, np.linalg.inv(covariance + _RIDGE * np.eye(len(scales))))
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add score, and cause: the name of the largest deviation, or null if there is none."""
+        """Add score and cause, which is null if nothing deviates.
+
+        The cause is the first deviation that is at least half as large as the largest. So list a
+        deviation before those that follow from it.
+        """
         scaled = _scaled(self.scales)
         terms = (scaled[i] * scaled[j] * float(p) for (i, j), p in np.ndenumerate(self.precision))
         largest = F.nullifzero(F.greatest(*map(F.abs, scaled), F.lit(0.0)))
-        cause = first_label((name, F.abs(z) == largest) for name, z in zip(self.scales, scaled))
+        cause = first_label((name, F.abs(z) >= largest / 2) for name, z in zip(self.scales, scaled))
         return rows.withColumns({"score": F.sqrt(F.abs(sum(terms))), "cause": cause})
 
 

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwash.functions.numbers import clamp_min, finite
+from ledgerwash.functions.numbers import clamp_min, line_total
 from ledgerwash.functions.text import fold, non_empty
 from ledgerwash.models.additive import AdditiveModel
 from ledgerwash.models.anomalies import DeviationModel
@@ -73,8 +73,9 @@ def learned_line_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each amount is compared with what is expected of the line: the price and quantity for its
     product, the fee for its product and place, and the total for its own amounts. A fee that is
-    ordinary overall can so stand out for its city. rank 1 is the most unusual line, and cause
-    names its most deviant amount. No labels are involved, so all lines are learned from.
+    ordinary overall can so stand out for its city. Signs are ignored, since finding negative
+    amounts takes no model. Rank 1 is the most unusual line, and cause names the amount to look at
+    first. No labels are involved, so all lines are learned from.
     """
     lines = spread(read_marketplace(spark, data_dir), "entry_id")
     product = fold(F.col("produto"))
@@ -86,11 +87,11 @@ def learned_line_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     for amount, model in models.items():
         lines = model.predict(lines, f"expected_{amount}")
-    lines = lines.withColumn("expected_total", finite(F.expr("valor * quantidade + frete")))
+    lines = lines.withColumn("expected_total", line_total(*map(F.abs, models)))
 
     expected = [f"expected_{amount}" for amount in AMOUNTS]
-    # asinh compares large amounts by ratio, like a logarithm, but also takes zero and negatives.
-    gaps = (F.asinh(amount) - F.asinh(usual) for amount, usual in zip(AMOUNTS, expected))
+    # asinh compares large amounts by ratio, like a logarithm, but also takes zero.
+    gaps = (F.asinh(F.abs(amount)) - F.asinh(usual) for amount, usual in zip(AMOUNTS, expected))
     deviations = checkpoint(
         lines.select("entry_id", F.struct(*AMOUNTS, *expected), *gaps).toDF(
             "entry_id", "amounts", *AMOUNTS

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from ledgerwash.feed import MESSAGE_SCHEMA
 from ledgerwash.scratch import staging_scope
+from ledgerwash.settings import SHUFFLE_PARTITIONS
 from ledgerwash.sources.files import is_file
 from ledgerwash.sources.tables import FEED, table_path
 
@@ -64,7 +65,11 @@ def run_stream(
         .trigger(**trigger)
         .foreachBatch(staging_scope()(store_batch))
     )
-    with _defaults(stream.sparkSession, _STATE_ON_DISK):
+    spark, settings = stream.sparkSession, dict(_STATE_ON_DISK)
+    if spark.sparkContext.master.startswith("local"):
+        # Every state partition is a database that commits in each batch, so 200 swamp one machine.
+        settings[SHUFFLE_PARTITIONS.name] = str(spark.sparkContext.defaultParallelism)
+    with _defaults(spark, settings):
         query = writer.start()
     try:
         query.awaitTermination()
