@@ -11,10 +11,13 @@ from ledgerwash.catalog import JOBS
 from ledgerwash.operators.columns import InputError
 from ledgerwash.operators.report import change_report
 from ledgerwash.plans.cleaning import Profile
+from ledgerwash.plans.deliveries import validate_folder
 from ledgerwash.plans.sales import clean_csv_export, clean_parquet_export
 from ledgerwash.plans.snapshots import write_report
 from ledgerwash.purchases import PRODUCT_SIMILARITY, PURCHASE_ID
 from ledgerwash.session import build_session
+from ledgerwash.sources.csv_tables import write_csv
+from ledgerwash.sources.tables import write_table
 from ledgerwash.streaming.drop_folder import ingest_folder
 from ledgerwash.streaming.runner import Pace
 
@@ -26,7 +29,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     try:
         arguments.command(arguments)
-    except (AnalysisException, InputError) as error:
+    except (AnalysisException, FileExistsError, InputError) as error:
         print(f"ledgerwash: {error}", file=sys.stderr)
         return 1
     return 0
@@ -52,6 +55,11 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--key", default=PURCHASE_ID)
     report.set_defaults(command=_report)
 
+    validate = commands.add_parser("validate", help="check a folder of CSV files before loading it")
+    validate.add_argument("folder")
+    validate.add_argument("output_dir")
+    validate.set_defaults(command=_validate)
+
     ingest = commands.add_parser("ingest", help="load the new CSV files of a drop folder")
     ingest.add_argument("folder")
     ingest.add_argument("output_dir")
@@ -82,6 +90,11 @@ def _report(arguments: argparse.Namespace) -> None:
     write_report(change_report(before, after, arguments.key), f"{arguments.output_dir}/report")
 
 
+def _validate(arguments: argparse.Namespace) -> None:
+    findings = validate_folder(build_session(), arguments.folder)
+    write_csv(findings, f"{arguments.output_dir}/validation")
+
+
 def _ingest(arguments: argparse.Namespace) -> None:
     pace = Pace(interval=arguments.interval)
     ingest_folder(build_session(), arguments.folder, arguments.output_dir, pace)
@@ -92,7 +105,7 @@ def _run(arguments: argparse.Namespace) -> None:
     offered = {"output_dir": arguments.output_dir, "pace": Pace(interval=arguments.interval)}
     options = {name: offered[name] for name in offered.keys() & inspect.signature(job).parameters}
     result = job(build_session(), arguments.data_dir, **options)
-    result.write.mode("overwrite").parquet(f"{arguments.output_dir}/result")
+    write_table(result, f"{arguments.output_dir}/result")
 
 
 def _list_jobs(_: argparse.Namespace) -> None:

@@ -11,7 +11,7 @@ from ledgerwash.plans.cleaning import clean
 from ledgerwash.plans.standardize import sale_month, with_amounts
 from ledgerwash.purchases import AMOUNTS, PURCHASE_ID, TEXT_COLUMNS
 from ledgerwash.scratch import output_folder
-from ledgerwash.sources.tables import EXPORT, read_export, read_table
+from ledgerwash.sources.tables import EXPORT, read_export, read_table, write_table
 
 # Amounts this close to each other count as equal.
 AMOUNT_TOLERANCE = 1e-6
@@ -29,9 +29,7 @@ def clean_sales_quarantine(
     """
     dropped = clean(read_export(spark, data_dir)).dropped_lines()
     quarantined = attach(read_table(spark, data_dir, EXPORT), dropped, ["line_id"], "inner")
-    table = f"{output_folder(spark, output_dir)}/quarantine"
-    quarantined.write.mode("overwrite").parquet(table)
-    stored = spark.read.schema(quarantined.schema).parquet(table)
+    stored = write_table(quarantined, f"{output_folder(spark, output_dir)}/quarantine")
     return stored.select("line_id", PURCHASE_ID, "reason", "duplicate_of")
 
 

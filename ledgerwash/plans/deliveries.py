@@ -17,6 +17,7 @@ def receive(
 ) -> Delivery:
     """Read delivered purchase files, and list what can't be used under ``output_dir``."""
     delivery = read_delivery(spark, input_path, [*COLUMNS, *extra_columns], REQUIRED_COLUMNS)
+    delivery = delivery.staged()
     write_csv(delivery.refused_files(), f"{output_dir}/refused_files")
     write_csv(delivery.malformed_records(), f"{output_dir}/malformed_records")
     return delivery
@@ -28,8 +29,13 @@ def scan_folder(spark: SparkSession, input_path: str, output_dir: str | None = N
     return delivery.rows().drop("record_id")
 
 
+def validate_folder(spark: SparkSession, input_path: str) -> DataFrame:
+    """Check the purchase files of a folder without loading them."""
+    return read_delivery(spark, input_path, COLUMNS, REQUIRED_COLUMNS).validation()
+
+
 def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each delivered file's name, required columns and records before it is loaded."""
+    """Check the name, required columns and records of each file in the table of records."""
     records = spread(read_table(spark, data_dir, CSV_RECORDS), "record_id")
     return parse_delivery(records, COLUMNS, REQUIRED_COLUMNS).validation()
 

@@ -11,7 +11,7 @@ from ledgerwash.operators.outliers import approx_fences
 from ledgerwash.plans.standardize import sale_month
 from ledgerwash.purchases import PRICE_GROUP, PURCHASE_ID
 from ledgerwash.scratch import output_folder
-from ledgerwash.sources.tables import read_export, read_marketplace, read_snapshots
+from ledgerwash.sources.tables import read_export, read_marketplace, read_snapshots, write_table
 
 COUNTED_NAMES = ("cliente", "produto", "vendedor", "cep")
 KEY_COLUMNS = (PURCHASE_ID, *COUNTED_NAMES, "cidade")
@@ -53,9 +53,8 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_key_diff(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a small summary of each export's purchases, and compare just the two summaries."""
     output_dir = output_folder(spark, output_dir)
-    summaries = []
-    for side, lines in zip(("keys_before", "keys_after"), read_snapshots(spark, data_dir)):
-        summary = sketches.key_summary(lines, PURCHASE_ID)
-        summary.write.mode("overwrite").parquet(f"{output_dir}/{side}")
-        summaries.append(spark.read.schema(summary.schema).parquet(f"{output_dir}/{side}"))
-    return sketches.compare_key_summaries(*summaries)
+    before, after = (
+        write_table(sketches.key_summary(lines, PURCHASE_ID), f"{output_dir}/keys_{side}")
+        for side, lines in zip(("before", "after"), read_snapshots(spark, data_dir))
+    )
+    return sketches.compare_key_summaries(before, after)

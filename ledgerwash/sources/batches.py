@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from ledgerwash.functions.columns import quoted
 from ledgerwash.operators.lookup import attach
-from ledgerwash.sources.files import finished_folders
+from ledgerwash.sources.files import finished_folders, replacing
 
 BATCH = "batch"
 
@@ -44,7 +44,8 @@ class AppendTable:
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store ``rows`` as the given batch."""
         columns = StructType.fromDDL(self.schema).names
-        rows.select(*map(quoted, columns)).write.mode("overwrite").parquet(self._folder(batch))
+        folder = self._folder(batch)
+        replacing(rows.select(*map(quoted, columns)), folder).parquet(folder)
 
     def read(self, batches: Sequence[int] | None = None, *, numbered: bool = False) -> DataFrame:
         """Read some batches, or all. With ``numbered``, a column tells each row's batch."""

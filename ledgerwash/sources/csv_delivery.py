@@ -75,7 +75,7 @@ def read_delivery(
     spark: SparkSession, path: str, columns: Sequence[str], required: Sequence[str]
 ) -> Delivery:
     """Read the UTF-8 CSV files at a file, folder or glob pattern."""
-    return parse_delivery(assemble_records(text_lines(spark, path)), columns, required).staged()
+    return parse_delivery(assemble_records(text_lines(spark, path)), columns, required)
 
 
 def parse_delivery(records: DataFrame, columns: Sequence[str], required: Sequence[str]) -> Delivery:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from ledgerwash.operators.lookup import attach
+from ledgerwash.operators.ordering import running_total, with_ordinal, with_previous
 from ledgerwash.scratch import stage, store
 from ledgerwash.sources.csv_syntax import (
     QUOTE,
@@ -107,33 +108,31 @@ def _numbered(lines: DataFrame) -> DataFrame:
 def _spanned_lines(numbered: DataFrame) -> DataFrame:
     """List (file_name, line, first_line) for the lines of records that seem to span several.
 
-    Such a record starts and ends on lines with an unpaired quote, so only those are looked at.
+    Such a record starts and ends on marks, lines with an unpaired quote, so only those are put in
+    order. The end of a file is a last mark, which closes whatever is still open.
     """
     text, line = F.col("text"), F.col("line")
     opens = ends_inside_quotes(text)
     closes = is_well_formed(_after_open_quote(_without_line_end(text))) | ~opens
-    marks = numbered.where(has_unpaired_quote(text)).select(
-        "file_name", "line", "last_line", opens.alias("opens"), closes.alias("closes")
-    )
-    in_file = Window.partitionBy("file_name").orderBy("line")
-    links = marks.withColumns(
-        {
-            "mark": F.row_number().over(in_file),
-            "is_link": F.col("opens") & F.lead("closes", default=True).over(in_file),
-            "end": F.coalesce(F.lead("line").over(in_file), "last_line"),
-        }
+    quotes = numbered.where(has_unpaired_quote(text)).select("file_name", line, line, opens, closes)
+    file_ends = numbered.where("line = last_line").select(
+        "file_name", line + 1, line, F.lit(False), F.lit(True)
     )
+    marks = quotes.union(file_ends).toDF("file_name", "place", "line", "opens", "closes")
+
+    file, order = ["file_name"], ["place"]
+    marks = marks.withColumn("mark", F.struct("line", "opens"))
+    neighbours = with_previous(marks, file, order, "mark", "previous")
+    is_link = F.coalesce(F.col("previous.opens") & F.col("closes"), F.lit(False))
     # A line that closes one record can't open the next, so in a run of links every other counts.
-    run_start = F.max(F.when(~F.col("is_link"), F.col("mark")).otherwise(0)).over(in_file)
+    runs = running_total(neighbours, file, order, (~is_link).cast("int"))
+    links = runs.withColumnRenamed("before", "run").where(is_link)
+    first_line = F.col("previous.line")
     return (
-        links.withColumn("place_in_run", F.col("mark") - run_start)
-        .where(F.col("place_in_run") % 2 == 1)
-        .where((F.col("end") - line).between(1, MAX_RECORD_LINES - 1))
-        .select(
-            "file_name",
-            F.explode(F.sequence("line", "end")).alias("line"),
-            line.alias("first_line"),
-        )
+        with_ordinal(links, [*file, "run"], order, "place_in_run")
+        .where((F.col("place_in_run") % 2 == 1) & (line - first_line < MAX_RECORD_LINES))
+        .select("file_name", F.explode(F.sequence(first_line, line)), first_line)
+        .toDF("file_name", "line", "first_line")
     )
 
 

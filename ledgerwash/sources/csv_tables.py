@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ledgerwash.sources.files import replacing
+
 # Quotes are doubled, not escaped with a backslash, and padding is part of a value. The explicit
 # line separator keeps carriage returns inside values from being translated.
 _DIALECT = {
@@ -19,7 +21,7 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
     Null and empty text both become an empty field.
     """
-    rows.write.mode("overwrite").options(**_DIALECT, emptyValue="").csv(folder)
+    replacing(rows, folder).options(**_DIALECT, emptyValue="").csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

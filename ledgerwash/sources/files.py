@@ -3,10 +3,11 @@
 It goes through Hadoop's file system API, so every location that Spark can read works here too.
 """
 
+from collections.abc import Sequence
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -22,11 +23,25 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer for ``folder`` that replaces an earlier Spark output there, but nothing else."""
+    spark = rows.sparkSession
+    visible, parts = (len(_matches(spark, f"{folder}/{names}")) for names in ("[^_.]*", "part-*"))
+    if visible > parts or is_file(spark, folder):
+        raise FileExistsError(f"{folder} holds something other than an earlier output.")
+    marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+    return rows.write.mode("overwrite").options(**marked)
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """Name the subfolders of ``parent`` that a Spark job has written to the end."""
-    file_system, markers = locate(spark, f"{parent}/*/_SUCCESS")
-    found = file_system.globStatus(markers) or []
-    return [marker.getPath().getParent().getName() for marker in found]
+    markers = _matches(spark, f"{parent}/*/_SUCCESS")
+    return [marker.getPath().getParent().getName() for marker in markers]
+
+
+def _matches(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
+    file_system, location = locate(spark, pattern)
+    return file_system.globStatus(location) or []
 
 
 class TemporaryFolder:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerwash.functions.numbers import finite
 from ledgerwash.operators.columns import apply_to
 from ledgerwash.purchases import AMOUNTS
+from ledgerwash.sources.files import replacing
 
 EXPORT = "purchase_export"
 REEXPORT = "purchase_reexport"
@@ -26,6 +27,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def write_table(rows: DataFrame, folder: str) -> DataFrame:
+    """Store rows as Parquet in place of an earlier output, and return the stored table."""
+    replacing(rows, folder).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the raw purchase export, spread over all cores for text-heavy work."""
     return spread(read_table(spark, data_dir, EXPORT), "line_id")

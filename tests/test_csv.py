@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from ledgerwash.cli import main
 from ledgerwash.plans.deliveries import csv_sink, scan_folder
 from ledgerwash.purchases import COLUMNS, REQUIRED_COLUMNS
 from ledgerwash.sources import csv_records
@@ -47,7 +48,7 @@ def test_a_folder_is_read_by_header_name_and_the_rest_is_set_aside(spark, odd_sh
 def test_files_may_be_split_anywhere(spark, odd_shop, tmp_path, configure, low_limits):
     configure({"spark.sql.files.maxPartitionBytes": 700})
     folder = write_files(tmp_path, odd_shop["csv_records"])
-    delivery = read_delivery(spark, folder, COLUMNS, REQUIRED_COLUMNS)
+    delivery = read_delivery(spark, folder, COLUMNS, REQUIRED_COLUMNS).staged()
     assert_rows(delivery.rows().drop("record_id"), expected.scanned(odd_shop))
     opened = (f for f in expected.csv_file_validation(odd_shop) if f["verdict"] != "bad_name")
     assert_rows(delivery.validation().where("verdict != 'bad_name'"), opened)
@@ -93,6 +94,22 @@ def test_written_files_read_back_unchanged(spark, tmp_path):
     assert sorted(records) == sorted([field or "" for field in row] for row in rows)
 
 
+def test_an_output_never_replaces_other_peoples_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for target in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write_csv(spark.range(1), str(target))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
+def test_the_command_line_validates_a_folder(spark, tmp_path):
+    header = ",".join(COLUMNS)
+    records = [{"file_name": "x.csv", "raw_text": text} for text in (header, "1", f"{header},")]
+    assert main(["validate", write_files(tmp_path / "in", records), str(tmp_path)]) == 0
+    (report,) = tmp_path.glob("validation/*.csv")
+    assert report.read_text().splitlines()[1] == "x.csv,ok,,2,1,1"
+
+
 def test_every_delivered_file_has_the_upper_case_header(spark, odd_shop, tmp_path):
     columns = csv_sink(spark, odd_shop.folder, str(tmp_path)).columns
     headers = {path.read_text("utf-8").split("\n")[0] for path in tmp_path.glob("csv/*.csv")}
