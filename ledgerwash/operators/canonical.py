@@ -57,7 +57,7 @@ def canonical_names(names: DataFrame, threshold: Threshold, block: Sequence[str]
 
 
 def replace_names(
-    rows: DataFrame, column: str, mapping: DataFrame, block: Sequence[str] = ()
+    rows: DataFrame, column: str, mapping: DataFrame | Stored, block: Sequence[str] = ()
 ) -> DataFrame:
     """Replace ``column`` through a (``block``, name, canonical) table. Unlisted names stay."""
     changes = mapping.where("name != canonical").select(

@@ -1,6 +1,7 @@
 """The change report: one small table that says how two snapshots differ."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,14 @@ from pyspark.sql import functions as F
 from ledgerwash.functions.columns import named
 from ledgerwash.operators.columns import has_columns, union_all
 from ledgerwash.operators.dependencies import dependency_violations
-from ledgerwash.operators.snapshots import key_diff, null_delta, row_counts, value_transitions
+from ledgerwash.operators.snapshots import (
+    key_diff,
+    null_delta,
+    row_counts,
+    shared_columns,
+    value_transitions,
+)
+from ledgerwash.overlap import concurrently
 from ledgerwash.scratch import checkpoint
 
 SECTIONS = ("rows", "keys", "removed_sample", "nulls", "status", "brands", "brand_sample")
@@ -41,21 +49,17 @@ def change_report(
 
     A section whose columns are absent is left out. Fields that a section doesn't use are null.
     """
-    has_key = has_columns(before, key) and has_columns(after, key)
-    counts = row_counts(before, after).toDF("before", "after").unpivot([], None, "item", "n")
-    sections = [_section("rows", counts, item="item", n="n")]
-    if has_key:
-        sections += _key_sections(before, after, key)
-    if set(before.columns) & set(after.columns):
-        nulls = null_delta(before, after)
-        sections.append(_section("nulls", nulls, item="column_name", n="nulls_removed"))
-    if has_key and has_columns(before, status) and has_columns(after, status):
-        moves = value_transitions(before, after, key, status)
-        sections.append(_section("status", moves, item=_text("old"), detail=_text("new"), n="n"))
+    shared = shared_columns(before, after)
+    builders = [partial(_count_sections, before, after)]
+    if key in shared:
+        builders.append(partial(_key_sections, before, after, key))
+    if key in shared and status in shared:
+        builders.append(partial(_status_sections, before, after, key, status))
     if has_columns(after, product, brand):
-        sections += _brand_sections(after, key, product, brand, order)
+        builders.append(partial(_brand_sections, after, key, product, brand, order))
 
-    report = union_all(sections)
+    steps = (partial(_computed, builder) for builder in builders)
+    report = union_all(concurrently(before.sparkSession, *steps))
     key_type = {**dict(before.dtypes), **dict(after.dtypes)}.get(key, "string")
     types = {"item": "string", "detail": "string", "expected": "string", key: key_type}
     unused = {c: F.lit(None).cast(kind) for c, kind in types.items() if c not in report.columns}
@@ -68,6 +72,24 @@ def in_reading_order(report: DataFrame) -> DataFrame:
     return report.orderBy(place, F.desc("n"), *report.columns[1:])
 
 
+def _computed(build_sections: Callable[[], Iterator[DataFrame]]) -> DataFrame:
+    return checkpoint(union_all(build_sections()))
+
+
+def _count_sections(before: DataFrame, after: DataFrame) -> Iterator[DataFrame]:
+    counts = row_counts(before, after).toDF("before", "after").unpivot([], None, "item", "n")
+    yield _section("rows", counts, item="item", n="n")
+    if shared_columns(before, after):
+        yield _section("nulls", null_delta(before, after), item="column_name", n="nulls_removed")
+
+
+def _status_sections(
+    before: DataFrame, after: DataFrame, key: str, status: str
+) -> Iterator[DataFrame]:
+    moves = value_transitions(before, after, key, status)
+    yield _section("status", moves, item=_text("old"), detail=_text("new"), n="n")
+
+
 def _key_sections(before: DataFrame, after: DataFrame, key: str) -> Iterator[DataFrame]:
     changes = checkpoint(key_diff(before, after, key))
     kinds = (F.count_if(F.col("change") == kind).alias(kind) for kind in ("added", "removed"))

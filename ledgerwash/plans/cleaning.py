@@ -14,6 +14,7 @@ In both, repeated lines and lines that a later step drops still count in earlier
 the order of the steps is part of the result, and no filter may be moved ahead of them.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from enum import StrEnum
 
@@ -25,20 +26,16 @@ from ledgerwash.functions.columns import all_present, first_label
 from ledgerwash.functions.numbers import clamp_min, line_total, parse_money_signed, round_money
 from ledgerwash.functions.text import title_case
 from ledgerwash.operators import outliers
-from ledgerwash.operators.canonical import (
-    canonical_names,
-    fuzzy_canonicalize,
-    replace_names,
-    vocabulary,
-)
+from ledgerwash.operators.canonical import canonical_names, replace_names, vocabulary
 from ledgerwash.operators.columns import apply_to, require_columns, union_all
 from ledgerwash.operators.dependencies import repair_dependency
 from ledgerwash.operators.duplicates import drop_duplicates, later_copies
 from ledgerwash.operators.missing import fill_defaults, impute_mean_median
 from ledgerwash.operators.modes import fill_with_mode, overwrite_with_mode
+from ledgerwash.overlap import concurrently
 from ledgerwash.plans.standardize import product_name, standardize
 from ledgerwash.purchases import PRICE_GROUP, PRODUCT_SIMILARITY, PURCHASE_ID
-from ledgerwash.scratch import stage
+from ledgerwash.scratch import Stored, stage, store
 
 _PRICE_REASONS = {
     "no_product_or_brand": outliers.NO_GROUP,
@@ -106,11 +103,7 @@ def with_total(lines: DataFrame) -> DataFrame:
 def _classic(raw: DataFrame, order: str, threshold: int) -> tuple[DataFrame, list[DataFrame]]:
     # Product names are merged in their original case, and only the winners are title-cased.
     lines = standardize(raw, produto=product_name)
-    mapping = canonical_names(vocabulary(lines, "produto", order), threshold)
-    lines = replace_names(lines, "produto", apply_to(mapping, title_case, ["canonical"]))
-    # The text work ends here. Each statistic below reads a few columns of the staged table.
-    lines = stage(overwrite_with_mode(lines, [PURCHASE_ID], "vendedor"))
-
+    lines = _settle_names(lines, order, threshold, overwrite_with_mode, recase=True)
     lines, badly_priced = _screen_prices(lines, keep_ungrouped=False)
     lines = with_total(impute_mean_median(lines, ["frete"]))
     lines, incomplete = _require_seller_and_amounts(apply_to(lines, round_money, ["frete"]))
@@ -120,9 +113,8 @@ def _classic(raw: DataFrame, order: str, threshold: int) -> tuple[DataFrame, lis
 
 
 def _corrected(raw: DataFrame, order: str, threshold: int) -> tuple[DataFrame, list[DataFrame]]:
-    lines = fuzzy_canonicalize(standardize(raw, parse_money_signed), "produto", order, threshold)
-    lines = stage(fill_with_mode(lines, [PURCHASE_ID], "vendedor"))
-
+    lines = standardize(raw, parse_money_signed)
+    lines = _settle_names(lines, order, threshold, fill_with_mode, recase=False)
     lines = repair_dependency(lines, "produto", "marca")
     lines, badly_priced = _screen_prices(lines, keep_ungrouped=True)
     lines = impute_mean_median(fill_with_mode(lines, ["cidade"], "frete"), ["valor", "frete"])
@@ -132,6 +124,29 @@ def _corrected(raw: DataFrame, order: str, threshold: int) -> tuple[DataFrame, l
     return fill_defaults(lines, purchases.DEFAULTS), [badly_priced, incomplete]
 
 
+def _settle_names(
+    lines: DataFrame,
+    order: str,
+    threshold: int,
+    settle_seller: Callable[[DataFrame, list[str], str], DataFrame],
+    recase: bool,
+) -> DataFrame:
+    """Merge product names and settle sellers, neither of which depends on the other.
+
+    The text work ends here in a staged table, of which each later statistic reads a few columns.
+    """
+
+    def merge_products() -> Stored:
+        mapping = canonical_names(vocabulary(lines, "produto", order), threshold)
+        return store(apply_to(mapping, title_case, ["canonical"]) if recase else mapping)
+
+    def stage_with_sellers() -> DataFrame:
+        return stage(settle_seller(lines, [PURCHASE_ID], "vendedor"))
+
+    products, staged = concurrently(lines.sparkSession, merge_products, stage_with_sellers)
+    return replace_names(staged, "produto", products)
+
+
 def _screen_prices(lines: DataFrame, keep_ungrouped: bool) -> tuple[DataFrame, DataFrame]:
     faults = [
         (reason, F.col("_fault") == fault)

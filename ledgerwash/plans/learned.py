@@ -18,6 +18,7 @@ from ledgerwash.models.matcher import NameMatcher, threshold_curve
 from ledgerwash.operators.columns import apply_to
 from ledgerwash.operators.missing import drop_null_rows
 from ledgerwash.operators.ordering import with_ordinal
+from ledgerwash.overlap import concurrently
 from ledgerwash.plans.standardize import product_name
 from ledgerwash.purchases import AMOUNTS
 from ledgerwash.scratch import checkpoint
@@ -80,11 +81,13 @@ def learned_line_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = spread(read_marketplace(spark, data_dir), "entry_id")
     product = fold(F.col("produto"))
     price_factors = [_product_kind(), product, F.struct(product, fold(F.col("marca")))]
-    models = {
-        "valor": AdditiveModel.fit(lines.where("valor > 0"), "valor", price_factors),
-        "quantidade": AdditiveModel.fit(lines.where("quantidade > 0"), "quantidade", [product]),
-        "frete": _fee_model(lines),
-    }
+    fitted = concurrently(
+        spark,
+        lambda: AdditiveModel.fit(lines.where("valor > 0"), "valor", price_factors),
+        lambda: AdditiveModel.fit(lines.where("quantidade > 0"), "quantidade", [product]),
+        lambda: _fee_model(lines),
+    )
+    models = dict(zip(("valor", "quantidade", "frete"), fitted))
     for amount, model in models.items():
         lines = model.predict(lines, f"expected_{amount}")
     lines = lines.withColumn("expected_total", line_total(*map(F.abs, models)))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerwash.feed import VERSION, latest_per_line
 from ledgerwash.operators.snapshots import row_changes
+from ledgerwash.overlap import concurrently
 from ledgerwash.plans.cleaning import clean
 from ledgerwash.purchases import CLEAN_LINE_SCHEMA, COLUMNS, RAW_LINE_SCHEMA
 from ledgerwash.scratch import output_folder
@@ -79,14 +80,19 @@ def clean_sales_refresh(
     """
     output_dir = output_folder(spark, output_dir)
     published = published_table(spark, output_dir)
-    if published.next_batch() == 0:
-        published.replace(clean(read_export(spark, data_dir)).clean_rows(), 0)
 
-    corrected = merge_corrections(spark, data_dir, output_dir).drop("message_id")
+    def publish_first_version() -> None:
+        if published.next_batch() == 0:
+            published.replace(clean(read_export(spark, data_dir)).clean_rows(), 0)
+
+    def clean_corrected_ledger() -> DataFrame:
+        return clean(merge_corrections(spark, data_dir, output_dir).drop("message_id")).clean_rows()
+
+    _, new_rows = concurrently(spark, publish_first_version, clean_corrected_ledger)
     schema = f"change string, {CLEAN_LINE_SCHEMA}"
     change_sets = AppendTable(spark, f"{output_dir}/change_sets", schema)
     batch = published.next_batch()
-    change_sets.write(row_changes(published.read(), clean(corrected).clean_rows()), batch)
+    change_sets.write(row_changes(published.read(), new_rows), batch)
     changes = change_sets.read([batch])
     published.merge(changes, batch, delete_where=F.col("change") == "delete")
     return changes

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerwash.functions.numbers import to_integer
 from ledgerwash.operators.columns import InputError, upper_headers
 from ledgerwash.operators.report import change_report
+from ledgerwash.overlap import concurrently
 from ledgerwash.plans.cleaning import Profile, clean
 from ledgerwash.plans.deliveries import receive
 from ledgerwash.plans.snapshots import write_report
@@ -112,6 +113,9 @@ def _run(
 
 def _deliver(raw: DataFrame, cleaned: DataFrame, output_dir: str) -> Delivered:
     cleaned = stage(cleaned)
-    write_csv(upper_headers(cleaned), f"{output_dir}/clean")
-    report = write_report(change_report(raw, cleaned, PURCHASE_ID), f"{output_dir}/report")
+    _, report = concurrently(
+        raw.sparkSession,
+        lambda: write_csv(upper_headers(cleaned), f"{output_dir}/clean"),
+        lambda: write_report(change_report(raw, cleaned, PURCHASE_ID), f"{output_dir}/report"),
+    )
     return Delivered(cleaned, report)

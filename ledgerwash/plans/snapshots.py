@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from ledgerwash.operators import report, snapshots
 from ledgerwash.operators.sampling import first_rows
 from ledgerwash.purchases import PURCHASE_ID
-from ledgerwash.scratch import checkpoint, output_folder
+from ledgerwash.scratch import output_folder
 from ledgerwash.sources.csv_tables import write_csv
 from ledgerwash.sources.tables import read_snapshots
 
 
 def write_report(findings: DataFrame, folder: str) -> DataFrame:
-    """Write a change report as CSV, with the time it was made, and return its computed rows."""
-    findings = checkpoint(findings)
+    """Write a change report as CSV, with the time it was made, and return it."""
     stamped = report.in_reading_order(findings).withColumn("generated_at", F.current_timestamp())
     write_csv(stamped, folder)
     return findings

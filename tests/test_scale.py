@@ -2,6 +2,7 @@
 
 import re
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerwash import scratch, settings
 from ledgerwash.operators.buckets import join_buckets
 from ledgerwash.operators.lookup import attach
+from ledgerwash.overlap import concurrently
 from ledgerwash.plans import prices, standardize
 from ledgerwash.sources.tables import spread
 from tests.support import assert_rows, rows_of
@@ -115,6 +117,20 @@ def test_a_scope_removes_only_what_was_staged_inside_it(spark):
     assert [file.exists() for file in (before, inside, staged_file())] == [True, False, True]
 
 
+def test_concurrent_steps_inherit_job_properties_without_sharing_them(spark):
+    context, both_have_written = spark.sparkContext, Barrier(2, timeout=60)
+
+    def step(name):
+        context.setLocalProperty("step", context.getLocalProperty("step") + name)
+        both_have_written.wait()
+        return context.getLocalProperty("step")
+
+    context.setLocalProperty("step", "job/")
+    assert concurrently(spark, lambda: step("a"), lambda: step("b")) == ["job/a", "job/b"]
+    with pytest.raises(ZeroDivisionError):
+        concurrently(spark, lambda: 1, lambda: 1 / 0)
+
+
 def session_without_folder(master):
     chosen = []
     context = SimpleNamespace(
