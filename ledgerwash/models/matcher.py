@@ -2,8 +2,8 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +14,7 @@ from ledgerwash.operators.columns import one_row_each, union_all
 from ledgerwash.scratch import store
 
 _REGULARISATION = 0.001
-_MAX_ITERATIONS = 30
+_MAX_ITERATIONS = 8
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,10 @@ class NameMatcher:
         matches = examples.metrics["matches"]
         if matches in (0, examples.rows):
             return cls({}, float("inf") if matches else float("-inf"))
-        regression = LogisticRegression(regParam=_REGULARISATION, maxIter=_MAX_ITERATIONS)
+        # With so few features, reweighted least squares needs far fewer passes than L-BFGS.
+        regression = GeneralizedLinearRegression(
+            family="binomial", regParam=_REGULARISATION, maxIter=_MAX_ITERATIONS
+        )
         fitted = regression.fit(examples.frame.withColumn("features", array_to_vector("features")))
         return cls(dict(zip(features, map(float, fitted.coefficients))), fitted.intercept)
 

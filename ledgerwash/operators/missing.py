@@ -1,6 +1,7 @@
 """Dropping and filling missing values. Numeric columns must already have null for NaN."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from ledgerwash.operators.lookup import attach
 from ledgerwash.operators.modes import group_mode, with_mode
 from ledgerwash.operators.quantiles import mean_and_median, medians, value_counts
 from ledgerwash.operators.sketches import for_sketching
+from ledgerwash.overlap import concurrently
+from ledgerwash.scratch import Stored, store
 
 # An estimated median is off by at most this share of the values, by rank.
 MEDIAN_RANK_ERROR = 0.0001
@@ -74,14 +77,23 @@ def fill_by_cascade(
     last resort is the overall midpoint of mean and median. An added column, source, holds
     "given", the level's name or "overall".
     """
+
+    def usual_values(level: str) -> Stored:
+        modes = group_mode(rows.where(named(level) != ""), [level], column)
+        return store(modes.where(F.col("voters") >= min_voters).select(level, "mode"))
+
+    midpoints, *lookups = concurrently(
+        rows.sparkSession,
+        partial(mean_median_fills, rows, [column]),
+        *(partial(usual_values, level) for level in levels),
+    )
     # Only the rows with a gap go through the joins.
     gaps = rows.where(named(column).isNull())
     fills = {level: f"_fill_{index}" for index, level in enumerate(levels)}
-    for level, fill in fills.items():
-        modes = group_mode(rows.where(named(level) != ""), [level], column)
-        gaps = with_mode(gaps, modes.where(F.col("voters") >= min_voters), [level], fill)
+    for level, modes in zip(levels, lookups):
+        gaps = with_mode(gaps, modes, [level], fills[level])
 
-    overall = F.lit(mean_median_fills(rows, [column]).get(column))
+    overall = F.lit(midpoints.get(column))
     source = first_label(((level, F.isnotnull(fill)) for level, fill in fills.items()), "overall")
     filled = gaps.withColumns({column: F.coalesce(*fills.values(), overall), "source": source})
     given = rows.where(named(column).isNotNull()).withColumn("source", F.lit("given"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerwash.functions.columns import all_present, named
 from ledgerwash.operators.lookup import attach
 from ledgerwash.operators.quantiles import value_counts
+from ledgerwash.scratch import Stored
 
 
 def most_frequent(value: str, count: str) -> Column:
@@ -58,7 +59,7 @@ def fill_with_mode(rows: DataFrame, keys: Sequence[str], column: str) -> DataFra
 
 
 def with_mode(
-    rows: DataFrame, modes: DataFrame, keys: Sequence[str], name: str = "_mode"
+    rows: DataFrame, modes: DataFrame | Stored, keys: Sequence[str], name: str = "_mode"
 ) -> DataFrame:
     """Add each row's mode from a ``group_mode`` table, which may come from other data."""
     return attach(rows, modes.select(*keys, F.col("mode").alias(name)), keys)

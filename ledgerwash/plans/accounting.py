@@ -1,4 +1,7 @@
-"""Accounting for what the classic cleaning does: to lines, to single values and to revenue."""
+"""Accounting for what the cleaning does: to lines, to single values and to revenue.
+
+These jobs follow the classic profile unless they say otherwise.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +10,8 @@ from ledgerwash.functions.columns import first_label
 from ledgerwash.functions.numbers import to_number
 from ledgerwash.operators.columns import melt, one_row_each, union_all
 from ledgerwash.operators.lookup import attach
-from ledgerwash.plans.cleaning import clean
+from ledgerwash.overlap import concurrently
+from ledgerwash.plans.cleaning import Profile, clean
 from ledgerwash.plans.standardize import sale_month, with_amounts
 from ledgerwash.purchases import AMOUNTS, PURCHASE_ID, TEXT_COLUMNS
 from ledgerwash.scratch import output_folder
@@ -74,6 +78,39 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def profile_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what switching from the classic to the corrected profile would do to lines and revenue.
+
+    One row per pair of outcomes, each being "delivered", "duplicate" or a reason for rejection.
+    It counts the lines, and those delivered with two different totals, and sums both totals.
+    """
+    raw = read_export(spark, data_dir)
+
+    def outcomes(profile: Profile) -> DataFrame:
+        cleaning = clean(raw, profile)
+        delivered = cleaning.traced_rows().selectExpr("line_id", "'delivered' AS reason", "total")
+        known = union_all([delivered, cleaning.rejected])
+        return known.toDF("line_id", f"{profile}_outcome", f"{profile}_total")
+
+    classic, corrected = concurrently(
+        spark, lambda: outcomes(Profile.CLASSIC), lambda: outcomes(Profile.CORRECTED)
+    )
+    return (
+        raw.select("line_id")
+        .join(classic, "line_id", "left")
+        .join(corrected, "line_id", "left")
+        .fillna("duplicate")
+        .groupBy("classic_outcome", "corrected_outcome")
+        .agg(
+            F.count("*").alias("lines"),
+            F.count_if(F.col("classic_total") != F.col("corrected_total")).alias("changed_totals"),
+            F.sum("classic_total").alias("classic_total"),
+            F.sum("corrected_total").alias("corrected_total"),
+        )
+        .fillna(0)
+    )
+
+
 def _cell_fate(column: str) -> Column:
     old, new = F.col(f"old.{column}"), F.col(f"new.{column}")
     if column in AMOUNTS:

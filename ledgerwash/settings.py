@@ -33,6 +33,6 @@ GROUP_ROWS = Setting("spark.ledgerwash.groupRows", 200_000)
 CELL_NAMES = Setting("spark.ledgerwash.cellNames", 4096)
 
 # How many names the first wave of a fuzzy merge compares with each other.
-FIRST_WAVE_NAMES = Setting("spark.ledgerwash.firstWaveNames", 8192)
+FIRST_WAVE_NAMES = Setting("spark.ledgerwash.firstWaveNames", 16_384)
 
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)

@@ -1,9 +1,9 @@
 """Accounts of what the cleaning did."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 from tests.expected import values as v
-from tests.expected.sales import EXPORT, classic
+from tests.expected.sales import EXPORT, classic, corrected
 from tests.expected.standardize import NUMBERS
 
 
@@ -45,3 +45,16 @@ def revenue_reconciliation(tables):
             "clean_purchases": len(v.groups(kept, "id_da_compra")),
             "clean_total": sum(v.column(kept, "total")),
         }
+
+
+def profile_differences(tables):
+    outcomes = [cleaning(tables[EXPORT]) for cleaning in (classic, corrected)]
+    reasons = [{row["line_id"]: row["reason"] for row in one.dropped} for one in outcomes]
+    totals = [{row["line_id"]: row["total"] for row in one.kept} for one in outcomes]
+    cells = defaultdict(list)
+    for line_id in v.column(tables[EXPORT], "line_id"):
+        pair = tuple(reason.get(line_id, "delivered") for reason in reasons)
+        cells[pair].append([total.get(line_id) for total in totals])
+    for pair, lines in cells.items():
+        changed = sum(None not in both and both[0] != both[1] for both in lines)
+        yield *pair, len(lines), changed, *(sum(v.present(side)) for side in zip(*lines))
