@@ -33,7 +33,7 @@ class AppendTable:
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the finished batches, in order; optionally only those below ``before``."""
-        names = finished_folders(self.spark, self.path)
+        names = finished_folders(self.spark, f"{self.path}/{_FOLDER_PREFIX}*")
         numbers = sorted(int(name.removeprefix(_FOLDER_PREFIX)) for name in names)
         return [number for number in numbers if before is None or number < before]
 

@@ -33,9 +33,9 @@ def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
     return rows.write.mode("overwrite").options(**marked)
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """Name the subfolders of ``parent`` that a Spark job has written to the end."""
-    markers = _matches(spark, f"{parent}/*/_SUCCESS")
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Name the folders that match a glob pattern and that a Spark job has written to the end."""
+    markers = _matches(spark, f"{pattern}/_SUCCESS")
     return [marker.getPath().getParent().getName() for marker in markers]
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -21,6 +22,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A stream copies the session's settings when it starts, so streams start one at a time.
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -69,7 +73,7 @@ def run_stream(
     if spark.sparkContext.master.startswith("local"):
         # Every state partition is a database that commits in each batch, so 200 swamp one machine.
         settings[SHUFFLE_PARTITIONS.name] = str(spark.sparkContext.defaultParallelism)
-    with _defaults(spark, settings):
+    with _STARTING, _defaults(spark, settings):
         query = writer.start()
     try:
         query.awaitTermination()

@@ -2,11 +2,14 @@
 
 import math
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from ledgerwash.scratch import checkpoint
+
 
 class Tables(dict):
     """The tables of a data folder as lists of dicts, sorted by their first column."""
@@ -21,6 +24,21 @@ class Tables(dict):
         return self[name]
 
 
+def run_ahead(request, test, run_job):
+    """Fixture body: start the jobs of a parametrised test's selected cases, a few at a time.
+
+    Small jobs mostly wait for their planning, so this is much faster than one after the other.
+    Yields a future of each job's result, by the parameter ``name``.
+    """
+    cases = (item for item in request.session.items if item.function is test)
+    pool = ThreadPoolExecutor(4)
+    yield {
+        name: pool.submit(lambda name: checkpoint(run_job(name)), name)
+        for name in (case.callspec.params["name"] for case in cases)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 def rows_of(frame):
     """The rows as tuples, in no particular order, with timestamps in UTC."""
     return [

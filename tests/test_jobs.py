@@ -16,7 +16,7 @@ from tests.expected import (
     snapshots,
     standardize,
 )
-from tests.support import assert_rows
+from tests.support import assert_rows, run_ahead
 
 MODULES = [sales, accounting, ledger, deliveries, standardize, repairs, prices, names, quality]
 MODULES += [snapshots, learned]
@@ -40,10 +40,18 @@ def test_the_comparison_notices_differences(spark, rows):
         assert_rows(spark.sql("SELECT 0D AS amount"), rows)
 
 
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_shop):
+    yield from run_ahead(
+        request, test_on_odd_rows, lambda name: BATCH_JOBS[name](spark, odd_shop.folder)
+    )
+
+
 @pytest.mark.parametrize("name", EXPECTED)
-def test_on_odd_rows(spark, odd_shop, name):
-    assert list(EXPECTED[name](odd_shop))
-    check(spark, name, odd_shop)
+def test_on_odd_rows(odd_results, odd_shop, name):
+    expected = list(EXPECTED[name](odd_shop))
+    assert expected
+    assert_rows(odd_results[name].result(), expected)
 
 
 @pytest.mark.parametrize(

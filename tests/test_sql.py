@@ -7,7 +7,7 @@ from ledgerwash.catalog import JOBS
 from ledgerwash.plans.sql import ledger, prices, quality, repairs, snapshots, standardize
 from ledgerwash.streaming import sql as streams
 from tests.odd_tables import SCHEMAS
-from tests.support import assert_rows
+from tests.support import assert_rows, run_ahead
 
 STATEMENTS = {
     name: vars(module)[name.upper()]
@@ -25,9 +25,16 @@ def database(shop):
         yield connection
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, shop):
+    yield from run_ahead(
+        request, test_job_equals_its_statement, lambda name: JOBS[name](spark, shop.folder)
+    )
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_equals_its_statement(spark, shop, database, name):
+def test_job_equals_its_statement(results, database, name):
     expected = database.sql(STATEMENTS[name])
-    result = JOBS[name](spark, shop.folder)
+    result = results[name].result()
     assert result.columns == expected.columns
     assert_rows(result, expected.fetchall())
