@@ -41,7 +41,8 @@ def text_lines(
 
     file_name is relative to the folder, and split is the byte offset of the part of the file that
     the line was read in. A file with another extension could hold anything, so it is not opened
-    and shows up as one empty line. To watch a folder, pass a function that makes stream readers.
+    and shows up as one empty line. Empty files, and those whose name starts with a dot or an
+    underscore, are passed over. To watch a folder, pass a function that makes stream readers.
     """
     csv_reader, other_reader = (new_reader() if new_reader else spark.read for _ in range(2))
     file_name = _relative_name(spark, path).alias("file_name")

@@ -5,11 +5,13 @@ from pyspark.sql.types import StructType
 
 from ledgerwash.sources.files import replacing
 
-# Quotes are doubled, not escaped with a backslash, and padding is part of a value. The explicit
-# line separator keeps carriage returns inside values from being translated.
+# Quotes are doubled, not escaped with a backslash, and padding is part of a value. Left at their
+# defaults, the second escape would swallow a NUL in front of a quote, and the line separator would
+# translate carriage returns inside values.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

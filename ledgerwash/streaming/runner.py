@@ -22,6 +22,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# By default Spark skips a new file that was last modified a week before the newest one it has seen.
+_ANY_AGE = "36500d"
+
 # A stream copies the session's settings when it starts, so streams start one at a time.
 _STARTING = Lock()
 
@@ -39,7 +42,7 @@ class Pace:
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         """A stream reader that keeps to the batch size."""
-        return spark.readStream.option("maxBytesPerTrigger", self.batch_bytes)
+        return spark.readStream.options(maxBytesPerTrigger=self.batch_bytes, maxFileAge=_ANY_AGE)
 
 
 CATCH_UP = Pace()

@@ -20,7 +20,7 @@ from tests.support import assert_rows
 
 def awkward_rows(count):
     rng = random.Random(0)
-    pieces = ["a", "é", " ", ",", '"', "\n", "\r\n", "\r", "\\", "#", "🔥"]
+    pieces = ["a", "é", " ", ",", '"', "\n", "\r\n", "\r", "\\", "#", "🔥", "\0"]
     fields = ("".join(rng.choices(pieces, k=rng.randrange(5))) or None for _ in range(2 * count))
     return [(next(fields), str(number), next(fields)) for number in range(count)]
 

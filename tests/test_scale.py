@@ -1,15 +1,19 @@
 """The mechanisms that keep work spread over a cluster."""
 
 import re
+import subprocess
+import sys
 from pathlib import Path
 from threading import Barrier
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from ledgerwash import scratch, settings
+from ledgerwash.functions import similarity
 from ledgerwash.operators.buckets import join_buckets
 from ledgerwash.operators.lookup import attach
 from ledgerwash.overlap import concurrently
@@ -131,6 +135,15 @@ def test_concurrent_steps_inherit_job_properties_without_sharing_them(spark):
         concurrently(spark, lambda: 1, lambda: 1 / 0)
 
 
+def test_python_helpers_need_no_copy_of_the_package(tmp_path):
+    script = (
+        "import pickle, sys; assert pickle.load(sys.stdin.buffer)('abcd', 'xbd') == 2; "
+        "assert 'ledgerwash' not in sys.modules"
+    )
+    shipped = cloudpickle.dumps(similarity._common_length)
+    subprocess.run([sys.executable, "-c", script], input=shipped, cwd=tmp_path, check=True)
+
+
 def session_without_folder(master):
     chosen = []
     context = SimpleNamespace(

@@ -1,6 +1,8 @@
 """Streams must end in the same tables whatever the order, the batches and the stops."""
 
+import os
 import random
+import time
 from contextlib import contextmanager
 
 import pytest
@@ -54,6 +56,9 @@ def test_shuffled_batches_with_a_crash(spark, odd_shop, tmp_path, configure, nam
     def deliver(part):
         path = tmp_path / "purchase_feed.parquet" / f"{part}.parquet"
         write_rows(path, "purchase_feed", messages[part::3])
+        # Each file was written a month before the one that it follows.
+        written = time.time() - part * 30 * 86400
+        os.utime(path, (written, written))
 
     def run():
         return STREAM_JOBS[name](spark, str(tmp_path), str(tmp_path / "out"), FILE_BY_FILE)
