@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerwash.functions.columns import named
 from ledgerwash.operators.candidates import Threshold, index_names
-from ledgerwash.operators.columns import one_row_each, union_all
+from ledgerwash.operators.columns import ColumnRule, one_row_each, union_all
 from ledgerwash.operators.graphs import connected_components, greedy_independent_set
 from ledgerwash.operators.lookup import attach
 from ledgerwash.operators.modes import most_frequent
@@ -28,6 +28,7 @@ def vocabulary(rows: DataFrame, column: str, order: str, block: Sequence[str] =
 
     first_seen is the lowest ``order`` among a name's rows.
     """
+    # A filter on the name would be pushed down to the scan, along with whatever computes the name.
     return (
         rows.groupBy(*block, named(column).alias("name"))
         .agg(F.count(named(column)).alias("lines"), F.min(order).alias("first_seen"))
@@ -35,6 +36,21 @@ def vocabulary(rows: DataFrame, column: str, order: str, block: Sequence[str] =
     )
 
 
+def prepared_vocabulary(rows: DataFrame, column: str, order: str, prepare: ColumnRule) -> DataFrame:
+    """The ``vocabulary`` of ``prepare`` of a column, which is applied per spelling, not per row."""
+    name = F.col("name")
+    return (
+        vocabulary(rows, column, order)
+        .withColumn("name", prepare(name))
+        .groupBy(name)
+        .agg(
+            F.sum(F.when(name.isNotNull(), F.col("lines"))).alias("lines"),
+            F.min("first_seen").alias("first_seen"),
+        )
+        .where(F.col("lines") > 0)
+    )
+
+
 def canonical_names(names: DataFrame, threshold: Threshold, block: Sequence[str] = ()) -> DataFrame:
     """Map a ``vocabulary`` to (``block``, name, lines, canonical, is_seed).
 

@@ -7,13 +7,14 @@ from ledgerwash.functions.postal import format_postal_code
 from ledgerwash.functions.similarity import similarity as similarity_score
 from ledgerwash.functions.text import digits, fold, folded_or_null
 from ledgerwash.operators import canonical, similarity
+from ledgerwash.operators.columns import ColumnRule
 from ledgerwash.operators.lookup import attach
 from ledgerwash.operators.modes import group_mode
 from ledgerwash.plans.standardize import product_name
 from ledgerwash.purchases import DEFAULTS, PRODUCT_SIMILARITY
 from ledgerwash.scratch import output_folder, store
 from ledgerwash.sources.batches import AppendTable
-from ledgerwash.sources.tables import FEED, POSTAL_RANGES, read_export, read_table
+from ledgerwash.sources.tables import EXPORT, FEED, POSTAL_RANGES, read_export, read_table
 
 SWEPT_THRESHOLDS = (60, 70, 80, 90)
 CITY_SIMILARITY = 60
@@ -32,14 +33,14 @@ def similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find nearly all pairs of very similar customer names, wherever the customers live."""
-    lines = read_export(spark, data_dir).withColumn("name", folded_or_null(F.col("cliente")))
-    names = canonical.vocabulary(lines, "name", "line_id")
+    names = _vocabulary(spark, data_dir, "cliente", folded_or_null)
     return similarity.approx_similarity_join(names, CUSTOMER_SIMILARITY)
 
 
 def fuzzy_canonicalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each line's prepared product name next to the canonical name that replaces it."""
-    lines = _product_lines(spark, data_dir).selectExpr("line_id", "name", "name AS produto")
+    prepared = read_export(spark, data_dir).withColumn("name", product_name(F.col("produto")))
+    lines = prepared.selectExpr("line_id", "name", "name AS produto")
     return canonical.fuzzy_canonicalize(lines, "produto", "line_id", PRODUCT_SIMILARITY)
 
 
@@ -68,8 +69,11 @@ def fuzzy_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suspect_name_merges(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the merges that probably joined different products: other brands or other digits."""
-    lines = _product_lines(spark, data_dir).withColumn("brand", folded_or_null(F.col("marca")))
-    brands = store(group_mode(lines, ["name"], "brand").select("name", "mode"))
+    spellings = read_table(spark, data_dir, EXPORT).groupBy("produto", "marca").count()
+    votes = spellings.withColumns(
+        {"name": product_name(F.col("produto")), "brand": folded_or_null(F.col("marca"))}
+    )
+    brands = store(group_mode(votes, ["name"], "brand", weight="count").select("name", "mode"))
     merges = _product_mapping(spark, data_dir).where("name != canonical")
     for side in ("name", "canonical"):
         brand = brands.select(F.col("name").alias(side), F.col("mode").alias(f"{side}_brand"))
@@ -89,8 +93,7 @@ def suspect_name_merges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fuzzy_lookup_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each city spelling to the closest city in the carrier's directory."""
-    lines = read_export(spark, data_dir).withColumn("name", folded_or_null(F.col("cidade")))
-    spellings = canonical.vocabulary(lines, "name", "line_id")
+    spellings = _vocabulary(spark, data_dir, "cidade", folded_or_null)
     cities = read_table(spark, data_dir, POSTAL_RANGES).select("cidade").distinct()
     candidates = cities.withColumn("name", fold(F.col("cidade")))
     matched = similarity.with_best_match(spellings, candidates, CITY_SIMILARITY)
@@ -135,12 +138,13 @@ def add_names(
     dictionary.write(additions, dictionary.next_batch())
 
 
-def _product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_export(spark, data_dir).withColumn("name", product_name(F.col("produto")))
+def _vocabulary(spark: SparkSession, data_dir: str, column: str, prepare: ColumnRule) -> DataFrame:
+    lines = read_table(spark, data_dir, EXPORT)
+    return canonical.prepared_vocabulary(lines, column, "line_id", prepare)
 
 
 def _product_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return canonical.vocabulary(_product_lines(spark, data_dir), "name", "line_id")
+    return _vocabulary(spark, data_dir, "produto", product_name)
 
 
 def _product_mapping(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -128,11 +128,21 @@ def median(column: str) -> str:
     return f"((quantile_disc({column}, 0.5) - quantile_disc(-{column}, 0.5)) / 2)"
 
 
+def quantile(column: str, share: float) -> str:
+    """Aggregate: linear interpolation between the sorted values, at position share * (n - 1)."""
+    position = f"((count({column}) - 1) * {share}::DOUBLE)"
+    below, above = (
+        f"list_sort(list({column}))[{rounded}({position})::BIGINT + 1]"
+        for rounded in ("floor", "ceil")
+    )
+    return f"({below} + ({above} - {below}) * ({position} % 1))"
+
+
 def price_statistics(rows: str, keys: str = "produto, marca") -> str:
     """Per key: prices, middle, q1, q3, and the lowest and highest price that is no outlier."""
     return f"""(
         SELECT {keys}, count(*) AS prices, {median("valor")} AS middle,
-            quantile_cont(valor, 0.25) AS q1, quantile_cont(valor, 0.75) AS q3,
+            {quantile("valor", 0.25)} AS q1, {quantile("valor", 0.75)} AS q3,
             q1 - 1.5 * (q3 - q1) - 1e-6 AS lowest, q3 + 1.5 * (q3 - q1) + 1e-6 AS highest
         FROM {rows} WHERE valor IS NOT NULL GROUP BY {keys}
     )"""

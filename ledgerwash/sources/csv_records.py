@@ -48,7 +48,7 @@ def text_lines(
     file_name = _relative_name(spark, path).alias("file_name")
     lines = csv_reader.text(
         path, lineSep="\n", pathGlobFilter=f"*{EXTENSION}", recursiveFileLookup=True
-    ).select(file_name, "_metadata.file_block_start", "value")
+    ).select(file_name, "_metadata.file_block_start", F.make_valid_utf8("value"))
     others = (
         other_reader.load(path, "binaryFile", _LISTING_SCHEMA, recursiveFileLookup=True)
         .select(file_name, F.lit(0), F.lit(""))
@@ -84,7 +84,7 @@ def _relative_name(spark: SparkSession, path: str) -> Column:
 
 
 def _numbered(lines: DataFrame) -> DataFrame:
-    """Number each file's lines from 1. Only the line counts of its splits are shuffled."""
+    """Number each file's lines from 1. That takes only the line counts of its splits."""
     placed = lines.withColumn("position", F.monotonically_increasing_id())
     cores = lines.sparkSession.sparkContext.defaultParallelism
     # Spark doesn't split the files of a small delivery, so its largest would hold up every step.

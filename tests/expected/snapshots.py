@@ -14,7 +14,7 @@ def both(tables):
 
 
 def shared(before, after):
-    return [name for name in before[0] if name in after[0]] if before and after else []
+    return [name for name in v.LINE if all(name in rows[0] for rows in (before, after) if rows)]
 
 
 def one_sided(rows, other):
