@@ -10,7 +10,7 @@ from ledgerwash.operators.candidates import index_names
 from ledgerwash.operators.canonical import vocabulary
 from ledgerwash.operators.lookup import attach
 from ledgerwash.operators.similarity import similar_pairs
-from ledgerwash.scratch import checkpoint, store
+from ledgerwash.scratch import Stored, checkpoint, store
 
 
 def drop_duplicates(rows: DataFrame, order: str, count_as: str | None = None) -> DataFrame:
@@ -52,9 +52,12 @@ def near_duplicates(
     block = [f"_same_{index}" for index in range(len(same))]
     keys = [*block, "name"]
     keyed = checkpoint(rows.select(order, *same, name).toDF(order, *keys)).where(all_present(keys))
-    names = checkpoint(vocabulary(keyed, "name", order, block))
+    # Most rows share their values with no other, and need no further look.
+    shared = keyed.groupBy(*block).count().where("count > 1").drop("count")
+    suspects = checkpoint(attach(keyed, shared, block, "left_semi"))
+    names = index_names(vocabulary(suspects, "name", order, block))
     repeats = checkpoint(
-        attach(keyed, _first_matches(names, threshold, block), keys, "inner")
+        attach(suspects, _first_matches(names, threshold, block), keys, "inner")
         .where(F.col(order) > F.col("duplicate_of"))
         .select(order, "duplicate_of", "score")
     )
@@ -71,10 +74,9 @@ def near_duplicates(
     )
 
 
-def _first_matches(names: DataFrame, threshold: int, block: Sequence[str]) -> DataFrame:
+def _first_matches(names: Stored, threshold: int, block: Sequence[str]) -> DataFrame:
     """For each name that has a duplicate among its rows, the first row with a similar name."""
-    crowded = names.groupBy(*block).count().where("count > 1").drop("count")
-    pairs = similar_pairs(index_names(attach(names, crowded, block, "left_semi")), threshold, block)
+    pairs = similar_pairs(names, threshold, block)
     a_is_first = F.col("a.first_seen") < F.col("b.first_seen")
     other_spellings = pairs.select(
         *block,
@@ -82,7 +84,9 @@ def _first_matches(names: DataFrame, threshold: int, block: Sequence[str]) -> Da
         F.least("a.first_seen", "b.first_seen").alias("first_seen"),
         "score",
     )
-    same_spelling = names.where("lines > 1").drop("lines").withColumn("score", F.lit(100))
+    same_spelling = names.frame.where("lines > 1").select(
+        *block, "name", "first_seen", F.lit(100).alias("score")
+    )
     return (
         other_spellings.unionByName(same_spelling)
         .groupBy(*block, "name")

@@ -26,6 +26,23 @@ WHERE cell IS NOT NULL
 GROUP BY column_name, cell
 """
 
+FORMAT_PATTERNS = rf"""
+WITH shaped AS (
+    SELECT *, regexp_replace({sql.trim("cell")}, '\d', '9', 'g') AS nines,
+        CASE column_name WHEN 'data' THEN {sql.day("cell")} IS NULL
+            WHEN 'hora' THEN {sql.time_of_day("cell")} IS NULL
+            WHEN 'valor' THEN {sql.money("cell")} IS NULL
+            ELSE {sql.number("cell")} IS NULL END AS lost
+    FROM {_CELLS}
+    WHERE cell IS NOT NULL
+        AND column_name IN ('data', 'hora', 'valor', 'quantidade', 'frete', 'total')
+)
+SELECT column_name,
+    regexp_replace(regexp_replace(nines, '\pL+', 'A', 'g'), '[{sql.SPACE}]+', ' ', 'g') AS pattern,
+    count(*) AS lines, count(*) FILTER (lost) AS unreadable, arg_min(cell, line_id) AS example
+FROM shaped GROUP BY ALL
+"""
+
 DROP_DUPLICATES = """
 SELECT min(line_id) AS line_id, * EXCLUDE line_id, count(*) AS copies
 FROM purchase_export GROUP BY ALL
@@ -91,6 +108,32 @@ FROM lines LEFT JOIN postal_ranges ON number BETWEEN cep_from AND cep_to
 QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY cep_to::BIGINT - cep_from, range_id) = 1
 """
 
+DEPENDENCY_STRENGTH = """
+WITH cells AS (
+    FROM (
+        SELECT entry_id, id_da_compra::VARCHAR AS id_da_compra,
+            produto, marca, vendedor, cep, cidade, estado
+        FROM marketplace_lines
+    ) UNPIVOT (cell FOR column_name IN (* EXCLUDE entry_id))
+), tallies AS (
+    SELECT a.column_name AS determinant, b.column_name AS dependent, a.cell, count(*) AS votes
+    FROM cells AS a JOIN cells AS b USING (entry_id)
+    GROUP BY a.column_name, b.column_name, a.cell, b.cell
+), ballots AS (
+    SELECT determinant, dependent, sum(votes) AS members, sum(votes) - max(votes) AS outvoted
+    FROM tallies GROUP BY determinant, dependent, cell
+), compared AS (
+    SELECT unnest(['id_da_compra', 'produto', 'marca', 'vendedor', 'cep', 'cidade', 'estado'])
+)
+SELECT determinant, dependent, coalesce(sum(members), 0)::BIGINT AS entries,
+    count(members) AS group_count, count(*) FILTER (outvoted > 0) AS conflicting_groups,
+    coalesce(sum(outvoted), 0)::BIGINT AS entries_to_change,
+    1 - sum(outvoted) / sum(members) AS strength
+FROM compared AS a(determinant) JOIN compared AS b(dependent) ON determinant <> dependent
+LEFT JOIN ballots USING (determinant, dependent)
+GROUP BY ALL
+"""
+
 DEPENDENCY_VIOLATIONS = """
 WITH winners AS (
     SELECT produto, marca FROM marketplace_lines WHERE marca IS NOT NULL GROUP BY produto, marca

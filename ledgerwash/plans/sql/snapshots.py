@@ -64,3 +64,31 @@ UNION ALL
 SELECT line_id, '*', 'added', NULL, NULL
 FROM purchase_reexport ANTI JOIN purchase_export USING (line_id)
 """
+
+CHANGE_REPORT = f"""
+WITH keys AS ({KEY_DIFF}), winners AS (
+    SELECT produto, marca FROM purchase_reexport WHERE marca IS NOT NULL GROUP BY produto, marca
+    QUALIFY rank() OVER (PARTITION BY produto ORDER BY count(*) DESC) = 1
+), violations AS (
+    SELECT line_id, produto AS item, marca AS detail, list_min(accepted) AS expected, id_da_compra
+    FROM purchase_reexport
+    JOIN (SELECT produto, list(marca) AS accepted FROM winners GROUP BY ALL) USING (produto)
+    WHERE NOT list_contains(accepted, marca)
+)
+(SELECT 'brand_sample' AS section, * EXCLUDE line_id FROM violations ORDER BY line_id LIMIT 5)
+UNION ALL BY NAME
+SELECT 'brands' AS section, 'violations' AS item, count(*) AS n FROM violations
+UNION ALL BY NAME
+SELECT 'rows' AS section, unnest(['before', 'after']) AS item,
+    unnest([rows_before, rows_after]) AS n
+FROM ({ROW_COUNTS})
+UNION ALL BY NAME
+SELECT 'keys' AS section, item, count(change) AS n
+FROM (VALUES ('added'), ('removed')) AS kinds(item) LEFT JOIN keys ON item = change GROUP BY item
+UNION ALL BY NAME
+SELECT 'removed_sample' AS section, id_da_compra FROM ({REMOVED_KEY_SAMPLE})
+UNION ALL BY NAME
+SELECT 'nulls' AS section, column_name AS item, nulls_removed AS n FROM ({NULL_DELTA})
+UNION ALL BY NAME
+SELECT 'status' AS section, old_status AS item, new_status AS detail, n FROM ({VALUE_TRANSITIONS})
+"""

@@ -12,6 +12,22 @@ SELECT line_id, coalesce(known, status) AS status, known IS NOT NULL AS recognis
 FROM (SELECT *, {sql.known_status("status")} AS known FROM purchase_export)
 """
 
+_RULED = ("pagamento", "pais", "estado", "marca", "cidade")
+_RULE_JOINS = (
+    f"LEFT JOIN rules AS by_{c} ON by_{c}.field_name = '{c}' AND by_{c}.spelling = {sql.trim(c)}"
+    for c in _RULED
+)
+
+MAP_SYNONYMS_FROM_TABLE = f"""
+WITH rules AS (
+    SELECT field_name, spelling, arg_max(preferred, rule_id) AS preferred
+    FROM value_synonyms WHERE preferred IS NOT NULL GROUP BY ALL
+)
+SELECT line_id, {", ".join(f"coalesce(by_{c}.preferred, {c}) AS {c}" for c in _RULED)},
+    {" + ".join(f"(by_{c}.preferred IS NOT NULL)::INT" for c in _RULED)} AS replaced
+FROM purchase_export {" ".join(_RULE_JOINS)}
+"""
+
 STRIP_SPECIAL = f"SELECT line_id, {sql.strip_special('produto')} AS produto FROM purchase_export"
 
 TITLE_CASE = f"""
@@ -43,6 +59,25 @@ PARSE_TIME = f"SELECT line_id, {sql.time_of_day('hora')} AS hora FROM purchase_e
 
 PARSE_DATE_TIME = f"SELECT * FROM ({PARSE_DATE}) JOIN ({PARSE_TIME}) USING (line_id)"
 
+PARSE_MIXED_DATES = rf"""
+WITH readings AS (
+    SELECT line_id, {sql.trim("data")} AS written, [
+        written,
+        regexp_replace(regexp_extract(written, '^\d+/\d+/\d+$'), '/', '-', 'g'),
+        array_to_string(list_reverse(split(regexp_extract(written, '^[\d/]+$'), '/')), '-'),
+        array_to_string(list_reverse(split(regexp_extract(written, '^[\d.]+$'), '.')), '-'),
+        regexp_replace(regexp_extract(written, '^[\d/]+$'), '^(\d+)/(\d+)/(\d+)$', '\3-\1-\2')
+    ] AS in_iso_order
+    FROM purchase_export
+), days AS (
+    SELECT line_id, [{sql.day("reading")} FOR reading IN in_iso_order] AS found FROM readings
+)
+SELECT line_id, list_any_value(found) AS data,
+    if(data IS NULL, NULL, list_position(found, data)) AS layout,
+    list_unique(found) > 1 AS ambiguous
+FROM days
+"""
+
 FORMAT_POSTAL_CODE = f"SELECT line_id, {sql.postal_code('cep')} AS cep FROM purchase_export"
 
 ENFORCE_SCHEMA = f"""

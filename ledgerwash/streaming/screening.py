@@ -26,6 +26,9 @@ from ledgerwash.streaming.runner import CATCH_UP, Pace, read_feed, run_stream
 # No later cleaning step can supply these values.
 UNREPAIRABLE = (PURCHASE_ID, "produto", "marca", "quantidade")
 
+# Among a trillion lines, two digests of this size collide with a probability of about 1e-15.
+_DIGEST_BYTES = 16
+
 _TYPED_SCHEMA = f"message_id bigint, line_id bigint, {CLEAN_LINE_SCHEMA}"
 _HISTORY_SCHEMA = "produto string, marca string, median double, q1 double, q3 double"
 _VERDICT_SCHEMA = "message_id bigint, valor double, verdict string"
@@ -122,4 +125,5 @@ def _content(lines: DataFrame) -> DataFrame:
 
 
 def _with_digest(content: DataFrame) -> DataFrame:
-    return content.withColumn("digest", F.unhex(F.sha2(F.to_json(F.struct(*COLUMNS)), 256)))
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*COLUMNS)), 256))
+    return content.withColumn("digest", F.substring(digest, 1, _DIGEST_BYTES))
