@@ -13,6 +13,7 @@ from ledgerwash.operators.ordering import with_previous
 from ledgerwash.plans.standardize import standard_status
 from ledgerwash.scratch import output_folder
 from ledgerwash.sources.batches import BATCH, AppendTable, KeyedTable
+from ledgerwash.streaming.redeliveries import first_deliveries
 from ledgerwash.streaming.runner import CATCH_UP, Pace, read_feed, run_stream
 
 WINDOW = "1 hour"
@@ -44,10 +45,11 @@ def stream_quality_windows(
         "bad_fee": is_change & to_number(F.col("frete")).isNull(),
         "no_seller": is_change & non_empty(trim(F.col("vendedor"))).isNull(),
     }
+    inspected = ("received_at", "event_time", "is_deleted", "valor", "frete", "vendedor")
+    messages = with_event_time(read_feed(spark, data_dir, pace)).select("message_id", *inspected)
     counts = (
-        with_event_time(read_feed(spark, data_dir, pace))
-        .select("message_id", "event_time", *(flag.alias(name) for name, flag in flags.items()))
-        .dropDuplicates(["message_id"])
+        first_deliveries(messages)
+        .withColumns(flags)
         .groupBy(F.window("event_time", WINDOW))
         .agg(F.count("*").alias("messages"), *(F.count_if(name).alias(name) for name in flags))
         .withColumn("window_start", F.col("window.start"))

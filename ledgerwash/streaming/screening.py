@@ -21,6 +21,7 @@ from ledgerwash.purchases import (
 from ledgerwash.scratch import checkpoint, output_folder, store
 from ledgerwash.sources.batches import AppendTable
 from ledgerwash.sources.tables import read_export, spread
+from ledgerwash.streaming.redeliveries import first_deliveries
 from ledgerwash.streaming.runner import CATCH_UP, Pace, read_feed, run_stream
 
 # No later cleaning step can supply these values.
@@ -50,7 +51,7 @@ def stream_standardize(
         typed.write(batch.where(F.isnull("problem")), number)
         quarantine.write(batch.where(F.isnotnull("problem")), number)
 
-    lines = standardize(_first_deliveries(read_feed(spark, data_dir, pace), "line_id", *COLUMNS))
+    lines = standardize(_new_changes(read_feed(spark, data_dir, pace), "line_id", *COLUMNS))
     problem = first_label((name, F.isnull(name)) for name in UNREPAIRABLE)
     run_stream(lines.withColumn("problem", problem), route, output_dir, pace)
     return union_all([typed.read(), quarantine.read()])
@@ -80,7 +81,7 @@ def stream_price_screen(
     def judge(batch: DataFrame, number: int) -> None:
         verdicts.write(attach(batch, statistics, PRICE_GROUP).withColumns(outcome), number)
 
-    messages = _first_deliveries(read_feed(spark, data_dir, pace), *PRICE_GROUP, "valor")
+    messages = _new_changes(read_feed(spark, data_dir, pace), *PRICE_GROUP, "valor")
     run_stream(_priced(messages), judge, output_dir, pace)
     return verdicts.read()
 
@@ -110,10 +111,9 @@ def stream_drop_duplicates(
     return passed.read().drop("digest")
 
 
-def _first_deliveries(messages: DataFrame, *columns: str) -> DataFrame:
-    """Each message that isn't a deletion, once. The state holds only the message ids."""
-    changes = messages.where("NOT is_deleted").select("message_id", *columns)
-    return changes.dropDuplicates(["message_id"])
+def _new_changes(messages: DataFrame, *columns: str) -> DataFrame:
+    """Each message that isn't a deletion, once."""
+    return first_deliveries(messages.where("NOT is_deleted").select("message_id", *columns))
 
 
 def _priced(lines: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.errors import StreamingQueryException
 from ledgerwash.catalog import STREAM_JOBS
 from ledgerwash.sources.batches import AppendTable
 from ledgerwash.streaming.drop_folder import ingest_folder
-from ledgerwash.streaming.runner import Pace
+from ledgerwash.streaming.redeliveries import first_deliveries
+from ledgerwash.streaming.runner import Pace, read_feed
 from tests.expected import deliveries as expected_files
 from tests.expected import streams as expected
 from tests.odd_tables import write_files, write_rows
@@ -76,6 +77,20 @@ def test_a_single_file_by_the_routes_for_very_large_tables(spark, odd_shop, low_
     assert_rows(STREAM_JOBS[name](spark, odd_shop.folder), getattr(expected, name)(odd_shop))
 
 
+def test_a_flood_of_redeliveries_is_thinned_before_the_shuffle(spark, odd_shop, tmp_path):
+    feed = odd_shop["purchase_feed"]
+    write_rows(tmp_path / "purchase_feed.parquet", "purchase_feed", feed + feed[:1] * 25_000)
+    query = (
+        first_deliveries(read_feed(spark, str(tmp_path), FILE_BY_FILE))
+        .writeStream.trigger(availableNow=True)
+        .start(format="noop", checkpointLocation=str(tmp_path / "checkpoint"))
+    )
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsTotal == len({message["message_id"] for message in feed})
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_stream_leaves_the_session_settings_alone(spark, empty_shop):
     before = spark.conf.getAll
     assert STREAM_JOBS["stream_upsert_lines"](spark, empty_shop.folder).isEmpty()
