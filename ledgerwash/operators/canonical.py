@@ -28,7 +28,7 @@ def vocabulary(rows: DataFrame, column: str, order: str, block: Sequence[str] =
 
     first_seen is the lowest ``order`` among a name's rows.
     """
-    # A filter on the name would be pushed down to the scan, along with whatever computes the name.
+    # Null is dropped by its count. A filter on the name would be pushed down and compute it twice.
     return (
         rows.groupBy(*block, named(column).alias("name"))
         .agg(F.count(named(column)).alias("lines"), F.min(order).alias("first_seen"))

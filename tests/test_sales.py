@@ -149,6 +149,14 @@ def test_a_report_leaves_out_sections_whose_columns_are_absent(spark):
     )
 
 
+def test_the_command_line_reports_on_any_two_tables(spark, tmp_path):
+    paths = [str(tmp_path / name) for name in ("before", "after")]
+    for path, rows in zip(paths, (3, 2)):
+        spark.range(rows).write.parquet(path)
+    assert main(["report", *paths, str(tmp_path), "--key", "id"]) == 0
+    assert section(written(tmp_path / "report"), "removed_sample", "id") == {("2",)}
+
+
 def test_the_command_line_runs_and_lists_jobs(spark, odd_shop, tmp_path, capsys):
     assert main(["run", "approx_key_diff", odd_shop.folder, str(tmp_path)]) == 0
     assert {path.name for path in tmp_path.iterdir()} == {"keys_before", "keys_after", "result"}

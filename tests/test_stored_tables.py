@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from ledgerwash.plans import ledger, names, standardize
+from ledgerwash.plans import accounting, ledger, names, standardize
 from ledgerwash.sources.batches import KeyedTable
 from tests.expected import ledger as expected_ledger
 from tests.expected import names as expected_names
@@ -82,6 +82,14 @@ def test_merging_the_same_names_again_changes_nothing(spark, odd_shop, tmp_path)
     assert_rows(dictionary, expected_names.extend_name_dictionary(odd_shop))
 
 
+def test_the_quarantine_replaces_an_earlier_one_and_holds_the_raw_values(spark, odd_shop, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/quarantine")
+    accounting.clean_sales_quarantine(spark, odd_shop.folder, str(tmp_path))
+    raw = {row["line_id"]: row for row in odd_shop["purchase_export"]}
+    dropped = [row | raw[row["line_id"]] for row in classic(odd_shop["purchase_export"]).dropped]
+    assert_rows(spark.read.parquet(f"{tmp_path}/quarantine"), dropped)
+
+
 def test_staging_replaces_only_the_months_it_writes(spark, tmp_path):
     loads = [{1: "2024-01-05", 2: "2024-02-05", 3: None}, {4: "2024-02-06"}]
     for index, load in enumerate(loads):
