@@ -109,9 +109,28 @@ def _numbered(lines: DataFrame) -> DataFrame:
 def _spanned_lines(numbered: DataFrame) -> DataFrame:
     """List (file_name, line, first_line) for the lines of records that seem to span several.
 
-    Such a record starts and ends on marks, lines with an unpaired quote, so only those are put in
-    order. The end of a file is a last mark, which closes whatever is still open.
+    Such a record is a link between two neighbouring marks, one that opens and one that closes.
     """
+    marks = _marks(numbered).withColumn("mark", F.struct("line", "opens"))
+    is_link = F.coalesce(F.col("previous.opens") & F.col("closes"), F.lit(False))
+    neighbours = store(
+        with_previous(marks, ["file_name"], ["place"], "mark", "previous"),
+        chained=F.count_if(is_link & F.col("opens")),
+    )
+    if neighbours.metrics["chained"]:
+        links = _every_other(neighbours.frame, is_link)
+    else:
+        links = neighbours.frame.where(is_link)
+    first_line, last_line = F.col("previous.line"), F.col("line")
+    return (
+        links.where(last_line - first_line < MAX_RECORD_LINES)
+        .select("file_name", F.explode(F.sequence(first_line, last_line)), first_line)
+        .toDF("file_name", "line", "first_line")
+    )
+
+
+def _marks(numbered: DataFrame) -> DataFrame:
+    """The lines with an unpaired quote, and each file's end, which closes whatever is open."""
     text, line = F.col("text"), F.col("line")
     opens = ends_inside_quotes(text)
     closes = is_well_formed(_after_open_quote(_without_line_end(text))) | ~opens
@@ -119,22 +138,14 @@ def _spanned_lines(numbered: DataFrame) -> DataFrame:
     file_ends = numbered.where("line = last_line").select(
         "file_name", line + 1, line, F.lit(False), F.lit(True)
     )
-    marks = quotes.union(file_ends).toDF("file_name", "place", "line", "opens", "closes")
+    return quotes.union(file_ends).toDF("file_name", "place", "line", "opens", "closes")
 
-    file, order = ["file_name"], ["place"]
-    marks = marks.withColumn("mark", F.struct("line", "opens"))
-    neighbours = with_previous(marks, file, order, "mark", "previous")
-    is_link = F.coalesce(F.col("previous.opens") & F.col("closes"), F.lit(False))
-    # A line that closes one record can't open the next, so in a run of links every other counts.
-    runs = running_total(neighbours, file, order, (~is_link).cast("int"))
+
+def _every_other(marks: DataFrame, is_link: Column) -> DataFrame:
+    """Thin out runs of links, since a line that closes one record can't also open the next."""
+    runs = running_total(marks, ["file_name"], ["place"], (~is_link).cast("int"))
     links = runs.withColumnRenamed("before", "run").where(is_link)
-    first_line = F.col("previous.line")
-    return (
-        with_ordinal(links, [*file, "run"], order, "place_in_run")
-        .where((F.col("place_in_run") % 2 == 1) & (line - first_line < MAX_RECORD_LINES))
-        .select("file_name", F.explode(F.sequence(first_line, line)), first_line)
-        .toDF("file_name", "line", "first_line")
-    )
+    return with_ordinal(links, ["file_name", "run"], ["place"], "turn").where("turn % 2 = 1")
 
 
 def _joined(spanned: DataFrame) -> DataFrame:
