@@ -8,14 +8,18 @@ from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import count
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwash.functions.hashing import scramble
 from ledgerwash.operators.columns import union_all
 from ledgerwash.operators.lookup import attach
 from ledgerwash.scratch import Stored, checkpoint, store
 
+_EDGES_IN_MEMORY = 500_000
+
 
 def greedy_independent_set(nodes: DataFrame, edges: DataFrame) -> Stored:
     """Choose the nodes that a walk by rising id would take: those with no neighbour taken before.
@@ -70,6 +74,26 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return labelled
 
 
+def spanning_stars(edges: Iterable[np.ndarray], draw: int = 0) -> Iterator[pa.RecordBatch]:
+    """Reduce a task's edges to about one per node, with the same connected components.
+
+    Each array has two rows, for the two ends. The result has the columns source and target.
+    """
+    stars = np.empty((2, 0), np.int64)
+    waiting, waiting_edges = [], 0
+    for part in edges:
+        waiting.append(part)
+        waiting_edges += part.shape[1]
+        if waiting_edges >= _EDGES_IN_MEMORY:
+            stars = _stars(np.hstack([stars, *waiting]), draw)
+            waiting, waiting_edges = [], 0
+            if stars.shape[1] >= _EDGES_IN_MEMORY:
+                yield pa.record_batch(list(stars), names=["source", "target"])
+                stars = stars[:, :0]
+    stars = _stars(np.hstack([stars, *waiting]), draw)
+    yield pa.record_batch(list(stars), names=["source", "target"])
+
+
 def _touching(edges: DataFrame, end: str, nodes: Stored) -> DataFrame:
     return attach(edges, nodes.select(F.col("node").alias(end)), [end], "left_semi")
 
@@ -93,24 +117,23 @@ def _walk_range(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _local_stars(batches: Iterable[pa.RecordBatch], draw: int) -> Iterator[pa.RecordBatch]:
-    """Replace a task's edges by edges from each node to the root of its local component."""
-    parents: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while node in parents:
-            parent = parents[node]
-            parents[node] = parents.get(parent, parent)
-            node = parent
-        return node
-
-    for source, target in _id_pairs(batches):
-        roots = {root(source), root(target)}
-        if len(roots) == 2:
-            winner, loser = sorted(roots, key=lambda node: (hash((draw, node)), node))
-            parents[loser] = winner
-    sources = list(parents)
-    columns = [pa.array(ids, pa.int64()) for ids in (sources, [root(node) for node in sources])]
-    yield pa.record_batch(columns, names=["source", "target"])
+    edges = (np.stack([column.to_numpy() for column in batch.columns]) for batch in batches)
+    return spanning_stars(edges, draw)
+
+
+def _stars(edges: np.ndarray, draw: int) -> np.ndarray:
+    """Link each node to the one that comes first, in a drawn order, in its component."""
+    nodes, ends = np.unique(edges, return_inverse=True)
+    drawn = np.argsort(scramble(scramble(nodes.view(np.uint64)) + np.uint64(draw)))
+    nodes, ends = nodes[drawn], np.argsort(drawn)[ends.reshape(2, -1)]
+    roots = np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(higher := roots[roots], roots):
+            roots = higher
+        ends = roots[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return np.stack([nodes, nodes[roots]])[:, nodes != nodes[roots]]
 
 
 def _id_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int]]:

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from ledgerwash.functions.columns import quoted
 from ledgerwash.scratch import Stored, checkpoint, store
@@ -22,13 +23,18 @@ _SALTS_PER_PARTITION = 4
 
 
 def attach(
-    rows: DataFrame, lookup: DataFrame | Stored, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame | Stored,
+    keys: Sequence[str],
+    how: str = "left",
+    row_id: str | None = None,
 ) -> DataFrame:
     """Join ``lookup``, which has one row per key, onto ``rows``. Null keys match nothing.
 
     The lookup is computed once and measured. Up to ``spark.ledgerwash.broadcastBytes`` it is
     broadcast and the rows stay where they are. Beyond that both sides are shuffled, with the
-    rows of hot keys spread over many tasks.
+    rows of hot keys spread over many tasks. Naming a column that tells rows apart as ``row_id``
+    saves hashing all the others for that.
 
     ``how`` is "left", "inner", "left_semi" or "left_anti". The rows keep their column order.
     """
@@ -38,12 +44,14 @@ def attach(
     if lookup.size <= BROADCAST_BYTES.of(rows.sparkSession):
         joined = rows.join(F.broadcast(lookup.frame), list(keys), how)
     else:
-        joined = _salted_join(rows, lookup.frame, list(keys), how)
+        joined = _salted_join(rows, lookup.frame, list(keys), how, row_id)
     in_order = dict.fromkeys([*rows.columns, *joined.columns])
     return joined.selectExpr(*map(quoted, in_order))
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, row_id: str | None
+) -> DataFrame:
     """Give each row of a hot key one of several salts, and its lookup row all of them."""
     hot_keys = F.broadcast(_hot_keys(rows, keys))
     salts = F.coalesce("_salts", F.lit(1))
@@ -54,7 +62,8 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
 
     # A retried task must draw the same salts, so they come from the row and not from chance.
     # The partition id separates rows that are exact copies.
-    draw = F.xxhash64(*map(quoted, rows.columns), F.spark_partition_id())
+    plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    draw = F.xxhash64(*map(quoted, [row_id] if row_id else plain), F.spark_partition_id())
     salted = with_salts(rows).withColumn("_salt", F.pmod(draw, salts))
     copies = with_salts(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     helpers = ("_hot_key", "_salts")

@@ -44,16 +44,24 @@ def _matches(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
     return file_system.globStatus(location) or []
 
 
-class TemporaryFolder:
-    """A new, uniquely named folder in ``parent`` that is removed when the application ends."""
+class NewFolder:
+    """A uniquely named folder that this run makes in ``parent``, and may therefore remove."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        self.path = f"{parent}/staged-{uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.name = f"{prefix}-{uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
         self._file_system, self._location = locate(spark, self.path)
         self._file_system.mkdirs(self._location)
-        self._file_system.deleteOnExit(self._location)
 
     def remove(self) -> None:
         """Remove the folder now."""
         self._file_system.delete(self._location, True)
         self._file_system.cancelDeleteOnExit(self._location)
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder that is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, parent, "staged")
+        self._file_system.deleteOnExit(self._location)
