@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from ledgerwash.functions.columns import quoted
+from ledgerwash.functions.columns import all_present, named, quoted
 from ledgerwash.scratch import Stored, checkpoint, store
 from ledgerwash.settings import BROADCAST_BYTES, ROWS_PER_SALT, SHUFFLE_PARTITIONS
 
@@ -28,59 +28,68 @@ def attach(
     keys: Sequence[str],
     how: str = "left",
     row_id: str | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``lookup``, which has one row per key, onto ``rows``. Null keys match nothing.
 
     The lookup is computed once and measured. Up to ``spark.ledgerwash.broadcastBytes`` it is
     broadcast and the rows stay where they are. Beyond that both sides are shuffled, with the
-    rows of hot keys spread over many tasks. Naming a column that tells rows apart as ``row_id``
-    saves hashing all the others for that.
+    rows of hot keys spread over many tasks. Two hints make that cheaper. ``row_id`` names a column
+    that tells rows apart, so that the others needn't be hashed. ``sizes`` has the keys and, last,
+    their numbers of rows, at least for the large ones, so that the rows needn't be sampled.
 
     ``how`` is "left", "inner", "left_semi" or "left_anti". The rows keep their column order.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup can't be attached with a {how!r} join.")
-    lookup = store(lookup)
+    lookup, keys = store(lookup), list(keys)
     if lookup.size <= BROADCAST_BYTES.of(rows.sparkSession):
-        joined = rows.join(F.broadcast(lookup.frame), list(keys), how)
+        joined = rows.join(F.broadcast(lookup.frame), keys, how)
     else:
-        joined = _salted_join(rows, lookup.frame, list(keys), how, row_id)
+        hot_keys = _hot_keys(_sampled_sizes(rows, keys) if sizes is None else sizes, keys)
+        joined = _salted_join(rows, lookup.frame, keys, how, F.broadcast(hot_keys), row_id)
     in_order = dict.fromkeys([*rows.columns, *joined.columns])
     return joined.selectExpr(*map(quoted, in_order))
 
 
 def _salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, row_id: str | None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    how: str,
+    hot_keys: DataFrame,
+    row_id: str | None,
 ) -> DataFrame:
     """Give each row of a hot key one of several salts, and its lookup row all of them."""
-    hot_keys = F.broadcast(_hot_keys(rows, keys))
     salts = F.coalesce("_salts", F.lit(1))
 
     def with_salts(side: DataFrame) -> DataFrame:
-        # Structs compare null fields as equal, so a hot null key is spread as well.
-        return side.join(hot_keys, F.struct(*keys) == F.col("_hot_key"), "left")
+        return side.join(hot_keys, keys, "left")
 
     # A retried task must draw the same salts, so they come from the row and not from chance.
     # The partition id separates rows that are exact copies.
     plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
     draw = F.xxhash64(*map(quoted, [row_id] if row_id else plain), F.spark_partition_id())
-    salted = with_salts(rows).withColumn("_salt", F.pmod(draw, salts))
+    # A row with a null key has no partner to meet, so it may go anywhere.
+    salt = F.when(all_present(keys), F.pmod(draw, salts)).otherwise(draw)
+    salted = with_salts(rows).withColumn("_salt", salt)
     copies = with_salts(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    helpers = ("_hot_key", "_salts")
-    return salted.drop(*helpers).join(copies.drop(*helpers), [*keys, "_salt"], how).drop("_salt")
+    return salted.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _sampled_sizes(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Estimate how many rows the large keys have. This only routes rows."""
+    fraction = min(1.0, _SAMPLED_PER_SALT / ROWS_PER_SALT.of(rows.sparkSession))
+    return rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(F.count("*") / fraction)
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Estimate from a sample which keys need how many salts. This only routes rows."""
-    spark = rows.sparkSession
-    rows_per_salt = ROWS_PER_SALT.of(spark)
-    fraction = min(1.0, _SAMPLED_PER_SALT / rows_per_salt)
-    needed = F.ceil(F.count("*") / (fraction * rows_per_salt))
+def _hot_keys(sizes: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys that need several salts, and how many."""
+    spark = sizes.sparkSession
+    needed = F.ceil(named(sizes.columns[-1]) / ROWS_PER_SALT.of(spark))
     useful = F.lit(_SALTS_PER_PARTITION * SHUFFLE_PARTITIONS.of(spark))
     return checkpoint(
-        rows.sample(fraction, seed=0)
-        .groupBy(F.struct(*keys).alias("_hot_key"))
-        .agg(F.least(needed, useful).alias("_salts"))
+        sizes.select(*keys, F.least(needed, useful).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"))
         .limit(_MOST_HOT_KEYS)

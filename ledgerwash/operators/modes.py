@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ledgerwash.functions.columns import all_present, named
 from ledgerwash.operators.lookup import attach
 from ledgerwash.operators.quantiles import value_counts
-from ledgerwash.scratch import Stored
+from ledgerwash.scratch import Stored, store
+from ledgerwash.settings import ROWS_PER_SALT
 
 
 def most_frequent(value: str, count: str) -> Column:
@@ -43,19 +44,22 @@ def group_mode(
     )
 
 
-def overwrite_with_mode(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+def overwrite_with_mode(
+    rows: DataFrame, keys: Sequence[str], column: str, row_id: str | None = None
+) -> DataFrame:
     """Set ``column`` to its group's mode on every row. Rows with a null key get null."""
     # Unanimous groups, usually nearly all, need no entry in the lookup.
-    divided = group_mode(rows, keys, column).where("votes BETWEEN 1 AND members - 1")
+    voted = _with_own_mode(rows, keys, column, F.expr("votes BETWEEN 1 AND members - 1"), row_id)
     settled = F.when(all_present(keys), F.coalesce("_mode", named(column)))
-    return with_mode(rows, divided, keys).withColumn(column, settled).drop("_mode")
+    return voted.withColumn(column, settled).drop("_mode")
 
 
-def fill_with_mode(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+def fill_with_mode(
+    rows: DataFrame, keys: Sequence[str], column: str, row_id: str | None = None
+) -> DataFrame:
     """Fill the nulls of ``column`` with their group's mode, leaving all other values alone."""
-    with_gaps = group_mode(rows, keys, column).where("voters BETWEEN 1 AND members - 1")
-    filled = F.coalesce(named(column), "_mode")
-    return with_mode(rows, with_gaps, keys).withColumn(column, filled).drop("_mode")
+    voted = _with_own_mode(rows, keys, column, F.expr("voters BETWEEN 1 AND members - 1"), row_id)
+    return voted.withColumn(column, F.coalesce(named(column), "_mode")).drop("_mode")
 
 
 def with_mode(
@@ -63,3 +67,14 @@ def with_mode(
 ) -> DataFrame:
     """Add each row's mode from a ``group_mode`` table, which may come from other data."""
     return attach(rows, modes.select(*keys, F.col("mode").alias(name)), keys)
+
+
+def _with_own_mode(
+    rows: DataFrame, keys: Sequence[str], column: str, is_needed: Column, row_id: str | None
+) -> DataFrame:
+    """Add _mode where it is needed. The same count of the groups tells the join its hot keys."""
+    is_large = F.col("members") > ROWS_PER_SALT.of(rows.sparkSession)
+    modes = group_mode(rows, keys, column).where(is_needed | is_large)
+    stored = store(modes.select(*keys, F.col("mode").alias("_mode"), "members"))
+    sizes = stored.frame.select(*keys, "members")
+    return attach(rows, stored.select(*keys, "_mode"), keys, row_id=row_id, sizes=sizes)

@@ -1,5 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import re
 import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerwash.functions.columns import quoted
-from ledgerwash.sources.files import TemporaryFolder
+from ledgerwash.sources.files import OwnFolder, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -56,7 +57,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*])?", context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="ledgerwash-")
     folder = folder.rstrip("/")
@@ -77,7 +78,11 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     shared_folder(frame.sparkSession)
     # A checkpoint remembers constraints on its columns, and Spark can fail to rebind them when it
     # is used twice in one plan. Packed into a struct, the columns carry none.
-    return frame.select(F.struct("*").alias("row")).checkpoint().select("row.*")
+    packed = frame.select(F.struct("*").alias("row")).checkpoint()
+    if scope := _current_scope.get():
+        written = packed._jdf.logicalPlan().rdd().getCheckpointFile().get()
+        scope.callback(OwnFolder(frame.sparkSession, written).remove)
+    return packed.select("row.*")
 
 
 def store(table: DataFrame | Stored, **metrics: Column) -> Stored:
@@ -109,7 +114,7 @@ def stage(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def staging_scope() -> Iterator[None]:
-    """Remove the tables staged inside the block when it ends, as an endless stream must."""
+    """Remove what the block stages and checkpoints when it ends, as an endless stream must."""
     with ExitStack() as scope:
         scope.callback(_current_scope.reset, _current_scope.set(scope))
         yield

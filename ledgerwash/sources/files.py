@@ -3,7 +3,7 @@
 It goes through Hadoop's file system API, so every location that Spark can read works here too.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -23,6 +23,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def list_files(spark: SparkSession, pattern: str) -> Iterator[tuple[str, int]]:
+    """The URI and the size of every file at or below the matches of a glob pattern."""
+    file_system, _ = locate(spark, pattern)
+    waiting = list(_matches(spark, pattern))
+    while waiting:
+        status = waiting.pop()
+        if status.isDirectory():
+            waiting += file_system.listStatus(status.getPath())
+        else:
+            yield status.getPath().toUri().toString(), status.getLen()
+
+
 def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
     """A writer for ``folder`` that replaces an earlier Spark output there, but nothing else."""
     spark = rows.sparkSession
@@ -44,14 +56,12 @@ def _matches(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
     return file_system.globStatus(location) or []
 
 
-class NewFolder:
-    """A uniquely named folder that this run makes in ``parent``, and may therefore remove."""
+class OwnFolder:
+    """A folder that this run has just made, and may therefore remove."""
 
-    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
-        self.name = f"{prefix}-{uuid4().hex}"
-        self.path = f"{parent}/{self.name}"
-        self._file_system, self._location = locate(spark, self.path)
-        self._file_system.mkdirs(self._location)
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
+        self._file_system, self._location = locate(spark, path)
 
     def remove(self) -> None:
         """Remove the folder now."""
@@ -59,6 +69,15 @@ class NewFolder:
         self._file_system.cancelDeleteOnExit(self._location)
 
 
+class NewFolder(OwnFolder):
+    """A new, uniquely named folder in ``parent``."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.name = f"{prefix}-{uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
+        self._file_system.mkdirs(self._location)
+
+
 class TemporaryFolder(NewFolder):
     """A new folder that is removed when the application ends, if not before."""
 

@@ -16,6 +16,7 @@ from ledgerwash import scratch, settings
 from ledgerwash.functions import similarity
 from ledgerwash.operators.buckets import join_buckets
 from ledgerwash.operators.lookup import attach
+from ledgerwash.operators.modes import overwrite_with_mode
 from ledgerwash.overlap import concurrently
 from ledgerwash.plans import prices, standardize
 from ledgerwash.sources.tables import spread
@@ -121,6 +122,23 @@ def test_a_scope_removes_only_what_was_staged_inside_it(spark):
     assert [file.exists() for file in (before, inside, staged_file())] == [True, False, True]
 
 
+def test_a_scope_removes_its_checkpoints(spark):
+    def checkpoints():
+        return set(Path(urlparse(scratch.shared_folder(spark)).path).rglob("rdd-*"))
+
+    before = checkpoints()
+    with scratch.staging_scope():
+        stored = scratch.store(spark.range(3))
+        (inside,) = checkpoints() - before
+    assert stored.rows == 3 and not inside.exists()
+
+
+def test_a_majority_vote_spreads_hot_and_null_keys_by_their_counts(skewed, configure):
+    configure(NO_BROADCASTS)
+    voted = overwrite_with_mode(skewed.withColumn("vote", F.lit("same")), ["key"], "vote", "id")
+    assert largest_share(voted) < 1 / 7
+
+
 def test_concurrent_steps_inherit_job_properties_without_sharing_them(spark):
     context, both_have_written = spark.sparkContext, Barrier(2, timeout=60)
 
