@@ -10,11 +10,13 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerwash.functions.hashing import scramble
+
 _WORD_BITS = 64
 
-# Letter profiles sort characters into 64 classes, from rare to common. These characters, in
-# rising order of frequency in Portuguese, have a class each; all others share the remaining
-# classes. The order affects only the speed of a join, never its result.
+# Letter profiles sort characters into 64 classes. These characters, which are common in Portuguese,
+# have a class each; all others share the remaining classes. The choice affects only the speed of a
+# join, never its result.
 _COMMON_CHARACTERS = "wúõêóçkôyjíáéxzfbqãgvhplctumdnirsoea "
 LETTER_CLASSES = _WORD_BITS
 
@@ -35,11 +37,9 @@ def letter_profile(text: Column) -> Column:
     * ``length``: the number of code points.
     * ``plane0`` to ``plane3``: bit c of plane k is set if class c occurs more than k times.
     * ``spare``: how many characters the planes don't account for.
-    * ``reach``: for each class that occurs, the number of characters of that class or a more
-      common one; null for the others. Empty text is filed under class 0.
     """
     planes = ", ".join(f"{name} bigint" for name in PLANE_FIELDS)
-    return F.arrow_udf(_profiles, f"length bigint, {planes}, spare bigint, reach array<int>")(text)
+    return F.arrow_udf(_profiles, f"length bigint, {planes}, spare bigint")(text)
 
 
 def minhash_bands(text: Column, bands: int, hashes_per_band: int) -> Column:
@@ -53,12 +53,12 @@ def minhash_bands(text: Column, bands: int, hashes_per_band: int) -> Column:
         codes, starts, _ = _code_points([f"\0{text or ''}" for text in texts.to_pylist()])
         codes = codes.astype(np.uint64)
         # The marker in front of the next text closes the last pair of this one.
-        pairs = _scramble(codes << np.uint64(32) | np.roll(codes, -1))
+        pairs = scramble(codes << np.uint64(32) | np.roll(codes, -1))
         shape = (bands, hashes_per_band)
         multipliers = np.random.default_rng(0).integers(2**64, size=shape, dtype=np.uint64) | 1
         keys = np.zeros((bands, len(texts)), np.uint64)
         for (band, _), multiplier in np.ndenumerate(multipliers):
-            keys[band] = _scramble(keys[band]) + np.minimum.reduceat(pairs * multiplier, starts)
+            keys[band] = scramble(keys[band]) + np.minimum.reduceat(pairs * multiplier, starts)
         return _as_lists(pa.array(keys.T.ravel().view(np.int64)), bands)
 
     return F.arrow_udf(band_keys, "array<bigint>")(text)
@@ -132,10 +132,6 @@ def _profiles(texts: pa.Array) -> pa.Array:
     for index, name in enumerate(PLANE_FIELDS):
         fields[name] = np.packbits(counts > index, axis=1, bitorder="little").view("<i8").ravel()
     fields["spare"] = np.maximum(counts - PROFILE_PLANES, 0).sum(axis=1)
-    reach = counts[:, ::-1].cumsum(axis=1, dtype=np.int32)[:, ::-1]
-    absent = counts == 0
-    absent[lengths == 0, 0] = False
-    fields["reach"] = _as_lists(pa.array(reach.ravel(), mask=absent.ravel()), LETTER_CLASSES)
     return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
 
 
@@ -146,12 +142,5 @@ def _code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return codes, np.cumsum(lengths) - lengths, lengths
 
 
-def _scramble(words: np.ndarray) -> np.ndarray:
-    """Mix the bits of 64-bit words with the SplitMix64 finaliser."""
-    words = (words ^ (words >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    words = (words ^ (words >> 27)) * np.uint64(0x94D049BB133111EB)
-    return words ^ (words >> 31)
-
-
 def _as_lists(values: pa.Array, width: int) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, width, dtype=np.int32), values)

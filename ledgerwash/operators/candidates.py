@@ -1,6 +1,6 @@
 """Finding the pairs of names that are worth scoring, by equi-joins on signatures.
 
-There are three kinds of signature. Rare letters work at any threshold and cost few rows per name.
+There are three kinds of signature. Length bands work at any threshold, and let a pair meet once.
 Segments are far more selective, but only at high thresholds. Neither loses a qualifying pair.
 MinHash bands lose a few, and in return stay selective in a vocabulary of any size.
 
@@ -25,15 +25,16 @@ Threshold = int | str
 
 INDEX_COLUMNS = ("_id", "_profile")
 
-# Shorter segments are no more selective than rare letters.
+# Shorter segments are no more selective than length bands.
 MIN_SEGMENT_LENGTH = 3
 _MAX_SEGMENT_LENGTH = 8
 
 # Later segments are looked for at every position, which keeps the rows of a long text linear.
 _PLACED_SEGMENTS = 12
 
-_LEAST_HASHES_PER_BAND = 5
-_MOST_BANDS = 2048
+# A length band is one character wide for short names, and one wider for each so many characters.
+_BAND_SCALE = 64
+_CELLS_PER_BAND = 32
 
 
 def index_names(names: DataFrame) -> Stored:
@@ -51,27 +52,56 @@ def as_column(threshold: Threshold) -> Column:
     return F.lit(threshold)
 
 
-def by_rare_letters(
+def by_length(
     left: Stored, right: Stored | None, threshold: Threshold, block: Sequence[str]
 ) -> DataFrame:
-    """Pair names that share one of their rarest characters (prefix filter; Xiao et al., 2008).
+    """Pair names that are close enough in length and have enough characters in common.
 
     Without ``right``, the left names are paired with each other, each pair once.
     """
-    # A pair meets in the bucket of every class it shares, but counts only in the rarest one.
-    wanted = F.col("a._rarer").bitwiseAND(F.col("b._rarer")) == 0
-    wanted &= _reaches(F.least("a._reach", "b._reach"), threshold) & _shares_enough(threshold)
-    a = _letter_postings(left, threshold, partners_are_longer=right is None)
+    wanted = _shares_enough(threshold)
     if right is None:
-        right, wanted = left, _a_is_shorter() & wanted
-    b = _letter_postings(right, threshold, partners_are_longer=False)
+        wanted = F.expr("a._cell < b._cell OR a._id < b._id") & wanted
     return (
-        join_buckets(a, b, [*block, "_class"], "_id", max(left.rows, right.rows))
+        meet_by_length(left, right, threshold, block)
         .where(wanted)
-        .select(*block, _payload(left, block, "a", "a."), _payload(right, block, "b", "b."))
+        .select(*block, _payload(left, block, "a", "a."), _payload(right or left, block, "b", "b."))
     )
 
 
+def meet_by_length(
+    left: Stored, right: Stored | None, threshold: Threshold, block: Sequence[str]
+) -> DataFrame:
+    """The join that ``by_length`` filters: each left name visits the bands of its partners.
+
+    In a self-join a name visits only the longer bands, and the cells of its own band from its own
+    cell on. Cells are numbered from 1 within their band; number 0 stands for the whole band.
+    """
+    stride = 1 + (1 if block else _CELLS_PER_BAND)
+    length, doubled = F.col("_profile.length"), _doubled(as_column(threshold))
+    cell = F.col("_cell")
+
+    def band_of(characters: Column) -> Column:
+        return F.floor(_BAND_SCALE * F.log1p(characters / _BAND_SCALE)) * stride
+
+    def postings(names: Stored, places: Column) -> DataFrame:
+        own = (column for column in names.frame.columns if column not in INDEX_COLUMNS)
+        own_cell = band_of(length) + 1 + F.pmod(F.xxhash64("_id"), F.lit(stride - 1))
+        placed = names.frame.withColumn("_cell", own_cell)
+        return placed.select(*own, *_bounds(), cell, F.explode(places).alias("_place"))
+
+    band, step = band_of(length), F.lit(stride)
+    longest = band_of(F.floor(length * (400 - doubled) / doubled))
+    if right is None:
+        longer = F.array_remove(F.sequence(band, longest, step), band)
+        a = postings(left, F.concat(F.sequence(cell, band + stride - 1), longer))
+        b = postings(left, F.array(band, cell))
+    else:
+        shortest = band_of(F.ceil(length * doubled / (400 - doubled)))
+        a, b = postings(left, F.sequence(shortest, longest, step)), postings(right, F.array(band))
+    return join_buckets(a, b, [*block, "_place"], "_id", max(left.rows, (right or left).rows))
+
+
 def segment_length(threshold: int) -> int:
     """How long segments can be if a name is to have more of them than a partner has edits."""
     return min(100 // (200 - _doubled(threshold)), _MAX_SEGMENT_LENGTH)
@@ -101,44 +131,25 @@ def by_segments(
     return _distinct_pairs(joined.where(wanted), left, right, block)
 
 
-def by_minhash(names: Stored, threshold: int, recall: float) -> DataFrame:
-    """Pair names that agree on a band of MinHash values of their character pairs.
-
-    There are enough bands that even the least alike qualifying pairs are found with a probability
-    of about ``recall``; typical pairs fare much better. Bands get stricter as the vocabulary
-    grows, which keeps chance collisions in check.
-    """
+def bands_needed(threshold: int, recall: float, hashes_per_band: int) -> int:
+    """How many MinHash bands find even the least alike qualifying pairs with about that recall."""
     # Each character outside the common subsequence breaks at most one of its character pairs.
-    least_shared = max(1.5 * _doubled(threshold) / 200 - 1, 0.0)
-    least_jaccard = least_shared / (1 - least_shared)
-    hashes_per_band = max(_LEAST_HASHES_PER_BAND, int(math.log10(names.rows + 1)))
-    gain_per_band, needed = -math.log1p(-(least_jaccard**hashes_per_band)), -math.log1p(-recall)
-    if needed > gain_per_band * _MOST_BANDS:
+    least_shared = 1.5 * _doubled(threshold) / 200 - 1
+    if least_shared <= 0:
         raise ValueError(f"Threshold {threshold} is too low for MinHash; use the exact join.")
+    least_jaccard = least_shared / (1 - least_shared)
+    return math.ceil(math.log1p(-recall) / math.log1p(-(least_jaccard**hashes_per_band)))
+
 
-    keys = minhash_bands(F.col("name"), math.ceil(needed / gain_per_band), hashes_per_band)
+def by_minhash(names: Stored, threshold: int, bands: int, hashes_per_band: int) -> DataFrame:
+    """Pair names that agree on a band of MinHash values of their character pairs."""
+    keys = minhash_bands(F.col("name"), bands, hashes_per_band)
     keyed = checkpoint(names.frame.select(*_bounds(), keys.alias("_key")))
     postings = keyed.withColumn("_key", F.explode("_key"))
     joined = join_buckets(postings, postings, ["_key"], "_id", names.rows)
     return _distinct_pairs(joined.where(_a_is_shorter() & _shares_enough(threshold)), names, names)
 
 
-def _letter_postings(names: Stored, threshold: Threshold, partners_are_longer: bool) -> DataFrame:
-    """File each name under the character classes that could be the rarest it shares with a partner.
-
-    If class c is that class, the two have at most ``reach[c]`` characters in common.
-    """
-    length, reach = F.col("_length"), F.col("_reach")
-    shortest_partner = length if partners_are_longer else reach
-    own = (column for column in names.frame.columns if column not in INDEX_COLUMNS)
-    classes = F.posexplode("_profile.reach").alias("_class", "_reach")
-    return (
-        names.frame.select(*own, *_bounds(), classes)
-        .where(_reaches(reach, threshold, length + shortest_partner))
-        .withColumn("_rarer", F.expr("_plane0 & ~shiftleft(-1L, _class)"))
-    )
-
-
 def _segments(names: Stored, threshold: int, block: Sequence[str], direction: int) -> DataFrame:
     """The signatures of each name as the longer of a pair."""
     edits = _most_edits(F.col("_profile.length") * 2, threshold)

@@ -10,17 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwash.functions.columns import named
-from ledgerwash.operators.candidates import Threshold, index_names
+from ledgerwash.operators.candidates import Threshold
 from ledgerwash.operators.columns import ColumnRule, one_row_each, union_all
-from ledgerwash.operators.graphs import connected_components, greedy_independent_set
+from ledgerwash.operators.graphs import connected_components
 from ledgerwash.operators.lookup import attach
 from ledgerwash.operators.modes import most_frequent
-from ledgerwash.operators.ordering import with_ordinal, with_rising_id
-from ledgerwash.operators.similarity import similar_pairs
-from ledgerwash.scratch import Stored, checkpoint, store
-from ledgerwash.settings import FIRST_WAVE_NAMES
-
-_WAVE_GROWTH = 16
+from ledgerwash.operators.seeds import in_order_seen, seed_links, spanning_links
+from ledgerwash.scratch import Stored
 
 
 def vocabulary(rows: DataFrame, column: str, order: str, block: Sequence[str] = ()) -> DataFrame:
@@ -58,9 +54,9 @@ def canonical_names(names: DataFrame, threshold: Threshold, block: Sequence[str]
     earlier seed. A seed's winner is the most frequent of all names similar to it, and each name
     takes the winner of the last seed similar to it. Chains are not followed.
     """
-    numbered = with_rising_id(names, [*block, "first_seen", "name"], "node")
-    indexed = index_names(numbered.select(*block, "node", "name", "lines"))
-    members = _neighbourhoods(indexed, threshold, block)
+    indexed = in_order_seen(names, block)
+    links = seed_links(indexed, threshold, block)
+    members = attach(links, indexed.select(*block, "node", "name", "lines"), ["node"])
     winners = members.groupBy("seed").agg(most_frequent("name", "lines").alias("winner"))
     return (
         attach(members, winners, ["seed"])
@@ -119,74 +115,10 @@ def name_components(names: DataFrame, threshold: int) -> DataFrame:
 
     Returns name, lines, canonical (the group's most frequent name) and component_names.
     """
-    node = F.monotonically_increasing_id().alias("node")
-    nodes = index_names(names.select(node, "name", "lines"))
-    edges = similar_pairs(nodes, threshold).selectExpr("a.node AS source", "b.node AS target")
+    nodes = in_order_seen(names)
+    edges = spanning_links(nodes, threshold)
     labelled = connected_components(nodes.frame.select("node", "name", "lines"), edges)
     components = labelled.groupBy("component").agg(
         most_frequent("name", "lines").alias("canonical"), F.count("*").alias("component_names")
     )
     return attach(labelled, components, ["component"]).drop("node", "component")
-
-
-def _neighbourhoods(names: Stored, threshold: Threshold, block: Sequence[str]) -> DataFrame:
-    """Find the seeds, and list (``block``, seed, node, name, lines) for all names similar to one.
-
-    Only pairs that involve a seed matter. So names are taken in growing waves: a wave is compared
-    with itself to find its seeds, and just those seeds are compared with the other names. The
-    names they reach never enter a wave, which keeps a crowd of spellings of one name from being
-    paired with each other.
-    """
-    found = []
-    pending, non_seeds = names, names.frame
-    wave_size = FIRST_WAVE_NAMES.of(names.frame.sparkSession)
-    while True:
-        wave = _earliest(pending, block, wave_size)
-        seeds, inside = _settle_wave(wave, threshold, block)
-        found.append(inside)
-        if wave.rows == names.rows:
-            return inside
-
-        wave_nodes = wave.select("node")
-        outside = store(attach(non_seeds, wave_nodes, ["node"], "left_anti"))
-        seed_names = store(attach(wave.frame, seeds, ["node"], "left_semi"))
-        pairs = similar_pairs(seed_names, threshold, block, others=outside)
-        reached = checkpoint(_members(pairs, "a", "b", block))
-        found.append(reached)
-
-        settled = wave_nodes.frame.union(reached.select("node")).distinct()
-        pending = store(pending.frame.join(settled, "node", "left_anti"))
-        if not pending.rows:
-            return union_all(found)
-        non_seeds = checkpoint(attach(non_seeds, seeds, ["node"], "left_anti"))
-        wave_size *= _WAVE_GROWTH
-
-
-def _earliest(names: Stored, block: Sequence[str], limit: int) -> Stored:
-    """The first ``limit`` names of each block."""
-    if names.rows <= limit:
-        return names
-    numbered = with_ordinal(names.frame.select(*block, "node"), block, ["node"], "place")
-    later = store(numbered.where(F.col("place") > limit).select("node"))
-    return store(attach(names.frame, later, ["node"], "left_anti")) if later.rows else names
-
-
-def _settle_wave(
-    wave: Stored, threshold: Threshold, block: Sequence[str]
-) -> tuple[Stored, DataFrame]:
-    """The seeds of a wave, and the members that they have inside it."""
-    pairs = checkpoint(similar_pairs(wave, threshold, block))
-    edges = pairs.select(
-        F.least("a.node", "b.node").alias("earlier"), F.greatest("a.node", "b.node").alias("later")
-    )
-    seeds = greedy_independent_set(wave.frame.select("node"), edges)
-    themselves = wave.frame.select(*block, F.col("node").alias("seed"), "node", "name", "lines")
-    links = union_all(
-        [themselves, _members(pairs, "a", "b", block), _members(pairs, "b", "a", block)]
-    )
-    return seeds, attach(links, seeds.select(F.col("node").alias("seed")), ["seed"], "left_semi")
-
-
-def _members(pairs: DataFrame, seed_side: str, member_side: str, block: Sequence[str]) -> DataFrame:
-    member = (F.col(member_side)[field].alias(field) for field in ("node", "name", "lines"))
-    return pairs.select(*block, F.col(seed_side)["node"].alias("seed"), *member)

@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwash.functions.columns import all_present, quoted
-from ledgerwash.operators.candidates import index_names
 from ledgerwash.operators.canonical import vocabulary
 from ledgerwash.operators.lookup import attach
-from ledgerwash.operators.similarity import similar_pairs
+from ledgerwash.operators.seeds import earliest_pairs, in_order_seen
 from ledgerwash.scratch import Stored, checkpoint, store
 
 
@@ -55,7 +54,7 @@ def near_duplicates(
     # Most rows share their values with no other, and need no further look.
     shared = keyed.groupBy(*block).count().where("count > 1").drop("count")
     suspects = checkpoint(attach(keyed, shared, block, "left_semi"))
-    names = index_names(vocabulary(suspects, "name", order, block))
+    names = in_order_seen(vocabulary(suspects, "name", order, block), block)
     repeats = checkpoint(
         attach(suspects, _first_matches(names, threshold, block), keys, "inner")
         .where(F.col(order) > F.col("duplicate_of"))
@@ -76,7 +75,7 @@ def near_duplicates(
 
 def _first_matches(names: Stored, threshold: int, block: Sequence[str]) -> DataFrame:
     """For each name that has a duplicate among its rows, the first row with a similar name."""
-    pairs = similar_pairs(names, threshold, block)
+    pairs = earliest_pairs(names, threshold, block)
     a_is_first = F.col("a.first_seen") < F.col("b.first_seen")
     other_spellings = pairs.select(
         *block,

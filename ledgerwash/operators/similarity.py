@@ -6,7 +6,7 @@ blocks are never compared.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwash.functions.similarity import similarity
@@ -18,20 +18,25 @@ from ledgerwash.settings import CELL_NAMES
 
 
 def similar_pairs(
-    names: Stored, threshold: Threshold, block: Sequence[str] = (), others: Stored | None = None
+    names: Stored,
+    threshold: Threshold,
+    block: Sequence[str] = (),
+    others: Stored | None = None,
+    wanted: Column | bool = True,
 ) -> DataFrame:
     """Find every pair of different indexed names that reaches the threshold, each pair once.
 
     With ``others``, a pair is one of the names and one of the others instead. Returns the block,
-    two structs a and b with each side's other columns, and the score.
+    two structs a and b with each side's other columns, and the score. ``wanted`` is a condition on
+    a and b that is applied before any scoring.
     """
     use_segments = (
         isinstance(threshold, int)
         and candidates.segment_length(threshold) >= candidates.MIN_SEGMENT_LENGTH
         and _has_large_block(others or names, block)
     )
-    find = candidates.by_segments if use_segments else candidates.by_rare_letters
-    return _scored(find(names, others, threshold, block), threshold)
+    find = candidates.by_segments if use_segments else candidates.by_length
+    return _scored(find(names, others, threshold, block).where(F.lit(wanted)), threshold)
 
 
 def similarity_join(names: DataFrame, threshold: int) -> DataFrame:
@@ -39,12 +44,23 @@ def similarity_join(names: DataFrame, threshold: int) -> DataFrame:
     return _as_sorted_pairs(similar_pairs(index_names(names.select("name")), threshold))
 
 
-def approx_similarity_join(names: DataFrame, threshold: int, recall: float = 0.9) -> DataFrame:
-    """Like ``similarity_join``, for high thresholds and vocabularies of any size.
+def approx_similarity_join(
+    names: DataFrame,
+    threshold: int,
+    recall: float = 0.9,
+    hashes_per_band: int = 5,
+    bands: int | None = None,
+) -> DataFrame:
+    """Like ``similarity_join``, by MinHash, for high thresholds and large vocabularies.
 
-    It returns no false pair, and can be expected to find at least a share ``recall`` of the true.
+    It returns no false pair. Unless their number is given, there are enough ``bands`` to expect a
+    share ``recall`` of even the least alike true pairs. Whether a pair is found depends only on its
+    two names and the shape of the bands. More ``hashes_per_band`` need more bands, but make fewer
+    names meet by chance; one more for each tenfold growth beyond a million names suits most data.
     """
-    pairs = candidates.by_minhash(index_names(names.select("name")), threshold, recall)
+    bands = bands or candidates.bands_needed(threshold, recall, hashes_per_band)
+    indexed = index_names(names.select("name"))
+    pairs = candidates.by_minhash(indexed, threshold, bands, hashes_per_band)
     return _as_sorted_pairs(_scored(pairs, threshold))
 
 

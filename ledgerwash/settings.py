@@ -32,7 +32,7 @@ GROUP_ROWS = Setting("spark.ledgerwash.groupRows", 200_000)
 # In a similarity join, the most names per side that meet in one cell of a bucket.
 CELL_NAMES = Setting("spark.ledgerwash.cellNames", 4096)
 
-# How many names the first wave of a fuzzy merge compares with each other.
-FIRST_WAVE_NAMES = Setting("spark.ledgerwash.firstWaveNames", 16_384)
+# About how many similar pairs per name the first wave of a fuzzy merge may produce.
+WAVE_PAIRS_PER_NAME = Setting("spark.ledgerwash.wavePairsPerName", 16)
 
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)

@@ -16,10 +16,16 @@ LOW_LIMITS = {
     settings.ROWS_PER_SALT: 10,
     settings.GROUP_ROWS: 12,
     settings.CELL_NAMES: 3,
-    settings.FIRST_WAVE_NAMES: 4,
+    settings.WAVE_PAIRS_PER_NAME: 1,
 }
 
 
+def given_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {scale}.", pytrace=False)
+    return Tables(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
@@ -57,12 +63,12 @@ def low_limits(configure):
 
 @pytest.fixture(scope="session")
 def small_shop():
-    return Tables(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def shop():
-    return Tables(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

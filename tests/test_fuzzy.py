@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from ledgerwash.functions.similarity import similarity
 from ledgerwash.operators import canonical
-from ledgerwash.operators.candidates import index_names
+from ledgerwash.operators import similarity as joins
+from ledgerwash.operators.candidates import index_names, meet_by_length
+from ledgerwash.operators.duplicates import near_duplicates
 from ledgerwash.operators.graphs import connected_components, greedy_independent_set
 from ledgerwash.operators.similarity import (
     approx_similarity_join,
@@ -17,6 +19,8 @@ from ledgerwash.operators.similarity import (
     with_best_match,
 )
 from ledgerwash.plans import names as name_jobs
+from ledgerwash.scratch import store
+from ledgerwash.settings import WAVE_PAIRS_PER_NAME
 from tests.expected import names as expected
 from tests.expected import values as v
 from tests.support import assert_rows, rows_of
@@ -134,6 +138,85 @@ def test_the_approximate_join_refuses_a_threshold_it_cannot_serve(spark):
         approx_similarity_join(names_table(spark, ["a"]), 60)
 
 
+def test_the_approximate_join_finds_the_same_pairs_in_a_larger_vocabulary(spark):
+    few, more = (set(misspellings(seed, 60, 6, lengths=(14, 30))) for seed in (6, 7))
+    small, large = (
+        rows_of(approx_similarity_join(names_table(spark, names), 85, hashes_per_band=9, bands=3))
+        for names in (few, few | more)
+    )
+    assert set(small) == {pair for pair in large if few.issuperset(pair[:2])}
+    assert 0 < len(small) < len(list(expected.similar_pairs(few, 85)))
+
+
+def test_the_approximate_join_takes_as_many_bands_as_its_shape_needs(spark):
+    found = approx_similarity_join(names_table(spark, ["abcdefgh", "abcdefgx"]), 85, 0.9, 8)
+    assert_rows(found, [("abcdefgh", "abcdefgx", 88)])
+
+
+def test_the_join_enumerates_fewer_than_all_pairs_of_the_shops_names(spark, shop):
+    names = index_names(names_table(spark, v.present(expected.products(shop))))
+    assert meet_by_length(names, None, 60, []).count() < names.rows * (names.rows - 1) / 2
+
+
+@pytest.fixture
+def scored_pairs(monkeypatch):
+    """A list that gets the number of pairs that each similarity join scores."""
+    counts, score = [], joins._scored
+
+    def count_and_score(pairs, threshold):
+        stored = store(pairs)
+        counts.append(stored.rows)
+        return score(stored.frame, threshold)
+
+    monkeypatch.setattr(joins, "_scored", count_and_score)
+    return counts
+
+
+def crowd_after(spark, unrelated, crowd=20_000):
+    """Rows of (place, name): unrelated names, and then a crowd in which all names are similar."""
+    rng = random.Random(0)
+    signs = [chr(0x4E00 + n) for n in range(5000)]
+    names = ["".join(rng.choices(signs, k=rng.randrange(7, 12))) for _ in range(unrelated)]
+    names += [f"notebook ultra slim silver edition {n:05}" for n in range(crowd)]
+    return spark.createDataFrame(list(enumerate(names)), "place bigint, name string"), names
+
+
+@pytest.mark.parametrize(("unrelated", "threshold"), [(0, 60), (20_000, 80)])
+def test_a_crowd_is_merged_without_pairing_its_members(spark, scored_pairs, unrelated, threshold):
+    rows, names = crowd_after(spark, unrelated)
+    result = canonical.fuzzy_canonicalize(rows, "name", "place", threshold)
+    assert_rows(result, [(place, names[min(place, unrelated)]) for place in range(len(names))])
+    assert sum(scored_pairs) < 30 * len(names)
+
+
+def test_a_crowd_is_one_component_without_pairing_its_members(spark, scored_pairs):
+    rows, names = crowd_after(spark, unrelated=100)
+    components = canonical.name_components(canonical.vocabulary(rows, "name", "place"), 60)
+    assert_rows(components.groupBy("component_names").count(), [(1, 100), (20_000, 20_000)])
+    assert sum(scored_pairs) < 30 * len(names)
+
+
+def test_a_crowd_repeats_its_first_line_without_pairing_its_members(spark, scored_pairs):
+    rows, names = crowd_after(spark, unrelated=100)
+    repeats = near_duplicates(rows, "place", [F.col("place") >= 0], F.col("name"), 60)
+    assert_rows(repeats.groupBy("duplicate_of").count(), [(100, 19_999)])
+    assert sum(scored_pairs) < 30 * len(names)
+
+
+def test_overlapping_crowds_keep_their_components_and_first_matches(spark, configure):
+    configure({WAVE_PAIRS_PER_NAME.name: 1})
+    names = list(dict.fromkeys(misspellings(8, 14, 25, letters="abcdefg", lengths=(6, 9))))
+    rows = spark.createDataFrame(list(enumerate(names)), "place bigint, name string")
+    export = {"purchase_export": [{"produto": name} for name in names]}
+    components = canonical.name_components(canonical.vocabulary(rows, "name", "place"), 60)
+    assert_rows(components, expected.similar_name_components(export))
+
+    firsts = (next(n for n, b in enumerate(names) if v.score(a, b) >= 70) for a in names)
+    repeats = near_duplicates(rows, "place", [F.col("place") >= 0], F.col("name"), 70)
+    wanted = [(place, first) for place, first in enumerate(firsts) if first < place]
+    assert_rows(repeats.select("place", "duplicate_of"), wanted)
+
+
 def test_the_last_seed_wins(spark):
     names = ["aaaaa"] * 3 + ["aaabb", None] + ["abbbb"] * 2
     assert merged(spark, names) == ["aaaaa"] * 3 + ["abbbb", None, "abbbb", "abbbb"]
