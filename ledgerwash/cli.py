@@ -8,12 +8,13 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 
 from ledgerwash.catalog import JOBS
+from ledgerwash.functions.dates import ISO_LAYOUT, date_layout
 from ledgerwash.operators.columns import InputError
 from ledgerwash.operators.report import change_report
 from ledgerwash.plans.cleaning import Profile
 from ledgerwash.plans.deliveries import validate_folder
 from ledgerwash.plans.sales import clean_csv_export, clean_parquet_export
-from ledgerwash.plans.snapshots import write_report
+from ledgerwash.plans.snapshots import compare_csv_exports, write_report
 from ledgerwash.purchases import PRODUCT_SIMILARITY, PURCHASE_ID
 from ledgerwash.session import build_session
 from ledgerwash.sources.csv_tables import write_csv
@@ -21,6 +22,7 @@ from ledgerwash.sources.tables import write_table
 from ledgerwash.streaming.drop_folder import ingest_folder
 from ledgerwash.streaming.runner import Pace
 
+_DATES_HELP = "the layouts of dates, most trusted first, such as y-m-d d/m/y"
 _INTERVAL_HELP = 'keep a stream running, with a batch this often, such as "1 minute"'
 
 
@@ -46,13 +48,19 @@ def _parser() -> argparse.ArgumentParser:
     clean.add_argument("--profile", choices=list(map(str, Profile)), default=Profile.CLASSIC)
     clean.add_argument("--threshold", type=int, default=PRODUCT_SIMILARITY, help="from 1 to 100")
     clean.add_argument("--keep", nargs="+", default=[], help="further CSV columns to pass through")
+    clean.add_argument("--keep-all", action="store_true", help="pass all CSV columns through")
+    clean.add_argument(
+        "--dates", nargs="+", type=date_layout, default=[ISO_LAYOUT], help=_DATES_HELP
+    )
     clean.set_defaults(command=_clean)
 
-    report = commands.add_parser("report", help="write the change report of two Parquet tables")
+    report = commands.add_parser("report", help="write the change report of two tables")
     report.add_argument("before")
     report.add_argument("after")
     report.add_argument("output_dir")
     report.add_argument("--key", default=PURCHASE_ID)
+    report.add_argument("--format", choices=["csv", "parquet"], default="parquet")
+    report.add_argument("--integer-key", action="store_true", help="read a CSV key as a number")
     report.set_defaults(command=_report)
 
     validate = commands.add_parser("validate", help="check a folder of CSV files before loading it")
@@ -78,16 +86,22 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _clean(arguments: argparse.Namespace) -> None:
-    options = (arguments.input, arguments.output_dir, arguments.profile, arguments.threshold)
+    places = (build_session(), arguments.input, arguments.output_dir)
+    rules = (arguments.profile, arguments.threshold, arguments.dates)
     if arguments.format == "csv":
-        clean_csv_export(build_session(), *options, extra_columns=arguments.keep)
+        clean_csv_export(*places, *rules, arguments.keep, arguments.keep_all)
     else:
-        clean_parquet_export(build_session(), *options)
+        clean_parquet_export(*places, *rules)
 
 
 def _report(arguments: argparse.Namespace) -> None:
-    before, after = map(build_session().read.parquet, (arguments.before, arguments.after))
-    write_report(change_report(before, after, arguments.key), f"{arguments.output_dir}/report")
+    spark, output_dir = build_session(), arguments.output_dir
+    paths = (arguments.before, arguments.after)
+    if arguments.format == "csv":
+        compare_csv_exports(spark, *paths, output_dir, arguments.key, arguments.integer_key)
+    else:
+        findings = change_report(*map(spark.read.parquet, paths), arguments.key)
+        write_report(findings, f"{output_dir}/report")
 
 
 def _validate(arguments: argparse.Namespace) -> None:

@@ -15,15 +15,20 @@ _DATE_PARTS = {"y": r"((?!0000)\d{4})", "m": r"(\d\d?)", "d": r"(\d\d?)"}
 _TIME_OF_DAY = r"(?:[01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d"
 
 
+def date_layout(layout: str) -> str:
+    """Return a layout for ``parse_date``, or raise ``ValueError`` if it isn't one."""
+    if any(layout.count(symbol) != 1 for symbol in _DATE_PARTS):
+        raise ValueError(f"A date layout needs y, m and d once each, not {layout!r}.")
+    return layout
+
+
 def parse_date(text: Column, layout: str = ISO_LAYOUT) -> Column:
     """Read a real Gregorian day, or give null.
 
     ``layout`` is the letters y (four digits), m and d (one or two digits each) with the
     separators between them, such as "d/m/y".
     """
-    parts = [symbol for symbol in layout if symbol in _DATE_PARTS]
-    if sorted(parts) != sorted(_DATE_PARTS):
-        raise ValueError(f"A date layout needs y, m and d once each, not {layout!r}.")
+    parts = [symbol for symbol in date_layout(layout) if symbol in _DATE_PARTS]
     pattern = "".join(_DATE_PARTS.get(symbol) or re.escape(symbol) for symbol in layout)
     matched = whole_match(text, pattern)
     if layout != ISO_LAYOUT:
@@ -32,6 +37,11 @@ def parse_date(text: Column, layout: str = ISO_LAYOUT) -> Column:
     return matched.try_cast("date")
 
 
+def first_date(text: Column, layouts: Sequence[str]) -> Column:
+    """Read a date by the first of the layouts that fits it, or give null."""
+    return F.coalesce(*(parse_date(text, layout) for layout in layouts))
+
+
 def date_readings(text: Column, layouts: Sequence[str]) -> Column:
     """Every way to read a date, as an array of (layout number from 1, day) in layout order."""
     readings = (

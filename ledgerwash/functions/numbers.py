@@ -69,6 +69,21 @@ def clamp_min(number: Column, lowest: float = 0.0) -> Column:
     return F.when(number < lowest, lowest).otherwise(number)
 
 
+def plain_decimal(number: Column) -> Column:
+    """Write a floating-point number with all its digits and no exponent: 1.5e7 is "15000000.0"."""
+    text = number.cast("string")
+    digits = F.regexp_replace(text, r"[-.]|0*E.*", "")
+    point = F.substring_index(text, "E", -1).cast("int") + 1
+    padded = F.concat(
+        F.repeat(F.lit("0"), 1 - point), digits, F.repeat(F.lit("0"), point + 1 - F.length(digits))
+    )
+    pointed = F.overlay(padded, F.lit("."), F.greatest(point, F.lit(1)) + 1, 0)
+    signed = F.concat(F.when(number < 0, "-").otherwise(""), pointed)
+    # Java writes an exponent outside this range.
+    has_exponent = (F.abs(finite(number)) >= 1e7) | ((F.abs(number) < 1e-3) & (number != 0))
+    return F.when(has_exponent, signed).otherwise(text)
+
+
 def _figures(text: Column) -> Column:
     return F.regexp_replace(text, "[^0-9,.]+", "")
 

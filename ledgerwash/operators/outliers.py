@@ -15,7 +15,7 @@ from ledgerwash.operators.columns import union_all
 from ledgerwash.operators.lookup import attach
 from ledgerwash.operators.quantiles import quartiles, value_counts
 from ledgerwash.operators.sketches import for_sketching
-from ledgerwash.scratch import store
+from ledgerwash.scratch import Stored, store
 from ledgerwash.settings import GROUP_ROWS
 
 FENCE_FACTOR = 1.5
@@ -51,16 +51,23 @@ def iqr_filter(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     return attach(rows, bounds, keys, "inner").where(~outside_fences(named(column)))
 
 
-def screen_prices(rows: DataFrame, keys: Sequence[str], column: str, fault: str) -> DataFrame:
+def price_statistics(rows: DataFrame, keys: Sequence[str], column: str) -> Stored:
+    """Each group's median, and its quartiles q1 and q3 once missing prices are filled with it."""
+    return store(quartiles(value_counts(rows, keys, column), keys, fill_nulls=True))
+
+
+def screen_prices(
+    rows: DataFrame, keys: Sequence[str], column: str, fault: str, statistics: Stored | None = None
+) -> DataFrame:
     """Fill missing prices with their group's median, judge them all, and round them to cents.
 
     No row is dropped. The added column ``fault`` is null for a sound row, else ``NO_GROUP`` (a
     null key), ``NO_PRICE`` (the group has no price) or ``OUTLIER``. Filled prices count towards
-    the quartiles.
+    the quartiles, unless ``price_statistics`` from other data are given.
     """
-    statistics = quartiles(value_counts(rows, keys, column), keys, fill_nulls=True)
+    statistics = statistics or price_statistics(rows, keys, column)
     helpers = ("_median", "_q1", "_q3")
-    lookup = statistics.select(*keys, "median", "q1", "q3").toDF(*keys, *helpers)
+    lookup = statistics.select(*keys, *(F.col(name[1:]).alias(name) for name in helpers))
     faults = [
         (NO_GROUP, ~all_present(keys)),
         (NO_PRICE, F.isnull("_median")),

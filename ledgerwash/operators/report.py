@@ -1,29 +1,43 @@
 """The change report: one small table that says how two snapshots differ."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwash.functions.columns import named
-from ledgerwash.operators.columns import has_columns, union_all
+from ledgerwash.operators.columns import has_columns, one_row_each, union_all
 from ledgerwash.operators.dependencies import dependency_violations
 from ledgerwash.operators.snapshots import (
-    key_diff,
-    null_delta,
-    row_counts,
+    changed_values,
+    counts_by_key,
+    one_sided_keys,
+    row_and_null_counts,
     shared_columns,
-    value_transitions,
 )
 from ledgerwash.overlap import concurrently
 from ledgerwash.scratch import checkpoint
 
-SECTIONS = ("rows", "keys", "removed_sample", "nulls", "status", "brands", "brand_sample")
+SECTIONS = (
+    "columns",
+    "rows",
+    "keys",
+    "removed_sample",
+    "nulls",
+    "status",
+    "brands",
+    "brand_sample",
+)
 
 REMOVED_KEYS_SHOWN = 10
 VIOLATIONS_SHOWN = 5
 
+# A written report also says when it was made.
+GENERATED_AT = "generated_at"
+
+_OWN_COLUMNS = ("section", "item", "detail", "expected", "n", GENERATED_AT)
+
 
 def change_report(
     before: DataFrame,
@@ -34,6 +48,7 @@ def change_report(
     product: str = "produto",
     brand: str = "marca",
     order: str = "line_id",
+    labels: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Compare any two tables. Returns section, item, detail, expected, ``key`` and n.
 
@@ -47,67 +62,82 @@ def change_report(
     brand_sample   The first of those rows by ``order``: item is the product and detail the brand.
     ============== ===============================================================================
 
-    A section whose columns are absent is left out. Fields that a section doesn't use are null.
+    A section whose columns are absent is left out. Fields that a section doesn't use are null. The
+    key may have any name; one that the report uses itself, such as n, comes back as key_n.
+    ``labels`` may give other names to report columns under.
     """
     shared = shared_columns(before, after)
-    builders = [partial(_count_sections, before, after)]
+    builders = [partial(_count_sections, before, after, labels or {})]
     if key in shared:
-        builders.append(partial(_key_sections, before, after, key))
-    if key in shared and status in shared:
-        builders.append(partial(_status_sections, before, after, key, status))
+        followed = status if status in shared else None
+        builders.append(partial(_key_sections, counts_by_key(before, after, key, followed)))
     if has_columns(after, product, brand):
-        builders.append(partial(_brand_sections, after, key, product, brand, order))
+        names = {"order": order, "key": key, "product": product, "brand": brand}
+        fields = (named(name).alias(role) for role, name in names.items() if name in after.columns)
+        builders.append(partial(_brand_sections, after.select(*fields)))
 
     steps = (partial(_computed, builder) for builder in builders)
     report = union_all(concurrently(before.sparkSession, *steps))
     key_type = {**dict(before.dtypes), **dict(after.dtypes)}.get(key, "string")
-    types = {"item": "string", "detail": "string", "expected": "string", key: key_type}
+    types = {"item": "string", "detail": "string", "expected": "string", "key": key_type}
     unused = {c: F.lit(None).cast(kind) for c, kind in types.items() if c not in report.columns}
-    return report.withColumns(unused).select("section", *types, "n")
+    complete = report.withColumns(unused).select("section", *types, "n")
+    return complete.withColumnRenamed("key", f"key_{key}" if key.lower() in _OWN_COLUMNS else key)
+
+
+def with_column_changes(report: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Add the section columns: item is a column on one side only, detail "removed" or "added"."""
+    sections = [report]
+    for change, has, lacks in (("removed", before, after), ("added", after, before)):
+        if names := [name for name in has.columns if name not in lacks.columns]:
+            items = one_row_each(report.sparkSession, "item", names)
+            sections.append(_section("columns", items, item="item", detail=F.lit(change)))
+    return union_all(sections)
 
 
 def in_reading_order(report: DataFrame) -> DataFrame:
     """Sort a report by section, with the largest counts first."""
     place = F.array_position(F.lit(list(SECTIONS)), F.col("section"))
-    return report.orderBy(place, F.desc("n"), *report.columns[1:])
+    return report.orderBy(place, F.desc("n"), *map(named, report.columns[1:]))
 
 
 def _computed(build_sections: Callable[[], Iterator[DataFrame]]) -> DataFrame:
     return checkpoint(union_all(build_sections()))
 
 
-def _count_sections(before: DataFrame, after: DataFrame) -> Iterator[DataFrame]:
-    counts = row_counts(before, after).toDF("before", "after").unpivot([], None, "item", "n")
-    yield _section("rows", counts, item="item", n="n")
-    if shared_columns(before, after):
-        yield _section("nulls", null_delta(before, after), item="column_name", n="nulls_removed")
-
-
-def _status_sections(
-    before: DataFrame, after: DataFrame, key: str, status: str
+def _count_sections(
+    before: DataFrame, after: DataFrame, labels: Mapping[str, str]
 ) -> Iterator[DataFrame]:
-    moves = value_transitions(before, after, key, status)
-    yield _section("status", moves, item=_text("old"), detail=_text("new"), n="n")
+    def line(section: str, item: Column, n: Column) -> Column:
+        return F.struct(F.lit(section).alias("section"), item.alias("item"), n.alias("n"))
 
+    names = F.lit([labels.get(name, name) for name in shared_columns(before, after)])
+    rows = F.array(*(line("rows", F.lit(s), F.col(f"rows_{s}")) for s in ("before", "after")))
+    nulls = F.zip_with(names.cast("array<string>"), "nulls_removed", partial(line, "nulls"))
+    lines = row_and_null_counts(before, after).select(F.inline(F.concat(rows, nulls)))
+    yield lines.where("section = 'rows' OR n != 0")
 
-def _key_sections(before: DataFrame, after: DataFrame, key: str) -> Iterator[DataFrame]:
-    changes = checkpoint(key_diff(before, after, key))
+
+def _key_sections(counts: DataFrame) -> Iterator[DataFrame]:
+    counts = checkpoint(counts)
+    changes = one_sided_keys(counts)
     kinds = (F.count_if(F.col("change") == kind).alias(kind) for kind in ("added", "removed"))
     yield _section("keys", changes.agg(*kinds).unpivot([], None, "item", "n"), item="item", n="n")
-    smallest = changes.where("change = 'removed'").orderBy(key).limit(REMOVED_KEYS_SHOWN)
-    yield _section("removed_sample", smallest, **{key: key})
+    smallest = changes.where("change = 'removed'").orderBy("key").limit(REMOVED_KEYS_SHOWN)
+    yield _section("removed_sample", smallest, key="key")
+    if "value" in counts.columns:
+        moves = changed_values(counts)
+        yield _section("status", moves, item=_text("old"), detail=_text("new"), n="n")
 
 
-def _brand_sections(
-    rows: DataFrame, key: str, product: str, brand: str, order: str
-) -> Iterator[DataFrame]:
-    columns = [name for name in dict.fromkeys([order, key, product, brand]) if name in rows.columns]
-    violations = dependency_violations(rows.select(*columns), product, brand)
+def _brand_sections(rows: DataFrame) -> Iterator[DataFrame]:
+    violations = dependency_violations(rows, "product", "brand")
     yield _section("brands", violations.groupBy().count(), item=F.lit("violations"), n="count")
-    fields = {"item": _text(product), "detail": _text(brand), "expected": _text("expected")}
-    if key in columns:
-        fields[key] = named(key)
-    yield _section("brand_sample", violations.orderBy(*columns).limit(VIOLATIONS_SHOWN), **fields)
+    fields = {"item": _text("product"), "detail": _text("brand"), "expected": _text("expected")}
+    if "key" in rows.columns:
+        fields["key"] = "key"
+    first = violations.orderBy(*map(named, rows.columns)).limit(VIOLATIONS_SHOWN)
+    yield _section("brand_sample", first, **fields)
 
 
 def _section(title: str, rows: DataFrame, /, **fields: Column | str) -> DataFrame:

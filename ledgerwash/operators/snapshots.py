@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwash.functions.columns import all_present, first_label, named, quoted
+from ledgerwash.operators.columns import union_all
 
 WHOLE_ROW = "*"
 
@@ -22,13 +23,43 @@ def row_counts(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def key_diff(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     """List the non-null keys found on one side only: ``key``, change and their number of lines."""
+    return one_sided_keys(counts_by_key(before, after, key)).toDF(key, "change", "lines")
+
+
+def counts_by_key(
+    before: DataFrame, after: DataFrame, key: str, column: str | None = None
+) -> DataFrame:
+    """Count the rows of each non-null key, and value of ``column``: key, [value,] old and new."""
+    names = {"key": key, "value": column} if column else {"key": key}
+    sides = (rows.select(*map(quoted, names.values())).toDF(*names) for rows in (before, after))
+    stacked = _stacked(*sides, list(names)).where(all_present(["key"]))
+    return stacked.groupBy(*names).agg(*_side_counts("old", "new"))
+
+
+def one_sided_keys(counts: DataFrame) -> DataFrame:
+    """From ``counts_by_key``, the keys that only one side has: key, change and lines."""
     return (
-        _stacked(before, after, [key])
-        .where(all_present([key]))
-        .groupBy(key)
-        .agg(*_side_counts("_old", "_new"))
-        .where("_old = 0 OR _new = 0")
-        .selectExpr(key, "IF(_old = 0, 'added', 'removed') AS change", "_old + _new AS lines")
+        counts.groupBy("key")
+        .agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+        .where("old = 0 OR new = 0")
+        .selectExpr("key", "IF(old = 0, 'added', 'removed') AS change", "old + new AS lines")
+    )
+
+
+def row_and_null_counts(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row: rows_before, rows_after, and nulls_removed for each of the ``shared_columns``."""
+    columns = shared_columns(before, after)
+
+    def counted(rows: DataFrame, side: str) -> DataFrame:
+        nulls = F.array(*(F.count_if(named(name).isNull()) for name in columns))
+        counts = F.struct(F.count("*").alias("rows"), nulls.cast("array<bigint>").alias("nulls"))
+        return rows.agg(counts.alias(side))
+
+    both = union_all([counted(before, "old"), counted(after, "new")])
+    return both.agg(F.max("old").alias("old"), F.max("new").alias("new")).select(
+        F.col("old.rows").alias("rows_before"),
+        F.col("new.rows").alias("rows_after"),
+        F.zip_with("old.nulls", "new.nulls", lambda old, new: old - new).alias("nulls_removed"),
     )
 
 
@@ -67,17 +98,17 @@ def value_transitions(before: DataFrame, after: DataFrame, key: str, column: str
     Each side is counted by key and value first, and the counts are multiplied, so the row pairs
     of a large key are never formed. Nulls take no part.
     """
+    return changed_values(counts_by_key(before, after, key, column))
 
-    def counted(rows: DataFrame, value: str) -> DataFrame:
-        return (
-            rows.where(all_present([key, column]))
-            .groupBy(key, named(column).alias(value))
-            .agg(F.count("*").alias(f"{value}_rows"))
-        )
 
+def changed_values(counts: DataFrame) -> DataFrame:
+    """The ``value_transitions`` that follow from ``counts_by_key``."""
+    old, new = (
+        counts.where(f"{side} > 0").selectExpr("key", f"value AS {side}", f"{side} AS {side}_rows")
+        for side in ("old", "new")
+    )
     return (
-        counted(before, "old")
-        .join(counted(after, "new"), key)
+        old.join(new, "key")
         .where(F.col("old") != F.col("new"))
         .groupBy("old", "new")
         .agg(F.sum(F.col("old_rows") * F.col("new_rows")).alias("n"))

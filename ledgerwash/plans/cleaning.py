@@ -14,7 +14,7 @@ In both, repeated lines and lines that a later step drops still count in earlier
 the order of the steps is part of the result, and no filter may be moved ahead of them.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerwash import purchases
 from ledgerwash.functions.columns import all_present, first_label
+from ledgerwash.functions.dates import ISO_LAYOUT
 from ledgerwash.functions.numbers import clamp_min, line_total, parse_money_signed, round_money
 from ledgerwash.functions.text import title_case
 from ledgerwash.operators import outliers
@@ -30,8 +31,8 @@ from ledgerwash.operators.canonical import canonical_names, replace_names, vocab
 from ledgerwash.operators.columns import apply_to, require_columns, union_all
 from ledgerwash.operators.dependencies import repair_dependency
 from ledgerwash.operators.duplicates import drop_duplicates, later_copies
-from ledgerwash.operators.missing import fill_defaults, impute_mean_median
-from ledgerwash.operators.modes import fill_with_mode, overwrite_with_mode
+from ledgerwash.operators.missing import fill_defaults, impute_mean_median, mean_median_fills
+from ledgerwash.operators.modes import fill_with_mode, group_mode, overwrite_with_mode, with_mode
 from ledgerwash.overlap import concurrently
 from ledgerwash.plans.standardize import product_name, standardize
 from ledgerwash.purchases import PRICE_GROUP, PRODUCT_SIMILARITY, PURCHASE_ID
@@ -43,6 +44,8 @@ _PRICE_REASONS = {
     "price_outlier": outliers.OUTLIER,
 }
 
+_LEARNED_FROM = (PURCHASE_ID, "produto", "marca", "valor", "quantidade", "frete", "vendedor")
+
 
 class Profile(StrEnum):
     """Which rules to clean by."""
@@ -77,44 +80,99 @@ class Cleaning:
         return union_all([self.rejected, repeats.withColumn("reason", F.lit("duplicate"))])
 
 
+@dataclass(frozen=True)
+class Lessons:
+    """What the classic cleaning learns from an export, and can apply to other lines.
+
+    ``names`` maps each product name to its canonical one, in title case. ``prices`` has the median
+    and quartiles of each product and brand, ``fills`` the value for missing fees, and ``brands``
+    each product's most frequent brand as mode.
+    """
+
+    names: Stored
+    prices: Stored
+    fills: Mapping[str, float]
+    brands: Stored
+
+
 def clean(
     raw: DataFrame,
     profile: Profile | str = Profile.CLASSIC,
     order: str = "line_id",
     threshold: int = PRODUCT_SIMILARITY,
+    date_layouts: Sequence[str] = (ISO_LAYOUT,),
 ) -> Cleaning:
     """Clean raw purchase lines. ``order`` is a unique column that gives their order in the file.
 
-    Steps for absent optional columns are skipped, and unknown columns pass through, trimmed.
+    Steps for absent optional columns are skipped, and unknown columns pass through, trimmed. A date
+    is read by the first of the ``date_layouts`` that fits it.
     Raises ``InputError`` if a required column is absent.
     """
     require_columns(raw, [order, *purchases.REQUIRED_COLUMNS])
-    steps = {Profile.CLASSIC: _classic, Profile.CORRECTED: _corrected}[Profile(profile)]
-    kept, rejected = steps(raw, order, threshold)
+    if Profile(profile) is Profile.CLASSIC:
+        kept, rejected, _ = _classic(raw, order, threshold, date_layouts)
+    else:
+        kept, rejected = _corrected(raw, order, threshold, date_layouts)
     reasons = union_all(part.select(order, "_reason") for part in rejected)
     return Cleaning(kept, reasons.withColumnRenamed("_reason", "reason"), order)
 
 
+def learn(raw: DataFrame, order: str = "line_id", threshold: int = PRODUCT_SIMILARITY) -> Lessons:
+    """The names and statistics that the classic cleaning finds in raw purchase lines."""
+    require_columns(raw, [order, *purchases.REQUIRED_COLUMNS])
+    return _classic(raw.select(order, *_LEARNED_FROM), order, threshold, (ISO_LAYOUT,))[2]
+
+
+def apply_lessons(lines: DataFrame, lessons: Lessons) -> DataFrame:
+    """Take standardised lines with canonical products through the classic rules, each by itself.
+
+    Sellers and repeats, which depend on other lines, are left as they are, and nothing is dropped:
+    the added column is_usable tells whether a line may stay. A product and brand without a history
+    of prices has no fences, and a product without an expected brand keeps its own.
+    """
+    screened = outliers.screen_prices(lines, PRICE_GROUP, "valor", "_fault", lessons.prices)
+    lines = _classic_amounts(screened, lessons.fills)
+    is_plausible = F.isnull("_fault") | (F.col("_fault") == outliers.NO_PRICE)
+    is_usable = is_plausible & all_present(purchases.REQUIRED_AMOUNTS)
+    return _classic_finish(lines.withColumn("is_usable", is_usable).drop("_fault"), lessons.brands)
+
+
 def with_total(lines: DataFrame) -> DataFrame:
     """Overwrite the total with price times quantity plus fee."""
     return lines.withColumn("total", line_total(*map(F.col, ("valor", "quantidade", "frete"))))
 
 
-def _classic(raw: DataFrame, order: str, threshold: int) -> tuple[DataFrame, list[DataFrame]]:
+def _classic(
+    raw: DataFrame, order: str, threshold: int, date_layouts: Sequence[str]
+) -> tuple[DataFrame, list[DataFrame], Lessons]:
     # Product names are merged in their original case, and only the winners are title-cased.
-    lines = standardize(raw, produto=product_name)
-    lines = _settle_names(lines, order, threshold, overwrite_with_mode, recase=True)
-    lines, badly_priced = _screen_prices(lines, keep_ungrouped=False)
-    lines = with_total(impute_mean_median(lines, ["frete"]))
-    lines, incomplete = _require_seller_and_amounts(apply_to(lines, round_money, ["frete"]))
+    lines = standardize(raw, date_layouts=date_layouts, produto=product_name)
+    lines, names = _settle_names(lines, order, threshold, overwrite_with_mode, recase=True)
+    prices = outliers.price_statistics(lines, PRICE_GROUP, "valor")
+    lines, badly_priced = _screen_prices(lines, keep_ungrouped=False, statistics=prices)
+    fills = mean_median_fills(lines, ["frete"])
+    lines, incomplete = _require_seller_and_amounts(_classic_amounts(lines, fills))
+    brands = store(group_mode(lines, ["produto"], "marca").select("produto", "mode"))
+    lessons = Lessons(names, prices, fills, brands)
+    return _classic_finish(lines, brands), [badly_priced, incomplete], lessons
+
+
+def _classic_amounts(lines: DataFrame, fills: Mapping[str, float]) -> DataFrame:
+    return apply_to(with_total(fill_defaults(lines, fills)), round_money, ["frete"])
+
+
+def _classic_finish(lines: DataFrame, brands: Stored) -> DataFrame:
     lines = fill_defaults(lines, dict.fromkeys(purchases.NEVER_NULL_TEXT, purchases.NULL_TEXT))
     lines = apply_to(lines, clamp_min, ["valor", "quantidade", "frete"])
-    return repair_dependency(lines, "produto", "marca"), [badly_priced, incomplete]
+    branded = with_mode(lines, brands, ["produto"])
+    return branded.withColumn("marca", F.coalesce("_mode", "marca")).drop("_mode")
 
 
-def _corrected(raw: DataFrame, order: str, threshold: int) -> tuple[DataFrame, list[DataFrame]]:
-    lines = standardize(raw, parse_money_signed)
-    lines = _settle_names(lines, order, threshold, fill_with_mode, recase=False)
+def _corrected(
+    raw: DataFrame, order: str, threshold: int, date_layouts: Sequence[str]
+) -> tuple[DataFrame, list[DataFrame]]:
+    lines = standardize(raw, parse_money_signed, date_layouts)
+    lines, _ = _settle_names(lines, order, threshold, fill_with_mode, recase=False)
     lines = repair_dependency(lines, "produto", "marca")
     lines, badly_priced = _screen_prices(lines, keep_ungrouped=True)
     lines = impute_mean_median(fill_with_mode(lines, ["cidade"], "frete"), ["valor", "frete"])
@@ -128,10 +186,10 @@ def _settle_names(
     lines: DataFrame,
     order: str,
     threshold: int,
-    settle_seller: Callable[[DataFrame, list[str], str], DataFrame],
+    settle_seller: Callable[[DataFrame, list[str], str, str], DataFrame],
     recase: bool,
-) -> DataFrame:
-    """Merge product names and settle sellers, neither of which depends on the other.
+) -> tuple[DataFrame, Stored]:
+    """Merge product names and settle sellers, and return the lines with the mapping of names.
 
     The text work ends here in a staged table, of which each later statistic reads a few columns.
     """
@@ -141,19 +199,22 @@ def _settle_names(
         return store(apply_to(mapping, title_case, ["canonical"]) if recase else mapping)
 
     def stage_with_sellers() -> DataFrame:
-        return stage(settle_seller(lines, [PURCHASE_ID], "vendedor"))
+        return stage(settle_seller(lines, [PURCHASE_ID], "vendedor", order))
 
     products, staged = concurrently(lines.sparkSession, merge_products, stage_with_sellers)
-    return replace_names(staged, "produto", products)
+    return replace_names(staged, "produto", products), products
 
 
-def _screen_prices(lines: DataFrame, keep_ungrouped: bool) -> tuple[DataFrame, DataFrame]:
+def _screen_prices(
+    lines: DataFrame, keep_ungrouped: bool, statistics: Stored | None = None
+) -> tuple[DataFrame, DataFrame]:
     faults = [
         (reason, F.col("_fault") == fault)
         for reason, fault in _PRICE_REASONS.items()
         if not (keep_ungrouped and fault == outliers.NO_GROUP)
     ]
-    kept, rejected = _split(outliers.screen_prices(lines, PRICE_GROUP, "valor", "_fault"), faults)
+    screened = outliers.screen_prices(lines, PRICE_GROUP, "valor", "_fault", statistics)
+    kept, rejected = _split(screened, faults)
     return kept.drop("_fault"), rejected
 
 

@@ -4,25 +4,50 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwash.operators.columns import upper_headers
+from ledgerwash.operators.columns import InputError, upper_headers
+from ledgerwash.overlap import concurrently
 from ledgerwash.purchases import COLUMNS, REQUIRED_COLUMNS
-from ledgerwash.scratch import output_folder
+from ledgerwash.scratch import output_folder, stage
 from ledgerwash.sources.csv_delivery import Delivery, parse_delivery, read_delivery
+from ledgerwash.sources.csv_records import mark_headers
 from ledgerwash.sources.csv_tables import read_csv, write_csv
 from ledgerwash.sources.tables import CSV_RECORDS, REEXPORT, read_table, spread
 
 
 def receive(
-    spark: SparkSession, input_path: str, output_dir: str, extra_columns: Sequence[str] = ()
+    spark: SparkSession,
+    input_path: str,
+    output_dir: str,
+    extra_columns: Sequence[str] = (),
+    keep_unknown: bool = False,
 ) -> Delivery:
     """Read delivered purchase files, and list what can't be used under ``output_dir``."""
-    delivery = read_delivery(spark, input_path, [*COLUMNS, *extra_columns], REQUIRED_COLUMNS)
-    delivery = delivery.staged()
-    write_csv(delivery.refused_files(), f"{output_dir}/refused_files")
-    write_csv(delivery.malformed_records(), f"{output_dir}/malformed_records")
+    columns = [*COLUMNS, *extra_columns]
+    delivery = read_delivery(
+        spark, input_path, columns, REQUIRED_COLUMNS, keep_unknown=keep_unknown
+    )
+    set_aside(delivery, output_dir)
     return delivery
 
 
+def receive_table(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
+    """Read any CSV file or folder with all the columns of its headers, under lower-case names."""
+    delivery = read_delivery(spark, input_path, (), (), keep_unknown=True, ignore_case=True)
+    if not delivery.extras:
+        raise InputError(f"{input_path} holds no *.csv file with a header.")
+    set_aside(delivery, output_dir)
+    return stage(delivery.rows().select(*delivery.extras)).toDF(*delivery.extras.values())
+
+
+def set_aside(delivery: Delivery, output_dir: str) -> None:
+    """List a delivery's refused files and malformed records under ``output_dir``."""
+    concurrently(
+        delivery.files.sparkSession,
+        lambda: write_csv(delivery.refused_files(), f"{output_dir}/refused_files"),
+        lambda: write_csv(delivery.malformed_records(), f"{output_dir}/malformed_records"),
+    )
+
+
 def scan_folder(spark: SparkSession, input_path: str, output_dir: str | None = None) -> DataFrame:
     """Read a folder of purchase files into one table of text, with each row's file name."""
     delivery = receive(spark, input_path, output_folder(spark, output_dir))
@@ -37,7 +62,7 @@ def validate_folder(spark: SparkSession, input_path: str) -> DataFrame:
 def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the name, required columns and records of each file in the table of records."""
     records = spread(read_table(spark, data_dir, CSV_RECORDS), "record_id")
-    return parse_delivery(records, COLUMNS, REQUIRED_COLUMNS).validation()
+    return parse_delivery(mark_headers(records), COLUMNS, REQUIRED_COLUMNS).validation()
 
 
 def csv_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

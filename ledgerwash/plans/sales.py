@@ -7,12 +7,13 @@ An output folder gets these subfolders of CSV files, each replaced by a rerun:
 * ``refused_files`` and ``malformed_records``: what was set aside, if the input was CSV.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwash.functions.dates import ISO_LAYOUT
 from ledgerwash.functions.numbers import to_integer
 from ledgerwash.operators.columns import InputError, upper_headers
 from ledgerwash.operators.report import change_report
@@ -29,10 +30,19 @@ from ledgerwash.sources.tables import EXPORT, REEXPORT, spread, table_path
 
 @dataclass(frozen=True)
 class Delivered:
-    """What a run of the cleaning job wrote."""
+    """What a run of the cleaning job wrote.
+
+    ``extras`` gives the header names of the columns of ``clean`` that the job didn't know.
+    """
 
     clean: DataFrame
     report: DataFrame
+    extras: Mapping[str, str]
+
+    def with_extras_listed(self) -> DataFrame:
+        """The clean rows in a fixed schema: one column lists the extra values as "a=1|b=2"."""
+        values = (F.concat(F.lit(f"{name}="), column) for column, name in self.extras.items())
+        return self.clean.withColumn("extras", F.concat_ws("|", *values)).drop(*self.extras)
 
 
 def clean_parquet_export(
@@ -41,6 +51,7 @@ def clean_parquet_export(
     output_dir: str,
     profile: Profile | str = Profile.CLASSIC,
     threshold: int = PRODUCT_SIMILARITY,
+    date_layouts: Sequence[str] = (ISO_LAYOUT,),
 ) -> Delivered:
     """Clean a Parquet export whose unique column line_id gives the order of its lines.
 
@@ -48,7 +59,8 @@ def clean_parquet_export(
     """
     raw = spark.read.parquet(input_path)
     lines = spread(raw, "line_id") if "line_id" in raw.columns else raw
-    return _deliver(raw, clean(lines, profile, "line_id", threshold).clean_rows(), output_dir)
+    cleaning = clean(lines, profile, "line_id", threshold, date_layouts)
+    return _deliver(raw, cleaning.clean_rows(), output_dir, extras={})
 
 
 def clean_csv_export(
@@ -57,14 +69,17 @@ def clean_csv_export(
     output_dir: str,
     profile: Profile | str = Profile.CLASSIC,
     threshold: int = PRODUCT_SIMILARITY,
+    date_layouts: Sequence[str] = (ISO_LAYOUT,),
     extra_columns: Sequence[str] = (),
+    keep_unknown: bool = False,
 ) -> Delivered:
     """Clean a CSV file, or a folder of them as one export in the order of their names.
 
     In a folder, unusable files are only listed; a single unusable file is an error. Columns beyond
-    the usual ones are ignored unless they are among ``extra_columns``.
+    the usual ones are ignored unless they are among ``extra_columns``, or ``keep_unknown`` is set.
+    Columns that are kept are trimmed, and lines that differ in them are not repeats.
     """
-    delivery = receive(spark, input_path, output_dir, extra_columns)
+    delivery = receive(spark, input_path, output_dir, extra_columns, keep_unknown).staged()
     if is_file(spark, input_path) and (refusal := delivery.refused_files().first()):
         missing = refusal.missing_columns
         fault = f"lacks required columns: {missing}" if missing else "is not named *.csv"
@@ -75,7 +90,8 @@ def clean_csv_export(
         .withColumn("_place", F.struct("file_name", "record_id"))
         .drop("file_name", "record_id")
     )
-    return _deliver(raw, clean(raw, profile, "_place", threshold).clean_rows(), output_dir)
+    cleaning = clean(raw, profile, "_place", threshold, date_layouts)
+    return _deliver(raw, cleaning.clean_rows(), output_dir, delivery.extras)
 
 
 def clean_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -111,11 +127,18 @@ def _run(
     return clean_parquet_export(spark, table_path(data_dir, table), output_dir, profile)
 
 
-def _deliver(raw: DataFrame, cleaned: DataFrame, output_dir: str) -> Delivered:
+def _deliver(
+    raw: DataFrame, cleaned: DataFrame, output_dir: str, extras: Mapping[str, str]
+) -> Delivered:
     cleaned = stage(cleaned)
-    _, report = concurrently(
-        raw.sparkSession,
-        lambda: write_csv(upper_headers(cleaned), f"{output_dir}/clean"),
-        lambda: write_report(change_report(raw, cleaned, PURCHASE_ID), f"{output_dir}/report"),
-    )
-    return Delivered(cleaned, report)
+
+    def write_rows() -> None:
+        named = cleaned.toDF(*(extras.get(name, name) for name in cleaned.columns))
+        write_csv(upper_headers(named), f"{output_dir}/clean")
+
+    def report_changes() -> DataFrame:
+        findings = change_report(raw, cleaned, PURCHASE_ID, labels=extras)
+        return write_report(findings, f"{output_dir}/report")
+
+    _, report = concurrently(raw.sparkSession, write_rows, report_changes)
+    return Delivered(cleaned, report, extras)

@@ -1,10 +1,16 @@
 """What changed between the purchase export and the later export of the same ledger."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwash.functions.numbers import to_integer
 from ledgerwash.operators import report, snapshots
+from ledgerwash.operators.columns import apply_to
 from ledgerwash.operators.sampling import first_rows
+from ledgerwash.overlap import concurrently
+from ledgerwash.plans.deliveries import receive_table
 from ledgerwash.purchases import PURCHASE_ID
 from ledgerwash.scratch import output_folder
 from ledgerwash.sources.csv_tables import write_csv
@@ -13,11 +19,38 @@ from ledgerwash.sources.tables import read_snapshots
 
 def write_report(findings: DataFrame, folder: str) -> DataFrame:
     """Write a change report as CSV, with the time it was made, and return it."""
-    stamped = report.in_reading_order(findings).withColumn("generated_at", F.current_timestamp())
+    now = F.current_timestamp()
+    stamped = report.in_reading_order(findings).withColumn(report.GENERATED_AT, now)
     write_csv(stamped, folder)
     return findings
 
 
+def compare_csv_exports(
+    spark: SparkSession,
+    before_path: str,
+    after_path: str,
+    output_dir: str,
+    key: str,
+    integer_key: bool = False,
+) -> DataFrame:
+    """Write and return the change report of two CSV files or folders, whatever their columns.
+
+    Names match whatever their case, and are reported in lower case. Values are compared as text,
+    and so is the key unless it is declared an integer. What can't be read is set aside under
+    ``before`` and ``after`` in the output folder.
+    """
+    key = key.lower()
+
+    def read(side: str, path: str) -> DataFrame:
+        table = receive_table(spark, path, f"{output_dir}/{side}")
+        return apply_to(table, to_integer, [key] if integer_key else [])
+
+    steps = (partial(read, "before", before_path), partial(read, "after", after_path))
+    before, after = concurrently(spark, *steps)
+    findings = report.change_report(before, after, key, order=key)
+    return write_report(report.with_column_changes(findings, before, after), f"{output_dir}/report")
+
+
 def change_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report on rows, purchases, nulls, status changes and brand conflicts, with samples."""
     findings = report.change_report(*read_snapshots(spark, data_dir), PURCHASE_ID)

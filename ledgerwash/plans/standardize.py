@@ -1,5 +1,8 @@
 """Row-by-row standardisation of the raw export. A line's result depends on that line alone."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,18 +39,22 @@ def with_amounts(raw: DataFrame, parse_price: ColumnRule = numbers.parse_money)
 
 
 def standardize(
-    raw: DataFrame, parse_price: ColumnRule = numbers.parse_money, **own_rules: ColumnRule
+    raw: DataFrame,
+    parse_price: ColumnRule = numbers.parse_money,
+    date_layouts: Sequence[str] = (dates.ISO_LAYOUT,),
+    **own_rules: ColumnRule,
 ) -> DataFrame:
     """Trim, recase and type raw purchase lines. Nothing is dropped, imputed or recomputed.
 
     Absent columns are skipped and unknown text columns are only trimmed. The date and the time
-    are typed only if the table has both. ``own_rules`` replace the rules of text columns.
+    are typed only if the table has both; the first of the ``date_layouts`` that fits a date reads
+    it. ``own_rules`` replace the rules of text columns.
     """
     # The parsers and title_case do their own trimming.
     rules: dict[str, ColumnRule] = dict.fromkeys(purchases.TITLE_CASED, text.title_case)
     rules["cep"] = lambda code: postal.format_postal_code(code.cast("string"))
     if has_columns(raw, "data", "hora"):
-        rules |= {"data": dates.parse_date, "hora": dates.parse_time}
+        rules |= {"data": partial(dates.first_date, layouts=date_layouts), "hora": dates.parse_time}
     rules |= own_rules
 
     lines = with_amounts(raw, parse_price)

@@ -5,17 +5,19 @@ silence. A delivery instead matches fields by header name, refuses unusable file
 for every record. Everything stays text, so leading zeros survive.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwash.functions.columns import first_label, quoted
+from ledgerwash.operators.columns import InputError
 from ledgerwash.operators.lookup import attach
 from ledgerwash.scratch import stage, store
-from ledgerwash.sources.csv_records import EXTENSION, assemble_records, text_lines
-from ledgerwash.sources.csv_syntax import null_if_token, split_fields
+from ledgerwash.sources.csv_files import EXTENSION, DeliveredFiles
+from ledgerwash.sources.csv_records import assemble_records
+from ledgerwash.sources.csv_syntax import field_count, null_if_token, split_fields
 
 # Verdicts on a file.
 OK, BAD_NAME, BAD_HEADER = "ok", "bad_name", "bad_header"
@@ -24,6 +26,8 @@ OK, BAD_NAME, BAD_HEADER = "ok", "bad_name", "bad_header"
 COMPLETE, SHORT, MALFORMED, UNREAD = "complete", "short", "malformed", "unread"
 
 _LEADING_BYTE_ORDER_MARK = "\\A\ufeff"
+# No table is wider than this, so more distinct header names mean that the files aren't tables.
+_MOST_COLUMNS = 10_000
 
 
 @dataclass(frozen=True)
@@ -31,15 +35,18 @@ class Delivery:
     """The outcome of parsing a set of files.
 
     ``files`` has file_name, verdict and missing_columns. ``records`` has file_name, record_id,
-    state, raw_text (for malformed records only) and the wanted ``columns``.
+    part_of, state, raw_text (for malformed records only) and the ``columns``. A header may hold any
+    text, so columns that weren't asked for by name get names of our own, which ``extras`` maps to
+    theirs, in the order of theirs.
     """
 
     columns: Sequence[str]
+    extras: Mapping[str, str]
     files: DataFrame
     records: DataFrame
 
     def staged(self) -> "Delivery":
-        """Parse now, once, for a job that reads more than one of the tables below."""
+        """Parse now, once, for a job that reads the rows several times."""
         return replace(self, records=stage(self.records))
 
     def rows(self) -> DataFrame:
@@ -48,9 +55,12 @@ class Delivery:
         return readable.select("file_name", "record_id", *map(quoted, self.columns))
 
     def malformed_records(self) -> DataFrame:
-        """Records with a badly closed quote or too many fields: file_name, record_id, raw_text."""
+        """Records with a badly closed quote or too many fields: file_name, record_id, raw_text.
+
+        The lines that a broken record runs on for are listed too, with its record_id as part_of.
+        """
         broken = self.records.where(F.col("state") == MALFORMED)
-        return broken.select("file_name", "record_id", "raw_text")
+        return broken.select("file_name", "record_id", "raw_text", "part_of")
 
     def refused_files(self) -> DataFrame:
         """Files with a wrong name, and files without the required columns, which are listed."""
@@ -59,7 +69,8 @@ class Delivery:
 
     def validation(self) -> DataFrame:
         """Each file's verdict and number of records, with malformed and short ones if accepted."""
-        counts = self.records.groupBy("file_name").agg(
+        records = self.records.where(F.isnull("part_of"))
+        counts = records.groupBy("file_name").agg(
             F.count("*").alias("records"),
             F.count_if(F.col("state") == MALFORMED).alias("malformed_records"),
             F.count_if(F.col("state") == SHORT).alias("short_records"),
@@ -72,67 +83,86 @@ class Delivery:
 
 
 def read_delivery(
-    spark: SparkSession, path: str, columns: Sequence[str], required: Sequence[str]
+    spark: SparkSession, path: str, columns: Sequence[str], required: Sequence[str], **options: bool
 ) -> Delivery:
-    """Read the UTF-8 CSV files at a file, folder or glob pattern."""
-    return parse_delivery(assemble_records(text_lines(spark, path)), columns, required)
-
-
-def parse_delivery(records: DataFrame, columns: Sequence[str], required: Sequence[str]) -> Delivery:
-    """Parse a table of (file_name, record_id, raw_text).
+    """Read the UTF-8 CSV files at a file, folder or glob pattern; see ``parse_delivery``."""
+    records = assemble_records(DeliveredFiles(spark, path).lines())
+    return parse_delivery(records, columns, required, **options)
+
+
+def parse_delivery(
+    records: DataFrame,
+    columns: Sequence[str],
+    required: Sequence[str],
+    *,
+    keep_unknown: bool = False,
+    ignore_case: bool = False,
+) -> Delivery:
+    """Parse a table of records, as ``assemble_records`` gives them.
 
-    Empty records are skipped, and a file's first record is its header. Columns that a file lacks,
-    missing trailing fields and null tokens are null. Unknown columns are ignored.
+    Empty records are skipped. Absent columns, missing trailing fields and null tokens are
+    null. Other columns are ignored, unless ``keep_unknown`` makes them the delivery's extras. With
+    ``ignore_case``, headers are read in lower case.
     """
-    files = store(_files(records, columns, required))
-    data = attach(records, files, ["file_name"]).where("raw_text != '' AND record_id > header_id")
-
-    accepted = F.col("verdict") == OK
-    fields, width = F.col("fields"), F.col("width")
-    states = [
-        (UNREAD, ~accepted),
-        (MALFORMED, fields.isNull() | (F.array_size(fields) > width)),
-        (SHORT, F.array_size(fields) < width),
-    ]
-    values = F.transform("positions", lambda position: null_if_token(F.get(fields, position)))
+    files = store(_files(records, required, ignore_case))
+    extras = _unknown_columns(files.frame, columns) if keep_unknown else {}
+    wanted = F.lit([*columns, *extras.values()]).cast("array<string>")
+    positions = F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
+    layouts = files.select(
+        "file_name", "verdict", F.array_size("names").alias("width"), positions.alias("positions")
+    )
+    data = records.where("raw_text != '' AND NOT is_header")
+
+    text, state = F.col("raw_text"), F.col("state")
+    spare_fields = F.when(F.isnull("part_of"), F.col("width") - field_count(text))
+    by_width = F.get(F.lit([COMPLETE, SHORT]), F.signum(spare_fields).cast("int"))
+    judged = F.coalesce(F.when(F.col("verdict") != OK, UNREAD), by_width, F.lit(MALFORMED))
+    values = F.transform("positions", lambda position: null_if_token(F.get("fields", position)))
+    columns = [*columns, *extras]
     parsed = (
-        data.withColumn("fields", F.when(accepted, split_fields(F.col("raw_text"))))
-        .withColumns({"state": first_label(states, COMPLETE), "values": values})
+        attach(data, layouts, ["file_name"], row_id="record_id")
+        .withColumn("state", judged)
+        .withColumn("fields", F.when(state.isin(COMPLETE, SHORT), split_fields(text)))
+        .withColumn("values", values)
         .select(
-            "file_name",
-            "record_id",
-            "state",
-            F.when(F.col("state") == MALFORMED, F.col("raw_text")).alias("raw_text"),
+            *("file_name", "record_id", "part_of", "state"),
+            F.when(state == MALFORMED, text).alias("raw_text"),
             *(F.get("values", index).alias(name) for index, name in enumerate(columns)),
         )
     )
-    return Delivery(columns, files.frame.select("file_name", "verdict", "missing_columns"), parsed)
+    listed = files.frame.select("file_name", "verdict", "missing_columns")
+    return Delivery(columns, extras, listed, parsed)
 
 
-def _files(records: DataFrame, columns: Sequence[str], required: Sequence[str]) -> DataFrame:
-    """One row per file: its verdict, and where its header puts each wanted column."""
-    record = F.when(F.col("raw_text") != "", F.struct("record_id", "raw_text"))
-    header_text = F.regexp_replace("header.raw_text", _LEADING_BYTE_ORDER_MARK, "")
-    names = F.col("names")
-    missing = F.array_except(F.lit(list(required)).cast("array<string>"), names)
+def _files(records: DataFrame, required: Sequence[str], ignore_case: bool) -> DataFrame:
+    """One row per file: its verdict, and the names in its header."""
+    header = F.regexp_replace("raw_text", _LEADING_BYTE_ORDER_MARK, "")
+    missing = F.array_except(F.lit(list(required)).cast("array<string>"), "names")
     verdicts = [
         (BAD_NAME, ~F.col("file_name").endswith(EXTENSION)),
-        (BAD_HEADER, F.array_size(missing) > 0),
+        (BAD_HEADER, (F.array_size(missing) > 0) | (F.array_size("names") == 0)),
     ]
-
-    def position(column: Column) -> Column:
-        return F.array_position(names, column).cast("int") - 1
-
     return (
-        records.groupBy("file_name")
-        .agg(F.min(record).alias("header"))
-        .withColumn("names", F.coalesce(split_fields(header_text), F.array()))
+        records.where("is_header")
+        .withColumn("header", F.lower(header) if ignore_case else header)
+        .withColumn("names", _header_names(F.col("header")))
         .select(
             "file_name",
             first_label(verdicts, OK).alias("verdict"),
             F.array_join(missing, ",").alias("missing_columns"),
-            F.col("header.record_id").alias("header_id"),
-            F.array_size(names).alias("width"),
-            F.transform(F.lit(list(columns)), position).alias("positions"),
+            "names",
         )
     )
+
+
+def _header_names(header: Column) -> Column:
+    is_readable = (header != "") & field_count(header).isNotNull()
+    return F.when(is_readable, split_fields(header)).otherwise(F.array())
+
+
+def _unknown_columns(files: DataFrame, known: Sequence[str]) -> dict[str, str]:
+    names = files.where(F.col("verdict") == OK).select(F.explode("names")).distinct()
+    found = {row[0] for row in names.take(_MOST_COLUMNS + 1)}
+    if len(found) > _MOST_COLUMNS:
+        raise InputError(f"The headers name more than {_MOST_COLUMNS} different columns.")
+    return {f"_extra_{n}": name for n, name in enumerate(sorted(found - set(known)))}

@@ -1,176 +1,114 @@
-"""From files to records, without giving a whole file to one task.
+"""From lines to records, without giving a whole file to one task.
 
 Spark's CSV reader copes with line breaks inside quotes only by reading each file in a single
 task. So files are read as plain text, which Spark splits freely, and the few records that span
-lines are joined up afterwards.
+lines are joined up afterwards. Only those, and two numbers per line, are ever shuffled.
 """
 
-import re
-from collections.abc import Callable
-from itertools import takewhile
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
+from ledgerwash.operators.columns import union_all
 from ledgerwash.operators.lookup import attach
-from ledgerwash.operators.ordering import running_total, with_ordinal, with_previous
-from ledgerwash.scratch import stage, store
-from ledgerwash.sources.csv_syntax import (
-    QUOTE,
-    ends_inside_quotes,
-    has_unpaired_quote,
-    is_well_formed,
-)
-from ledgerwash.sources.files import is_file, locate
-
-EXTENSION = ".csv"
-
-# A quote that stays open for more lines than this is a stray one. Its line is then malformed, and
-# the following lines are records of their own, so one bad character can't swallow a whole file.
-MAX_RECORD_LINES = 100_000
-
-_GLOB_CHARACTER = re.compile(r"[*?\[{]")
-_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def text_lines(
-    spark: SparkSession, path: str, new_reader: Callable[[], DataStreamReader] | None = None
-) -> DataFrame:
-    """Read a file, folder or glob pattern as (file_name, split, text), one row per line.
-
-    file_name is relative to the folder, and split is the byte offset of the part of the file that
-    the line was read in. A file with another extension could hold anything, so it is not opened
-    and shows up as one empty line. Empty files, and those whose name starts with a dot or an
-    underscore, are passed over. To watch a folder, pass a function that makes stream readers.
-    """
-    csv_reader, other_reader = (new_reader() if new_reader else spark.read for _ in range(2))
-    file_name = _relative_name(spark, path).alias("file_name")
-    lines = csv_reader.text(
-        path, lineSep="\n", pathGlobFilter=f"*{EXTENSION}", recursiveFileLookup=True
-    ).select(file_name, "_metadata.file_block_start", F.make_valid_utf8("value"))
-    others = (
-        other_reader.load(path, "binaryFile", _LISTING_SCHEMA, recursiveFileLookup=True)
-        .select(file_name, F.lit(0), F.lit(""))
-        .where(~F.col("file_name").endswith(EXTENSION))
-    )
-    return lines.union(others).toDF("file_name", "split", "text")
+from ledgerwash.overlap import concurrently
+from ledgerwash.scratch import checkpoint, stage, store
+from ledgerwash.settings import GROUP_ROWS
+from ledgerwash.sources.csv_boundaries import spanned_lines
+from ledgerwash.sources.csv_syntax import NO_READING, reading_from_inside, reading_from_outside
 
 
 def assemble_records(lines: DataFrame) -> DataFrame:
-    """Turn unshuffled ``text_lines`` into (file_name, record_id, raw_text).
+    """Turn the unshuffled lines of ``DeliveredFiles`` into records.
 
-    record_id is the number of the record's first line in its file. Records may end with a line
-    feed or with a carriage return and a line feed.
+    Returns file_name, record_id (the number of the record's first line), raw_text, is_header and
+    part_of. Records may end with a line feed or with a carriage return and a line feed. A broken
+    record may run on for any number of lines, so those come singly, with its record_id as part_of.
     """
-    numbered = _numbered(lines)
-    spans = store(_spanned_lines(numbered))
+    staged = _staged(lines)
+    blocks = store(_blocks(staged), has_cut_files=F.max("first_line") > 1)
+    splits, spans = concurrently(
+        lines.sparkSession,
+        lambda: store(blocks.frame.where("opens_split").select("file_name", "split", "numbering")),
+        lambda: store(spanned_lines(blocks.frame, bool(blocks.metrics["has_cut_files"]))),
+    )
+    line = F.col("position") + F.col("numbering.shift")
+    numbered = attach(staged, splits, ["file_name", "split"], row_id="position").select(
+        "file_name",
+        line.alias("line"),
+        "text",
+        (line == F.col("numbering.header")).alias("is_header"),
+    )
+
     place = ["file_name", "line"]
-    single = attach(numbered, spans, place, "left_anti").select(*place, "text")
-    joined = _joined(attach(numbered, spans, place, "inner"))
-    records = single.unionByName(joined).withColumn("text", _without_line_end(F.col("text")))
-    return records.toDF("file_name", "record_id", "raw_text")
+    single = attach(numbered, spans, place, "left_anti", "line")
+    joined = checkpoint(_joined(attach(numbered, spans, place, "inner", "line")))
+    return union_all([single, joined]).select(
+        "file_name",
+        F.col("line").alias("record_id"),
+        _without_line_end(F.col("text")).alias("raw_text"),
+        "is_header",
+        "part_of",
+    )
 
 
-def _relative_name(spark: SparkSession, path: str) -> Column:
-    """The path of a row's file below the last plain folder of ``path``."""
-    parts = filter(None, locate(spark, path)[1].toUri().getPath().split("/"))
-    folders = len(list(takewhile(lambda part: not _GLOB_CHARACTER.search(part), parts)))
-    folders -= is_file(spark, path)
-    scheme_and_folders = rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]*+){{{folders}}}/"
-    relative = F.regexp_replace("_metadata.file_path", scheme_and_folders, "")
-    # Paths are percent-encoded, but a plus sign in them is not a space.
-    return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
+def mark_headers(records: DataFrame) -> DataFrame:
+    """Complete a table of (file_name, record_id, raw_text) as ``assemble_records`` would."""
+    record_id = F.col("record_id")
+    first = F.coalesce(F.min(F.when(F.col("raw_text") != "", record_id)), F.min(record_id))
+    headers = records.groupBy("file_name").agg(first.alias("header"))
+    marks = {"is_header": record_id == F.col("header"), "part_of": F.lit(None).cast("bigint")}
+    return attach(records, headers, ["file_name"], row_id="record_id").withColumns(marks)
 
 
-def _numbered(lines: DataFrame) -> DataFrame:
-    """Number each file's lines from 1. That takes only the line counts of its splits."""
+def _staged(lines: DataFrame) -> DataFrame:
+    """Fix each line's position, and read it both ways, in the one pass over the files."""
     placed = lines.withColumn("position", F.monotonically_increasing_id())
     cores = lines.sparkSession.sparkContext.defaultParallelism
     # Spark doesn't split the files of a small delivery, so its largest would hold up every step.
-    is_small = lines.rdd.getNumPartitions() < 2 * cores
-    staged = stage(placed.repartition(cores, "position") if is_small else placed)
+    if lines.rdd.getNumPartitions() < cores:
+        placed = placed.repartition(cores, "position")
+    text = _without_line_end(F.col("text"))
+    readings = {"outside": reading_from_outside(text), "inside": reading_from_inside(text)}
+    return stage(placed.withColumns(readings))
+
+
+def _blocks(staged: DataFrame) -> DataFrame:
+    """Gather the readings of consecutive lines, and number each file's lines from 1."""
+    block = F.expr(f"position DIV {GROUP_ROWS.of(staged.sparkSession)}").alias("block")
+    gathered = staged.groupBy("file_name", "split", block).agg(
+        F.sort_array(F.collect_list(F.struct("position", "outside", "inside"))).alias("lines")
+    )
     in_file = Window.partitionBy("file_name")
-    shifts = (
-        staged.groupBy("file_name", "split")
-        .agg(F.count("*").alias("lines"), F.max("position").alias("end"))
-        .select(
-            "file_name",
-            "split",
-            (F.sum("lines").over(in_file.orderBy("split")) - F.col("end")).alias("shift"),
-            F.sum("lines").over(in_file).alias("last_line"),
+    in_order = in_file.orderBy("split", "block")
+    header = F.coalesce(F.min(F.col("first_text") + F.col("shift")).over(in_file), F.lit(1))
+    numbers = (
+        staged.groupBy("file_name", "split", block)
+        .agg(
+            F.count("*").alias("size"),
+            F.min("position").alias("first"),
+            F.min(F.when(F.col("outside") != NO_READING, F.col("position"))).alias("first_text"),
         )
+        .withColumn("first_line", F.sum("size").over(in_order) - F.col("size") + 1)
+        .withColumn("opens_split", ~F.lag("split").over(in_order).eqNullSafe(F.col("split")))
+        .withColumn("shift", F.col("first_line") - F.col("first"))
+        .withColumn("numbering", F.struct("shift", header.alias("header")))
     )
-    return attach(staged, shifts, ["file_name", "split"]).selectExpr(
-        "file_name", "position + shift AS line", "last_line", "text"
+    return gathered.join(numbers, ["file_name", "split", "block"]).select(
+        *("file_name", "split", "first_line", "opens_split", "numbering"),
+        *("lines.outside", "lines.inside"),
     )
 
 
-def _spanned_lines(numbered: DataFrame) -> DataFrame:
-    """List (file_name, line, first_line) for the lines of records that seem to span several.
-
-    Such a record is a link between two neighbouring marks, one that opens and one that closes.
-    """
-    marks = _marks(numbered).withColumn("mark", F.struct("line", "opens"))
-    is_link = F.coalesce(F.col("previous.opens") & F.col("closes"), F.lit(False))
-    neighbours = store(
-        with_previous(marks, ["file_name"], ["place"], "mark", "previous"),
-        chained=F.count_if(is_link & F.col("opens")),
-    )
-    if neighbours.metrics["chained"]:
-        links = _every_other(neighbours.frame, is_link)
-    else:
-        links = neighbours.frame.where(is_link)
-    first_line, last_line = F.col("previous.line"), F.col("line")
-    return (
-        links.where(last_line - first_line < MAX_RECORD_LINES)
-        .select("file_name", F.explode(F.sequence(first_line, last_line)), first_line)
-        .toDF("file_name", "line", "first_line")
-    )
-
-
-def _marks(numbered: DataFrame) -> DataFrame:
-    """The lines with an unpaired quote, and each file's end, which closes whatever is open."""
-    text, line = F.col("text"), F.col("line")
-    opens = ends_inside_quotes(text)
-    closes = is_well_formed(_after_open_quote(_without_line_end(text))) | ~opens
-    quotes = numbered.where(has_unpaired_quote(text)).select("file_name", line, line, opens, closes)
-    file_ends = numbered.where("line = last_line").select(
-        "file_name", line + 1, line, F.lit(False), F.lit(True)
-    )
-    return quotes.union(file_ends).toDF("file_name", "place", "line", "opens", "closes")
-
-
-def _every_other(marks: DataFrame, is_link: Column) -> DataFrame:
-    """Thin out runs of links, since a line that closes one record can't also open the next."""
-    runs = running_total(marks, ["file_name"], ["place"], (~is_link).cast("int"))
-    links = runs.withColumnRenamed("before", "run").where(is_link)
-    return with_ordinal(links, ["file_name", "run"], ["place"], "turn").where("turn % 2 = 1")
-
-
 def _joined(spanned: DataFrame) -> DataFrame:
-    """Join each span into one record, unless a line inside it shows that its quote was a stray."""
-    text = F.col("text")
-    can_continue = has_unpaired_quote(text) | ends_inside_quotes(_after_open_quote(text))
-    whole = F.struct(
-        F.col("first_line").alias("line"), F.array_join("parts.text", "\n").alias("text")
-    )
-    return (
-        spanned.groupBy("file_name", "first_line")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("line", "text"))).alias("parts"),
-            F.bool_and(can_continue).alias("is_one_record"),
-        )
-        .select(
-            "file_name",
-            F.inline(F.when(F.col("is_one_record"), F.array(whole)).otherwise(F.col("parts"))),
-        )
-    )
+    """Join the lines of each record, apart from the skipped ones."""
+    is_skipped, record_id = F.col("is_skipped"), F.col("record_id")
+    parts = F.sort_array(F.collect_list(F.struct("line", "text")))
+    return spanned.groupBy(
+        "file_name",
+        F.when(is_skipped, F.col("line")).otherwise(record_id).alias("line"),
+        F.when(is_skipped, record_id).alias("part_of"),
+    ).agg(F.array_join(parts["text"], "\n").alias("text"), F.max("is_header").alias("is_header"))
 
 
 def _without_line_end(text: Column) -> Column:
     return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-
-
-def _after_open_quote(text: Column) -> Column:
-    return F.concat(F.lit(QUOTE), text)

@@ -32,31 +32,41 @@ NULL_TOKENS = (
 
 QUOTE = '"'
 
+# The reading of a line is one number: COMMA for each separator in it, plus these flags. FLAWED: a
+# quoted field has text after its closing quote. OPEN: the line ends inside a quoted field.
+# BADLY_CLOSED: the flawed field is the one that was open when the line began.
+FLAWED, OPEN, BADLY_CLOSED, COMMA = 1, 2, 4, 8
+NO_READING = -COMMA
+
 # Possessive quantifiers keep matching linear, and off the stack, for fields of any length.
-_OPEN_FIELD = r'"(?:[^"]++|"")*+'
-_FIELD = rf'(?:{_OPEN_FIELD}"|(?!")[^,]*+)'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!")[^,]*+)'
+_ANY_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
+_WELL_FORMED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
-def is_well_formed(text: Column) -> Column:
-    """Whether every quoted field is closed, and followed by a comma or the end."""
-    return ~text.contains(QUOTE) | text.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+def field_count(text: Column) -> Column:
+    """The number of fields of a record, or null if a quoted field is badly closed."""
+    return F.when(~text.contains(QUOTE) | text.rlike(_WELL_FORMED), _separators(text) + 1)
 
 
-def ends_inside_quotes(text: Column) -> Column:
-    """Whether the text is the beginning of a record that goes on in the next line."""
-    return text.rlike(rf"\A(?:{_FIELD},)*+{_OPEN_FIELD}\z")
+def split_fields(text: Column) -> Column:
+    """The unquoted fields of a well-formed record."""
+    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    return F.when(text.contains(QUOTE), F.transform(fields, _unquote)).otherwise(F.split(text, ","))
 
 
-def has_unpaired_quote(text: Column) -> Column:
-    """Whether the number of quotes is odd."""
-    return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit(QUOTE)))) % 2 == 1
+def reading_from_outside(line: Column) -> Column:
+    """How a line reads if it starts a record. An empty line has ``NO_READING``."""
+    return F.when(line == "", NO_READING).otherwise(_reading(line))
 
 
-def split_fields(text: Column) -> Column:
-    """The unquoted fields of a record, or null if it is not well formed."""
-    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(~text.contains(QUOTE), F.split(text, ",")).when(
-        is_well_formed(text), F.transform(fields, _unquote)
+def reading_from_inside(line: Column) -> Column:
+    """How a line reads if a quoted field is open; ``NO_READING`` if that field just goes on."""
+    return (
+        F.when(~line.contains(QUOTE) | line.rlike(rf"\A{_QUOTED_TEXT}\z"), NO_READING)
+        .when(line.rlike(rf'\A{_QUOTED_TEXT}"[^,]'), BADLY_CLOSED | FLAWED)
+        .otherwise(_reading(F.concat(F.lit(QUOTE), line)))
     )
 
 
@@ -65,6 +75,22 @@ def null_if_token(field: Column) -> Column:
     return F.when(~field.isin(*NULL_TOKENS), field)
 
 
+def _reading(line: Column) -> Column:
+    flags = (
+        F.when(~line.contains(QUOTE) | line.rlike(_WELL_FORMED), 0)
+        .when(line.rlike(rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'), OPEN)
+        .when(line.rlike(rf'\A(?:{_ANY_FIELD},)*+"{_QUOTED_TEXT}\z'), OPEN | FLAWED)
+        .otherwise(FLAWED)
+    )
+    return _separators(line) * COMMA + flags
+
+
+def _separators(text: Column) -> Column:
+    between_fields = F.regexp_count(text, F.lit(rf"\G{_ANY_FIELD},"))
+    all_commas = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
+    return F.when(text.contains(QUOTE), between_fields).otherwise(all_commas)
+
+
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit(QUOTE * 2), F.lit(QUOTE))
     return F.when(field.startswith(QUOTE), inner).otherwise(field)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ledgerwash.functions.numbers import plain_decimal
+from ledgerwash.operators.columns import apply_to
 from ledgerwash.sources.files import replacing
 
 # Quotes are doubled, not escaped with a backslash, and padding is part of a value. Left at their
@@ -21,9 +23,13 @@ _DIALECT = {
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write UTF-8 files with a header each, replacing earlier output in ``folder``.
 
-    Null and empty text both become an empty field.
+    Null and empty text both become an empty field, and numbers are written without exponents.
     """
-    replacing(rows, folder).options(**_DIALECT, emptyValue="").csv(folder)
+    # Columns are taken by position, since two may have the same name.
+    numbered = rows.toDF(*(f"column_{index}" for index in range(len(rows.columns))))
+    inexact = (name for name, kind in numbered.dtypes if kind in ("float", "double"))
+    written = apply_to(numbered, plain_decimal, inexact).toDF(*rows.columns)
+    replacing(written, folder).options(**_DIALECT, emptyValue="").csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

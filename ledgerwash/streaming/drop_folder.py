@@ -9,13 +9,14 @@ from ledgerwash.purchases import COLUMNS, PURCHASE_ID, REQUIRED_COLUMNS
 from ledgerwash.scratch import output_folder
 from ledgerwash.sources.batches import AppendTable
 from ledgerwash.sources.csv_delivery import parse_delivery
-from ledgerwash.sources.csv_records import assemble_records, text_lines
+from ledgerwash.sources.csv_files import DeliveredFiles, file_names
+from ledgerwash.sources.csv_records import assemble_records
 from ledgerwash.streaming.runner import CATCH_UP, Pace, run_stream
 
 _SCHEMAS = {
     "raw": ", ".join(["file_name string, record_id bigint", *(f"{c} string" for c in COLUMNS)]),
     "refused_files": "file_name string, verdict string, missing_columns string",
-    "malformed_records": "file_name string, record_id bigint, raw_text string",
+    "malformed_records": "file_name string, record_id bigint, raw_text string, part_of bigint",
     "control_totals": (
         "file_name string, loaded bigint, purchases bigint, priced bigint, price_sum double, "
         "first_date date, last_date date"
@@ -35,15 +36,26 @@ def ingest_folder(
     raw, refused, malformed, totals = (
         AppendTable(spark, f"{output_dir}/{name}", schema) for name, schema in _SCHEMAS.items()
     )
+    files = DeliveredFiles(spark, folder)
+    side_files = AppendTable(spark, f"{output_dir}/side_files", "file_name string")
 
     def load(lines: DataFrame, number: int) -> None:
-        delivery = parse_delivery(assemble_records(lines), COLUMNS, REQUIRED_COLUMNS).staged()
+        delivery = parse_delivery(assemble_records(lines), COLUMNS, REQUIRED_COLUMNS)
         raw.write(delivery.rows(), number)
         refused.write(delivery.refused_files(), number)
         malformed.write(delivery.malformed_records(), number)
         totals.write(control_totals(raw.read([number])), number)
 
-    run_stream(text_lines(spark, folder, lambda: pace.reader(spark)), load, output_dir, pace)
+    def load_side_files() -> None:
+        """Spark's file stream never shows these, so they go into batches of their own, below 0."""
+        present = {file.name: file for file in files.side_files()}
+        unseen = file_names(spark, list(present)).subtract(side_files.read())
+        if new := sorted(row.file_name for row in unseen.collect()):
+            number = side_files.next_batch()
+            load(files.side_lines([present[name] for name in new]), -1 - number)
+            side_files.write(file_names(spark, new), number)
+
+    run_stream(files.ordinary_lines(pace.reader(spark)), load, output_dir, pace, load_side_files)
     return totals.read()
 
 

@@ -25,6 +25,8 @@ _STATE_ON_DISK = {
 # By default Spark skips a new file that was last modified a week before the newest one it has seen.
 _ANY_AGE = "36500d"
 
+_SECONDS_BETWEEN_CALLS = 60
+
 # A stream copies the session's settings when it starts, so streams start one at a time.
 _STARTING = Lock()
 
@@ -59,11 +61,16 @@ def read_feed(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
 
 
 def run_stream(
-    stream: DataFrame, store_batch: Callable[[DataFrame, int], None], output_dir: str, pace: Pace
+    stream: DataFrame,
+    store_batch: Callable[[DataFrame, int], None],
+    output_dir: str,
+    pace: Pace,
+    meanwhile: Callable[[], None] = lambda: None,
 ) -> None:
     """Pass each batch of new or updated rows, and its number, to ``store_batch``.
 
-    After a stop, the last batch may be passed again under the same number.
+    After a stop, the last batch may be passed again under the same number. ``meanwhile`` is called
+    once the stream has started, and then every minute for as long as it runs.
     """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = (
@@ -79,7 +86,11 @@ def run_stream(
     with _STARTING, _defaults(spark, settings):
         query = writer.start()
     try:
-        query.awaitTermination()
+        while True:
+            with staging_scope():
+                meanwhile()
+            if query.awaitTermination(_SECONDS_BETWEEN_CALLS):
+                return
     finally:
         query.stop()
 

@@ -1,8 +1,10 @@
-"""CSV files, parsed by Python's own strict reader."""
+"""CSV files, cut into records character by character and parsed by Python's own strict reader."""
 
 import csv
 
+from tests.expected import snapshots
 from tests.expected import values as v
+from tests.expected.sales import classic
 
 REQUIRED = sorted(set(v.LINE) - {"data", "hora", "estado", "total"})
 NULLS = (
@@ -10,6 +12,8 @@ NULLS = (
     "1.#IND,-1.#IND,1.#QNAN,-1.#QNAN"
 ).split(",")
 
+csv.field_size_limit(2**30)
+
 
 def fields(text):
     try:
@@ -18,6 +22,53 @@ def fields(text):
         return None
 
 
+def record_end(lines, first):
+    """The line after the record that starts at ``first``, and whether the record is broken.
+
+    A broken record has a badly closed field that spans lines, and is cut where that one opens.
+    """
+    state, opened = "start", first
+    for number in range(first, len(lines)):
+        for character in lines[number].removesuffix("\r"):
+            if state == "start" and character == '"':
+                state, opened = "quoted", number
+            elif state in ("quoted", "closed") and character == '"':
+                state = "closed" if state == "quoted" else "quoted"
+            elif state == "closed" and character != "," and opened < number:
+                return opened + 1, True
+            elif state != "quoted":
+                state = "start" if character == "," else "plain"
+        if state != "quoted":
+            return number + 1, False
+    return opened + 1, True
+
+
+def cut_into_records(text):
+    """The records of a file. A broken one runs on until a sound, header-wide one starts."""
+    lines, records = text.split("\n"), []
+    first, header, is_skipping = 0, "", False
+    while first < len(lines):
+        end, is_broken = record_end(lines, first)
+        record = "\n".join(lines[first:end]).removesuffix("\r")
+        header = header or record.removeprefix("\ufeff")
+        if is_skipping and not 0 < len(fields(record) or []) == len(fields(header) or []):
+            first += 1
+        else:
+            records.append(record)
+            first, is_skipping = end, is_broken
+    return records
+
+
+def as_delivered(tables):
+    """The table of records as it reads once its files have been written out."""
+    texts = (
+        (name, "\n".join(v.column(rows, "raw_text")))
+        for name, rows in v.groups(tables["csv_records"], "file_name").items()
+    )
+    records = ((name, record) for name, text in texts for record in cut_into_records(text))
+    return {"csv_records": [{"file_name": name, "raw_text": text} for name, text in records]}
+
+
 def files(tables):
     for name, rows in sorted(v.groups(tables["csv_records"], "file_name").items()):
         texts = list(filter(None, v.column(rows, "raw_text")))
@@ -39,17 +90,48 @@ def csv_file_validation(tables):
     return [summary for summary, _, _ in files(tables)]
 
 
-def scanned(tables):
-    for summary, header, records in files(tables):
+def scanned(tables, columns=v.LINE):
+    for summary, header, records in files(as_delivered(tables)):
         for record in records:
             given = dict(reversed(list(zip(header, record))))
-            row = {c: None if given.get(c, "") in NULLS else given[c] for c in v.LINE}
-            yield row | {"file_name": summary["file_name"]}
+            row = {c: None if given.get(c, "") in NULLS else given[c] for c in columns}
+            yield {"file_name": summary["file_name"]} | row
+
+
+def as_export(tables, columns=v.LINE):
+    rows = v.rewritten(scanned(tables, columns), id_da_compra=v.integer)
+    return [{c: row[c] for c in columns} | {"line_id": place} for place, row in enumerate(rows)]
+
+
+def cleaned(tables):
+    return classic(as_export(tables)).kept
+
+
+def cleaned_with_extras(tables):
+    def as_iso(text):
+        layouts = [("ymd", "-"), ("ymd", "/"), ("dmy", "/"), ("dmy", "."), ("mdy", "/")]
+        return next((str(day) for layout in layouts if (day := v.day(text, *layout))), None)
+
+    accepted = (header for summary, header, _ in files(tables) if summary["verdict"] == "ok")
+    extras = sorted({name for header in accepted for name in header} - set(v.LINE))
+    for row in classic(v.rewritten(as_export(tables, [*v.LINE, *extras]), data=as_iso)).kept:
+        listed = (f"{name}={v.trim(row[name])}" for name in extras if row[name] is not None)
+        yield row | {"extras": "|".join(listed)}
+
 
+def compared(tables):
+    def as_read(row):
+        return {name: None if value in NULLS else value for name, value in row.items()}
 
-def as_export(tables):
-    rows = v.rewritten(scanned(tables), id_da_compra=v.integer)
-    return [{c: row[c] for c in v.LINE} | {"line_id": place} for place, row in enumerate(rows)]
+    before, after = ([as_read(row) for row in rows] for rows in snapshots.both(tables))
+    by_line = ([row | {"id_da_compra": row["line_id"]} for row in rows] for rows in (before, after))
+    for line in snapshots.report(*by_line):
+        if line["section"] != "nulls":
+            yield line | {"line_id": line["id_da_compra"]}
+    for name, old, new in snapshots.null_counts(before, after):
+        yield "nulls", name, None, None, None, old - new
+    yield "columns", "hora", "removed", None, None, None
+    yield "columns", "observacao", "added", None, None, None
 
 
 def control_totals(tables):

@@ -7,15 +7,17 @@ import random
 import pytest
 
 from ledgerwash.cli import main
-from ledgerwash.plans.deliveries import csv_sink, scan_folder
+from ledgerwash.plans.deliveries import csv_file_validation, csv_sink, scan_folder
+from ledgerwash.plans.sales import clean_csv_export
+from ledgerwash.plans.standardize import DATE_LAYOUTS
 from ledgerwash.purchases import COLUMNS, REQUIRED_COLUMNS
-from ledgerwash.sources import csv_records
 from ledgerwash.sources.csv_delivery import read_delivery
 from ledgerwash.sources.csv_tables import read_csv, write_csv
+from ledgerwash.streaming.drop_folder import ingest_folder
 from tests.expected import deliveries as expected
 from tests.expected.values import groups
-from tests.odd_tables import write_files
-from tests.support import assert_rows
+from tests.odd_tables import write_files, write_tables
+from tests.support import Tables, assert_rows
 
 
 def awkward_rows(count):
@@ -33,14 +35,14 @@ def test_a_folder_is_read_by_header_name_and_the_rest_is_set_aside(spark, odd_sh
     folder = write_files(tmp_path / "drop folder", odd_shop["csv_records"])
     assert_rows(scan_folder(spark, folder, str(tmp_path)), expected.scanned(odd_shop))
 
-    files = expected.csv_file_validation(odd_shop)
+    files = expected.csv_file_validation(expected.as_delivered(odd_shop))
     schema = "file_name string, verdict string, missing_columns string"
     refused = read_csv(spark, f"{tmp_path}/refused_files", schema)
     by_verdict = groups(files, "verdict")
     unopened = [file | {"missing_columns": None} for file in by_verdict["bad_name"]]
     assert_rows(refused, by_verdict["bad_header"] + unopened)
-    schema = "file_name string, record_id bigint, raw_text string"
-    malformed = read_csv(spark, f"{tmp_path}/malformed_records", schema)
+    schema = "file_name string, record_id bigint, raw_text string, part_of bigint"
+    malformed = read_csv(spark, f"{tmp_path}/malformed_records", schema).where("part_of IS NULL")
     counts = ((file["file_name"], file["malformed_records"]) for file in files)
     assert_rows(malformed.groupBy("file_name").count(), [pair for pair in counts if pair[1]])
 
@@ -50,7 +52,8 @@ def test_files_may_be_split_anywhere(spark, odd_shop, tmp_path, configure, low_l
     folder = write_files(tmp_path, odd_shop["csv_records"])
     delivery = read_delivery(spark, folder, COLUMNS, REQUIRED_COLUMNS).staged()
     assert_rows(delivery.rows().drop("record_id"), expected.scanned(odd_shop))
-    opened = (f for f in expected.csv_file_validation(odd_shop) if f["verdict"] != "bad_name")
+    files = expected.csv_file_validation(expected.as_delivered(odd_shop))
+    opened = (file for file in files if file["verdict"] != "bad_name")
     assert_rows(delivery.validation().where("verdict != 'bad_name'"), opened)
 
 
@@ -65,12 +68,107 @@ def test_records_that_span_lines_and_splits(spark, tmp_path, configure, quoting,
     assert_rows(read_rows(spark, tmp_path / "x.csv", "abc"), [("x.csv", *row) for row in rows])
 
 
-def test_a_stray_quote_costs_one_line_and_not_the_rest_of_the_file(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_records, "MAX_RECORD_LINES", 3)
+def test_a_stray_quote_costs_one_line_and_not_the_rest_of_the_file(spark, tmp_path):
     (tmp_path / "x.csv").write_text('a,b\n1,"stray\n2,x\n3,x\n4,x\n')
     assert_rows(read_rows(spark, tmp_path), [("x.csv", number, "x") for number in "234"])
 
 
+def test_the_lines_that_a_broken_record_runs_on_for_are_set_aside_with_it(spark, tmp_path):
+    (tmp_path / "x.csv").write_text('a,b\n1,"stray\nshort\ntoo,many,fields\n2,"x\ny"\nshort')
+    delivery = read_delivery(spark, str(tmp_path), "ab", "ab")
+    assert_rows(delivery.rows().drop("file_name"), [(5, "2", "x\ny"), (7, "short", None)])
+    set_aside = [(2, '1,"stray', None), (3, "short", 2), (4, "too,many,fields", 2)]
+    assert_rows(delivery.malformed_records().drop("file_name"), set_aside)
+
+
+@pytest.mark.parametrize("is_cut", [False, True])
+def test_random_damage_is_read_as_a_sequential_reader_reads_it(spark, tmp_path, request, is_cut):
+    if is_cut:
+        request.getfixturevalue("low_limits")
+    rng = random.Random(1)
+    pieces = ['"', '"', ',"', '",', ",", "\n", "\n", "\r\n", "x", "1,2\n", '1,"\n",', "\n" * 14]
+    headers = ["a,b\n", '\n"a","b"\n', 'a,b,"' + "\n" * 30 + '"\n']
+    texts = (rng.choice(headers) + "".join(rng.choices(pieces, k=90)) for _ in range(30))
+    records = [{"file_name": f"{n}.csv", "raw_text": text} for n, text in enumerate(texts)]
+
+    wanted = []
+    for file in records:
+        cut = filter(None, expected.cut_into_records(file["raw_text"]))
+        header, *body = map(expected.fields, cut)
+        readable = ([*fields, ""] for fields in body if fields and len(fields) <= len(header))
+        wanted += [(file["file_name"], fields[0] or None, fields[1] or None) for fields in readable]
+    assert_rows(read_rows(spark, write_files(tmp_path, records)), wanted)
+
+
+def purchase(number, produto="Mesa", cidade="Itu"):
+    return f"{number},2024-01-05,10:00:00,Ana,{produto},Dom,10,1,5,15,PC,Pix,Eva,1,{cidade},SP,Br"
+
+
+@pytest.fixture(scope="module")
+def hard_files(tmp_path_factory):
+    """Files on which a reader could lose or invent rows, as a table of records and a folder."""
+    files = {
+        "inch.csv": [purchase(1, 'TV 42"', '"Rio\nSul"'), purchase(2)],
+        "open.csv": ['3,"never closed', *(purchase(n % 9) for n in range(1000))],
+        "open long.csv": ['4,"never closed', *(purchase(n % 7) for n in range(100_001))],
+        "tall.csv": [purchase(5, cidade='"' + "x\n" * 100_001 + '"'), purchase(6)],
+        "cut.csv": [purchase(7), '8,2024-01-05,10:00:00,"broken,\noff'],
+        "_late.csv": [purchase(10)],
+        ".dot é+%20.csv": [purchase(11), purchase(12, cidade='"a\nb"')],
+        "_held=1/.back/deep.csv": [purchase(13)],
+    }
+    texts = [(name, text) for name, body in files.items() for text in (",".join(COLUMNS), *body)]
+    records = [
+        {"record_id": number, "file_name": name, "raw_text": text}
+        for number, (name, text) in enumerate([*texts, ("empty.csv", ""), ("_notes.txt", "x")])
+    ]
+    folder = tmp_path_factory.mktemp("hard")
+    tables = Tables(write_tables(folder / "tables", csv_records=records))
+    return tables, write_files(folder / "drop", records)
+
+
+def test_hard_files_give_as_many_rows_as_their_validation_promises(spark, hard_files, tmp_path):
+    tables, folder = hard_files
+    rows = scan_folder(spark, folder, str(tmp_path))
+    accepted = csv_file_validation(spark, tables.folder).where("verdict = 'ok'")
+    promised = accepted.selectExpr("file_name", "records - malformed_records").collect()
+    assert dict(promised)["open long.csv"] == 100_001 and dict(promised)["tall.csv"] == 2
+    assert_rows(rows.groupBy("file_name").count(), promised)
+    assert_rows(rows, expected.scanned(tables))
+    refused = spark.read.csv(f"{tmp_path}/refused_files", header=True).drop("missing_columns")
+    assert_rows(refused, [("empty.csv", "bad_header"), ("_notes.txt", "bad_name")])
+
+
+def test_hard_files_are_cleaned_and_streamed_whole(spark, hard_files, tmp_path):
+    tables, folder = hard_files
+    cleaned = clean_csv_export(spark, folder, f"{tmp_path}/batch")
+    assert dict(cleaned.report.where("section = 'rows'").select("item", "n").collect()) == {
+        "before": 101_010,
+        "after": 15,
+    }
+    assert_rows(ingest_folder(spark, folder, f"{tmp_path}/stream"), expected.control_totals(tables))
+    assert spark.read.parquet(f"{tmp_path}/stream/refused_files").count() == 2
+
+
+def test_a_folder_is_cleaned_as_one_export(spark, odd_shop, tmp_path):
+    folder = write_files(tmp_path / "in", odd_shop["csv_records"])
+    assert_rows(clean_csv_export(spark, folder, str(tmp_path)).clean, expected.cleaned(odd_shop))
+
+
+def test_a_folder_is_cleaned_with_all_its_columns_and_date_layouts(spark, odd_shop, tmp_path):
+    folders = (write_files(tmp_path / "in", odd_shop["csv_records"]), str(tmp_path))
+    delivered = clean_csv_export(spark, *folders, date_layouts=DATE_LAYOUTS, keep_unknown=True)
+    assert_rows(delivered.with_extras_listed(), expected.cleaned_with_extras(odd_shop))
+
+
+def test_numbers_are_written_without_exponents(spark, tmp_path):
+    numbers = [12345678.9, -1e7, 1.5e22, 1.25e-5, -1e-4, 0.001, 9999999.0, 0.0, 1e300, 5e-324]
+    write_csv(spark.createDataFrame([(n,) for n in numbers], "n double").coalesce(1), str(tmp_path))
+    _, *texts = next(tmp_path.glob("*.csv")).read_text().split()
+    assert texts[:5] == ["12345678.9", "-10000000.0", f"15{'0' * 21}.0", "0.0000125", "-0.0001"]
+    assert list(map(float, texts)) == numbers and "E" not in "".join(texts)
+
+
 def test_patterns_and_bytes_that_are_not_text(spark, tmp_path):
     (tmp_path / "2024").mkdir()
     (tmp_path / "2024" / "latin.csv").write_bytes(b"a,b\n007,S\xe3o\n")

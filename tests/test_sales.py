@@ -8,6 +8,7 @@ import pytest
 from ledgerwash.cli import main
 from ledgerwash.operators.report import change_report
 from ledgerwash.plans.cleaning import clean
+from ledgerwash.plans.snapshots import write_report
 from tests.support import assert_rows
 
 # Made-up purchases. Lines 1 and 2 are equal once cleaned, and line 3 lacks its fee. Purchase 4 is
@@ -157,6 +158,76 @@ def test_the_command_line_reports_on_any_two_tables(spark, tmp_path):
     assert section(written(tmp_path / "report"), "removed_sample", "id") == {("2",)}
 
 
+@pytest.mark.parametrize(
+    ("key", "reported_as"),
+    [("order id",) * 2, ("order-id",) * 2, ("a.b",) * 2, ("item", "key_item"), ("n", "key_n")],
+)
+def test_a_report_takes_any_key(spark, tmp_path, key, reported_as):
+    def table(*rows):
+        return spark.createDataFrame(rows).toDF(key, "status", "produto", "marca")
+
+    before = table((1, "new", "x", "a"), (2, "new", "x", None))
+    after = table((1, "sent", "x", "a"), (3, "new", "x", "a"), (4, "new", "x", "b"))
+    report = write_report(change_report(before, after, key), str(tmp_path))
+    assert report.columns == ["section", "item", "detail", "expected", reported_as, "n"]
+    assert_rows(
+        report.where("section NOT IN ('rows', 'brands')"),
+        [
+            ("keys", "added", None, None, None, 2),
+            ("keys", "removed", None, None, None, 1),
+            ("removed_sample", None, None, None, 2, None),
+            ("nulls", "marca", None, None, None, 1),
+            ("status", "new", "sent", None, None, 1),
+            ("brand_sample", "x", "b", "a", 4, None),
+        ],
+    )
+
+
+def test_rows_nulls_keys_and_statuses_take_two_scans_of_each_side(spark):
+    scans = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        scans.add(1)
+        yield from batches
+
+    side = spark.range(9, numPartitions=1).selectExpr("id", "id % 2 AS status")
+    change_report(*(side.mapInArrow(counted, side.schema) for _ in range(2)), "id").collect()
+    assert scans.value == 4
+
+
+def test_the_command_line_compares_csv_exports(spark, tmp_path):
+    (tmp_path / "new").mkdir()
+    (tmp_path / "old.csv").write_text("Order Id,status,gone\n9,a,1\n10,a,1\n011,a,1\n12,NA,1\n")
+    (tmp_path / "new/a.csv").write_text('STATUS,ORDER ID\n"b\nc",11\n')
+    (tmp_path / "new/b.csv").write_text("order id,Status,Note.1\n12,a,x\n1,2,3,4\n")
+    places = [str(tmp_path / name) for name in ("old.csv", "new", "out")]
+    assert main(["report", *places, "--format", "csv", "--key", "Order ID", "--integer-key"]) == 0
+    report = written(tmp_path / "out/report")
+    columns = section(report, "columns", "item", "detail")
+    assert columns == {("gone", "removed"), ("note.1", "added")}
+    assert [row["order id"] for row in report if row["order id"]] == ["9", "10"]
+    assert section(report, "status", "item", "detail", "n") == {("a", "b\nc", "1")}
+    assert section(report, "nulls", "item", "n") == {("status", "1")}
+    assert len(written(tmp_path / "out/after/malformed_records")) == 1
+
+
+def test_the_command_line_takes_date_layouts_and_keeps_unknown_columns(spark, tmp_path):
+    line = "1,{},10:00:00,Ana,Casa,Dom,12345678.9,1,0,,PC,Pix,Eva,1,Itu,SP,Br,{}"
+    endings = [("25/01/2024", " a ,b,NA,d"), ("2024-01-25", "a,b,,d"), ("1.2.2024", "a,b,c,")]
+    lines = [",".join([*HEADER, "state", "Marca", "a.b", ""]), *(line.format(*e) for e in endings)]
+    (tmp_path / "x.csv").write_text("\n".join(lines))
+    options = ["--keep-all", "--dates", "y-m-d", "d/m/y"]
+    assert main(["clean", str(tmp_path / "x.csv"), str(tmp_path), *options]) == 0
+
+    files = [list(csv.reader(file.open())) for file in tmp_path.glob("clean/*.csv")]
+    assert all(file[0][17:] == ["", "MARCA", "A.B", "STATE"] for file in files)
+    assert sorted([row[1], row[6], *row[17:]] for file in files for row in file[1:]) == [
+        ["", "12345678.9", "", "b", "c", "a"],
+        ["2024-01-25", "12345678.9", "d", "b", "", "a"],
+    ]
+    assert ("a.b", "1") in section(written(tmp_path / "report"), "nulls", "item", "n")
+
+
 def test_the_command_line_runs_and_lists_jobs(spark, odd_shop, tmp_path, capsys):
     assert main(["run", "approx_key_diff", odd_shop.folder, str(tmp_path)]) == 0
     assert {path.name for path in tmp_path.iterdir()} == {"keys_before", "keys_after", "result"}
