@@ -6,22 +6,33 @@ attempt. That gives ``foreachBatch`` sinks their exactly-once effect. A table ha
 time.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, field
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerwash.functions.columns import quoted
+from ledgerwash.operators.columns import union_all
 from ledgerwash.operators.lookup import attach
-from ledgerwash.sources.files import finished_folders, replacing
+from ledgerwash.scratch import Stored
+from ledgerwash.sources.files import OwnFolder, finished_folders, replacing
 
 BATCH = "batch"
 
 _FOLDER_PREFIX = f"{BATCH}="
 _DELETED = "_deleted"
 
+# Folders for a keyed table's changes: single batches, merged runs of them, merged runs of those...
+_TIERS = ("changes", "merged-1", "merged-2", "merged-3")
+
+# A clustered table is read in pages of so many rows, and its keys are sought in cells of that size.
+_PAGE_BITS = 12
+_MOST_CELLS = 2**16
+_MOST_RANGES = 256
+
 
 @dataclass(frozen=True)
 class AppendTable:
@@ -30,6 +41,7 @@ class AppendTable:
     spark: SparkSession
     path: str
     schema: str
+    _written: dict[int, OwnFolder] = field(default_factory=dict, init=False, compare=False)
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the finished batches, in order; optionally only those below ``before``."""
@@ -44,8 +56,15 @@ class AppendTable:
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store ``rows`` as the given batch."""
         columns = StructType.fromDDL(self.schema).names
-        folder = self._folder(batch)
-        replacing(rows.select(*map(quoted, columns)), folder).parquet(folder)
+        folder = self.folder(batch)
+        writer = replacing(rows.select(*map(quoted, columns)), folder)
+        writer.option("parquet.page.row.count.limit", 2**_PAGE_BITS).parquet(folder)
+        self._written[batch] = OwnFolder(self.spark, folder)
+
+    def keep_only(self, batches: Collection[int]) -> None:
+        """Remove the other batches that were written through this object. Earlier runs' stay."""
+        for batch in self._written.keys() - batches:
+            self._written.pop(batch).remove()
 
     def read(self, batches: Sequence[int] | None = None, *, numbered: bool = False) -> DataFrame:
         """Read some batches, or all. With ``numbered``, a column tells each row's batch."""
@@ -53,10 +72,11 @@ class AppendTable:
         reader = self.spark.read.schema(f"{self.schema}, {BATCH} bigint")
         if batches:
             reader = reader.option("basePath", self.path)
-        rows = reader.parquet(*map(self._folder, batches))
+        rows = reader.parquet(*map(self.folder, batches))
         return rows if numbered else rows.drop(BATCH)
 
-    def _folder(self, batch: int) -> str:
+    def folder(self, batch: int) -> str:
+        """Where a batch lies."""
         return f"{self.path}/{_FOLDER_PREFIX}{batch}"
 
 
@@ -64,8 +84,11 @@ class KeyedTable:
     """A table with one row per key, whose rows can be replaced and deleted.
 
     A batch stores only the rows that it changes, and a reader lays the changes over the latest
-    snapshot. Every ``compact_every`` batches, a new snapshot keeps that work bounded. Folders older
-    than the previous snapshot are never read again, and can be left to the storage's expiry rules.
+    snapshot. Every ``compact_every`` batches are merged into one, and so are as many of those, so a
+    reader opens few folders while a row is rewritten only a few times.
+
+    Without ``keep_history``, folders that this run wrote are removed once no retry can need them,
+    which is one batch after they were merged.
     """
 
     def __init__(
@@ -74,34 +97,45 @@ class KeyedTable:
         path: str,
         schema: str,
         keys: Sequence[str],
-        compact_every: int = 32,
+        compact_every: int = 8,
+        keep_history: bool = True,
     ) -> None:
         self._snapshots = AppendTable(spark, f"{path}/snapshots", schema)
-        self._changes = AppendTable(spark, f"{path}/changes", f"{schema}, {_DELETED} boolean")
+        change_schema = f"{schema}, {_DELETED} boolean"
+        self._tiers = [AppendTable(spark, f"{path}/{name}", change_schema) for name in _TIERS]
         self._keys = [quoted(key) for key in keys]
         self._compact_every = compact_every
+        self._keep_history = keep_history
 
     def next_batch(self) -> int:
         """The number that follows the last finished batch; 0 for a new table."""
-        return max(self._snapshots.next_batch(), self._changes.next_batch())
+        return max(table.next_batch() for table in (self._snapshots, *self._tiers))
 
     def replace(self, rows: DataFrame, batch: int) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._snapshots.write(rows, batch)
+        self._tidy(batch)
+        self._snapshots.write(self._arranged(rows), batch)
 
     def merge(self, rows: DataFrame, batch: int, delete_where: Column | bool = False) -> None:
         """Insert or replace ``rows``, one per key, but delete the keys where a condition holds."""
-        self._changes.write(rows.withColumn(_DELETED, F.lit(delete_where)), batch)
-        if len(self._parts(batch + 1)[1]) >= self._compact_every:
-            self.replace(self.read(before=batch + 1), batch)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a given batch."""
-        snapshot, later = self._parts(before)
-        rows = self._snapshots.read(snapshot)
-        if not later:
+        self._tidy(batch)
+        self._tiers[0].write(self._arranged(rows.withColumn(_DELETED, F.lit(delete_where))), batch)
+        for tier, higher in pairwise([*self._tiers, self._snapshots]):
+            batches = self._parts(batch + 1)[tier]
+            if len(batches) < self._compact_every:
+                break
+            is_last = higher is self._snapshots
+            merged = self.read(batch + 1) if is_last else self._latest_changes({tier: batches})
+            higher.write(self._arranged(merged), batch)
+
+    def read(self, before: int | None = None, keys_where: Column | bool = True) -> DataFrame:
+        """The current rows, or those before a given batch; optionally only for some of the keys."""
+        parts = self._parts(before)
+        snapshot = parts.pop(self._snapshots)
+        rows = self._snapshots.read(snapshot).where(F.lit(keys_where))
+        if not any(parts.values()):
             return rows
-        changes = self._latest_changes(later)
+        changes = self._latest_changes(parts).where(F.lit(keys_where))
         changed = changes.where(~F.col(_DELETED)).drop(_DELETED)
         if not snapshot:
             return changed
@@ -110,15 +144,70 @@ class KeyedTable:
         untouched = attach(rows.select("*", key), changes.select(key), ["_key"], "left_anti")
         return untouched.drop("_key").unionByName(changed)
 
-    def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The latest snapshot, if there is one, and the batches of changes that follow it."""
-        snapshot = self._snapshots.batches(before)[-1:]
-        covered = max(snapshot, default=-1)
-        return snapshot, [batch for batch in self._changes.batches(before) if batch > covered]
-
-    def _latest_changes(self, batches: Sequence[int]) -> DataFrame:
-        if len(batches) == 1:
-            return self._changes.read(batches)
-        changes = self._changes.read(batches, numbered=True)
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _parts(self, before: int | None) -> dict[AppendTable, list[int]]:
+        """The latest snapshot, and in each tier the batches that nothing above it covers."""
+        parts = {self._snapshots: self._snapshots.batches(before)[-1:]}
+        covered = max(parts[self._snapshots], default=-1)
+        for tier in reversed(self._tiers):
+            parts[tier] = [batch for batch in tier.batches(before) if batch > covered]
+            covered = max(parts[tier], default=covered)
+        return parts
+
+    def _latest_changes(self, parts: dict[AppendTable, list[int]]) -> DataFrame:
+        changes = union_all(tier.read(own, numbered=True) for tier, own in parts.items() if own)
+        if sum(map(len, parts.values())) == 1:
+            return changes.drop(BATCH)
         row = F.struct(*(quoted(name) for name in changes.columns if name != BATCH))
-        return changes.groupBy(*self._keys).agg(F.max_by(row, BATCH).alias("_row")).select("_row.*")
+        latest = changes.groupBy(*self._keys).agg(F.max_by(row, BATCH).alias("_row"))
+        # Keys come from the grouping, so that a filter on them reaches the files.
+        columns = map(quoted, changes.drop(BATCH).columns)
+        return latest.select(*(name if name in self._keys else f"_row.{name}" for name in columns))
+
+    def _tidy(self, batch: int) -> None:
+        if not self._keep_history:
+            for table, needed in self._parts(before=batch).items():
+                table.keep_only(needed)
+
+
+class ClusteredTable(KeyedTable):
+    """A keyed table whose files are sorted by key, so that a few rows can be fetched cheaply.
+
+    The first key must be an integer. Rows are read twice when they are written.
+    """
+
+    def rows_with(self, values: Stored, before: int | None = None) -> DataFrame:
+        """The rows whose first key is among the distinct ``values``, a table of that column.
+
+        Ranges that cover the values are pushed down to Parquet, which skips the other pages.
+        """
+        (name,) = values.frame.columns
+        key = F.col(self._keys[0])
+        if not any(self._parts(before).values()):
+            return self.read(before)
+        cells = values.frame.select(F.shiftright(key, _PAGE_BITS)).dropna().distinct()
+        found = sorted(row[0] for row in cells.take(_MOST_CELLS + 1))
+        # Values that are scattered more widely than that leave nothing to skip.
+        is_near = len(found) > _MOST_CELLS or _in_ranges(key, _covering_ranges(found))
+        return attach(self.read(before, is_near), values, [name], "left_semi")
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(*self._keys).sortWithinPartitions(*self._keys)
+
+
+def _covering_ranges(cells: list[int]) -> list[tuple[int, int]]:
+    """Cover sorted cells with a bounded number of key ranges, leaving out the widest gaps."""
+    gaps = sorted(pairwise(cells), key=lambda gap: gap[0] - gap[1])[: _MOST_RANGES - 1]
+    inner = sorted(cell for gap in gaps if gap[1] - gap[0] > 1 for cell in gap)
+    edges = [*cells[:1], *inner, *cells[-1:]]
+    return [(a << _PAGE_BITS, (b + 1 << _PAGE_BITS) - 1) for a, b in zip(edges[::2], edges[1::2])]
+
+
+def _in_ranges(key: Column, ranges: list[tuple[int, int]]) -> Column:
+    """A balanced disjunction, since a long chain would overflow the planner's stack."""
+    if len(ranges) <= 1:
+        return key.between(*ranges[0]) if ranges else F.lit(False)
+    half = len(ranges) // 2
+    return _in_ranges(key, ranges[:half]) | _in_ranges(key, ranges[half:])

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from ledgerwash.feed import VERSION, with_event_time
 from ledgerwash.functions.numbers import parse_money, to_number
 from ledgerwash.functions.text import non_empty, title_case, trim
-from ledgerwash.operators.lookup import attach
+from ledgerwash.operators.columns import union_all
 from ledgerwash.operators.ordering import with_previous
 from ledgerwash.plans.standardize import standard_status
-from ledgerwash.scratch import output_folder
-from ledgerwash.sources.batches import BATCH, AppendTable, KeyedTable
+from ledgerwash.scratch import checkpoint, output_folder, store
+from ledgerwash.sources.batches import ClusteredTable, KeyedTable
 from ledgerwash.streaming.redeliveries import first_deliveries
 from ledgerwash.streaming.runner import CATCH_UP, Pace, read_feed, run_stream
 
@@ -26,6 +26,7 @@ _HOUR_SCHEMA = (
     "bad_price bigint, bad_fee bigint, no_seller bigint"
 )
 _VERSION_SCHEMA = "line_id bigint, event_time timestamp, message_id bigint, status string"
+_VERSION_KEY = ("line_id", "message_id")
 _STATUS_PAIR = ("old_status", "new_status")
 _TRANSITION_SCHEMA = "old_status string, new_status string, transitions bigint, lines bigint"
 
@@ -35,7 +36,8 @@ def stream_quality_windows(
 ) -> DataFrame:
     """Count messages per UTC hour of change: late ones, deletions, and missing or bad values."""
     output_dir = output_folder(spark, output_dir)
-    hours = KeyedTable(spark, f"{output_dir}/hours", _HOUR_SCHEMA, ["window_start"])
+    path = f"{output_dir}/hours"
+    hours = KeyedTable(spark, path, _HOUR_SCHEMA, ["window_start"], keep_history=False)
     is_change = ~F.col("is_deleted")
     delay = F.unix_micros("received_at") - F.unix_micros("event_time")
     flags = {
@@ -65,19 +67,23 @@ def stream_status_transitions(
 
     A late message takes its place among the versions, and may undo a transition. So a batch works
     out the transitions of the lines it touches twice, without and with its own messages, and adds
-    the difference to the stored counts.
+    the difference to the stored counts. The versions of other lines are skipped, not read.
     """
     output_dir = output_folder(spark, output_dir)
-    versions = AppendTable(spark, f"{output_dir}/versions", _VERSION_SCHEMA)
-    counts = KeyedTable(spark, f"{output_dir}/transitions", _TRANSITION_SCHEMA, _STATUS_PAIR)
+    versions = ClusteredTable(
+        spark, f"{output_dir}/versions", _VERSION_SCHEMA, _VERSION_KEY, keep_history=False
+    )
+    counts = KeyedTable(
+        spark, f"{output_dir}/transitions", _TRANSITION_SCHEMA, _STATUS_PAIR, keep_history=False
+    )
 
     def correct(batch: DataFrame, number: int) -> None:
-        versions.write(batch.distinct(), number)
-        touched = versions.read([number]).select("line_id").distinct()
-        history = attach(versions.read(numbered=True), touched, ["line_id"], "left_semi")
+        arrived = checkpoint(batch.distinct())
+        earlier = versions.rows_with(store(arrived.select("line_id").distinct()), before=number)
+        versions.merge(arrived, number)
         totals = (
             counts.read(before=number)
-            .unionByName(_transition_changes(history, number))
+            .unionByName(_transition_changes(earlier, arrived))
             .groupBy(*_STATUS_PAIR)
             .agg(F.sum("transitions").alias("transitions"), F.sum("lines").alias("lines"))
         )
@@ -92,9 +98,10 @@ def stream_status_transitions(
     return counts.read()
 
 
-def _transition_changes(history: DataFrame, batch: int) -> DataFrame:
-    """Each line's transitions with the given batch (counted as plus) and without it (as minus)."""
-    sides = F.when(F.min(BATCH) < batch, F.lit([1, -1])).otherwise(F.lit([1]))
+def _transition_changes(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Each line's transitions with the arrived versions (as plus) and without them (as minus)."""
+    history = union_all([earlier.withColumn("is_old", F.lit(True)), arrived])
+    sides = F.when(F.max("is_old"), F.lit([1, -1])).otherwise(F.lit([1]))
     both_histories = (
         history.groupBy("line_id", *VERSION, F.col("status").alias("new_status"))
         .agg(sides.alias("sides"))

@@ -7,16 +7,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def first_deliveries(messages: DataFrame) -> DataFrame:
-    """Drop the redeliveries of a message, however late. The state holds only the message ids.
+def first_deliveries(messages: DataFrame, key: str = "message_id") -> DataFrame:
+    """Keep one message for each value of ``key``, however late the others come.
 
-    On a stream, ``dropDuplicates`` shuffles every copy, so a message that is stuck in redelivery
-    would flood one task. Copies are therefore thinned out first, where they are read.
+    The state holds only the keys. On a stream, ``dropDuplicates`` shuffles every copy, so a message
+    that is stuck in redelivery would flood one task. Copies are therefore thinned out first, where
+    they are read.
     """
-    return messages.mapInArrow(_thinned, messages.schema).dropDuplicates(["message_id"])
 
+    def thinned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers = batch[key].dictionary_encode(null_encoding="encode").indices
+            yield batch.take(np.unique(numbers.to_numpy(), return_index=True)[1])
 
-def _thinned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        _, firsts = np.unique(batch["message_id"].to_numpy(), return_index=True)
-        yield batch.take(firsts)
+    return messages.mapInArrow(thinned, messages.schema).dropDuplicates([key])

@@ -20,7 +20,7 @@ from ledgerwash.purchases import (
 )
 from ledgerwash.scratch import checkpoint, output_folder, store
 from ledgerwash.sources.batches import AppendTable
-from ledgerwash.sources.tables import read_export, spread
+from ledgerwash.sources.tables import read_export
 from ledgerwash.streaming.redeliveries import first_deliveries
 from ledgerwash.streaming.runner import CATCH_UP, Pace, read_feed, run_stream
 
@@ -91,24 +91,28 @@ def stream_drop_duplicates(
 ) -> DataFrame:
     """Pass on a line only if its trimmed content is new, to the stream and to the export.
 
-    The job's memory is a column of digests in two tables, not streaming state, because it starts
-    with the whole export. A batch looks up its own digests in them, so they are only scanned.
+    Streaming state holds a digest of every content seen, so a batch costs what it holds, however
+    long the history. The export's digests enter the state as part of the first batch.
     """
     output_dir = output_folder(spark, output_dir)
     loaded = AppendTable(spark, f"{output_dir}/export_digests", "digest binary")
-    passed = AppendTable(spark, f"{output_dir}/new_lines", f"{RAW_LINE_SCHEMA}, digest binary")
+    passed = AppendTable(spark, f"{output_dir}/new_lines", RAW_LINE_SCHEMA)
     if not loaded.batches():
-        loaded.write(_with_digest(_content(read_export(spark, data_dir))), 0)
+        digests = _with_digest(_content(read_export(spark, data_dir))).select("digest")
+        loaded.write(digests.distinct(), 0)
 
     def pass_on(batch: DataFrame, number: int) -> None:
-        arrived = checkpoint(_with_digest(_content(spread(batch, "message_id")).distinct()))
-        earlier = loaded.read().union(passed.read(passed.batches(before=number)).select("digest"))
-        repeats = attach(earlier, arrived.select("digest"), ["digest"], "left_semi").distinct()
-        passed.write(attach(arrived, repeats, ["digest"], "left_anti"), number)
+        arrived = batch.where("has_arrived")
+        # Within one batch, a message may get into the state ahead of its twin from the export.
+        is_first = number == 0
+        passed.write(arrived.join(loaded.read(), "digest", "anti") if is_first else arrived, number)
 
     messages = read_feed(spark, data_dir, pace).where("NOT is_deleted")
-    run_stream(messages, pass_on, output_dir, pace)
-    return passed.read().drop("digest")
+    arrivals = _with_digest(_content(messages)).withColumn("has_arrived", F.lit(True))
+    exported = spark.readStream.schema(loaded.schema).parquet(loaded.folder(0))
+    unseen = first_deliveries(union_all([arrivals, exported]), "digest")
+    run_stream(unseen, pass_on, output_dir, pace)
+    return passed.read()
 
 
 def _new_changes(messages: DataFrame, *columns: str) -> DataFrame:

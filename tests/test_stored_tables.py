@@ -5,7 +5,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ledgerwash.plans import accounting, ledger, names, standardize
-from ledgerwash.sources.batches import KeyedTable
+from ledgerwash.scratch import store
+from ledgerwash.sources.batches import ClusteredTable, KeyedTable
 from tests.expected import ledger as expected_ledger
 from tests.expected import names as expected_names
 from tests.expected import values as v
@@ -36,6 +37,39 @@ def test_a_keyed_table_follows_its_changes_through_compaction(spark, table):
     assert not any("changes/batch=0" in file for file in table.read().inputFiles())
 
 
+def test_a_table_without_history_keeps_few_folders_and_only_removes_its_own(spark, tmp_path):
+    def opened():
+        return KeyedTable(spark, str(tmp_path), "id bigint, n int", ["id"], 2, keep_history=False)
+
+    def merge(table, number):
+        rows = spark.range(number, number + 3, numPartitions=1).withColumn("n", F.lit(number))
+        table.merge(rows, number, delete_where=(F.col("id") == number) & (number % 2 == 1))
+
+    merge(opened(), 0)
+    table = opened()
+    for number in [*range(1, 8), *range(7, 18)]:
+        merge(table, number)
+    assert_rows(table.read(), [*((n, n) for n in range(0, 18, 2)), (18, 17), (19, 17)])
+    folders = {str(path.relative_to(tmp_path)) for path in tmp_path.glob("*/batch=*")}
+    newest = {"changes/batch=16", "changes/batch=17", "merged-1/batch=17"}
+    assert folders == {"changes/batch=0", "snapshots/batch=15", *newest}
+
+
+def test_fetching_a_few_keys_reads_a_small_part_of_a_long_history(spark, tmp_path, configure):
+    table = ClusteredTable(spark, str(tmp_path), "id bigint, n int", ["id"])
+    for number in range(2):
+        scattered = spark.range(500_000).selectExpr("id * 7919 % 500000 AS id", f"{number} AS n")
+        table.merge(scattered, number)
+    wanted = [-5, 3, 250_000, 250_001, 499_999, 2**63 - 1]
+    configure({"spark.sql.adaptive.enabled": "false"})
+    found = table.rows_with(store(spark.createDataFrame([(key,) for key in wanted], "id bigint")))
+    assert_rows(found, [(key, 1) for key in wanted[1:-1]])
+
+    leaves = found._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(index).metrics() for index in range(leaves.size()))
+    assert 8 < sum(scan.apply("numOutputRows").value() for scan in scans) < 40_000
+
+
 def test_an_unfinished_batch_is_invisible_until_it_is_written_again(spark, table, tmp_path):
     table.replace(entries(spark, {1: "a"}), 0)
     with pytest.raises(PySparkException):
