@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from ledgerwash.plans import (
     accounting,
+    analysis,
     deliveries,
     estimates,
     learned,
@@ -20,7 +21,7 @@ from ledgerwash.plans import (
     snapshots,
     standardize,
 )
-from ledgerwash.streaming import current, monitoring, screening
+from ledgerwash.streaming import clean_lines, current, monitoring, screening
 
 Job = Callable[..., DataFrame]
 
@@ -41,6 +42,7 @@ def _jobs_in(*modules: ModuleType) -> dict[str, Job]:
 BATCH_JOBS = _jobs_in(
     sales,
     accounting,
+    analysis,
     ledger,
     deliveries,
     standardize,
@@ -52,5 +54,5 @@ BATCH_JOBS = _jobs_in(
     estimates,
     learned,
 )
-STREAM_JOBS = _jobs_in(screening, current, monitoring)
+STREAM_JOBS = _jobs_in(screening, current, monitoring, clean_lines)
 JOBS = BATCH_JOBS | STREAM_JOBS

@@ -10,10 +10,10 @@ def price_groups(rows):
     return v.groups(rows, "produto", "marca")
 
 
-def screened(rows):
+def screened(rows, history=None):
     """All rows, in order, with filled and rounded prices and the reason to drop them, if any."""
     statistics = {}
-    for key, group in price_groups(rows).items():
+    for key, group in price_groups(rows if history is None else history).items():
         prices = v.column(group, "valor")
         if (middle := v.median(prices)) is not None:
             statistics[key] = middle, v.quartiles([v.otherwise(p, middle) for p in prices])

@@ -4,9 +4,11 @@ from collections import defaultdict
 from datetime import timedelta
 from itertools import pairwise
 
+from tests.expected import repairs, sales
 from tests.expected import values as v
 from tests.expected.ledger import messages, replayed
-from tests.expected.prices import price_groups
+from tests.expected.names import extend_name_dictionary
+from tests.expected.prices import price_groups, screened
 from tests.expected.repairs import complete
 from tests.expected.standardize import NUMBERS, standardized
 
@@ -84,3 +86,30 @@ def stream_status_transitions(tables):
     for (old, new), ids in lines.items():
         counts = {"transitions": len(ids), "lines": len(set(ids))}
         yield {"old_status": old, "new_status": new} | counts
+
+
+def stream_clean_sales(tables):
+    names = {entry["name"]: entry["canonical"] for entry in extend_name_dictionary(tables)}
+
+    def prepared(raw):
+        outcome = sales.Outcome(raw).then(v.rewritten, produto=names.get)
+        return outcome.then(v.rewritten, valor=v.money, **sales.TITLES).then(sales.typed)
+
+    history = prepared(tables[EXPORT]).kept
+    fee = v.midpoint([row["frete"] for row in screened(history) if not row["reason"]])
+    brands = {row["produto"]: row["marca"] for row in sales.clean_sales(tables)}
+    live = sorted(replayed(tables), key=lambda row: row["line_id"])
+    return (
+        prepared([{name: row[name] for name in ("line_id", *v.LINE)} for row in live])
+        .then(repairs.one_seller)
+        .then(screened, history)
+        .drop(lambda row: None if row["reason"] == "no_price" else row["reason"])
+        .then(repairs.filled, {"frete": fee})
+        .then(repairs.totalled)
+        .drop(sales.incompleteness)
+        .then(repairs.filled, dict.fromkeys(["status", "cep", "pagamento"], "nan"))
+        .then(repairs.clamped)
+        .then(lambda rows: (r | {"marca": brands.get(r["produto"], r["marca"])} for r in rows))
+        .drop_repeats()
+        .kept
+    )

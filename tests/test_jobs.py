@@ -5,6 +5,7 @@ import pytest
 from ledgerwash.catalog import BATCH_JOBS
 from tests.expected import (
     accounting,
+    analysis,
     deliveries,
     learned,
     ledger,
@@ -19,7 +20,7 @@ from tests.expected import (
 from tests.support import assert_rows, run_ahead
 
 MODULES = [sales, accounting, ledger, deliveries, standardize, repairs, prices, names, quality]
-MODULES += [snapshots, learned]
+MODULES += [snapshots, learned, analysis]
 EXPECTED = {name: vars(m)[name] for name in BATCH_JOBS for m in MODULES if name in vars(m)}
 
 # These have their own tests, by error bounds or by accuracy on held-out rows.
@@ -55,7 +56,15 @@ def test_on_odd_rows(odd_results, odd_shop, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["clean_sales", "clean_sales_corrected", "similarity_join", "csv_file_validation"]
+    "name",
+    [
+        "clean_sales",
+        "clean_sales_corrected",
+        "consolidate_purchases",
+        "csv_file_validation",
+        "monthly_drift",
+        "similarity_join",
+    ],
 )
 def test_on_the_shops_tables(spark, small_shop, name):
     check(spark, name, small_shop)
@@ -71,6 +80,7 @@ def test_on_the_shops_tables(spark, small_shop, name):
         "fuzzy_threshold_sweep",
         "iqr_filter_until_stable",
         "learn_match_threshold",
+        "monthly_drift",
         "similar_name_components",
         "standardize_lines",
     ],

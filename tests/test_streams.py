@@ -29,6 +29,7 @@ LAST_TABLE = {
     "stream_seller_mode": "purchases/changes",
     "stream_quality_windows": "hours/changes",
     "stream_status_transitions": "transitions/snapshots",
+    "stream_clean_sales": "clean/changes",
 }
 
 
@@ -91,6 +92,23 @@ def test_a_flood_of_redeliveries_is_thinned_before_the_shuffle(spark, odd_shop,
     assert state.customMetrics["numDroppedDuplicateRows"] < 10
 
 
+def test_later_batches_are_deduplicated_without_reading_any_history(spark, odd_shop, tmp_path):
+    feed = odd_shop["purchase_feed"]
+    write_rows(tmp_path / "purchase_export.parquet", "purchase_export", odd_shop["purchase_export"])
+    for part in range(2):
+        path = tmp_path / "purchase_feed.parquet" / f"{part}.parquet"
+        write_rows(path, "purchase_feed", feed[part::2])
+        for file in tmp_path.glob("out/export_digests/*/*.parquet"):
+            file.write_text("made unreadable for the test")
+        passed = STREAM_JOBS["stream_drop_duplicates"](spark, str(tmp_path), f"{tmp_path}/out")
+    assert_rows(passed, expected.stream_drop_duplicates(odd_shop))
+
+
+def test_the_shops_feed_is_cleaned_by_the_lessons_of_its_export(spark, small_shop):
+    cleaned = STREAM_JOBS["stream_clean_sales"](spark, small_shop.folder)
+    assert_rows(cleaned, expected.stream_clean_sales(small_shop))
+
+
 def test_a_stream_leaves_the_session_settings_alone(spark, empty_shop):
     before = spark.conf.getAll
     assert STREAM_JOBS["stream_upsert_lines"](spark, empty_shop.folder).isEmpty()
