@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from ledgerwash.functions.hashing import scramble
 from ledgerwash.llm.arrays import eight_bytes, flat_bytes, text_chunks
 from ledgerwash.llm.documents import ID, TEXT, id_and_bytes, one_per_id, text_bytes, with_results
-from ledgerwash.operators.ordering import with_ordinal
-from ledgerwash.scratch import store
+from ledgerwash.operators.ordering import running_total, with_ordinal
+from ledgerwash.scratch import checkpoint, store
 
 BUCKETS = 2**16
 
@@ -40,10 +40,16 @@ _DITTO = 1
 
 
 def importance_resample(
-    documents: DataFrame, target: DataFrame, share: float, buckets: int = BUCKETS, seed: int = 0
+    documents: DataFrame,
+    target: DataFrame,
+    size: float | DataFrame,
+    buckets: int = BUCKETS,
+    seed: int = 0,
 ) -> DataFrame:
-    """Sample ``share`` of the documents, rounded up, favouring those like the ``target`` texts.
+    """Sample documents without replacement, favouring those like the ``target`` texts.
 
+    ``size`` is the share to keep, rounded up. It may instead be a table of verdicts (doc_id,
+    is_good) on some documents; the sample then has the size that agrees with the most of them.
     Adds ``log_weight``, ``draw`` (the order in which the sample takes documents, from 1) and
     ``kept``, replacing columns of those names. Both models are counted over all their texts.
 
@@ -52,15 +58,18 @@ def importance_resample(
     ``seed`` and the id; ties go to the smaller id. Rows without an id are left out, rows that
     share one count once (see ``one_per_id``), and an empty table gives an empty result.
     """
-    if not 0 <= share <= 1:
-        raise ValueError(f"The share to keep must lie between 0 and 1, not {share}.")
+    if not isinstance(size, DataFrame) and not 0 <= size <= 1:
+        raise ValueError(f"The share to keep must lie between 0 and 1, not {size}.")
     documents = one_per_id(documents)
     weigh = partial(_log_weights, log_ratios=fit_log_ratios(documents, target, buckets))
     weights = store(id_and_bytes(documents).mapInArrow(weigh, f"{ID} bigint, log_weight double"))
     keyed = weights.frame.withColumn("key", F.col("log_weight") + gumbel_noise(F.col(ID), seed))
-    drawn = with_ordinal(keyed, [], [F.desc("key"), ID], "draw")
-    kept = F.col("draw") <= math.ceil(round(share * weights.rows, 6))
-    return with_results(documents, drawn.select(ID, "log_weight", "draw", kept.alias("kept")))
+    drawn = checkpoint(with_ordinal(keyed, [], [F.desc("key"), ID], "draw").drop("key"))
+    if isinstance(size, DataFrame):
+        k = _best_size(drawn, size, weights.rows)
+    else:
+        k = math.ceil(round(size * weights.rows, 6))
+    return with_results(documents, drawn.withColumn("kept", F.col("draw") <= k))
 
 
 def fit_log_ratios(raw: DataFrame, target: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
@@ -87,6 +96,18 @@ def gumbel_noise(key: Column, seed: int) -> Column:
     return -F.ln(-F.ln(uniform))
 
 
+def _best_size(drawn: DataFrame, verdicts: DataFrame, documents: int) -> int:
+    """The largest sample in which good verdicts outnumber bad ones by the most."""
+    points = F.sum(2 * F.col("is_good").cast("int") - 1).alias("points")
+    judged = drawn.join(verdicts.groupBy(ID).agg(points).dropna(), ID).select("draw", "points")
+    best, total = (
+        running_total(judged, [], ["draw"], F.col("points"))
+        .agg(F.max(F.struct("before", "draw")), F.sum("points"))
+        .first()
+    )
+    return documents if best is None or total >= best.before else best.draw - 1
+
+
 def _bucket_counts(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(buckets, np.int64)
     for chunk in text_chunks(batches):

@@ -39,14 +39,14 @@ NEIGHBOURS = 5
 def resample_like_labelled(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Resample towards the documents that are labelled as of good quality and not as toxic.
 
-    The share kept is the share of good ones among the quality labels. Without any good label there
-    is nothing to resemble, and all documents are kept.
+    The sample is as large as agrees best with the quality labels. Without any good label there is
+    nothing to resemble, and all documents are kept.
     """
-    is_good = F.col("quality") == 1
-    judged = store(labels.select(ID, "quality", "toxic"), share=F.avg(is_good.cast("double")))
-    examples = judged.frame.where(is_good & ~F.col("toxic").eqNullSafe(1)).select(ID).distinct()
+    verdicts = labels.select(ID, (F.col("quality") == 1).alias("is_good"), "toxic")
+    good = verdicts.where("is_good AND NOT toxic <=> 1").select(ID).distinct()
+    examples = store(good.join(documents.select(ID).distinct(), ID, "left_semi"))
     target = attach(documents.select(ID, TEXT), examples, [ID], "left_semi", row_id=ID)
-    return importance_resample(documents, target, judged.metrics["share"] or 1.0)
+    return importance_resample(documents, target, verdicts if examples.rows else 1.0)
 
 
 def standard_curriculum(documents: DataFrame) -> Curriculum:
