@@ -4,7 +4,7 @@ Two 64-bit fingerprints that differ in at most d bits agree in at least 8 - d of
 Distinct fingerprints are posted under (position, byte). For the pairs that meet in a list, the
 shared positional bytes are tallied; those that reach 8 - d are verified by counting bits.
 
-A pair agrees in one of its first d + 1 bytes, so only those are posted. It also agrees in two of its
+A pair agrees in one of its first d + 1 bytes, so only those are posted. It agrees in two of its
 first d + 2, and so on. A list that is too long is therefore split by the next shared byte, again
 and again, without losing a pair. That keeps the work near linear as the corpus grows.
 """
@@ -42,7 +42,7 @@ def group_near_duplicates(
 ) -> DataFrame:
     """Add ``fingerprint`` and ``component_id``, replacing columns of those names.
 
-    A fingerprint has each bit that is set in over half the XXH64 hashes of the text's shingles, with
+    A fingerprint has each bit that is set in over half the XXH64 hashes of the shingles, with
     A to Z lower-cased. Fingerprints link at ``max_distance`` differing bits or fewer, and the
     component is the smallest doc_id that links lead to. Copies are never expanded into pairs.
 

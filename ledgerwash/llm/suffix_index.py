@@ -151,7 +151,7 @@ class SuffixIndex:
 
     @contextmanager
     def _catalog_name(self) -> Iterator[str]:
-        """Spark knows of bucketing only through its catalog, so levels are entered there briefly."""
+        """Spark knows of bucketing only through its catalog, so levels enter it briefly."""
         table = f"suffix_level_{uuid4().hex}"
         try:
             yield table
@@ -195,7 +195,7 @@ def _side_by_side(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
 def _sort_chunks(
     batches: Iterable[pa.RecordBatch], sampling: SuffixSampling
 ) -> Iterator[pa.RecordBatch]:
-    """Build each chunk's suffix array. Matches within a chunk come out as entries without a head."""
+    """Build each chunk's suffix array. Matches within a chunk become entries without a head."""
     for chunk in text_chunks(batches, _SORTED_AT_ONCE_BYTES):
         data, offsets = flat_bytes(chunk[TEXT])
         suffixes = sampling.sample(data, offsets)

@@ -54,7 +54,7 @@ class SuffixSampling:
 
     @property
     def depth(self) -> int:
-        """How many bytes the head of a suffix has. Suffixes are sorted and matched by their heads."""
+        """The length of a suffix's head: the bytes that it is sorted and matched by."""
         return min(self.length, max(8, self.length // 5))
 
     @property
@@ -82,7 +82,7 @@ class SuffixSampling:
         return Suffixes(row, position, start, end).take(end - start >= self.length)
 
     def _choose(self, grams: np.ndarray) -> np.ndarray:
-        """Two rows: the strings at which the choice changes, and the suffix chosen from there on."""
+        """Two rows: the strings at which the choice changes, and the suffix that each chooses."""
         hashes = (grams << np.uint64(64 - 8 * min(8, self.depth))) * _MULTIPLIER
         lowest = (hashes & ~_LOW_HALF) | np.arange(len(grams), dtype=np.uint64)
         covered = 1

@@ -37,7 +37,7 @@ def assert_standard_mix(supply, taken, rows):
         drawn[source] += taken.get(doc_id, 0)
         largest[source] = max(largest[source], size)
     targets = reshared_targets(sizes)
-    expected = [(n, size, sizes[source], targets[source]) for n, (source, size) in documents.items()]
+    expected = [(n, size, sizes[s], targets[s]) for n, (s, size) in documents.items()]
     assert_rows(supply.select("doc_id", "size", "source_size", "target"), expected)
     assert all(abs(drawn[source] - targets[source]) <= largest[source] / 2 for source in sizes)
 
@@ -63,7 +63,8 @@ def test_odd_documents_are_mixed_alike_by_the_routes_for_large_data(spark, reque
 
 
 def test_each_source_is_drawn_as_the_integral_of_its_schedule_demands(spark):
-    schedules = {"fading": [4, 0], "flat": [2], "late": [0, 0, 0, 6, 4], "off": [-1, None], "none": []}
+    schedules = {"fading": [4, 0], "flat": [2], "late": [0, 0, 0, 6, 4]}
+    schedules |= {"off": [-1, None], "none": []}
     rows = [(n, "four words are here", list(schedules)[n % 5]) for n in range(2000)]
     lookup = F.create_map(*(F.lit(part) for pair in schedules.items() for part in pair))
     mix = plan_curriculum(frame_of(spark, rows), lookup[F.col("source")], budget=0.6)

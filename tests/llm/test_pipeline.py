@@ -69,5 +69,5 @@ def test_odd_and_empty_tables_pass_through_with_their_extra_columns(spark, small
 def test_redaction_keeps_rows_with_nulls_and_repeated_rows(spark, small_shop):
     documents = frame_of(spark, odd_documents())
     redacted = corpus_pipeline.redact_secrets(spark, documents, small_shop.folder).collect()
-    expected = [(n, "[REDACTED]" if base_findings(text) else text, s) for n, text, s in odd_documents()]
+    expected = [(n, "[REDACTED]" if base_findings(t) else t, s) for n, t, s in odd_documents()]
     assert Counter(row[:3] for row in redacted) == Counter(expected)

@@ -10,7 +10,11 @@ from tests.llm.corpus import frame_of, numbered, odd_documents, physical_plan, s
 from tests.support import assert_rows
 
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([\w+/.=-]+)"""
-KINDS = {"assign": (ASSIGNMENT, 2, 12), "access": ("AKIA[A-Z0-9]+", 0, 18), "hex": ("[0-9a-f]+", 0, 16)}
+KINDS = {
+    "assign": (ASSIGNMENT, 2, 12),
+    "access": ("AKIA[A-Z0-9]+", 0, 18),
+    "hex": ("[0-9a-f]+", 0, 16),
+}
 
 # Every credential in this file is made up for the test.
 HEX = "0123456789abcdef"

@@ -37,7 +37,9 @@ def test_the_job_finds_what_brute_force_finds(spark, shop):
 
 
 @settings(deadline=None, database=None)
-@given(arrays(np.int64, (30, 3), elements=st.integers(-3, 3)), st.integers(1, 40), st.integers(1, 4))
+@given(
+    arrays(np.int64, (30, 3), elements=st.integers(-3, 3)), st.integers(1, 40), st.integers(1, 4)
+)
 def test_stopping_early_never_loses_a_tie(vectors, k, queries):
     ids, scores = SortedLists(np.arange(30), vectors).top_k(vectors[:queries], k)
     everything = vectors[:queries] @ vectors.T
@@ -56,10 +58,12 @@ def test_few_vectors_are_scored_when_the_bound_falls_fast():
 def test_ties_copies_and_odd_rows_across_shards_and_blocks(spark, k):
     random = Random(0)
     vectors = {n: [random.randint(-2, 2) for _ in range(3)] for n in range(-5, 40)}
-    vectors |= {40: [], 41: [0, 0, 0], 42: [1], 43: [1, 1, 1, 9], 44: [2**30 + 1] * 2, 45: [2**30 + 3]}
+    vectors |= {40: [], 41: [0, 0, 0], 42: [1], 43: [1, 1, 1, 9]}
+    vectors |= {44: [2**30 + 1] * 2, 45: [2**30 + 3]}
     unusable = [(50, None), (51, [1, None, 1]), (None, [1, 1, 1]), (52, [2**40])]
     rows = [*vectors.items(), *unusable, (1, vectors[1]), (43, [0]), (2, None)]
-    frame = spark.createDataFrame(rows, SCHEMA).withColumns({"score": F.lit(""), "shard": F.lit("")})
+    clashing = {"score": F.lit(""), "shard": F.lit("")}
+    frame = spark.createDataFrame(rows, SCHEMA).withColumns(clashing)
     found = top_k_search(frame, frame, k, shard_vectors=7, block_queries=20)
     assert_rows(found, brute_force(vectors, vectors, k))
 
