@@ -8,7 +8,7 @@ Packing", 2025).
 """
 
 from bisect import bisect_left, insort
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched, pairwise
@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerwash.llm.arrays import text_chunks
 from ledgerwash.llm.documents import ID, TEXT, id_and_bytes
-from ledgerwash.llm.tokenizing import ENCODED_AT_ONCE_BYTES, Encoder, Vocabulary
+from ledgerwash.llm.tokenizing import ENCODED_AT_ONCE_BYTES, Encoder, Vocabulary, encoder_per_worker
 from ledgerwash.operators.lookup import attach
 from ledgerwash.operators.ordering import running_total
 from ledgerwash.scratch import stage
@@ -100,7 +100,8 @@ def pack_documents(
         F.monotonically_increasing_id().alias("row_id"),
         "*",
     )
-    pack = partial(_pack_pools, vocabulary=vocabulary, shape=shape)
+    encoder = encoder_per_worker(documents.sparkSession, vocabulary)
+    pack = partial(_pack_pools, encoder=encoder, shape=shape)
     pieces = stage(located.mapInArrow(pack, from_arrow_schema(_PIECES)))
 
     counters = ("sequence_id", "step")
@@ -115,9 +116,9 @@ def pack_documents(
 
 
 def _pack_pools(
-    batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, shape: PackingShape
+    batches: Iterable[pa.RecordBatch], encoder: Callable[[], Encoder], shape: PackingShape
 ) -> Iterator[pa.RecordBatch]:
-    for pool in _pools(_encoded(batches, vocabulary), shape.pool_tokens):
+    for pool in _pools(_encoded(batches, encoder), shape.pool_tokens):
         sequences = _pack_tiers(_route([len(document.ids) for document in pool], shape.tiers))
         steps = [step for tier in shape.tiers for step in _steps(sequences[tier], tier, shape)]
         # Training should meet all sizes and costs throughout, not one after the other.
@@ -125,11 +126,11 @@ def _pack_pools(
         yield pa.record_batch(list(zip(*_piece_rows(pool, steps))), schema=_PIECES)
 
 
-def _encoded(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[_Document]:
-    encoder = None
+def _encoded(
+    batches: Iterable[pa.RecordBatch], encoder: Callable[[], Encoder]
+) -> Iterator[_Document]:
     for chunk in text_chunks(batches, ENCODED_AT_ONCE_BYTES):
-        encoder = encoder or Encoder(vocabulary)
-        ids, bounds = encoder.encode(chunk[TEXT])
+        ids, bounds = encoder().encode(chunk[TEXT])
         places = (chunk[name].to_pylist() for name in ("file", "split", "row_id", ID))
         yield from map(_Document, *places, np.split(ids, bounds[1:-1]))
 

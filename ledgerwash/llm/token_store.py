@@ -14,7 +14,7 @@ leaves no broken file. The folder must be on a file system that PyArrow can open
 
 import json
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
@@ -31,7 +31,7 @@ from xxhash import xxh64_intdigest
 from ledgerwash.llm.arrays import run_bounds, text_chunks
 from ledgerwash.llm.documents import ID, TEXT, id_and_bytes, one_per_id
 from ledgerwash.llm.perfect_hash import NO_SLOT, PerfectHash
-from ledgerwash.llm.tokenizing import ENCODED_AT_ONCE_BYTES, Encoder, Vocabulary
+from ledgerwash.llm.tokenizing import ENCODED_AT_ONCE_BYTES, Encoder, Vocabulary, encoder_per_worker
 from ledgerwash.operators.lookup import attach
 from ledgerwash.operators.ordering import running_total
 from ledgerwash.scratch import stage
@@ -156,7 +156,8 @@ def write_token_store(
     store = TokenStore(uri, "<u2" if vocabulary.largest_id() < 2**16 else "<u4", parts=1)
 
     in_order = id_and_bytes(one_per_id(documents)).repartitionByRange(ID).sortWithinPartitions(ID)
-    write = partial(_write_shards, store=store, vocabulary=vocabulary, shard_tokens=shard_tokens)
+    encoder = encoder_per_worker(spark, vocabulary)
+    write = partial(_write_shards, store=store, encoder=encoder, shard_tokens=shard_tokens)
     placed = stage(
         in_order.mapInArrow(write, f"{ID} bigint, shard bigint, offset bigint, n_tokens bigint")
     )
@@ -173,16 +174,18 @@ def write_token_store(
 
 
 def _write_shards(
-    batches: Iterable[pa.RecordBatch], store: TokenStore, vocabulary: Vocabulary, shard_tokens: int
+    batches: Iterable[pa.RecordBatch],
+    store: TokenStore,
+    encoder: Callable[[], Encoder],
+    shard_tokens: int,
 ) -> Iterator[pa.RecordBatch]:
     """Write a task's sorted documents, and tell where each one lies."""
-    encoder = Encoder(vocabulary)
     chunks = text_chunks(batches, min(ENCODED_AT_ONCE_BYTES, shard_tokens))
     for opening in chunks:
         shard, written = opening[ID][0].as_py(), 0
         with _writing(store.uri, f"shards/{shard}.bin") as file:
             for chunk in chain([opening], chunks):
-                ids, bounds = encoder.encode(chunk[TEXT])
+                ids, bounds = encoder().encode(chunk[TEXT])
                 file.write(ids.astype(store.id_type).tobytes())
                 places = {"offset": written + bounds[:-1], "n_tokens": np.diff(bounds)}
                 yield pa.record_batch({ID: chunk[ID], "shard": [shard] * len(chunk), **places})

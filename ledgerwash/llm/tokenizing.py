@@ -1,30 +1,32 @@
 """Turning texts into token ids inside tasks, with a file of the ``tokenizers`` library."""
 
 import os
-from dataclasses import dataclass, field
-from itertools import batched, pairwise
+from collections.abc import Callable
+from dataclasses import astuple, dataclass, field
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from ledgerwash.llm.arrays import binary_array, flat_bytes
+from ledgerwash.llm.arrays import binary_array, chunk_bounds, flat_bytes
 
 TOKENIZER_DIR = "TOKENIZER_DIR"
 
 # How much text an encoder should be given at once.
 ENCODED_AT_ONCE_BYTES = 4 * 2**20
 
-_REMEMBERED_WORDS = 750_000
-_WORDS_PER_CALL = 2048
+_REMEMBERED_BYTES = 48 * 2**20
+_BYTES_PER_CALL = 2**12
 # The bytes that some white space character begins with in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer, and the id that ends each document. It travels to the tasks with the job.
+    """A tokenizer, and the id that ends each document.
 
     ``by_word`` says that the tokenizer always begins afresh at the space before a word, as the
     usual byte-level and word-level BPE tokenizers do. Each distinct word then has to be encoded
@@ -49,14 +51,14 @@ class Vocabulary:
 
 
 class Encoder:
-    """One task's tokenizer, with a bounded memory of the words that it has encoded."""
+    """A tokenizer with a bounded memory of the words that it has encoded."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._vocabulary = vocabulary
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._words = self._ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of UTF-8 texts, each followed by the end id, and the offsets that bound each."""
@@ -69,23 +71,45 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
 
         words = binary_array(data, cuts).dictionary_encode()
-        encoded = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        id_bytes, word_offsets = flat_bytes(encoded.take(words.indices))
+        id_bytes, word_offsets = flat_bytes(self._look_up(words.dictionary).take(words.indices))
         bounds = word_offsets[np.searchsorted(cuts, offsets)] // 4
         ids = np.insert(id_bytes.view("<u4"), bounds[1:], self._vocabulary.end_id)
         return ids, bounds + np.arange(len(bounds))
 
-    def _look_up(self, words: list[bytes]) -> pa.Array:
-        """The ids of each word, packed as 32-bit integers."""
-        if len(self._known) > _REMEMBERED_WORDS or not self._vocabulary.by_word:
-            self._known.clear()
-        for new in batched([word for word in words if word not in self._known], _WORDS_PER_CALL):
-            encoding = self._tokenizer.encode(
-                [word.decode(errors="replace") for word in new],
-                is_pretokenized=True,
-                add_special_tokens=False,
-            )
-            packed = np.array(encoding.ids, "<u4").tobytes()
-            bounds = 4 * np.searchsorted(encoding.word_ids, np.arange(len(new) + 1))
-            self._known.update(zip(new, [packed[a:b] for a, b in pairwise(bounds.tolist())]))
-        return pa.array(list(map(self._known.get, words)), pa.large_binary())
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each distinct word, packed as 32-bit integers."""
+        while self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            # Frequent words turn up early, so the older half is the more useful one.
+            half = len(self._words) // 2
+            self._words, self._ids = self._words[:half], self._ids[:half]
+        places = pc.index_in(self._words, words)
+        rows = np.full(len(words), -1)
+        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+
+        new = words.filter(rows < 0)
+        rows[rows < 0] = len(self._words) + np.arange(len(new))
+        encoded = (self._tokenize(new[a:b]) for a, b in chunk_bounds(new, _BYTES_PER_CALL))
+        self._words, self._ids = map(pa.concat_arrays, ([self._words, new], [self._ids, *encoded]))
+        return self._ids.take(rows)
+
+    def _tokenize(self, words: pa.Array) -> pa.Array:
+        texts = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
+        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        return binary_array(np.array(encoding.ids, "<u4").view(np.uint8), 4 * bounds)
+
+
+def encoder_per_worker(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[], Encoder]:
+    """A function that gives a task the encoder of its Python worker.
+
+    A worker keeps a broadcast value from task to task, so an encoder that is put there is loaded
+    once and goes on remembering words. Only the vocabulary, a few megabytes, is sent.
+    """
+    shared = spark.sparkContext.broadcast({"vocabulary": astuple(vocabulary)})
+
+    def encoder() -> Encoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(Vocabulary(*shared.value["vocabulary"]))
+        return shared.value["encoder"]
+
+    return encoder

@@ -8,13 +8,14 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from ledgerwash.llm import jobs
+from ledgerwash.llm import jobs, tokenizing
 from ledgerwash.llm.tokenizing import Encoder
-from tests.llm.corpus import odd_documents
+from tests.llm.corpus import odd_documents, prose
 from tests.llm.tokens import plain_ids
 
 AWKWARD = [" ", " ", " ", *"aB1.'s\n\t\x1c\x00\x85\xa0  　́Σİ語😀", "<|endoftext|>"]
-TEXTS = st.lists(st.lists(st.sampled_from(AWKWARD), max_size=12).map("".join) | st.text(), min_size=1)
+AWKWARD_TEXT = st.lists(st.sampled_from(AWKWARD), max_size=12).map("".join)
+TEXTS = st.lists(AWKWARD_TEXT | st.text(), min_size=1)
 
 
 @pytest.mark.parametrize("by_word", [True, False])
@@ -32,3 +33,11 @@ def test_the_encoder_agrees_with_the_plain_tokenizer(load, by_word):
         assert found == [plain_ids(vocabulary, text) for text in texts]
 
     agrees()
+
+
+def test_forgetting_words_changes_no_id(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 2000)
+    vocabulary = jobs.packing_vocabulary()
+    encoder = Encoder(vocabulary)
+    for text in (prose(seed, 300) for seed in range(5)):
+        assert encoder.encode(pa.array([text]))[0].tolist() == plain_ids(vocabulary, text)
