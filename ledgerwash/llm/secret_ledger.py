@@ -33,8 +33,8 @@ _FINDINGS_TYPE = "array<struct<kind: string, start: int, end: int>>"
 class SecretRule:
     """A Java regular expression that never matches empty text, and the kind of what it finds.
 
-    Of its leftmost, non-overlapping matches, those are findings in which ``group`` has at least
-    ``min_length`` characters. A finding spans the whole match.
+    In each of its leftmost, non-overlapping matches, the secret is ``group``, which must end where
+    the match does. It is a finding if it has at least ``min_length`` characters.
     """
 
     kind: str
@@ -61,14 +61,14 @@ BASE_RULES = (
     SecretRule("access", r"AKIA[A-Z0-9]{14,}"),
     SecretRule("hex", r"[0-9a-f]{16,}"),
 )
-# PEM private keys, JSON web tokens, and the user and password of a URL.
+# PEM private keys, JSON web tokens, and the password in a URL.
 FORMAT_RULES = (
     SecretRule(
         "private_key",
         r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]++-----END [A-Z ]+-----)?",
     ),
     SecretRule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}+"),
-    SecretRule("url_password", r"://[^\s:/@]++:[^\s/@]++@"),
+    SecretRule("url_password", r"://[^\s:/@]++:([^\s/@]++)(?=@)", group=1),
 )
 RULES = BASE_RULES + FORMAT_RULES
 
@@ -172,32 +172,31 @@ def _blob() -> Column:
 
 
 def _measure(rule: SecretRule) -> Column:
-    """For each match: the characters since the one before, its length, and whether it counts."""
+    """For each match: how far it ends after the one before, and its secret's length if enough."""
     text, pattern = F.col(TEXT), F.lit(rule.pattern)
     parts = F.arrays_zip(
         F.split(text, pattern).alias("gap"),
         F.regexp_extract_all(text, pattern, 0).alias("whole"),
         F.regexp_extract_all(text, pattern, rule.group).alias("secret"),
     )
-    measures = F.transform(
-        F.filter(parts, lambda part: part["whole"].isNotNull()),
-        lambda part: F.struct(
-            F.length(part["gap"]).alias("gap"),
-            F.length(part["whole"]).alias("length"),
-            (F.length(part["secret"]) >= rule.min_length).alias("counts"),
-        ),
-    )
+
+    def measured(part: Column) -> Column:
+        advance, length = F.length(part["gap"]) + F.length(part["whole"]), F.length(part["secret"])
+        enough = F.when(length >= rule.min_length, length)
+        return F.struct(advance.alias("advance"), enough.alias("length"))
+
+    measures = F.transform(F.filter(parts, lambda part: part["whole"].isNotNull()), measured)
     return F.when(text.rlike(rule.pattern), measures)
 
 
 def _locate(matches: DataFrame) -> DataFrame:
-    """Turn measured matches into ledger entries. Places are running sums of gaps and lengths."""
+    """Turn measured matches into ledger entries. Their ends are the running sums of advances."""
     length = F.col("match.length")
     so_far = Window.partitionBy(*_PAIR).orderBy("number")
     span = F.struct((F.col("end") - length).alias("start"), "end")
     return (
         matches.distinct()
-        .withColumn("end", F.sum(F.col("match.gap") + length).over(so_far).cast("int"))
+        .withColumn("end", F.sum("match.advance").over(so_far).cast("int"))
         .groupBy(*_PAIR)
-        .agg(F.collect_list(F.when(F.col("match.counts"), span)).alias("spans"))
+        .agg(F.collect_list(F.when(length.isNotNull(), span)).alias("spans"))
     )

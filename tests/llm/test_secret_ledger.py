@@ -26,7 +26,7 @@ FRAGMENTS = (
 
 def base_findings(text):
     found = [
-        (match.start(), order, match.end(), kind)
+        (match.start(group), order, match.end(group), kind)
         for order, (kind, (pattern, group, length)) in enumerate(KINDS.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= length
@@ -79,9 +79,9 @@ def test_only_unseen_pairs_of_text_and_rule_are_scanned(spark, tmp_path):
 
 def test_redaction_replaces_each_covered_run_and_nothing_else(spark, tmp_path):
     cases = {
-        f'😀 token = "{HEX}" é {HEX}': '😀 #" é #',
+        f'😀 token = "{HEX}" é {HEX}': '😀 token = "#" é #',
         "a -----BEGIN RSA PRIVATE KEY-----\nMADE/UP==\n-----END RSA PRIVATE KEY----- z": "a # z",
-        "eyJmade-up-1.eyJmade-up-2.made-up-3 at db://me:madeup@host/x": "# at db#host/x",
+        "eyJmade-up-1.eyJmade-up-2.made-up-3 at db://me:madeup@host": "# at db://me:#@host",
         "see http://host:80/a@b": "see http://host:80/a@b",
         "": "",
         None: None,
