@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -94,12 +95,7 @@ def pack_documents(
     as many sequences as it needs. Pieces of equal length are placed by their input order. Other
     columns are ignored, and an empty table gives an empty result.
     """
-    located = id_and_bytes(documents).select(
-        F.input_file_name().alias("file"),
-        F.input_file_block_start().alias("split"),
-        F.monotonically_increasing_id().alias("row_id"),
-        "*",
-    )
+    located = _with_origin(id_and_bytes(documents))
     encoder = encoder_per_worker(documents.sparkSession, vocabulary)
     pack = partial(_pack_pools, encoder=encoder, shape=shape)
     pieces = stage(located.mapInArrow(pack, from_arrow_schema(_PIECES)))
@@ -115,6 +111,16 @@ def pack_documents(
     return numbered.withColumns(shifted).select(*_NUMBERS, "ids")
 
 
+def _with_origin(rows: DataFrame) -> DataFrame:
+    """Add row_id, and the file and the split that a row comes from, as far as Spark can tell."""
+    rows = rows.withColumn("row_id", F.monotonically_increasing_id())
+    try:
+        return rows.withColumns({"file": F.input_file_name(), "split": F.input_file_block_start()})
+    except AnalysisException:
+        # The rows of a join have no single file.
+        return rows.withColumns({"file": F.lit(""), "split": F.lit(0)})
+
+
 def _pack_pools(
     batches: Iterable[pa.RecordBatch], encoder: Callable[[], Encoder], shape: PackingShape
 ) -> Iterator[pa.RecordBatch]:

@@ -24,6 +24,7 @@ from ledgerwash.sources.batches import AppendTable
 
 REDACTED = "[REDACTED]"
 
+_BLOCK_LENGTH = 256
 _PAIR = ["blob", "rule_version"]
 _LEDGER = "blob binary, rule_version bigint, spans array<struct<start: int, end: int>>"
 _FINDINGS_TYPE = "array<struct<kind: string, start: int, end: int>>"
@@ -149,20 +150,22 @@ def redact(scanned: DataFrame, mark: str = REDACTED) -> DataFrame:
     Rows without findings, null texts among them, stay exactly as they are.
     """
     columns = [quoted(name) for name in scanned.drop("findings").columns]
-    characters = F.col("characters")
+    # A substring is sought from the beginning of its text, so long texts are first cut into blocks.
+    blocks = F.regexp_extract_all(TEXT, F.lit(f"(?s).{{1,{_BLOCK_LENGTH}}}"), 0)
     parts = scanned.select(
         F.struct(*columns).alias("row"),
         F.sort_array(F.col("findings.start")).alias("starts"),
         F.sort_array(F.col("findings.end")).alias("ends"),
-        # A substring is sought from the beginning of its text; a slice of an array is not.
-        F.when(F.array_size("findings") > 0, F.split(TEXT, "")).alias("characters"),
+        F.when(F.array_size("findings") > 0, blocks).alias("blocks"),
     ).withColumn("covered", union_of(F.col("starts"), F.col("ends")))
 
     def piece(gap: Column) -> Column:
-        return F.array_join(F.slice(characters, gap["start"] + 1, gap["end"] - gap["start"]), "")
+        first, last = ((gap[bound] / _BLOCK_LENGTH).cast("int") for bound in ("start", "end"))
+        around = F.array_join(F.slice("blocks", first + 1, last - first + 1), "")
+        return F.substring(around, gap["start"] % _BLOCK_LENGTH + 1, gap["end"] - gap["start"])
 
-    pieces = F.transform(gaps_between(F.col("covered"), F.array_size(characters)), piece)
-    redacted = F.when(characters.isNotNull(), F.array_join(pieces, mark))
+    gaps = gaps_between(F.col("covered"), F.array_size("blocks") * _BLOCK_LENGTH)
+    redacted = F.when(F.isnotnull("blocks"), F.array_join(F.transform(gaps, piece), mark))
     row = F.col("row").withField(TEXT, F.coalesce(redacted, f"row.{TEXT}"))
     return parts.select(row.alias("row")).select("row.*")
 

@@ -31,7 +31,7 @@ from ledgerwash.operators.columns import union_all
 from ledgerwash.scratch import checkpoint, shared_folder, stage, staging_scope
 from ledgerwash.settings import SHUFFLE_PARTITIONS
 from ledgerwash.sources.batches import AppendTable
-from ledgerwash.sources.files import NewFolder, TemporaryFolder
+from ledgerwash.sources.files import NewFolder, TemporaryFolder, locate
 
 MIN_LENGTH = 200
 
@@ -63,7 +63,7 @@ class SuffixIndex:
         min_length: int = MIN_LENGTH,
         shards: int | None = None,
     ) -> None:
-        self._spark, self._folder = spark, folder
+        self._spark, self._folder = spark, locate(spark, folder)[1].toString()
         self._manifests = AppendTable(spark, f"{folder}/manifest", "state string")
         latest = self._manifests.batches()[-1:]
         state = json.loads(self._manifests.read(latest).first().state) if latest else {}

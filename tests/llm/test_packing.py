@@ -92,6 +92,12 @@ def test_sequences_follow_the_order_of_files_not_their_sizes(spark, tmp_path, vo
     assert ids == sorted(ids)
 
 
+def test_the_result_of_a_join_can_be_packed(spark, vocabulary):
+    documents = frame_of(spark, numbered(["", None, ""]))
+    chosen = documents.join(frame_of(spark, numbered("ab")), "doc_id", "left_semi")
+    assert sorted(piece.doc_id for piece in pack_documents(chosen, vocabulary).collect()) == [0, 1]
+
+
 def test_an_empty_table_stays_empty(spark, vocabulary):
     assert pack_documents(frame_of(spark, []), vocabulary).isEmpty()
 

@@ -83,6 +83,8 @@ def test_redaction_replaces_each_covered_run_and_nothing_else(spark, tmp_path):
         "a -----BEGIN RSA PRIVATE KEY-----\nMADE/UP==\n-----END RSA PRIVATE KEY----- z": "a # z",
         "eyJmade-up-1.eyJmade-up-2.made-up-3 at db://me:madeup@host": "# at db://me:#@host",
         "see http://host:80/a@b": "see http://host:80/a@b",
+        f"{HEX}😀 \n" * 5000 + "é😀" * 999: "#😀 \n" * 5000 + "é😀" * 999,
+        " " * 240 + HEX: " " * 240 + "#",
         "": "",
         None: None,
     }
