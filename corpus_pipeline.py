@@ -15,8 +15,9 @@ from ledgerwash.llm.documents import ID, TEXT
 from ledgerwash.llm.packing import pack_documents
 from ledgerwash.llm.secret_ledger import SecretLedger, redact
 from ledgerwash.llm.simhash import group_near_duplicates
-from ledgerwash.scratch import output_folder, stage
-from ledgerwash.sources.tables import read_table
+from ledgerwash.scratch import output_folder, shared_folder, staging_scope
+from ledgerwash.sources.files import TemporaryFolder
+from ledgerwash.sources.tables import read_table, write_table
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,10 +78,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, through Parquet tables in the shared folder."""
-    docs = read_table(spark, sf_dir, jobs.DOCUMENTS)
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    """Apply the stages to the folder's documents, through Parquet tables in the shared folder.
+
+    Once a stage is written, its working tables and the stage before it are removed.
+    """
+    docs, previous = read_table(spark, sf_dir, jobs.DOCUMENTS), None
+    for name, apply in STAGES:
+        folder = TemporaryFolder(spark, shared_folder(spark))
+        with staging_scope():
+            docs = write_table(apply(spark, docs, sf_dir), f"{folder.path}/{name}")
+        if previous:
+            previous.remove()
+        previous = folder
     return docs
 
 
