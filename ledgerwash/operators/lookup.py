@@ -29,6 +29,7 @@ def attach(
     how: str = "left",
     row_id: str | None = None,
     sizes: DataFrame | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join ``lookup``, which has one row per key, onto ``rows``. Null keys match nothing.
 
@@ -37,13 +38,14 @@ def attach(
     rows of hot keys spread over many tasks. Two hints make that cheaper. ``row_id`` names a column
     that tells rows apart, so that the others needn't be hashed. ``sizes`` has the keys and, last,
     their numbers of rows, at least for the large ones, so that the rows needn't be sampled.
+    Without ``may_broadcast``, a lookup that grows with the rows gets the same plan at every size.
 
     ``how`` is "left", "inner", "left_semi" or "left_anti". The rows keep their column order.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup can't be attached with a {how!r} join.")
     lookup, keys = store(lookup), list(keys)
-    if lookup.size <= BROADCAST_BYTES.of(rows.sparkSession):
+    if may_broadcast and lookup.size <= BROADCAST_BYTES.of(rows.sparkSession):
         joined = rows.join(F.broadcast(lookup.frame), keys, how)
     else:
         hot_keys = _hot_keys(_sampled_sizes(rows, keys) if sizes is None else sizes, keys)
