@@ -1,6 +1,7 @@
 """Turning texts into token ids inside tasks, with a file of the ``tokenizers`` library."""
 
 import os
+import string
 from collections.abc import Callable
 from dataclasses import astuple, dataclass, field
 from pathlib import Path
@@ -22,15 +23,21 @@ _REMEMBERED_BYTES = 48 * 2**20
 _BYTES_PER_CALL = 2**12
 # The bytes that some white space character begins with in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_ASCII_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_ENDS_WORD = np.isin(np.arange(256), list(b'!"#$%&()*+,-.'))
+_PLAIN_WORD = r"^ \pL+$"
+# How byte-level tokenizers spell a space.
+_SPACE_MARK = "Ġ"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer, and the id that ends each document.
 
-    ``by_word`` says that the tokenizer always begins afresh at the space before a word, as the
-    usual byte-level and word-level BPE tokenizers do. Each distinct word then has to be encoded
-    only once, which gives the same ids several times faster.
+    ``by_word`` says that the tokenizer always begins afresh at the space before a word, at a mark
+    of punctuation after a letter, and at the start of a line, as the usual byte-level and
+    word-level BPE tokenizers do. Each distinct word then has to be encoded only once, which gives
+    the same ids several times faster.
     """
 
     definition: str = field(repr=False)
@@ -60,12 +67,21 @@ class Encoder:
         self._tokenizer.no_padding()
         self._words = self._ids = pa.array([], pa.binary())
 
+        # A tokenizer marks either the last token of a word, by a suffix, or else its first.
+        self._suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        tokens = self._tokenizer.get_vocab()
+        self._is_marked = np.zeros(max(tokens.values()) + 1, bool)
+        self._is_marked[list(tokens.values())] = [
+            token.endswith(self._suffix) if self._suffix else token.startswith(_SPACE_MARK)
+            for token in tokens
+        ]
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of UTF-8 texts, each followed by the end id, and the offsets that bound each."""
         data, offsets = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if self._vocabulary.by_word:
-            is_cut[:-2] = (data[:-1] == ord(" ")) & ~_MAY_BEGIN_SPACE.take(data[1:])
+            is_cut[_word_starts(data)] = True
             is_cut[offsets[1:] - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
@@ -86,13 +102,31 @@ class Encoder:
         rows = np.full(len(words), -1)
         rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
 
-        new = words.filter(rows < 0)
-        rows[rows < 0] = len(self._words) + np.arange(len(new))
-        encoded = (self._tokenize(new[a:b]) for a, b in chunk_bounds(new, _BYTES_PER_CALL))
-        self._words, self._ids = map(pa.concat_arrays, ([self._words, new], [self._ids, *encoded]))
+        new = np.flatnonzero(rows < 0)
+        matches = pc.match_substring_regex(words.take(new).view(pa.string()), _PLAIN_WORD)
+        is_plain = matches.to_numpy(zero_copy_only=False)
+        known_words, known_ids = [self._words], [self._ids]
+        for chosen, tokenize in (new[is_plain], self._as_one_text), (new[~is_plain], self._singly):
+            rows[chosen] = sum(map(len, known_words)) + np.arange(len(chosen))
+            added = words.take(chosen)
+            known_words.append(added)
+            known_ids += (tokenize(added[a:b]) for a, b in chunk_bounds(added, _BYTES_PER_CALL))
+        self._words, self._ids = pa.concat_arrays(known_words), pa.concat_arrays(known_ids)
         return self._ids.take(rows)
 
-    def _tokenize(self, words: pa.Array) -> pa.Array:
+    def _as_one_text(self, words: pa.Array) -> pa.Array:
+        """Encode plain words in one go, which is twice as fast, and part them by the marks."""
+        text = flat_bytes(words)[0].tobytes().decode()
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(encoding.ids, "<u4")
+        marks = np.flatnonzero(self._is_marked[ids])
+        # Every word has a marked token, so if the numbers agree none has two.
+        if len(marks) != len(words):
+            return self._singly(words)
+        bounds = np.append(0, marks + 1) if self._suffix else np.append(marks, len(ids))
+        return binary_array(ids.view(np.uint8), 4 * bounds)
+
+    def _singly(self, words: pa.Array) -> pa.Array:
         texts = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
         encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
         bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
@@ -113,3 +147,14 @@ def encoder_per_worker(spark: SparkSession, vocabulary: Vocabulary) -> Callable[
         return shared.value["encoder"]
 
     return encoder
+
+
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Places at which a text can be cut without changing how either part is tokenized."""
+    before = np.flatnonzero(data[1:-1] <= ord("."))
+    previous, byte, following = data[before], data[1:][before], data[2:][before]
+    word_follows = ~_MAY_BEGIN_SPACE.take(following)
+    opens_word = (byte == ord(" ")) & word_follows
+    ends_word = _ENDS_WORD.take(byte) & _IS_ASCII_LETTER.take(previous)
+    ends_line = (byte == ord("\n")) & (previous == ord(".")) & word_follows
+    return np.concatenate([before[opens_word | ends_word] + 1, before[ends_line] + 2])

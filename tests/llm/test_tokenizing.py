@@ -13,7 +13,7 @@ from ledgerwash.llm.tokenizing import Encoder
 from tests.llm.corpus import odd_documents, prose
 from tests.llm.tokens import plain_ids
 
-AWKWARD = [" ", " ", " ", *"aB1.'s\n\t\x1c\x00\x85\xa0  　́Σİ語😀", "<|endoftext|>"]
+AWKWARD = [*"   ", ".\n", *"aB1.,!-'s\n\t\x1c\x00\x85\xa0  　́Σİ語😀", "<|endoftext|>"]
 AWKWARD_TEXT = st.lists(st.sampled_from(AWKWARD), max_size=12).map("".join)
 TEXTS = st.lists(AWKWARD_TEXT | st.text(), min_size=1)
 
