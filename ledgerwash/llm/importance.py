@@ -21,10 +21,10 @@ from ledgerwash.llm.documents import ID, TEXT, id_and_bytes, one_per_id, text_by
 from ledgerwash.operators.ordering import running_total, with_ordinal
 from ledgerwash.scratch import checkpoint, store
 
-BUCKETS = 2**16
+BUCKETS = 10_000
 
 # Added to every bucket of both models, so that rare n-grams say little either way.
-_PSEUDO_COUNT = 10.0
+_PSEUDO_COUNT = 50.0
 
 # A token is a run of bytes of one kind. All of non-ASCII counts as letters.
 _SPACE, _LETTER, _PUNCTUATION = range(3)
