@@ -8,13 +8,15 @@ time.
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 from itertools import pairwise
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerwash.functions.columns import quoted
+from ledgerwash.functions.columns import named, quoted
 from ledgerwash.operators.columns import union_all
 from ledgerwash.operators.lookup import attach
 from ledgerwash.scratch import Stored
@@ -175,28 +177,31 @@ class KeyedTable:
 class ClusteredTable(KeyedTable):
     """A keyed table whose files are sorted by key, so that a few rows can be fetched cheaply.
 
-    The first key must be an integer. Rows are read twice when they are written.
+    Rows are read twice when they are written.
     """
 
     def rows_with(self, values: Stored, before: int | None = None) -> DataFrame:
-        """The rows whose first key is among the distinct ``values``, a table of that column.
+        """The rows that match ``values``, a table of distinct leading keys, which are integers.
 
         Ranges that cover the values are pushed down to Parquet, which skips the other pages.
         """
-        (name,) = values.frame.columns
-        key = F.col(self._keys[0])
         if not any(self._parts(before).values()):
             return self.read(before)
-        cells = values.frame.select(F.shiftright(key, _PAGE_BITS)).dropna().distinct()
-        found = sorted(row[0] for row in cells.take(_MOST_CELLS + 1))
-        # Values that are scattered more widely than that leave nothing to skip.
-        is_near = len(found) > _MOST_CELLS or _in_ranges(key, _covering_ranges(found))
-        return attach(self.read(before, is_near), values, [name], "left_semi")
+        keys = values.frame.columns
+        is_near = reduce(and_, (_near(values.frame, named(key)) for key in keys))
+        return attach(self.read(before, is_near), values, keys, "left_semi")
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return rows.repartitionByRange(*self._keys).sortWithinPartitions(*self._keys)
 
 
+def _near(values: DataFrame, key: Column) -> Column:
+    cells = values.select(F.shiftright(key, _PAGE_BITS)).dropna().distinct()
+    found = sorted(row[0] for row in cells.take(_MOST_CELLS + 1))
+    # Values that are scattered more widely than that leave nothing to skip.
+    return F.lit(True) if len(found) > _MOST_CELLS else _in_ranges(key, _covering_ranges(found))
+
+
 def _covering_ranges(cells: list[int]) -> list[tuple[int, int]]:
     """Cover sorted cells with a bounded number of key ranges, leaving out the widest gaps."""
     gaps = sorted(pairwise(cells), key=lambda gap: gap[0] - gap[1])[: _MOST_RANGES - 1]

@@ -9,7 +9,6 @@ from ledgerwash.operators.canonical import replace_names
 from ledgerwash.operators.columns import one_row_each, union_all
 from ledgerwash.operators.duplicates import drop_duplicates
 from ledgerwash.operators.lookup import attach
-from ledgerwash.operators.modes import overwrite_with_mode
 from ledgerwash.operators.similarity import with_best_match
 from ledgerwash.overlap import concurrently
 from ledgerwash.plans.cleaning import Lessons, apply_lessons, learn
@@ -19,6 +18,7 @@ from ledgerwash.scratch import Stored, checkpoint, output_folder, store
 from ledgerwash.sources.batches import AppendTable, ClusteredTable, KeyedTable
 from ledgerwash.sources.tables import read_export
 from ledgerwash.streaming.runner import CATCH_UP, Pace, read_feed, run_stream
+from ledgerwash.streaming.votes import SellerVotes
 
 _LESSON_SCHEMAS = {
     "names": "name string, canonical string",
@@ -27,7 +27,10 @@ _LESSON_SCHEMAS = {
     "fee": "frete double",
 }
 _CLEAN_SCHEMA = f"line_id bigint, {CLEAN_LINE_SCHEMA}"
-_MEMBER = (PURCHASE_ID, "line_id")
+_PLACE_SCHEMA = "line_id bigint, id_da_compra bigint, content bigint, vendedor string"
+# Lines can only repeat each other if they agree in their purchase and in a hash of their content.
+_GROUP = [PURCHASE_ID, "content"]
+_MEMBER = [*_GROUP, "line_id"]
 
 
 def stream_clean_sales(
@@ -36,40 +39,44 @@ def stream_clean_sales(
     """Keep the feed's live lines cleaned by the classic rules, with the export's statistics.
 
     Names, prices, fees and brands are learned on the first run and stored, so each line is cleaned
-    once, when it arrives. Only its seller and its repeats depend on other lines, and those are all
-    in its purchase. A batch therefore settles just the purchases that its lines join or leave.
+    once, when it arrives. Only its seller and its repeats depend on other lines. So a batch fetches
+    the lines that could repeat its own, and a whole purchase only if its majority seller changes.
     Of equal clean lines, the one with the lowest line_id stays.
     """
     output_dir = output_folder(spark, output_dir)
     lessons = _stored_lessons(spark, data_dir, f"{output_dir}/lessons")
-    owners, members = (
+    votes = SellerVotes(spark, f"{output_dir}/tallies")
+    places, members = (
         ClusteredTable(spark, f"{output_dir}/{name}", schema, keys, keep_history=False)
         for name, schema, keys in (
-            ("purchase_of_line", "line_id bigint, id_da_compra bigint", ["line_id"]),
-            ("lines_of_purchase", f"{_CLEAN_SCHEMA}, is_usable boolean", _MEMBER),
+            ("live_lines", _PLACE_SCHEMA, ["line_id"]),
+            ("usable_lines", f"{_CLEAN_SCHEMA}, content bigint", _MEMBER),
         )
     )
     clean = KeyedTable(spark, f"{output_dir}/clean", _CLEAN_SCHEMA, ["line_id"], keep_history=False)
-    # A line without a purchase has no seller, so it is as good as deleted.
-    is_gone = F.col("is_deleted") | F.isnull(PURCHASE_ID)
+    is_gone = F.isnull(PURCHASE_ID)
 
     def refresh(batch: DataFrame, number: int) -> None:
         changed = store(standardize(batch, produto=product_name))
-        live = changed.frame.where(~is_gone).select("line_id", *COLUMNS)
-        arrived = apply_lessons(_with_known_products(live, lessons.names), lessons)
-        earlier = owners.rows_with(changed.select("line_id"), before=number)
-        moves = checkpoint(union_all([arrived, earlier.join(live, list(_MEMBER), "left_anti")]))
-        touched, *_ = concurrently(
+        arrived = checkpoint(_cleaned_singly(changed.frame, lessons))
+        earlier = checkpoint(places.rows_with(changed.select("line_id"), before=number))
+        usable = arrived.where("is_usable")
+        moves = checkpoint(union_all([usable, earlier.join(usable, _MEMBER, "left_anti")]))
+        placed = changed.frame.select("line_id").join(arrived, "line_id", "left")
+        sellers, groups, *_ = concurrently(
             batch.sparkSession,
-            lambda: store(moves.select(PURCHASE_ID).distinct()),
-            lambda: owners.merge(changed.frame, number, delete_where=is_gone),
+            lambda: store(votes.recount(arrived, earlier, number)),
+            lambda: store(moves.select(*_GROUP).distinct()),
+            lambda: places.merge(placed, number, delete_where=is_gone),
             lambda: members.merge(moves, number, delete_where=F.isnull("is_usable")),
         )
 
-        lines = checkpoint(members.rows_with(touched, before=number + 1))
+        resold = sellers.where("NOT vendedor <=> previous_seller").select(PURCHASE_ID)
+        fetched = (members.rows_with(keys, before=number + 1) for keys in (groups, resold))
+        lines = checkpoint(union_all(fetched))
         affected = lines.select("line_id").union(moves.select("line_id")).distinct()
-        updates = affected.join(_settled(lines), "line_id", "left")
-        clean.merge(updates, number, delete_where=F.isnull(PURCHASE_ID))
+        updates = affected.join(_settled(lines, sellers), "line_id", "left")
+        clean.merge(updates, number, delete_where=is_gone)
 
     messages = read_feed(spark, data_dir, pace)
     run_stream(latest_per_line(messages, *COLUMNS), refresh, output_dir, pace)
@@ -92,6 +99,14 @@ def _stored_lessons(spark: SparkSession, data_dir: str, folder: str) -> Lessons:
     return Lessons(store(names.read()), store(prices.read()), fills, store(brands.read()))
 
 
+def _cleaned_singly(changed: DataFrame, lessons: Lessons) -> DataFrame:
+    """Clean the live lines. One without a purchase has no seller, and is as good as deleted."""
+    live = changed.where(~F.col("is_deleted") & F.isnotnull(PURCHASE_ID))
+    lines = _with_known_products(live.select("line_id", *COLUMNS), lessons.names)
+    content = F.xxhash64(*(name for name in COLUMNS if name != "vendedor"))
+    return apply_lessons(lines, lessons).withColumn("content", content)
+
+
 def _with_known_products(lines: DataFrame, known: Stored) -> DataFrame:
     """Give each product its canonical name: its own, its nearest known name's, or else itself."""
     names = checkpoint(lines.selectExpr("produto AS name").dropna().distinct())
@@ -103,8 +118,7 @@ def _with_known_products(lines: DataFrame, known: Stored) -> DataFrame:
     return replace_names(lines, "produto", matched.union(attach(names, known, ["name"], "inner")))
 
 
-def _settled(lines: DataFrame) -> DataFrame:
-    """The clean rows of whole purchases. Unusable lines vote on the seller before they go."""
-    voted = overwrite_with_mode(lines, [PURCHASE_ID], "vendedor", "line_id")
-    usable = voted.where("is_usable AND vendedor IS NOT NULL").drop("is_usable")
-    return drop_duplicates(usable, "line_id")
+def _settled(lines: DataFrame, sellers: Stored) -> DataFrame:
+    majorities = sellers.where("vendedor IS NOT NULL").select(PURCHASE_ID, "vendedor")
+    sold = attach(lines.drop("vendedor"), majorities, [PURCHASE_ID], "inner", row_id="line_id")
+    return drop_duplicates(sold, "line_id")

@@ -9,22 +9,20 @@ from pyspark.sql import functions as F
 
 from ledgerwash.feed import latest_per_line
 from ledgerwash.functions.text import title_case
-from ledgerwash.operators.columns import apply_to, union_all
-from ledgerwash.operators.modes import group_mode
+from ledgerwash.operators.columns import apply_to
 from ledgerwash.plans.cleaning import with_total
 from ledgerwash.plans.standardize import standard_status, with_amounts
 from ledgerwash.purchases import PURCHASE_ID
-from ledgerwash.scratch import checkpoint, output_folder, store
+from ledgerwash.scratch import output_folder, store
 from ledgerwash.sources.batches import ClusteredTable, KeyedTable
 from ledgerwash.streaming.runner import CATCH_UP, Pace, read_feed, run_stream
+from ledgerwash.streaming.votes import SellerVotes
 
 _LINE_SCHEMA = (
     "line_id bigint, message_id bigint, id_da_compra bigint, status string, "
     "valor double, quantidade double, frete double, total double"
 )
 _BALLOT_SCHEMA = "line_id bigint, id_da_compra bigint, vendedor string"
-_VOTE = (PURCHASE_ID, "vendedor")
-_TALLY_SCHEMA = "id_da_compra bigint, vendedor string, lines bigint"
 _PURCHASE_SCHEMA = "id_da_compra bigint, vendedor string, votes bigint, lines bigint"
 
 
@@ -54,39 +52,21 @@ def stream_seller_mode(
     tallies of just those purchases. It never reads their other lines, however many they have.
     """
     output_dir = output_folder(spark, output_dir)
-    ballots, tallies = (
-        ClusteredTable(spark, f"{output_dir}/{name}", schema, keys, keep_history=False)
-        for name, schema, keys in (
-            ("live_lines", _BALLOT_SCHEMA, ["line_id"]),
-            ("tallies", _TALLY_SCHEMA, _VOTE),
-        )
+    ballots = ClusteredTable(
+        spark, f"{output_dir}/live_lines", _BALLOT_SCHEMA, ["line_id"], keep_history=False
     )
+    votes = SellerVotes(spark, f"{output_dir}/tallies")
     purchases = KeyedTable(
         spark, f"{output_dir}/purchases", _PURCHASE_SCHEMA, [PURCHASE_ID], keep_history=False
     )
 
     def recount(batch: DataFrame, number: int) -> None:
         changed = store(batch)
-        cast = changed.frame.where("NOT is_deleted").selectExpr(*_VOTE, "1 AS lines")
         earlier = ballots.rows_with(changed.select("line_id"), before=number)
-        moves = checkpoint(_tally(cast, earlier.selectExpr(*_VOTE, "-1 AS lines")))
-        touched = store(moves.where("lines != 0").select(PURCHASE_ID).distinct())
-        counted = checkpoint(
-            _tally(moves.where("lines != 0"), tallies.rows_with(touched, before=number))
-        )
-        results = group_mode(counted.where("lines > 0"), [PURCHASE_ID], "vendedor", "lines")
-        recounted = touched.frame.join(results, PURCHASE_ID, "left").selectExpr(
-            PURCHASE_ID, "mode AS vendedor", "votes", "members AS lines"
-        )
+        recounted = votes.recount(changed.frame.where("NOT is_deleted"), earlier, number)
         ballots.merge(changed.frame, number, delete_where=F.col("is_deleted"))
-        tallies.merge(counted, number, delete_where=F.col("lines") == 0)
         purchases.merge(recounted, number, delete_where=F.isnull("lines"))
 
     latest = latest_per_line(read_feed(spark, data_dir, pace), PURCHASE_ID, "vendedor")
     run_stream(apply_to(latest, title_case, ["vendedor"]), recount, output_dir, pace)
     return purchases.read()
-
-
-def _tally(*votes: DataFrame) -> DataFrame:
-    counted = union_all(votes).where(F.isnotnull(PURCHASE_ID))
-    return counted.groupBy(*_VOTE).agg(F.sum("lines").alias("lines"))
