@@ -79,7 +79,7 @@ class TokenStore:
         Returns doc_id, start, n_tokens and ``ids``, as little-endian unsigned 32-bit integers.
         """
         wanted = keys.select(F.col(ID).cast("bigint").alias(ID)).dropna()
-        by_part = self._with_part(wanted).repartition("part").distinct()
+        by_part = self._with_part(wanted.distinct()).repartition("part")
         columns = ", ".join(f"{name} bigint" for name in (ID, *_FIELDS))
         found = by_part.sortWithinPartitions("part").mapInArrow(self._probe_batches, columns)
         # A few bytes here stand for a whole document, so Spark must not merge these partitions.
