@@ -5,8 +5,9 @@ Distinct fingerprints are posted under (position, byte). For the pairs that meet
 shared positional bytes are tallied; those that reach 8 - d are verified by counting bits.
 
 A pair agrees in one of its first d + 1 bytes, so only those are posted. It agrees in two of its
-first d + 2, and so on. A list that is too long is therefore split by the next shared byte, again
-and again, without losing a pair. That keeps the work near linear as the corpus grows.
+first d + 2, and so on, so a list can be split by the next shared byte without losing a pair. The
+list of one byte holds a 256th of the corpus and is always split once; the parts are split again for
+as long as they are too long. That keeps the work near linear as the corpus grows.
 """
 
 from collections.abc import Iterable, Iterator
@@ -74,18 +75,20 @@ def spanning_links(
     """
     if not 0 <= max_distance < _BYTES:
         raise ValueError(f"Bytes can vouch for distances from 0 to 7, not {max_distance}.")
-    splitting = fingerprints.selectExpr("fingerprint", "0L AS mask", "-1 AS position")
+    most_shared = _BYTES - max_distance
+    always_shared = min(2, most_shared)
+    postings = fingerprints.selectExpr("fingerprint", "0L AS mask", "-1 AS position")
+    for shared in range(always_shared):
+        postings = _post_by_next_byte(postings, last_position=max_distance + shared)
     finished = []
-    for shared in range(1, _BYTES - max_distance + 1):
-        postings = _post_by_next_byte(splitting, last_position=max_distance + shared - 1)
-        if shared == _BYTES - max_distance:
-            break
+    for shared in range(always_shared, most_shared):
         sizes = postings.groupBy(*_LIST).count()
         too_long = store(sizes.where(F.col("count") > list_size).select(*_LIST))
         if not too_long.rows:
             break
         finished.append(attach(postings, too_long, _LIST, "left_anti"))
         splitting = stage(attach(postings, too_long, _LIST, "left_semi").drop("value"))
+        postings = _post_by_next_byte(splitting, last_position=max_distance + shared)
 
     lists = union_all([*finished, postings]).select(*_LIST, "fingerprint")
     return (
