@@ -11,6 +11,9 @@ ID, TEXT = "doc_id", "text"
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Spark's own limit lets one batch of long texts, and its copies, take hundreds of megabytes.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
 
 def whole_text() -> Column:
     """The text of a document; a null text is empty."""
@@ -24,7 +27,15 @@ def text_bytes() -> Column:
 
 def id_and_bytes(documents: DataFrame) -> DataFrame:
     """Just the 64-bit id and the UTF-8 text, as the tasks that read texts take them."""
-    return documents.select(F.col(ID).cast("bigint").alias(ID), text_bytes())
+    return in_small_batches(documents).select(F.col(ID).cast("bigint").alias(ID), text_bytes())
+
+
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """Have the session hand texts to Python a few megabytes at a time, unless it sets a size."""
+    settings = texts.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    return texts
 
 
 def one_per_id(documents: DataFrame) -> DataFrame:

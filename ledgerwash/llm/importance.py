@@ -17,7 +17,15 @@ from pyspark.sql import functions as F
 
 from ledgerwash.functions.hashing import scramble
 from ledgerwash.llm.arrays import eight_bytes, flat_bytes, text_chunks
-from ledgerwash.llm.documents import ID, TEXT, id_and_bytes, one_per_id, text_bytes, with_results
+from ledgerwash.llm.documents import (
+    ID,
+    TEXT,
+    id_and_bytes,
+    in_small_batches,
+    one_per_id,
+    text_bytes,
+    with_results,
+)
 from ledgerwash.operators.ordering import running_total, with_ordinal
 from ledgerwash.scratch import checkpoint, store
 
@@ -76,7 +84,7 @@ def fit_log_ratios(raw: DataFrame, target: DataFrame, buckets: int = BUCKETS) ->
     """For each bucket, the log of its probability in the target model over that in the raw one."""
     count = partial(_bucket_counts, buckets=buckets)
     raw_counts, target_counts = (
-        texts.select(text_bytes())
+        in_small_batches(texts.select(text_bytes()))
         .mapInArrow(count, "bucket bigint, n bigint")
         .withColumn("model", F.lit(model))
         for model, texts in enumerate((raw, target))

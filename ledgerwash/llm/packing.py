@@ -29,6 +29,7 @@ from ledgerwash.operators.lookup import attach
 from ledgerwash.operators.ordering import running_total
 from ledgerwash.scratch import stage
 
+_PIECES_PER_BATCH = 512
 _NUMBERS = (
     *(ID, "row_id", "start", "length", "doc_tokens"),
     *("sequence_id", "offset", "context", "step", "worker"),
@@ -56,7 +57,7 @@ class PackingShape:
     tiers: tuple[int, ...] = (256, 512, 1024)
     workers: int = 8
     worker_tokens: int = 2048
-    pool_tokens: int = 2**22
+    pool_tokens: int = 2**21
 
     def __post_init__(self) -> None:
         if not self.tiers or any(a >= b for a, b in pairwise((0, *self.tiers))):
@@ -129,7 +130,8 @@ def _pack_pools(
         steps = [step for tier in shape.tiers for step in _steps(sequences[tier], tier, shape)]
         # Training should meet all sizes and costs throughout, not one after the other.
         Random(len(steps)).shuffle(steps)
-        yield pa.record_batch(list(zip(*_piece_rows(pool, steps))), schema=_PIECES)
+        for rows in batched(_piece_rows(pool, steps), _PIECES_PER_BATCH):
+            yield pa.record_batch(list(zip(*rows)), schema=_PIECES)
 
 
 def _encoded(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwash.llm.arrays import chunk_bounds, flat_bytes, value_ids
-from ledgerwash.llm.documents import whole_text
+from ledgerwash.llm.documents import in_small_batches, whole_text
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 
@@ -30,7 +30,7 @@ def with_text_statistics(documents: DataFrame) -> DataFrame:
     """
     schema = ", ".join(f"{name} bigint" for name in STATISTICS)
     statistics = F.arrow_udf(_statistics, schema)(whole_text())
-    return documents.withColumns({name: statistics[name] for name in STATISTICS})
+    return in_small_batches(documents).withColumns({name: statistics[name] for name in STATISTICS})
 
 
 def _statistics(texts: pa.Array) -> pa.Array:

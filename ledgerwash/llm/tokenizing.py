@@ -17,9 +17,9 @@ from ledgerwash.llm.arrays import binary_array, chunk_bounds, flat_bytes
 TOKENIZER_DIR = "TOKENIZER_DIR"
 
 # How much text an encoder should be given at once.
-ENCODED_AT_ONCE_BYTES = 4 * 2**20
+ENCODED_AT_ONCE_BYTES = 2 * 2**20
 
-_REMEMBERED_BYTES = 48 * 2**20
+_REMEMBERED_BYTES = 20 * 2**20
 _BYTES_PER_CALL = 2**12
 # The bytes that some white space character begins with in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -112,6 +112,8 @@ class Encoder:
             known_words.append(added)
             known_ids += (tokenize(added[a:b]) for a, b in chunk_bounds(added, _BYTES_PER_CALL))
         self._words, self._ids = pa.concat_arrays(known_words), pa.concat_arrays(known_ids)
+        # Arrow would hold on to the outgrown arrays' memory, though nothing later fits into it.
+        pa.default_memory_pool().release_unused()
         return self._ids.take(rows)
 
     def _as_one_text(self, words: pa.Array) -> pa.Array:
