@@ -116,19 +116,33 @@ class SecretLedger:
         holder = F.xxhash64(*map(quoted, place)).alias("holder")
         texts = versions.select(_blob().alias("blob"), holder, whole_text().alias(TEXT))
         # One holder of each text supplies it, so that the texts of copies are never gathered.
-        blobs = texts.groupBy("blob").agg(F.min("holder").alias("holder"))
+        blobs = texts.groupBy("blob").agg(
+            F.min("holder").alias("supplier"), (F.count("*") > 1).alias("has_copies")
+        )
         seen = self._entries().groupBy("blob").agg(F.collect_set("rule_version").alias("seen"))
-        unseen = F.array_except(self._versions, F.coalesce("seen", F.array()))
-        pending = store(
-            blobs.join(seen, "blob", "left")
-            .select("blob", "holder", unseen.alias("unseen"))
-            .where(F.array_size("unseen") > 0),
+        unseen = F.array_except(self._versions, F.coalesce("seen", F.array())).alias("unseen")
+        is_exception = (F.col("has_copies") | F.isnotnull("seen")).alias("is_exception")
+        is_pending = F.array_size("unseen") > 0
+        tasks = store(
+            blobs.join(seen, "blob", "left").select("blob", "supplier", unseen, is_exception),
             pairs=F.sum(F.array_size("unseen")),
+            pending=F.count_if(is_pending),
+            exceptions=F.count_if("is_exception"),
+        )
+        if not tasks.metrics["pending"]:
+            return 0
+
+        # The texts meet the shorter of two lists: what is to be scanned or, as in a first scan,
+        # what is not simply to be scanned by every rule.
+        is_mostly_new = tasks.metrics["exceptions"] < tasks.metrics["pending"]
+        listed = tasks.frame.where("is_exception" if is_mostly_new else is_pending)
+        due = (
+            attach(texts, listed, ["blob"], "left" if is_mostly_new else "inner", row_id="holder")
+            .where("supplier IS NULL OR supplier = holder")
+            .withColumn("unseen", F.coalesce("unseen", self._versions))
         )
-        if pending.rows:
-            due = attach(texts, pending, ["blob", "holder"], "inner", row_id="holder")
-            self._table.write(_locate(self._matches(due)), self._table.next_batch())
-        return pending.metrics["pairs"] or 0
+        self._table.write(_locate(self._matches(due)), self._table.next_batch())
+        return tasks.metrics["pairs"]
 
     def _entries(self) -> DataFrame:
         return self._table.read().where(F.array_contains(self._versions, F.col("rule_version")))

@@ -76,6 +76,11 @@ def test_only_unseen_pairs_of_text_and_rule_are_scanned(spark, tmp_path):
         holders = [(path, commit, "hex", 0, 16) for path, commit, _ in (*first[:2], later[1])]
         assert_rows(found, [*holders, ("b", 1, "pin", 0, end)])
 
+    mostly_new = history(*first, *(("c", n, f"new {n // 2}") for n in range(9, 40, 2)), *later * 2)
+    assert SecretLedger(spark, str(tmp_path)).update(mostly_new, place) == 16 * len(RULES)
+    recorded = spark.read.parquet(str(tmp_path)).select("blob", "rule_version")
+    assert recorded.count() == recorded.distinct().count() == 19 * len(RULES) + 6
+
 
 def test_redaction_replaces_each_covered_run_and_nothing_else(spark, tmp_path):
     cases = {
