@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwash.scratch import checkpoint, store
-from ledgerwash.settings import GROUP_ROWS
+from ledgerwash.settings import GROUP_ROWS, SHUFFLE_PARTITIONS
 
 _SLICE = "_slice"
+_SLICES_PER_PARTITION = 8
 
 
 def running_total(
@@ -22,14 +23,22 @@ def running_total(
     order: Sequence[str | Column],
     weight: Column,
     totals: Mapping[str, Column] | None = None,
+    progress: Column | None = None,
 ) -> DataFrame:
     """Add ``before``: the summed ``weight`` of the group's earlier rows.
 
     Each entry of ``totals`` adds a column with that expression's sum over the whole group.
     Keys and weights must not be null, and ``order`` must be unique within a group.
+
+    ``progress`` may give a value that rises evenly from 0 to 1 along ``order``. The slices then
+    follow from it, and the rows, which are read twice, are neither sampled nor stored.
     """
     totals = totals or {}
-    sliced, is_cut = _slices(rows, keys, order)
+    if progress is None:
+        sliced, is_cut = _slices(rows, keys, order)
+    else:
+        slices = _SLICES_PER_PARTITION * SHUFFLE_PARTITIONS.of(rows.sparkSession)
+        sliced, is_cut = rows.withColumn(_SLICE, F.floor(progress * slices)), True
     if not is_cut:
         return sliced.withColumns(_sums([*keys, _SLICE], order, weight, totals)).drop(_SLICE)
 
