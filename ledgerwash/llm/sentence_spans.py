@@ -80,7 +80,8 @@ def remove_repeated_sentences(documents: DataFrame, shape: SpanShape = SpanShape
         .where("documents > 1")
         .drop("documents")
     )
-    later = attach(spans, shared, _DIGEST, "inner", ID).where(F.col(ID) > F.col("first_id"))
+    joined = attach(spans, shared, _DIGEST, "inner", row_id=ID, may_broadcast=False)
+    later = joined.where(F.col(ID) > F.col("first_id"))
     place = (ID, "start", "end")
     repeats = later.select(*place).union(hashed.where("is_echo").select(*place))
     return cut_out(documents, repeats).withColumn("kept", F.col("kept").cast("string"))
