@@ -68,10 +68,11 @@ def plan_curriculum(
     sized = checkpoint(documents.select(ID, F.struct("source").alias(_SOURCE_KEY), size))
     sources = _with_targets(_scheduled_sources(sized, schedule), budget, max_epochs)
 
-    shuffled = [F.xxhash64(ID, F.lit(seed)), ID]
-    lined_up = running_total(sized, [_SOURCE_KEY], shuffled, F.col("size"))
+    lot, words = F.xxhash64(ID, F.lit(seed)), F.col("size")
+    lined_up = running_total(sized, [_SOURCE_KEY], [lot, ID], words, progress=lot / 2.0**64 + 0.5)
     supply = checkpoint(attach(lined_up, sources, [_SOURCE_KEY], row_id=ID))
-    draws = running_total(_draws(supply), [], ["position", ID, "epoch"], F.col("size"))
+    position = F.col("position")
+    draws = running_total(_draws(supply), [], [position, ID, "epoch"], words, progress=position)
     return Curriculum(
         documents,
         supply.select(ID, "size", "source_size", "target"),
