@@ -4,10 +4,11 @@ import atexit
 import re
 import shutil
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Any
 from urllib.parse import urlparse
 from uuid import uuid4
@@ -20,6 +21,7 @@ from ledgerwash.functions.columns import quoted
 from ledgerwash.sources.files import OwnFolder, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # What a row costs in a join's hash table, apart from its variable-length values.
 _ROW_BYTES = 32
@@ -123,6 +125,24 @@ def staging_scope() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``staging_scope`` for large steps, in which Spark frees each query's shuffles as it ends.
+
+    Left to itself, Spark keeps shuffle files until a garbage collection happens to find them, so
+    the disks would have to hold the sum of all steps. The block gets a function that checkpoints a
+    result for use after it. Meanwhile, collecting one DataFrame twice repeats its shuffles.
+    """
+    keep = partial(copy_context().run, checkpoint)
+    earlier = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        with staging_scope():
+            yield keep
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, earlier)
+
+
 def _fields_size(schema: T.StructType, prefix: str = "") -> str:
     """SQL for roughly how many bytes the fields of a row or a struct take."""
     sizes = (_value_size(prefix + quoted(field.name), field.dataType) for field in schema)

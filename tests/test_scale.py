@@ -3,6 +3,7 @@
 import re
 import subprocess
 import sys
+import time
 from pathlib import Path
 from threading import Barrier
 from types import SimpleNamespace
@@ -133,6 +134,29 @@ def test_a_scope_removes_its_checkpoints(spark):
     assert stored.rows == 3 and not inside.exists()
 
 
+def test_a_workspace_frees_its_shuffles_and_tables_but_keeps_its_result(spark):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
+
+    before, setting = shuffle_files(), spark.conf.get(scratch.SHUFFLE_CLEANUP_SETTING)
+    with scratch.workspace(spark) as keep:
+        staged = scratch.stage(spark.range(100).repartition(3, "id"))
+        staged_file = Path(urlparse(staged.inputFiles()[0]).path)
+        counts = keep(staged.groupBy(F.col("id") % 2).count())
+    # Spark removes shuffle files in a thread of its own.
+    deadline = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not shuffle_files() - before and not staged_file.exists()
+    assert sorted(map(tuple, counts.collect())) == [(0, 50), (1, 50)]
+    assert spark.conf.get(scratch.SHUFFLE_CLEANUP_SETTING) == setting
+
+    outside = spark.range(100).repartition(3, "id")
+    assert len(outside.collect()) == 100 and shuffle_files() - before
+
+
 def test_a_majority_vote_spreads_hot_and_null_keys_by_their_counts(skewed, configure):
     configure(NO_BROADCASTS)
     voted = overwrite_with_mode(skewed.withColumn("vote", F.lit("same")), ["key"], "vote", "id")
