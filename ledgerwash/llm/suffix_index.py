@@ -28,7 +28,7 @@ from ledgerwash.llm.repeat_check import confirm_repeats
 from ledgerwash.llm.spans import cut_out
 from ledgerwash.llm.suffix_sampling import Suffixes, SuffixSampling
 from ledgerwash.operators.columns import union_all
-from ledgerwash.scratch import checkpoint, shared_folder, stage, staging_scope
+from ledgerwash.scratch import shared_folder, stage, workspace
 from ledgerwash.settings import SHUFFLE_PARTITIONS
 from ledgerwash.sources.batches import AppendTable
 from ledgerwash.sources.files import NewFolder, TemporaryFolder, locate
@@ -76,7 +76,7 @@ class SuffixIndex:
     def add(self, documents: DataFrame) -> None:
         """Index a batch of documents with unique, new ids, and record where it matches any text."""
         matches = NewFolder(self._spark, self._folder, "matches")
-        with staging_scope():
+        with workspace(self._spark):
             sort_chunks = partial(_sort_chunks, sampling=self._sampling)
             entries = stage(id_and_bytes(documents).mapInArrow(sort_chunks, _ENTRY))
             sharded = entries.where("head IS NOT NULL").repartition(self._shards, "head")
@@ -181,7 +181,8 @@ def remove_repeated_strings(
     index = SuffixIndex(spark, folder.path, min_length)
     for batch in range(batches):
         index.add(documents.where(F.pmod(F.xxhash64(ID), F.lit(batches)) == batch))
-    spans = checkpoint(index.repeated_spans(documents))
+    with workspace(spark) as keep:
+        spans = keep(index.repeated_spans(documents))
     folder.remove()
     return cut_out(documents, spans)
 
