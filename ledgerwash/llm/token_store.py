@@ -34,7 +34,7 @@ from ledgerwash.llm.perfect_hash import NO_SLOT, PerfectHash
 from ledgerwash.llm.tokenizing import ENCODED_AT_ONCE_BYTES, Encoder, Vocabulary, encoder_per_worker
 from ledgerwash.operators.lookup import attach
 from ledgerwash.operators.ordering import running_total
-from ledgerwash.scratch import stage
+from ledgerwash.scratch import stage, workspace
 from ledgerwash.settings import SHUFFLE_PARTITIONS
 from ledgerwash.sources.files import locate
 
@@ -44,6 +44,7 @@ PART_KEYS = 2**15
 # offset counts the ids before a document in its shard, and start those in the whole store.
 _FIELDS = ("fingerprint", "shard", "offset", "n_tokens", "start")
 _RECORD = np.dtype([(name, "<i8") for name in _FIELDS])
+_PLACE = f"{ID} bigint, shard bigint, offset bigint, n_tokens bigint"
 _SETTINGS = "store.json"
 # The seed of Spark's xxhash64, which maps 64-bit ids one to one.
 _FINGERPRINT_SEED = 42
@@ -158,16 +159,10 @@ def write_token_store(
     in_order = id_and_bytes(one_per_id(documents)).repartitionByRange(ID).sortWithinPartitions(ID)
     encoder = encoder_per_worker(spark, vocabulary)
     write = partial(_write_shards, store=store, encoder=encoder, shard_tokens=shard_tokens)
-    placed = stage(
-        in_order.mapInArrow(write, f"{ID} bigint, shard bigint, offset bigint, n_tokens bigint")
-    )
-    shards = placed.groupBy("shard").agg(F.sum("n_tokens").alias("tokens"))
-    shards = running_total(shards, [], ["shard"], F.col("tokens")).select("shard", "before")
-    records = attach(placed, shards, ["shard"], row_id=ID)
-    records = records.withColumn("start", F.col("before") + F.col("offset"))
-
-    store = replace(store, parts=max(1, math.ceil(placed.count() / part_keys)))
-    _write_index(store, store._with_part(records).select("part", *_FIELDS))
+    with workspace(spark):
+        placed = stage(in_order.mapInArrow(write, _PLACE))
+        store = replace(store, parts=max(1, math.ceil(placed.count() / part_keys)))
+        _write_index(store, store._with_part(_with_start(placed)).select("part", *_FIELDS))
     with _writing(uri, _SETTINGS) as file:
         file.write(json.dumps({"id_type": store.id_type, "parts": store.parts}).encode())
     return store
@@ -194,6 +189,14 @@ def _write_shards(
                     break
 
 
+def _with_start(placed: DataFrame) -> DataFrame:
+    """Add to each document's offset the ids of all shards before its own."""
+    shards = placed.groupBy("shard").agg(F.sum("n_tokens").alias("tokens"))
+    shards = running_total(shards, [], ["shard"], F.col("tokens")).select("shard", "before")
+    records = attach(placed, shards, ["shard"], row_id=ID)
+    return records.withColumn("start", F.col("before") + F.col("offset"))
+
+
 def _write_index(store: TokenStore, records: DataFrame) -> None:
     """Write every part of the index, also those without a document."""
 
