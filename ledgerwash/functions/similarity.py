@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from ledgerwash.functions.hashing import scramble
 
 _WORD_BITS = 64
+# Python's own long integers are faster than arrays of words for longer texts, and for fewer pairs.
+_MOST_WORDS = 8
+_LEAST_PAIRS_PER_WORD = 32
 
 # Letter profiles sort characters into 64 classes. These characters, which are common in Portuguese,
 # have a class each; all others share the remaining classes. The choice affects only the speed of a
@@ -73,10 +76,14 @@ def _scores(left: pa.Array, right: pa.Array) -> pa.Array:
     shorter, longer = np.where(lengths[pairs[0]] <= lengths[pairs[1]], pairs, pairs[::-1])
 
     common = np.zeros(len(left), np.int64)
-    fits = lengths[shorter] <= _WORD_BITS
-    common[fits] = _common_lengths(texts, shorter[fits], longer[fits])
-    for index in np.flatnonzero(~fits):
-        common[index] = _common_length(texts[shorter[index]], texts[longer[index]])
+    widths = np.maximum(lengths[shorter] - 1, 0) // _WORD_BITS + 1
+    for words in np.unique(widths).tolist():
+        rows = np.flatnonzero(widths == words)
+        if words <= _MOST_WORDS and len(rows) >= words * _LEAST_PAIRS_PER_WORD:
+            used, ends = np.unique([shorter[rows], longer[rows]], return_inverse=True)
+            common[rows] = _common_lengths([texts[i] for i in used], *ends.reshape(2, -1), words)
+        else:
+            common[rows] = [_common_length(texts[shorter[i]], texts[longer[i]]) for i in rows]
 
     summed = lengths[shorter] + lengths[longer]
     scores = np.where(summed > 0, np.rint(200 * common / np.maximum(summed, 1)), 100)
@@ -96,26 +103,32 @@ def _common_length(pattern: str, text: str) -> int:
     return len(pattern) - unmatched.bit_count()
 
 
-def _common_lengths(texts: list[str], shorter: np.ndarray, longer: np.ndarray) -> np.ndarray:
-    """``_common_length`` for many index pairs at once. Each shorter text must fit in one word."""
+def _common_lengths(
+    texts: list[str], shorter: np.ndarray, longer: np.ndarray, words: int
+) -> np.ndarray:
+    """``_common_length`` for many index pairs at once. Each shorter text must fit in ``words``."""
     codes, starts, lengths = _code_points(texts)
     alphabet, letters = np.unique(codes, return_inverse=True)
     owners = np.repeat(np.arange(len(texts)), lengths)
-    offsets = (np.arange(len(codes)) - starts[owners]) % _WORD_BITS
-    positions = np.zeros((len(texts), len(alphabet)), np.uint64)
-    np.bitwise_or.at(positions, (owners, letters), np.uint64(1) << offsets.astype(np.uint64))
+    places, bits = np.divmod(np.arange(len(codes)) - starts[owners], _WORD_BITS)
+    positions = np.zeros((words, len(texts), len(alphabet)), np.uint64)
+    np.bitwise_or.at(positions, (places % words, owners, letters), 1 << bits.astype(np.uint64))
 
     # With the longest texts first, the pairs still being read are always a leading slice.
     order = np.argsort(-lengths[longer], kind="stable")
     patterns, cursors, steps = shorter[order], starts[longer[order]], lengths[longer[order]]
-    unmatched = np.full(len(order), ~np.uint64(0))
+    unmatched = np.full((words, len(order)), ~np.uint64(0))
     for step, active in enumerate(np.searchsorted(-steps, -np.arange(steps.max(initial=0)))):
-        state = unmatched[:active]
-        matches = state & positions[patterns[:active], letters[cursors[:active] + step]]
-        unmatched[:active] = (state + matches) | (state - matches)
+        read, carry = letters[cursors[:active] + step], 0
+        for word, state in enumerate(unmatched[:, :active]):
+            matches = state & positions[word, patterns[:active], read]
+            total = state + matches + carry
+            if word + 1 < words:
+                carry = (matches | state & ~total) >> (_WORD_BITS - 1)
+            np.bitwise_or(total, state - matches, out=state)
 
     common = np.empty(len(order), np.int64)
-    common[order] = np.bitwise_count(~unmatched)
+    common[order] = np.bitwise_count(~unmatched).sum(axis=0)
     return common
 
 

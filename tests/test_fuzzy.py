@@ -70,6 +70,15 @@ def test_known_scores(spark):
     assert_rows(scored(spark, [row[:2] for row in known]), known)
 
 
+def test_many_long_texts_are_scored_with_carries_between_words(spark):
+    texts = misspellings(1, originals=8, each=3, letters="ab語", lengths=(100, 150))
+    texts += ["a" * length for length in (128, 129, 191, 192)] + ["a" * 64 + "b" * 64 + "a"]
+    pairs = list(product(texts, repeat=2))
+    rows = spark.createDataFrame(pairs, "a string, b string").coalesce(1)
+    found = rows.withColumn("score", similarity(F.col("a"), F.col("b")))
+    assert_rows(found, [(a, b, v.score(a, b)) for a, b in pairs])
+
+
 def test_scores_of_texts_around_the_word_size(spark):
     texts = misspellings(0, originals=12, each=2, lengths=(0, 2, 63, 64, 65, 140))
     pairs = list(product([*texts, "a" * 64, "a" * 65], repeat=2))
