@@ -19,7 +19,7 @@ from ledgerwash.functions.columns import quoted
 from ledgerwash.llm.documents import ID, TEXT, whole_text, with_results
 from ledgerwash.llm.spans import gaps_between, union_of
 from ledgerwash.operators.lookup import attach
-from ledgerwash.scratch import store
+from ledgerwash.scratch import store, workspace
 from ledgerwash.sources.batches import AppendTable
 
 REDACTED = "[REDACTED]"
@@ -115,6 +115,10 @@ class SecretLedger:
         """Scan the pairs of a text and a rule that the ledger lacks, and return their number."""
         holder = F.xxhash64(*map(quoted, place)).alias("holder")
         texts = versions.select(_blob().alias("blob"), holder, whole_text().alias(TEXT))
+        with workspace(versions.sparkSession):
+            return self._record_unseen(texts)
+
+    def _record_unseen(self, texts: DataFrame) -> int:
         # One holder of each text supplies it, so that the texts of copies are never gathered.
         blobs = texts.groupBy("blob").agg(
             F.min("holder").alias("supplier"), (F.count("*") > 1).alias("has_copies")
