@@ -21,7 +21,7 @@ from ledgerwash.llm.arrays import text_chunks
 from ledgerwash.llm.documents import ID, TEXT, id_and_bytes, one_per_id
 from ledgerwash.llm.spans import cut_out
 from ledgerwash.operators.lookup import attach
-from ledgerwash.scratch import stage
+from ledgerwash.scratch import stage, workspace
 
 # A sentence ends with its line, with a stop before white space, or with an East Asian stop. The
 # white space that follows belongs to it.
@@ -72,6 +72,13 @@ def remove_repeated_sentences(documents: DataFrame, shape: SpanShape = SpanShape
     empty table gives an empty result.
     """
     documents = one_per_id(documents)
+    with workspace(documents.sparkSession) as keep:
+        repeats = keep(_later_occurrences(documents, shape))
+    return cut_out(documents, repeats).withColumn("kept", F.col("kept").cast("string"))
+
+
+def _later_occurrences(documents: DataFrame, shape: SpanShape) -> DataFrame:
+    """Rows of (doc_id, start, end) for every span but the first of its kind."""
     hashed = stage(id_and_bytes(documents).mapInArrow(partial(_hash_spans, shape=shape), _SPAN))
     spans = hashed.where("NOT is_echo")
     shared = (
@@ -83,8 +90,7 @@ def remove_repeated_sentences(documents: DataFrame, shape: SpanShape = SpanShape
     joined = attach(spans, shared, _DIGEST, "inner", row_id=ID, may_broadcast=False)
     later = joined.where(F.col(ID) > F.col("first_id"))
     place = (ID, "start", "end")
-    repeats = later.select(*place).union(hashed.where("is_echo").select(*place))
-    return cut_out(documents, repeats).withColumn("kept", F.col("kept").cast("string"))
+    return later.select(*place).union(hashed.where("is_echo").select(*place))
 
 
 def _hash_spans(batches: Iterable[pa.RecordBatch], shape: SpanShape) -> Iterator[pa.RecordBatch]:
