@@ -31,20 +31,30 @@ SCHEDULES = ((7.0, 5.0, 3.0), (1.0, 3.0, 1.0), (0.25, 0.75, 2.25))
 MIX_BUDGET = 1.5
 MAX_EPOCHS = 2
 
+# The ids of this many labelled documents can be broadcast, so no text is shuffled to meet them.
+TARGET_EXAMPLES = 500_000
+
 VECTOR_SCALE = 256
 QUERY_EVERY = 50
 NEIGHBOURS = 5
 
 
-def resample_like_labelled(documents: DataFrame, labels: DataFrame) -> DataFrame:
+def resample_like_labelled(
+    documents: DataFrame, labels: DataFrame, target_examples: int = TARGET_EXAMPLES
+) -> DataFrame:
     """Resample towards the documents that are labelled as of good quality and not as toxic.
 
-    The sample is as large as agrees best with the quality labels. Without any good label there is
-    nothing to resemble, and all documents are kept.
+    The target model is fitted on those documents or, if there are more than ``target_examples``, on
+    about that many, drawn by a hash of the id. The raw model and the weights cover all documents.
+    The sample is as large as agrees best with all the quality labels. Without any good label there
+    is nothing to resemble, and all documents are kept.
     """
     verdicts = labels.select(ID, (F.col("quality") == 1).alias("is_good"), "toxic")
     good = verdicts.where("is_good AND NOT toxic <=> 1").select(ID).distinct()
     examples = store(good.join(documents.select(ID).distinct(), ID, "left_semi"))
+    if examples.rows > target_examples:
+        lot = F.pmod(F.xxhash64(ID), F.lit(examples.rows))
+        examples = store(examples.frame.where(lot < target_examples))
     target = attach(documents.select(ID, TEXT), examples, [ID], "left_semi", row_id=ID)
     return importance_resample(documents, target, verdicts if examples.rows else 1.0)
 
