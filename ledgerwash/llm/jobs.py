@@ -1,16 +1,21 @@
 """The corpus operators with their production settings, as jobs on a data folder.
 
-The folder holds ``documents``, ``labels`` and ``embeddings``. Each job runs one operator over a
-whole table, and reports counts and digests per row in place of the texts themselves.
+The folder holds ``documents``, ``labels``, ``embeddings`` and ``benchmark``. Each job runs one
+operator over a whole table, and reports counts and digests per row in place of the texts.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwash.llm.curriculum import Curriculum, plan_curriculum
+from ledgerwash.llm.decontamination import contamination, words_in
 from ledgerwash.llm.documents import ID, TEXT, whole_text
+from ledgerwash.llm.fill_in_middle import rearrange_for_infilling, restore
 from ledgerwash.llm.importance import importance_resample
+from ledgerwash.llm.manifest import PLACE, write_manifest
+from ledgerwash.llm.merkle_paths import fold
 from ledgerwash.llm.packing import pack_documents
+from ledgerwash.llm.positional_index import build_index
 from ledgerwash.llm.rule_cascade import filter_by_rules, prose_rules
 from ledgerwash.llm.secret_ledger import BASE_RULES, SecretLedger
 from ledgerwash.llm.sentence_spans import remove_repeated_sentences
@@ -23,7 +28,7 @@ from ledgerwash.operators.lookup import attach
 from ledgerwash.scratch import output_folder, store
 from ledgerwash.sources.tables import read_table, spread
 
-DOCUMENTS, LABELS, EMBEDDINGS = "documents", "labels", "embeddings"
+DOCUMENTS, LABELS, EMBEDDINGS, BENCHMARK = "documents", "labels", "embeddings", "benchmark"
 
 # Weights at the start, middle and end of training, which the sources take in turn. Their means are
 # 5, 2 and 1: the bulk fades, the second kind peaks halfway, and the rarest is saved for the end.
@@ -172,6 +177,59 @@ def secret_scan(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     )
 
 
+def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange the documents for infilling, and digest each output and the text it gives back."""
+    output, form = F.col("output"), F.col("form")
+    return rearrange_for_infilling(_documents(spark, data_dir)).select(
+        *(ID, F.col("n_units").alias("n"), form),
+        *(F.col(f"{part}_units").alias(f"{part}_chars") for part in ("prefix", "middle")),
+        F.sha2(output, 256).alias("output_sha256"),
+        F.sha2(restore(output, form), 256).alias("restored_sha256"),
+    )
+
+
+def audit_edits(documents: DataFrame, edits: DataFrame, output_dir: str | None = None) -> DataFrame:
+    """Store the documents' manifest, and check each row against it as ``edits`` would leave it.
+
+    ``edits`` has leaf and new_leaf. folded_root is the root of an edited row's version, and for
+    any other row the root that its proof leads to. A row is verified if that is the true root.
+    """
+    folder = f"{output_folder(documents.sparkSession, output_dir)}/manifest"
+    manifest = write_manifest(documents, folder)
+    versions = manifest.add_versions(edits).select(*PLACE, F.col("root").alias("edited_root"))
+    checked = manifest.proofs().select(
+        *(*PLACE, ID, "leaf", "subroot", "root"),
+        F.sha2(F.array_join("path.sibling", ""), 256).alias("proof_sha256"),
+        fold(F.col("leaf"), F.col("path")).alias("folded_root"),
+    )
+    return (
+        checked.join(versions.hint("merge"), PLACE, "left")
+        .withColumn("folded_root", F.coalesce("edited_root", "folded_root"))
+        .withColumn("verified", F.col("folded_root") == F.col("root"))
+        .drop(*PLACE, "edited_root")
+    )
+
+
+def benchmark_decontamination(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Index the documents, and count each one's words that lie in passages of the benchmark.
+
+    n_near_hit and n_near_items also count passages with a few other words put in between.
+    """
+    folder = f"{output_folder(spark, output_dir)}/word_index"
+    index = build_index(read_table(spark, data_dir, DOCUMENTS), folder)
+    listed = F.array_join(F.sort_array(F.col("items").cast("array<string>")), ",")
+    return contamination(index, read_table(spark, data_dir, BENCHMARK)).select(
+        *(ID, "n_words", words_in(F.col("spans")).alias("n_hit")),
+        F.array_size("items").cast("bigint").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        (F.array_size("spans") > 0).alias("contaminated"),
+        words_in(F.col("near_spans")).alias("n_near_hit"),
+        F.array_size("near_items").cast("bigint").alias("n_near_items"),
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, DOCUMENTS), ID)
 
