@@ -34,6 +34,15 @@ def similarity(left: Column, right: Column) -> Column:
     return F.arrow_udf(_scores, "int").asNondeterministic()(left, right)
 
 
+def common_length(left: Column, right: Column) -> Column:
+    """The length of the longest common subsequence of two texts, which must not be null."""
+
+    def measure(left: pa.Array, right: pa.Array) -> pa.Array:
+        return pa.array(common_lengths(*_numbered(left, right)))
+
+    return F.arrow_udf(measure, "bigint").asNondeterministic()(left, right)
+
+
 def letter_profile(text: Column) -> Column:
     """Summarise which characters a text has, in a struct of fixed size.
 
@@ -45,7 +54,7 @@ def letter_profile(text: Column) -> Column:
     return F.arrow_udf(_profiles, f"length bigint, {planes}, spare bigint")(text)
 
 
-def minhash_bands(text: Column, bands: int, hashes_per_band: int) -> Column:
+def minhash_bands(text: Column, bands: int, hashes_per_band: int, seed: int = 0) -> Column:
     """An array of ``bands`` keys made from MinHash values of the text's character pairs.
 
     Two texts with Jaccard similarity s agree on a given key with probability
@@ -53,29 +62,31 @@ def minhash_bands(text: Column, bands: int, hashes_per_band: int) -> Column:
     """
 
     def band_keys(texts: pa.Array) -> pa.Array:
-        codes, starts, _ = _code_points([f"\0{text or ''}" for text in texts.to_pylist()])
-        codes = codes.astype(np.uint64)
-        # The marker in front of the next text closes the last pair of this one.
-        pairs = scramble(codes << np.uint64(32) | np.roll(codes, -1))
-        shape = (bands, hashes_per_band)
-        multipliers = np.random.default_rng(0).integers(2**64, size=shape, dtype=np.uint64) | 1
-        keys = np.zeros((bands, len(texts)), np.uint64)
-        for (band, _), multiplier in np.ndenumerate(multipliers):
-            keys[band] = scramble(keys[band]) + np.minimum.reduceat(pairs * multiplier, starts)
-        return _as_lists(pa.array(keys.T.ravel().view(np.int64)), bands)
+        keys = minhash_keys(texts.fill_null("").to_pylist(), bands, hashes_per_band, seed)
+        return _as_lists(pa.array(keys.T.ravel()), bands)
 
     return F.arrow_udf(band_keys, "array<bigint>")(text)
 
 
-def _scores(left: pa.Array, right: pa.Array) -> pa.Array:
-    both = pa.concat_arrays([left, right])
-    encoded = both.fill_null("").dictionary_encode()
-    texts = encoded.dictionary.to_pylist()
-    lengths = np.array([len(text) for text in texts], np.int64)
-    pairs = encoded.indices.to_numpy().reshape(2, -1)
-    shorter, longer = np.where(lengths[pairs[0]] <= lengths[pairs[1]], pairs, pairs[::-1])
+def minhash_keys(texts: list[str], bands: int, hashes_per_band: int, seed: int = 0) -> np.ndarray:
+    """The ``minhash_bands`` of some texts inside a task, with one row per band."""
+    codes, starts, _ = _code_points([f"\0{text}" for text in texts])
+    codes = codes.astype(np.uint64)
+    # The marker in front of the next text closes the last pair of this one.
+    pairs = scramble(codes << np.uint64(32) | np.roll(codes, -1))
+    shape = (bands, hashes_per_band)
+    multipliers = np.random.default_rng(seed).integers(2**64, size=shape, dtype=np.uint64) | 1
+    keys = np.zeros((bands, len(texts)), np.uint64)
+    for (band, _), multiplier in np.ndenumerate(multipliers):
+        keys[band] = scramble(keys[band]) + np.minimum.reduceat(pairs * multiplier, starts)
+    return keys.view(np.int64)
 
-    common = np.zeros(len(left), np.int64)
+
+def common_lengths(texts: list[str], pairs: np.ndarray) -> np.ndarray:
+    """The ``common_length`` of many pairs inside a task. ``pairs`` has two rows of indexes."""
+    lengths = np.fromiter(map(len, texts), np.int64)
+    shorter, longer = np.where(lengths[pairs[0]] <= lengths[pairs[1]], pairs, pairs[::-1])
+    common = np.zeros(len(shorter), np.int64)
     widths = np.maximum(lengths[shorter] - 1, 0) // _WORD_BITS + 1
     for words in np.unique(widths).tolist():
         rows = np.flatnonzero(widths == words)
@@ -84,11 +95,21 @@ def _scores(left: pa.Array, right: pa.Array) -> pa.Array:
             common[rows] = _common_lengths([texts[i] for i in used], *ends.reshape(2, -1), words)
         else:
             common[rows] = [_common_length(texts[shorter[i]], texts[longer[i]]) for i in rows]
+    return common
+
 
-    summed = lengths[shorter] + lengths[longer]
+def _scores(left: pa.Array, right: pa.Array) -> pa.Array:
+    texts, pairs = _numbered(left, right)
+    common = common_lengths(texts, pairs)
+    summed = np.fromiter(map(len, texts), np.int64)[pairs].sum(axis=0)
     scores = np.where(summed > 0, np.rint(200 * common / np.maximum(summed, 1)), 100)
-    has_null = both.is_null().to_numpy(zero_copy_only=False).reshape(2, -1).any(axis=0)
-    return pa.array(scores.astype(np.int32), mask=has_null)
+    return pa.array(scores.astype(np.int32), mask=np.logical_or(left.is_null(), right.is_null()))
+
+
+def _numbered(left: pa.Array, right: pa.Array) -> tuple[list[str], np.ndarray]:
+    """The distinct texts of two columns, and the columns as two rows of indexes."""
+    encoded = pa.concat_arrays([left, right]).fill_null("").dictionary_encode()
+    return encoded.dictionary.to_pylist(), encoded.indices.to_numpy().reshape(2, -1)
 
 
 def _common_length(pattern: str, text: str) -> int:

@@ -44,23 +44,34 @@ def join_buckets(
     return a.join(b.hint("merge"), keys)
 
 
-def _grids(left: DataFrame, right: DataFrame, keys: list[str], cell_size: int) -> Stored:
-    """Estimate from a sample which buckets need how large a grid. This only routes rows."""
-    sampled = min(cell_size, _SAMPLED_PER_CELL)
+def bucket_sizes(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], fraction: float = 1.0
+) -> DataFrame:
+    """Count each key's left rows as _rows and its right ones as _columns, or a sample of them."""
     is_left = F.col("_is_left")
-    return store(
+    return (
         left.select(*keys, F.lit(True).alias("_is_left"))
         .unionByName(right.select(*keys, F.lit(False).alias("_is_left")))
-        .sample(sampled / cell_size, seed=0)
+        .sample(fraction, seed=0)
         .groupBy(*keys)
-        .agg(
-            F.ceil(F.count_if(is_left) / sampled).alias("_rows"),
-            F.ceil(F.count_if(~is_left) / sampled).alias("_columns"),
-        )
-        .where("_rows * _columns > 1")
+        .agg(F.count_if(is_left).alias("_rows"), F.count_if(~is_left).alias("_columns"))
     )
 
 
+def count_meetings(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> float:
+    """How many pairs a join on ``keys`` would go through, found without forming them."""
+    sizes = bucket_sizes(left, right, keys)
+    return sizes.agg(F.sum(F.col("_rows").cast("double") * F.col("_columns"))).first()[0] or 0.0
+
+
+def _grids(left: DataFrame, right: DataFrame, keys: list[str], cell_size: int) -> Stored:
+    """Estimate from a sample which buckets need how large a grid. This only routes rows."""
+    sampled = min(cell_size, _SAMPLED_PER_CELL)
+    cells = {axis: F.ceil(F.col(axis) / sampled) for axis in ("_rows", "_columns")}
+    sizes = bucket_sizes(left, right, keys, fraction=sampled / cell_size)
+    return store(sizes.withColumns(cells).where("_rows * _columns > 1"))
+
+
 def _into_cells(
     side: DataFrame, grids: Stored, keys: list[str], member: str, own: str, other: str
 ) -> DataFrame:

@@ -1,12 +1,15 @@
 """Finding the pairs of names that are worth scoring, by equi-joins on signatures.
 
 There are three kinds of signature. Length bands work at any threshold, and let a pair meet once.
-Segments are far more selective, but only at high thresholds. Neither loses a qualifying pair.
-MinHash bands lose a few, and in return stay selective in a vocabulary of any size.
+Segments are far more selective, but only at high thresholds or in large alphabets. Neither loses a
+qualifying pair. MinHash bands lose a few, and in return stay selective in a vocabulary of any size.
 
 In all three joins, bit counts on the names' letter profiles reject most pairs before they are
 emitted: a common subsequence can't be longer than the number of characters that two names share.
 Each function returns the block and the two names' other columns as structs a and b.
+
+A row may also stand for a ball of names (see ``balls``). Its profile then spans their lengths, from
+``length`` to ``longest``, and has a ``credit`` for what they may share beyond their centre.
 """
 
 import math
@@ -16,18 +19,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwash.functions.similarity import PLANE_FIELDS, letter_profile, minhash_bands
-from ledgerwash.operators.buckets import join_buckets
+from ledgerwash.operators.buckets import count_meetings, join_buckets
 from ledgerwash.operators.lookup import attach
 from ledgerwash.scratch import Stored, checkpoint, store
+from ledgerwash.settings import CELL_NAMES
 
 # A threshold is a score from 1 to 100, or the name of a block column that holds one.
 Threshold = int | str
 
-INDEX_COLUMNS = ("_id", "_profile")
+INDEX_COLUMNS = ("_id", "_profile", "_centre", "_strays")
 
-# Shorter segments are no more selective than length bands.
-MIN_SEGMENT_LENGTH = 3
 _MAX_SEGMENT_LENGTH = 8
+# Segments are used if they make fewer rows meet than this share of all pairs.
+_SELECTIVE_SHARE = 0.25
 
 # Later segments are looked for at every position, which keeps the rows of a long text linear.
 _PLACED_SEGMENTS = 12
@@ -39,8 +43,10 @@ _CELLS_PER_BAND = 32
 
 def index_names(names: DataFrame) -> Stored:
     """Store names together with the ids and letter profiles that the joins need."""
-    index = (F.monotonically_increasing_id(), letter_profile(F.col("name")))
-    return store(names.withColumns(dict(zip(INDEX_COLUMNS, index))))
+    profile = F.col("_profile").withField("longest", F.col("_profile.length"))
+    index = {"_id": F.monotonically_increasing_id(), "_profile": letter_profile(F.col("name"))}
+    indexed = names.withColumns(index)
+    return store(indexed.withColumn("_profile", profile.withField("credit", F.lit(0))))
 
 
 def as_column(threshold: Threshold) -> Column:
@@ -52,6 +58,35 @@ def as_column(threshold: Threshold) -> Column:
     return F.lit(threshold)
 
 
+def by_cheapest(
+    left: Stored,
+    right: Stored | None,
+    threshold: Threshold,
+    block: Sequence[str],
+    left_spellings: Stored,
+    right_spellings: Stored | None,
+) -> DataFrame:
+    """Pair balls by the segments of their spellings, each a table of (name, _id), or by length.
+
+    Segments follow Li et al. (2011). The longer name is cut into one segment more than there can be
+    insertions and deletions. Then for some i, segment i is intact and exactly i edits precede it.
+    Each of those shifts it by one, so the shorter name needs to be probed at only i + 1 positions.
+    Whether that is selective depends on the names, so the meetings are counted before they happen.
+
+    Without ``right``, the left balls are paired with each other, each pair once.
+    """
+    other = right or left
+    is_large = left.rows * other.rows > CELL_NAMES.of(left.frame.sparkSession) ** 2
+    if is_large and isinstance(threshold, int) and segment_length(threshold):
+        a, b = _segment_postings(left, right, threshold, block, left_spellings, right_spellings)
+        keys = [*block, "_key"]
+        all_pairs = count_meetings(left.frame, other.frame, block)
+        if count_meetings(a, b, keys) < _SELECTIVE_SHARE * all_pairs:
+            joined = join_buckets(a, b, keys, "_id", max(left.rows, other.rows))
+            return _distinct_pairs(joined.where(shares_enough(threshold)), left, right, block)
+    return by_length(left, right, threshold, block)
+
+
 def by_length(
     left: Stored, right: Stored | None, threshold: Threshold, block: Sequence[str]
 ) -> DataFrame:
@@ -59,23 +94,24 @@ def by_length(
 
     Without ``right``, the left names are paired with each other, each pair once.
     """
-    wanted = _shares_enough(threshold)
+    wanted = shares_enough(threshold)
     if right is None:
         wanted = F.expr("a._cell < b._cell OR a._id < b._id") & wanted
     return (
         meet_by_length(left, right, threshold, block)
         .where(wanted)
-        .select(*block, _payload(left, block, "a", "a."), _payload(right or left, block, "b", "b."))
+        .select(*block, payload(left, block, "a", "a."), payload(right or left, block, "b", "b."))
     )
 
 
 def meet_by_length(
     left: Stored, right: Stored | None, threshold: Threshold, block: Sequence[str]
 ) -> DataFrame:
-    """The join that ``by_length`` filters: each left name visits the bands of its partners.
+    """The join that ``by_length`` filters: each name visits the bands of its longer partners.
 
-    In a self-join a name visits only the longer bands, and the cells of its own band from its own
-    cell on. Cells are numbered from 1 within their band; number 0 stands for the whole band.
+    In a self-join a name also visits the cells of its own band, from its own cell on. Cells are
+    numbered from 1 within their band; number 0 stands for the whole band. With two sides, numbers
+    0 and 1 tell which side is visiting.
     """
     stride = 1 + (1 if block else _CELLS_PER_BAND)
     length, doubled = F.col("_profile.length"), _doubled(as_column(threshold))
@@ -88,17 +124,17 @@ def meet_by_length(
         own = (column for column in names.frame.columns if column not in INDEX_COLUMNS)
         own_cell = band_of(length) + 1 + F.pmod(F.xxhash64("_id"), F.lit(stride - 1))
         placed = names.frame.withColumn("_cell", own_cell)
-        return placed.select(*own, *_bounds(), cell, F.explode(places).alias("_place"))
+        return placed.select(*own, *bounds(), cell, F.explode(places).alias("_place"))
 
     band, step = band_of(length), F.lit(stride)
-    longest = band_of(F.floor(length * (400 - doubled) / doubled))
+    longest = band_of(F.floor(F.col("_profile.longest") * (400 - doubled) / doubled))
+    longer = F.array_remove(F.sequence(band, longest, step), band)
     if right is None:
-        longer = F.array_remove(F.sequence(band, longest, step), band)
         a = postings(left, F.concat(F.sequence(cell, band + stride - 1), longer))
         b = postings(left, F.array(band, cell))
     else:
-        shortest = band_of(F.ceil(length * doubled / (400 - doubled)))
-        a, b = postings(left, F.sequence(shortest, longest, step)), postings(right, F.array(band))
+        a = postings(left, F.array_append(F.sequence(band + 1, longest + 1, step), band))
+        b = postings(right, F.array_append(longer, band + 1))
     return join_buckets(a, b, [*block, "_place"], "_id", max(left.rows, (right or left).rows))
 
 
@@ -107,30 +143,6 @@ def segment_length(threshold: int) -> int:
     return min(100 // (200 - _doubled(threshold)), _MAX_SEGMENT_LENGTH)
 
 
-def by_segments(
-    left: Stored, right: Stored | None, threshold: int, block: Sequence[str]
-) -> DataFrame:
-    """Pair names of which the shorter holds a segment of the longer (Li et al., 2011).
-
-    The longer name is cut into one segment more than there can be insertions and deletions. Then
-    for some i, segment i is intact and exactly i edits precede it. Each of those shifts it by one,
-    so the shorter name needs to be probed at only i + 1 positions.
-
-    Without ``right``, the left names are paired with each other, each pair once.
-    """
-    a = _probes(left, threshold, block, direction=0)
-    if right is None:
-        right, wanted = left, _a_is_shorter() & _shares_enough(threshold)
-        b = _segments(right, threshold, block, direction=0)
-    else:
-        wanted = _shares_enough(threshold)
-        a = a.union(_segments(left, threshold, block, direction=1))
-        b = _segments(right, threshold, block, direction=0)
-        b = b.union(_probes(right, threshold, block, direction=1))
-    joined = join_buckets(a, b, [*block, "_key"], "_id", max(left.rows, right.rows))
-    return _distinct_pairs(joined.where(wanted), left, right, block)
-
-
 def bands_needed(threshold: int, recall: float, hashes_per_band: int) -> int:
     """How many MinHash bands find even the least alike qualifying pairs with about that recall."""
     # Each character outside the common subsequence breaks at most one of its character pairs.
@@ -144,30 +156,76 @@ def bands_needed(threshold: int, recall: float, hashes_per_band: int) -> int:
 def by_minhash(names: Stored, threshold: int, bands: int, hashes_per_band: int) -> DataFrame:
     """Pair names that agree on a band of MinHash values of their character pairs."""
     keys = minhash_bands(F.col("name"), bands, hashes_per_band)
-    keyed = checkpoint(names.frame.select(*_bounds(), keys.alias("_key")))
+    keyed = checkpoint(names.frame.select(*bounds(), keys.alias("_key")))
     postings = keyed.withColumn("_key", F.explode("_key"))
     joined = join_buckets(postings, postings, ["_key"], "_id", names.rows)
-    return _distinct_pairs(joined.where(_a_is_shorter() & _shares_enough(threshold)), names, names)
+    return _distinct_pairs(joined.where(F.expr("a._id < b._id") & shares_enough(threshold)), names)
+
+
+def demand(length: Column, threshold: Threshold) -> Column:
+    """A name's part of what a pair must have in common, in 400ths of a character."""
+    return _doubled(as_column(threshold)) * length
+
+
+def shares_enough(threshold: Threshold) -> Column:
+    """Whether a and b, which have the ``bounds``, may have enough characters in common."""
+    planes = " + ".join(f"bit_count(a._{plane} & b._{plane})" for plane in PLANE_FIELDS)
+    offered = F.expr(f"400 * ({planes} + least(a._spare, b._spare)) + a._credit + b._credit")
+    return offered >= demand(F.expr("a._length + b._length"), threshold)
+
+
+def bounds() -> list[Column]:
+    """The id and the profile of an indexed name as plain columns, which joins test fastest."""
+    fields = ("length", *PLANE_FIELDS, "spare", "credit")
+    return [F.col("_id"), *(F.col(f"_profile.{field}").alias(f"_{field}") for field in fields)]
 
 
-def _segments(names: Stored, threshold: int, block: Sequence[str], direction: int) -> DataFrame:
+def payload(names: Stored, block: Sequence[str], side: str, prefix: str = "") -> Column:
+    """The columns of indexed names, apart from the block and the index, as a struct."""
+    own = (column for column in names.frame.columns if column not in (*block, *INDEX_COLUMNS))
+    return F.struct(*(prefix + column for column in own)).alias(side)
+
+
+def _segment_postings(
+    left: Stored,
+    right: Stored | None,
+    threshold: int,
+    block: Sequence[str],
+    left_spellings: Stored,
+    right_spellings: Stored | None,
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of the segment join. A ball is posted once, however many spellings have a key."""
+    names = attach(left_spellings.frame, left.select(*block, "_id", "_profile"), ["_id"])
+    a = _probes(names, threshold, block, direction=0)
+    if right is None:
+        b = _segments(names, threshold, block, direction=0)
+    else:
+        others = attach(right_spellings.frame, right.select(*block, "_id", "_profile"), ["_id"])
+        a = a.union(_segments(names, threshold, block, direction=1))
+        b = _segments(others, threshold, block, direction=0)
+        b = b.union(_probes(others, threshold, block, direction=1))
+    return checkpoint(a.distinct()), checkpoint(b.distinct())
+
+
+def _segments(names: DataFrame, threshold: int, block: Sequence[str], direction: int) -> DataFrame:
     """The signatures of each name as the longer of a pair."""
-    edits = _most_edits(F.col("_profile.length") * 2, threshold)
-    numbered = names.frame.withColumn("_segment", F.explode(F.sequence(F.lit(0), edits)))
+    edits = _most_edits(F.length("name").cast("bigint") * 2, threshold)
+    numbered = names.withColumn("_segment", F.explode(F.sequence(F.lit(0), edits)))
     placed = numbered.withColumn("_start", F.col("_segment") * segment_length(threshold))
     return _segment_keys(placed, threshold, block, direction)
 
 
-def _probes(names: Stored, threshold: int, block: Sequence[str], direction: int) -> DataFrame:
+def _probes(names: DataFrame, threshold: int, block: Sequence[str], direction: int) -> DataFrame:
     """The signatures of each name as the shorter of a pair."""
-    length, segment, size = F.col("_profile.length"), F.col("_segment"), segment_length(threshold)
+    length, segment = F.length("name").cast("bigint"), F.col("_segment")
+    size = segment_length(threshold)
     edits = _most_edits(F.floor(length * 400 / _doubled(threshold)), threshold)
     segments = F.sequence(F.lit(0), F.least(edits, F.lit(_PLACED_SEGMENTS)))
     earliest, latest = segment * (size - 1), segment * (size + 1)
     starts = F.when(segment < _PLACED_SEGMENTS, F.sequence(earliest, latest, F.lit(2))).otherwise(
         F.sequence(earliest, F.greatest(earliest, length))
     )
-    numbered = names.frame.withColumn("_segment", F.explode(segments))
+    numbered = names.withColumn("_segment", F.explode(segments))
     placed = numbered.withColumn("_start", F.explode(starts))
     return _segment_keys(placed, threshold, block, direction)
 
@@ -178,46 +236,22 @@ def _segment_keys(
     # A segment that runs past the end is cut short, and so matches only at a partner's end.
     text = F.substring("name", (F.col("_start") + 1).cast("int"), segment_length(threshold))
     key = F.xxhash64(F.lit(direction), F.least("_segment", F.lit(_PLACED_SEGMENTS)), text)
-    return placed.select(*block, *_bounds(), key.alias("_key"))
+    return placed.select(*block, *bounds(), key.alias("_key"))
 
 
 def _distinct_pairs(
-    joined: DataFrame, left: Stored, right: Stored, block: Sequence[str] = ()
+    joined: DataFrame, left: Stored, right: Stored | None = None, block: Sequence[str] = ()
 ) -> DataFrame:
     """Reduce a join of postings to its distinct pairs of ids, and only then fetch the names."""
-    pairs = checkpoint(joined.selectExpr("a._id AS _a", "b._id AS _b").distinct())
-    a = left.select(F.col("_id").alias("_a"), *block, _payload(left, block, "a"))
-    b = right.select(F.col("_id").alias("_b"), _payload(right, block, "b"))
+    ids = joined.selectExpr("a._id AS _a", "b._id AS _b")
+    if right is None:
+        right, ids = left, ids.where("_a != _b").selectExpr("least(_a, _b)", "greatest(_a, _b)")
+    pairs = checkpoint(ids.toDF("_a", "_b").distinct())
+    a = left.select(F.col("_id").alias("_a"), *block, payload(left, block, "a"))
+    b = right.select(F.col("_id").alias("_b"), payload(right, block, "b"))
     return attach(attach(pairs, a, ["_a"]), b, ["_b"]).select(*block, "a", "b")
 
 
-def _payload(names: Stored, block: Sequence[str], side: str, prefix: str = "") -> Column:
-    own = (column for column in names.frame.columns if column not in (*block, *INDEX_COLUMNS))
-    return F.struct(*(prefix + column for column in own)).alias(side)
-
-
-def _bounds() -> list[Column]:
-    fields = ("length", *PLANE_FIELDS, "spare")
-    return [F.col("_id"), *(F.col(f"_profile.{field}").alias(f"_{field}") for field in fields)]
-
-
-def _a_is_shorter() -> Column:
-    return F.expr("a._length < b._length OR (a._length = b._length AND a._id < b._id)")
-
-
-def _shares_enough(threshold: Threshold) -> Column:
-    """Whether a and b may have enough characters in common."""
-    planes = " + ".join(f"bit_count(a._{plane} & b._{plane})" for plane in PLANE_FIELDS)
-    return _reaches(F.expr(f"{planes} + least(a._spare, b._spare)"), threshold)
-
-
-def _reaches(common: Column, threshold: Threshold, summed_length: Column | None = None) -> Column:
-    """Whether a common subsequence this long could be rounded up to the threshold."""
-    if summed_length is None:
-        summed_length = F.expr("a._length + b._length")
-    return common.cast("bigint") * 400 >= _doubled(as_column(threshold)) * summed_length
-
-
 def _most_edits(summed_length: Column, threshold: int) -> Column:
     """The most insertions and deletions that can lie between two qualifying names."""
     return F.floor(summed_length * (200 - _doubled(threshold)) / 200)

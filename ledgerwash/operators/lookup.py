@@ -31,7 +31,7 @@ def attach(
     sizes: DataFrame | None = None,
     may_broadcast: bool = True,
 ) -> DataFrame:
-    """Join ``lookup``, which has one row per key, onto ``rows``. Null keys match nothing.
+    """Join ``lookup``, which has one row or a few per key, onto ``rows``. Null keys match nothing.
 
     The lookup is computed once and measured. Up to ``spark.ledgerwash.broadcastBytes`` it is
     broadcast and the rows stay where they are. Beyond that both sides are shuffled, with the

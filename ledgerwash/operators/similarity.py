@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from ledgerwash.functions.similarity import similarity
 from ledgerwash.operators import candidates
+from ledgerwash.operators.balls import BallIndex, is_worth_indexing
 from ledgerwash.operators.candidates import INDEX_COLUMNS, Threshold, index_names
 from ledgerwash.operators.lookup import attach
 from ledgerwash.scratch import Stored
-from ledgerwash.settings import CELL_NAMES
 
 
 def similar_pairs(
@@ -30,13 +30,21 @@ def similar_pairs(
     two structs a and b with each side's other columns, and the score. ``wanted`` is a condition on
     a and b that is applied before any scoring.
     """
-    use_segments = (
-        isinstance(threshold, int)
-        and candidates.segment_length(threshold) >= candidates.MIN_SEGMENT_LENGTH
-        and _has_large_block(others or names, block)
-    )
-    find = candidates.by_segments if use_segments else candidates.by_length
-    return _scored(find(names, others, threshold, block).where(F.lit(wanted)), threshold)
+    larger = others if others and others.rows > names.rows else names
+    if not is_worth_indexing(larger, block):
+        pairs = candidates.by_length(names, others, threshold, block)
+    elif others is None:
+        pairs = BallIndex(names, threshold, block).own_pairs()
+    else:
+        visitors, hosts = (BallIndex(side, threshold, block) for side in (names, others))
+        pairs = hosts.meet(visitors.visits_to(hosts), hosts.names, larger.rows)
+    return scored(pairs.where(F.lit(wanted)), threshold)
+
+
+def scored(pairs: DataFrame, threshold: Threshold) -> DataFrame:
+    """Add the score to candidate pairs, and keep those that reach the threshold."""
+    with_score = pairs.withColumn("score", similarity(F.col("a.name"), F.col("b.name")))
+    return with_score.where(F.col("score") >= candidates.as_column(threshold))
 
 
 def similarity_join(names: DataFrame, threshold: int) -> DataFrame:
@@ -61,7 +69,7 @@ def approx_similarity_join(
     bands = bands or candidates.bands_needed(threshold, recall, hashes_per_band)
     indexed = index_names(names.select("name"))
     pairs = candidates.by_minhash(indexed, threshold, bands, hashes_per_band)
-    return _as_sorted_pairs(_scored(pairs, threshold))
+    return _as_sorted_pairs(scored(pairs, threshold))
 
 
 def with_best_match(names: DataFrame, choices: DataFrame, threshold: int) -> DataFrame:
@@ -82,18 +90,6 @@ def with_best_match(names: DataFrame, choices: DataFrame, threshold: int) -> Dat
     return attach(indexed.frame.drop(*INDEX_COLUMNS), best, ["name"])
 
 
-def _has_large_block(names: Stored, block: Sequence[str]) -> bool:
-    """Whether the pairs that segments avoid would outweigh their extra rows per name."""
-    limit = CELL_NAMES.of(names.frame.sparkSession)
-    large_blocks = names.frame.groupBy(*block).count().where(F.col("count") > limit)
-    return names.rows > limit and not large_blocks.isEmpty()
-
-
-def _scored(pairs: DataFrame, threshold: Threshold) -> DataFrame:
-    scored = pairs.withColumn("score", similarity(F.col("a.name"), F.col("b.name")))
-    return scored.where(F.col("score") >= candidates.as_column(threshold))
-
-
 def _as_sorted_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.select(
         F.least("a.name", "b.name").alias("name_a"),

@@ -32,7 +32,13 @@ GROUP_ROWS = Setting("spark.ledgerwash.groupRows", 200_000)
 # In a similarity join, the most names per side that meet in one cell of a bucket.
 CELL_NAMES = Setting("spark.ledgerwash.cellNames", 4096)
 
+# The most names of a block that a similarity join compares without a metric index.
+UNINDEXED_NAMES = Setting("spark.ledgerwash.unindexedNames", 512)
+
 # About how many similar pairs per name the first wave of a fuzzy merge may produce.
 WAVE_PAIRS_PER_NAME = Setting("spark.ledgerwash.wavePairsPerName", 16)
 
+# The most rows of a clustered table's batch that are read whole rather than through Bloom filters.
+UNFILTERED_ROWS = Setting("spark.ledgerwash.unfilteredRows", 4096)
+
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)

@@ -15,7 +15,9 @@ LOW_LIMITS = {
     settings.BROADCAST_BYTES: 600,
     settings.ROWS_PER_SALT: 10,
     settings.GROUP_ROWS: 12,
+    settings.UNFILTERED_ROWS: 5,
     settings.CELL_NAMES: 3,
+    settings.UNINDEXED_NAMES: 20,
     settings.WAVE_PAIRS_PER_NAME: 1,
 }
 
@@ -71,6 +73,11 @@ def shop():
     return given_tables("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_shop():
+    return given_tables("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_shop(tmp_path_factory):
     return Tables(write_tables(tmp_path_factory.mktemp("odd"), **odd_tables()))
