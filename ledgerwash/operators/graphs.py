@@ -20,6 +20,9 @@ from ledgerwash.scratch import Stored, checkpoint, store
 
 _EDGES_IN_MEMORY = 500_000
 
+# States of a node in the walk, so ordered that a node is at most the opposite of each neighbour.
+_PASSED_OVER, _UNDECIDED, _TAKEN = -1, 0, 1
+
 
 def greedy_independent_set(nodes: DataFrame, edges: DataFrame) -> Stored:
     """Choose the nodes that a walk by rising id would take: those with no neighbour taken before.
@@ -28,12 +31,13 @@ def greedy_independent_set(nodes: DataFrame, edges: DataFrame) -> Stored:
     settles at least the lowest range of ids, and usually nearly everything (Blelloch, Fineman and
     Shun, 2012).
     """
-    # A loop on each node marks the end of its edges, and makes isolated nodes known.
+    # A loop on each node marks the start of its edges, and makes isolated nodes known.
     loops = nodes.select(F.col("node").alias("earlier"), F.col("node").alias("later"))
     edges = edges.select("earlier", "later").unionByName(loops)
     chosen: list[Stored] = []
     while True:
-        in_order = edges.repartitionByRange("later").sortWithinPartitions("later", "earlier")
+        ranges = edges.repartitionByRange("later")
+        in_order = ranges.sortWithinPartitions("later", F.desc("earlier"))
         verdicts = store(
             in_order.mapInArrow(_walk_range, "node bigint, taken boolean"),
             undecided=F.count_if(F.isnull("taken")),
@@ -105,15 +109,23 @@ def _merged(rows: DataFrame, column: str, merges: Stored) -> DataFrame:
 
 def _walk_range(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Walk one range of nodes. A node stays undecided (null) if it waits for another range."""
-    verdicts: dict[int, bool | None] = {}
-    verdict: bool | None = True
-    for earlier, later in _id_pairs(batches):
-        if earlier == later:
-            verdicts[later], verdict = verdict, True
-        elif verdict is not False and (neighbour := verdicts.get(earlier)) is not False:
-            verdict = False if neighbour else None
-    columns = [pa.array(list(verdicts), pa.int64()), pa.array(list(verdicts.values()), pa.bool_())]
-    yield pa.record_batch(columns, names=["node", "taken"])
+    # Slot 0 stands for all the nodes of earlier ranges.
+    nodes, states, used = np.zeros(1, np.int64), np.full(1, _UNDECIDED, np.int8), 1
+    for batch in batches:
+        earlier, later = (column.to_numpy() for column in batch.columns)
+        arrivals = later[earlier == later]
+        first, used = used, used + len(arrivals)
+        if used > len(nodes):
+            nodes, states = np.resize(nodes, 2 * used), np.resize(states, 2 * used)
+        nodes[first:used], states[first:used] = arrivals, _TAKEN
+
+        ends = np.stack([earlier, later])[:, earlier != later]
+        neighbours, owners = np.searchsorted(nodes[1:used], ends, "right")
+        slots, starts = np.unique(owners, return_index=True)
+        for slot, own in zip(slots.tolist(), np.split(neighbours, starts[1:])):
+            states[slot] = min(states[slot], -states[own].max())
+    taken = pa.array(states[1:used] != _PASSED_OVER, mask=states[1:used] == _UNDECIDED)
+    yield pa.record_batch({"node": nodes[1:used], "taken": taken})
 
 
 def _local_stars(batches: Iterable[pa.RecordBatch], draw: int) -> Iterator[pa.RecordBatch]:
@@ -134,8 +146,3 @@ def _stars(edges: np.ndarray, draw: int) -> np.ndarray:
         ends = roots[ends]
         ends = ends[:, ends[0] != ends[1]]
     return np.stack([nodes, nodes[roots]])[:, nodes != nodes[roots]]
-
-
-def _id_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int]]:
-    for batch in batches:
-        yield from zip(*(column.to_numpy().tolist() for column in batch.columns))

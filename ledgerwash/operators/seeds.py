@@ -12,16 +12,44 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwash.functions.similarity import similarity
+from ledgerwash.operators.balls import BallIndex, alone, in_balls, is_worth_indexing
 from ledgerwash.operators.candidates import Threshold, as_column, index_names
 from ledgerwash.operators.columns import union_all
 from ledgerwash.operators.graphs import connected_components, greedy_independent_set
 from ledgerwash.operators.lookup import attach
 from ledgerwash.operators.ordering import with_rising_id
-from ledgerwash.operators.similarity import similar_pairs
+from ledgerwash.operators.similarity import scored, similar_pairs
 from ledgerwash.scratch import Stored, checkpoint, store
 from ledgerwash.settings import GROUP_ROWS, WAVE_PAIRS_PER_NAME
 
 
+class SeedIndex:
+    """The seeds found so far, each filed under the balls of a vocabulary that it may reach.
+
+    A seed is compared with the centres once, when it is added. From then on a name finds its seeds
+    by a join on its own ball, and never meets the others.
+    """
+
+    def __init__(self, vocabulary: Stored, threshold: Threshold, block: Sequence[str] = ()) -> None:
+        self._balls = BallIndex(vocabulary, threshold, block)
+        self._threshold, self._block = threshold, block
+        self._waves: list[DataFrame] = []
+        self._seeds = 0
+        self.names = self._balls.names
+
+    def add(self, seeds: Stored) -> None:
+        """File the seeds of another wave, which are rows of the vocabulary."""
+        newcomers = BallIndex(alone(seeds), self._threshold, self._block)
+        self._waves.append(checkpoint(newcomers.visits_to(self._balls)))
+        self._seeds += seeds.rows
+
+    def links(self, names: Stored, only_newest: bool = False) -> DataFrame:
+        """(seed, node) for some of ``self.names`` and all similar seeds, or the last wave's."""
+        visits = self._waves[-1] if only_newest else union_all(self._waves)
+        pairs = self._balls.meet(visits, names, self._seeds)
+        return scored(pairs, self._threshold).selectExpr("a.node AS seed", "b.node")
+
+
 def in_order_seen(vocabulary: DataFrame, block: Sequence[str] = ()) -> Stored:
     """Index a vocabulary, adding the column node: an id that rises with first appearance."""
     return index_names(with_rising_id(vocabulary, [*block, "first_seen", "name"], "node"))
@@ -30,32 +58,28 @@ def in_order_seen(vocabulary: DataFrame, block: Sequence[str] = ()) -> Stored:
 def seed_links(names: Stored, threshold: Threshold, block: Sequence[str] = ()) -> DataFrame:
     """List (seed, node) for every seed and every name similar to it, itself included.
 
-    Names are taken in waves: a wave is compared with itself to find its seeds, and just those seeds
-    are compared with the other names. The names they reach never enter a wave. A wave ends soon
-    after a crowd begins, so most of the crowd meets only its seeds. Where waves end changes the
-    work, never the result.
+    Names are taken in waves: a wave is compared with itself to find its seeds, which join a growing
+    ``SeedIndex``. The names that they reach never enter a wave, and wait until all seeds are known.
+    A wave ends soon after a crowd begins, so most of the crowd meets only its seeds. Where waves
+    end changes the work, never the result.
     """
-    found = []
-    pending, non_seeds = names, names.frame
-    for number in count(1):
-        wave = _next_wave(pending, threshold, block, number)
-        seeds, inside = _settle_wave(wave, threshold, block)
-        found.append(inside)
-        if wave.rows == names.rows:
-            break
-
-        outside = store(attach(non_seeds, wave.select("node"), ["node"], "left_anti"))
-        seed_names = store(attach(wave.frame, seeds, ["node"], "left_semi"))
-        pairs = similar_pairs(seed_names, threshold, block, others=outside)
-        reached = checkpoint(pairs.selectExpr("a.node AS seed", "b.node"))
-        found.append(reached)
-
-        settled = wave.frame.select("node").union(reached.select("node")).distinct()
-        pending = store(pending.frame.join(settled, "node", "left_anti"))
+    if is_worth_indexing(names, block):
+        names = in_balls(names, threshold, block)
+    wave = _next_wave(names, threshold, block, 1)
+    seeds, inside = _settle_wave(wave, threshold, block)
+    if wave.rows == names.rows:
+        return inside
+
+    index = SeedIndex(names, threshold, block)
+    pending = index.names
+    for number in count(2):
+        index.add(store(attach(wave.frame, seeds, ["node"], "left_semi")))
+        reached = index.links(pending, only_newest=True).select("node").distinct()
+        pending = store(pending.frame.join(reached, "node", "left_anti"))
         if not pending.rows:
-            break
-        non_seeds = checkpoint(attach(non_seeds, seeds, ["node"], "left_anti"))
-    return union_all(found)
+            return checkpoint(index.links(index.names))
+        wave = _next_wave(pending, threshold, block, number)
+        seeds, _ = _settle_wave(wave, threshold, block)
 
 
 def spanning_links(names: Stored, threshold: int) -> DataFrame:

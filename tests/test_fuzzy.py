@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerwash.functions.similarity import similarity
-from ledgerwash.operators import canonical
+from ledgerwash.operators import balls, candidates, canonical, seeds
 from ledgerwash.operators import similarity as joins
+from ledgerwash.operators.buckets import count_meetings, join_buckets
 from ledgerwash.operators.candidates import index_names, meet_by_length
 from ledgerwash.operators.duplicates import near_duplicates
 from ledgerwash.operators.graphs import connected_components, greedy_independent_set
@@ -20,7 +21,7 @@ from ledgerwash.operators.similarity import (
 )
 from ledgerwash.plans import names as name_jobs
 from ledgerwash.scratch import store
-from ledgerwash.settings import WAVE_PAIRS_PER_NAME
+from ledgerwash.settings import CELL_NAMES, UNINDEXED_NAMES, WAVE_PAIRS_PER_NAME
 from tests.expected import names as expected
 from tests.expected import values as v
 from tests.support import assert_rows, rows_of
@@ -170,17 +171,68 @@ def test_the_join_enumerates_fewer_than_all_pairs_of_the_shops_names(spark, shop
 @pytest.fixture
 def scored_pairs(monkeypatch):
     """A list that gets the number of pairs that each similarity join scores."""
-    counts, score = [], joins._scored
+    counts, score = [], joins.scored
 
     def count_and_score(pairs, threshold):
         stored = store(pairs)
         counts.append(stored.rows)
         return score(stored.frame, threshold)
 
-    monkeypatch.setattr(joins, "_scored", count_and_score)
+    for module in (joins, seeds):
+        monkeypatch.setattr(module, "scored", count_and_score)
     return counts
 
 
+@pytest.fixture
+def enumerated_pairs(monkeypatch):
+    """A list that gets the number of pairs, of names or of balls, that each join goes through."""
+    counts = []
+
+    def count_and_join(left, right, keys, *options):
+        counts.append(count_meetings(left, right, keys))
+        return join_buckets(left, right, keys, *options)
+
+    for module in (balls, candidates):
+        monkeypatch.setattr(module, "join_buckets", count_and_join)
+    return counts
+
+
+def test_the_index_spares_most_pairs_of_the_shops_names(
+    spark, large_shop, configure, enumerated_pairs
+):
+    indexed = rows_of(name_jobs.similarity_join(spark, large_shop.folder))
+    with_index = sum(enumerated_pairs)
+    configure({UNINDEXED_NAMES.name: 10**9})
+    assert_rows(name_jobs.similarity_join(spark, large_shop.folder), indexed)
+    assert len(indexed) < with_index < enumerated_pairs[-1] / 6
+
+
+@pytest.mark.parametrize("threshold", [20, 60, 75])
+def test_balls_of_any_width_lose_no_pair(spark, configure, monkeypatch, threshold):
+    configure({UNINDEXED_NAMES.name: 1})
+    monkeypatch.setattr(balls, "_LEAST_CLOSENESS", 0)
+    names = [*misspellings(9, 20, 14, letters="abcdé", lengths=(2, 6, 13, 40, 90)), ""]
+    found = similarity_join(names_table(spark, names), threshold)
+    assert_rows(found, expected.similar_pairs(names, threshold))
+
+    sides = [set(names[::3]), set(names[100:])]
+    left, right = (index_names(names_table(spark, side)) for side in sides)
+    across = similar_pairs(left, threshold, others=right).select("a.name", "b.name", "score")
+    scores = ((a, b, v.score(a, b)) for a, b in product(*sides))
+    assert_rows(across.toDF("x", "y", "score"), [pair for pair in scores if pair[2] >= threshold])
+
+
+def test_spellings_that_start_in_different_tasks_end_in_few_balls(spark, configure):
+    configure({CELL_NAMES.name: 100})
+    rng = random.Random(1)
+    products = ["".join(rng.choices("aeioubcdfglmnprstv", k=24)) for _ in range(100)]
+    names = [name[:at] + "x" + name[at + 1 :] for name in products for at in range(24)]
+    gathered = balls.in_balls(index_names(names_table(spark, names + products)), 60)
+    found = rows_of(gathered.frame.select("name", "_centre.name", "_strays"))
+    assert len({centre for _, centre, _ in found}) < 1.2 * len(products)
+    assert all(round(100 - 100 * strays / 24) == v.score(a, b) for a, b, strays in found)
+
+
 def crowd_after(spark, unrelated, crowd=20_000):
     """Rows of (place, name): unrelated names, and then a crowd in which all names are similar."""
     rng = random.Random(0)
@@ -191,25 +243,31 @@ def crowd_after(spark, unrelated, crowd=20_000):
 
 
 @pytest.mark.parametrize(("unrelated", "threshold"), [(0, 60), (20_000, 80)])
-def test_a_crowd_is_merged_without_pairing_its_members(spark, scored_pairs, unrelated, threshold):
+def test_a_crowd_is_merged_without_pairing_its_members(
+    spark, scored_pairs, enumerated_pairs, unrelated, threshold
+):
     rows, names = crowd_after(spark, unrelated)
     result = canonical.fuzzy_canonicalize(rows, "name", "place", threshold)
     assert_rows(result, [(place, names[min(place, unrelated)]) for place in range(len(names))])
-    assert sum(scored_pairs) < 30 * len(names)
+    assert sum(scored_pairs) <= sum(enumerated_pairs) < 30 * len(names)
 
 
-def test_a_crowd_is_one_component_without_pairing_its_members(spark, scored_pairs):
+def test_a_crowd_is_one_component_without_pairing_its_members(
+    spark, scored_pairs, enumerated_pairs
+):
     rows, names = crowd_after(spark, unrelated=100)
     components = canonical.name_components(canonical.vocabulary(rows, "name", "place"), 60)
     assert_rows(components.groupBy("component_names").count(), [(1, 100), (20_000, 20_000)])
-    assert sum(scored_pairs) < 30 * len(names)
+    assert sum(scored_pairs) <= sum(enumerated_pairs) < 30 * len(names)
 
 
-def test_a_crowd_repeats_its_first_line_without_pairing_its_members(spark, scored_pairs):
+def test_a_crowd_repeats_its_first_line_without_pairing_its_members(
+    spark, scored_pairs, enumerated_pairs
+):
     rows, names = crowd_after(spark, unrelated=100)
     repeats = near_duplicates(rows, "place", [F.col("place") >= 0], F.col("name"), 60)
     assert_rows(repeats.groupBy("duplicate_of").count(), [(100, 19_999)])
-    assert sum(scored_pairs) < 30 * len(names)
+    assert sum(scored_pairs) <= sum(enumerated_pairs) < 30 * len(names)
 
 
 def test_overlapping_crowds_keep_their_components_and_first_matches(spark, configure):
@@ -253,6 +311,19 @@ def test_a_long_chain_needs_no_pass_per_link(spark, configure):
     assert_rows(chosen.frame, [(node,) for node in range(0, 3000, 2)])
 
 
+def test_the_walk_carries_a_nodes_edges_across_batches(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 3})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rng, taken = random.Random(2), set()
+    links = {tuple(sorted(rng.sample(range(-50, 50), 2))) for _ in range(300)}
+    for node in range(-50, 50):
+        if not any((earlier, node) in links for earlier in taken):
+            taken.add(node)
+    edges = spark.createDataFrame(list(links), "earlier bigint, later bigint")
+    chosen = greedy_independent_set(spark.range(-50, 50).toDF("node"), edges)
+    assert_rows(chosen.frame, [(node,) for node in taken])
+
+
 def test_components_follow_chains_of_any_length(spark):
     ids = random.Random(4).sample(range(2001), 2001)
     chains = [ids[:1500], ids[1500:2000], ids[2000:]]

@@ -4,14 +4,14 @@ import duckdb
 import pytest
 
 from ledgerwash.catalog import JOBS
-from ledgerwash.plans.sql import ledger, prices, quality, repairs, snapshots, standardize
+from ledgerwash.plans.sql import ledger, names, prices, quality, repairs, snapshots, standardize
 from ledgerwash.streaming import sql as streams
 from tests.odd_tables import SCHEMAS
 from tests.support import assert_rows, run_ahead
 
 STATEMENTS = {
     name: vars(module)[name.upper()]
-    for module in (standardize, repairs, prices, snapshots, quality, ledger, streams)
+    for module in (standardize, repairs, prices, snapshots, names, quality, ledger, streams)
     for name in JOBS
     if name.upper() in vars(module)
 }
