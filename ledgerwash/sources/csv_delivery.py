@@ -15,19 +15,20 @@ from ledgerwash.functions.columns import first_label, quoted
 from ledgerwash.operators.columns import InputError
 from ledgerwash.operators.lookup import attach
 from ledgerwash.scratch import stage, store
-from ledgerwash.sources.csv_files import EXTENSION, DeliveredFiles
+from ledgerwash.settings import Setting
+from ledgerwash.sources.csv_files import EXTENSION, delivered_lines, is_uncommitted
 from ledgerwash.sources.csv_records import assemble_records
 from ledgerwash.sources.csv_syntax import field_count, null_if_token, split_fields
 
 # Verdicts on a file.
-OK, BAD_NAME, BAD_HEADER = "ok", "bad_name", "bad_header"
+OK, BAD_NAME, BAD_HEADER, UNCOMMITTED = "ok", "bad_name", "bad_header", "uncommitted"
 
 # States of a record.
 COMPLETE, SHORT, MALFORMED, UNREAD = "complete", "short", "malformed", "unread"
 
 _LEADING_BYTE_ORDER_MARK = "\\A\ufeff"
-# No table is wider than this, so more distinct header names mean that the files aren't tables.
-_MOST_COLUMNS = 10_000
+# More distinct header names than this mean that the files aren't tables, and stop the job.
+MOST_COLUMNS = Setting("spark.ledgerwash.mostColumns", 10_000)
 
 
 @dataclass(frozen=True)
@@ -63,7 +64,7 @@ class Delivery:
         return broken.select("file_name", "record_id", "raw_text", "part_of")
 
     def refused_files(self) -> DataFrame:
-        """Files with a wrong name, and files without the required columns, which are listed."""
+        """Wrongly named and uncommitted files, and those that lack the columns listed for them."""
         missing = F.when(F.col("verdict") == BAD_HEADER, F.col("missing_columns"))
         return self.files.where(F.col("verdict") != OK).withColumn("missing_columns", missing)
 
@@ -86,7 +87,7 @@ def read_delivery(
     spark: SparkSession, path: str, columns: Sequence[str], required: Sequence[str], **options: bool
 ) -> Delivery:
     """Read the UTF-8 CSV files at a file, folder or glob pattern; see ``parse_delivery``."""
-    records = assemble_records(DeliveredFiles(spark, path).lines())
+    records = assemble_records(delivered_lines(spark, path))
     return parse_delivery(records, columns, required, **options)
 
 
@@ -140,6 +141,7 @@ def _files(records: DataFrame, required: Sequence[str], ignore_case: bool) -> Da
     missing = F.array_except(F.lit(list(required)).cast("array<string>"), "names")
     verdicts = [
         (BAD_NAME, ~F.col("file_name").endswith(EXTENSION)),
+        (UNCOMMITTED, is_uncommitted(F.col("file_name")) & (F.col("raw_text") == "")),
         (BAD_HEADER, (F.array_size(missing) > 0) | (F.array_size("names") == 0)),
     ]
     return (
@@ -162,7 +164,8 @@ def _header_names(header: Column) -> Column:
 
 def _unknown_columns(files: DataFrame, known: Sequence[str]) -> dict[str, str]:
     names = files.where(F.col("verdict") == OK).select(F.explode("names")).distinct()
-    found = {row[0] for row in names.take(_MOST_COLUMNS + 1)}
-    if len(found) > _MOST_COLUMNS:
-        raise InputError(f"The headers name more than {_MOST_COLUMNS} different columns.")
+    limit = MOST_COLUMNS.of(files.sparkSession)
+    found = {row[0] for row in names.take(limit + 1)}
+    if len(found) > limit:
+        raise InputError(f"The headers name more than {limit} columns; see {MOST_COLUMNS.name}.")
     return {f"_extra_{n}": name for n, name in enumerate(sorted(found - set(known)))}

@@ -1,104 +1,36 @@
-"""The files of a delivery as lines of plain text, which Spark may split among tasks anywhere."""
+"""The files of a delivery as lines of plain text, which may be split among tasks anywhere."""
 
-import re
-from collections.abc import Sequence
-from functools import cached_property
-from itertools import takewhile
-from typing import NamedTuple
-from urllib.parse import unquote, urlsplit
-from uuid import uuid4
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from ledgerwash.operators.columns import union_all
-from ledgerwash.sources.files import is_file, list_files, locate
+from ledgerwash.operators.columns import InputError
+from ledgerwash.scratch import Stored
+from ledgerwash.sources.listing import FileTree
 
 EXTENSION = ".csv"
 
-_GLOB_CHARACTER = re.compile(r"[*?\[{]")
-# Spark's readers pass over a path if some part of it starts like this.
-_HIDDEN = r"(?:[^/]*+/)*?[_.]"
-# Where a Spark job keeps the files that it has not committed.
-_UNCOMMITTED = "_temporary"
 
+def is_uncommitted(file_name: Column) -> Column:
+    """Whether a file lies where a Spark job keeps those that it has not committed."""
+    return file_name.rlike(r"(?:\A|/)_temporary/")
 
-class SideFile(NamedTuple):
-    """A file that Spark's text reader would not show. Without a ``uri``, it is not to be opened."""
 
-    name: str
-    uri: str | None
+def delivered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The ``lines_of`` all files at a file, folder or glob pattern, hidden ones included."""
+    tree = FileTree(spark, path)
+    files = tree.walk().files
+    if tree.pattern and not files.rows:
+        raise InputError(f"{path} matches no file.")
+    return lines_of(tree, files)
 
 
-class DeliveredFiles:
-    """The files at a path, which may be a file, a folder or a glob pattern.
+def lines_of(tree: FileTree, files: Stored) -> DataFrame:
+    """Read listed files as (file_name, split, text); split is the offset of the part of the file.
 
-    Lines come as (file_name, split, text). file_name is relative to the last plain folder of the
-    path, and split is the byte offset of the part of the file that the line was read in.
+    A file that is empty, uncommitted or not named *.csv isn't opened, and gives one empty line.
     """
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark, self._path = spark, path
-
-    def lines(self) -> DataFrame:
-        """The lines of all the files."""
-        return self.ordinary_lines(self._spark.read).union(self.side_lines(self.side_files()))
-
-    def ordinary_lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        """The lines of the CSV files that Spark finds by itself, as a table or as a stream."""
-        scheme_and_folders = rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]*+){{{self._folders}}}/"
-        path = F.col("_metadata.file_path")
-        relative = F.regexp_replace(path, scheme_and_folders, "")
-        # Paths are percent-encoded, but a plus sign in them is not a space.
-        name = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
-        reader = reader.options(pathGlobFilter=f"*{EXTENSION}", recursiveFileLookup=True)
-        text = reader.text(self._path, lineSep="\n")
-        return _as_lines(text.where(~path.rlike(scheme_and_folders + _HIDDEN)), name)
-
-    def side_files(self) -> list[SideFile]:
-        """All the other files: hidden ones, empty ones, and those with another extension."""
-        found = []
-        for uri, size in list_files(self._spark, self._path):
-            parts = unquote(urlsplit(uri).path).split("/")[1 + self._folders :]
-            name = "/".join(parts)
-            has_records = name.endswith(EXTENSION) and size > 0
-            if (re.match(_HIDDEN, name) or not has_records) and _UNCOMMITTED not in parts[:-1]:
-                found.append(SideFile(name, uri if has_records else None))
-        return found
-
-    def side_lines(self, files: Sequence[SideFile]) -> DataFrame:
-        """The lines of ``side_files``. One that is not opened shows up as a single empty line."""
-        unopened = file_names(self._spark, [file.name for file in files if not file.uri])
-        parts = [unopened.selectExpr("file_name", "0L AS split", "'' AS text")]
-        if hidden := [file for file in files if file.uri]:
-            parts.append(self._hidden_lines(hidden))
-        return union_all(parts)
-
-    def _hidden_lines(self, files: Sequence[SideFile]) -> DataFrame:
-        """Read hidden files under ordinary names, which a Hadoop mount table gives them."""
-        table = f"delivery{uuid4().hex}"
-        link = f"fs.viewfs.mounttable.{table}.link"
-        links = {f"{link}./{n}": file.uri for n, file in enumerate(files)}
-        reader = self._spark.read.options(**links, **{"fs.viewfs.impl.disable.cache": True})
-        text = reader.text([f"viewfs://{table}/{n}" for n in range(len(files))], lineSep="\n")
-        number = F.substring_index("_metadata.file_path", "/", -1).cast("int")
-        return _as_lines(text, F.lit([file.name for file in files])[number])
-
-    @cached_property
-    def _folders(self) -> int:
-        """How many plain folders the path starts with."""
-        parts = filter(None, locate(self._spark, self._path)[1].toUri().getPath().split("/"))
-        plain = list(takewhile(lambda part: not _GLOB_CHARACTER.search(part), parts))
-        return len(plain) - is_file(self._spark, self._path)
-
-
-def file_names(spark: SparkSession, names: Sequence[str]) -> DataFrame:
-    """A table with the column file_name."""
-    return spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())})).coalesce(1)
-
-
-def _as_lines(text: DataFrame, file_name: Column) -> DataFrame:
-    lines = text.select(file_name, "_metadata.file_block_start", F.make_valid_utf8("value"))
-    return lines.toDF("file_name", "split", "text")
+    name = F.col("file_name")
+    has_records = name.endswith(EXTENSION) & (F.col("size") > 0) & ~is_uncommitted(name)
+    lines = tree.storage.lines(files.where(has_records))
+    unopened = files.frame.where(~has_records).selectExpr("file_name", "0L", "''")
+    return lines.withColumn("text", F.make_valid_utf8(F.col("text").cast("string"))).union(unopened)

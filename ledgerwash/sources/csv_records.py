@@ -18,7 +18,7 @@ from ledgerwash.sources.csv_syntax import NO_READING, reading_from_inside, readi
 
 
 def assemble_records(lines: DataFrame) -> DataFrame:
-    """Turn the unshuffled lines of ``DeliveredFiles`` into records.
+    """Turn the unshuffled lines of ``csv_files`` into records.
 
     Returns file_name, record_id (the number of the record's first line), raw_text, is_header and
     part_of. Records may end with a line feed or with a carriage return and a line feed. A broken

@@ -1,4 +1,8 @@
-"""Loading CSV files from a drop folder as they appear."""
+"""Loading CSV files from a drop folder as they appear.
+
+The stream follows a manifest of the folder and not the folder itself, so the files that have piled
+up there cost nothing while no new one arrives.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +13,10 @@ from ledgerwash.purchases import COLUMNS, PURCHASE_ID, REQUIRED_COLUMNS
 from ledgerwash.scratch import output_folder
 from ledgerwash.sources.batches import AppendTable
 from ledgerwash.sources.csv_delivery import parse_delivery
-from ledgerwash.sources.csv_files import DeliveredFiles, file_names
+from ledgerwash.sources.csv_files import lines_of
 from ledgerwash.sources.csv_records import assemble_records
-from ledgerwash.streaming.runner import CATCH_UP, Pace, run_stream
+from ledgerwash.sources.listing import FileManifest, FileTree, measured
+from ledgerwash.streaming.runner import CATCH_UP, Pace, file_reader, run_stream
 
 _SCHEMAS = {
     "raw": ", ".join(["file_name string, record_id bigint", *(f"{c} string" for c in COLUMNS)]),
@@ -25,37 +30,35 @@ _SCHEMAS = {
 
 
 def ingest_folder(
-    spark: SparkSession, folder: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    folder: str,
+    output_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    rescan: bool = False,
 ) -> DataFrame:
     """Append each new file's rows to the raw table once, and return control totals per file.
 
     Refused files and malformed records go to tables of their own and never stop the job. Files
-    must appear whole, for instance by being moved into the folder.
+    must appear whole, for instance by being moved into the folder. Only folders that have changed
+    are listed again, or with ``rescan`` all of them.
     """
+    tree = FileTree(spark, folder)
     output_dir = output_folder(spark, output_dir)
     raw, refused, malformed, totals = (
         AppendTable(spark, f"{output_dir}/{name}", schema) for name, schema in _SCHEMAS.items()
     )
-    files = DeliveredFiles(spark, folder)
-    side_files = AppendTable(spark, f"{output_dir}/side_files", "file_name string")
+    manifest = FileManifest(tree, f"{output_dir}/manifest")
 
-    def load(lines: DataFrame, number: int) -> None:
-        delivery = parse_delivery(assemble_records(lines), COLUMNS, REQUIRED_COLUMNS)
+    def load(files: DataFrame, number: int) -> None:
+        records = assemble_records(lines_of(tree, measured(files)))
+        delivery = parse_delivery(records, COLUMNS, REQUIRED_COLUMNS)
         raw.write(delivery.rows(), number)
         refused.write(delivery.refused_files(), number)
         malformed.write(delivery.malformed_records(), number)
         totals.write(control_totals(raw.read([number])), number)
 
-    def load_side_files() -> None:
-        """Spark's file stream never shows these, so they go into batches of their own, below 0."""
-        present = {file.name: file for file in files.side_files()}
-        unseen = file_names(spark, list(present)).subtract(side_files.read())
-        if new := sorted(row.file_name for row in unseen.collect()):
-            number = side_files.next_batch()
-            load(files.side_lines([present[name] for name in new]), -1 - number)
-            side_files.write(file_names(spark, new), number)
-
-    run_stream(files.ordinary_lines(pace.reader(spark)), load, output_dir, pace, load_side_files)
+    arrivals = manifest.files(file_reader(spark))
+    run_stream(arrivals, load, output_dir, pace, lambda: manifest.refresh(pace.batch_bytes, rescan))
     return totals.read()
 
 

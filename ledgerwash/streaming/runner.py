@@ -25,8 +25,6 @@ _STATE_ON_DISK = {
 # By default Spark skips a new file that was last modified a week before the newest one it has seen.
 _ANY_AGE = "36500d"
 
-_SECONDS_BETWEEN_CALLS = 60
-
 # A stream copies the session's settings when it starts, so streams start one at a time.
 _STARTING = Lock()
 
@@ -44,12 +42,22 @@ class Pace:
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         """A stream reader that keeps to the batch size."""
-        return spark.readStream.options(maxBytesPerTrigger=self.batch_bytes, maxFileAge=_ANY_AGE)
+        return file_reader(spark).option("maxBytesPerTrigger", self.batch_bytes)
+
+    def seconds(self, spark: SparkSession) -> float:
+        """The interval as a number, at least a second."""
+        trigger = spark._jvm.org.apache.spark.sql.streaming.Trigger
+        return max(1, trigger.ProcessingTime(self.interval).intervalMs() / 1000)
 
 
 CATCH_UP = Pace()
 
 
+def file_reader(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that takes new files however old they are."""
+    return spark.readStream.option("maxFileAge", _ANY_AGE)
+
+
 def read_feed(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     """Stream the messages of the feed table."""
     path = table_path(data_dir, FEED)
@@ -65,13 +73,15 @@ def run_stream(
     store_batch: Callable[[DataFrame, int], None],
     output_dir: str,
     pace: Pace,
-    meanwhile: Callable[[], None] = lambda: None,
+    supply: Callable[[], object] = lambda: None,
 ) -> None:
     """Pass each batch of new or updated rows, and its number, to ``store_batch``.
 
-    After a stop, the last batch may be passed again under the same number. ``meanwhile`` is called
-    once the stream has started, and then every minute for as long as it runs.
+    After a stop, the last batch may be passed again under the same number. ``supply`` may add to
+    the stream's source. It is called before the stream starts, and then once per interval.
     """
+    supply = staging_scope()(supply)
+    supply()
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode("update")
@@ -86,11 +96,9 @@ def run_stream(
     with _STARTING, _defaults(spark, settings):
         query = writer.start()
     try:
-        while True:
-            with staging_scope():
-                meanwhile()
-            if query.awaitTermination(_SECONDS_BETWEEN_CALLS):
-                return
+        while pace.interval and not query.awaitTermination(pace.seconds(spark)):
+            supply()
+        query.awaitTermination()
     finally:
         query.stop()
 
