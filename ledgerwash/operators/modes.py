@@ -1,15 +1,73 @@
 """Majority votes within groups. Nulls don't vote, and the smallest value wins a tie."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwash.functions.columns import all_present, named
+from ledgerwash.functions.columns import all_present, named, quoted
 from ledgerwash.operators.lookup import attach
 from ledgerwash.operators.quantiles import value_counts
 from ledgerwash.scratch import Stored, store
-from ledgerwash.settings import ROWS_PER_SALT
+from ledgerwash.settings import BROADCAST_BYTES, ROWS_PER_SALT
+
+# The modes of the large groups are broadcast up to this size, which some 50,000 groups reach.
+_LARGE_GROUPS_BYTES = 4 * 2**20
+
+
+@dataclass(frozen=True)
+class Vote:
+    """The outcome of ``hold_vote``, to be applied to the rows that voted or to some of them.
+
+    ``modes`` has the keys, _mode and members of the groups that change, and of all large ones.
+    """
+
+    keys: Sequence[str]
+    column: str
+    overwrites: bool
+    modes: Stored
+
+    def apply(self, rows: DataFrame, row_id: str | None = None) -> DataFrame:
+        """Settle the column on every row. The count of the groups tells the join its hot keys."""
+        modes, sizes = (self.modes.select(*self.keys, name) for name in ("_mode", "members"))
+        return self._settled(attach(rows, modes, self.keys, row_id=row_id, sizes=sizes.frame))
+
+    def apply_distinct(self, rows: DataFrame) -> DataFrame:
+        """The distinct rows after ``apply``, for one shuffle of the rows at any size.
+
+        Modes that are too many to broadcast are joined in the same partitions in which repeats are
+        then removed. A small group travels as one bundle, to meet its mode. A large group is
+        settled beforehand, and its rows are salted by their whole content. Copies are combined
+        before they travel.
+        """
+        spark, keys = rows.sparkSession, list(self.keys)
+        if self.modes.size <= BROADCAST_BYTES.of(spark):
+            return self.apply(rows).distinct()
+        modes = self.modes.frame.withColumnRenamed("members", "_members")
+        large = store(modes.where(F.col("_members") > ROWS_PER_SALT.of(spark)))
+        if large.size > _LARGE_GROUPS_BYTES:
+            return self.apply(rows).distinct()
+
+        columns, by_key = list(map(quoted, rows.columns)), F.xxhash64(*map(quoted, keys))
+        is_small = all_present(keys) & F.isnull("_members")
+        salt = F.when(is_small, by_key).otherwise(F.xxhash64(*columns))
+        content = F.struct(*map(quoted, rows.drop(*keys).columns))
+        bundles = (
+            self._settled(rows.join(F.broadcast(large.frame), keys, "left"))
+            .groupBy(*map(quoted, keys), salt.alias("_salt"))
+            .agg(F.collect_set(content).alias("_rows"))
+        )
+        salted_modes = modes.withColumn("_salt", by_key).hint("merge")
+        met = bundles.join(salted_modes, [*keys, "_salt"], "left")
+        unpacked = met.select(*map(quoted, keys), "_salt", "_mode", F.inline("_rows"))
+        return self._settled(unpacked).distinct().select(*columns)
+
+    def _settled(self, rows: DataFrame) -> DataFrame:
+        own = named(self.column)
+        replaced = F.when(all_present(self.keys), F.coalesce("_mode", own))
+        settled = replaced if self.overwrites else F.coalesce(own, "_mode")
+        return rows.withColumn(self.column, settled).drop("_mode")
 
 
 def most_frequent(value: str, count: str) -> Column:
@@ -44,22 +102,28 @@ def group_mode(
     )
 
 
+def hold_vote(rows: DataFrame, keys: Sequence[str], column: str, overwrite: bool) -> Vote:
+    """Find the modes that ``overwrite_with_mode`` would apply, or else ``fill_with_mode``."""
+    # Unanimous groups, usually nearly all, need no entry.
+    changes = F.col("votes" if overwrite else "voters").between(1, F.col("members") - 1)
+    is_large = F.col("members") > ROWS_PER_SALT.of(rows.sparkSession)
+    modes = group_mode(rows, keys, column).where(changes | is_large)
+    stored = store(modes.select(*keys, F.col("mode").alias("_mode"), "members"))
+    return Vote(keys, column, overwrite, stored)
+
+
 def overwrite_with_mode(
     rows: DataFrame, keys: Sequence[str], column: str, row_id: str | None = None
 ) -> DataFrame:
     """Set ``column`` to its group's mode on every row. Rows with a null key get null."""
-    # Unanimous groups, usually nearly all, need no entry in the lookup.
-    voted = _with_own_mode(rows, keys, column, F.expr("votes BETWEEN 1 AND members - 1"), row_id)
-    settled = F.when(all_present(keys), F.coalesce("_mode", named(column)))
-    return voted.withColumn(column, settled).drop("_mode")
+    return hold_vote(rows, keys, column, overwrite=True).apply(rows, row_id)
 
 
 def fill_with_mode(
     rows: DataFrame, keys: Sequence[str], column: str, row_id: str | None = None
 ) -> DataFrame:
     """Fill the nulls of ``column`` with their group's mode, leaving all other values alone."""
-    voted = _with_own_mode(rows, keys, column, F.expr("voters BETWEEN 1 AND members - 1"), row_id)
-    return voted.withColumn(column, F.coalesce(named(column), "_mode")).drop("_mode")
+    return hold_vote(rows, keys, column, overwrite=False).apply(rows, row_id)
 
 
 def with_mode(
@@ -67,14 +131,3 @@ def with_mode(
 ) -> DataFrame:
     """Add each row's mode from a ``group_mode`` table, which may come from other data."""
     return attach(rows, modes.select(*keys, F.col("mode").alias(name)), keys)
-
-
-def _with_own_mode(
-    rows: DataFrame, keys: Sequence[str], column: str, is_needed: Column, row_id: str | None
-) -> DataFrame:
-    """Add _mode where it is needed. The same count of the groups tells the join its hot keys."""
-    is_large = F.col("members") > ROWS_PER_SALT.of(rows.sparkSession)
-    modes = group_mode(rows, keys, column).where(is_needed | is_large)
-    stored = store(modes.select(*keys, F.col("mode").alias("_mode"), "members"))
-    sizes = stored.frame.select(*keys, "members")
-    return attach(rows, stored.select(*keys, "_mode"), keys, row_id=row_id, sizes=sizes)

@@ -12,11 +12,15 @@ last, so that they agree with their rows.
 
 In both, repeated lines and lines that a later step drops still count in earlier statistics. So
 the order of the steps is part of the result, and no filter may be moved ahead of them.
+
+Sellers are voted on early but settled last, where the purchases' votes, the one lookup that grows
+with the lines, can share a shuffle with the removal of repeats.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +36,7 @@ from ledgerwash.operators.columns import apply_to, require_columns, union_all
 from ledgerwash.operators.dependencies import repair_dependency
 from ledgerwash.operators.duplicates import drop_duplicates, later_copies
 from ledgerwash.operators.missing import fill_defaults, impute_mean_median, mean_median_fills
-from ledgerwash.operators.modes import fill_with_mode, group_mode, overwrite_with_mode, with_mode
+from ledgerwash.operators.modes import Vote, fill_with_mode, group_mode, hold_vote, with_mode
 from ledgerwash.overlap import concurrently
 from ledgerwash.plans.standardize import product_name, standardize
 from ledgerwash.purchases import PRICE_GROUP, PRODUCT_SIMILARITY, PURCHASE_ID
@@ -58,17 +62,24 @@ class Profile(StrEnum):
 class Cleaning:
     """What became of each line of an export.
 
-    ``kept`` holds the cleaned lines, repeats still included, and ``rejected`` holds the reason for
-    each of the others. Both identify a line by the column ``order``.
+    ``unsettled`` holds the lines that are clean but for their ``sellers``, and ``rejected`` holds
+    the reason for each line that isn't ``kept``. Both identify a line by the column ``order``.
     """
 
-    kept: DataFrame
+    unsettled: DataFrame
+    sellers: Vote
     rejected: DataFrame
     order: str
 
+    @cached_property
+    def kept(self) -> DataFrame:
+        """The cleaned lines, repeats still included."""
+        return self.sellers.apply(self.unsettled, self.order).where(F.isnotnull("vendedor"))
+
     def clean_rows(self) -> DataFrame:
         """The distinct cleaned lines."""
-        return self.kept.drop(self.order).distinct()
+        distinct = self.sellers.apply_distinct(self.unsettled.drop(self.order))
+        return distinct.where(F.isnotnull("vendedor"))
 
     def traced_rows(self) -> DataFrame:
         """The distinct cleaned lines, each with the first raw line that it comes from."""
@@ -110,17 +121,14 @@ def clean(
     """
     require_columns(raw, [order, *purchases.REQUIRED_COLUMNS])
     if Profile(profile) is Profile.CLASSIC:
-        kept, rejected, _ = _classic(raw, order, threshold, date_layouts)
-    else:
-        kept, rejected = _corrected(raw, order, threshold, date_layouts)
-    reasons = union_all(part.select(order, "_reason") for part in rejected)
-    return Cleaning(kept, reasons.withColumnRenamed("_reason", "reason"), order)
+        return _classic(raw, order, threshold, date_layouts)[0]
+    return _corrected(raw, order, threshold, date_layouts)
 
 
 def learn(raw: DataFrame, order: str = "line_id", threshold: int = PRODUCT_SIMILARITY) -> Lessons:
     """The names and statistics that the classic cleaning finds in raw purchase lines."""
     require_columns(raw, [order, *purchases.REQUIRED_COLUMNS])
-    return _classic(raw.select(order, *_LEARNED_FROM), order, threshold, (ISO_LAYOUT,))[2]
+    return _classic(raw.select(order, *_LEARNED_FROM), order, threshold, (ISO_LAYOUT,))[1]
 
 
 def apply_lessons(lines: DataFrame, lessons: Lessons) -> DataFrame:
@@ -144,17 +152,18 @@ def with_total(lines: DataFrame) -> DataFrame:
 
 def _classic(
     raw: DataFrame, order: str, threshold: int, date_layouts: Sequence[str]
-) -> tuple[DataFrame, list[DataFrame], Lessons]:
+) -> tuple[Cleaning, Lessons]:
     # Product names are merged in their original case, and only the winners are title-cased.
     lines = standardize(raw, date_layouts=date_layouts, produto=product_name)
-    lines, names = _settle_names(lines, order, threshold, overwrite_with_mode, recase=True)
+    lines, names, sellers = _learn_names(lines, order, threshold, Profile.CLASSIC)
     prices = outliers.price_statistics(lines, PRICE_GROUP, "valor")
     lines, badly_priced = _screen_prices(lines, keep_ungrouped=False, statistics=prices)
     fills = mean_median_fills(lines, ["frete"])
-    lines, incomplete = _require_seller_and_amounts(_classic_amounts(lines, fills))
-    brands = store(group_mode(lines, ["produto"], "marca").select("produto", "mode"))
-    lessons = Lessons(names, prices, fills, brands)
-    return _classic_finish(lines, brands), [badly_priced, incomplete], lessons
+    lines = _classic_amounts(lines, fills)
+    complete, incomplete = _require_seller_and_amounts(sellers.apply(lines, order))
+    brands = store(group_mode(complete, ["produto"], "marca").select("produto", "mode"))
+    cleaning = _outcome(_classic_finish(lines, brands), sellers, [badly_priced, incomplete], order)
+    return cleaning, Lessons(names, prices, fills, brands)
 
 
 def _classic_amounts(lines: DataFrame, fills: Mapping[str, float]) -> DataFrame:
@@ -170,39 +179,43 @@ def _classic_finish(lines: DataFrame, brands: Stored) -> DataFrame:
 
 def _corrected(
     raw: DataFrame, order: str, threshold: int, date_layouts: Sequence[str]
-) -> tuple[DataFrame, list[DataFrame]]:
+) -> Cleaning:
     lines = standardize(raw, parse_money_signed, date_layouts)
-    lines, _ = _settle_names(lines, order, threshold, fill_with_mode, recase=False)
+    lines, _, sellers = _learn_names(lines, order, threshold, Profile.CORRECTED)
     lines = repair_dependency(lines, "produto", "marca")
     lines, badly_priced = _screen_prices(lines, keep_ungrouped=True)
     lines = impute_mean_median(fill_with_mode(lines, ["cidade"], "frete"), ["valor", "frete"])
     lines = apply_to(lines, round_money, ["valor", "frete"])
     lines = with_total(apply_to(lines, clamp_min, ["valor", "quantidade", "frete"]))
-    lines, incomplete = _require_seller_and_amounts(lines)
-    return fill_defaults(lines, purchases.DEFAULTS), [badly_priced, incomplete]
+    _, incomplete = _require_seller_and_amounts(sellers.apply(lines, order))
+    lines = fill_defaults(lines, purchases.DEFAULTS)
+    return _outcome(lines, sellers, [badly_priced, incomplete], order)
+
+
+def _outcome(lines: DataFrame, sellers: Vote, rejected: list[DataFrame], order: str) -> Cleaning:
+    reasons = union_all(part.select(order, F.col("_reason").alias("reason")) for part in rejected)
+    return Cleaning(lines.where(all_present(purchases.REQUIRED_AMOUNTS)), sellers, reasons, order)
 
 
-def _settle_names(
-    lines: DataFrame,
-    order: str,
-    threshold: int,
-    settle_seller: Callable[[DataFrame, list[str], str, str], DataFrame],
-    recase: bool,
-) -> tuple[DataFrame, Stored]:
-    """Merge product names and settle sellers, and return the lines with the mapping of names.
+def _learn_names(
+    lines: DataFrame, order: str, threshold: int, profile: Profile
+) -> tuple[DataFrame, Stored, Vote]:
+    """The lines with merged product names, the mapping of those names, and the vote on sellers.
 
     The text work ends here in a staged table, of which each later statistic reads a few columns.
     """
+    is_classic = profile is Profile.CLASSIC
 
     def merge_products() -> Stored:
         mapping = canonical_names(vocabulary(lines, "produto", order), threshold)
-        return store(apply_to(mapping, title_case, ["canonical"]) if recase else mapping)
+        return store(apply_to(mapping, title_case, ["canonical"]) if is_classic else mapping)
 
-    def stage_with_sellers() -> DataFrame:
-        return stage(settle_seller(lines, [PURCHASE_ID], "vendedor", order))
+    def stage_and_vote() -> tuple[DataFrame, Vote]:
+        staged = stage(lines)
+        return staged, hold_vote(staged, [PURCHASE_ID], "vendedor", overwrite=is_classic)
 
-    products, staged = concurrently(lines.sparkSession, merge_products, stage_with_sellers)
-    return replace_names(staged, "produto", products), products
+    products, (staged, sellers) = concurrently(lines.sparkSession, merge_products, stage_and_vote)
+    return replace_names(staged, "produto", products), products, sellers
 
 
 def _screen_prices(
