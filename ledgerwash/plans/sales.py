@@ -1,6 +1,7 @@
 """The cleaning job from end to end: read an export, clean it, deliver the rows and a report.
 
-An output folder gets these subfolders of CSV files, each replaced by a rerun:
+An output folder gets these subfolders of CSV files, each replaced by a rerun. The first two are
+replaced together, and only once both are complete:
 
 * ``clean``: the cleaned lines, under upper-case column names.
 * ``report``: the change report of raw against clean lines, with the time it was made.
@@ -25,6 +26,7 @@ from ledgerwash.purchases import PRODUCT_SIMILARITY, PURCHASE_ID
 from ledgerwash.scratch import output_folder, stage
 from ledgerwash.sources.csv_tables import write_csv
 from ledgerwash.sources.files import is_file
+from ledgerwash.sources.publishing import publishing
 from ledgerwash.sources.tables import EXPORT, REEXPORT, spread, table_path
 
 
@@ -130,15 +132,12 @@ def _run(
 def _deliver(
     raw: DataFrame, cleaned: DataFrame, output_dir: str, extras: Mapping[str, str]
 ) -> Delivered:
-    cleaned = stage(cleaned)
-
-    def write_rows() -> None:
-        named = cleaned.toDF(*(extras.get(name, name) for name in cleaned.columns))
-        write_csv(upper_headers(named), f"{output_dir}/clean")
-
-    def report_changes() -> DataFrame:
-        findings = change_report(raw, cleaned, PURCHASE_ID, labels=extras)
-        return write_report(findings, f"{output_dir}/report")
-
-    _, report = concurrently(raw.sparkSession, write_rows, report_changes)
+    spark, cleaned = raw.sparkSession, stage(cleaned)
+    named = cleaned.toDF(*(extras.get(name, name) for name in cleaned.columns))
+    with publishing(spark, f"{output_dir}/clean", f"{output_dir}/report") as (rows, changes):
+        _, report = concurrently(
+            spark,
+            lambda: write_csv(upper_headers(named), rows),
+            lambda: write_report(change_report(raw, cleaned, PURCHASE_ID, labels=extras), changes),
+        )
     return Delivered(cleaned, report, extras)

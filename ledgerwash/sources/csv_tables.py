@@ -5,7 +5,7 @@ from pyspark.sql.types import StructType
 
 from ledgerwash.functions.numbers import plain_decimal
 from ledgerwash.operators.columns import apply_to
-from ledgerwash.sources.files import replacing
+from ledgerwash.sources.publishing import Output, publish
 
 # Quotes are doubled, not escaped with a backslash, and padding is part of a value. Left at their
 # defaults, the second escape would swallow a NUL in front of a quote, and the line separator would
@@ -21,7 +21,7 @@ _DIALECT = {
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write UTF-8 files with a header each, replacing earlier output in ``folder``.
+    """Write UTF-8 files with a header each. They replace an earlier output once all are there.
 
     Null and empty text both become an empty field, and numbers are written without exponents.
     """
@@ -29,9 +29,10 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     numbered = rows.toDF(*(f"column_{index}" for index in range(len(rows.columns))))
     inexact = (name for name, kind in numbered.dtypes if kind in ("float", "double"))
     written = apply_to(numbered, plain_decimal, inexact).toDF(*rows.columns)
-    replacing(written, folder).options(**_DIALECT, emptyValue="").csv(folder)
+    publish(written, folder, "csv", **_DIALECT, emptyValue="")
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read what ``write_csv`` wrote. Fields fill ``schema`` by position; empty ones are null."""
-    return spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(folder, schema)
+    reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST")
+    return reader.csv(Output(spark, folder).readable(), schema)

@@ -3,11 +3,11 @@
 It goes through Hadoop's file system API, so every location that Spark can read works here too.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -23,35 +23,20 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def list_files(spark: SparkSession, pattern: str) -> Iterator[tuple[str, int]]:
-    """The URI and the size of every file at or below the matches of a glob pattern."""
-    file_system, _ = locate(spark, pattern)
-    waiting = list(_matches(spark, pattern))
-    while waiting:
-        status = waiting.pop()
-        if status.isDirectory():
-            waiting += file_system.listStatus(status.getPath())
-        else:
-            yield status.getPath().toUri().toString(), status.getLen()
-
-
-def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
-    """A writer for ``folder`` that replaces an earlier Spark output there, but nothing else."""
-    spark = rows.sparkSession
-    visible, parts = (len(_matches(spark, f"{folder}/{names}")) for names in ("[^_.]*", "part-*"))
-    if visible > parts or is_file(spark, folder):
-        raise FileExistsError(f"{folder} holds something other than an earlier output.")
-    marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
-    return rows.write.mode("overwrite").options(**marked)
+def exists(spark: SparkSession, path: str) -> bool:
+    """Tell whether there is a file or a folder at ``path``."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
 
 
 def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     """Name the folders that match a glob pattern and that a Spark job has written to the end."""
-    markers = _matches(spark, f"{pattern}/_SUCCESS")
+    markers = matches(spark, f"{pattern}/_SUCCESS")
     return [marker.getPath().getParent().getName() for marker in markers]
 
 
-def _matches(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
+def matches(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
+    """Hadoop's statuses of the matches of a glob pattern."""
     file_system, location = locate(spark, pattern)
     return file_system.globStatus(location) or []
 

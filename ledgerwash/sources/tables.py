@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerwash.functions.numbers import finite
 from ledgerwash.operators.columns import apply_to
 from ledgerwash.purchases import AMOUNTS
-from ledgerwash.sources.files import replacing
+from ledgerwash.sources.publishing import publish
 
 EXPORT = "purchase_export"
 REEXPORT = "purchase_reexport"
@@ -29,7 +29,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
     """Store rows as Parquet in place of an earlier output, and return the stored table."""
-    replacing(rows, folder).parquet(folder)
+    publish(rows, folder, "parquet")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
