@@ -8,33 +8,26 @@ time.
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 from itertools import pairwise
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerwash.functions.columns import named, quoted
+from ledgerwash.functions.columns import quoted
 from ledgerwash.operators.columns import union_all
 from ledgerwash.operators.lookup import attach
-from ledgerwash.scratch import Stored
-from ledgerwash.sources.files import OwnFolder, finished_folders, replacing
+from ledgerwash.sources.files import OwnFolder, exists, finished_folders
+from ledgerwash.sources.publishing import Draft, publish
 
 BATCH = "batch"
 
 _FOLDER_PREFIX = f"{BATCH}="
-_DELETED = "_deleted"
+DELETED = "_deleted"
 
 # Folders for a keyed table's changes: single batches, merged runs of them, merged runs of those...
 _TIERS = ("changes", "merged-1", "merged-2", "merged-3")
 
-# A clustered table is read in pages of so many rows, and its keys are sought in cells of that size.
-_PAGE_BITS = 12
-_MOST_CELLS = 2**16
-_MOST_RANGES = 256
-
 
 @dataclass(frozen=True)
 class AppendTable:
@@ -55,12 +48,13 @@ class AppendTable:
         """The number that follows the last finished batch."""
         return max(self.batches(), default=-1) + 1
 
-    def write(self, rows: DataFrame, batch: int) -> None:
-        """Store ``rows`` as the given batch."""
+    def write(self, rows: DataFrame, batch: int, **options: object) -> None:
+        """Store ``rows`` as the given batch, with any further options for Parquet."""
         columns = StructType.fromDDL(self.schema).names
         folder = self.folder(batch)
-        writer = replacing(rows.select(*map(quoted, columns)), folder)
-        writer.option("parquet.page.row.count.limit", 2**_PAGE_BITS).parquet(folder)
+        # Until its mark is there, a first attempt is as invisible as a draft.
+        target = folder if exists(self.spark, folder) else Draft(folder)
+        publish(rows.select(*map(quoted, columns)), target, "parquet", **options)
         self._written[batch] = OwnFolder(self.spark, folder)
 
     def keep_only(self, batches: Collection[int]) -> None:
@@ -103,7 +97,7 @@ class KeyedTable:
         keep_history: bool = True,
     ) -> None:
         self._snapshots = AppendTable(spark, f"{path}/snapshots", schema)
-        change_schema = f"{schema}, {_DELETED} boolean"
+        change_schema = f"{schema}, {DELETED} boolean"
         self._tiers = [AppendTable(spark, f"{path}/{name}", change_schema) for name in _TIERS]
         self._keys = [quoted(key) for key in keys]
         self._compact_every = compact_every
@@ -116,29 +110,29 @@ class KeyedTable:
     def replace(self, rows: DataFrame, batch: int) -> None:
         """Make ``rows`` the whole content of the table."""
         self._tidy(batch)
-        self._snapshots.write(self._arranged(rows), batch)
+        self._write(self._snapshots, rows, batch)
 
     def merge(self, rows: DataFrame, batch: int, delete_where: Column | bool = False) -> None:
         """Insert or replace ``rows``, one per key, but delete the keys where a condition holds."""
         self._tidy(batch)
-        self._tiers[0].write(self._arranged(rows.withColumn(_DELETED, F.lit(delete_where))), batch)
+        self._write(self._tiers[0], rows.withColumn(DELETED, F.lit(delete_where)), batch)
         for tier, higher in pairwise([*self._tiers, self._snapshots]):
             batches = self._parts(batch + 1)[tier]
             if len(batches) < self._compact_every:
                 break
             is_last = higher is self._snapshots
             merged = self.read(batch + 1) if is_last else self._latest_changes({tier: batches})
-            higher.write(self._arranged(merged), batch)
+            self._write(higher, merged, batch)
 
-    def read(self, before: int | None = None, keys_where: Column | bool = True) -> DataFrame:
-        """The current rows, or those before a given batch; optionally only for some of the keys."""
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those before a given batch."""
         parts = self._parts(before)
         snapshot = parts.pop(self._snapshots)
-        rows = self._snapshots.read(snapshot).where(F.lit(keys_where))
+        rows = self._snapshots.read(snapshot)
         if not any(parts.values()):
             return rows
-        changes = self._latest_changes(parts).where(F.lit(keys_where))
-        changed = changes.where(~F.col(_DELETED)).drop(_DELETED)
+        changes = self._latest_changes(parts)
+        changed = changes.where(~F.col(DELETED)).drop(DELETED)
         if not snapshot:
             return changed
         # As a struct, a key with nulls in it still matches.
@@ -146,8 +140,8 @@ class KeyedTable:
         untouched = attach(rows.select("*", key), changes.select(key), ["_key"], "left_anti")
         return untouched.drop("_key").unionByName(changed)
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        return rows
+    def _write(self, table: AppendTable, rows: DataFrame, batch: int) -> None:
+        table.write(rows, batch)
 
     def _parts(self, before: int | None) -> dict[AppendTable, list[int]]:
         """The latest snapshot, and in each tier the batches that nothing above it covers."""
@@ -160,8 +154,9 @@ class KeyedTable:
 
     def _latest_changes(self, parts: dict[AppendTable, list[int]]) -> DataFrame:
         changes = union_all(tier.read(own, numbered=True) for tier, own in parts.items() if own)
-        if sum(map(len, parts.values())) == 1:
-            return changes.drop(BATCH)
+        return changes.drop(BATCH) if sum(map(len, parts.values())) == 1 else self._latest(changes)
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
         row = F.struct(*(quoted(name) for name in changes.columns if name != BATCH))
         latest = changes.groupBy(*self._keys).agg(F.max_by(row, BATCH).alias("_row"))
         # Keys come from the grouping, so that a filter on them reaches the files.
@@ -172,47 +167,3 @@ class KeyedTable:
         if not self._keep_history:
             for table, needed in self._parts(before=batch).items():
                 table.keep_only(needed)
-
-
-class ClusteredTable(KeyedTable):
-    """A keyed table whose files are sorted by key, so that a few rows can be fetched cheaply.
-
-    Rows are read twice when they are written.
-    """
-
-    def rows_with(self, values: Stored, before: int | None = None) -> DataFrame:
-        """The rows that match ``values``, a table of distinct leading keys, which are integers.
-
-        Ranges that cover the values are pushed down to Parquet, which skips the other pages.
-        """
-        if not any(self._parts(before).values()):
-            return self.read(before)
-        keys = values.frame.columns
-        is_near = reduce(and_, (_near(values.frame, named(key)) for key in keys))
-        return attach(self.read(before, is_near), values, keys, "left_semi")
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        return rows.repartitionByRange(*self._keys).sortWithinPartitions(*self._keys)
-
-
-def _near(values: DataFrame, key: Column) -> Column:
-    cells = values.select(F.shiftright(key, _PAGE_BITS)).dropna().distinct()
-    found = sorted(row[0] for row in cells.take(_MOST_CELLS + 1))
-    # Values that are scattered more widely than that leave nothing to skip.
-    return F.lit(True) if len(found) > _MOST_CELLS else _in_ranges(key, _covering_ranges(found))
-
-
-def _covering_ranges(cells: list[int]) -> list[tuple[int, int]]:
-    """Cover sorted cells with a bounded number of key ranges, leaving out the widest gaps."""
-    gaps = sorted(pairwise(cells), key=lambda gap: gap[0] - gap[1])[: _MOST_RANGES - 1]
-    inner = sorted(cell for gap in gaps if gap[1] - gap[0] > 1 for cell in gap)
-    edges = [*cells[:1], *inner, *cells[-1:]]
-    return [(a << _PAGE_BITS, (b + 1 << _PAGE_BITS) - 1) for a, b in zip(edges[::2], edges[1::2])]
-
-
-def _in_ranges(key: Column, ranges: list[tuple[int, int]]) -> Column:
-    """A balanced disjunction, since a long chain would overflow the planner's stack."""
-    if len(ranges) <= 1:
-        return key.between(*ranges[0]) if ranges else F.lit(False)
-    half = len(ranges) // 2
-    return _in_ranges(key, ranges[:half]) | _in_ranges(key, ranges[half:])

@@ -15,7 +15,8 @@ from ledgerwash.plans.cleaning import Lessons, apply_lessons, learn
 from ledgerwash.plans.standardize import product_name, standardize
 from ledgerwash.purchases import CLEAN_LINE_SCHEMA, COLUMNS, PRODUCT_SIMILARITY, PURCHASE_ID
 from ledgerwash.scratch import Stored, checkpoint, output_folder, store
-from ledgerwash.sources.batches import AppendTable, ClusteredTable, KeyedTable
+from ledgerwash.sources.batches import AppendTable, KeyedTable
+from ledgerwash.sources.clustered import ClusteredTable
 from ledgerwash.sources.tables import read_export
 from ledgerwash.streaming.runner import CATCH_UP, Pace, read_feed, run_stream
 from ledgerwash.streaming.votes import SellerVotes

@@ -14,7 +14,8 @@ from ledgerwash.plans.cleaning import with_total
 from ledgerwash.plans.standardize import standard_status, with_amounts
 from ledgerwash.purchases import PURCHASE_ID
 from ledgerwash.scratch import output_folder, store
-from ledgerwash.sources.batches import ClusteredTable, KeyedTable
+from ledgerwash.sources.batches import KeyedTable
+from ledgerwash.sources.clustered import ClusteredTable
 from ledgerwash.streaming.runner import CATCH_UP, Pace, read_feed, run_stream
 from ledgerwash.streaming.votes import SellerVotes
 

@@ -12,7 +12,8 @@ from ledgerwash.operators.columns import union_all
 from ledgerwash.operators.ordering import with_previous
 from ledgerwash.plans.standardize import standard_status
 from ledgerwash.scratch import checkpoint, output_folder, store
-from ledgerwash.sources.batches import ClusteredTable, KeyedTable
+from ledgerwash.sources.batches import KeyedTable
+from ledgerwash.sources.clustered import ClusteredTable
 from ledgerwash.streaming.redeliveries import first_deliveries
 from ledgerwash.streaming.runner import CATCH_UP, Pace, read_feed, run_stream
 

@@ -7,7 +7,7 @@ from ledgerwash.operators.columns import union_all
 from ledgerwash.operators.modes import group_mode
 from ledgerwash.purchases import PURCHASE_ID
 from ledgerwash.scratch import checkpoint, store
-from ledgerwash.sources.batches import ClusteredTable
+from ledgerwash.sources.clustered import ClusteredTable
 
 _VOTE = (PURCHASE_ID, "vendedor")
 _TALLY_SCHEMA = "id_da_compra bigint, vendedor string, lines bigint"

@@ -47,6 +47,33 @@ def rows_of(frame):
     ]
 
 
+def executed_steps(frame):
+    """Run a table, and yield the steps of the plan that Spark ended up with."""
+    frame.collect()
+    waiting = [frame._jdf.queryExecution().executedPlan()]
+    while waiting:
+        step = waiting.pop()
+        if step.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            waiting.append(step.plan())
+        else:
+            yield step
+            waiting += [step.children().apply(index) for index in range(step.children().size())]
+
+
+def rows_scanned(frame):
+    """How many rows computing a table takes from Parquet files."""
+    scans = (step for step in executed_steps(frame) if step.nodeName().startswith("Scan parquet"))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def shuffle_sizes(frame):
+    """The uncompressed bytes of each shuffle that computing a table takes."""
+    shuffles = (step for step in executed_steps(frame) if step.nodeName() == "Exchange")
+    return [shuffle.metrics().apply("dataSize").value() for shuffle in shuffles]
+
+
 def assert_rows(frame, expected):
     """Check that ``frame`` has just the expected rows (tuples or dicts), in any order.
 

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 
 from ledgerwash.plans import accounting, ledger, names, standardize
 from ledgerwash.scratch import store
-from ledgerwash.sources.batches import ClusteredTable, KeyedTable
+from ledgerwash.sources.batches import KeyedTable
+from ledgerwash.sources.clustered import ClusteredTable
 from tests.expected import ledger as expected_ledger
 from tests.expected import names as expected_names
 from tests.expected import values as v
 from tests.expected.sales import classic
 from tests.odd_tables import write_tables
-from tests.support import Tables, assert_rows
+from tests.support import Tables, assert_rows, rows_scanned
 
 
 @pytest.fixture
@@ -63,11 +64,25 @@ def test_fetching_a_few_keys_reads_a_small_part_of_a_long_history(spark, tmp_pat
     wanted = [-5, 3, 250_000, 250_001, 499_999, 2**63 - 1]
     configure({"spark.sql.adaptive.enabled": "false"})
     found = table.rows_with(store(spark.createDataFrame([(key,) for key in wanted], "id bigint")))
+    assert 8 < rows_scanned(found) < 4000
     assert_rows(found, [(key, 1) for key in wanted[1:-1]])
 
-    leaves = found._jdf.queryExecution().executedPlan().collectLeaves()
-    scans = (leaves.apply(index).metrics() for index in range(leaves.size()))
-    assert 8 < sum(scan.apply("numOutputRows").value() for scan in scans) < 40_000
+
+def test_absent_keys_open_no_file_and_lost_filters_lose_no_row(spark, tmp_path):
+    table = ClusteredTable(spark, str(tmp_path), "id bigint, n int", ["id"])
+    table.replace(spark.range(0, 200_000, 2).withColumn("n", F.lit(0)), 0)
+    changes = spark.range(0, 200_000, 20).withColumn("n", F.lit(1))
+    table.merge(changes, 1, delete_where=F.col("id") % 40 == 0)
+
+    def fetch(*keys):
+        return table.rows_with(store(spark.createDataFrame([(k,) for k in keys], "id bigint")))
+
+    assert fetch(-(2**63), 7, 100_001, None).inputFiles() == []
+    assert_rows(fetch(2, 20, 40, 41), [(2, 0), (20, 1)])
+    (tmp_path / "changes/batch=1/_index/filters/_SUCCESS").unlink()
+    assert_rows(fetch(2, 20, 40, 41), [(2, 0), (20, 1)])
+    many = range(0, 200_000, 114)
+    assert_rows(fetch(*many), [(key, int(key % 20 == 0)) for key in many if key % 40])
 
 
 def test_an_unfinished_batch_is_invisible_until_it_is_written_again(spark, table, tmp_path):

@@ -9,14 +9,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgerwash.catalog import STREAM_JOBS
+from ledgerwash.feed import MESSAGE_SCHEMA
+from ledgerwash.operators.columns import union_all
+from ledgerwash.settings import UNFILTERED_ROWS
 from ledgerwash.sources.batches import AppendTable
+from ledgerwash.sources.clustered import ClusteredTable
 from ledgerwash.streaming.drop_folder import ingest_folder
 from ledgerwash.streaming.redeliveries import first_deliveries
 from ledgerwash.streaming.runner import Pace, read_feed
 from tests.expected import deliveries as expected_files
 from tests.expected import streams as expected
 from tests.odd_tables import write_files, write_rows
-from tests.support import assert_rows
+from tests.support import assert_rows, rows_scanned
 
 FILE_BY_FILE = Pace(batch_bytes=1)
 
@@ -38,8 +42,8 @@ def crash_after_writing(table, crashing_batch):
     """Stop a stream when a batch is stored but not yet recorded in the checkpoint."""
     write = AppendTable.write
 
-    def write_and_crash(self, rows, batch):
-        write(self, rows, batch)
+    def write_and_crash(self, rows, batch, **options):
+        write(self, rows, batch, **options)
         if batch == crashing_batch and self.path.endswith(table):
             raise RuntimeError("made-up crash")
 
@@ -51,7 +55,8 @@ def crash_after_writing(table, crashing_batch):
 
 @pytest.mark.parametrize("name", STREAM_JOBS)
 def test_shuffled_batches_with_a_crash(spark, odd_shop, tmp_path, configure, name):
-    configure({"spark.sql.session.timeZone": "Asia/Kathmandu"})
+    # Some batches are large enough for Bloom filters, and some are not.
+    configure({"spark.sql.session.timeZone": "Asia/Kathmandu", UNFILTERED_ROWS.name: 35})
     messages = random.Random(0).sample(odd_shop["purchase_feed"], len(odd_shop["purchase_feed"]))
     write_rows(tmp_path / "purchase_export.parquet", "purchase_export", odd_shop["purchase_export"])
 
@@ -104,6 +109,34 @@ def test_later_batches_are_deduplicated_without_reading_any_history(spark, odd_s
     assert_rows(passed, expected.stream_drop_duplicates(odd_shop))
 
 
+def test_a_small_batch_of_scattered_lines_reads_little_of_a_streams_history(
+    spark, tmp_path, monkeypatch
+):
+    def run(first_message, count, line_id, seller):
+        messages = spark.range(count, numPartitions=1).selectExpr(
+            *(f"id + {first_message} AS message_id", f"{line_id} AS line_id"),
+            *(f"{line_id} AS id_da_compra", f"'{seller}' AS vendedor"),
+            *("false AS is_deleted", "TIMESTAMP '2025-01-01' AS received_at"),
+        )
+        feed = union_all([messages, spark.createDataFrame([], MESSAGE_SCHEMA)]).coalesce(1)
+        feed.write.mode("append").parquet(f"{tmp_path}/purchase_feed.parquet")
+        return STREAM_JOBS["stream_seller_mode"](spark, str(tmp_path), f"{tmp_path}/out")
+
+    run(0, 100_000, "id * 3", "Ana")
+    run(100_000, 100_000, "id * 3 + 1", "Ana")
+    scanned, rows_with = [], ClusteredTable.rows_with
+
+    def fetch_and_count(*arguments, **options):
+        found = rows_with(*arguments, **options)
+        scanned.append(rows_scanned(found))
+        return found
+
+    monkeypatch.setattr(ClusteredTable, "rows_with", fetch_and_count)
+    sellers = run(200_000, 150, "id * 1999", "Bia").groupBy("vendedor").count()
+    assert_rows(sellers, [("Ana", 199_900), ("Bia", 150)])
+    assert len(scanned) == 2 and all(100 <= rows < 200_000 / 10 for rows in scanned)
+
+
 def test_the_shops_feed_is_cleaned_by_the_lessons_of_its_export(spark, small_shop):
     cleaned = STREAM_JOBS["stream_clean_sales"](spark, small_shop.folder)
     assert_rows(cleaned, expected.stream_clean_sales(small_shop))
