@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwash.functions.columns import all_present, first_label, named, quoted
-from ledgerwash.operators.columns import union_all
+from ledgerwash.operators.matrices import sparse_product
+from ledgerwash.scratch import checkpoint
 
 WHOLE_ROW = "*"
 
@@ -46,23 +47,6 @@ def one_sided_keys(counts: DataFrame) -> DataFrame:
     )
 
 
-def row_and_null_counts(before: DataFrame, after: DataFrame) -> DataFrame:
-    """One row: rows_before, rows_after, and nulls_removed for each of the ``shared_columns``."""
-    columns = shared_columns(before, after)
-
-    def counted(rows: DataFrame, side: str) -> DataFrame:
-        nulls = F.array(*(F.count_if(named(name).isNull()) for name in columns))
-        counts = F.struct(F.count("*").alias("rows"), nulls.cast("array<bigint>").alias("nulls"))
-        return rows.agg(counts.alias(side))
-
-    both = union_all([counted(before, "old"), counted(after, "new")])
-    return both.agg(F.max("old").alias("old"), F.max("new").alias("new")).select(
-        F.col("old.rows").alias("rows_before"),
-        F.col("new.rows").alias("rows_after"),
-        F.zip_with("old.nulls", "new.nulls", lambda old, new: old - new).alias("nulls_removed"),
-    )
-
-
 def null_delta(before: DataFrame, after: DataFrame) -> DataFrame:
     """Show the shared columns whose number of nulls changed, the most improved first.
 
@@ -98,21 +82,17 @@ def value_transitions(before: DataFrame, after: DataFrame, key: str, column: str
     Each side is counted by key and value first, and the counts are multiplied, so the row pairs
     of a large key are never formed. Nulls take no part.
     """
-    return changed_values(counts_by_key(before, after, key, column))
+    return changed_values(checkpoint(counts_by_key(before, after, key, column)))
 
 
 def changed_values(counts: DataFrame) -> DataFrame:
-    """The ``value_transitions`` that follow from ``counts_by_key``."""
+    """The ``value_transitions`` that follow from stored ``counts_by_key``."""
     old, new = (
-        counts.where(f"{side} > 0").selectExpr("key", f"value AS {side}", f"{side} AS {side}_rows")
+        counts.selectExpr("key", "value AS label", f"{side} AS weight").where("weight > 0").dropna()
         for side in ("old", "new")
     )
-    return (
-        old.join(new, "key")
-        .where(F.col("old") != F.col("new"))
-        .groupBy("old", "new")
-        .agg(F.sum(F.col("old_rows") * F.col("new_rows")).alias("n"))
-    )
+    differs = F.col("row") != F.col("column")
+    return sparse_product(old, new, ["key"], differs).toDF("old", "new", "n")
 
 
 def cell_diff(before: DataFrame, after: DataFrame, row_id: str) -> DataFrame:

@@ -15,13 +15,17 @@ from pyspark.sql import functions as F
 
 from ledgerwash import scratch, settings
 from ledgerwash.functions import similarity
+from ledgerwash.operators import matrices
 from ledgerwash.operators.buckets import join_buckets
 from ledgerwash.operators.lookup import attach
-from ledgerwash.operators.modes import overwrite_with_mode
+from ledgerwash.operators.modes import hold_vote, overwrite_with_mode
+from ledgerwash.operators.snapshots import value_transitions
 from ledgerwash.overlap import concurrently
 from ledgerwash.plans import prices, standardize
+from ledgerwash.plans.cleaning import clean
+from ledgerwash.purchases import COLUMNS
 from ledgerwash.sources.tables import spread
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, shuffle_sizes
 
 NO_BROADCASTS = {
     settings.BROADCAST_BYTES.name: 0,
@@ -163,6 +167,52 @@ def test_a_majority_vote_spreads_hot_and_null_keys_by_their_counts(skewed, confi
     assert largest_share(voted) < 1 / 7
 
 
+@pytest.mark.parametrize("overwrite", [True, False])
+def test_a_vote_and_the_removal_of_repeats_share_one_shuffle(skewed, configure, overwrite):
+    configure(NO_BROADCASTS)
+    key, vote = "IF(key = 7, -7, key DIV 12) AS key", "nullif(id % 7 % 3, 0) AS vote"
+    # Half the hot key's rows are copies of one row.
+    note = "repeat(md5(CAST(IF(id % 6 = 0, 0, id DIV 6) AS STRING)), 30) AS note"
+    rows = skewed.selectExpr(key, vote, note)
+    vote = hold_vote(rows, ["key"], "vote", overwrite)
+    apart, shared = vote.apply(rows).distinct(), vote.apply_distinct(rows)
+    assert_rows(shared, rows_of(apart))
+    assert sum(size > 10**6 for size in shuffle_sizes(apart)) == 2
+    (moved,) = (size for size in shuffle_sizes(shared) if size > 10**6)
+    assert moved < 9000 * 960 and largest_share(shared) < 1 / 7
+
+
+@pytest.mark.parametrize("profile", ["classic", "corrected"])
+def test_the_cleaning_moves_wide_lines_once_when_the_votes_are_too_many(spark, configure, profile):
+    configure(NO_BROADCASTS)
+    configure({settings.BROADCAST_BYTES.name: 2000, "spark.sql.shuffle.partitions": 4})
+    varied = {
+        "id_da_compra": F.expr("IF(line_id < 1000, 0, line_id DIV 4)"),
+        "vendedor": F.expr("IF(line_id % 4 = 0, NULL, 'Ana')"),
+        "note": F.expr("repeat(md5(CAST(line_id DIV 2 AS STRING)), 90)"),
+    }
+    raw = spark.range(3000).toDF("line_id").withColumns(dict.fromkeys(COLUMNS, F.lit("1")) | varied)
+    cleaned = clean(raw, profile).clean_rows()
+    assert sum(size > 10**6 for size in shuffle_sizes(cleaned)) == 1
+    assert_rows(cleaned.groupBy("vendedor").count(), [("Ana", 1500)])
+
+
+def test_a_key_with_thousands_of_statuses_is_spread_over_tasks(spark, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": 16})
+    tiled, tiles = [], matrices._tiles
+    monkeypatch.setattr(matrices, "_tiles", lambda *own: tiled.append(tiles(*own)) or tiled[-1])
+    # Key 0 has each of 5,000 statuses once, and the first ten a second time.
+    hot = spark.range(5010).selectExpr("0L AS key", "id % 5000 AS status")
+    before, after = (hot.union(spark.range(1, 4).selectExpr("id", status)) for status in "12")
+    moves = value_transitions(before, after, "key", "status")
+    assert largest_share(tiled[0]) < 1 / 7
+
+    pairs = ((old, new) for old in (1, 4999) for new in range(5000) if old != new)
+    counts = ((a, b, (1 + (a < 10)) * (1 + (b < 10)) + 3 * ((a, b) == (1, 2))) for a, b in pairs)
+    assert_rows(moves.where("old IN (1, 4999)"), counts)
+    assert tiled[0].selectExpr("sum(a.weight * b.weight)").first()[0] == 5010**2
+
+
 def test_concurrent_steps_inherit_job_properties_without_sharing_them(spark):
     context, both_have_written = spark.sparkContext, Barrier(2, timeout=60)
 
