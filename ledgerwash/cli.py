@@ -14,10 +14,12 @@ from ledgerwash.operators.report import change_report
 from ledgerwash.plans.cleaning import Profile
 from ledgerwash.plans.deliveries import validate_folder
 from ledgerwash.plans.sales import clean_csv_export, clean_parquet_export
-from ledgerwash.plans.snapshots import compare_csv_exports, write_report
+from ledgerwash.plans.snapshots import compare_csv_exports, record_snapshot, write_report
 from ledgerwash.purchases import PRODUCT_SIMILARITY, PURCHASE_ID
 from ledgerwash.session import build_session
 from ledgerwash.sources.csv_tables import write_csv
+from ledgerwash.sources.history import WHOLE
+from ledgerwash.sources.publishing import Output
 from ledgerwash.sources.tables import write_table
 from ledgerwash.streaming.drop_folder import ingest_folder
 from ledgerwash.streaming.runner import Pace
@@ -63,6 +65,14 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--integer-key", action="store_true", help="read a CSV key as a number")
     report.set_defaults(command=_report)
 
+    record = commands.add_parser("record", help="add a table to a history; report what changed")
+    record.add_argument("input", help="a Parquet file or folder")
+    record.add_argument("output_dir")
+    record.add_argument("name", help="the snapshot's name, which sorts after the earlier ones")
+    record.add_argument("--key", default=PURCHASE_ID)
+    record.add_argument("--part", default=WHOLE, help="the input is this part of the snapshot")
+    record.set_defaults(command=_record)
+
     validate = commands.add_parser("validate", help="check a folder of CSV files before loading it")
     validate.add_argument("folder")
     validate.add_argument("output_dir")
@@ -72,6 +82,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("folder")
     ingest.add_argument("output_dir")
     ingest.add_argument("--interval", help=_INTERVAL_HELP)
+    ingest.add_argument("--rescan", action="store_true", help="list unchanged folders too")
     ingest.set_defaults(command=_ingest)
 
     run = commands.add_parser("run", help="run a job on a data folder; store its result as Parquet")
@@ -81,6 +92,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--interval", help=_INTERVAL_HELP)
     run.set_defaults(command=_run)
 
+    undo = commands.add_parser("roll-back", help="exchange an output for the one that it replaced")
+    undo.add_argument("folders", nargs="+", help="such as out/clean out/report")
+    undo.set_defaults(command=_roll_back)
+
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
     return parser
 
@@ -104,6 +119,11 @@ def _report(arguments: argparse.Namespace) -> None:
         write_report(findings, f"{output_dir}/report")
 
 
+def _record(arguments: argparse.Namespace) -> None:
+    rows = build_session().read.parquet(arguments.input)
+    record_snapshot(rows, arguments.output_dir, arguments.name, arguments.key, arguments.part)
+
+
 def _validate(arguments: argparse.Namespace) -> None:
     findings = validate_folder(build_session(), arguments.folder)
     write_csv(findings, f"{arguments.output_dir}/validation")
@@ -111,7 +131,7 @@ def _validate(arguments: argparse.Namespace) -> None:
 
 def _ingest(arguments: argparse.Namespace) -> None:
     pace = Pace(interval=arguments.interval)
-    ingest_folder(build_session(), arguments.folder, arguments.output_dir, pace)
+    ingest_folder(build_session(), arguments.folder, arguments.output_dir, pace, arguments.rescan)
 
 
 def _run(arguments: argparse.Namespace) -> None:
@@ -122,6 +142,14 @@ def _run(arguments: argparse.Namespace) -> None:
     write_table(result, f"{arguments.output_dir}/result")
 
 
+def _roll_back(arguments: argparse.Namespace) -> None:
+    outputs = {folder: Output(build_session(), folder) for folder in arguments.folders}
+    if only := [folder for folder, output in outputs.items() if not output.earlier_versions()]:
+        raise InputError(f"There is no earlier version of {', '.join(only)}.")
+    for output in outputs.values():
+        output.install(output.earlier_versions()[-1])
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
     for name, job in JOBS.items():
         print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")

@@ -41,14 +41,25 @@ def dependency_violations(
     the smallest accepted value or, with ``list_ties``, all of them joined by "|".
     """
     known = rows.where(all_present([determinant, dependent]))
-    counts = checkpoint(value_counts(known, [determinant], dependent))
+    faults = outvoted_values(value_counts(known, [determinant], dependent), determinant, list_ties)
+    if faults is None:
+        return known.limit(0).withColumn("expected", F.lit("") if list_ties else named(dependent))
+    faults = faults.select(determinant, F.col("value").alias(dependent), "expected")
+    return attach(known, faults, [determinant, dependent], "inner")
+
+
+def outvoted_values(
+    counts: DataFrame, determinant: str, list_ties: bool = False
+) -> DataFrame | None:
+    """The ``value_counts`` below their group's highest, with expected; None if there are none."""
+    counts = checkpoint(counts)
     disputed = store(
         counts.groupBy(determinant)
         .agg(F.max("weight").alias("top"), F.min("weight").alias("bottom"))
         .where("bottom < top")
     )
     if not disputed.rows:
-        return known.limit(0).withColumn("expected", F.lit("") if list_ties else named(dependent))
+        return None
     contested = attach(counts, disputed, [determinant], "inner")
     all_ties = F.array_join(F.sort_array(F.collect_list("value")), TIE_SEPARATOR)
     accepted = (
@@ -56,9 +67,7 @@ def dependency_violations(
         .groupBy(determinant)
         .agg((all_ties if list_ties else F.min("value")).alias("expected"))
     )
-    outvoted = contested.where("weight < top").select(determinant, F.col("value").alias(dependent))
-    faults = attach(outvoted, accepted, [determinant])
-    return attach(known, faults, [determinant, dependent], "inner")
+    return attach(contested.where("weight < top").drop("top"), accepted, [determinant])
 
 
 def dependency_strength(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -7,17 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwash.functions.columns import named
-from ledgerwash.operators.columns import has_columns, one_row_each, union_all
-from ledgerwash.operators.dependencies import dependency_violations
-from ledgerwash.operators.snapshots import (
-    changed_values,
-    counts_by_key,
-    one_sided_keys,
-    row_and_null_counts,
-    shared_columns,
-)
+from ledgerwash.operators.columns import InputError, one_row_each, union_all
+from ledgerwash.operators.dependencies import outvoted_values
+from ledgerwash.operators.lookup import attach
+from ledgerwash.operators.quantiles import value_counts
+from ledgerwash.operators.snapshots import changed_values, one_sided_keys
+from ledgerwash.operators.summaries import VIOLATIONS_SHOWN, Roles, Summary, summarize
 from ledgerwash.overlap import concurrently
-from ledgerwash.scratch import checkpoint
+from ledgerwash.scratch import checkpoint, store
 
 SECTIONS = (
     "columns",
@@ -31,7 +28,6 @@ SECTIONS = (
 )
 
 REMOVED_KEYS_SHOWN = 10
-VIOLATIONS_SHOWN = 5
 
 # A written report also says when it was made.
 GENERATED_AT = "generated_at"
@@ -66,19 +62,26 @@ def change_report(
     key may have any name; one that the report uses itself, such as n, comes back as key_n.
     ``labels`` may give other names to report columns under.
     """
-    shared = shared_columns(before, after)
+    roles = Roles(key, status, product, brand, order)
+    return compare_summaries(summarize(before, roles), summarize(after, roles), labels)
+
+
+def compare_summaries(
+    before: Summary, after: Summary, labels: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The ``change_report`` of the snapshots that two summaries stand for."""
+    if before.roles != after.roles:
+        raise InputError(f"Summaries by {before.roles} and by {after.roles} can't be compared.")
     builders = [partial(_count_sections, before, after, labels or {})]
-    if key in shared:
-        followed = status if status in shared else None
-        builders.append(partial(_key_sections, counts_by_key(before, after, key, followed)))
-    if has_columns(after, product, brand):
-        names = {"order": order, "key": key, "product": product, "brand": brand}
-        fields = (named(name).alias(role) for role, name in names.items() if name in after.columns)
-        builders.append(partial(_brand_sections, after.select(*fields)))
+    if "keys" in before.tables and "keys" in after.tables:
+        builders.append(partial(_key_sections, before.tables["keys"], after.tables["keys"]))
+    if "brands" in after.tables:
+        builders.append(partial(_brand_sections, after.tables["brands"], after.tables["examples"]))
 
     steps = (partial(_computed, builder) for builder in builders)
-    report = union_all(concurrently(before.sparkSession, *steps))
-    key_type = {**dict(before.dtypes), **dict(after.dtypes)}.get(key, "string")
+    report = union_all(concurrently(after.tables["totals"].sparkSession, *steps))
+    key = after.roles.key
+    key_type = {**before.columns, **after.columns}.get(key, "string")
     types = {"item": "string", "detail": "string", "expected": "string", "key": key_type}
     unused = {c: F.lit(None).cast(kind) for c, kind in types.items() if c not in report.columns}
     complete = report.withColumns(unused).select("section", *types, "n")
@@ -106,20 +109,31 @@ def _computed(build_sections: Callable[[], Iterator[DataFrame]]) -> DataFrame:
 
 
 def _count_sections(
-    before: DataFrame, after: DataFrame, labels: Mapping[str, str]
+    before: Summary, after: Summary, labels: Mapping[str, str]
 ) -> Iterator[DataFrame]:
-    def line(section: str, item: Column, n: Column) -> Column:
-        return F.struct(F.lit(section).alias("section"), item.alias("item"), n.alias("n"))
-
-    names = F.lit([labels.get(name, name) for name in shared_columns(before, after)])
-    rows = F.array(*(line("rows", F.lit(s), F.col(f"rows_{s}")) for s in ("before", "after")))
-    nulls = F.zip_with(names.cast("array<string>"), "nulls_removed", partial(line, "nulls"))
-    lines = row_and_null_counts(before, after).select(F.inline(F.concat(rows, nulls)))
-    yield lines.where("section = 'rows' OR n != 0")
-
-
-def _key_sections(counts: DataFrame) -> Iterator[DataFrame]:
-    counts = checkpoint(counts)
+    shared = [name for name in before.columns if name in after.columns]
+    items = F.lit(["before", "after", *(labels.get(name, name) for name in shared)])
+
+    def counts(summary: Summary, rows: list[Column], sign: int) -> DataFrame:
+        places = F.lit(list(map(list(summary.columns).index, shared))).cast("array<int>")
+        nulls = F.transform(places, lambda place: sign * F.get("nulls", place))
+        own = F.posexplode(F.concat(F.array(*rows), nulls)).alias("place", "n")
+        return summary.tables["totals"].select(own)
+
+    rows = [F.col("rows"), F.lit(0)]
+    both = counts(before, rows, 1).union(counts(after, rows[::-1], -1))
+    section = F.when(F.col("place") < len(rows), "rows").otherwise("nulls")
+    lines = both.groupBy("place").agg(section, items[F.col("place")], F.sum("n")).drop("place")
+    yield lines.toDF("section", "item", "n").where("section = 'rows' OR n != 0")
+
+
+def _key_sections(before: DataFrame, after: DataFrame) -> Iterator[DataFrame]:
+    shared = [name for name in before.drop("rows").columns if name in after.columns]
+    both = before.selectExpr(*shared, "rows AS old", "0 AS new").union(
+        after.selectExpr(*shared, "0", "rows")
+    )
+    counts = both.groupBy(*shared).agg(*(F.sum(side).alias(side) for side in ("old", "new")))
+    counts = checkpoint(counts.withColumnRenamed("status", "value"))
     changes = one_sided_keys(counts)
     kinds = (F.count_if(F.col("change") == kind).alias(kind) for kind in ("added", "removed"))
     yield _section("keys", changes.agg(*kinds).unpivot([], None, "item", "n"), item="item", n="n")
@@ -130,13 +144,19 @@ def _key_sections(counts: DataFrame) -> Iterator[DataFrame]:
         yield _section("status", moves, item=_text("old"), detail=_text("new"), n="n")
 
 
-def _brand_sections(rows: DataFrame) -> Iterator[DataFrame]:
-    violations = dependency_violations(rows, "product", "brand")
-    yield _section("brands", violations.groupBy().count(), item=F.lit("violations"), n="count")
+def _brand_sections(brands: DataFrame, examples: DataFrame) -> Iterator[DataFrame]:
+    outvoted = outvoted_values(value_counts(brands, ["product"], "brand", "rows"), "product")
+    if outvoted is None:
+        none = one_row_each(brands.sparkSession, "n", [0])
+        yield _section("brands", none, item=F.lit("violations"), n="n")
+        return
+    faults = store(outvoted.withColumnRenamed("value", "brand"))
+    yield _section("brands", faults.frame, item=F.lit("violations"), n=F.sum("weight"))
     fields = {"item": _text("product"), "detail": _text("brand"), "expected": _text("expected")}
-    if "key" in rows.columns:
+    if "key" in examples.columns:
         fields["key"] = "key"
-    first = violations.orderBy(*map(named, rows.columns)).limit(VIOLATIONS_SHOWN)
+    violations = attach(examples, faults, ["product", "brand"], "inner")
+    first = violations.orderBy(*map(named, examples.columns)).limit(VIOLATIONS_SHOWN)
     yield _section("brand_sample", first, **fields)
 
 

@@ -11,8 +11,8 @@ from ledgerwash.functions.postal import HIGHEST_CODE, format_postal_code, postal
 from ledgerwash.functions.text import fold, folded_or_null, map_synonyms, standard_name
 from ledgerwash.operators import dependencies, duplicates, profiling
 from ledgerwash.operators.ranges import with_narrowest_range
-from ledgerwash.operators.report import VIOLATIONS_SHOWN
 from ledgerwash.operators.sampling import first_rows, stratified_sample
+from ledgerwash.operators.summaries import VIOLATIONS_SHOWN
 from ledgerwash.plans.standardize import sale_month, with_amounts
 from ledgerwash.purchases import PURCHASE_ID
 from ledgerwash.sources.tables import (

@@ -1,20 +1,24 @@
 """What changed between the purchase export and the later export of the same ledger."""
 
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwash.functions.numbers import to_integer
 from ledgerwash.operators import report, snapshots
-from ledgerwash.operators.columns import apply_to
+from ledgerwash.operators.columns import apply_to, union_all
 from ledgerwash.operators.sampling import first_rows
+from ledgerwash.operators.summaries import Roles
 from ledgerwash.overlap import concurrently
 from ledgerwash.plans.deliveries import receive_table
+from ledgerwash.plans.ledger import merge_corrections
 from ledgerwash.purchases import PURCHASE_ID
 from ledgerwash.scratch import output_folder
 from ledgerwash.sources.csv_tables import write_csv
-from ledgerwash.sources.tables import read_snapshots
+from ledgerwash.sources.history import WHOLE, SnapshotHistory
+from ledgerwash.sources.tables import EXPORT, REEXPORT, read_snapshots, read_table
 
 
 def write_report(findings: DataFrame, folder: str) -> DataFrame:
@@ -51,6 +55,49 @@ def compare_csv_exports(
     return write_report(report.with_column_changes(findings, before, after), f"{output_dir}/report")
 
 
+def record_snapshot(
+    rows: DataFrame, output_dir: str, name: str, key: str, part: str = WHOLE
+) -> DataFrame | None:
+    """Add a snapshot, or a part of it, to a history, and write its report against the one before.
+
+    Snapshots follow each other in the order of their names, such as dates. The first has no report.
+    Only the given rows are read; of the earlier snapshot the history holds all that is needed.
+    """
+    history = SnapshotHistory(rows.sparkSession, f"{output_dir}/history", Roles(key))
+    history.add(name, rows, part)
+    earlier = [other for other in history.snapshots() if other < name]
+    if not earlier:
+        return None
+    return write_report(history.report(earlier[-1], name), f"{output_dir}/report")
+
+
+def snapshot_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Follow the ledger from its export through its corrections to the later export.
+
+    Returns the change report of each snapshot against the one before, under the later one's name.
+    Each is summarised once, so a rerun with the same ``output_dir`` opens none of the tables.
+    """
+    output_dir = output_folder(spark, output_dir)
+    history = SnapshotHistory(spark, f"{output_dir}/history", Roles(PURCHASE_ID))
+    readers = {
+        "export": lambda: read_table(spark, data_dir, EXPORT),
+        "corrected": lambda: merge_corrections(spark, data_dir, output_dir).drop("message_id"),
+        "reexport": lambda: read_table(spark, data_dir, REEXPORT),
+    }
+
+    def record(name: str) -> None:
+        if not history.parts(name):
+            history.add(name, readers[name]())
+
+    def compare(before: str, after: str) -> DataFrame:
+        return history.report(before, after).select(F.lit(after).alias("snapshot"), "*")
+
+    concurrently(spark, *(partial(record, name) for name in readers))
+    return union_all(concurrently(spark, *(partial(compare, *pair) for pair in pairwise(readers))))
+
+
 def change_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report on rows, purchases, nulls, status changes and brand conflicts, with samples."""
     findings = report.change_report(*read_snapshots(spark, data_dir), PURCHASE_ID)

@@ -1,5 +1,7 @@
 """Comparing the two exports."""
 
+from ledgerwash.plans.sql.ledger import MERGE_CORRECTIONS
+
 ROW_COUNTS = """
 SELECT (SELECT count(*) FROM purchase_export) AS rows_before,
     (SELECT count(*) FROM purchase_reexport) AS rows_after
@@ -92,3 +94,10 @@ SELECT 'nulls' AS section, column_name AS item, nulls_removed AS n FROM ({NULL_D
 UNION ALL BY NAME
 SELECT 'status' AS section, old_status AS item, new_status AS detail, n FROM ({VALUE_TRANSITIONS})
 """
+
+SNAPSHOT_HISTORY = f"""
+WITH corrected AS (SELECT * EXCLUDE message_id FROM ({MERGE_CORRECTIONS}))
+SELECT 'corrected' AS snapshot, * FROM ({CHANGE_REPORT.replace("purchase_reexport", "corrected")})
+UNION ALL
+SELECT 'reexport', * FROM ({CHANGE_REPORT.replace("purchase_export", "corrected")})
+"""

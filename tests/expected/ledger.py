@@ -2,6 +2,7 @@
 
 from tests.expected import values as v
 from tests.expected.sales import EXPORT, classic
+from tests.expected.snapshots import both, report
 
 
 def messages(tables):
@@ -27,6 +28,12 @@ def merge_corrections(tables):
     return replayed(tables, start=tables[EXPORT])
 
 
+def snapshot_history(tables):
+    (export, reexport), corrected = both(tables), merge_corrections(tables)
+    yield from (line | {"snapshot": "corrected"} for line in report(export, corrected))
+    yield from (line | {"snapshot": "reexport"} for line in report(corrected, reexport))
+
+
 def clean_sales_refresh(tables):
     merged = [{c: row[c] for c in ["line_id", *v.LINE]} for row in merge_corrections(tables)]
     old, new = (set(map(v.content, classic(raw).kept)) for raw in (tables[EXPORT], merged))
