@@ -1,4 +1,4 @@
-"""Replacing spellings by rules that are kept in a table."""
+"""Replacing spellings by rules that are kept in a table, and proposing such rules."""
 
 from collections.abc import Sequence
 
@@ -7,8 +7,22 @@ from pyspark.sql import functions as F
 
 from ledgerwash.functions.columns import named
 from ledgerwash.functions.text import trim
+from ledgerwash.operators.columns import melt
 from ledgerwash.operators.lookup import attach
-from ledgerwash.scratch import store
+from ledgerwash.operators.matrices import sparse_product
+from ledgerwash.scratch import stage, store
+
+MIN_TOGETHER = 3
+
+_FIELD_AND_GROUP, _FIELD_AND_SPELLING = ["field_name", "group"], ["field_name", "spelling"]
+# The spellings of a group that has more than this many are not paired unless they must be.
+_WIDE_GROUP = 32
+
+
+def rules_in_force(rules: DataFrame) -> DataFrame:
+    """The newest decided rule for each spelling: field_name, spelling and preferred."""
+    decided = rules.where(F.isnotnull("preferred")).groupBy(*_FIELD_AND_SPELLING)
+    return decided.agg(F.max_by("preferred", "rule_id").alias("preferred"))
 
 
 def apply_rules(rows: DataFrame, rules: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -18,11 +32,8 @@ def apply_rules(rows: DataFrame, rules: DataFrame, columns: Sequence[str]) -> Da
     the column it names. The highest rule_id wins, undecided rules (null preferred) are ignored,
     and a replacement is not looked up again. A value without a rule stays as it is.
     """
-    newest = store(
-        rules.where(F.isnotnull("preferred") & F.col("field_name").isin(*columns))
-        .groupBy("field_name", F.col("spelling").alias("_spelling"))
-        .agg(F.max_by("preferred", "rule_id").alias("_preferred"))
-    )
+    relevant = rules_in_force(rules.where(F.col("field_name").isin(*columns)))
+    newest = store(relevant.toDF("field_name", "_spelling", "_preferred"))
     rows = rows.withColumn("replaced", F.lit(0))
     for column in columns:
         own_rules = newest.where(F.col("field_name") == column).select("_spelling", "_preferred")
@@ -35,3 +46,72 @@ def apply_rules(rows: DataFrame, rules: DataFrame, columns: Sequence[str]) -> Da
             }
         ).drop("_spelling", "_preferred")
     return rows
+
+
+def propose_rules(
+    rows: DataFrame, key: str, columns: Sequence[str], min_together: int = MIN_TOGETHER
+) -> DataFrame:
+    """Find the spellings that mostly occur beside a more common one, in rows that share a ``key``.
+
+    Spellings are the trimmed values other than null and empty, and a group is a non-null key with
+    at least two rows that have one. Returns field_name, spelling, preferred, groups (those that
+    hold the spelling) and together (those that hold both). Of the spellings in more groups, the
+    preferred one shares the most; ties go to the more common, and then to the smallest. It must
+    share at least ``min_together`` of the spelling's groups, and over half. Chains aren't followed.
+    """
+    members = _memberships(rows, key, columns)
+    needed = F.greatest(F.expr("groups DIV 2 + 1"), F.lit(min_together))
+    # If a spelling's wide groups can't make a rule by themselves, its candidates all turn up in the
+    # others. So a placeholder key that holds every spelling is only asked about those few.
+    spellings = (
+        members.groupBy(*_FIELD_AND_SPELLING)
+        .agg(F.count("*").alias("groups"), F.count_if("is_wide").alias("wide"))
+        .withColumn("put_off", F.when(F.col("wide") < needed, F.col("wide")).otherwise(0))
+        .withColumn("needed", needed)
+    )
+    label = F.struct(*_FIELD_AND_SPELLING, "groups", "needed", "put_off").alias("label")
+    entries = attach(members, spellings.where("groups >= needed"), _FIELD_AND_SPELLING, "inner")
+    entries = stage(entries.select(*_FIELD_AND_GROUP, "is_wide", label, F.lit(1).alias("weight")))
+    is_put_off = F.expr("is_wide AND label.put_off > 0")
+    is_rarer = F.col("row.groups") < F.col("column.groups")
+    met = sparse_product(entries.where(~is_put_off), entries, _FIELD_AND_GROUP, is_rarer)
+    hopeful = store(met.where("weight + row.put_off >= row.needed"))
+
+    asked = entries.where(is_put_off).select("group", F.col("label").alias("row"))
+    held = entries.where("is_wide").select("group", F.col("label").alias("column"), "weight")
+    confirmed = attach(asked, hopeful.select("row", "column"), ["row"], "inner").join(
+        held, ["group", "column"]
+    )
+    standing = F.struct(-F.col("together"), -F.col("column.groups"), F.col("column.spelling"))
+    return (
+        hopeful.frame.unionByName(confirmed.drop("group"))
+        .groupBy("row", "column")
+        .agg(F.sum("weight").alias("together"))
+        .where("together >= row.needed")
+        .groupBy("row")
+        .agg(F.min(standing)["spelling"].alias("preferred"), F.max("together").alias("together"))
+        .select("row.field_name", "row.spelling", "preferred", "row.groups", "together")
+    )
+
+
+def judge_proposals(proposals: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add the verdict "new" if no rule in force covers a spelling, else "known" or "conflict"."""
+    in_force = rules_in_force(rules).withColumnRenamed("preferred", "_ruled")
+    agrees = F.col("_ruled") == F.col("preferred")
+    verdict = F.when(agrees, "known").when(~agrees, "conflict").otherwise("new")
+    ruled = attach(proposals, in_force, _FIELD_AND_SPELLING)
+    return ruled.withColumn("verdict", verdict).drop("_ruled")
+
+
+def _memberships(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """The distinct (field_name, group, spelling), and whether the group is_wide."""
+    keyed = rows.where(named(key).isNotNull()).withColumn("_group", named(key))
+    cells = melt(keyed, {name: trim(named(name)) for name in columns}, keep=["_group"])
+    counts = cells.groupBy(*cells.columns).count().toDF("group", *_FIELD_AND_SPELLING, "count")
+    counts = stage(counts).where("spelling != ''")
+    groups = (
+        counts.groupBy(*_FIELD_AND_GROUP)
+        .agg((F.count("*") > _WIDE_GROUP).alias("is_wide"), F.sum("count").alias("lines"))
+        .where("lines >= 2")
+    )
+    return stage(attach(counts.drop("count"), groups.drop("lines"), _FIELD_AND_GROUP, "inner"))

@@ -102,3 +102,29 @@ SELECT typed.*, concat_ws(',',
 FROM (SELECT line_id, {sql.standardized_line()} FROM purchase_export) AS typed
 JOIN purchase_export AS raw USING (line_id)
 """
+
+DISCOVER_SYNONYMS = f"""
+WITH cells AS (
+    SELECT id_da_compra, field_name, {sql.trim("raw")} AS spelling
+    FROM purchase_export UNPIVOT (raw FOR field_name IN (status, pagamento, cidade, estado, pais))
+    WHERE id_da_compra IS NOT NULL AND spelling <> ''
+    QUALIFY count(*) OVER (PARTITION BY field_name, id_da_compra) >= 2
+), held AS (
+    SELECT *, count(*) OVER (PARTITION BY field_name, spelling) AS purchases
+    FROM (SELECT DISTINCT * FROM cells)
+), met AS (
+    SELECT field_name, own.spelling, other.spelling AS preferred, own.purchases,
+        count(*) AS together, other.purchases AS reach
+    FROM held AS own JOIN held AS other USING (field_name, id_da_compra)
+    WHERE other.purchases > own.purchases GROUP BY ALL
+), rules AS (
+    SELECT field_name, spelling, arg_max(preferred, rule_id) AS ruled
+    FROM value_synonyms WHERE preferred IS NOT NULL GROUP BY ALL
+)
+SELECT field_name, spelling, preferred, purchases, together,
+    if(ruled IS NULL, 'new', if(ruled = preferred, 'known', 'conflict')) AS verdict
+FROM met LEFT JOIN rules USING (field_name, spelling)
+WHERE together >= 3 AND 2 * together > purchases
+QUALIFY row_number() OVER (
+    PARTITION BY field_name, spelling ORDER BY together DESC, reach DESC, preferred) = 1
+"""

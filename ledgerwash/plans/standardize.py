@@ -10,13 +10,14 @@ from ledgerwash import purchases
 from ledgerwash.functions import dates, numbers, postal, text
 from ledgerwash.operators import columns
 from ledgerwash.operators.columns import ColumnRule, apply_to, has_columns
-from ledgerwash.operators.synonyms import apply_rules
+from ledgerwash.operators.synonyms import apply_rules, judge_proposals, propose_rules
 from ledgerwash.scratch import output_folder
 from ledgerwash.sources.tables import EXPORT, SYNONYM_RULES, read_export, read_table
 
 # The layouts in which dates arrive, most trusted first.
 DATE_LAYOUTS = ("y-m-d", "y/m/d", "d/m/y", "d.m.y", "m/d/y")
 
+AGREED_COLUMNS = ("status", "pagamento", "cidade", "estado", "pais")
 RULED_COLUMNS = ("pagamento", "pais", "estado", "marca", "cidade")
 PLAIN_NUMBERS = ("quantidade", "frete", "total")
 PARSED_COLUMNS = ("data", "hora", *purchases.AMOUNTS)
@@ -119,6 +120,17 @@ def map_synonyms_from_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_rules(lines, read_table(spark, data_dir, SYNONYM_RULES), RULED_COLUMNS)
 
 
+def discover_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose rules from spellings that meet within purchases, and check them against those kept.
+
+    The lines of a purchase agree on these columns, so this finds abbreviations such as "SP" for
+    "São Paulo", which no similarity of names would.
+    """
+    proposals = propose_rules(read_export(spark, data_dir), purchases.PURCHASE_ID, AGREED_COLUMNS)
+    judged = judge_proposals(proposals, read_table(spark, data_dir, SYNONYM_RULES))
+    return judged.withColumnRenamed("groups", "purchases")
+
+
 def strip_special(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete punctuation and symbols from product names, keeping accented letters."""
     return _rewritten(spark, data_dir, produto=text.strip_special)

@@ -1,5 +1,7 @@
 """Row-by-row standardisation."""
 
+from collections import Counter
+
 from tests.expected import values as v
 
 EXPORT = "purchase_export"
@@ -39,6 +41,27 @@ def map_synonyms_from_table(tables):
         yield row | hits | {"replaced": len(hits)}
 
 
+def proposed_rules(rows, name):
+    spelt = (v.column(group, name) for group in v.groups(rows, "id_da_compra").values())
+    spelt = (list(filter(None, map(v.trim, values))) for values in spelt)
+    purchases = [set(spellings) for spellings in spelt if len(spellings) >= 2]
+    held = Counter(spelling for purchase in purchases for spelling in purchase)
+    for spelling, count in held.items():
+        met = Counter(other for purchase in purchases if spelling in purchase for other in purchase)
+        ranked = sorted((-met[other], -held[other], other) for other in met if held[other] > count)
+        if ranked and (together := -ranked[0][0]) >= 3 and 2 * together > count:
+            yield name, spelling, ranked[0][2], count, together
+
+
+def discover_synonyms(tables):
+    decided = (rule for rule in tables["value_synonyms"] if rule["preferred"] is not None)
+    rules = {(rule["field_name"], rule["spelling"]): rule["preferred"] for rule in decided}
+    for name in ["status", "pagamento", "cidade", "estado", "pais"]:
+        for proposal in proposed_rules(tables[EXPORT], name):
+            verdicts = {None: "new", proposal[2]: "known"}
+            yield *proposal, verdicts.get(rules.get(proposal[:2]), "conflict")
+
+
 def strip_special(tables):
     return v.rewritten(tables[EXPORT], produto=v.strip_special)
 
