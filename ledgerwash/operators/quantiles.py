@@ -65,17 +65,29 @@ def medians(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def mean_and_median(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Turn ``value_counts`` into (``keys``, known, mean, median) for groups that have a value."""
+    groups = _positioned(counts, keys).groupBy(*keys, "known")
+    return groups.agg(_mean().alias("mean"), _median().alias("median"))
+
+
+def middle_values(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Turn ``value_counts`` into (``keys``, known, mean, lower, upper) for groups with a value.
+
+    With one value fewer, the median would lie between two places. lower and upper each hold the
+    value that is now at such a place, and the one after it.
+    """
+    middle = (F.col("known") - 2) / 2
+    places = {"lower": F.floor(middle), "upper": F.ceil(middle)}
+    pairs = (F.array(_value_at(at), _value_at(at + 1)).alias(name) for name, at in places.items())
+    return _positioned(counts, keys).groupBy(*keys, "known").agg(_mean().alias("mean"), *pairs)
+
+
+def _mean() -> Column:
     weighted = F.col("value") * F.col("weight")
     # A sum of doubles depends on the order of its terms, and its last bit can decide a cent
     # further on. Decimals add up the same way every time; doubles remain for huge amounts.
     exact = weighted.try_cast("decimal(38, 18)")
     exact_sum = F.when(F.count(exact) == F.count(weighted), F.try_sum(exact).cast("double"))
-    mean = F.coalesce(exact_sum, F.sum(weighted)) / F.col("known")
-    return (
-        _positioned(counts, keys)
-        .groupBy(*keys, "known")
-        .agg(mean.alias("mean"), _median().alias("median"))
-    )
+    return F.coalesce(exact_sum, F.sum(weighted)) / F.col("known")
 
 
 def _positioned(counts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,12 +1,23 @@
 """Filling gaps and settling contradictions in the typed marketplace lines."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerwash.functions import numbers
-from ledgerwash.operators import dependencies, missing, modes
+from ledgerwash.operators import backtest, dependencies, missing, modes
 from ledgerwash.operators.columns import apply_to, has_changed, with_original
+from ledgerwash.overlap import concurrently
 from ledgerwash.plans.cleaning import with_total
-from ledgerwash.purchases import AMOUNTS, DEFAULTS, NEVER_NULL_TEXT, PURCHASE_ID, REQUIRED_AMOUNTS
+from ledgerwash.purchases import (
+    AMOUNTS,
+    DEFAULTS,
+    NEVER_NULL_TEXT,
+    PRICE_GROUP,
+    PURCHASE_ID,
+    REQUIRED_AMOUNTS,
+)
 from ledgerwash.sources.tables import read_marketplace
 
 # Places that can tell a usual fee, narrowest first, and the known fees that one needs for it.
@@ -98,3 +109,20 @@ def repair_address_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = dependencies.repair_dependency(lines, "cidade", "estado", ignore_empty=True)
     changed = has_changed("cidade").cast("int") + has_changed("estado").cast("int")
     return lines.select("entry_id", "cep", "cidade", "estado", changed.alias("changed"))
+
+
+def imputation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how well each fill rule recovers known values, each guessed from all the others."""
+    lines = read_marketplace(spark, data_dir)
+    rules = {
+        ("valor", "impute_group_median"): partial(backtest.guess_by_median, lines, PRICE_GROUP),
+        ("valor", "impute_mean_median"): partial(backtest.guess_by_mean_median, lines),
+        ("frete", "impute_mean_median"): partial(backtest.guess_by_mean_median, lines),
+        ("frete", "lookup_fill"): partial(backtest.guess_by_mode, lines, ["cidade"]),
+        ("vendedor", "overwrite_with_mode"): partial(backtest.guess_by_mode, lines, [PURCHASE_ID]),
+        ("marca", "repair_dependency"): partial(backtest.guess_by_mode, lines, ["produto"]),
+    }
+    guesses = concurrently(spark, *(partial(rule, column) for (column, _), rule in rules.items()))
+    scores = backtest.score_guesses(dict(zip(map(" ".join, rules), guesses)))
+    names = F.split("trial", " ")
+    return scores.select(names[0].alias("column_name"), names[1].alias("rule"), "*").drop("trial")

@@ -98,3 +98,54 @@ SELECT entry_id, cep, city AS cidade, state AS estado,
     (city IS DISTINCT FROM old_city)::INT + (state IS DISTINCT FROM estado)::INT AS changed
 FROM states
 """
+
+
+def _guessed_by_median(column: str, keys: str, mean_share: float) -> str:
+    """Each value with the median of the rest of its group, mixed with a share of their mean."""
+    return f"""
+    WITH ranked AS (
+        SELECT [{keys}] AS grp, {column} AS value, count(*) OVER whole - 1 AS others,
+            fsum({column}) OVER whole - {column} AS rest,
+            row_number() OVER (whole ORDER BY {column}) - 1 AS place
+        FROM lines WHERE {column} IS NOT NULL WINDOW whole AS (PARTITION BY [{keys}])
+    ), own AS (SELECT *, (others - 1) // 2 AS low, others // 2 AS high FROM ranked)
+    SELECT own.value, CASE WHEN list_count(own.grp) = len(own.grp) THEN
+        {1 - mean_share} * (a.value + b.value) / 2 + {mean_share} * own.rest / own.others
+    END AS guess
+    FROM own
+    LEFT JOIN ranked AS a ON a.grp = own.grp AND a.place = low + (low >= own.place)::INT
+    LEFT JOIN ranked AS b ON b.grp = own.grp AND b.place = high + (high >= own.place)::INT"""
+
+
+def _guessed_by_mode(column: str, key: str) -> str:
+    """Each value with the winner of its group's vote, when its own ballot is taken out."""
+    return f"""
+    SELECT any_value({column}) AS value,
+        first(candidate ORDER BY votes - (candidate = {column})::INT DESC, candidate)
+            FILTER (votes > 1 OR candidate <> {column}) AS guess
+    FROM lines LEFT JOIN (
+        SELECT {key}, {column} AS candidate, count(*) AS votes
+        FROM lines WHERE {column} IS NOT NULL GROUP BY ALL
+    ) USING ({key})
+    WHERE {column} IS NOT NULL GROUP BY entry_id"""
+
+
+def _trial(column: str, rule: str, guesses: str) -> str:
+    error = "abs(value - guess)" if column in ("valor", "frete") else "NULL::DOUBLE"
+    return f"""
+    SELECT '{column}' AS column_name, '{rule}' AS rule, count(*) AS known, count(guess) AS guessed,
+        count(*) FILTER (value = guess OR {error} <= 0.000001) AS hits,
+        favg({error}) AS mean_error, median({error}) AS median_error
+    FROM ({guesses})"""
+
+
+IMPUTATION_BACKTEST = f"WITH lines AS {MARKETPLACE}" + " UNION ALL ".join(
+    [
+        _trial("valor", "impute_group_median", _guessed_by_median("valor", "produto, marca", 0)),
+        _trial("valor", "impute_mean_median", _guessed_by_median("valor", "'all'", 0.5)),
+        _trial("frete", "impute_mean_median", _guessed_by_median("frete", "'all'", 0.5)),
+        _trial("frete", "lookup_fill", _guessed_by_mode("frete", "cidade")),
+        _trial("vendedor", "overwrite_with_mode", _guessed_by_mode("vendedor", "id_da_compra")),
+        _trial("marca", "repair_dependency", _guessed_by_mode("marca", "produto")),
+    ]
+)

@@ -130,3 +130,24 @@ def repair_address_chain(tables):
     cities = repaired(rows, "cep", "cidade", absent=(None, ""))
     for old, new in zip(rows, repaired(cities, "cidade", "estado", absent=(None, ""))):
         yield new | {"changed": sum(old[name] != new[name] for name in old)}
+
+
+def imputation_backtest(tables):
+    rules = [
+        ("valor", "impute_group_median", ["produto", "marca"], v.median),
+        ("valor", "impute_mean_median", [], v.midpoint),
+        ("frete", "impute_mean_median", [], v.midpoint),
+        ("frete", "lookup_fill", ["cidade"], v.mode),
+        ("vendedor", "overwrite_with_mode", ["id_da_compra"], v.mode),
+        ("marca", "repair_dependency", ["produto"], v.mode),
+    ]
+    for name, rule, keys, fill in rules:
+        known, pairs = complete(marketplace(tables), name), []
+        for row in complete(known, *keys):
+            group = (other for other in known if v.content(other, keys) == v.content(row, keys))
+            guess = fill([other[name] for other in group if other is not row])
+            pairs += [] if guess is None else [(row[name], guess)]
+        errors = [abs(value - guess) for value, guess in pairs if name in v.AMOUNTS]
+        hits = sum(error <= 1e-6 for error in errors) if errors else sum(a == b for a, b in pairs)
+        mean = sum(errors) / len(errors) if errors else None
+        yield name, rule, len(known), len(pairs), hits, mean, v.median(errors)

@@ -77,7 +77,9 @@ def test_on_the_shops_tables(spark, small_shop, name):
         "column_profile",
         "csv_sink",
         "dependency_strength",
+        "discover_synonyms",
         "fuzzy_threshold_sweep",
+        "imputation_backtest",
         "iqr_filter_until_stable",
         "learn_match_threshold",
         "monthly_drift",
@@ -89,6 +91,15 @@ def test_on_empty_tables(spark, empty_shop, name):
     check(spark, name, empty_shop)
 
 
-@pytest.mark.parametrize("name", ["clean_sales_quarantine", "near_duplicate_lines"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "clean_sales_corrected",
+        "clean_sales_quarantine",
+        "discover_synonyms",
+        "near_duplicate_lines",
+        "value_transitions",
+    ],
+)
 def test_by_the_routes_for_very_large_tables(spark, odd_shop, low_limits, name):
     check(spark, name, odd_shop)
