@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from ledgerwash.functions.columns import all_present, named, quoted
-from ledgerwash.scratch import Stored, checkpoint, store
+from ledgerwash.scratch import Stored, store
 from ledgerwash.settings import BROADCAST_BYTES, ROWS_PER_SALT, SHUFFLE_PARTITIONS
 
 # A key is split once this many of its rows turn up in the sample that looks for hot keys.
@@ -35,10 +35,13 @@ def attach(
 
     The lookup is computed once and measured. Up to ``spark.ledgerwash.broadcastBytes`` it is
     broadcast and the rows stay where they are. Beyond that both sides are shuffled, with the
-    rows of hot keys spread over many tasks. Two hints make that cheaper. ``row_id`` names a column
-    that tells rows apart, so that the others needn't be hashed. ``sizes`` has the keys and, last,
-    their numbers of rows, at least for the large ones, so that the rows needn't be sampled.
-    Without ``may_broadcast``, a lookup that grows with the rows gets the same plan at every size.
+    rows of hot keys spread over many tasks. If a sample shows none, the join is on the keys alone,
+    and rows that are partitioned by those already don't move.
+
+    Two hints make spreading cheaper. ``row_id`` names a column that tells rows apart, so that the
+    others needn't be hashed. ``sizes`` has the keys and, last, their numbers of rows, at least for
+    the large ones, so that the rows needn't be sampled. Without ``may_broadcast``, a lookup that
+    grows with the rows gets the same plan at every size.
 
     ``how`` is "left", "inner", "left_semi" or "left_anti". The rows keep their column order.
     """
@@ -49,7 +52,11 @@ def attach(
         joined = rows.join(F.broadcast(lookup.frame), keys, how)
     else:
         hot_keys = _hot_keys(_sampled_sizes(rows, keys) if sizes is None else sizes, keys)
-        joined = _salted_join(rows, lookup.frame, keys, how, F.broadcast(hot_keys), row_id)
+        # Given sizes say nothing of the rows without a key, which may need spreading too.
+        if hot_keys.rows or sizes is not None:
+            joined = _salted_join(rows, lookup.frame, keys, how, hot_keys.frame, row_id)
+        else:
+            joined = rows.join(lookup.frame.hint("merge"), keys, how)
     in_order = dict.fromkeys([*rows.columns, *joined.columns])
     return joined.selectExpr(*map(quoted, in_order))
 
@@ -66,7 +73,7 @@ def _salted_join(
     salts = F.coalesce("_salts", F.lit(1))
 
     def with_salts(side: DataFrame) -> DataFrame:
-        return side.join(hot_keys, keys, "left")
+        return side.join(F.broadcast(hot_keys), keys, "left")
 
     # A retried task must draw the same salts, so they come from the row and not from chance.
     # The partition id separates rows that are exact copies.
@@ -85,12 +92,12 @@ def _sampled_sizes(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(F.count("*") / fraction)
 
 
-def _hot_keys(sizes: DataFrame, keys: list[str]) -> DataFrame:
+def _hot_keys(sizes: DataFrame, keys: list[str]) -> Stored:
     """The keys that need several salts, and how many."""
     spark = sizes.sparkSession
     needed = F.ceil(named(sizes.columns[-1]) / ROWS_PER_SALT.of(spark))
     useful = F.lit(_SALTS_PER_PARTITION * SHUFFLE_PARTITIONS.of(spark))
-    return checkpoint(
+    return store(
         sizes.select(*keys, F.least(needed, useful).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"))
