@@ -177,7 +177,7 @@ def shares_enough(threshold: Threshold) -> Column:
 def bounds() -> list[Column]:
     """The id and the profile of an indexed name as plain columns, which joins test fastest."""
     fields = ("length", *PLANE_FIELDS, "spare", "credit")
-    return [F.col("_id"), *(F.col(f"_profile.{field}").alias(f"_{field}") for field in fields)]
+    return [F.col("_id"), *(F.expr(f"_profile.{field} AS _{field}") for field in fields)]
 
 
 def payload(names: Stored, block: Sequence[str], side: str, prefix: str = "") -> Column:

@@ -6,6 +6,7 @@ has few seeds however large it is, and the pairs that involve a seed settle most
 
 import math
 from collections.abc import Sequence
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame, Window
@@ -19,6 +20,7 @@ from ledgerwash.operators.graphs import connected_components, greedy_independent
 from ledgerwash.operators.lookup import attach
 from ledgerwash.operators.ordering import with_rising_id
 from ledgerwash.operators.similarity import scored, similar_pairs
+from ledgerwash.overlap import concurrently
 from ledgerwash.scratch import Stored, checkpoint, store
 from ledgerwash.settings import GROUP_ROWS, WAVE_PAIRS_PER_NAME
 
@@ -63,9 +65,13 @@ def seed_links(names: Stored, threshold: Threshold, block: Sequence[str] = ()) -
     A wave ends soon after a crowd begins, so most of the crowd meets only its seeds. Where waves
     end changes the work, never the result.
     """
-    if is_worth_indexing(names, block):
-        names = in_balls(names, threshold, block)
-    wave = _next_wave(names, threshold, block, 1)
+
+    def gathered() -> Stored:
+        return in_balls(names, threshold, block) if is_worth_indexing(names, block) else names
+
+    find_crowds = partial(_crowd_starts, names, threshold, block)
+    names, ends = concurrently(names.frame.sparkSession, gathered, find_crowds)
+    wave = _before(names, ends, block)
     seeds, inside = _settle_wave(wave, threshold, block)
     if wave.rows == names.rows:
         return inside
@@ -78,7 +84,8 @@ def seed_links(names: Stored, threshold: Threshold, block: Sequence[str] = ()) -
         pending = store(pending.frame.join(reached, "node", "left_anti"))
         if not pending.rows:
             return checkpoint(index.links(index.names))
-        wave = _next_wave(pending, threshold, block, number)
+        # Later waves allow more pairs, so that they stay few.
+        wave = _before(pending, _crowd_starts(pending, threshold, block, number), block)
         seeds, _ = _settle_wave(wave, threshold, block)
 
 
@@ -114,12 +121,6 @@ def earliest_pairs(names: Stored, threshold: int, block: Sequence[str]) -> DataF
     return similar_pairs(_before(names, ends, block), threshold, block, bounded, wanted)
 
 
-def _next_wave(names: Stored, threshold: Threshold, block: Sequence[str], number: int) -> Stored:
-    """The names before each block's first crowd. Later waves allow more, so that they stay few."""
-    ends = _crowd_starts(names, threshold, block, allowance=number)
-    return _before(names, ends, block) if ends.rows else names
-
-
 def _crowd_starts(
     names: Stored, threshold: Threshold, block: Sequence[str] = (), allowance: int = 1
 ) -> Stored:
@@ -145,6 +146,8 @@ def _crowd_starts(
 
 def _before(names: Stored, ends: Stored, block: Sequence[str]) -> Stored:
     """The names before the end of their block, or all of a block that has none."""
+    if not ends.rows:
+        return names
     if block:
         limited = attach(names.frame, ends, block, row_id="node")
     else:

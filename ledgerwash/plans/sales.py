@@ -29,6 +29,9 @@ from ledgerwash.sources.files import is_file
 from ledgerwash.sources.publishing import publishing
 from ledgerwash.sources.tables import EXPORT, REEXPORT, spread, table_path
 
+# Names are merged by a chain of small jobs, which would otherwise wait for the text work to end.
+_TEXT_WORK_SHARE = 0.6
+
 
 @dataclass(frozen=True)
 class Delivered:
@@ -60,7 +63,7 @@ def clean_parquet_export(
     Fails before anything is written if the input or a required column is missing.
     """
     raw = spark.read.parquet(input_path)
-    lines = spread(raw, "line_id") if "line_id" in raw.columns else raw
+    lines = spread(raw, "line_id", _TEXT_WORK_SHARE) if "line_id" in raw.columns else raw
     cleaning = clean(lines, profile, "line_id", threshold, date_layouts)
     return _deliver(raw, cleaning.clean_rows(), output_dir, extras={})
 

@@ -1,5 +1,7 @@
 """The shop's Parquet tables. A data folder holds each as ``<name>.parquet``, a file or a folder."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwash.functions.numbers import finite
@@ -52,12 +54,13 @@ def read_marketplace(spark: SparkSession, data_dir: str, *columns: str) -> DataF
     return apply_to(lines.select("entry_id", *columns) if columns else lines, finite, AMOUNTS)
 
 
-def spread(scan: DataFrame, row_id: str) -> DataFrame:
+def spread(scan: DataFrame, row_id: str, share: float = 1.0) -> DataFrame:
     """Repartition a file scan that is too small to keep every core busy by itself.
 
-    A scan of many files or splits is returned as it is, so large inputs are never shuffled.
+    A scan of many files or splits is returned as it is, so large inputs are never shuffled. With
+    less than the whole ``share`` of the cores, the others stay free for concurrent steps.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if len(scan.inputFiles()) * 2 > cores or scan.rdd.getNumPartitions() > cores:
         return scan
-    return scan.repartition(cores, row_id)
+    return scan.repartition(math.ceil(share * cores), row_id)
