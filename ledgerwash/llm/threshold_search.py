@@ -26,17 +26,25 @@ BLOCK_QUERIES = 16_384
 
 # Queries that walk the lists together, and so share the sorted accesses.
 _QUERIES_IN_STEP = 128
-_NO_SCORE = np.iinfo(np.int64).min + 1
-# With squared lengths below this, no inner product overflows 64 bits.
-_MOST_SQUARED_LENGTH = 9.2e18
+_FOUND = pa.schema(dict.fromkeys(["query_id", "vec_id", "score"], pa.int64()))
+_LONG = np.iinfo(np.int64)
+# Inner products whose terms add up to less than this are exact in doubles.
+_EXACT_IN_DOUBLES = 2.0**52
+_OVERFLOW = "A score among the best does not fit in 64 bits. Quantise with a smaller scale."
 
 
 def quantize(vector: Column, scale: int) -> Column:
-    """Each component x as floor(scale * x). One that is not finite, or too large, becomes null."""
+    """Each component x as floor(scale * x). One that is null or not finite becomes null.
+
+    One that doesn't fit in 64 bits fails the job, unless its vector is unusable anyway.
+    """
+    is_usable = F.forall(vector, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
+    refusal = F.raise_error(F.lit(f"A component does not fit in 64 bits at a scale of {scale}."))
 
     def component(x: Column) -> Column:
         scaled = x.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled))
+        fits = (scaled >= -(2.0**63)) & (scaled < 2.0**63)
+        return F.when(fits, F.floor(scaled)).when(is_usable, refusal)
 
     return F.transform(vector, component)
 
@@ -55,9 +63,10 @@ def top_k_search(
     Ranks count from 1, ties go to the smaller ``vec_id``, and a query with fewer candidates gets
     all of them. With ``skip_own_id``, a query never finds the vector that has its id.
 
-    Rows take no part if their id or vector is null, a component is null, or the vector is so long
-    that a score could overflow. A shorter vector is padded with zeros. Of rows that share an id,
-    the greatest vector counts. If either table is empty, so is the result.
+    Rows take no part if their id, their vector or a component is null. Scores are exact however
+    large the vectors, and the job fails only if one that it must return exceeds 64 bits. A shorter
+    vector is padded with zeros. Of rows that share an id, the greatest vector counts. If either
+    table is empty, so is the result.
     """
     if k < 1:
         raise ValueError(f"At least one result must be asked for, not {k}.")
@@ -73,8 +82,7 @@ def top_k_search(
         return copies.repartition(partitions, "block", "shard").groupBy("block", "shard")
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        found = np.hstack([np.empty((3, 0), np.int64), *_search(block, shard, k, skip_own_id)])
-        return pa.table(list(found), names=["query_id", "vec_id", "score"])
+        return pa.Table.from_batches(_search(block, shard, k, skip_own_id), _FOUND)
 
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
@@ -83,6 +91,7 @@ def top_k_search(
         .applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
         .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
+        .withColumn("score", F.coalesce("score", F.raise_error(F.lit(_OVERFLOW))))
     )
 
 
@@ -100,7 +109,10 @@ class SortedLists:
         size = len(self._ids)
         k = min(k, size)
         best_ids = np.zeros((len(queries), k), np.int64)
-        best_scores = np.full((len(queries), k), _NO_SCORE)
+        magnitude = self._magnitude(queries).max()
+        # Scores that doubles can't hold are kept as Python's integers, which have no limit.
+        kind = np.int64 if magnitude < _EXACT_IN_DOUBLES else object
+        best_scores = np.full((len(queries), k), -2 * int(magnitude) - 1, kind)
         active, seen, depth = np.arange(len(queries)), np.zeros(size, bool), 0
         while len(active) and not seen.all():
             reached = min(size, depth + 1 + depth // 2)
@@ -123,12 +135,16 @@ class SortedLists:
         return np.union1d(high, low)
 
     def _score(self, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """Random access. Doubles are much faster than integers, and exact below 2**53."""
+        """Random access. Doubles are fast, and only the pairs too large for them are redone."""
         self.scored += len(queries) * len(rows)
-        vectors = self._vectors[rows].T
-        if self._magnitude(queries).max() < 2.0**52:
-            return (queries.astype(np.float64) @ vectors.astype(np.float64)).astype(np.int64)
-        return queries @ vectors
+        left, right = queries.astype(np.float64), self._vectors[rows].T.astype(np.float64)
+        if self._magnitude(queries).max() < _EXACT_IN_DOUBLES:
+            return (left @ right).astype(np.int64)
+        is_large = np.abs(left) @ np.abs(right) >= _EXACT_IN_DOUBLES
+        scores = np.where(is_large, 0, left @ right).astype(np.int64).astype(object)
+        for query, own, large in zip(queries.astype(object), scores, is_large):
+            own[large] = self._vectors[rows[large]].astype(object) @ query
+        return scores
 
     def _threshold(self, queries: np.ndarray, depth: int) -> np.ndarray:
         """No vector beyond this depth scores more. A margin covers the rounding of doubles."""
@@ -137,7 +153,7 @@ class SortedLists:
         return bound + self._magnitude(queries) * 2.0**-36
 
     def _magnitude(self, queries: np.ndarray) -> np.ndarray:
-        return np.abs(queries) @ np.maximum(-self._values[0], self._values[-1])
+        return np.abs(queries.astype(np.float64)) @ np.maximum(-self._values[0], self._values[-1])
 
 
 def _keep_best(
@@ -155,17 +171,18 @@ def _keep_best(
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     return (
         rows.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
-        .where(F.col("vec_id").isNotNull() & (squared_length < _MOST_SQUARED_LENGTH))
+        .where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull))
         .groupBy("vec_id")
         .agg(F.max("vector").alias("vector"))
     )
 
 
-def _search(block: pa.Table, shard: pa.Table, k: int, skip_own_id: bool) -> Iterator[np.ndarray]:
-    """Arrays with the three rows query id, vector id and score."""
+def _search(
+    block: pa.Table, shard: pa.Table, k: int, skip_own_id: bool
+) -> Iterator[pa.RecordBatch]:
+    """A shard's best matches. A score below 64 bits is null, since other shards may displace it."""
     if not len(block) or not len(shard):
         return
     longest = (pc.max(pc.list_value_length(side["vector"])).as_py() for side in (block, shard))
@@ -175,8 +192,12 @@ def _search(block: pa.Table, shard: pa.Table, k: int, skip_own_id: bool) -> Iter
         queries = block.slice(first, _QUERIES_IN_STEP)
         ids, scores = lists.top_k(_matrix(queries["vector"], width), k + skip_own_id)
         query_ids = np.repeat(queries["vec_id"].to_numpy(), ids.shape[1])
-        found = np.stack([query_ids, ids.ravel(), scores.ravel()])
-        yield found[:, found[0] != found[1]] if skip_own_id else found
+        wanted = (query_ids != ids.ravel()) | (not skip_own_id)
+        scores = scores.ravel()[wanted]
+        if (scores > _LONG.max).any():
+            raise OverflowError(_OVERFLOW)
+        fitted = pa.array(np.maximum(scores, _LONG.min).astype(np.int64), mask=scores < _LONG.min)
+        yield pa.record_batch([query_ids[wanted], ids.ravel()[wanted], fitted], schema=_FOUND)
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:

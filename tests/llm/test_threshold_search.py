@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ledgerwash.llm import jobs
@@ -60,7 +61,7 @@ def test_ties_copies_and_odd_rows_across_shards_and_blocks(spark, k):
     vectors = {n: [random.randint(-2, 2) for _ in range(3)] for n in range(-5, 40)}
     vectors |= {40: [], 41: [0, 0, 0], 42: [1], 43: [1, 1, 1, 9]}
     vectors |= {44: [2**30 + 1] * 2, 45: [2**30 + 3]}
-    unusable = [(50, None), (51, [1, None, 1]), (None, [1, 1, 1]), (52, [2**40])]
+    unusable = [(50, None), (51, [1, None, 1]), (None, [1, 1, 1])]
     rows = [*vectors.items(), *unusable, (1, vectors[1]), (43, [0]), (2, None)]
     clashing = {"score": F.lit(""), "shard": F.lit("")}
     frame = spark.createDataFrame(rows, SCHEMA).withColumns(clashing)
@@ -73,6 +74,28 @@ def test_components_that_are_not_finite_become_null(spark):
     assert spark.range(1).select(quantize(odd, 256)).first()[0] == [-1, 128, *[None] * 5]
 
 
+def test_large_vectors_are_scored_exactly_even_if_other_scores_overflow(spark):
+    large = 256 * 2 * 10**7
+    vectors = {0: [256, 0], 1: [large, 0], 2: [256, 256], 50: [0, large]}
+    vectors |= {4: [0, 0, 2**62 + 1, 2**62], 5: [0, 0, 2**40, -(2**40)]}
+    vectors |= {3: [-(2**63), -(2**63)], 6: [], 7: [0, 0, 1], 8: [0, 0, 0, -1]}
+    frame = spark.createDataFrame(vectors.items(), SCHEMA)
+    found = top_k_search(frame, frame, 5, shard_vectors=3)
+    assert_rows(found, brute_force(vectors, vectors, 5))
+
+
+@pytest.mark.parametrize("other", [2**40, -(2**40)])
+def test_a_returned_score_that_overflows_fails_the_job(spark, other):
+    frame = spark.createDataFrame([(0, [2**40]), (1, [other])], SCHEMA)
+    with pytest.raises(PySparkException, match="does not fit in 64 bits"):
+        top_k_search(frame, frame, 1).collect()
+
+
+def test_a_finite_component_that_overflows_fails_the_job(spark):
+    with pytest.raises(PySparkException, match="does not fit in 64 bits"):
+        spark.range(1).select(quantize(F.lit([1.0, 3e38]), 256)).collect()
+
+
 def test_an_empty_side_gives_nothing(spark):
     some, none = (spark.createDataFrame(rows, SCHEMA) for rows in ([(1, [1])], []))
     assert top_k_search(some, none, 5).isEmpty() and top_k_search(none, some, 5).isEmpty()
