@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwash.operators.lookup import attach
-from ledgerwash.scratch import store
+from ledgerwash.scratch import Stored, store
 
 ID, TEXT = "doc_id", "text"
 
@@ -55,14 +55,15 @@ def one_per_id(documents: DataFrame) -> DataFrame:
 
 
 def with_results(
-    rows: DataFrame, results: DataFrame, how: str = "left", key: Column | None = None
+    rows: DataFrame, results: DataFrame | Stored, how: str = "left", key: Column | None = None
 ) -> DataFrame:
     """Join ``results``, whose first column is a unique key, onto the rows that have that key.
 
     The key of a row is its ``doc_id`` unless an expression is given. The other columns of
     ``results`` replace columns of the same name; all further columns of the rows pass through.
     """
-    key_name, *added = results.columns
+    results = store(results)
+    key_name, *added = results.frame.columns
     key = F.col(ID) if key is None else key
     packed = rows.drop(*added).select(key.alias(key_name), F.struct("*").alias("_row"))
     return attach(packed, results, [key_name], how).select("_row.*", *added)

@@ -19,7 +19,8 @@ from ledgerwash.functions.columns import quoted
 from ledgerwash.llm.documents import ID, TEXT, whole_text, with_results
 from ledgerwash.llm.spans import gaps_between, union_of
 from ledgerwash.operators.lookup import attach
-from ledgerwash.scratch import store, workspace
+from ledgerwash.scratch import Stored, store, workspace
+from ledgerwash.settings import BROADCAST_BYTES
 from ledgerwash.sources.batches import AppendTable
 
 REDACTED = "[REDACTED]"
@@ -62,12 +63,22 @@ BASE_RULES = (
     SecretRule("access", r"AKIA[A-Z0-9]{14,}"),
     SecretRule("hex", r"[0-9a-f]{16,}"),
 )
+
+# A PEM private key runs from its BEGIN line to its END line, whatever lies between. If the next
+# marker is not that END line, the key was cut off. It then runs over the header lines and base64
+# that follow, however they are quoted or escaped, up to the first ordinary word.
+_KEY_LABEL = r"[A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+_TO_KEY_END = rf"(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END {_KEY_LABEL}"
+_KEY_GAP = r"""(?:[\s"'`,#>*]|\\++[nrt]|\\(?=[\s/"']))*+"""
+_KEY_HEADER = r"(?:Proc-Type|DEK-Info|Version|Comment): [^\n\r\\]*+"
+_KEY_DATA = r"(?![A-Z]?[a-z]{0,15}+[ ,.:;!?])[A-Za-z0-9+/=]++"
+_PRIVATE_KEY = (
+    rf"-----BEGIN {_KEY_LABEL}(?:{_TO_KEY_END}|(?:{_KEY_GAP}(?:{_KEY_HEADER}|{_KEY_DATA}))*+)"
+)
+
 # PEM private keys, JSON web tokens, and the password in a URL.
 FORMAT_RULES = (
-    SecretRule(
-        "private_key",
-        r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]++-----END [A-Z ]+-----)?",
-    ),
+    SecretRule("private_key", _PRIVATE_KEY),
     SecretRule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}+"),
     SecretRule("url_password", r"://[^\s:/@]++:([^\s/@]++)(?=@)", group=1),
 )
@@ -102,14 +113,14 @@ class SecretLedger:
         rule = F.array_position(self._versions, F.col("rule_version")).cast("int") - 1
         in_order = F.sort_array(F.collect_list(F.struct("start", "rule", "end")))
         findings = F.transform(in_order, lambda f: F.struct(kinds[f["rule"]], f["start"], f["end"]))
-        per_blob = (
+        per_blob = store(
             self._entries()
             .select("blob", rule.alias("rule"), F.inline("spans"))
             .groupBy("blob")
             .agg(findings.cast(_FINDINGS_TYPE).alias("findings"))
         )
         found = F.coalesce("findings", F.array().cast(_FINDINGS_TYPE))
-        return with_results(versions, per_blob, key=_blob()).withColumn("findings", found)
+        return _joined_back(versions, per_blob, place).withColumn("findings", found)
 
     def update(self, versions: DataFrame, place: Sequence[str] = (ID,)) -> int:
         """Scan the pairs of a text and a rule that the ledger lacks, and return their number."""
@@ -188,6 +199,16 @@ def redact(scanned: DataFrame, mark: str = REDACTED) -> DataFrame:
     return parts.select(row.alias("row")).select("row.*")
 
 
+def _joined_back(versions: DataFrame, per_blob: Stored, place: Sequence[str]) -> DataFrame:
+    """Findings too many to broadcast go by id if they can, so that texts sharded by it stay put."""
+    if per_blob.size > BROADCAST_BYTES.of(versions.sparkSession) and list(place) == [ID]:
+        ambiguous = versions.select(ID).groupBy(ID).count().where(f"count > 1 OR {ID} IS NULL")
+        if ambiguous.isEmpty():
+            holders = versions.select(ID, _blob().alias("blob"))
+            return with_results(versions, attach(holders, per_blob, ["blob"], "inner").drop("blob"))
+    return with_results(versions, per_blob, key=_blob())
+
+
 def _blob() -> Column:
     return F.unhex(F.sha2(whole_text(), 256))
 

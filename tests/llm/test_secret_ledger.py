@@ -1,11 +1,21 @@
 """The secret scan against Python's regular expressions, and what the ledger saves."""
 
+import base64
 import hashlib
+import json
 import re
+import string
 from random import Random
 
 from ledgerwash.llm import jobs
-from ledgerwash.llm.secret_ledger import BASE_RULES, RULES, SecretLedger, SecretRule, redact
+from ledgerwash.llm.secret_ledger import (
+    BASE_RULES,
+    FORMAT_RULES,
+    RULES,
+    SecretLedger,
+    SecretRule,
+    redact,
+)
 from tests.llm.corpus import frame_of, numbered, odd_documents, physical_plan, shop_rows
 from tests.support import assert_rows
 
@@ -99,5 +109,48 @@ def test_redaction_replaces_each_covered_run_and_nothing_else(spark, tmp_path):
     assert_rows(redacted.select("doc_id", "text"), enumerate(cases.values()))
 
 
+def planted_secret(random):
+    """A made-up secret of random bytes: its kind, what leads up to it, itself, and what follows."""
+    kind = random.choice(["private_key"] * 4 + ["web_token", "url_password"])
+    if kind == "url_password":
+        return kind, "db://me:", "".join(random.choices(string.ascii_letters + ":%!", k=9)), "@host"
+    if kind == "web_token":
+        parts = (base64.urlsafe_b64encode(b'{"a' + random.randbytes(21)) for _ in range(3))
+        return kind, "", b".".join(parts).decode(), ""
+    label = random.choice(["", "RSA ", "ENCRYPTED ", "OPENSSH "]) + "PRIVATE KEY"
+    headers = random.choice([[], ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FF", ""]])
+    body = base64.encodebytes(random.randbytes(random.randrange(60, 3000))).decode().split()
+    end = random.choice([[], [f"-----END {label}-----"]])
+    lines = [f"-----BEGIN {label}-----", *headers, *body, *end]
+    key = random.choice(["\n", "\r\n", "\n    ", "\n> ", '\\n"\n  "']).join(lines)
+    escaped = json.dumps(key)[1:-1]
+    return kind, '"', random.choice([key, escaped, escaped.replace("/", "\\/")]), '"'
+
+
+def test_planted_keys_tokens_and_passwords_are_found_from_first_character_to_last(spark, tmp_path):
+    random, texts, spans, cleaned = Random(0), [], [], []
+    for doc_id in range(120):
+        text = clean = "😀 "
+        for _ in range(random.randrange(4)):
+            kind, lead, secret, rest = planted_secret(random)
+            spans.append((doc_id, kind, len(text + lead), len(text + lead + secret)))
+            text += f"{lead}{secret}{rest}\nThis stays -- so does that. "
+            clean += f"{lead}#{rest}\nThis stays -- so does that. "
+        texts.append(text)
+        cleaned.append((doc_id, clean))
+    documents = frame_of(spark, numbered(texts))
+    scanned = SecretLedger(spark, str(tmp_path), FORMAT_RULES).scan(documents)
+    assert_rows(scanned.selectExpr("doc_id", "inline(findings)"), spans)
+    assert_rows(redact(scanned, "#").select("doc_id", "text"), cleaned)
+
+
+def test_very_long_and_very_many_unclosed_keys(spark, tmp_path):
+    opening = "-----BEGIN PRIVATE KEY-----"
+    texts = [opening + "\nMADE/UP0" * 100_000, f"{opening} in prose, " * 20_000]
+    documents = frame_of(spark, numbered(texts))
+    redacted = redact(SecretLedger(spark, str(tmp_path)).scan(documents), mark="#")
+    assert_rows(redacted.select("doc_id", "text"), enumerate(["#", "# in prose, " * 20_000]))
+
+
 def test_an_empty_table_stays_empty(spark, tmp_path):
     assert redact(SecretLedger(spark, str(tmp_path)).scan(frame_of(spark, []))).isEmpty()
