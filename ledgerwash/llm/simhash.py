@@ -7,7 +7,8 @@ shared positional bytes are tallied; those that reach 8 - d are verified by coun
 A pair agrees in one of its first d + 1 bytes, so only those are posted. It agrees in two of its
 first d + 2, and so on, so a list can be split by the next shared byte without losing a pair. The
 list of one byte holds a 256th of the corpus and is always split once; the parts are split again for
-as long as they are too long. That keeps the work near linear as the corpus grows.
+as long as they are too long. Once no byte is left to vouch for a pair, the remaining bits are dealt
+into d + 1 sets, in one of which it must agree. So no task ever pairs up a long list.
 """
 
 from collections.abc import Iterable, Iterator
@@ -16,7 +17,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -36,6 +37,8 @@ _SHINGLE_SEED = 42
 # A posting list is named by the bytes that its members share: a mask of them, and their values.
 _LIST = ["mask", "value"]
 _SHINGLES_AT_ONCE = 2**15
+# A set of bits parts a list less than a byte does, so it takes a list this much longer to pay.
+_BIT_SPLIT_FACTOR = 4
 
 
 def group_near_duplicates(
@@ -68,10 +71,25 @@ def group_near_duplicates(
 def spanning_links(
     fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, list_size: int = LIST_SIZE
 ) -> DataFrame:
-    """Edges (source, target) that connect distinct fingerprints just as all close pairs would.
+    """Edges (source, target) that connect distinct fingerprints just as all close pairs would."""
+    return (
+        posting_lists(fingerprints, max_distance, list_size)
+        .repartition(*_LIST)
+        .sortWithinPartitions(*_LIST)
+        .mapInArrow(
+            lambda batches: spanning_stars(_close_pairs(batches, max_distance)),
+            "source bigint, target bigint",
+        )
+    )
+
+
+def posting_lists(
+    fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, list_size: int = LIST_SIZE
+) -> DataFrame:
+    """Post distinct fingerprints as (mask, value, fingerprint), so that close pairs share a list.
 
     Lists of over ``list_size`` members are split until they share all 8 - ``max_distance`` bytes.
-    Such a list has at most 256 ** ``max_distance`` members, however large the corpus.
+    Any that are still several times as long are split further, by sets of bits.
     """
     if not 0 <= max_distance < _BYTES:
         raise ValueError(f"Bytes can vouch for distances from 0 to 7, not {max_distance}.")
@@ -82,23 +100,15 @@ def spanning_links(
         postings = _post_by_next_byte(postings, last_position=max_distance + shared)
     finished = []
     for shared in range(always_shared, most_shared):
-        sizes = postings.groupBy(*_LIST).count()
-        too_long = store(sizes.where(F.col("count") > list_size).select(*_LIST))
+        too_long = store(_lists_over(postings, list_size))
         if not too_long.rows:
             break
         finished.append(attach(postings, too_long, _LIST, "left_anti"))
         splitting = stage(attach(postings, too_long, _LIST, "left_semi").drop("value"))
         postings = _post_by_next_byte(splitting, last_position=max_distance + shared)
-
-    lists = union_all([*finished, postings]).select(*_LIST, "fingerprint")
-    return (
-        lists.repartition(*_LIST)
-        .sortWithinPartitions(*_LIST)
-        .mapInArrow(
-            lambda batches: spanning_stars(_close_pairs(batches, max_distance)),
-            "source bigint, target bigint",
-        )
-    )
+    else:
+        postings = union_all(_split_by_bits(postings, max_distance, _BIT_SPLIT_FACTOR * list_size))
+    return union_all([*finished, postings]).select(*_LIST, "fingerprint")
 
 
 def _post_by_next_byte(postings: DataFrame, last_position: int) -> DataFrame:
@@ -110,6 +120,35 @@ def _post_by_next_byte(postings: DataFrame, last_position: int) -> DataFrame:
     )
 
 
+def _lists_over(postings: DataFrame, size: int) -> DataFrame:
+    return postings.groupBy(*_LIST).count().where(F.col("count") > size).select(*_LIST)
+
+
+def _split_by_bits(postings: DataFrame, max_distance: int, list_size: int) -> Iterator[DataFrame]:
+    """Yield the postings of lists that are short enough, and post the others under more bits."""
+    sets, mask = max_distance + 1, F.col("mask")
+    free_bits = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.getbit(mask, bit) == 0)
+
+    def with_bit(bits: Column, bit: Column) -> Column:
+        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+
+    def widened(number: Column) -> Column:
+        # Bits are dealt in turn, so that each set has its share of those that vary.
+        return F.aggregate(F.filter(free_bits, lambda _, n: n % sets == number), mask, with_bit)
+
+    masks = F.transform(F.lit(list(range(sets))), widened).alias("masks")
+    while True:
+        divisible = _lists_over(postings, list_size).where(64 - F.bit_count(mask) > sets)
+        too_long = store(divisible.select(*_LIST, masks))
+        if not too_long.rows:
+            yield postings
+            return
+        yield attach(postings, too_long, _LIST, "left_anti")
+        splitting = attach(postings, too_long, _LIST, "inner")
+        reposted = stage(splitting.select("fingerprint", F.explode("masks").alias("mask")))
+        postings = reposted.withColumn("value", F.expr("fingerprint & mask"))
+
+
 def _close_pairs(batches: Iterable[pa.RecordBatch], max_distance: int) -> Iterator[np.ndarray]:
     """Walk all lists at once, pairing each member with the one ``gap`` places further on."""
     for batch in whole_groups(batches, _LIST):

@@ -4,11 +4,14 @@ import re
 from itertools import combinations
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
 from ledgerwash.llm import jobs
-from ledgerwash.llm.simhash import group_near_duplicates, spanning_links
+from ledgerwash.llm.simhash import LIST_SIZE, group_near_duplicates, posting_lists, spanning_links
+from ledgerwash.scratch import stage
 from tests.llm.corpus import frame_of, odd_documents, shop_rows, texts_by_id
 from tests.support import assert_rows
 
@@ -80,5 +83,28 @@ def test_a_dense_crowd_is_connected_by_few_edges(spark):
     assert len(edges) <= 4 * len(crowd)
 
 
+@pytest.mark.parametrize("max_distance", [1, 3])
+def test_lists_that_bytes_cannot_part_lose_no_link(spark, max_distance):
+    random, values = Random(1), set()
+    for _ in range(150):
+        base = random.getrandbits(8 * max_distance)
+        changed = random.sample(range(8 * max_distance), max_distance + random.randrange(2))
+        values |= {~base, ~base ^ sum(1 << bit for bit in changed)}
+    pairs = (pair for pair in combinations(values, 2) if distance(*pair) <= max_distance)
+    assert components(values, linked(spark, values, max_distance, 1)) == components(values, pairs)
+
+
+def test_half_a_million_fingerprints_that_share_five_bytes_make_only_short_lists(spark):
+    crowd = np.random.default_rng(0).choice(2**24, 500_000, replace=False) << 40
+    postings = stage(posting_lists(spark.createDataFrame(pa.table({"fingerprint": crowd}))))
+    sizes = postings.groupBy("mask", "value").count()
+    assert sizes.selectExpr("max(count)").first()[0] <= 4 * LIST_SIZE
+
+    close = crowd[np.bitwise_count((crowd ^ crowd[0]).view(np.uint64)) <= 3].tolist()
+    own_lists = postings.where(postings.fingerprint == int(crowd[0])).drop("fingerprint")
+    met = postings.join(own_lists.hint("broadcast"), ["mask", "value"]).select("fingerprint")
+    assert len(close) > 30 and {row[0] for row in met.collect()}.issuperset(close)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert group_near_duplicates(frame_of(spark, [])).isEmpty()
