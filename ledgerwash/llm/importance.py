@@ -31,6 +31,8 @@ from ledgerwash.scratch import checkpoint, store
 
 BUCKETS = 10_000
 
+_WEIGHT_SCHEMA = f"{ID} bigint, log_weight double, has_words boolean"
+
 # Added to every bucket of both models, so that rare n-grams say little either way.
 _PSEUDO_COUNT = 50.0
 
@@ -61,23 +63,27 @@ def importance_resample(
     Adds ``log_weight``, ``draw`` (the order in which the sample takes documents, from 1) and
     ``kept``, replacing columns of those names. Both models are counted over all their texts.
 
-    A null or empty text has log weight 0, as has every text if the target is empty. Texts of any
-    length count in full. Copies have equal weights but noise of their own, which depends only on
-    ``seed`` and the id; ties go to the smaller id. Rows without an id are left out, rows that
-    share one count once (see ``one_per_id``), and an empty table gives an empty result.
+    A null or wordless text has log weight 0, but is drawn last and never kept. Every text has that
+    weight if the target is empty. Texts of any length count in full. Copies have equal weights but
+    noise of their own, which depends only on ``seed`` and the id; ties go to the smaller id. Rows
+    without an id are left out, rows that share one count once (see ``one_per_id``), and an empty
+    table gives an empty result.
     """
     if not isinstance(size, DataFrame) and not 0 <= size <= 1:
         raise ValueError(f"The share to keep must lie between 0 and 1, not {size}.")
     documents = one_per_id(documents)
     weigh = partial(_log_weights, log_ratios=fit_log_ratios(documents, target, buckets))
-    weights = store(id_and_bytes(documents).mapInArrow(weigh, f"{ID} bigint, log_weight double"))
-    keyed = weights.frame.withColumn("key", F.col("log_weight") + gumbel_noise(F.col(ID), seed))
+    weighed = id_and_bytes(documents).mapInArrow(weigh, _WEIGHT_SCHEMA)
+    weights = store(weighed, worded=F.count_if("has_words"))
+    key = F.when(F.col("has_words"), F.col("log_weight") + gumbel_noise(F.col(ID), seed))
+    keyed = weights.frame.select(ID, "log_weight", key.alias("key"))
     drawn = checkpoint(with_ordinal(keyed, [], [F.desc("key"), ID], "draw").drop("key"))
     if isinstance(size, DataFrame):
         k = _best_size(drawn, size, weights.rows)
     else:
         k = math.ceil(round(size * weights.rows, 6))
-    return with_results(documents, drawn.withColumn("kept", F.col("draw") <= k))
+    is_kept = F.col("draw") <= min(k, weights.metrics["worded"])
+    return with_results(documents, drawn.withColumn("kept", is_kept))
 
 
 def fit_log_ratios(raw: DataFrame, target: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
@@ -130,7 +136,8 @@ def _log_weights(
     for chunk in text_chunks(batches):
         rows, ngrams = _hashed_ngrams(chunk[TEXT], len(log_ratios))
         sums = np.bincount(rows, log_ratios[ngrams], len(chunk)).astype(np.float64)
-        yield pa.record_batch({ID: chunk[ID], "log_weight": sums})
+        has_words = np.bincount(rows, minlength=len(chunk)) > 0
+        yield pa.record_batch({ID: chunk[ID], "log_weight": sums, "has_words": has_words})
 
 
 def _hashed_ngrams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
