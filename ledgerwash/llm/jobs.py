@@ -24,7 +24,6 @@ from ledgerwash.llm.suffix_index import remove_repeated_strings
 from ledgerwash.llm.threshold_search import quantize, top_k_search
 from ledgerwash.llm.token_store import write_token_store
 from ledgerwash.llm.tokenizing import Vocabulary
-from ledgerwash.operators.lookup import attach
 from ledgerwash.scratch import output_folder, store
 from ledgerwash.sources.tables import read_table, spread
 
@@ -52,7 +51,7 @@ def resample_like_labelled(
     The target model is fitted on those documents or, if there are more than ``target_examples``, on
     about that many, drawn by a hash of the id. The raw model and the weights cover all documents.
     The sample is as large as agrees best with all the quality labels. Without any good label there
-    is nothing to resemble, and all documents are kept.
+    is nothing to resemble, and all documents that have a word are kept.
     """
     verdicts = labels.select(ID, (F.col("quality") == 1).alias("is_good"), "toxic")
     good = verdicts.where("is_good AND NOT toxic <=> 1").select(ID).distinct()
@@ -60,7 +59,7 @@ def resample_like_labelled(
     if examples.rows > target_examples:
         lot = F.pmod(F.xxhash64(ID), F.lit(examples.rows))
         examples = store(examples.frame.where(lot < target_examples))
-    target = attach(documents.select(ID, TEXT), examples, [ID], "left_semi", row_id=ID)
+    target = documents.select(ID, TEXT).join(F.broadcast(examples.frame), ID, "left_semi")
     return importance_resample(documents, target, verdicts if examples.rows else 1.0)
 
 
@@ -90,7 +89,7 @@ def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove all occurrences of repeated 200-byte strings, and report what each document lost."""
-    cut = remove_repeated_strings(_documents(spark, data_dir))
+    cut = remove_repeated_strings(read_table(spark, data_dir, DOCUMENTS).select(ID, TEXT))
     return cut.select(ID, *_removal_report())
 
 

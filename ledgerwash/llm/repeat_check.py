@@ -1,61 +1,98 @@
-"""Finding the exact extent of repeats around the matches of a suffix index.
+"""Extending the matches that a merge scan of suffix arrays finds to their exact length.
 
-Two equal strings choose suffixes with equal heads, at the same distance from their starts. So the
-contexts of equal heads are brought together, and their strings compared one distance at a time.
+A match is a suffix whose head is also another's. It comes with the bounds of its context, which is
+as far as a repeat through it can reach, and with a digest of that context. Partners with equal
+digests repeat each other in full, and need no further look. Only where partners differ, at the two
+ends of a repeat, are their bytes fetched and compared. Two equal strings choose suffixes at the
+same distance from their starts, so that is done one distance at a time.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwash.llm.arrays import fixed_slices, flat_bytes, text_chunks, value_ids, whole_groups
-from ledgerwash.llm.documents import ID, TEXT, id_and_bytes
-from ledgerwash.llm.spans import spans_per_document
-from ledgerwash.llm.suffix_sampling import Suffixes, SuffixSampling
+from ledgerwash.llm.arrays import fixed_slices, flat_bytes, value_ids, whole_groups
+from ledgerwash.llm.documents import ID, TEXT, text_bytes
+from ledgerwash.llm.suffix_sampling import SuffixSampling
 from ledgerwash.operators.columns import union_all
 from ledgerwash.operators.lookup import attach
 from ledgerwash.scratch import stage, store
 from ledgerwash.settings import GROUP_ROWS
 
-_SPAN = f"{ID} bigint, start int, end int"
+SPAN = f"{ID} bigint, start int, end int"
+# head is a hash of the head, which begins ``before`` bytes into the context. load numbers the texts
+# that hold the document. A context is settled once it is known to be repeated in full.
+MATCH = f"head bigint, digest binary, load int, {SPAN}, before int, is_settled boolean"
 
+_PLACE = ("load", ID, "start", "end", "before")
 
-def confirm_repeats(
-    documents: DataFrame, matches: DataFrame, sampling: SuffixSampling
+
+def extend_matches(
+    new: DataFrame, earlier: DataFrame, texts: Sequence[DataFrame], sampling: SuffixSampling
+) -> tuple[DataFrame, DataFrame]:
+    """The spans that new matches make repeats of, and the matches to remember for later ones.
+
+    Of the ``earlier`` matches, only partners of the new ones take part. ``texts`` has a table of
+    documents for each load, sharded by id.
+    """
+    involved = new.withColumn("is_new", F.lit(True))
+    if earlier.inputFiles():
+        partners = attach(earlier, new.select("head").distinct(), ["head"], "left_semi")
+        involved = involved.unionByName(stage(partners).withColumn("is_new", F.lit(False)))
+    # A scan may report one suffix several times, so it is different places that make a repeat.
+    has_copies = (F.min(ID) != F.max(ID)) | (F.min("start") != F.max("start"))
+    contexts = stage(
+        involved.groupBy("head", "digest").agg(
+            *(F.first(name).alias(name) for name in _PLACE),
+            (has_copies | F.bool_or("is_settled")).alias("is_settled"),
+            F.bool_and("is_new").alias("is_new"),
+            F.bool_or(F.expr("is_settled AND NOT is_new")).alias("was_settled"),
+        )
+    )
+    settled = contexts.where("is_settled").select("digest")
+    whole = attach(involved.where("NOT is_settled"), settled, ["digest"], "left_semi")
+    spans = whole.select(ID, "start", "end").union(_partial_repeats(contexts, texts, sampling))
+    return spans, contexts.where("is_new OR is_settled != was_settled").select(new.columns)
+
+
+def _partial_repeats(
+    contexts: DataFrame, texts: Sequence[DataFrame], sampling: SuffixSampling
 ) -> DataFrame:
-    """Narrow ``matches`` down to the bytes in repeated strings. Both are (doc_id, start, end)."""
-    cut = partial(_contexts, sampling=sampling)
-    passages = _matched_passages(documents, matches)
-    found = stage(passages.mapInArrow(cut, f"{_SPAN}, before int, context binary"))
-    spans = [found.where("context IS NULL").select(ID, "start", "end")]
-
-    head = F.xxhash64(F.substring("context", F.col("before") + 1, sampling.depth))
-    contexts = found.where("context IS NOT NULL").withColumn("head", head)
-    is_crowded = F.col("count") > GROUP_ROWS.of(documents.sparkSession)
-    crowded = store(contexts.groupBy("head").count().where(is_crowded).select("head"))
-    if crowded.rows:
-        spans.append(_by_digest(attach(contexts, crowded, ["head"], "left_semi"), sampling.length))
-        contexts = attach(contexts, crowded, ["head"], "left_anti")
-
-    together = contexts.repartition("head").sortWithinPartitions("head")
-    return union_all([*spans, together.mapInArrow(partial(_compare, sampling=sampling), _SPAN)])
-
-
-def _matched_passages(documents: DataFrame, matches: DataFrame) -> DataFrame:
-    """Rows of (doc_id, start, text) for the maximal matched parts of the documents."""
-    passages = F.transform(
-        "spans",
-        lambda span: F.struct(
-            span["start"].alias("start"),
-            F.substring(TEXT, span["start"] + 1, span["end"] - span["start"]).alias(TEXT),
-        ),
+    """Compare the distinct contexts of each head for which that can show something new."""
+    is_open = F.expr("count(*) > 1 AND bool_or(is_new) AND NOT bool_and(is_settled)")
+    is_crowded = F.count("*") > GROUP_ROWS.of(contexts.sparkSession)
+    heads = contexts.groupBy("head").agg(is_open.alias("is_open"), is_crowded.alias("is_crowded"))
+    open_heads = store(heads.where("is_open").drop("is_open"), crowded=F.count_if("is_crowded"))
+    fetched = _with_bytes(attach(contexts, open_heads, ["head"], "inner"), texts)
+    spans = []
+    if open_heads.metrics["crowded"]:
+        fetched = stage(fetched)
+        spans.append(_by_digest(fetched.where("is_crowded"), sampling.length))
+    together = fetched.where("NOT is_crowded").repartition("head").sortWithinPartitions("head")
+    return union_all([*spans, together.mapInArrow(partial(_compare, sampling=sampling), SPAN)])
+
+
+def _with_bytes(contexts: DataFrame, texts: Sequence[DataFrame]) -> DataFrame:
+    """Send the contexts to the shards of their texts, which stay where they are, to be cut out."""
+    wanted = F.collect_list(F.struct("head", "start", "end", "before", "is_crowded"))
+    requests = store(
+        contexts.groupBy("load", ID).agg(wanted.alias("wanted")), loads=F.collect_set("load")
+    )
+
+    def cut(own: Column) -> Column:
+        return own.withField("context", F.substring(TEXT, own.start + 1, own.end - own.start))
+
+    return union_all(
+        texts[load]
+        .select(ID, text_bytes())
+        .join(requests.frame.where(F.col("load") == load).hint("shuffle_hash"), ID)
+        .select(ID, F.inline(F.transform("wanted", cut)))
+        for load in requests.metrics["loads"] or [len(texts) - 1]
     )
-    matched = attach(id_and_bytes(documents), spans_per_document(matches), [ID], "inner", ID)
-    return matched.select(ID, F.inline(passages))
 
 
 def _by_digest(contexts: DataFrame, length: int) -> DataFrame:
@@ -71,41 +108,6 @@ def _by_digest(contexts: DataFrame, length: int) -> DataFrame:
     return found.select(ID, "start", (F.col("start") + length).alias("end"))
 
 
-def _contexts(
-    batches: Iterable[pa.RecordBatch], sampling: SuffixSampling
-) -> Iterator[pa.RecordBatch]:
-    """Cut passages into contexts, and pass each distinct one on once per chunk.
-
-    Contexts that a chunk holds twice are repeats as they stand. They come out without bytes.
-    """
-    for chunk in text_chunks(batches):
-        data, offsets = flat_bytes(chunk[TEXT])
-        suffixes = sampling.sample(data, offsets)
-        text = data.tobytes()
-        bounds = zip(suffixes.start.tolist(), suffixes.end.tolist())
-        numbers: dict[bytes, int] = {}
-        ids = np.array([numbers.setdefault(text[a:b], len(numbers)) for a, b in bounds], np.int64)
-        _, firsts, counts = np.unique(ids, return_index=True, return_counts=True)
-        yield _context_rows(chunk, offsets, suffixes.take(firsts), list(numbers))
-        settled = suffixes.take(counts[ids] > 1).joined()
-        yield _context_rows(chunk, offsets, settled, [None] * len(settled.row))
-
-
-def _context_rows(
-    passages: pa.RecordBatch, offsets: np.ndarray, suffixes: Suffixes, contexts: list[bytes | None]
-) -> pa.RecordBatch:
-    shift = (passages["start"].to_numpy() - offsets[:-1])[suffixes.row]
-    return pa.record_batch(
-        {
-            ID: passages[ID].take(suffixes.row),
-            "start": (suffixes.start + shift).astype(np.int32),
-            "end": (suffixes.end + shift).astype(np.int32),
-            "before": (suffixes.position - suffixes.start).astype(np.int32),
-            "context": pa.array(contexts, pa.binary()),
-        }
-    )
-
-
 def _compare(
     batches: Iterable[pa.RecordBatch], sampling: SuffixSampling
 ) -> Iterator[pa.RecordBatch]:

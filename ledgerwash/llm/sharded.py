@@ -37,6 +37,7 @@ class Sharding:
         with _catalog_name(spark) as table:
             spark.sql(
                 f"CREATE TABLE {table} ({self.schema}) USING parquet "
+                "OPTIONS (recursiveFileLookup true) "
                 f"CLUSTERED BY ({self.shard_by}) SORTED BY ({self.sort_by}) "
                 f"INTO {self.shards} BUCKETS LOCATION '{location}'"
             )

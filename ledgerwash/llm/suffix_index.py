@@ -5,16 +5,16 @@ existing levels. Levels that hold equally many batches are then merged, as in a
 n batches make at most log n levels and a suffix is rewritten log n times (Bentley and Saxe, 1980).
 
 The arrays are sparse (see ``suffix_sampling``) and are stored as Parquet tables, sharded and sorted
-by the head of the suffix. All levels have the same shards, so scans and merges shuffle nothing.
-Matching heads show where a repeat may lie, and ``repeat_check`` finds its exact extent.
+by the head of the suffix. All levels have the same shards, so scans and merges shuffle nothing. The
+scan keeps both partners of each match, ``repeat_check`` extends them to their exact length, and the
+index stores the resulting spans. Like any suffix array it also keeps the texts, sharded by id.
 """
 
 import json
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
 from functools import partial
+from hashlib import blake2b
 from typing import NamedTuple
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -22,24 +22,29 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerwash.llm.arrays import fixed_slices, flat_bytes, text_chunks
+from ledgerwash.llm.arrays import fixed_slices, flat_bytes, text_chunks, value_ids
 from ledgerwash.llm.documents import ID, TEXT, id_and_bytes, one_per_id
-from ledgerwash.llm.repeat_check import confirm_repeats
+from ledgerwash.llm.repeat_check import MATCH, SPAN, extend_matches
+from ledgerwash.llm.sharded import Sharding
 from ledgerwash.llm.spans import cut_out
 from ledgerwash.llm.suffix_sampling import Suffixes, SuffixSampling
 from ledgerwash.operators.columns import union_all
 from ledgerwash.scratch import shared_folder, stage, workspace
 from ledgerwash.settings import SHUFFLE_PARTITIONS
 from ledgerwash.sources.batches import AppendTable
-from ledgerwash.sources.files import NewFolder, TemporaryFolder, locate
+from ledgerwash.sources.files import NewFolder, TemporaryFolder, exists, locate
 
 MIN_LENGTH = 200
 
-# before and after bound the context of a suffix. An entry with several occurrences stands for
-# suffixes that have been matched already, so a frequent head takes one entry and not millions.
-_ENTRY = f"head binary, {ID} bigint, position int, before int, after int, occurrences bigint"
-_MATCH = f"{ID} bigint, start int, end int"
+_DOCUMENT = f"{ID} bigint, {TEXT} string"
+# An entry with several occurrences stands for suffixes that have been matched already, so a
+# frequent head takes one entry and not millions. The other fields are those of a match.
+_ENTRY = f"head binary, digest binary, load int, {SPAN}, before int, occurrences bigint"
 _SORTED_AT_ONCE_BYTES = 4 * 2**20
+_DIGEST_BYTES = 16
+
+# What sorting a chunk gives: entries of its array, matches within it, and spans that it repeats.
+_IN_ARRAY, _MATCHED, _REPEATED = range(3)
 
 
 class Level(NamedTuple):
@@ -53,7 +58,8 @@ class SuffixIndex:
     """The index in ``folder``, which is continued if it exists. It has one writer at a time.
 
     ``min_length`` and ``shards`` (by default the number of shuffle partitions) apply to a new index
-    only. A batch counts once its manifest is written, so a failed ``add`` can simply be repeated.
+    only. A load counts once its manifest is written, so a failed ``add`` can simply be repeated.
+    ``superseded`` names the levels of earlier runs that have been merged away and may be expired.
     """
 
     def __init__(
@@ -69,94 +75,128 @@ class SuffixIndex:
         state = json.loads(self._manifests.read(latest).first().state) if latest else {}
         self._sampling = SuffixSampling(state.get("min_length", min_length))
         self._shards = state.get("shards", shards or SHUFFLE_PARTITIONS.of(spark))
-        self._matches: list[str] = state.get("matches", [])
+        self._arrays = Sharding(_ENTRY, self._shards, shard_by="head", sort_by="head")
+        self._documents = Sharding(_DOCUMENT, self._shards, shard_by=ID, sort_by=ID)
+        self._loads: list[str] = state.get("loads", [])
         self._written: dict[str, NewFolder] = {}
         self.levels = [Level(*level) for level in state.get("levels", [])]
+        self.superseded: list[str] = state.get("superseded", [])
 
-    def add(self, documents: DataFrame) -> None:
-        """Index a batch of documents with unique, new ids, and record where it matches any text."""
-        matches = NewFolder(self._spark, self._folder, "matches")
-        with workspace(self._spark):
-            sort_chunks = partial(_sort_chunks, sampling=self._sampling)
-            entries = stage(id_and_bytes(documents).mapInArrow(sort_chunks, _ENTRY))
-            sharded = entries.where("head IS NOT NULL").repartition(self._shards, "head")
-            new = self._write(sharded, batches=1)
-            matched = self._merge_scan(new).union(entries.where("head IS NULL"))
-            bounds = ("position - before AS start", "position + after AS end")
-            matched.selectExpr(ID, *bounds).write.mode("append").parquet(matches.path)
-        self._commit(self._merge_equal_levels(new), [*self._matches, matches.name])
-
-    def repeated_spans(self, documents: DataFrame) -> DataFrame:
-        """Rows of (doc_id, start, end) that cover just the bytes lying in a repeated string.
-
-        ``documents`` supplies the texts of all batches so far. Only matched parts are compared.
+    def add(self, documents: DataFrame, batches: int = 1) -> None:
+        """Index documents with unique, new ids, and store the spans that they make repeats of.
+
+        The documents are read once. A large load may enter the levels as several ``batches``, which
+        bounds what is sorted at a time and doesn't affect the result.
         """
-        folders = (f"{self._folder}/{name}" for name in self._matches)
-        matches = self._spark.read.schema(_MATCH).parquet(*folders)
-        return confirm_repeats(documents, matches, self._sampling)
+        if batches < 1:
+            raise ValueError(f"The documents need at least one batch, not {batches}.")
+        load = NewFolder(self._spark, self._folder, "load")
+        texts = documents.select(F.col(ID).cast("bigint"), TEXT).repartition(self._shards, ID)
+        with workspace(self._spark):
+            dealt = texts.withColumn("batch", F.pmod(F.xxhash64(ID), F.lit(batches)))
+            self._documents.write(dealt, f"{load.path}/texts", partitionBy="batch")
+
+        found, levels = TemporaryFolder(self._spark, self._folder), self.levels
+        for batch in range(batches):
+            if exists(self._spark, path := f"{load.path}/texts/batch={batch}"):
+                new = self._scan_batch(self._table(_DOCUMENT, [path]), levels, found.path)
+                levels = self._merge_equal_levels(levels, new)
 
-    def _merge_scan(self, new: Level) -> DataFrame:
+        loads = [*self._loads, load.name]
+        with workspace(self._spark):
+            scanned = self._table(MATCH, [found.path])
+            earlier = self._table(MATCH, self._parts("matches", self._loads))
+            matches, repeats = (scanned.where(f"head IS {state}") for state in ("NOT NULL", "NULL"))
+            spans, lasting = extend_matches(matches, earlier, self._texts(loads), self._sampling)
+            spans.union(repeats.select(spans.columns)).write.parquet(f"{load.path}/spans")
+            lasting.write.parquet(f"{load.path}/matches", compression="zstd")
+        found.remove()
+        self._commit(levels, loads)
+
+    def repeated_spans(self) -> DataFrame:
+        """Rows of (doc_id, start, end) that cover just the bytes lying in a repeated string."""
+        return self._table(SPAN, self._parts("spans", self._loads))
+
+    def documents(self) -> DataFrame:
+        """doc_id and text of everything that was added."""
+        return union_all(self._texts(self._loads) or [self._table(_DOCUMENT, [])])
+
+    def _scan_batch(self, batch: DataFrame, levels: list[Level], found: str) -> Level:
+        """Build a batch's array, and append its matches to ``found``; repeats have no head."""
+        sort_chunks = partial(_sort_chunks, sampling=self._sampling, load=len(self._loads))
+        kind = F.col("kind")
+        with workspace(self._spark):
+            entries = stage(id_and_bytes(batch).mapInArrow(sort_chunks, f"{_ENTRY}, kind tinyint"))
+            array = entries.where(kind == _IN_ARRAY).drop("kind")
+            new = self._write(array.repartition(self._shards, "head"), batches=1)
+            within_chunks = entries.where(kind != _IN_ARRAY).drop("kind")
+            matches = self._merge_scan(new, levels).unionByName(within_chunks)
+            head = F.when(F.isnotnull("head"), F.xxhash64("head"))
+            matches = matches.withColumns({"head": head, "is_settled": F.col("occurrences") > 1})
+            matches.drop("occurrences").write.mode("append").parquet(found)
+        return new
+
+    def _merge_scan(self, new: Level, levels: list[Level]) -> DataFrame:
         """The entries, new or old, that the new array gives their first match."""
         entries = self._read(new)
         neighbours = entries.withColumn("run", F.count("*").over(Window.partitionBy("head")))
         matched = [neighbours.where("run > 1").drop("run")]
-        for level in self.levels:
+        for level in levels:
             pairs = _side_by_side(entries, self._distinct_heads(level), "inner")
             matched.append(pairs.select(F.inline(F.array("left", "right"))))
         return union_all(matched).where("occurrences = 1")
 
-    def _merge_equal_levels(self, new: Level) -> list[Level]:
+    def _merge_equal_levels(self, levels: list[Level], new: Level) -> list[Level]:
         """Carry a new level upwards for as long as it meets one of its own size."""
-        levels = list(self.levels)
+        levels = list(levels)
         left, right = (F.coalesce(f"{side}.occurrences", F.lit(0)) for side in ("left", "right"))
         entry = F.coalesce("left", "right").withField("occurrences", left + right)
         while levels and levels[-1].batches == new.batches:
             both = _side_by_side(*map(self._distinct_heads, (levels.pop(), new)), "full")
             new = self._write(both.select(entry.alias("entry")).select("entry.*"), 2 * new.batches)
+            self._keep_only([*self.levels, *levels, new])
         return [*levels, new]
 
     def _distinct_heads(self, level: Level) -> DataFrame:
         """One entry per head. Until its first merge, a level has one for each chunk of text."""
+        entries = self._read(level)
         if level.batches > 1:
-            return self._read(level)
-        place = (F.min(name).alias(name) for name in (ID, "position", "before", "after"))
-        occurrences = F.sum("occurrences").alias("occurrences")
-        return self._read(level).groupBy("head").agg(*place, occurrences)
+            return entries
+        place = (F.min(name).alias(name) for name in entries.drop("head", "occurrences").columns)
+        return entries.groupBy("head").agg(*place, F.sum("occurrences").alias("occurrences"))
 
-    def _commit(self, levels: list[Level], matches: list[str]) -> None:
+    def _commit(self, levels: list[Level], loads: list[str]) -> None:
+        replaced = (level.name for level in self.levels if level not in levels)
+        superseded = [*self.superseded, *(name for name in replaced if name not in self._written)]
         settings = {"min_length": self._sampling.length, "shards": self._shards}
-        state = F.lit(json.dumps({**settings, "levels": levels, "matches": matches}))
-        manifest = self._spark.range(1, numPartitions=1).select(state.alias("state"))
-        self._manifests.write(manifest, len(self._matches))
-        self.levels, self._matches = levels, matches
+        state = json.dumps({**settings, "levels": levels, "loads": loads, "superseded": superseded})
+        manifest = self._spark.range(1, numPartitions=1).select(F.lit(state).alias("state"))
+        self._manifests.write(manifest, len(self._loads))
+        self.levels, self._loads, self.superseded = levels, loads, superseded
+        self._keep_only(levels)
+
+    def _keep_only(self, levels: list[Level]) -> None:
+        """Remove the other levels that were written through this object."""
         for name in self._written.keys() - {level.name for level in levels}:
             self._written.pop(name).remove()
 
     def _write(self, entries: DataFrame, batches: int) -> Level:
         folder = NewFolder(self._spark, self._folder, "level")
         self._written[folder.name] = folder
-        writer = entries.write.bucketBy(self._shards, "head").sortBy("head")
-        with self._catalog_name() as table:
-            writer.saveAsTable(table, "parquet", path=folder.path, compression="zstd")
+        self._arrays.write(entries, folder.path)
         return Level(folder.name, batches)
 
     def _read(self, level: Level) -> DataFrame:
-        location = f"{self._folder}/{level.name}".replace("\\", "\\\\").replace("'", "\\'")
-        with self._catalog_name() as table:
-            self._spark.sql(
-                f"CREATE TABLE {table} ({_ENTRY}) USING parquet CLUSTERED BY (head) "
-                f"SORTED BY (head) INTO {self._shards} BUCKETS LOCATION '{location}'"
-            )
-            return self._spark.table(table)
-
-    @contextmanager
-    def _catalog_name(self) -> Iterator[str]:
-        """Spark knows of bucketing only through its catalog, so levels enter it briefly."""
-        table = f"suffix_level_{uuid4().hex}"
-        try:
-            yield table
-        finally:
-            self._spark.sql(f"DROP TABLE IF EXISTS {table}")
+        return self._arrays.read(self._spark, f"{self._folder}/{level.name}")
+
+    def _texts(self, loads: list[str]) -> list[DataFrame]:
+        return [self._documents.read(self._spark, path) for path in self._parts("texts", loads)]
+
+    def _parts(self, name: str, loads: list[str]) -> list[str]:
+        return [f"{self._folder}/{load}/{name}" for load in loads]
+
+    def _table(self, schema: str, paths: list[str]) -> DataFrame:
+        return self._spark.read.schema(schema).parquet(*paths)
 
 
 def remove_repeated_strings(
@@ -173,18 +213,13 @@ def remove_repeated_strings(
     in full. Rows without an id are left out, rows that share one count once (see ``one_per_id``),
     and an empty table gives an empty result.
     """
-    if batches < 1:
-        raise ValueError(f"The documents need at least one batch, not {batches}.")
     spark = documents.sparkSession
     documents = one_per_id(documents)
-    folder = TemporaryFolder(spark, shared_folder(spark))
-    index = SuffixIndex(spark, folder.path, min_length)
-    for batch in range(batches):
-        index.add(documents.where(F.pmod(F.xxhash64(ID), F.lit(batches)) == batch))
-    with workspace(spark) as keep:
-        spans = keep(index.repeated_spans(documents))
-    folder.remove()
-    return cut_out(documents, spans)
+    index = SuffixIndex(spark, TemporaryFolder(spark, shared_folder(spark)).path, min_length)
+    index.add(documents, batches)
+    # The index's own copy meets the spans without moving, but lacks any further columns.
+    stored, spans = index.documents(), index.repeated_spans()
+    return cut_out(stored if stored.dtypes == documents.dtypes else documents, spans)
 
 
 def _side_by_side(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
@@ -194,9 +229,9 @@ def _side_by_side(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
 
 
 def _sort_chunks(
-    batches: Iterable[pa.RecordBatch], sampling: SuffixSampling
+    batches: Iterable[pa.RecordBatch], sampling: SuffixSampling, load: int
 ) -> Iterator[pa.RecordBatch]:
-    """Build each chunk's suffix array. Matches within a chunk become entries without a head."""
+    """Build each chunk's suffix array. A context that a chunk holds twice is passed on once."""
     for chunk in text_chunks(batches, _SORTED_AT_ONCE_BYTES):
         data, offsets = flat_bytes(chunk[TEXT])
         suffixes = sampling.sample(data, offsets)
@@ -204,27 +239,48 @@ def _sort_chunks(
             continue
         heads = fixed_slices(data, suffixes.position, sampling.depth)
         order = pc.sort_indices(heads).to_numpy()
-        heads = heads.take(order)
-        differs = pc.not_equal(heads[1:], heads[:-1]).to_numpy(zero_copy_only=False)
+        in_order = heads.take(order)
+        differs = pc.not_equal(in_order[1:], in_order[:-1]).to_numpy(zero_copy_only=False)
         runs = np.flatnonzero(np.append(True, differs))
         sizes = np.diff(runs, append=len(order))
-        yield _entries(chunk[ID], offsets, suffixes.take(order[runs]), heads.take(runs), sizes)
 
-        matched = suffixes.take(np.sort(order[np.repeat(sizes > 1, sizes)])).joined()
-        no_heads = pa.nulls(len(matched.row), pa.binary())
-        yield _entries(chunk[ID], offsets, matched, no_heads, np.zeros_like(matched.row))
+        matched, digests = np.sort(order[np.repeat(sizes > 1, sizes)]), _digests(data, suffixes)
+        contexts = value_ids(digests.take(matched))
+        _, firsts, copies = np.unique(contexts, return_index=True, return_counts=True)
+        entries = partial(_entries, chunk[ID], offsets, load)
+        chosen = {_IN_ARRAY: (order[runs], sizes), _MATCHED: (matched[firsts], copies)}
+        for kind, (own, counts) in chosen.items():
+            yield entries(kind, suffixes.take(own), heads.take(own), digests.take(own), counts)
+        repeats = suffixes.take(matched[copies[contexts] > 1]).joined()
+        nothing = pa.nulls(len(repeats.row), pa.binary())
+        yield entries(_REPEATED, repeats, nothing, nothing, np.zeros_like(repeats.row))
+
+
+def _digests(data: np.ndarray, suffixes: Suffixes) -> pa.Array:
+    text, bounds = data.tobytes(), zip(suffixes.start.tolist(), suffixes.end.tolist())
+    return pa.array([blake2b(text[a:b], digest_size=_DIGEST_BYTES).digest() for a, b in bounds])
 
 
 def _entries(
-    ids: pa.Array, offsets: np.ndarray, suffixes: Suffixes, heads: pa.Array, sizes: np.ndarray
+    ids: pa.Array,
+    offsets: np.ndarray,
+    load: int,
+    kind: int,
+    suffixes: Suffixes,
+    heads: pa.Array,
+    digests: pa.Array,
+    occurrences: np.ndarray,
 ) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "head": heads,
+            "digest": digests,
+            "load": np.full(len(heads), load, np.int32),
             ID: ids.take(suffixes.row),
-            "position": (suffixes.position - offsets[suffixes.row]).astype(np.int32),
+            "start": (suffixes.start - offsets[suffixes.row]).astype(np.int32),
+            "end": (suffixes.end - offsets[suffixes.row]).astype(np.int32),
             "before": (suffixes.position - suffixes.start).astype(np.int32),
-            "after": (suffixes.end - suffixes.position).astype(np.int32),
-            "occurrences": sizes,
+            "occurrences": occurrences,
+            "kind": np.full(len(heads), kind, np.int8),
         }
     )

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ledgerwash.llm import jobs
+from ledgerwash.llm import jobs, repeat_check
 from ledgerwash.llm.spans import cut_out
 from ledgerwash.llm.suffix_index import SuffixIndex, remove_repeated_strings
 from ledgerwash.llm.suffix_sampling import SuffixSampling
@@ -104,9 +104,33 @@ def test_levels_count_in_binary_and_survive_reopening_and_failure(spark, tmp_pat
     assert sizes == [[1], [2], [2, 1], [4], [4, 1]]
 
     documents = frame_of(spark, rows)
-    assert_cut_right(cut_out(documents, index.repeated_spans(documents)), rows, 20)
-    assert "Exchange" not in physical_plan(index._merge_scan(index.levels.pop()))
-    assert not spark.catalog.listTables(pattern="suffix_level_*")
+    assert_cut_right(cut_out(documents, index.repeated_spans()), rows, 20)
+    assert "Exchange" not in physical_plan(index._merge_scan(index.levels[1], index.levels[:1]))
+    assert not spark.catalog.listTables(pattern="sharded_*")
+    live = [level.name for level in index.levels]
+    assert {path.name for path in tmp_path.glob("level-*")} == {*live, *index.superseded}
+
+
+def test_a_small_batch_after_a_long_history_compares_only_its_own_matches(
+    spark, tmp_path, monkeypatch
+):
+    def quoting(number, passage):
+        return f"{prose(number, 40)} {prose(f'passage {passage}', 60)} {prose(number + 999, 40)}"
+
+    rows = numbered([*(quoting(n, n // 2) for n in range(200)), prose("lone", 99)])
+    late = [(500, quoting(500, 7), None), (501, rows[200][1], None)]
+    SuffixIndex(spark, str(tmp_path)).add(frame_of(spark, rows))
+    fetched, fetch = [], repeat_check._with_bytes
+
+    def note_and_fetch(contexts, texts):
+        fetched.extend(row.doc_id for row in contexts.collect())
+        return fetch(contexts, texts)
+
+    monkeypatch.setattr(repeat_check, "_with_bytes", note_and_fetch)
+    index = SuffixIndex(spark, str(tmp_path))
+    index.add(frame_of(spark, late))
+    assert set(fetched) == {14, 15, 500}
+    assert_cut_right(cut_out(index.documents(), index.repeated_spans()), rows + late, 200)
 
 
 def test_copies_take_no_room_in_a_merged_level(spark, tmp_path):
