@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwash.functions.columns import quoted
 from ledgerwash.operators.lookup import attach
 from ledgerwash.scratch import Stored, store
 
@@ -64,6 +65,8 @@ def with_results(
     """
     results = store(results)
     key_name, *added = results.frame.columns
-    key = F.col(ID) if key is None else key
-    packed = rows.drop(*added).select(key.alias(key_name), F.struct("*").alias("_row"))
-    return attach(packed, results, [key_name], how).select("_row.*", *added)
+    passing, own_key = rows.drop(*added), F.col(ID) if key is None else key
+    packed = passing.select(own_key.alias(key_name), F.struct("*").alias("_row"))
+    # The id is taken from the join, so that Spark still knows the rows to be partitioned by it.
+    own = (ID if name == key_name == ID else f"_row.{quoted(name)}" for name in passing.columns)
+    return attach(packed, results, [key_name], how).select(*own, *added)
