@@ -14,8 +14,10 @@ from ledgerwash.llm import jobs
 from ledgerwash.llm.documents import ID, TEXT
 from ledgerwash.llm.packing import pack_documents
 from ledgerwash.llm.secret_ledger import SecretLedger, redact
+from ledgerwash.llm.sharded import Sharding
 from ledgerwash.llm.simhash import group_near_duplicates
 from ledgerwash.scratch import output_folder, shared_folder, staging_scope
+from ledgerwash.settings import SHUFFLE_PARTITIONS
 from ledgerwash.sources.files import TemporaryFolder
 from ledgerwash.sources.tables import read_table, write_table
 
@@ -23,7 +25,8 @@ from ledgerwash.sources.tables import read_table, write_table
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that importance resampling draws, with the good labels as its target.
 
-    Rows without an id go, and of rows that share one, the one with the greatest text is judged.
+    Wordless texts and rows without an id go, and of rows that share one, the one with the greatest
+    text is judged. Of documents that tie in the draw, the smaller id is taken first.
     """
     labels = read_table(spark, sf_dir, jobs.LABELS)
     sampled = jobs.resample_like_labelled(_wrapped(docs), labels)
@@ -33,16 +36,19 @@ def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each SimHash group. All wordless texts are in one group.
 
-    Rows without an id go, and of rows that share one, the one with the greatest text is judged.
+    Rows without an id go, and of rows that share one, the one with the greatest text is judged, so
+    no two members of a group tie.
     """
     grouped = group_near_duplicates(_wrapped(docs))
-    return _unwrapped(grouped.where(F.col(ID) == F.col("component_id")), docs)
+    # No id is below its component's. An equality would become a join key, and move the texts.
+    return _unwrapped(grouped.where(F.col(ID) <= F.col("component_id")), docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each secret by a mark, and count ``n_chars`` anew where the text has changed.
 
-    Every row stays, also repeated ones and those with nulls.
+    Every row stays, also repeated ones and those with nulls. Secrets that overlap or touch, or that
+    two rules find alike, get one mark.
     """
     ledger = SecretLedger(spark, f"{output_folder(spark)}/ledger")
     scanned = ledger.scan(_wrapped(docs)).withColumn("changed", F.array_size("findings") > 0)
@@ -58,13 +64,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put the documents in training order, each as often as the standard curriculum draws it.
 
     The null source counts as a source. Rows without an id or without words are never drawn, and
-    rows that share an id are one document.
+    rows that share an id are one document. Draws at the same position follow in order of id.
     """
     return jobs.standard_curriculum(docs).in_training_order()
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, repeated ones and those with nulls too. Returns the pieces with their ids."""
+    """Pack every row, repeated ones and those with nulls too. Returns the pieces with their ids.
+
+    Pieces of equal length are placed in the order of their rows.
+    """
     return jobs.with_checksums(pack_documents(docs, jobs.packing_vocabulary()))
 
 
@@ -80,13 +89,21 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, through Parquet tables in the shared folder.
 
-    Once a stage is written, its working tables and the stage before it are removed.
+    Once a stage is written, its working tables and the stage before it are removed. The texts are
+    shuffled twice at any size: the first stage leaves them sharded by id, so that the verdicts of
+    the next three come to them, and the mix sorts them.
     """
     docs, previous = read_table(spark, sf_dir, jobs.DOCUMENTS), None
+    by_id = Sharding(docs.schema.toDDL(), SHUFFLE_PARTITIONS.of(spark), shard_by=ID, sort_by=ID)
     for name, apply in STAGES:
         folder = TemporaryFolder(spark, shared_folder(spark))
         with staging_scope():
-            docs = write_table(apply(spark, docs, sf_dir), f"{folder.path}/{name}")
+            result, path = apply(spark, docs, sf_dir), f"{folder.path}/{name}"
+            if apply in (mix_sources, pack_sequences):
+                docs = write_table(result, path)
+            else:
+                by_id.write(result if previous else result.repartition(by_id.shards, ID), path)
+                docs = by_id.read(spark, path)
         if previous:
             previous.remove()
         previous = folder
@@ -100,4 +117,4 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 
 def _unwrapped(rows: DataFrame, like: DataFrame) -> DataFrame:
-    return rows.select(TEXT, "rest.*").select(*map(quoted, like.columns))
+    return rows.select(*(c if c in (ID, TEXT) else f"rest.{quoted(c)}" for c in like.columns))
