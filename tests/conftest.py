@@ -30,8 +30,9 @@ def given_tables(scale):
 
 @pytest.fixture(scope="session")
 def spark():
+    # A task gets a second attempt, as it would on a cluster.
     session = build_session(
-        "local[4]", {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "4g"}
+        "local[4,2]", {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "4g"}
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
