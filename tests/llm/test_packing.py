@@ -37,6 +37,21 @@ def unfilled_sequences(pieces):
     return sum(map(bool, gaps))
 
 
+def plain_packing(lengths, tiers=(256, 512, 1024)):
+    """(context, pieces) for each sequence, found by searching one list of (length, row, start)."""
+    rows = ((row, n, at) for row, n in enumerate(lengths) for at in range(0, n, tiers[-1]))
+    waiting = [(min(tiers[-1], n - at), row, at) for row, n, at in rows]
+    while waiting:
+        context, pieces = min(tier for tier in tiers if tier >= max(waiting)[0]), []
+        while waiting and (gap := context - sum(piece[0] for piece in pieces)):
+            chosen = max((piece for piece in waiting if piece[0] <= gap), default=min(waiting))
+            waiting.remove(chosen)
+            length, row, start = chosen
+            pieces.append((min(length, gap), row, start))
+            waiting += [(length - gap, row, start + gap)] if length > gap else []
+        yield context, tuple(pieces)
+
+
 def test_the_job_places_every_id_once(spark, small_shop, vocabulary):
     pieces = jobs.tiered_packing(spark, small_shop.folder).collect()
     documents = gapless_groups(pieces, "doc_id", "start")
@@ -48,6 +63,14 @@ def test_the_job_places_every_id_once(spark, small_shop, vocabulary):
             assert piece.ids_crc32 == zlib.crc32(ids[piece.start : piece.start + piece.length])
     assert unfilled_sequences(pieces) <= 1
 
+    rows = gapless_groups(pieces, "row_id", "start")
+    place = {row_id: number for number, row_id in enumerate(sorted(rows))}
+    packed = {
+        (group[0].context, tuple((p.length, place[p.row_id], p.start) for p in group))
+        for group in gapless_groups(pieces, "sequence_id", "offset").values()
+    }
+    assert packed == set(plain_packing([rows[row_id][0].doc_tokens for row_id in place]))
+
 
 def test_odd_rows_come_back_from_their_pieces(spark, low_limits, vocabulary):
     rows = odd_documents()

@@ -7,13 +7,16 @@ import pytest
 
 import corpus_pipeline
 from ledgerwash.llm import jobs
+from ledgerwash.llm.sharded import Sharding
 from ledgerwash.scratch import stage
+from ledgerwash.settings import BROADCAST_BYTES
 from ledgerwash.sources.tables import read_table
 from tests.llm.corpus import frame_of, odd_documents
 from tests.llm.test_packing import gapless_groups
 from tests.llm.test_secret_ledger import base_findings
 from tests.llm.test_simhash import brute_force as simhash_groups
 from tests.llm.tokens import plain_ids
+from tests.support import shuffle_sizes
 
 
 def outputs(spark, documents, folder):
@@ -35,7 +38,7 @@ def assert_packed(pieces, rows):
     assert restored == Counter(zip((row.doc_id for row in rows), encoded))
 
 
-def test_each_stage_takes_effect(spark, small_shop):
+def test_each_stage_takes_effect(spark, small_shop, configure, monkeypatch):
     documents = read_table(spark, small_shop.folder, "documents")
     selected, distinct, redacted, mixed, pieces = outputs(spark, documents, small_shop.folder)
 
@@ -55,7 +58,19 @@ def test_each_stage_takes_effect(spark, small_shop):
     assert taken == pytest.approx(1.5 * there, rel=0.03)
 
     assert_packed(pieces, mixed)
+
+    # The whole run gives the same rows without any broadcast, and moves the texts twice.
+    configure({BROADCAST_BYTES.name: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
+    shuffles, write_shards, write_table = [], Sharding.write, corpus_pipeline.write_table
+
+    def noted(rows):
+        shuffles.extend(shuffle_sizes(rows) if "text" in rows.columns else [])
+        return rows
+
+    monkeypatch.setattr(Sharding, "write", lambda own, rows, to: write_shards(own, noted(rows), to))
+    monkeypatch.setattr(corpus_pipeline, "write_table", lambda r, to: write_table(noted(r), to))
     assert_packed(corpus_pipeline.run(spark, small_shop.folder).collect(), mixed)
+    assert sum(size > sum(len(row.text) for row in redacted) / 2 for size in shuffles) == 2
 
 
 @pytest.mark.parametrize("rows", [odd_documents(), []], ids=["odd", "empty"])
