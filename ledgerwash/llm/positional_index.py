@@ -73,16 +73,14 @@ class PositionalIndex:
         if slop < 0 or not 1 <= rarest < 63:
             raise ValueError(f"A slop of {slop} and {rarest} rarest terms describe no search.")
         wanted = store(phrases.select("phrase", "terms"), longest=F.max(F.array_size("terms")))
-        vocabulary = wanted.frame.select(F.explode("terms").alias("term")).distinct()
-        lists = attach(self.postings, vocabulary, ["term"], "left_semi")
+        lists = self._lists_of(wanted.frame.select(F.explode("terms").alias("term")))
         counts = store(lists.groupBy("term").count())
-        candidates = stage(_intersect(lists, _rarest_terms(wanted, counts, rarest), counts, slop))
+        probes = store(_widened(_rarest_terms(wanted, counts, rarest), slop))
+        candidates = stage(_intersect(self._lists_of(probes.frame), probes, counts))
 
-        stretch = F.shiftright("anchor", _STRETCH_BITS)
         nearby = _nearby_postings(lists, candidates, wanted.metrics["longest"] or 0, slop)
-        placed = candidates.withColumn("stretch", stretch).join(
-            nearby.hint("merge"), [ID, "stretch"]
-        )
+        stretches = candidates.withColumn("stretch", F.shiftright("anchor", _STRETCH_BITS))
+        placed = stretches.join(nearby.hint("merge"), [ID, "stretch"])
         return (
             attach(placed, wanted, ["phrase"], "inner")
             .select("phrase", ID, F.inline(_occurrences(slop)))
@@ -90,6 +88,9 @@ class PositionalIndex:
             .distinct()
         )
 
+    def _lists_of(self, terms: DataFrame) -> DataFrame:
+        return attach(self.postings, terms.select("term").distinct(), ["term"], "left_semi")
+
 
 def build_index(
     documents: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES
@@ -167,16 +168,19 @@ def _rarest_terms(phrases: Stored, counts: Stored, rarest: int) -> DataFrame:
     )
 
 
-def _intersect(lists: DataFrame, terms: DataFrame, counts: Stored, slop: int) -> DataFrame:
-    """The (phrase, doc_id, anchor) on which the offset-adjusted lists of all these terms agree.
+def _widened(terms: DataFrame, slop: int) -> DataFrame:
+    """Give each term all the offsets that the slop allows it, as seen from the anchor.
 
-    Words in between only ever push later terms to the right, so each list is widened by the slop
-    towards the anchor alone.
+    Words in between only ever push later terms to the right, and so a term away from the anchor.
     """
-    shift = F.explode(F.sequence(F.lit(0), F.col("side") * slop))
-    shifted = terms.withColumn("shift", shift).withColumn("offset", F.expr("offset - shift"))
+    shifted = terms.withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("side") * slop)))
+    return shifted.withColumn("offset", F.expr("offset - shift")).drop("shift", "side")
+
+
+def _intersect(lists: DataFrame, terms: Stored, counts: Stored) -> DataFrame:
+    """The (phrase, doc_id, anchor) on which the offset-adjusted lists of all these terms agree."""
     return (
-        attach(lists, shifted.drop("shift", "side"), ["term"], "inner", sizes=counts.frame)
+        attach(lists, terms, ["term"], "inner", sizes=counts.frame)
         .groupBy(ID, "phrase", "all_bits", F.expr("position - offset").alias("anchor"))
         .agg(F.bit_or("bit").alias("bits"))
         .where("bits = all_bits AND anchor >= 0")
