@@ -181,7 +181,9 @@ def _grow(nodes: DataFrame, block_height: int) -> list[DataFrame]:
 
 def _numbered(nodes: DataFrame) -> DataFrame:
     """Add each node's index in its tree, and the tree's width, from one sort of all nodes."""
-    in_order = with_rising_id(nodes, ["tree", "member", "digest"], "index")
+    # Equal leaves may stand in any order, and their origin lets a flood of them be cut apart.
+    traced = nodes.withColumn("origin", F.spark_partition_id())
+    in_order = with_rising_id(traced, ["tree", "member", "digest", "origin"], "index")
     sliced = checkpoint(in_order.withColumn("slice", F.spark_partition_id()))
     size, in_tree = F.col("size"), Window.partitionBy("tree")
     shift = F.sum(size).over(in_tree.orderBy("slice")) - size - F.col("first")
