@@ -11,8 +11,8 @@ EXTENSION = ".csv"
 
 
 def is_uncommitted(file_name: Column) -> Column:
-    """Whether a file lies where a Spark job keeps those that it has not committed."""
-    return file_name.rlike(r"(?:\A|/)_temporary/")
+    """Whether a file lies where Spark or ``publishing`` keeps those that aren't in force."""
+    return file_name.rlike(r"(?:\A|/)(?:_temporary|\.[^/]*\.versions)/")
 
 
 def delivered_lines(spark: SparkSession, path: str) -> DataFrame:

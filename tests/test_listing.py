@@ -92,7 +92,9 @@ def test_a_path_that_names_nothing_is_an_error(spark, tmp_path, path):
 @pytest.mark.parametrize("through_hadoop", [False, True])
 def test_every_file_is_read_or_refused(spark, tmp_path, through_hadoop):
     readable = ["x é+%20[1].csv", "_held/.y.csv", "deep/er/z.csv"]
-    texts = dict.fromkeys([*readable, "_temporary/0/part.csv", "notes.txt"], '\ufeff"a",b\n1,2\n')
+    verdicts = dict.fromkeys(["_temporary/0/a.csv", "x/.y.versions/1/a.csv"], "uncommitted")
+    verdicts["notes.txt"] = "bad_name"
+    texts = dict.fromkeys([*readable, *verdicts], '\ufeff"a",b\n1,2\n')
     path = lay_out(tmp_path, texts | {"empty.csv": "", "mark only.csv": "\ufeff\n"})
     if through_hadoop:
         settings = spark._jsc.hadoopConfiguration()
@@ -102,7 +104,6 @@ def test_every_file_is_read_or_refused(spark, tmp_path, through_hadoop):
 
     delivery = read_delivery(spark, path, "ab", "ab")
     assert_rows(delivery.rows(), [(name, 2, "1", "2") for name in readable])
-    verdicts = {"_temporary/0/part.csv": "uncommitted", "notes.txt": "bad_name"}
     verdicts |= dict.fromkeys(["empty.csv", "mark only.csv"], "bad_header")
     assert_rows(delivery.refused_files().drop("missing_columns"), verdicts.items())
 
