@@ -1,6 +1,7 @@
 """The change report: one small table that says how two snapshots differ."""
 
 from collections.abc import Callable, Iterator, Mapping
+from dataclasses import astuple
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -63,7 +64,9 @@ def change_report(
     ``labels`` may give other names to report columns under.
     """
     roles = Roles(key, status, product, brand, order)
-    return compare_summaries(summarize(before, roles), summarize(after, roles), labels)
+    unused = (set(before.columns) ^ set(after.columns)) - set(astuple(roles))
+    summaries = (summarize(rows.drop(*unused), roles) for rows in (before, after))
+    return compare_summaries(*summaries, labels)
 
 
 def compare_summaries(

@@ -16,6 +16,9 @@ from ledgerwash.operators.candidates import INDEX_COLUMNS, Threshold, index_name
 from ledgerwash.operators.lookup import attach
 from ledgerwash.scratch import Stored
 
+# So few names are compared with any number of others sooner than those could be indexed.
+_FEW_NAMES = 16
+
 
 def similar_pairs(
     names: Stored,
@@ -30,8 +33,8 @@ def similar_pairs(
     two structs a and b with each side's other columns, and the score. ``wanted`` is a condition on
     a and b that is applied before any scoring.
     """
-    larger = others if others and others.rows > names.rows else names
-    if not is_worth_indexing(larger, block):
+    smaller, larger = sorted([names, others or names], key=lambda side: side.rows)
+    if smaller.rows <= _FEW_NAMES or not is_worth_indexing(larger, block):
         pairs = candidates.by_length(names, others, threshold, block)
     elif others is None:
         pairs = BallIndex(names, threshold, block).own_pairs()
