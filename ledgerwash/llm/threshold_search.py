@@ -1,24 +1,26 @@
 """Exact top-k inner-product search by the threshold algorithm (Fagin, Lotem and Naor, 2003).
 
-The vectors are cut into shards and the queries into blocks, and each block meets each shard in one
-task. There the shard is sorted once per dimension. The lists are read from their ends inwards, each
-vector met is scored in full, and a query stops as soon as the best score that an unseen vector
-could have is below its kth. The shards' results are then merged.
+The vectors are cut into shards, and each shard is sorted once per dimension and stored. A block of
+queries meets a shard in one task. The lists are read from their ends inwards, each vector met is
+scored in full, and a query stops as soon as the best score that an unseen vector could have is
+below its kth. The first shard gives each query a kth score, with which it enters all the others.
 
 How early a query stops depends on the data: soon if a few dimensions carry most of the weight, and
 late on many dimensions of equal spread. The result is exact either way.
 """
 
+import io
 import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from ledgerwash.scratch import store
+from ledgerwash.scratch import checkpoint, store
 from ledgerwash.settings import SHUFFLE_PARTITIONS
 
 SHARD_VECTORS = 16_384
@@ -26,6 +28,7 @@ BLOCK_QUERIES = 16_384
 
 # Queries that walk the lists together, and so share the sorted accesses.
 _QUERIES_IN_STEP = 128
+_CELL = ("block", "shard")
 _FOUND = pa.schema(dict.fromkeys(["query_id", "vec_id", "score"], pa.int64()))
 _LONG = np.iinfo(np.int64)
 # Inner products whose terms add up to less than this are exact in doubles.
@@ -73,39 +76,69 @@ def top_k_search(
     asked, stored = store(_usable(queries)), store(_usable(vectors))
     blocks = max(1, math.ceil(asked.rows / block_queries))
     shards = max(1, math.ceil(stored.rows / shard_vectors))
-    # Cells are small next to the work they cause, so Spark must not merge their partitions.
-    partitions = min(4 * blocks * shards, SHUFFLE_PARTITIONS.of(vectors.sparkSession))
-
-    def cells(side: DataFrame, own: str, own_count: int, other: str, other_count: int):
-        placed = side.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_count)).cast("int"))
-        copies = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
-        return copies.repartition(partitions, "block", "shard").groupBy("block", "shard")
+    by_shard = _dealt(stored.frame, "shard", shards).groupBy("shard")
+    lists = checkpoint(by_shard.applyInArrow(_sort_shard, "shard int, lists binary"))
+    blocked = _dealt(asked.frame, "block", blocks)
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_search(block, shard, k, skip_own_id), _FOUND)
 
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        cells(asked.frame, "block", blocks, "shard", shards)
-        .cogroup(cells(stored.frame, "shard", shards, "block", blocks))
-        .applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
-        .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-        .withColumn("score", F.coalesce("score", F.raise_error(F.lit(_OVERFLOW))))
-    )
+    def searched(walking: DataFrame, wanted: range) -> DataFrame:
+        # Cells are small next to the work they cause, so Spark must not merge their partitions.
+        partitions = min(4 * blocks * len(wanted), SHUFFLE_PARTITIONS.of(vectors.sparkSession))
+
+        def cells(side: DataFrame, axis: str, numbers: range) -> GroupedData:
+            each = F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1])))
+            return side.withColumn(axis, each).repartition(partitions, *_CELL).groupBy(*_CELL)
+
+        own = lists.where(F.col("shard").between(wanted[0], wanted[-1]))
+        met = cells(walking, "shard", wanted).cogroup(cells(own, "block", range(blocks)))
+        return met.applyInArrow(search, from_arrow_schema(_FOUND))
+
+    def best(found: DataFrame) -> DataFrame:
+        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(best_first).alias("rank")
+        return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+
+    ranked = best(searched(blocked.withColumn("floor", F.lit(-math.inf)), range(1)))
+    if shards > 1:
+        first = checkpoint(ranked)
+        floors = first.where(f"rank = {k}").selectExpr("query_id AS vec_id", "double(score) floor")
+        primed = blocked.join(floors, "vec_id", "left").fillna({"floor": -math.inf})
+        ranked = best(first.drop("rank").union(searched(primed, range(1, shards))))
+    return ranked.withColumn("score", F.coalesce("score", F.raise_error(F.lit(_OVERFLOW))))
 
 
 class SortedLists:
     """A shard's vectors, with one list per dimension that orders them by that component."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, lists: np.ndarray | None = None):
         self._ids, self._vectors = ids, vectors
-        self._lists = np.argsort(vectors, axis=0)
+        self._lists = np.argsort(vectors, axis=0) if lists is None else lists
         self._values = np.take_along_axis(vectors, self._lists, axis=0).astype(np.float64)
-        self.scored = 0
-
-    def top_k(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of each query's best ``k`` vectors, or of all if there are fewer."""
+        self.width, self.scored = vectors.shape[1], 0
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> "SortedLists":
+        """The inverse of ``to_bytes``."""
+        return cls(**np.load(io.BytesIO(data)))
+
+    def to_bytes(self) -> bytes:
+        """The shard with its lists, in the narrowest integers that hold them."""
+        largest = max(int(self._vectors.max()), ~int(self._vectors.min()))
+        vectors = self._vectors.astype(np.min_scalar_type(~largest))
+        lists, file = self._lists.astype(np.min_scalar_type(len(vectors))), io.BytesIO()
+        np.savez(file, ids=self._ids, vectors=vectors, lists=lists)
+        return file.getvalue()
+
+    def top_k(
+        self, queries: np.ndarray, k: int, floors: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and scores of each query's best ``k`` vectors, or of all if there are fewer.
+
+        With ``floors``, a query seeks only scores that reach its own; lower ones mean nothing.
+        """
+        floors = np.full(len(queries), -math.inf) if floors is None else floors
         size = len(self._ids)
         k = min(k, size)
         best_ids = np.zeros((len(queries), k), np.int64)
@@ -125,7 +158,8 @@ class SortedLists:
                     best_ids[active], best_scores[active], self._ids[met], self._score(walking, met)
                 )
             # An unseen vector that only equals the kth score could still win by its id.
-            active = active[self._threshold(walking, depth) >= best_scores[active, -1]]
+            bound = self._threshold(walking, depth)
+            active = active[(bound >= best_scores[active, -1]) & (bound >= floors[active])]
         return best_ids, best_scores
 
     def _sorted_access(self, queries: np.ndarray, first: int, end: int) -> np.ndarray:
@@ -179,28 +213,41 @@ def _usable(rows: DataFrame) -> DataFrame:
     )
 
 
+def _dealt(rows: DataFrame, name: str, count: int) -> DataFrame:
+    return rows.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int"))
+
+
+def _sort_shard(rows: pa.Table) -> pa.Table:
+    width = max(1, pc.max(pc.list_value_length(rows["vector"])).as_py())
+    lists = SortedLists(rows["vec_id"].to_numpy(), _matrix(rows["vector"], width))
+    return pa.table({"shard": rows["shard"][:1], "lists": [lists.to_bytes()]})
+
+
 def _search(
     block: pa.Table, shard: pa.Table, k: int, skip_own_id: bool
 ) -> Iterator[pa.RecordBatch]:
     """A shard's best matches. A score below 64 bits is null, since other shards may displace it."""
     if not len(block) or not len(shard):
         return
-    longest = (pc.max(pc.list_value_length(side["vector"])).as_py() for side in (block, shard))
-    width = max(1, *longest)
-    lists = SortedLists(shard["vec_id"].to_numpy(), _matrix(shard["vector"], width))
+    lists = SortedLists.from_bytes(shard["lists"][0].as_py())
     for first in range(0, len(block), _QUERIES_IN_STEP):
         queries = block.slice(first, _QUERIES_IN_STEP)
-        ids, scores = lists.top_k(_matrix(queries["vector"], width), k + skip_own_id)
-        query_ids = np.repeat(queries["vec_id"].to_numpy(), ids.shape[1])
-        wanted = (query_ids != ids.ravel()) | (not skip_own_id)
-        scores = scores.ravel()[wanted]
+        floors = queries["floor"].to_numpy()
+        ids, scores = lists.top_k(_matrix(queries["vector"], lists.width), k + skip_own_id, floors)
+        query_ids = np.broadcast_to(queries["vec_id"].to_numpy()[:, None], ids.shape)
+        # Rounding to doubles never takes a score below a floor that it reaches.
+        wanted = scores.astype(np.float64) >= floors[:, None]
+        wanted &= (query_ids != ids) | (not skip_own_id)
+        scores = scores[wanted]
         if (scores > _LONG.max).any():
             raise OverflowError(_OVERFLOW)
         fitted = pa.array(np.maximum(scores, _LONG.min).astype(np.int64), mask=scores < _LONG.min)
-        yield pa.record_batch([query_ids[wanted], ids.ravel()[wanted], fitted], schema=_FOUND)
+        yield pa.record_batch([query_ids[wanted], ids[wanted], fitted], schema=_FOUND)
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
+    """Vectors padded with zeros, or cut where the other side has nothing but zeros."""
+    vectors = pc.list_slice(vectors, 0, width)
     lengths = pc.list_value_length(vectors).to_numpy()
     matrix = np.zeros((len(vectors), width), np.int64)
     matrix[np.arange(width) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()

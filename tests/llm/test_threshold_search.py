@@ -54,6 +54,10 @@ def test_few_vectors_are_scored_when_the_bound_falls_fast():
     lists.top_k(vectors[:10], 5)
     assert lists.scored < 0.2 * 10 * len(vectors)
 
+    primed = SortedLists.from_bytes(lists.to_bytes())
+    primed.top_k(vectors[:10], 5, floors=2.0 * (vectors[:10] @ vectors.T).max(axis=1))
+    assert primed.scored < lists.scored / 50
+
 
 @pytest.mark.parametrize("k", [3, 100])
 def test_ties_copies_and_odd_rows_across_shards_and_blocks(spark, k):
