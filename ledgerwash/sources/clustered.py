@@ -27,7 +27,7 @@ from ledgerwash.sources.publishing import marked
 _FILTERS = "_index/filters"
 _SMALL_PAGES = {"parquet.page.row.count.limit": 128}
 
-# The most keys, and pairs of a file and a key, that the driver takes to plan a lookup. More would
+# The most keys, and pairs of a file and a key, that are collected to plan a lookup. More would
 # leave little to skip, so they are joined to the whole table.
 _MOST_KEYS = 2**16
 # Ranges of keys per batch, and per scan: Spark compiles a longer condition poorly.

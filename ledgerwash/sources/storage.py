@@ -1,18 +1,20 @@
 """Two ways to reach the files below a folder: from the executors, or else through Hadoop.
 
-PyArrow's file systems work inside tasks, so any number of files can be listed and read without the
-driver learning of one of them. They cover local and mounted paths, hdfs, s3, gs and abfs. A path
-that only Hadoop can open, such as s3a or viewfs, is listed by the driver and read by Spark.
+PyArrow's file systems work inside tasks, so any number of files can be listed and read without one
+name being collected. They cover local and mounted paths, hdfs, s3, gs and abfs. A path that only
+Hadoop can open, such as s3a or viewfs, is listed by the application itself and read by Spark.
 
 Folders are named relative to the top one, with a closing slash; the top one's name is empty.
 """
 
 import io
 import math
+import os
 import re
 import time
 from codecs import BOM_UTF8
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from itertools import batched
 from urllib.parse import quote
@@ -116,16 +118,23 @@ class ArrowStorage:
                 tick = _FINE_TICK_SECONDS if stamp % 10**9 else _COARSE_TICK_SECONDS
                 time.sleep(max(0.0, read_at + tick - time.monotonic()))
             yield own["name"], LISTED, None, stamp
-            yield from self._list(own["name"])
-
-    def _list(self, folder: str) -> Iterator[tuple]:
-        is_local = self.file_system.type_name == "local"
-        inside = fs.FileSelector(f"{self.top}/{folder}", allow_not_found=True)
-        for entry in self.file_system.get_file_info(inside):
-            if entry.type == fs.FileType.Directory:
-                yield f"{folder}{entry.base_name}/", SUBFOLDER, None, None
-            elif entry.is_file and not (is_local and _CHECKSUM_FILE.fullmatch(entry.base_name)):
-                yield folder + entry.base_name, FILE, entry.size, None
+            for name, size in self._contents(folder.path):
+                yield _entry(own["name"] + name, size)
+
+    def _contents(self, path: str) -> Iterator[tuple[str, int | None]]:
+        """The name and size of each entry of a folder; a subfolder has no size."""
+        if self.file_system.type_name != "local":
+            inside = self.file_system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+            yield from ((own.base_name, own.size if own.is_file else None) for own in inside)
+            return
+        # Unlike PyArrow, this never holds a whole folder. An entry may go while it is looked at.
+        with os.scandir(path) as inside:
+            for entry in inside:
+                with suppress(FileNotFoundError):
+                    if entry.is_dir():
+                        yield entry.name, None
+                    elif entry.is_file() and not _CHECKSUM_FILE.fullmatch(entry.name):
+                        yield entry.name, entry.stat().st_size
 
     def _blocks(self, name: str, start: int, span: int) -> Iterator[bytes]:
         """The lines that begin in a split, a few megabytes at a time and joined by line feeds."""
@@ -154,7 +163,7 @@ class HadoopStorage:
         return bool(status), status.getLen() if status and status.isFile() else None
 
     def entries(self, folders: DataFrame) -> DataFrame:
-        """List all the folders, on the driver."""
+        """List all the folders, outside any task."""
         found = [entry for folder in folders.toLocalIterator() for entry in self._list(folder.name)]
         return self.spark.createDataFrame(found, from_arrow_schema(_ENTRY))
 
@@ -181,11 +190,8 @@ class HadoopStorage:
         if file_system.isDirectory(location):
             yield folder, LISTED, None, None
             for status in file_system.listStatus(location):
-                name = folder + status.getPath().getName()
-                if status.isDirectory():
-                    yield f"{name}/", SUBFOLDER, None, None
-                else:
-                    yield name, FILE, status.getLen(), None
+                size = None if status.isDirectory() else status.getLen()
+                yield _entry(folder + status.getPath().getName(), size)
 
     def _by_number(self, hidden: list[str]) -> DataFrame:
         """Read hidden files under ordinary names, which a Hadoop mount table gives them."""
@@ -208,3 +214,7 @@ def open_storage(
     except (OSError, pa.ArrowException):
         return HadoopStorage(spark, f"{scheme}://{host}{path or '/'}")
     return storage
+
+
+def _entry(name: str, size: int | None) -> tuple:
+    return (f"{name}/", SUBFOLDER, None, None) if size is None else (name, FILE, size, None)

@@ -1,6 +1,5 @@
 """Finding delivered files on the executors, and the stored manifest of a drop folder."""
 
-import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -41,7 +40,7 @@ def walks(monkeypatch):
     return seen
 
 
-def test_a_hundred_thousand_files_cost_the_driver_no_call_each(spark, tmp_path, monkeypatch, walks):
+def test_a_hundred_thousand_files_are_handled_by_tasks_alone(spark, tmp_path, monkeypatch, walks):
     for day in range(20):
         folder = tmp_path / "drop" / str(day % 4) / str(day)
         folder.mkdir(parents=True)
@@ -51,13 +50,13 @@ def test_a_hundred_thousand_files_cost_the_driver_no_call_each(spark, tmp_path,
     calls, send = [], JavaClient.send_command
 
     def count_and_send(client, command, *options, **named):
-        calls.append(threading.current_thread() is threading.main_thread())
+        calls.append(command)
         return send(client, command, *options, **named)
 
     monkeypatch.setattr(JavaClient, "send_command", count_and_send)
     lines = delivered_lines(spark, f"{tmp_path}/drop")
     assert_rows(lines.groupBy("text").count(), [("a,b", 10_000), ("1,2", 10_000), ("", 90_000)])
-    assert 0 < sum(calls) < 5000 and lines.inputFiles() == []
+    assert 0 < len(calls) < 5000 and lines.inputFiles() == []
 
     manifest = FileManifest(FileTree(spark, f"{tmp_path}/drop"), f"{tmp_path}/manifest")
     assert [manifest.refresh(2**30) for _ in range(2)] == [100_000, 0]
