@@ -75,12 +75,13 @@ def by_cheapest(
 
     Without ``right``, the left balls are paired with each other, each pair once.
     """
-    other = right or left
-    is_large = left.rows * other.rows > CELL_NAMES.of(left.frame.sparkSession) ** 2
-    if is_large and isinstance(threshold, int) and segment_length(threshold):
+    other, limit = right or left, CELL_NAMES.of(left.frame.sparkSession)
+    has_segments = isinstance(threshold, int) and segment_length(threshold) > 0
+    may_pay = has_segments and left.rows * other.rows > limit**2
+    all_pairs = count_meetings(left.frame, other.frame, block) if may_pay else 0
+    if all_pairs > limit * min(left.rows, other.rows):
         a, b = _segment_postings(left, right, threshold, block, left_spellings, right_spellings)
         keys = [*block, "_key"]
-        all_pairs = count_meetings(left.frame, other.frame, block)
         if count_meetings(a, b, keys) < _SELECTIVE_SHARE * all_pairs:
             joined = join_buckets(a, b, keys, "_id", max(left.rows, other.rows))
             return _distinct_pairs(joined.where(shares_enough(threshold)), left, right, block)
