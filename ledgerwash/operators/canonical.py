@@ -69,14 +69,18 @@ def canonical_names(names: DataFrame, threshold: Threshold, block: Sequence[str]
 
 
 def replace_names(
-    rows: DataFrame, column: str, mapping: DataFrame | Stored, block: Sequence[str] = ()
+    rows: DataFrame,
+    column: str,
+    mapping: DataFrame | Stored,
+    block: Sequence[str] = (),
+    row_id: str | None = None,
 ) -> DataFrame:
     """Replace ``column`` through a (``block``, name, canonical) table. Unlisted names stay."""
     changes = mapping.where("name != canonical").select(
         *block, F.col("name").alias(column), F.col("canonical").alias("_canonical")
     )
     return (
-        attach(rows, changes, [*block, column])
+        attach(rows, changes, [*block, column], row_id=row_id)
         .withColumn(column, F.coalesce("_canonical", named(column)))
         .drop("_canonical")
     )

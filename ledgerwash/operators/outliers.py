@@ -57,7 +57,12 @@ def price_statistics(rows: DataFrame, keys: Sequence[str], column: str) -> Store
 
 
 def screen_prices(
-    rows: DataFrame, keys: Sequence[str], column: str, fault: str, statistics: Stored | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    fault: str,
+    statistics: Stored | None = None,
+    row_id: str | None = None,
 ) -> DataFrame:
     """Fill missing prices with their group's median, judge them all, and round them to cents.
 
@@ -74,8 +79,8 @@ def screen_prices(
         (OUTLIER, outside_fences(named(column), "_q1", "_q3")),
     ]
     price = round_money(F.coalesce(named(column), "_median"))
-    judged = attach(rows, lookup, keys).withColumns({column: price, fault: first_label(faults)})
-    return judged.drop(*helpers)
+    joined = attach(rows, lookup, keys, row_id=row_id)
+    return joined.withColumns({column: price, fault: first_label(faults)}).drop(*helpers)
 
 
 def clean_prices(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:

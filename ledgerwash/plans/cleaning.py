@@ -157,7 +157,7 @@ def _classic(
     lines = standardize(raw, date_layouts=date_layouts, produto=product_name)
     lines, names, sellers = _learn_names(lines, order, threshold, Profile.CLASSIC)
     prices = outliers.price_statistics(lines, PRICE_GROUP, "valor")
-    lines, badly_priced = _screen_prices(lines, keep_ungrouped=False, statistics=prices)
+    lines, badly_priced = _screen_prices(lines, order, keep_ungrouped=False, statistics=prices)
     fills = mean_median_fills(lines, ["frete"])
     lines = _classic_amounts(lines, fills)
     complete, incomplete = _require_seller_and_amounts(sellers.apply(lines, order))
@@ -183,8 +183,9 @@ def _corrected(
     lines = standardize(raw, parse_money_signed, date_layouts)
     lines, _, sellers = _learn_names(lines, order, threshold, Profile.CORRECTED)
     lines = repair_dependency(lines, "produto", "marca")
-    lines, badly_priced = _screen_prices(lines, keep_ungrouped=True)
-    lines = impute_mean_median(fill_with_mode(lines, ["cidade"], "frete"), ["valor", "frete"])
+    lines, badly_priced = _screen_prices(lines, order, keep_ungrouped=True)
+    lines = fill_with_mode(lines, ["cidade"], "frete", order)
+    lines = impute_mean_median(lines, ["valor", "frete"])
     lines = apply_to(lines, round_money, ["valor", "frete"])
     lines = with_total(apply_to(lines, clamp_min, ["valor", "quantidade", "frete"]))
     _, incomplete = _require_seller_and_amounts(sellers.apply(lines, order))
@@ -215,18 +216,18 @@ def _learn_names(
         return staged, hold_vote(staged, [PURCHASE_ID], "vendedor", overwrite=is_classic)
 
     products, (staged, sellers) = concurrently(lines.sparkSession, merge_products, stage_and_vote)
-    return replace_names(staged, "produto", products), products, sellers
+    return replace_names(staged, "produto", products, row_id=order), products, sellers
 
 
 def _screen_prices(
-    lines: DataFrame, keep_ungrouped: bool, statistics: Stored | None = None
+    lines: DataFrame, order: str, keep_ungrouped: bool, statistics: Stored | None = None
 ) -> tuple[DataFrame, DataFrame]:
     faults = [
         (reason, F.col("_fault") == fault)
         for reason, fault in _PRICE_REASONS.items()
         if not (keep_ungrouped and fault == outliers.NO_GROUP)
     ]
-    screened = outliers.screen_prices(lines, PRICE_GROUP, "valor", "_fault", statistics)
+    screened = outliers.screen_prices(lines, PRICE_GROUP, "valor", "_fault", statistics, order)
     kept, rejected = _split(screened, faults)
     return kept.drop("_fault"), rejected
 
