@@ -16,7 +16,7 @@ from ledgerwash.llm.packing import pack_documents
 from ledgerwash.llm.secret_ledger import SecretLedger, redact
 from ledgerwash.llm.sharded import Sharding
 from ledgerwash.llm.simhash import group_near_duplicates
-from ledgerwash.scratch import output_folder, shared_folder, staging_scope
+from ledgerwash.scratch import output_folder, shared_folder, workspace
 from ledgerwash.settings import SHUFFLE_PARTITIONS
 from ledgerwash.sources.files import TemporaryFolder
 from ledgerwash.sources.tables import read_table, write_table
@@ -89,7 +89,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, through Parquet tables in the shared folder.
 
-    Once a stage is written, its working tables and the stage before it are removed. The texts are
+    Once a stage is written, its working files and the stage before it are removed. The texts are
     shuffled twice at any size: the first stage leaves them sharded by id, so that the verdicts of
     the next three come to them, and the mix sorts them.
     """
@@ -97,7 +97,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     by_id = Sharding(docs.schema.toDDL(), SHUFFLE_PARTITIONS.of(spark), shard_by=ID, sort_by=ID)
     for name, apply in STAGES:
         folder = TemporaryFolder(spark, shared_folder(spark))
-        with staging_scope():
+        with workspace(spark):
             result, path = apply(spark, docs, sf_dir), f"{folder.path}/{name}"
             if apply in (mix_sources, pack_sequences):
                 docs = write_table(result, path)
