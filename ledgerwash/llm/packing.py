@@ -11,7 +11,7 @@ from bisect import bisect_left, insort
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, pairwise
+from itertools import batched, chain, count, groupby, pairwise
 from random import Random
 from typing import NamedTuple
 
@@ -40,7 +40,7 @@ _PIECES = pa.schema(
         ("ids", pa.binary()),
         ("file", pa.string()),
         ("split", pa.int64()),
-        ("pool", pa.int64()),
+        ("run", pa.int64()),
     ]
 )
 
@@ -101,13 +101,14 @@ def pack_documents(
     pack = partial(_pack_pools, encoder=encoder, shape=shape)
     pieces = stage(located.mapInArrow(pack, from_arrow_schema(_PIECES)))
 
+    # Tasks count through each run of rows from one split, so there is only one offset per split.
     counters = ("sequence_id", "step")
-    pool_order = ["file", "split", "pool"]
-    pools = pieces.groupBy(*pool_order).agg(*((F.max(name) + 1).alias(name) for name in counters))
+    run_order = ["file", "split", "run"]
+    runs = pieces.groupBy(*run_order).agg(*((F.max(name) + 1).alias(name) for name in counters))
     for name in counters:
-        counted = running_total(pools, [], pool_order, F.col(name))
-        pools = counted.withColumnRenamed("before", f"first_{name}")
-    numbered = attach(pieces, pools.drop("file", "split", *counters), ["pool"], row_id="row_id")
+        counted = running_total(runs, [], run_order, F.col(name))
+        runs = counted.withColumnRenamed("before", f"first_{name}")
+    numbered = attach(pieces, runs.drop("file", "split", *counters), ["run"], row_id="row_id")
     shifted = {name: F.col(name) + F.col(f"first_{name}") for name in counters}
     return numbered.withColumns(shifted).select(*_NUMBERS, "ids")
 
@@ -125,13 +126,16 @@ def _with_origin(rows: DataFrame) -> DataFrame:
 def _pack_pools(
     batches: Iterable[pa.RecordBatch], encoder: Callable[[], Encoder], shape: PackingShape
 ) -> Iterator[pa.RecordBatch]:
-    for pool in _pools(_encoded(batches, encoder), shape.pool_tokens):
-        sequences = _pack_tiers(_route([len(document.ids) for document in pool], shape.tiers))
-        steps = [step for tier in shape.tiers for step in _steps(sequences[tier], tier, shape)]
-        # Training should meet all sizes and costs throughout, not one after the other.
-        Random(len(steps)).shuffle(steps)
-        for rows in batched(_piece_rows(pool, steps), _PIECES_PER_BATCH):
-            yield pa.record_batch(list(zip(*rows)), schema=_PIECES)
+    for _, run in groupby(_encoded(batches, encoder), key=lambda row: (row.file, row.split)):
+        first, counters = next(run), (count(), count())
+        for pool in _pools(chain([first], run), shape.pool_tokens):
+            sequences = _pack_tiers(_route([len(document.ids) for document in pool], shape.tiers))
+            steps = [step for tier in shape.tiers for step in _steps(sequences[tier], tier, shape)]
+            # Training should meet all sizes and costs throughout, not one after the other.
+            Random(len(steps)).shuffle(steps)
+            pieces = _piece_rows(pool, steps, first.row_id, *counters)
+            for rows in batched(pieces, _PIECES_PER_BATCH):
+                yield pa.record_batch(list(zip(*rows)), schema=_PIECES)
 
 
 def _encoded(
@@ -144,10 +148,9 @@ def _encoded(
 
 
 def _pools(documents: Iterable[_Document], pool_tokens: int) -> Iterator[list[_Document]]:
-    """Runs of documents that were neighbours in one split of a file."""
     pool, tokens = [], 0
     for document in documents:
-        if pool and (tokens >= pool_tokens or document[:2] != pool[0][:2]):
+        if pool and tokens >= pool_tokens:
             yield pool
             pool, tokens = [], 0
         pool.append(document)
@@ -206,10 +209,16 @@ def _steps(
         yield [(tier, turns[turn % len(turns)], pieces) for turn, pieces in enumerate(step)]
 
 
-def _piece_rows(pool: list[_Document], steps: list[list[tuple]]) -> Iterator[tuple]:
-    """The rows of ``_PIECES``, with sequences and steps numbered within the pool."""
-    sequences = ((number, *member) for number, step in enumerate(steps) for member in step)
-    for sequence_id, (step, tier, worker, pieces) in enumerate(sequences):
+def _piece_rows(
+    pool: list[_Document],
+    steps: list[list[tuple]],
+    run: int,
+    step_ids: Iterator[int],
+    sequence_ids: Iterator[int],
+) -> Iterator[tuple]:
+    """The rows of ``_PIECES``, with sequences and steps numbered within the run."""
+    sequences = ((number, *member) for step, number in zip(steps, step_ids) for member in step)
+    for (step, tier, worker, pieces), sequence_id in zip(sequences, sequence_ids):
         offset = 0
         for length, index, start in pieces:
             document = pool[index]
@@ -217,6 +226,6 @@ def _piece_rows(pool: list[_Document], steps: list[list[tuple]]) -> Iterator[tup
                 *(document.doc_id, document.row_id, start, length, len(document.ids)),
                 *(sequence_id, offset, tier, step, worker),
                 document.ids[start : start + length].tobytes(),
-                *(document.file, document.split, pool[0].row_id),
+                *(document.file, document.split, run),
             )
             offset += length
