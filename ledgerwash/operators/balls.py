@@ -73,12 +73,15 @@ class BallIndex:
         inside = self._balls.frame.where("members > 1").selectExpr(
             "ball", "ball", "400L * length(name)", "need"
         )
-        is_first = F.expr("a._home != _ball OR a._id < b._id")
-        return self.meet(self._visits(near.union(inside)), self.names, self.names.rows, is_first)
+        both, is_first = near.union(inside), F.expr("a._home != _ball OR a._id < b._id")
+        # A large join first samples its sides for hot buckets, and so reads them twice.
+        is_large = self.names.rows > CELL_NAMES.of(both.sparkSession)
+        visits = self._visits(checkpoint(both) if is_large else both)
+        return self.meet(visits, self.names, self.names.rows, is_first)
 
     def visits_to(self, other: "BallIndex") -> DataFrame:
         """One row for each name and each of the other's balls that may hold a name like it."""
-        return self._visits(self._near_balls(other))
+        return self._visits(checkpoint(self._near_balls(other)))
 
     def meet(
         self, visits: DataFrame, hosts: Stored, visitors: int, wanted: Column | bool = True
@@ -108,7 +111,7 @@ class BallIndex:
         own = (_ball().alias("_home"), self._need().alias("_need"))
         visitors = self.names.select(*self._summary(self.names), *own)
         return (
-            attach(checkpoint(near), visitors, ["_home"], "inner")
+            attach(near, visitors, ["_home"], "inner")
             .withColumn("_slack", F.col("_shared") - F.col("_need"))
             .where("_slack >= _least")
             .drop("_shared", "_least", "_need")
