@@ -63,16 +63,18 @@ def screen_prices(
     fault: str,
     statistics: Stored | None = None,
     row_id: str | None = None,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Fill missing prices with their group's median, judge them all, and round them to cents.
 
     No row is dropped. The added column ``fault`` is null for a sound row, else ``NO_GROUP`` (a
     null key), ``NO_PRICE`` (the group has no price) or ``OUTLIER``. Filled prices count towards
-    the quartiles, unless ``price_statistics`` from other data are given.
+    the quartiles, unless ``price_statistics`` from other data are given. Further columns of those
+    may be ``carried`` onto the rows by the same join.
     """
     statistics = statistics or price_statistics(rows, keys, column)
     helpers = ("_median", "_q1", "_q3")
-    lookup = statistics.select(*keys, *(F.col(name[1:]).alias(name) for name in helpers))
+    lookup = statistics.select(*keys, *carried, *(F.col(name[1:]).alias(name) for name in helpers))
     faults = [
         (NO_GROUP, ~all_present(keys)),
         (NO_PRICE, F.isnull("_median")),

@@ -35,12 +35,14 @@ from ledgerwash.operators.canonical import canonical_names, replace_names, vocab
 from ledgerwash.operators.columns import apply_to, require_columns, union_all
 from ledgerwash.operators.dependencies import repair_dependency
 from ledgerwash.operators.duplicates import drop_duplicates, later_copies
+from ledgerwash.operators.lookup import attach
 from ledgerwash.operators.missing import fill_defaults, impute_mean_median, mean_median_fills
 from ledgerwash.operators.modes import Vote, fill_with_mode, group_mode, hold_vote, with_mode
 from ledgerwash.overlap import concurrently
 from ledgerwash.plans.standardize import product_name, standardize
 from ledgerwash.purchases import PRICE_GROUP, PRODUCT_SIMILARITY, PURCHASE_ID
-from ledgerwash.scratch import Stored, stage, store
+from ledgerwash.scratch import Stored, checkpoint, stage, store
+from ledgerwash.settings import BROADCAST_BYTES
 
 _PRICE_REASONS = {
     "no_product_or_brand": outliers.NO_GROUP,
@@ -142,7 +144,8 @@ def apply_lessons(lines: DataFrame, lessons: Lessons) -> DataFrame:
     lines = _classic_amounts(screened, lessons.fills)
     is_plausible = F.isnull("_fault") | (F.col("_fault") == outliers.NO_PRICE)
     is_usable = is_plausible & all_present(purchases.REQUIRED_AMOUNTS)
-    return _classic_finish(lines.withColumn("is_usable", is_usable).drop("_fault"), lessons.brands)
+    judged = lines.withColumn("is_usable", is_usable).drop("_fault")
+    return _classic_finish(with_mode(judged, lessons.brands, ["produto"]))
 
 
 def with_total(lines: DataFrame) -> DataFrame:
@@ -155,33 +158,54 @@ def _classic(
 ) -> tuple[Cleaning, Lessons]:
     # Product names are merged in their original case, and only the winners are title-cased.
     lines = standardize(raw, date_layouts=date_layouts, produto=product_name)
-    lines, names, sellers = _learn_names(lines, order, threshold, Profile.CLASSIC)
+    staged, names, sellers = _learn_names(lines, order, threshold, Profile.CLASSIC)
+    lines = replace_names(staged, "produto", names, row_id=order)
     prices = outliers.price_statistics(lines, PRICE_GROUP, "valor")
     lines, badly_priced = _screen_prices(lines, order, keep_ungrouped=False, statistics=prices)
     fills = mean_median_fills(lines, ["frete"])
     lines = _classic_amounts(lines, fills)
     complete, incomplete = _require_seller_and_amounts(sellers.apply(lines, order))
     brands = store(group_mode(complete, ["produto"], "marca").select("produto", "mode"))
-    cleaning = _outcome(_classic_finish(lines, brands), sellers, [badly_priced, incomplete], order)
-    return cleaning, Lessons(names, prices, fills, brands)
+    lessons = Lessons(names, prices, fills, brands)
+    if sum(own.size > BROADCAST_BYTES.of(raw.sparkSession) for own in (names, prices, brands)) > 1:
+        branded = _by_one_lookup(staged, lessons, order)
+    else:
+        branded = with_mode(lines, brands, ["produto"])
+    return _outcome(_classic_finish(branded), sellers, [badly_priced, incomplete], order), lessons
+
+
+def _by_one_lookup(staged: DataFrame, lessons: Lessons, order: str) -> DataFrame:
+    """The soundly priced lines with amounts and _mode, for a catalogue too large to broadcast.
+
+    Names, prices and brands are joined to each other first, so that the lines meet them only once.
+    """
+    spelt = staged.select(*PRICE_GROUP).distinct().withColumn("_spelling", F.col("produto"))
+    named = replace_names(checkpoint(spelt), "produto", lessons.names)
+    priced = attach(named, lessons.prices, PRICE_GROUP, "inner")
+    known = with_mode(priced, lessons.brands, ["produto"]).withColumnRenamed("produto", "_product")
+    lookup, carried = store(known.withColumnRenamed("_spelling", "produto")), ["_product", "_mode"]
+    lines = outliers.screen_prices(staged, PRICE_GROUP, "valor", "_fault", lookup, order, carried)
+    sound = lines.where(F.isnull("_fault")).withColumn("produto", F.col("_product"))
+    return _classic_amounts(sound.drop("_fault", "_product"), lessons.fills)
 
 
 def _classic_amounts(lines: DataFrame, fills: Mapping[str, float]) -> DataFrame:
     return apply_to(with_total(fill_defaults(lines, fills)), round_money, ["frete"])
 
 
-def _classic_finish(lines: DataFrame, brands: Stored) -> DataFrame:
-    lines = fill_defaults(lines, dict.fromkeys(purchases.NEVER_NULL_TEXT, purchases.NULL_TEXT))
+def _classic_finish(branded: DataFrame) -> DataFrame:
+    """The last steps, for lines that have their product's most frequent brand as _mode."""
+    lines = fill_defaults(branded, dict.fromkeys(purchases.NEVER_NULL_TEXT, purchases.NULL_TEXT))
     lines = apply_to(lines, clamp_min, ["valor", "quantidade", "frete"])
-    branded = with_mode(lines, brands, ["produto"])
-    return branded.withColumn("marca", F.coalesce("_mode", "marca")).drop("_mode")
+    return lines.withColumn("marca", F.coalesce("_mode", "marca")).drop("_mode")
 
 
 def _corrected(
     raw: DataFrame, order: str, threshold: int, date_layouts: Sequence[str]
 ) -> Cleaning:
     lines = standardize(raw, parse_money_signed, date_layouts)
-    lines, _, sellers = _learn_names(lines, order, threshold, Profile.CORRECTED)
+    staged, names, sellers = _learn_names(lines, order, threshold, Profile.CORRECTED)
+    lines = replace_names(staged, "produto", names, row_id=order)
     lines = repair_dependency(lines, "produto", "marca")
     lines, badly_priced = _screen_prices(lines, order, keep_ungrouped=True)
     lines = fill_with_mode(lines, ["cidade"], "frete", order)
@@ -201,7 +225,7 @@ def _outcome(lines: DataFrame, sellers: Vote, rejected: list[DataFrame], order:
 def _learn_names(
     lines: DataFrame, order: str, threshold: int, profile: Profile
 ) -> tuple[DataFrame, Stored, Vote]:
-    """The lines with merged product names, the mapping of those names, and the vote on sellers.
+    """The staged lines, the mapping that merges their product names, and the vote on sellers.
 
     The text work ends here in a staged table, of which each later statistic reads a few columns.
     """
@@ -216,7 +240,7 @@ def _learn_names(
         return staged, hold_vote(staged, [PURCHASE_ID], "vendedor", overwrite=is_classic)
 
     products, (staged, sellers) = concurrently(lines.sparkSession, merge_products, stage_and_vote)
-    return replace_names(staged, "produto", products, row_id=order), products, sellers
+    return staged, products, sellers
 
 
 def _screen_prices(

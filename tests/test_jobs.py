@@ -94,6 +94,7 @@ def test_on_empty_tables(spark, empty_shop, name):
 @pytest.mark.parametrize(
     "name",
     [
+        "clean_sales",
         "clean_sales_corrected",
         "clean_sales_quarantine",
         "discover_synonyms",

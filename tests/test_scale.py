@@ -182,10 +182,14 @@ def test_a_vote_and_the_removal_of_repeats_share_one_shuffle(skewed, configure,
     assert moved < 9000 * 960 and largest_share(shared) < 1 / 7
 
 
-@pytest.mark.parametrize("profile", ["classic", "corrected"])
-def test_the_cleaning_moves_wide_lines_once_when_the_votes_are_too_many(spark, configure, profile):
+@pytest.mark.parametrize(
+    ("profile", "limit", "moves"), [("classic", 2000, 1), ("corrected", 2000, 1), ("classic", 0, 2)]
+)
+def test_the_cleaning_moves_wide_lines_once_for_large_votes_and_once_for_a_large_catalogue(
+    spark, configure, profile, limit, moves
+):
     configure(NO_BROADCASTS)
-    configure({settings.BROADCAST_BYTES.name: 2000, "spark.sql.shuffle.partitions": 4})
+    configure({settings.BROADCAST_BYTES.name: limit, "spark.sql.shuffle.partitions": 4})
     varied = {
         "id_da_compra": F.expr("IF(line_id < 1000, 0, line_id DIV 4)"),
         "vendedor": F.expr("IF(line_id % 4 = 0, NULL, 'Ana')"),
@@ -193,7 +197,7 @@ def test_the_cleaning_moves_wide_lines_once_when_the_votes_are_too_many(spark, c
     }
     raw = spark.range(3000).toDF("line_id").withColumns(dict.fromkeys(COLUMNS, F.lit("1")) | varied)
     cleaned = clean(raw, profile).clean_rows()
-    assert sum(size > 10**6 for size in shuffle_sizes(cleaned)) == 1
+    assert sum(size > 10**6 for size in shuffle_sizes(cleaned)) == moves
     assert_rows(cleaned.groupBy("vendedor").count(), [("Ana", 1500)])
 
 
