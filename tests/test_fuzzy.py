@@ -207,9 +207,14 @@ def test_the_index_spares_most_pairs_of_the_shops_names(
     assert len(indexed) < with_index < enumerated_pairs[-1] / 6
 
 
-@pytest.mark.parametrize("threshold", [20, 60, 75])
-def test_balls_of_any_width_lose_no_pair(spark, configure, monkeypatch, threshold):
-    configure({UNINDEXED_NAMES.name: 1})
+@pytest.mark.parametrize(
+    ("threshold", "by_segments"), [(20, False), (60, False), (75, False), (55, True), (78, True)]
+)
+def test_wide_balls_and_short_segments_lose_no_pair(
+    spark, configure, monkeypatch, threshold, by_segments
+):
+    configure({UNINDEXED_NAMES.name: 1, CELL_NAMES.name: 40 if by_segments else 4096})
+    monkeypatch.setattr(candidates, "_SELECTIVE_SHARE", float("inf"))
     monkeypatch.setattr(balls, "_LEAST_CLOSENESS", 0)
     names = [*misspellings(9, 20, 14, letters="abcdé", lengths=(2, 6, 13, 40, 90)), ""]
     found = similarity_join(names_table(spark, names), threshold)
