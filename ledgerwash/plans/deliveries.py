@@ -40,9 +40,10 @@ def receive_table(spark: SparkSession, input_path: str, output_dir: str) -> Data
 
 
 def set_aside(delivery: Delivery, output_dir: str) -> None:
-    """List a delivery's refused files and malformed records under ``output_dir``."""
+    """List a delivery's files, the refused ones and its malformed records under ``output_dir``."""
     concurrently(
         delivery.files.sparkSession,
+        lambda: write_csv(delivery.manifest, f"{output_dir}/delivered_files"),
         lambda: write_csv(delivery.refused_files(), f"{output_dir}/refused_files"),
         lambda: write_csv(delivery.malformed_records(), f"{output_dir}/malformed_records"),
     )

@@ -5,7 +5,8 @@ replaced together, and only once both are complete:
 
 * ``clean``: the cleaned lines, under upper-case column names.
 * ``report``: the change report of raw against clean lines, with the time it was made.
-* ``refused_files`` and ``malformed_records``: what was set aside, if the input was CSV.
+* ``delivered_files``, ``refused_files`` and ``malformed_records``: what was found and what was set
+  aside, if the input was CSV.
 """
 
 from collections.abc import Mapping, Sequence

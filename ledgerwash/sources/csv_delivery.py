@@ -16,7 +16,7 @@ from ledgerwash.operators.columns import InputError
 from ledgerwash.operators.lookup import attach
 from ledgerwash.scratch import stage, store
 from ledgerwash.settings import Setting
-from ledgerwash.sources.csv_files import EXTENSION, delivered_lines, is_uncommitted
+from ledgerwash.sources.csv_files import EXTENSION, find_files, is_uncommitted, lines_of
 from ledgerwash.sources.csv_records import assemble_records
 from ledgerwash.sources.csv_syntax import field_count, null_if_token, split_fields
 
@@ -38,13 +38,15 @@ class Delivery:
     ``files`` has file_name, verdict and missing_columns. ``records`` has file_name, record_id,
     part_of, state, raw_text (for malformed records only) and the ``columns``. A header may hold any
     text, so columns that weren't asked for by name get names of our own, which ``extras`` maps to
-    theirs, in the order of theirs.
+    theirs, in the order of theirs. If the files were read from a path, ``manifest`` has the
+    file_name and size of all that were found there.
     """
 
     columns: Sequence[str]
     extras: Mapping[str, str]
     files: DataFrame
     records: DataFrame
+    manifest: DataFrame | None = None
 
     def staged(self) -> "Delivery":
         """Parse now, once, for a job that reads the rows several times."""
@@ -87,8 +89,9 @@ def read_delivery(
     spark: SparkSession, path: str, columns: Sequence[str], required: Sequence[str], **options: bool
 ) -> Delivery:
     """Read the UTF-8 CSV files at a file, folder or glob pattern; see ``parse_delivery``."""
-    records = assemble_records(delivered_lines(spark, path))
-    return parse_delivery(records, columns, required, **options)
+    tree, files = find_files(spark, path)
+    delivery = parse_delivery(assemble_records(lines_of(tree, files)), columns, required, **options)
+    return replace(delivery, manifest=files.frame)
 
 
 def parse_delivery(

@@ -15,13 +15,13 @@ def is_uncommitted(file_name: Column) -> Column:
     return file_name.rlike(r"(?:\A|/)(?:_temporary|\.[^/]*\.versions)/")
 
 
-def delivered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The ``lines_of`` all files at a file, folder or glob pattern, hidden ones included."""
+def find_files(spark: SparkSession, path: str) -> tuple[FileTree, Stored]:
+    """The tree at a file, folder or glob pattern, and all its files, hidden ones included."""
     tree = FileTree(spark, path)
     files = tree.walk().files
     if tree.pattern and not files.rows:
         raise InputError(f"{path} matches no file.")
-    return lines_of(tree, files)
+    return tree, files
 
 
 def lines_of(tree: FileTree, files: Stored) -> DataFrame:

@@ -3,6 +3,7 @@
 import csv
 import gzip
 import random
+from pathlib import Path
 
 import pytest
 
@@ -36,6 +37,8 @@ def test_a_folder_is_read_by_header_name_and_the_rest_is_set_aside(spark, odd_sh
     assert_rows(scan_folder(spark, folder, str(tmp_path)), expected.scanned(odd_shop))
 
     files = expected.csv_file_validation(expected.as_delivered(odd_shop))
+    sizes = ((file["file_name"], Path(folder, file["file_name"]).stat().st_size) for file in files)
+    assert_rows(read_csv(spark, f"{tmp_path}/delivered_files", "name string, size bigint"), sizes)
     schema = "file_name string, verdict string, missing_columns string"
     refused = read_csv(spark, f"{tmp_path}/refused_files", schema)
     by_verdict = groups(files, "verdict")

@@ -10,7 +10,7 @@ from ledgerwash.operators.columns import InputError
 from ledgerwash.purchases import COLUMNS
 from ledgerwash.sources.batches import AppendTable
 from ledgerwash.sources.csv_delivery import read_delivery
-from ledgerwash.sources.csv_files import delivered_lines
+from ledgerwash.sources.csv_files import find_files, lines_of
 from ledgerwash.sources.listing import FileManifest, FileTree
 from ledgerwash.sources.storage import HadoopStorage
 from ledgerwash.streaming.drop_folder import ingest_folder
@@ -26,6 +26,10 @@ def lay_out(folder, texts):
     return write_files(folder, records)
 
 
+def delivered_lines(spark, path):
+    return lines_of(*find_files(spark, path))
+
+
 @pytest.fixture
 def walks(monkeypatch):
     """A list that gets, for each walk, how many folders it listed and how many files it saw."""
@@ -116,6 +120,12 @@ def test_each_line_belongs_to_one_split(spark, tmp_path, configure, monkeypatch,
     assert [line.text for line in sorted(lines, key=lambda line: line.split)] == texts
 
 
+def test_an_empty_folder_is_an_empty_delivery(spark, tmp_path):
+    (tmp_path / "drop").mkdir()
+    assert read_delivery(spark, f"{tmp_path}/drop", "ab", "ab").rows().collect() == []
+    assert ingest_folder(spark, f"{tmp_path}/drop").collect() == []
+
+
 def test_a_refresh_that_stops_before_saving_its_stamps_records_no_file_twice(
     spark, tmp_path, monkeypatch, walks
 ):
