@@ -3,6 +3,8 @@
 A store is a folder with these files. All numbers are little-endian.
 
 - ``shards/<first doc_id>.bin``: nothing but the ids of consecutive documents, by rising doc_id.
+- ``shard_list``: a Parquet table with each shard's first doc_id (shard), its tokens, and the tokens
+  before it. A file that it doesn't name was left by a run that failed.
 - ``index/<part>.mph``: the 8-byte length of a perfect hash function, the function, and one
   ``_RECORD`` for each of its slots. The index holds no keys. A record's fingerprint, the XXH64 of
   the doc_id, shows whether it is the one that was asked for.
@@ -37,6 +39,7 @@ from ledgerwash.operators.ordering import running_total
 from ledgerwash.scratch import stage, workspace
 from ledgerwash.settings import SHUFFLE_PARTITIONS
 from ledgerwash.sources.files import locate
+from ledgerwash.sources.tables import write_table
 
 SHARD_TOKENS = 2**28
 PART_KEYS = 2**15
@@ -162,7 +165,8 @@ def write_token_store(
     with workspace(spark):
         placed = stage(in_order.mapInArrow(write, _PLACE))
         store = replace(store, parts=max(1, math.ceil(placed.count() / part_keys)))
-        _write_index(store, store._with_part(_with_start(placed)).select("part", *_FIELDS))
+        records = _with_start(placed, write_table(_shard_list(placed), f"{folder}/shard_list"))
+        _write_index(store, store._with_part(records).select("part", *_FIELDS))
     with _writing(uri, _SETTINGS) as file:
         file.write(json.dumps({"id_type": store.id_type, "parts": store.parts}).encode())
     return store
@@ -189,11 +193,14 @@ def _write_shards(
                     break
 
 
-def _with_start(placed: DataFrame) -> DataFrame:
-    """Add to each document's offset the ids of all shards before its own."""
+def _shard_list(placed: DataFrame) -> DataFrame:
     shards = placed.groupBy("shard").agg(F.sum("n_tokens").alias("tokens"))
-    shards = running_total(shards, [], ["shard"], F.col("tokens")).select("shard", "before")
-    records = attach(placed, shards, ["shard"], row_id=ID)
+    return running_total(shards, [], ["shard"], F.col("tokens"))
+
+
+def _with_start(placed: DataFrame, shards: DataFrame) -> DataFrame:
+    """Add to each document's offset the ids of all shards before its own."""
+    records = attach(placed, shards.select("shard", "before"), ["shard"], row_id=ID)
     return records.withColumn("start", F.col("before") + F.col("offset"))
 
 

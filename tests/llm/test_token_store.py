@@ -67,6 +67,13 @@ def test_large_ids_take_four_bytes_and_a_store_is_never_overwritten(spark, tmp_p
         write_token_store(documents, vocabulary, str(tmp_path))
 
 
+def test_the_shards_of_a_failed_run_are_not_listed(spark, tmp_path):
+    (tmp_path / "shards").mkdir()
+    (tmp_path / "shards" / "7.bin").write_bytes(b"made up, as if left by a failed run")
+    write_token_store(frame_of(spark, numbered([None])), jobs.store_vocabulary(), str(tmp_path))
+    assert_rows(spark.read.parquet(f"{tmp_path}/shard_list"), [(0, 1, 0)])
+
+
 def test_nothing_is_found_in_the_store_of_an_empty_table(spark, tmp_path):
     store = write_token_store(frame_of(spark, []), jobs.store_vocabulary(), str(tmp_path))
     assert store.get(0) is None and store.read(spark.range(5).toDF("doc_id")).isEmpty()
