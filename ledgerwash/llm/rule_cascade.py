@@ -23,7 +23,8 @@ MIN_WORDS = 50
 
 # A rule's job is run this often and the best time counts, since the first also compiles it.
 _TIMINGS = 2
-# Differences between job times that are smaller than this are noise.
+# A rule that adds less to a job than the job itself takes is lost in the clock's noise. All such
+# rules get this cost, so that their rejections alone order them.
 _LEAST_SECONDS = 0.005
 
 
@@ -86,7 +87,7 @@ def order_rules(sample: DataFrame, rules: Mapping[str, Column]) -> list[RuleEsti
     seconds, verdicts = {}, {}
     for name, rule in rejects.items():
         elapsed, verdicts[name] = _timed(sample, rule)
-        seconds[name] = max(elapsed - overhead, _LEAST_SECONDS)
+        seconds[name] = elapsed - overhead if elapsed > 2 * overhead else _LEAST_SECONDS
 
     order, passing = [], True
     while verdicts:
