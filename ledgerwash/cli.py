@@ -19,6 +19,7 @@ from ledgerwash.purchases import PRODUCT_SIMILARITY, PURCHASE_ID
 from ledgerwash.session import build_session
 from ledgerwash.sources.csv_tables import write_csv
 from ledgerwash.sources.history import WHOLE
+from ledgerwash.sources.partitions import PartitionedOutput
 from ledgerwash.sources.publishing import Output
 from ledgerwash.sources.tables import write_table
 from ledgerwash.streaming.drop_folder import ingest_folder
@@ -143,11 +144,16 @@ def _run(arguments: argparse.Namespace) -> None:
 
 
 def _roll_back(arguments: argparse.Namespace) -> None:
-    outputs = {folder: Output(build_session(), folder) for folder in arguments.folders}
-    if only := [folder for folder, output in outputs.items() if not output.earlier_versions()]:
+    outputs = {folder: _output_in(folder) for folder in arguments.folders}
+    if only := [folder for folder, output in outputs.items() if not output.can_roll_back()]:
         raise InputError(f"There is no earlier version of {', '.join(only)}.")
     for output in outputs.values():
-        output.install(output.earlier_versions()[-1])
+        output.roll_back()
+
+
+def _output_in(folder: str) -> Output | PartitionedOutput:
+    partitioned = PartitionedOutput(build_session(), folder)
+    return partitioned if partitioned.can_roll_back() else Output(build_session(), folder)
 
 
 def _list_jobs(_: argparse.Namespace) -> None:

@@ -12,6 +12,7 @@ from ledgerwash.operators import columns
 from ledgerwash.operators.columns import ColumnRule, apply_to, has_columns
 from ledgerwash.operators.synonyms import apply_rules, judge_proposals, propose_rules
 from ledgerwash.scratch import output_folder
+from ledgerwash.sources.partitions import PartitionedOutput
 from ledgerwash.sources.tables import EXPORT, SYNONYM_RULES, read_export, read_table
 
 # The layouts in which dates arrive, most trusted first.
@@ -77,7 +78,7 @@ def standardize_lines(
     """Store the export as a typed staging table, split by month, and return that table.
 
     The column unreadable names the values of a line that no parser could read. A rerun replaces
-    the months that it writes and leaves the others alone.
+    the months that it writes, all or none, and leaves the others alone. It can be rolled back.
     """
     raw = read_export(spark, data_dir)
     given = F.struct(*(F.isnotnull(name).alias(name) for name in PARSED_COLUMNS))
@@ -90,8 +91,7 @@ def standardize_lines(
     )
     table = f"{output_folder(spark, output_dir)}/standardized"
     # Rebalancing gathers each month into few files, and splits a month that is very large.
-    writer = typed.hint("rebalance", "sale_month").write.partitionBy("sale_month")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table)
+    PartitionedOutput(spark, table).replace(typed.hint("rebalance", "sale_month"), "sale_month")
     return spark.read.schema(typed.schema).parquet(table).drop("sale_month")
 
 

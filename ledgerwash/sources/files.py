@@ -29,6 +29,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder of few entries. An absent folder has none."""
+    file_system, location = locate(spark, folder)
+    inside = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(status.getPath().getName() for status in inside)
+
+
+def rename(spark: SparkSession, old: str, new: str) -> None:
+    """Move a file or a folder to a free path. Hadoop alone would move it into a folder there."""
+    file_system, target = locate(spark, new)
+    if file_system.exists(target) or not file_system.rename(locate(spark, old)[1], target):
+        raise OSError(f"Could not rename {old} to {new}.")
+
+
 def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     """Name the folders that match a glob pattern and that a Spark job has written to the end."""
     markers = matches(spark, f"{pattern}/_SUCCESS")

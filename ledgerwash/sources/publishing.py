@@ -14,7 +14,7 @@ from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from ledgerwash.sources.files import NewFolder, exists, is_file, locate, matches
+from ledgerwash.sources.files import NewFolder, exists, is_file, locate, matches, names_in, rename
 
 
 class Draft(str):
@@ -43,17 +43,30 @@ class Output:
 
     def install(self, finished: str) -> None:
         """Make a draft or an earlier version the output, and keep the present one as a version."""
-        if not exists(self._spark, self._folder):
-            self._rename(finished, self._folder)
-            return
-        numbers = map(int, filter(str.isdigit, self._version_names()))
-        retired = f"{self._versions}/{max(numbers, default=0) + 1}"
-        self._rename(self._folder, retired)
-        try:
-            self._rename(finished, self._folder)
-        finally:
-            if not exists(self._spark, self._folder):
-                self._rename(retired, self._folder)
+        with self.installing(finished):
+            pass
+
+    @contextmanager
+    def installing(self, finished: str) -> Iterator[None]:
+        """Like ``install``, but put everything back if the block fails."""
+        moves = [(finished, self._folder)]
+        if exists(self._spark, self._folder):
+            numbers = map(int, filter(str.isdigit, self._version_names()))
+            moves.insert(0, (self._folder, f"{self._versions}/{max(numbers, default=0) + 1}"))
+        with ExitStack() as undo:
+            for old, new in moves:
+                self._rename(old, new)
+                undo.callback(self._rename, new, old)
+            yield
+            undo.pop_all()
+
+    def can_roll_back(self) -> bool:
+        """Tell whether there is an earlier version."""
+        return bool(self.earlier_versions())
+
+    def roll_back(self) -> None:
+        """Exchange the output for the one that it replaced."""
+        self.install(self.earlier_versions()[-1])
 
     @contextmanager
     def draft(self) -> Iterator[Draft]:
@@ -73,24 +86,25 @@ class Output:
                 self._file_system.delete(locate(self._spark, self._versions)[1], False)
 
     def _version_names(self) -> list[str]:
-        location = locate(self._spark, self._versions)[1]
-        inside = self._file_system.exists(location) and self._file_system.listStatus(location)
-        return [status.getPath().getName() for status in inside or []]
+        return names_in(self._spark, self._versions)
 
     def _rename(self, old: str, new: str) -> None:
-        if not self._file_system.rename(*(locate(self._spark, path)[1] for path in (old, new))):
-            raise OSError(f"Could not rename {old} to {new}.")
+        rename(self._spark, old, new)
 
 
 @contextmanager
 def publishing(spark: SparkSession, *folders: str) -> Iterator[list[Draft]]:
-    """Give the block a draft of each folder, and install them all if it ends without an error."""
+    """Give the block a draft of each folder, and install them all if it ends without an error.
+
+    If one of them can't be installed, those before it are taken back.
+    """
     outputs = {folder: Output(spark, folder) for folder in folders if not isinstance(folder, Draft)}
     with ExitStack() as stack:
         drafts = {folder: stack.enter_context(output.draft()) for folder, output in outputs.items()}
         yield [drafts.get(folder, folder) for folder in folders]
-        for folder, output in outputs.items():
-            output.install(drafts[folder])
+        with ExitStack() as installed:
+            for folder, output in outputs.items():
+                installed.enter_context(output.installing(drafts[folder]))
 
 
 def publish(rows: DataFrame, folder: str, file_format: str, **options: object) -> None:

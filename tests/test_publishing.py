@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from ledgerwash.cli import main
 from ledgerwash.plans import sales
 from ledgerwash.sources.csv_tables import read_csv, write_csv
-from ledgerwash.sources.publishing import Output
+from ledgerwash.sources.publishing import Output, publishing
 from tests.support import assert_rows
 
 
@@ -62,6 +62,24 @@ def test_a_failed_exchange_puts_the_earlier_output_back(spark, tmp_path, monkeyp
     assert_rows(spark.read.csv(f"{tmp_path}/out", header=True), [("0",)])
 
 
+def test_an_output_is_taken_back_if_its_companion_cannot_be_installed(spark, tmp_path, monkeypatch):
+    folders = [f"{tmp_path}/{name}" for name in ("clean", "added", "report")]
+    for folder in folders[::2]:
+        write_csv(spark.range(1), folder)
+    before, rename = files_below(tmp_path), Output._rename
+
+    def refuse_the_report(output, old, new):
+        if ".report.versions/draft-" in old:
+            raise OSError("made-up failure")
+        rename(output, old, new)
+
+    monkeypatch.setattr(Output, "_rename", refuse_the_report)
+    with pytest.raises(OSError, match="made-up failure"), publishing(spark, *folders) as drafts:
+        for draft in drafts:
+            write_csv(spark.range(2), draft)
+    assert files_below(tmp_path) == before
+
+
 def test_a_run_that_died_between_its_renames_is_read_around_and_repaired(spark, tmp_path):
     write_csv(spark.range(1), f"{tmp_path}/.out.versions/1")
     write_csv(spark.range(2), f"{tmp_path}/.out.versions/draft-of-a-dead-run/rows")
