@@ -41,4 +41,7 @@ WAVE_PAIRS_PER_NAME = Setting("spark.ledgerwash.wavePairsPerName", 16)
 # The most rows of a clustered table's batch that are read whole rather than through Bloom filters.
 UNFILTERED_ROWS = Setting("spark.ledgerwash.unfilteredRows", 4096)
 
+# The most keys that a clustered table's lookup collects. More meet its filters on the executors.
+COLLECTED_KEYS = Setting("spark.ledgerwash.collectedKeys", 2**16)
+
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)

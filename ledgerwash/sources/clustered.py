@@ -4,11 +4,15 @@ Each batch is sorted by key and cut into small pages. A large batch also has a B
 leading keys of each of its files. A lookup first asks the filters which files may hold which of its
 keys, opens only those files, and has Parquet skip all pages but the ones around those keys. So it
 reads about one page per key that exists, however the keys are scattered.
+
+Keys that are too many to collect meet the filters on the executors, so new keys cost no reading of
+rows however many they are. If too many pass, each file is read from its first hit to its last.
 """
 
+import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from itertools import batched, pairwise
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate, batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,22 +21,26 @@ from ledgerwash.functions.columns import quoted
 from ledgerwash.operators.columns import union_all
 from ledgerwash.operators.lookup import attach
 from ledgerwash.scratch import Stored, store
-from ledgerwash.settings import UNFILTERED_ROWS
+from ledgerwash.settings import COLLECTED_KEYS, UNFILTERED_ROWS
 from ledgerwash.sources.batches import BATCH, DELETED, AppendTable, KeyedTable
 from ledgerwash.sources.files import exists
-from ledgerwash.sources.key_filters import FILTER_SCHEMA, build_filters, probe_filters
+from ledgerwash.sources.key_filters import (
+    FILTER_SCHEMA,
+    build_filters,
+    probe_filters,
+    probe_in_slices,
+)
 from ledgerwash.sources.publishing import marked
 
 # The filters lie inside their batch's folder, where Spark's readers of the rows don't look.
 _FILTERS = "_index/filters"
 _SMALL_PAGES = {"parquet.page.row.count.limit": 128}
 
-# The most keys, and pairs of a file and a key, that are collected to plan a lookup. More would
-# leave little to skip, so they are joined to the whole table.
-_MOST_KEYS = 2**16
 # Ranges of keys per batch, and per scan: Spark compiles a longer condition poorly.
 _MOST_RANGES, _RANGES_PER_SCAN = 1024, 256
 
+type Range = tuple[int, int]
+
 
 class ClusteredTable(KeyedTable):
     """A keyed table, with an integer as its leading key, that is laid out for ``rows_with``."""
@@ -44,15 +52,15 @@ class ClusteredTable(KeyedTable):
         if not runs:
             return self.read(before)
         leading, *trailing = map(quoted, values.frame.columns)
-        places = self._places(values.frame, leading, list(runs))
+        places = self._places(values, leading, list(runs))
 
         def fetched(folder: str, table: AppendTable, batch: int) -> Iterator[DataFrame]:
             if folder not in places:
                 yield table.read([batch], numbered=True)
                 return
-            files, keys = places[folder]
+            files, passed = places[folder]
             rows = table.spark.read.schema(table.schema).parquet(*files)
-            ranges = _covering_ranges(sorted(keys), _MOST_RANGES)
+            ranges = _covering_ranges(passed, _MOST_RANGES)
             for some in batched(ranges, _RANGES_PER_SCAN) if ranges else [()]:
                 yield rows.where(_in_ranges(leading, some)).withColumn(BATCH, F.lit(batch))
 
@@ -74,15 +82,15 @@ class ClusteredTable(KeyedTable):
             marked(build_filters(keys.dropna()).write).parquet(f"{table.folder(batch)}/{_FILTERS}")
 
     def _places(
-        self, values: DataFrame, key: str, folders: list[str]
-    ) -> dict[str, tuple[set[str], set[int]]]:
-        """For each folder whose filters could be asked, the files and the keys that they let pass.
+        self, values: Stored, key: str, folders: list[str]
+    ) -> dict[str, tuple[set[str], set[Range]]]:
+        """For each folder whose filters could be asked, the files and the ranges of keys that pass.
 
         A batch has no filters if it is small, or if its run stopped just before writing them.
         """
-        spark = values.sparkSession
+        spark = values.frame.sparkSession
         filtered = [folder for folder in folders if exists(spark, f"{folder}/{_FILTERS}/_SUCCESS")]
-        if not filtered or (keys := _few_values(values, key)) is None:
+        if not filtered:
             return {}
         filters = union_all(
             spark.read.schema(FILTER_SCHEMA)
@@ -90,37 +98,48 @@ class ClusteredTable(KeyedTable):
             .withColumn("file", F.concat(F.lit(f"{folder}/"), "file"))
             for folder in filtered
         )
-        hits = store(probe_filters(filters, keys).distinct())
-        if hits.rows > _MOST_KEYS:
+        most = COLLECTED_KEYS.of(spark)
+        if (keys := _few_values(values.frame, key)) is not None:
+            found = probe_filters(filters, keys)
+        else:
+            many = values.frame.select(key).distinct()
+            found = probe_in_slices(filters, many, math.ceil(values.rows / most))
+        hits = store(found.distinct().selectExpr("file", "key AS low", "key AS high"))
+        if hits.rows > most:
+            hits = store(hits.frame.groupBy("file").agg(F.min("low"), F.max("high")))
+        if hits.rows > most:
             return {}
         files, passed = defaultdict(set), defaultdict(set)
-        for file, hit in hits.frame.collect():
+        for file, low, high in hits.frame.collect():
             folder = file.rpartition("/")[0]
             files[folder].add(file)
-            passed[folder].add(hit)
+            passed[folder].add((low, high))
         return {folder: (files[folder], passed[folder]) for folder in filtered}
 
 
 def _few_values(values: DataFrame, key: str) -> list[int] | None:
     """The sorted values of a key, or None if there are too many to plan with."""
-    found = values.select(key).dropna().distinct().take(_MOST_KEYS + 1)
-    return None if len(found) > _MOST_KEYS else sorted(row[0] for row in found)
+    most = COLLECTED_KEYS.of(values.sparkSession)
+    found = values.select(key).dropna().distinct().take(most + 1)
+    return None if len(found) > most else sorted(row[0] for row in found)
 
 
 def _near(values: DataFrame, key: str) -> Column:
     found = _few_values(values, key)
-    return F.expr("true" if found is None else _in_ranges(key, _covering_ranges(found)))
+    return F.expr("true" if found is None else _in_ranges(key, _covering_ranges(zip(found, found))))
 
 
-def _covering_ranges(keys: list[int], most: int = _RANGES_PER_SCAN) -> list[tuple[int, int]]:
-    """Cover sorted keys with a bounded number of ranges, leaving out the widest gaps."""
-    gaps = sorted(pairwise(keys), key=lambda gap: gap[0] - gap[1])[: most - 1]
+def _covering_ranges(ranges: Iterable[Range], most: int = _RANGES_PER_SCAN) -> list[Range]:
+    """Cover ranges of keys with a bounded number of disjoint ones, leaving out the widest gaps."""
+    in_order = sorted(ranges)
+    lows, reached = [low for low, _ in in_order], list(accumulate((h for _, h in in_order), max))
+    gaps = sorted(zip(reached, lows[1:]), key=lambda gap: gap[0] - gap[1])[: most - 1]
     inner = sorted(key for gap in gaps if gap[1] - gap[0] > 1 for key in gap)
-    edges = [*keys[:1], *inner, *keys[-1:]]
+    edges = [*lows[:1], *inner, *reached[-1:]]
     return list(zip(edges[::2], edges[1::2]))
 
 
-def _in_ranges(key: str, ranges: Sequence[tuple[int, int]]) -> str:
+def _in_ranges(key: str, ranges: Sequence[Range]) -> str:
     """SQL for a balanced disjunction, since a long chain would overflow the planner's stack."""
     if not ranges:
         return "false"

@@ -5,18 +5,23 @@ whose range holds it, so the chance of a false answer doesn't grow with the numb
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerwash.functions.hashing import scramble
 
 FILTER_SCHEMA = "file string, low bigint, high bigint, bits binary"
+_HIT_SCHEMA = "file string, key bigint"
 
 # With these, about one absent key in 300 passes a filter.
 _BITS_PER_KEY, _HASHES = 12, 6
+# The bounds of slices are estimated to within this fraction of a slice.
+_SLICE_ERROR = 0.1
 
 
 def build_filters(keys: DataFrame) -> DataFrame:
@@ -40,16 +45,51 @@ def probe_filters(filters: DataFrame, keys: Sequence[int]) -> DataFrame:
 
     def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            firsts = np.searchsorted(wanted, batch["low"].to_numpy())
-            ends = np.searchsorted(wanted, batch["high"].to_numpy(), "right")
-            for part in np.flatnonzero(firsts < ends):
-                bits = np.unpackbits(np.frombuffer(batch["bits"][part].as_buffer(), np.uint8))
-                asked = wanted[firsts[part] : ends[part]]
-                found = asked[bits[_positions(asked, len(bits))].all(axis=0)]
-                files = pa.repeat(batch["file"][part], len(found))
-                yield pa.record_batch({"file": files, "key": found})
-
-    return filters.mapInArrow(probe, "file string, key bigint")
+            yield from _hits(batch, wanted)
+
+    return filters.mapInArrow(probe, _HIT_SCHEMA)
+
+
+def probe_in_slices(filters: DataFrame, keys: DataFrame, slices: int) -> DataFrame:
+    """Like ``probe_filters``, for a column of distinct keys that are too many to collect.
+
+    The keys are cut into two or more ``slices``, ranges with equally many of them. Each part of a
+    filter goes to the slices that it overlaps, where it streams past that slice's keys.
+    """
+    keys = keys.toDF("key").select(F.col("key").cast("bigint")).dropna()
+    shares = [n / slices for n in range(1, slices)]
+    estimated = keys.agg(F.percentile_approx("key", shares, round(slices / _SLICE_ERROR)))
+    bounds = np.array(estimated.first()[0] or [], np.int64)
+
+    @F.arrow_udf("bigint")
+    def slice_of(own: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(bounds, own.to_numpy()))
+
+    def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.empty(0, np.int64)
+        for batch in batches:
+            openers = np.flatnonzero(batch["keys"].is_valid()).tolist()
+            for opener, end in pairwise([-1, *openers, len(batch)]):
+                if opener >= 0:
+                    wanted = batch["keys"][opener].values.to_numpy()
+                yield from _hits(batch[opener + 1 : end], wanted)
+
+    in_order = F.sort_array(F.collect_list("key")).alias("keys")
+    asked = keys.withColumn("slice", slice_of("key")).groupBy("slice").agg(in_order)
+    parts = filters.withColumn("slice", F.explode(F.sequence(slice_of("low"), slice_of("high"))))
+    # A slice's keys have no file, and so come before its parts.
+    both = asked.unionByName(parts, allowMissingColumns=True).repartition("slice")
+    return both.sortWithinPartitions("slice", "file").mapInArrow(probe, _HIT_SCHEMA)
+
+
+def _hits(parts: pa.RecordBatch, wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
+    firsts = np.searchsorted(wanted, parts["low"].to_numpy(zero_copy_only=False))
+    ends = np.searchsorted(wanted, parts["high"].to_numpy(zero_copy_only=False), "right")
+    for part in np.flatnonzero(firsts < ends):
+        bits = np.unpackbits(np.frombuffer(parts["bits"][part].as_buffer(), np.uint8))
+        asked = wanted[firsts[part] : ends[part]]
+        found = asked[bits[_positions(asked, len(bits))].all(axis=0)]
+        yield pa.record_batch({"file": pa.repeat(parts["file"][part], len(found)), "key": found})
 
 
 def _positions(keys: np.ndarray, size: int) -> np.ndarray:

@@ -6,14 +6,16 @@ from pyspark.sql import functions as F
 
 from ledgerwash.plans import accounting, ledger, names, standardize
 from ledgerwash.scratch import store
+from ledgerwash.settings import COLLECTED_KEYS
 from ledgerwash.sources.batches import KeyedTable
 from ledgerwash.sources.clustered import ClusteredTable
+from ledgerwash.sources.key_filters import build_filters, probe_filters, probe_in_slices
 from tests.expected import ledger as expected_ledger
 from tests.expected import names as expected_names
 from tests.expected import values as v
 from tests.expected.sales import classic
 from tests.odd_tables import write_tables
-from tests.support import Tables, assert_rows, rows_scanned
+from tests.support import Tables, assert_rows, rows_of, rows_scanned
 
 
 @pytest.fixture
@@ -85,6 +87,37 @@ def test_absent_keys_open_no_file_and_lost_filters_lose_no_row(spark, tmp_path):
     assert_rows(fetch(*many), [(key, int(key % 20 == 0)) for key in many if key % 40])
 
 
+def test_keys_too_many_to_collect_still_skip_most_of_the_history(spark, tmp_path, configure):
+    configure({COLLECTED_KEYS.name: 1000, "spark.sql.adaptive.enabled": "false"})
+    table = ClusteredTable(spark, str(tmp_path), "id bigint, n int", ["id"])
+    table.replace(spark.range(0, 800_000, 2).withColumn("n", F.lit(0)), 0)
+    changes = spark.range(0, 800_000, 100).withColumn("n", F.lit(1))
+    table.merge(changes, 1, delete_where=F.col("id") % 200 == 0)
+
+    def check(*runs):
+        keys = [key for run in runs for key in run]
+        found = table.rows_with(store(spark.createDataFrame(zip([*keys, None]), "id bigint")))
+        read = rows_scanned(found)
+        present = (key for key in keys if key in range(0, 800_000, 2) and key % 200)
+        assert_rows(found, ((key, int(key % 100 == 0)) for key in present))
+        return read
+
+    mostly_new = (range(1, 800_000, 100), range(800_000, 810_000), [2, 100, 200, 799_998])
+    assert check(*mostly_new) < 20_000
+    assert check(range(5_000, 9_000), range(700_000, 704_000)) < 20_000
+    check(range(-14, 900_000, 70))
+
+
+@pytest.mark.parametrize("slices", [2, 40])
+def test_filters_answer_slices_of_keys_as_they_answer_a_list(spark, configure, slices):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 50})
+    held = spark.range(-3000, 3000, 3).selectExpr("string(pmod(id, 2)) AS file", "id AS key")
+    filters = store(build_filters(held)).frame
+    keys = [-(2**63), *range(-2000, 1000, 7), 2**63 - 1]
+    found = probe_in_slices(filters, spark.createDataFrame(zip(keys), "id bigint"), slices)
+    assert_rows(found.distinct(), rows_of(probe_filters(filters, keys)))
+
+
 def test_an_unfinished_batch_is_invisible_until_it_is_written_again(spark, table, tmp_path):
     table.replace(entries(spark, {1: "a"}), 0)
     with pytest.raises(PySparkException):
