@@ -1,7 +1,9 @@
 """Partitions are replaced together or not at all. The failures are made up for the tests."""
 
+from contextlib import contextmanager
 from itertools import count
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -28,7 +30,8 @@ def folder(tmp_path):
 @pytest.fixture
 def load(spark, folder):
     def replace(rows):
-        frame = spark.createDataFrame(rows, SCHEMA).coalesce(1)
+        columns = {"id": [row[0] for row in rows], "month": [row[1] for row in rows]}
+        frame = spark.createDataFrame(pa.table(columns), SCHEMA).coalesce(1)
         PartitionedOutput(spark, str(folder)).replace(frame, "month")
 
     replace(FIRST)
@@ -43,15 +46,18 @@ def files_below(folder):
     return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
 
 
-def break_renames(patch, is_broken):
+@contextmanager
+def failing_renames(broken):
     numbers = count()
 
     def rename(*arguments):
-        if is_broken(next(numbers)):
+        if next(numbers) in broken:
             raise OSError("made-up failure")
         files.rename(*arguments)
 
-    patch.setattr(partitions, "rename", rename)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="made-up failure"):
+        patch.setattr(partitions, "rename", rename)
+        yield
 
 
 def test_changes_are_rolled_back_one_by_one_and_no_file_is_deleted(spark, folder, load):
@@ -77,20 +83,20 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, folder, load):
     assert files_below(folder) == before
 
 
-@pytest.mark.parametrize("step", range(RENAMES))
-def test_a_failure_at_any_step_leaves_the_table_as_it_was(folder, load, monkeypatch, step):
+def test_a_failure_at_any_step_leaves_the_table_as_it_was(folder, load):
     before = files_below(folder)
-    break_renames(monkeypatch, lambda number: number == step)
-    with pytest.raises(OSError, match="made-up failure"):
-        load(SECOND)
-    assert files_below(folder) == before
+    for step in range(RENAMES):
+        with failing_renames([step]):
+            load(SECOND)
+        assert files_below(folder) == before
 
 
-@pytest.mark.parametrize("step", range(4, RENAMES))
-def test_the_next_run_takes_back_a_run_that_died_midway(spark, folder, load, monkeypatch, step):
-    with monkeypatch.context() as patch:
-        break_renames(patch, lambda number: number >= step)
-        with pytest.raises(OSError, match="made-up failure"):
+def test_a_run_that_died_at_any_step_is_taken_back_later(spark, folder, load):
+    before = files_below(folder)
+    for step in range(4, RENAMES):
+        PartitionedOutput(spark, str(folder)).recover()
+        assert files_below(folder) == before
+        with failing_renames(range(step, 2 * RENAMES)):
             load(SECOND)
     load([(7, "mar")])
     assert_rows(stored(spark, folder), [*FIRST, (7, "mar")])
