@@ -11,6 +11,7 @@ as long as they are too long. Once no byte is left to vouch for a pair, the rema
 into d + 1 sets, in one of which it must agree. So no task ever pairs up a long list.
 """
 
+import re
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import repeat
@@ -36,7 +37,9 @@ _BYTES = 8
 _SHINGLE_SEED = 42
 # A posting list is named by the bytes that its members share: a mask of them, and their values.
 _LIST = ["mask", "value"]
-_SHINGLES_AT_ONCE = 2**15
+# A text is split into words about this many bytes at a time, which 16-bit counters can tally.
+_STRETCH_BYTES = 2**16
+_SPACE = re.compile(rb"\s")
 # A set of bits parts a list less than a byte does, so it takes a list this much longer to pay.
 _BIT_SPLIT_FACTOR = 4
 
@@ -175,12 +178,25 @@ def _fingerprints(
 
 
 def _majority_bits(text: bytes, shingle_words: int) -> np.ndarray:
-    words = text.lower().split()
-    shingles = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))))
-    digests = map(xxh64_intdigest, map(b" ".join, shingles), repeat(_SHINGLE_SEED))
-    hashes = np.fromiter(digests, np.uint64)
-    votes = np.zeros(64, np.int64)
-    for first in range(0, len(hashes), _SHINGLES_AT_ONCE):
-        bits = np.unpackbits(hashes[first : first + _SHINGLES_AT_ONCE].view(np.uint8))
-        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    return 2 * votes > len(hashes)
+    votes, voters = np.zeros(64, np.int64), 0
+    for words in _stretches(text, shingle_words):
+        shingles = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))))
+        digests = map(xxh64_intdigest, map(b" ".join, shingles), repeat(_SHINGLE_SEED))
+        bits = np.unpackbits(np.fromiter(digests, np.uint64).view(np.uint8)).reshape(-1, 64)
+        votes += bits.sum(axis=0, dtype=np.uint16)
+        voters += len(bits)
+    return 2 * votes > voters
+
+
+def _stretches(text: bytes, shingle_words: int) -> Iterator[list[bytes]]:
+    """A text's lower-cased words in bounded runs, which overlap so that each shingle is in one."""
+    words, start, is_short = [], 0, True
+    while start < len(text):
+        space = _SPACE.search(text, start + _STRETCH_BYTES)
+        end = space.end() if space else len(text)
+        words, start = words + text[start:end].lower().split(), end
+        if len(words) >= shingle_words:
+            yield words
+            words, is_short = words[len(words) - shingle_words + 1 :], False
+    if is_short:
+        yield words

@@ -1,6 +1,7 @@
 """SimHash groups against fingerprints computed bit by bit and compared pair by pair."""
 
 import re
+import tracemalloc
 from itertools import combinations
 from random import Random
 
@@ -9,7 +10,7 @@ import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
-from ledgerwash.llm import jobs
+from ledgerwash.llm import jobs, simhash
 from ledgerwash.llm.simhash import LIST_SIZE, group_near_duplicates, posting_lists, spanning_links
 from ledgerwash.scratch import stage
 from tests.llm.corpus import frame_of, odd_documents, shop_rows, texts_by_id
@@ -53,6 +54,27 @@ def test_the_job_groups_as_brute_force_does(spark, small_shop):
     assert_rows(jobs.simhash_dedup(spark, small_shop.folder), expected)
 
 
+def signed(text):
+    return int(np.packbits(simhash._majority_bits(text, 3)).view(np.uint64)[0])
+
+
+@pytest.mark.parametrize("stretch", [1, 5, 40])
+def test_a_fingerprint_does_not_depend_on_where_its_text_is_cut(monkeypatch, stretch):
+    monkeypatch.setattr(simhash, "_STRETCH_BYTES", stretch)
+    random = Random(stretch)
+    for length in [*range(12)] * 20 + [300] * 20:
+        text = "".join(random.choices("aBcÉ😀\xa0\x1c  \t\x0b\n", k=length))
+        assert signed(text.encode()) == fingerprint(text)
+
+
+def test_a_long_text_is_signed_in_bounded_memory():
+    text = b"a " * 400_000
+    tracemalloc.start()
+    bits, (_, peak) = signed(text), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert bits == fingerprint("a a a") and peak < 8 * 2**20
+
+
 def test_odd_documents_by_the_routes_for_large_data(spark, low_limits):
     rows = odd_documents()
     grouped = group_near_duplicates(frame_of(spark, rows)).collect()
