@@ -11,23 +11,34 @@ from ledgerwash.operators.columns import melt, one_row_each, union_all
 from ledgerwash.operators.lookup import attach
 from ledgerwash.operators.modes import group_mode, with_mode
 from ledgerwash.operators.quantiles import value_counts
-from ledgerwash.scratch import checkpoint, store
+from ledgerwash.scratch import Stored, checkpoint, store
 
 TIE_SEPARATOR = "|"
 
 
+def disputed_modes(rows: DataFrame, determinant: str, dependent: str) -> Stored:
+    """The most frequent ``dependent``, as mode, of each ``determinant`` that has several."""
+    modes = group_mode(rows, [determinant], dependent)
+    return store(modes.where("candidates > 1").select(determinant, "mode"))
+
+
 def repair_dependency(
-    rows: DataFrame, determinant: str, dependent: str, *, ignore_empty: bool = False
+    rows: DataFrame,
+    determinant: str,
+    dependent: str,
+    *,
+    ignore_empty: bool = False,
+    disputed: Stored | None = None,
 ) -> DataFrame:
     """Replace ``dependent`` by its most frequent value among rows with the same ``determinant``.
 
     Rows in which either is null neither vote nor change. With ``ignore_empty``, the same goes for
-    empty text.
+    empty text. Given ``disputed_modes``, perhaps of other rows, take the place of the vote.
     """
     takes_part = all_present([determinant, dependent])
     if ignore_empty:
         takes_part = (named(determinant) != "") & (named(dependent) != "")
-    disputed = group_mode(rows.where(takes_part), [determinant], dependent).where("candidates > 1")
+    disputed = disputed or disputed_modes(rows.where(takes_part), determinant, dependent)
     repaired = F.coalesce(F.when(takes_part, F.col("_mode")), named(dependent))
     return with_mode(rows, disputed, [determinant]).withColumn(dependent, repaired).drop("_mode")
 

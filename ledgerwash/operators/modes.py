@@ -122,8 +122,14 @@ def overwrite_with_mode(
 def fill_with_mode(
     rows: DataFrame, keys: Sequence[str], column: str, row_id: str | None = None
 ) -> DataFrame:
-    """Fill the nulls of ``column`` with their group's mode, leaving all other values alone."""
-    return hold_vote(rows, keys, column, overwrite=False).apply(rows, row_id)
+    """Fill the nulls of ``column`` with their group's mode, leaving all other values alone.
+
+    If the modes are too many to broadcast, only the rows with a gap are shuffled to meet them.
+    """
+    vote, is_gap = hold_vote(rows, keys, column, overwrite=False), named(column).isNull()
+    if vote.modes.size <= BROADCAST_BYTES.of(rows.sparkSession):
+        return vote.apply(rows, row_id)
+    return rows.where(~is_gap).union(vote.apply(rows.where(is_gap), row_id))
 
 
 def with_mode(

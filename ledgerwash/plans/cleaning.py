@@ -33,7 +33,7 @@ from ledgerwash.functions.text import title_case
 from ledgerwash.operators import outliers
 from ledgerwash.operators.canonical import canonical_names, replace_names, vocabulary
 from ledgerwash.operators.columns import apply_to, require_columns, union_all
-from ledgerwash.operators.dependencies import repair_dependency
+from ledgerwash.operators.dependencies import disputed_modes, repair_dependency
 from ledgerwash.operators.duplicates import drop_duplicates, later_copies
 from ledgerwash.operators.lookup import attach
 from ledgerwash.operators.missing import fill_defaults, impute_mean_median, mean_median_fills
@@ -161,19 +161,24 @@ def _classic(
     staged, names, sellers = _learn_names(lines, order, threshold, Profile.CLASSIC)
     lines = replace_names(staged, "produto", names, row_id=order)
     prices = outliers.price_statistics(lines, PRICE_GROUP, "valor")
-    lines, badly_priced = _screen_prices(lines, order, keep_ungrouped=False, statistics=prices)
+    screened = outliers.screen_prices(lines, PRICE_GROUP, "valor", "_fault", prices, order)
+    lines, badly_priced = _split_by_price(screened, keep_ungrouped=False)
     fills = mean_median_fills(lines, ["frete"])
     lines = _classic_amounts(lines, fills)
     complete, incomplete = _require_seller_and_amounts(sellers.apply(lines, order))
     brands = store(group_mode(complete, ["produto"], "marca").select("produto", "mode"))
     lessons = Lessons(names, prices, fills, brands)
-    if sum(own.size > BROADCAST_BYTES.of(raw.sparkSession) for own in (names, prices, brands)) > 1:
+    if _needs_several_shuffles(names, prices, brands):
         branded = _by_one_lookup(staged, lessons, order)
     else:
         branded = with_mode(lines, brands, ["produto"])
     return _outcome(_classic_finish(branded), sellers, [badly_priced, incomplete], order), lessons
 
 
+def _needs_several_shuffles(*lookups: Stored) -> bool:
+    return sum(own.size > BROADCAST_BYTES.of(own.frame.sparkSession) for own in lookups) > 1
+
+
 def _by_one_lookup(staged: DataFrame, lessons: Lessons, order: str) -> DataFrame:
     """The soundly priced lines with amounts and _mode, for a catalogue too large to broadcast.
 
@@ -206,8 +211,14 @@ def _corrected(
     lines = standardize(raw, parse_money_signed, date_layouts)
     staged, names, sellers = _learn_names(lines, order, threshold, Profile.CORRECTED)
     lines = replace_names(staged, "produto", names, row_id=order)
-    lines = repair_dependency(lines, "produto", "marca")
-    lines, badly_priced = _screen_prices(lines, order, keep_ungrouped=True)
+    brands = disputed_modes(lines, "produto", "marca")
+    lines = repair_dependency(lines, "produto", "marca", disputed=brands)
+    prices = outliers.price_statistics(lines, PRICE_GROUP, "valor")
+    if _needs_several_shuffles(names, brands, prices):
+        screened = _screened_by_one_lookup(staged, names, brands, prices, order)
+    else:
+        screened = outliers.screen_prices(lines, PRICE_GROUP, "valor", "_fault", prices, order)
+    lines, badly_priced = _split_by_price(screened, keep_ungrouped=True)
     lines = fill_with_mode(lines, ["cidade"], "frete", order)
     lines = impute_mean_median(lines, ["valor", "frete"])
     lines = apply_to(lines, round_money, ["valor", "frete"])
@@ -217,6 +228,30 @@ def _corrected(
     return _outcome(lines, sellers, [badly_priced, incomplete], order)
 
 
+def _screened_by_one_lookup(
+    staged: DataFrame, names: Stored, brands: Stored, prices: Stored, order: str
+) -> DataFrame:
+    """All lines with their name merged, brand repaired and price judged, by a single join.
+
+    The three steps are taken on the distinct spellings of product and brand. Those are joined as a
+    struct, in which nulls are equal, since a line without a brand still gets its product's name.
+    """
+    spelt = staged.withColumn("_spelling", F.when(F.isnotnull("produto"), F.struct(*PRICE_GROUP)))
+    spellings = checkpoint(spelt.select("_spelling").dropna().distinct())
+    named = replace_names(spellings.select("_spelling", "_spelling.*"), "produto", names)
+    repaired = repair_dependency(named, "produto", "marca", disputed=brands)
+    settled = {name: f"_{name}" for name in PRICE_GROUP}
+    lookup = store(attach(repaired, prices, PRICE_GROUP).withColumnsRenamed(settled))
+    carried = list(settled.values())
+    fault = F.when(all_present(PRICE_GROUP), F.col("_fault")).otherwise(outliers.NO_GROUP)
+    return (
+        outliers.screen_prices(spelt, ["_spelling"], "valor", "_fault", lookup, order, carried)
+        .withColumn("_fault", fault)
+        .withColumns({name: F.coalesce(own, name) for name, own in settled.items()})
+        .drop("_spelling", *carried)
+    )
+
+
 def _outcome(lines: DataFrame, sellers: Vote, rejected: list[DataFrame], order: str) -> Cleaning:
     reasons = union_all(part.select(order, F.col("_reason").alias("reason")) for part in rejected)
     return Cleaning(lines.where(all_present(purchases.REQUIRED_AMOUNTS)), sellers, reasons, order)
@@ -243,15 +278,12 @@ def _learn_names(
     return staged, products, sellers
 
 
-def _screen_prices(
-    lines: DataFrame, order: str, keep_ungrouped: bool, statistics: Stored | None = None
-) -> tuple[DataFrame, DataFrame]:
+def _split_by_price(screened: DataFrame, keep_ungrouped: bool) -> tuple[DataFrame, DataFrame]:
     faults = [
         (reason, F.col("_fault") == fault)
         for reason, fault in _PRICE_REASONS.items()
         if not (keep_ungrouped and fault == outliers.NO_GROUP)
     ]
-    screened = outliers.screen_prices(lines, PRICE_GROUP, "valor", "_fault", statistics, order)
     kept, rejected = _split(screened, faults)
     return kept.drop("_fault"), rejected
 

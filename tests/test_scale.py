@@ -25,6 +25,7 @@ from ledgerwash.plans import prices, standardize
 from ledgerwash.plans.cleaning import clean
 from ledgerwash.purchases import COLUMNS
 from ledgerwash.sources.tables import spread
+from tests.expected.sales import corrected
 from tests.support import assert_rows, rows_of, shuffle_sizes
 
 NO_BROADCASTS = {
@@ -182,9 +183,8 @@ def test_a_vote_and_the_removal_of_repeats_share_one_shuffle(skewed, configure,
     assert moved < 9000 * 960 and largest_share(shared) < 1 / 7
 
 
-@pytest.mark.parametrize(
-    ("profile", "limit", "moves"), [("classic", 2000, 1), ("corrected", 2000, 1), ("classic", 0, 2)]
-)
+@pytest.mark.parametrize("profile", ["classic", "corrected"])
+@pytest.mark.parametrize(("limit", "moves"), [(2000, 1), (0, 2)])
 def test_the_cleaning_moves_wide_lines_once_for_large_votes_and_once_for_a_large_catalogue(
     spark, configure, profile, limit, moves
 ):
@@ -201,6 +201,23 @@ def test_the_cleaning_moves_wide_lines_once_for_large_votes_and_once_for_a_large
     assert_rows(cleaned.groupBy("vendedor").count(), [("Ana", 1500)])
 
 
+def test_the_corrected_cleaning_moves_wide_lines_twice_with_five_large_lookups(spark, configure):
+    configure(NO_BROADCASTS | {"spark.sql.shuffle.partitions": 4})
+    varied = {
+        "id_da_compra": F.expr("line_id DIV 4"),
+        "vendedor": F.expr("IF(line_id % 4 = 0, NULL, 'Ana')"),
+        "produto": F.expr("array('Notebook', 'Notebook', 'Notebok', 'Mesa', NULL)[line_id % 5]"),
+        "marca": F.expr("get(array('Arbo', 'Arbo', 'Arbo', 'Arbo', 'Belu', 'Cima'), line_id % 7)"),
+        "valor": F.expr("CASE line_id % 11 WHEN 0 THEN NULL WHEN 1 THEN '900' ELSE '5' END"),
+        "frete": F.expr("IF(line_id % 53 = 0, NULL, '3')"),
+        "note": F.expr("repeat(md5(CAST(line_id AS STRING)), 90)"),
+    }
+    raw = spark.range(3000).toDF("line_id").withColumns(dict.fromkeys(COLUMNS, F.lit("1")) | varied)
+    lines, cleaned = raw.toArrow().to_pylist(), clean(raw, "corrected").clean_rows()
+    assert_rows(cleaned, corrected(lines).kept)
+    assert sum(shuffle_sizes(cleaned)) < 2.3 * sum(len(line["note"]) for line in lines)
+
+
 def test_a_key_with_thousands_of_statuses_is_spread_over_tasks(spark, configure, monkeypatch):
     configure({"spark.sql.shuffle.partitions": 16})
     tiled, tiles = [], matrices._tiles
