@@ -13,7 +13,7 @@ leaf's ancestors, first within its block and then through the upper tiers, and s
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerwash.functions.columns import named
@@ -120,6 +120,26 @@ class Manifest:
         """
         return self._versions.read(numbered=True)
 
+    def proofs_in(self, version: Row) -> DataFrame:
+        """The ``proofs`` of all leaves as they stand in ``version``, a row of ``versions``.
+
+        They are read from the shared blocks and the version's own nodes, without any shuffle.
+        """
+        is_edited = F.least(*(F.col(name) == version[name] for name in PLACE))
+        leaf, path, subroot = map(F.col, ("leaf", "path", "subroot"))
+        replaced = merkle_paths.copy_path(merkle_paths.new_leaf(leaf), path)["digest"]
+        edited = self.proofs().where(is_edited)
+        sides, height = edited.select("path.is_left", F.array_position(replaced, subroot)).first()
+        copies, is_in_tree = [node.digest for node in version.nodes], F.col("tree") == version.tree
+        return self.proofs().withColumns(
+            {
+                "leaf": F.when(is_edited, copies[0]).otherwise(leaf),
+                "path": merkle_paths.past_copies(path, sides, copies),
+                "subroot": F.when(is_in_tree, copies[height - 1]).otherwise(subroot),
+                "root": F.lit(version.root),
+            }
+        )
+
 
 def write_manifest(
     documents: DataFrame,

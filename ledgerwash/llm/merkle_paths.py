@@ -5,7 +5,7 @@ only child. A *path* leads from a node up to a root. Each of its steps has the n
 null if it has none, and whether that ``is_left`` of it.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -79,6 +79,24 @@ def copy_path(nodes: Column, path: Column) -> Column:
     return F.aggregate(path, nodes, copied)
 
 
+def past_copies(path: Column, sides: Sequence[bool], copies: Sequence[str]) -> Column:
+    """A path of the original tree, as it runs in a version whose own digests are ``copies``.
+
+    ``sides`` is the is_left of each step of the edited leaf's path. Seen from the root, the two
+    paths part where they first take different sides. Only the sibling there is a copy.
+    """
+    edited = F.lit(list(reversed(sides))).cast("array<boolean>")
+    differs = F.zip_with(F.reverse(path), edited, lambda step, side: step["is_left"] != side)
+    fork = F.array_position(differs, True).cast("int")
+    copy = F.get(F.lit(list(reversed(copies))), fork)
+
+    def in_version(step: Column, height: Column) -> Column:
+        is_fork = height == F.array_size(path) - fork
+        return step.withField("sibling", F.when(is_fork, copy).otherwise(step["sibling"]))
+
+    return F.transform(path, in_version)
+
+
 def _in_order(own: Column, step: Column) -> tuple[Column, Column]:
     sibling, is_left = step["sibling"], step["is_left"]
     return F.when(is_left, sibling).otherwise(own), F.when(is_left, own).otherwise(sibling)

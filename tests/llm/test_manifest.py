@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgerwash.llm import jobs
 from ledgerwash.llm.manifest import FIELDS, Manifest, write_manifest
+from ledgerwash.llm.merkle_paths import fold
 from tests.llm.corpus import CLASHING_NAMES, odd_documents
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, shuffle_sizes
 
 SCHEMA = "doc_id bigint, source string, lang string, n_chars bigint, text string"
 
@@ -109,12 +110,34 @@ def test_a_version_copies_one_path_and_shares_all_other_nodes(spark, tmp_path):
         ]
 
 
+def test_a_version_proves_every_leaf_as_a_rebuilt_tree_would(spark, tmp_path):
+    rows = uneven_rows()
+    manifest = write_manifest(spark.createDataFrame(rows, SCHEMA), str(tmp_path), block_height=4)
+    # A leaf that is its group's subroot, one of the largest group, and one of the last group.
+    edited = {leaf((*rows[at][:4], "rewritten")): at for at in (3, 20, 70)}
+    edits = edit_table(spark, ((leaf(rows[at]), new) for new, at in edited.items()))
+    for version in manifest.add_versions(edits).collect():
+        at = edited.pop(version.nodes[0].digest)
+        rebuilt = [*rows[:at], (*rows[at][:4], "rewritten"), *rows[at + 1 :]]
+        proofs = manifest.proofs_in(version).select(
+            *("doc_id", "leaf", "subroot", "root"),
+            F.sha2(F.array_join("path.sibling", ""), 256),
+            fold(F.col("leaf"), F.col("path")),
+        )
+        assert_rows(proofs, (row[:-1] for row in brute_force(rebuilt, {})))
+        assert shuffle_sizes(proofs) == []
+    assert not edited
+
+
 def test_a_lone_row_is_its_own_root_and_takes_one_edit_at_a_time(spark, tmp_path):
     row = (1, None, None, None, "")
     manifest = write_manifest(spark.createDataFrame([row], SCHEMA), str(tmp_path))
     assert manifest.root() == digest("1:1---0:") and manifest.proofs().first().path == []
     with pytest.raises(ValueError, match="several edits"):
         manifest.add_versions(edit_table(spark, [(leaf(row), "a"), (leaf(row), "b")]))
+    version = manifest.add_versions(edit_table(spark, [(leaf(row), "a")])).first()
+    proofs = manifest.proofs_in(version).select("leaf", "path", "subroot", "root")
+    assert rows_of(proofs) == [("a", [], "a", "a")]
 
 
 def test_an_empty_table_has_no_root(spark, tmp_path):
