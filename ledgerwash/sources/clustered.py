@@ -5,8 +5,8 @@ leading keys of each of its files. A lookup first asks the filters which files m
 keys, opens only those files, and has Parquet skip all pages but the ones around those keys. So it
 reads about one page per key that exists, however the keys are scattered.
 
-Keys that are too many to collect meet the filters on the executors, so new keys cost no reading of
-rows however many they are. If too many pass, each file is read from its first hit to its last.
+Keys that are too many to collect meet the filters on the executors, which turn away nearly all
+new keys. If too many pass, each file is read from its first hit to its last.
 """
 
 import math
