@@ -4,6 +4,8 @@ The folder holds ``documents``, ``labels``, ``embeddings`` and ``benchmark``. Ea
 operator over a whole table, and reports counts and digests per row in place of the texts.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from ledgerwash.llm.merkle_paths import fold
 from ledgerwash.llm.packing import pack_documents
 from ledgerwash.llm.positional_index import build_index
 from ledgerwash.llm.rule_cascade import filter_by_rules, prose_rules
-from ledgerwash.llm.secret_ledger import BASE_RULES, SecretLedger
+from ledgerwash.llm.secret_ledger import BASE_RULES, FORMAT_RULES, SecretLedger
 from ledgerwash.llm.sentence_spans import remove_repeated_sentences
 from ledgerwash.llm.simhash import group_near_duplicates
 from ledgerwash.llm.suffix_index import remove_repeated_strings
@@ -157,8 +159,12 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """List each document's secrets. A rerun with the same ``output_dir`` scans only new texts."""
-    ledger = SecretLedger(spark, f"{output_folder(spark, output_dir)}/ledger")
+    """List each document's secrets. A rerun with the same ``output_dir`` scans only new texts.
+
+    The span of a base rule is its whole match, so that of an assignment starts at the name.
+    """
+    rules = [*(replace(rule, whole_match=True) for rule in BASE_RULES), *FORMAT_RULES]
+    ledger = SecretLedger(spark, f"{output_folder(spark, output_dir)}/ledger", rules)
     kinds = [rule.kind for rule in BASE_RULES]
 
     def of_kinds(*wanted: str) -> Column:
