@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerwash.functions.columns import all_present, quoted
 from ledgerwash.operators.canonical import vocabulary
-from ledgerwash.operators.lookup import attach
+from ledgerwash.operators.lookup import attach, sift
 from ledgerwash.operators.seeds import earliest_pairs, in_order_seen
 from ledgerwash.scratch import Stored, checkpoint, store
 
@@ -38,6 +38,16 @@ def later_copies(rows: DataFrame, order: str) -> DataFrame:
     )
 
 
+def possible_copies(rows: DataFrame, telling: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Part the rows that may equal another in the ``telling`` columns from those that can't.
+
+    All copies of a row are in the first part. Only a hash per row is shuffled to find them.
+    """
+    hashed = F.xxhash64(*map(quoted, telling))
+    shared = rows.groupBy(hashed.alias("hash")).count().where("count > 1").select("hash")
+    return sift(rows, hashed, shared)
+
+
 def near_duplicates(
     rows: DataFrame, order: str, same: Sequence[Column], name: Column, threshold: int
 ) -> DataFrame:

@@ -7,12 +7,12 @@ and come here for the join.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from ledgerwash.functions.columns import all_present, named, quoted
-from ledgerwash.scratch import Stored, store
+from ledgerwash.scratch import Stored, checkpoint, store
 from ledgerwash.settings import BROADCAST_BYTES, ROWS_PER_SALT, SHUFFLE_PARTITIONS
 
 # A key is split once this many of its rows turn up in the sample that looks for hot keys.
@@ -20,6 +20,8 @@ _SAMPLED_PER_SALT = 20
 # The list of hot keys is broadcast. Any key beyond it holds less than 0.01% of the rows.
 _MOST_HOT_KEYS = 10_000
 _SALTS_PER_PARTITION = 4
+# What a word of 64 bits costs in a join's hash table.
+_WORD_BYTES = 64
 
 
 def attach(
@@ -61,6 +63,49 @@ def attach(
     return joined.selectExpr(*map(quoted, in_order))
 
 
+def sift(rows: DataFrame, hashed: Column, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Part the rows whose 64-bit hash may be in the column ``wanted`` from those where it isn't.
+
+    No row moves: the wanted hashes are folded into a bitmap that can always be broadcast. The
+    fuller that gets, the more other rows land in the first part, so an exact step must follow.
+    """
+    words = max(1, BROADCAST_BYTES.of(rows.sparkSession) // _WORD_BYTES)
+    word, bit = f"pmod(shiftright(_hash, 6), {words})", "shiftleft(1L, int(_hash & 63))"
+    bitmap = checkpoint(
+        wanted.toDF("_hash")
+        .groupBy(F.expr(word).alias("_word"))
+        .agg(F.bit_or(F.expr(bit)).alias("_bits"))
+    )
+    placed = rows.withColumn("_hash", hashed).withColumn("_word", F.expr(word))
+    met = placed.join(F.broadcast(bitmap), "_word", "left")
+    passes, columns = F.expr(f"(coalesce(_bits, 0) & {bit}) != 0"), list(map(quoted, rows.columns))
+    return met.where(passes).select(columns), met.where(~passes).select(columns)
+
+
+def fetch(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """An inner ``attach`` for a lookup that most rows miss. Those go before any shuffle."""
+    stored = store(lookup)
+    candidates, _ = _sifted_by_key(rows, stored, key)
+    return attach(candidates, stored, [key], "inner")
+
+
+def exclude(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """The rows that miss a lookup, for when most do. Most of them are never shuffled."""
+    stored = store(lookup)
+    candidates, others = _sifted_by_key(rows, stored, key)
+    unmatched = attach(candidates, stored, [key], "left_anti")
+    return unmatched if others is None else others.union(unmatched)
+
+
+def _sifted_by_key(rows: DataFrame, lookup: Stored, key: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows that may meet the lookup, and the others if parting them saves a shuffle."""
+    hash_alike = rows.select(named(key)).dtypes == lookup.frame.select(named(key)).dtypes
+    if not hash_alike or lookup.size <= BROADCAST_BYTES.of(rows.sparkSession):
+        return rows, None
+    hashed = F.xxhash64(named(key))
+    return sift(rows, hashed, lookup.frame.select(hashed))
+
+
 def _salted_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -20,13 +20,13 @@ with the lines, can share a shuffle with the removal of repeats.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwash import purchases
-from ledgerwash.functions.columns import all_present, first_label
+from ledgerwash.functions.columns import all_present, first_label, quoted
 from ledgerwash.functions.dates import ISO_LAYOUT
 from ledgerwash.functions.numbers import clamp_min, line_total, parse_money_signed, round_money
 from ledgerwash.functions.text import title_case
@@ -34,7 +34,7 @@ from ledgerwash.operators import outliers
 from ledgerwash.operators.canonical import canonical_names, replace_names, vocabulary
 from ledgerwash.operators.columns import apply_to, require_columns, union_all
 from ledgerwash.operators.dependencies import disputed_modes, repair_dependency
-from ledgerwash.operators.duplicates import drop_duplicates, later_copies
+from ledgerwash.operators.duplicates import drop_duplicates, later_copies, possible_copies
 from ledgerwash.operators.lookup import attach
 from ledgerwash.operators.missing import fill_defaults, impute_mean_median, mean_median_fills
 from ledgerwash.operators.modes import Vote, fill_with_mode, group_mode, hold_vote, with_mode
@@ -52,6 +52,9 @@ _PRICE_REASONS = {
 
 _LEARNED_FROM = (PURCHASE_ID, "produto", "marca", "valor", "quantidade", "frete", "vendedor")
 
+# Few lines agree in these columns without being repeats, and settling sellers changes none of them.
+_TELLING = (PURCHASE_ID, "produto", "total")
+
 
 class Profile(StrEnum):
     """Which rules to clean by."""
@@ -76,7 +79,7 @@ class Cleaning:
     @cached_property
     def kept(self) -> DataFrame:
         """The cleaned lines, repeats still included."""
-        return self.sellers.apply(self.unsettled, self.order).where(F.isnotnull("vendedor"))
+        return self._sold(self.unsettled)
 
     def clean_rows(self) -> DataFrame:
         """The distinct cleaned lines."""
@@ -85,13 +88,23 @@ class Cleaning:
 
     def traced_rows(self) -> DataFrame:
         """The distinct cleaned lines, each with the first raw line that it comes from."""
-        return drop_duplicates(self.kept, self.order)
+        suspects, singles = self._suspects_and_singles
+        return self._sold(singles).unionByName(drop_duplicates(suspects, self.order))
 
     def dropped_lines(self) -> DataFrame:
         """Every other line: ``order``, reason and, for a repeat, duplicate_of."""
         repeats = later_copies(self.kept, self.order).select(self.order, "duplicate_of")
         return union_all([self.rejected, repeats.withColumn("reason", F.lit("duplicate"))])
 
+    @cached_property
+    def _suspects_and_singles(self) -> tuple[DataFrame, DataFrame]:
+        """The kept lines that may have a copy, and the unsettled lines that surely have none."""
+        suspects, singles = possible_copies(self.unsettled, _TELLING)
+        return stage(self._sold(suspects)), singles
+
+    def _sold(self, lines: DataFrame) -> DataFrame:
+        return self.sellers.apply(lines, self.order).where(F.isnotnull("vendedor"))
+
 
 @dataclass(frozen=True)
 class Lessons:
@@ -123,14 +136,36 @@ def clean(
     """
     require_columns(raw, [order, *purchases.REQUIRED_COLUMNS])
     if Profile(profile) is Profile.CLASSIC:
-        return _classic(raw, order, threshold, date_layouts)[0]
-    return _corrected(raw, order, threshold, date_layouts)
+        return _classic(_classic_lines(raw, date_layouts), order, threshold)[0]
+    lines = standardize(_without_stated_total(raw), parse_money_signed, date_layouts)
+    return _corrected(lines, order, threshold)
+
+
+def clean_versions(
+    raw: DataFrame,
+    versions: Sequence[str],
+    order: str = "line_id",
+    threshold: int = PRODUCT_SIMILARITY,
+) -> list[Cleaning]:
+    """Clean several versions of an export by the classic rules, each with its own statistics.
+
+    ``versions`` names boolean columns that tell which lines each one has. A line that is in
+    several versions is standardised only once.
+    """
+    require_columns(raw, [order, *versions, *purchases.REQUIRED_COLUMNS])
+    staged = stage(_classic_lines(raw))
+
+    def clean_version(version: str) -> Cleaning:
+        lines = staged.where(quoted(version)).drop(*versions)
+        return _classic(lines, order, threshold, is_staged=True)[0]
+
+    return concurrently(raw.sparkSession, *(partial(clean_version, name) for name in versions))
 
 
 def learn(raw: DataFrame, order: str = "line_id", threshold: int = PRODUCT_SIMILARITY) -> Lessons:
     """The names and statistics that the classic cleaning finds in raw purchase lines."""
     require_columns(raw, [order, *purchases.REQUIRED_COLUMNS])
-    return _classic(raw.select(order, *_LEARNED_FROM), order, threshold, (ISO_LAYOUT,))[1]
+    return _classic(_classic_lines(raw.select(order, *_LEARNED_FROM)), order, threshold)[1]
 
 
 def apply_lessons(lines: DataFrame, lessons: Lessons) -> DataFrame:
@@ -153,12 +188,20 @@ def with_total(lines: DataFrame) -> DataFrame:
     return lines.withColumn("total", line_total(*map(F.col, ("valor", "quantidade", "frete"))))
 
 
+def _without_stated_total(raw: DataFrame) -> DataFrame:
+    """Both profiles overwrite the total, so the stated one needn't be parsed and staged."""
+    return apply_to(raw, lambda _: F.lit(None).cast("double"), ["total"])
+
+
+def _classic_lines(raw: DataFrame, date_layouts: Sequence[str] = (ISO_LAYOUT,)) -> DataFrame:
+    # Product names are merged in their original case, and only the winners are title-cased.
+    return standardize(_without_stated_total(raw), date_layouts=date_layouts, produto=product_name)
+
+
 def _classic(
-    raw: DataFrame, order: str, threshold: int, date_layouts: Sequence[str]
+    lines: DataFrame, order: str, threshold: int, is_staged: bool = False
 ) -> tuple[Cleaning, Lessons]:
-    # Product names are merged in their original case, and only the winners are title-cased.
-    lines = standardize(raw, date_layouts=date_layouts, produto=product_name)
-    staged, names, sellers = _learn_names(lines, order, threshold, Profile.CLASSIC)
+    staged, names, sellers = _learn_names(lines, order, threshold, Profile.CLASSIC, is_staged)
     lines = replace_names(staged, "produto", names, row_id=order)
     prices = outliers.price_statistics(lines, PRICE_GROUP, "valor")
     screened = outliers.screen_prices(lines, PRICE_GROUP, "valor", "_fault", prices, order)
@@ -205,11 +248,8 @@ def _classic_finish(branded: DataFrame) -> DataFrame:
     return lines.withColumn("marca", F.coalesce("_mode", "marca")).drop("_mode")
 
 
-def _corrected(
-    raw: DataFrame, order: str, threshold: int, date_layouts: Sequence[str]
-) -> Cleaning:
-    lines = standardize(raw, parse_money_signed, date_layouts)
-    staged, names, sellers = _learn_names(lines, order, threshold, Profile.CORRECTED)
+def _corrected(lines: DataFrame, order: str, threshold: int, is_staged: bool = False) -> Cleaning:
+    staged, names, sellers = _learn_names(lines, order, threshold, Profile.CORRECTED, is_staged)
     lines = replace_names(staged, "produto", names, row_id=order)
     brands = disputed_modes(lines, "produto", "marca")
     lines = repair_dependency(lines, "produto", "marca", disputed=brands)
@@ -258,7 +298,7 @@ def _outcome(lines: DataFrame, sellers: Vote, rejected: list[DataFrame], order:
 
 
 def _learn_names(
-    lines: DataFrame, order: str, threshold: int, profile: Profile
+    lines: DataFrame, order: str, threshold: int, profile: Profile, is_staged: bool
 ) -> tuple[DataFrame, Stored, Vote]:
     """The staged lines, the mapping that merges their product names, and the vote on sellers.
 
@@ -271,7 +311,7 @@ def _learn_names(
         return store(apply_to(mapping, title_case, ["canonical"]) if is_classic else mapping)
 
     def stage_and_vote() -> tuple[DataFrame, Vote]:
-        staged = stage(lines)
+        staged = lines if is_staged else stage(lines)
         return staged, hold_vote(staged, [PURCHASE_ID], "vendedor", overwrite=is_classic)
 
     products, (staged, sellers) = concurrently(lines.sparkSession, merge_products, stage_and_vote)

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwash.feed import VERSION, latest_per_line
+from ledgerwash.operators.lookup import fetch
 from ledgerwash.operators.snapshots import row_changes
 from ledgerwash.overlap import concurrently
-from ledgerwash.plans.cleaning import clean
+from ledgerwash.plans.cleaning import Cleaning, clean, clean_versions
 from ledgerwash.purchases import CLEAN_LINE_SCHEMA, COLUMNS, RAW_LINE_SCHEMA
 from ledgerwash.scratch import output_folder
 from ledgerwash.sources.batches import AppendTable, KeyedTable
@@ -28,9 +29,13 @@ class Ledger:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = KeyedTable(spark, path, _LEDGER_SCHEMA, ["line_id"])
 
+    def exists(self) -> bool:
+        """Whether anything has been stored yet."""
+        return self._table.next_batch() > 0
+
     def start_from(self, export: DataFrame) -> None:
         """Store an export as the first content, unless the ledger exists already."""
-        if self._table.next_batch() == 0:
+        if not self.exists():
             untouched = {
                 "message_id": F.lit(None).cast("bigint"),
                 "event_time": F.lit(None).cast("timestamp"),
@@ -58,7 +63,7 @@ def merge_corrections(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the feed's corrections, new lines and deletions into the ledger, and return it."""
-    ledger = Ledger(spark, f"{output_folder(spark, output_dir)}/ledger")
+    ledger = _ledger(spark, output_folder(spark, output_dir))
     ledger.start_from(read_export(spark, data_dir))
     ledger.merge(read_table(spark, data_dir, FEED))
     return ledger.lines()
@@ -80,13 +85,19 @@ def clean_sales_refresh(
     """
     output_dir = output_folder(spark, output_dir)
     published = published_table(spark, output_dir)
+    export, old, new = read_export(spark, data_dir), None, None
+    # A ledger from an earlier run may have started from another export, or met other feeds.
+    is_first_run = published.next_batch() == 0 and not _ledger(spark, output_dir).exists()
+    corrected = merge_corrections(spark, data_dir, output_dir)
+    if is_first_run:
+        old, new = _clean_before_and_after(export, read_table(spark, data_dir, FEED), corrected)
 
     def publish_first_version() -> None:
         if published.next_batch() == 0:
-            published.replace(clean(read_export(spark, data_dir)).clean_rows(), 0)
+            published.replace((old or clean(export)).traced_rows().drop("line_id"), 0)
 
     def clean_corrected_ledger() -> DataFrame:
-        return clean(merge_corrections(spark, data_dir, output_dir).drop("message_id")).clean_rows()
+        return (new or clean(corrected.drop("message_id"))).traced_rows().drop("line_id")
 
     _, new_rows = concurrently(spark, publish_first_version, clean_corrected_ledger)
     schema = f"change string, {CLEAN_LINE_SCHEMA}"
@@ -96,3 +107,18 @@ def clean_sales_refresh(
     changes = change_sets.read([batch])
     published.merge(changes, batch, delete_where=F.col("change") == "delete")
     return changes
+
+
+def _ledger(spark: SparkSession, output_dir: str) -> Ledger:
+    return Ledger(spark, f"{output_dir}/ledger")
+
+
+def _clean_before_and_after(
+    export: DataFrame, feed: DataFrame, corrected: DataFrame
+) -> list[Cleaning]:
+    """Clean an export and the ledger made of it and a feed, which share the untouched lines."""
+    current = corrected.withColumns({"_old": F.isnull("message_id"), "_new": F.lit(True)})
+    touched = feed.select("line_id").distinct()
+    superseded = fetch(export.select("line_id", *COLUMNS), touched, "line_id")
+    earlier = superseded.withColumns({"_old": F.lit(True), "_new": F.lit(False)})
+    return clean_versions(current.drop("message_id").unionByName(earlier), ["_old", "_new"])

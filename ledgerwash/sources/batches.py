@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from ledgerwash.functions.columns import quoted
 from ledgerwash.operators.columns import union_all
-from ledgerwash.operators.lookup import attach
+from ledgerwash.operators.lookup import exclude
 from ledgerwash.sources.files import OwnFolder, exists, finished_folders
 from ledgerwash.sources.publishing import Draft, publish
 
@@ -137,7 +137,7 @@ class KeyedTable:
             return changed
         # As a struct, a key with nulls in it still matches.
         key = F.struct(*self._keys).alias("_key")
-        untouched = attach(rows.select("*", key), changes.select(key), ["_key"], "left_anti")
+        untouched = exclude(rows.select("*", key), changes.select(key), "_key")
         return untouched.drop("_key").unionByName(changed)
 
     def _write(self, table: AppendTable, rows: DataFrame, batch: int) -> None:

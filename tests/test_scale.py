@@ -17,7 +17,7 @@ from ledgerwash import scratch, settings
 from ledgerwash.functions import similarity
 from ledgerwash.operators import matrices
 from ledgerwash.operators.buckets import join_buckets
-from ledgerwash.operators.lookup import attach
+from ledgerwash.operators.lookup import attach, fetch
 from ledgerwash.operators.modes import hold_vote, overwrite_with_mode
 from ledgerwash.operators.snapshots import value_transitions
 from ledgerwash.overlap import concurrently
@@ -25,7 +25,7 @@ from ledgerwash.plans import prices, standardize
 from ledgerwash.plans.cleaning import clean
 from ledgerwash.purchases import COLUMNS
 from ledgerwash.sources.tables import spread
-from tests.expected.sales import corrected
+from tests.expected.sales import classic, corrected
 from tests.support import assert_rows, rows_of, shuffle_sizes
 
 NO_BROADCASTS = {
@@ -218,6 +218,32 @@ def test_the_corrected_cleaning_moves_wide_lines_twice_with_five_large_lookups(s
     assert sum(shuffle_sizes(cleaned)) < 2.3 * sum(len(line["note"]) for line in lines)
 
 
+@pytest.mark.parametrize("key_type", ["bigint", "int"])
+def test_a_fetch_through_a_crowded_bitmap_equals_a_plain_join(skewed, lookup, configure, key_type):
+    configure(NO_BROADCASTS | {settings.BROADCAST_BYTES.name: 6400})
+    lookup = lookup.withColumn("key", F.col("key").cast(key_type))
+    fetched = fetch(skewed, lookup, "key")
+    assert_rows(fetched, rows_of(skewed.join(lookup, "key").select(fetched.columns)))
+
+
+@pytest.fixture
+def wide_lines(spark):
+    """Of 100 lines, one repeats another but for its seller, and one also has another state."""
+    varied = {
+        "id_da_compra": F.expr("IF(line_id % 50 = 1, line_id - 1, line_id)"),
+        "vendedor": F.expr("IF(line_id % 50 IN (1, 2), NULL, 'Ana')"),
+        "estado": F.expr("repeat(md5(string(line_id - int(line_id % 100 = 1))), 90)"),
+    }
+    lines = spark.range(3000).toDF("line_id")
+    return lines.withColumns(dict.fromkeys(COLUMNS, F.lit("1")) | varied)
+
+
+def test_tracing_moves_only_the_lines_that_may_have_a_copy(wide_lines):
+    traced = clean(wide_lines).traced_rows()
+    assert sum(shuffle_sizes(traced)) < 10**6
+    assert_rows(traced, classic(wide_lines.toArrow().to_pylist()).kept)
+
+
 def test_a_key_with_thousands_of_statuses_is_spread_over_tasks(spark, configure, monkeypatch):
     configure({"spark.sql.shuffle.partitions": 16})
     tiled, tiles = [], matrices._tiles

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from ledgerwash.plans import accounting, ledger, names, standardize
+from ledgerwash.plans import accounting, cleaning, ledger, names, standardize
 from ledgerwash.scratch import store
 from ledgerwash.settings import COLLECTED_KEYS
 from ledgerwash.sources.batches import KeyedTable
@@ -158,6 +158,22 @@ def test_a_refresh_that_stops_before_publishing_can_be_repeated(
     assert ledger.clean_sales_refresh(spark, tables.folder, str(tmp_path)).isEmpty()
 
 
+def test_a_first_refresh_standardises_untouched_lines_once(spark, odd_shop, tmp_path, monkeypatch):
+    export, feed = odd_shop["purchase_export"][:80], odd_shop["purchase_feed"][:40]
+    tables = Tables(write_tables(tmp_path / "in", purchase_export=export, purchase_feed=feed))
+    counts, standardized = [], cleaning.standardize
+
+    def counted(raw, **rules):
+        counts.append(raw.count())
+        return standardized(raw, **rules)
+
+    monkeypatch.setattr(cleaning, "standardize", counted)
+    changes = ledger.clean_sales_refresh(spark, tables.folder, str(tmp_path))
+    assert_rows(changes, expected_ledger.clean_sales_refresh(tables))
+    merged = expected_ledger.merge_corrections(tables)
+    assert sum(counts) == len(export) + sum(row["message_id"] is not None for row in merged)
+
+
 def test_merging_the_same_names_again_changes_nothing(spark, odd_shop, tmp_path):
     for _ in range(2):
         dictionary = names.extend_name_dictionary(spark, odd_shop.folder, str(tmp_path))
