@@ -11,7 +11,7 @@ from ledgerwash.functions.numbers import to_number
 from ledgerwash.operators.columns import melt, one_row_each, union_all
 from ledgerwash.operators.lookup import attach
 from ledgerwash.overlap import concurrently
-from ledgerwash.plans.cleaning import Profile, clean
+from ledgerwash.plans.cleaning import Profile, clean, clean_by_both_profiles
 from ledgerwash.plans.standardize import sale_month, with_amounts
 from ledgerwash.purchases import AMOUNTS, PURCHASE_ID, TEXT_COLUMNS
 from ledgerwash.scratch import output_folder
@@ -85,9 +85,10 @@ def profile_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     It counts the lines, and those delivered with two different totals, and sums both totals.
     """
     raw = read_export(spark, data_dir)
+    cleanings = clean_by_both_profiles(raw)
 
     def outcomes(profile: Profile) -> DataFrame:
-        cleaning = clean(raw, profile)
+        cleaning = cleanings[profile]
         delivered = cleaning.traced_rows().selectExpr("line_id", "'delivered' AS reason", "total")
         known = union_all([delivered, cleaning.rejected])
         return known.toDF("line_id", f"{profile}_outcome", f"{profile}_total")

@@ -29,10 +29,10 @@ from ledgerwash import purchases
 from ledgerwash.functions.columns import all_present, first_label, quoted
 from ledgerwash.functions.dates import ISO_LAYOUT
 from ledgerwash.functions.numbers import clamp_min, line_total, parse_money_signed, round_money
-from ledgerwash.functions.text import title_case
+from ledgerwash.functions.text import strip_special, title_case
 from ledgerwash.operators import outliers
 from ledgerwash.operators.canonical import canonical_names, replace_names, vocabulary
-from ledgerwash.operators.columns import apply_to, require_columns, union_all
+from ledgerwash.operators.columns import apply_to, coerce_numeric, require_columns, union_all
 from ledgerwash.operators.dependencies import disputed_modes, repair_dependency
 from ledgerwash.operators.duplicates import drop_duplicates, later_copies, possible_copies
 from ledgerwash.operators.lookup import attach
@@ -162,6 +162,26 @@ def clean_versions(
     return concurrently(raw.sparkSession, *(partial(clean_version, name) for name in versions))
 
 
+def clean_by_both_profiles(
+    raw: DataFrame, order: str = "line_id", threshold: int = PRODUCT_SIMILARITY
+) -> dict[Profile, Cleaning]:
+    """What ``clean`` gives under each profile, with the text work that they share done once.
+
+    They read only products and prices differently, so the staged lines hold those in both forms.
+    """
+    require_columns(raw, [order, *purchases.REQUIRED_COLUMNS])
+    product = title_case(strip_special(F.col("produto")))
+    doubled = raw.withColumns({"_produto": product, "_valor": F.col("valor")})
+    staged = stage(_classic_lines(coerce_numeric(doubled, ["_valor"], parse_money_signed)))
+    reread = staged.withColumns({"produto": F.col("_produto"), "valor": F.col("_valor")})
+    (classic, _), corrected = concurrently(
+        raw.sparkSession,
+        partial(_classic, staged.drop("_produto", "_valor"), order, threshold, is_staged=True),
+        partial(_corrected, reread.drop("_produto", "_valor"), order, threshold, is_staged=True),
+    )
+    return {Profile.CLASSIC: classic, Profile.CORRECTED: corrected}
+
+
 def learn(raw: DataFrame, order: str = "line_id", threshold: int = PRODUCT_SIMILARITY) -> Lessons:
     """The names and statistics that the classic cleaning finds in raw purchase lines."""
     require_columns(raw, [order, *purchases.REQUIRED_COLUMNS])

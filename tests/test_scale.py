@@ -7,6 +7,7 @@ import time
 from pathlib import Path
 from threading import Barrier
 from types import SimpleNamespace
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -21,10 +22,11 @@ from ledgerwash.operators.lookup import attach, fetch
 from ledgerwash.operators.modes import hold_vote, overwrite_with_mode
 from ledgerwash.operators.snapshots import value_transitions
 from ledgerwash.overlap import concurrently
-from ledgerwash.plans import prices, standardize
+from ledgerwash.plans import accounting, cleaning, prices, standardize
 from ledgerwash.plans.cleaning import clean
 from ledgerwash.purchases import COLUMNS
 from ledgerwash.sources.tables import spread
+from tests.expected.accounting import profile_differences
 from tests.expected.sales import classic, corrected
 from tests.support import assert_rows, rows_of, shuffle_sizes
 
@@ -244,6 +246,14 @@ def test_tracing_moves_only_the_lines_that_may_have_a_copy(wide_lines):
     assert_rows(traced, classic(wide_lines.toArrow().to_pylist()).kept)
 
 
+def test_comparing_the_profiles_standardises_the_export_once(spark, odd_shop, monkeypatch):
+    standardized = Mock(wraps=cleaning.standardize)
+    monkeypatch.setattr(cleaning, "standardize", standardized)
+    compared = accounting.profile_differences(spark, odd_shop.folder)
+    assert_rows(compared, profile_differences(odd_shop))
+    assert standardized.call_count == 1
+
+
 def test_a_key_with_thousands_of_statuses_is_spread_over_tasks(spark, configure, monkeypatch):
     configure({"spark.sql.shuffle.partitions": 16})
     tiled, tiles = [], matrices._tiles
