@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwash.functions.columns import all_present, named
-from ledgerwash.operators.columns import melt, one_row_each, union_all
+from ledgerwash.operators.columns import melt, union_all
 from ledgerwash.operators.lookup import attach
 from ledgerwash.operators.modes import group_mode, with_mode
 from ledgerwash.operators.quantiles import value_counts
-from ledgerwash.scratch import Stored, checkpoint, store
+from ledgerwash.scratch import Stored, checkpoint, stage, store
 
 TIE_SEPARATOR = "|"
 
@@ -86,41 +86,43 @@ def dependency_strength(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     entries_to_change is what a majority repair would rewrite, and strength is the share of entries
     that it would leave alone. The table is read once, and each unordered pair is counted once.
+
+    Each pair is counted in tasks of its own. A task's memory thus depends on its share of the
+    rows, but not on how many columns are compared.
     """
-    pairs = list(combinations(columns, 2))
-    text = {name: named(name).cast("string") for name in columns}
-    cells = (cell for a, b in pairs for cell in (F.lit(a), F.lit(b), text[a], text[b]))
-    pair_columns = ("a", "b", "a_value", "b_value")
-    counts = (
-        rows.select(F.stack(F.lit(len(pairs)), *cells).alias(*pair_columns))
-        .dropna()
-        .groupBy(*pair_columns)
-        .count()
+    texts = (named(name).cast("string").alias(f"_{place}") for place, name in enumerate(columns))
+    staged = stage(rows.select(*texts))
+    tallies = (
+        _tally_both_ways(staged.select(a_text, b_text), a, b)
+        for (a, a_text), (b, b_text) in combinations(zip(columns, staged.columns), 2)
     )
-    both_ways = F.stack(F.lit(2), "a", "b", "a_value", "b", "a", "b_value")
+    strength = 1 - F.try_divide("entries_to_change", "entries")
+    return union_all(tallies).withColumn("strength", strength)
+
+
+def _tally_both_ways(values: DataFrame, a: str, b: str) -> DataFrame:
+    """The two rows of ``dependency_strength`` for the values of two columns, less the strength."""
+    counts = values.toDF("a", "b").dropna().groupBy("a", "b").count()
     groups = (
-        counts.select(both_ways.alias("determinant", "dependent", "value"), "count")
-        .groupBy("determinant", "dependent", "value")
+        counts.select(F.posexplode(F.array("a", "b")).alias("side", "value"), "count")
+        .groupBy("side", "value")
         .agg(F.sum("count").alias("members"), F.max("count").alias("majority"))
     )
-    placeholders = (
-        one_row_each(rows.sparkSession, "determinant", columns)
-        .withColumn("dependent", F.explode(F.lit(list(columns))))
-        .where("determinant != dependent")
-        .withColumns({"members": F.lit(0), "majority": F.lit(0)})
-    )
     outvoted = F.col("members") - F.col("majority")
-    return (
-        union_all([groups, placeholders])
-        .groupBy("determinant", "dependent")
-        .agg(
-            F.sum("members").alias("entries"),
-            F.count("value").alias("group_count"),
-            F.count_if(outvoted > 0).alias("conflicting_groups"),
-            F.sum(outvoted).alias("entries_to_change"),
+
+    def tally(side: int, determinant: str, dependent: str) -> Column:
+        is_own = F.col("side") == side
+        return F.struct(
+            F.lit(determinant).alias("determinant"),
+            F.lit(dependent).alias("dependent"),
+            F.zeroifnull(F.sum(F.when(is_own, F.col("members")))).alias("entries"),
+            F.count_if(is_own).alias("group_count"),
+            F.count_if(is_own & (outvoted > 0)).alias("conflicting_groups"),
+            F.zeroifnull(F.sum(F.when(is_own, outvoted))).alias("entries_to_change"),
         )
-        .withColumn("strength", 1 - F.try_divide("entries_to_change", "entries"))
-    )
+
+    both = F.array(tally(0, a, b), tally(1, b, a)).alias("both")
+    return groups.agg(both).select(F.inline("both"))
 
 
 def group_conflicts(rows: DataFrame, key: str, values: Mapping[str, Column]) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 import subprocess
 import sys
 import time
+from itertools import permutations
 from pathlib import Path
 from threading import Barrier
 from types import SimpleNamespace
@@ -18,6 +19,7 @@ from ledgerwash import scratch, settings
 from ledgerwash.functions import similarity
 from ledgerwash.operators import matrices
 from ledgerwash.operators.buckets import join_buckets
+from ledgerwash.operators.dependencies import dependency_strength
 from ledgerwash.operators.lookup import attach, fetch
 from ledgerwash.operators.modes import hold_vote, overwrite_with_mode
 from ledgerwash.operators.snapshots import value_transitions
@@ -28,7 +30,7 @@ from ledgerwash.purchases import COLUMNS
 from ledgerwash.sources.tables import spread
 from tests.expected.accounting import profile_differences
 from tests.expected.sales import classic, corrected
-from tests.support import assert_rows, rows_of, shuffle_sizes
+from tests.support import assert_rows, executed_steps, rows_of, shuffle_sizes
 
 NO_BROADCASTS = {
     settings.BROADCAST_BYTES.name: 0,
@@ -254,6 +256,14 @@ def test_comparing_the_profiles_standardises_the_export_once(spark, odd_shop, mo
     assert standardized.call_count == 1
 
 
+def test_no_task_holds_the_counts_of_all_pairs_of_columns(spark):
+    rows = spark.range(1000, numPartitions=1).withColumns(dict.fromkeys("abcd", F.col("id")))
+    measured = dependency_strength(rows, list("abcd"))
+    counting = (step for step in executed_steps(measured) if step.nodeName() == "HashAggregate")
+    assert max(step.metrics().apply("numOutputRows").value() for step in counting) <= 2000
+    assert_rows(measured, [(*pair, 1000, 1000, 0, 0, 1.0) for pair in permutations("abcd", 2)])
+
+
 def test_a_key_with_thousands_of_statuses_is_spread_over_tasks(spark, configure, monkeypatch):
     configure({"spark.sql.shuffle.partitions": 16})
     tiled, tiles = [], matrices._tiles
