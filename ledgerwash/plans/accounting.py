@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerwash.functions.columns import first_label
 from ledgerwash.functions.numbers import to_number
 from ledgerwash.operators.columns import melt, one_row_each, union_all
-from ledgerwash.operators.lookup import attach
+from ledgerwash.operators.lookup import fetch
 from ledgerwash.overlap import concurrently
 from ledgerwash.plans.cleaning import Profile, clean, clean_by_both_profiles
 from ledgerwash.plans.standardize import sale_month, with_amounts
@@ -32,7 +32,7 @@ def clean_sales_quarantine(
     replaces, so that they can be repaired at the source.
     """
     dropped = clean(read_export(spark, data_dir)).dropped_lines()
-    quarantined = attach(read_table(spark, data_dir, EXPORT), dropped, ["line_id"], "inner")
+    quarantined = fetch(read_table(spark, data_dir, EXPORT), dropped, "line_id")
     stored = write_table(quarantined, f"{output_folder(spark, output_dir)}/quarantine")
     return stored.select("line_id", PURCHASE_ID, "reason", "duplicate_of")
 

@@ -93,7 +93,8 @@ class Cleaning:
 
     def dropped_lines(self) -> DataFrame:
         """Every other line: ``order``, reason and, for a repeat, duplicate_of."""
-        repeats = later_copies(self.kept, self.order).select(self.order, "duplicate_of")
+        suspects, _ = self._suspects_and_singles
+        repeats = later_copies(suspects, self.order).select(self.order, "duplicate_of")
         return union_all([self.rejected, repeats.withColumn("reason", F.lit("duplicate"))])
 
     @cached_property

@@ -248,6 +248,20 @@ def test_tracing_moves_only_the_lines_that_may_have_a_copy(wide_lines):
     assert_rows(traced, classic(wide_lines.toArrow().to_pylist()).kept)
 
 
+def test_the_quarantine_neither_compares_nor_moves_most_sound_lines(
+    spark, wide_lines, configure, tmp_path, monkeypatch
+):
+    configure({settings.BROADCAST_BYTES.name: 2000, "spark.sql.autoBroadcastJoinThreshold": -1})
+    wide_lines.write.parquet(f"{tmp_path}/purchase_export.parquet")
+    compared, written = Mock(wraps=cleaning.later_copies), Mock(wraps=accounting.write_table)
+    monkeypatch.setattr(cleaning, "later_copies", compared)
+    monkeypatch.setattr(accounting, "write_table", written)
+    dropped = accounting.clean_sales_quarantine(spark, str(tmp_path))
+    assert_rows(dropped, classic(wide_lines.toArrow().to_pylist()).dropped)
+    assert compared.call_args.args[0].count() < 400
+    assert sum(shuffle_sizes(written.call_args.args[0])) < 10**6
+
+
 def test_comparing_the_profiles_standardises_the_export_once(spark, odd_shop, monkeypatch):
     standardized = Mock(wraps=cleaning.standardize)
     monkeypatch.setattr(cleaning, "standardize", standardized)
