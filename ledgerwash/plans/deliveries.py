compare_csv_deliveries: halve the passes over delivered lines

Symptom: Comparing two CSV deliveries read ten rows for each delivered line.
Evidence: Each side's staged lines were scanned six times: twice to number them, and once each for multi-line records, headers, malformed records and rows. The last two both judged every record.
Fix: Let those steps share their passes in pairs. One aggregation numbers the lines, headers are picked up with the multi-line records, and the malformed records come from the parsed table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3656 -> 3421 s, shuffle 0.92 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 8.39 -> 5.08 GB, longest task 103 -> 102 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 17993 -> 15360 s, shuffle 27.07 -> 19.96 GB, spill 0.00 -> 0.00 GB, read 52.92 -> 32.60 GB, longest task 105 -> 94 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 4293 -> 2318 s, shuffle 0.92 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 8.41 -> 5.08 GB, longest task 126 -> 59 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerwash.operators.columns import InputError, upper_headers
 from ledgerwash.overlap import concurrently
 from ledgerwash.purchases import COLUMNS, REQUIRED_COLUMNS
-from ledgerwash.scratch import output_folder, stage
+from ledgerwash.scratch import output_folder
 from ledgerwash.sources.csv_delivery import Delivery, parse_delivery, read_delivery
 from ledgerwash.sources.csv_records import mark_headers
 from ledgerwash.sources.csv_tables import read_csv, write_csv
@@ -35,8 +35,9 @@ def receive_table(spark: SparkSession, input_path: str, output_dir: str) -> Data
     delivery = read_delivery(spark, input_path, (), (), keep_unknown=True, ignore_case=True)
     if not delivery.extras:
         raise InputError(f"{input_path} holds no *.csv file with a header.")
-    set_aside(delivery, output_dir)
-    return stage(delivery.rows().select(*delivery.extras)).toDF(*delivery.extras.values())
+    parsed = delivery.staged()
+    set_aside(parsed, output_dir)
+    return parsed.rows().select(*parsed.extras).toDF(*parsed.extras.values())
 
 
 def set_aside(delivery: Delivery, output_dir: str) -> None:

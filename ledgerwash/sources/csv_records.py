@@ -39,9 +39,11 @@ def assemble_records(lines: DataFrame) -> DataFrame:
         (line == F.col("numbering.header")).alias("is_header"),
     )
 
-    place = ["file_name", "line"]
-    single = attach(numbered, spans, place, "left_anti", "line")
-    joined = checkpoint(_joined(attach(numbered, spans, place, "inner", "line")))
+    placed = attach(numbered, spans, ["file_name", "line"], row_id="line")
+    # Headers are kept with the joined records, so that asking for them reads no other line.
+    is_apart = F.isnotnull("record_id") | F.col("is_header")
+    single = placed.where(~is_apart).withColumn("is_header", F.lit(False))
+    joined = checkpoint(_joined(placed.where(is_apart)))
     return union_all([single, joined]).select(
         "file_name",
         F.col("line").alias("record_id"),
@@ -75,35 +77,39 @@ def _staged(lines: DataFrame) -> DataFrame:
 def _blocks(staged: DataFrame) -> DataFrame:
     """Gather the readings of consecutive lines, and number each file's lines from 1."""
     block = F.expr(f"position DIV {GROUP_ROWS.of(staged.sparkSession)}").alias("block")
-    gathered = staged.groupBy("file_name", "split", block).agg(
-        F.sort_array(F.collect_list(F.struct("position", "outside", "inside"))).alias("lines")
-    )
-    in_file = Window.partitionBy("file_name")
-    in_order = in_file.orderBy("split", "block")
-    header = F.coalesce(F.min(F.col("first_text") + F.col("shift")).over(in_file), F.lit(1))
-    numbers = (
+    gathered = checkpoint(
         staged.groupBy("file_name", "split", block)
         .agg(
+            F.sort_array(F.collect_list(F.struct("position", "outside", "inside"))).alias("lines"),
             F.count("*").alias("size"),
             F.min("position").alias("first"),
             F.min(F.when(F.col("outside") != NO_READING, F.col("position"))).alias("first_text"),
         )
+        .select("*", "lines.outside", "lines.inside")
+        .drop("lines")
+    )
+    in_file = Window.partitionBy("file_name")
+    in_order = in_file.orderBy("split", "block")
+    header = F.coalesce(F.min(F.col("first_text") + F.col("shift")).over(in_file), F.lit(1))
+    # The readings stay out of the window, which brings all of a file's blocks to one task.
+    numbers = (
+        gathered.drop("outside", "inside")
         .withColumn("first_line", F.sum("size").over(in_order) - F.col("size") + 1)
         .withColumn("opens_split", ~F.lag("split").over(in_order).eqNullSafe(F.col("split")))
         .withColumn("shift", F.col("first_line") - F.col("first"))
         .withColumn("numbering", F.struct("shift", header.alias("header")))
     )
-    return gathered.join(numbers, ["file_name", "split", "block"]).select(
-        *("file_name", "split", "first_line", "opens_split", "numbering"),
-        *("lines.outside", "lines.inside"),
+    place = ["file_name", "split", "block"]
+    return attach(gathered.select(*place, "outside", "inside"), numbers, place, "inner").select(
+        "file_name", "split", "first_line", "opens_split", "numbering", "outside", "inside"
     )
 
 
-def _joined(spanned: DataFrame) -> DataFrame:
+def _joined(lines: DataFrame) -> DataFrame:
     """Join the lines of each record, apart from the skipped ones."""
-    is_skipped, record_id = F.col("is_skipped"), F.col("record_id")
+    is_skipped, record_id = F.col("is_skipped"), F.coalesce("record_id", "line")
     parts = F.sort_array(F.collect_list(F.struct("line", "text")))
-    return spanned.groupBy(
+    return lines.groupBy(
         "file_name",
         F.when(is_skipped, F.col("line")).otherwise(record_id).alias("line"),
         F.when(is_skipped, record_id).alias("part_of"),

@@ -1,8 +1,10 @@
 """Loading tables into Python, and comparing Spark's results with expected rows."""
 
 import math
+import re
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -68,6 +70,25 @@ def rows_scanned(frame):
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
+@contextmanager
+def recorded_scans(spark):
+    """Yield a list that, after the block, has the columns of each Parquet scan that it ran."""
+    history, scans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        found = history.executionsList()
+        return {found.apply(index).executionId() for index in range(found.size())}
+
+    earlier = executions()
+    yield scans
+    for execution in executions() - earlier:
+        steps = history.planGraph(execution).allNodes()
+        for step in (steps.apply(index) for index in range(steps.size())):
+            if step.name().startswith("Scan parquet"):
+                scans.append(set(re.findall(r"(\w+)#", step.desc().partition("]")[0])))
+
+
 def shuffle_sizes(frame):
     """The uncompressed bytes of each shuffle that computing a table takes."""
     shuffles = (step for step in executed_steps(frame) if step.nodeName() == "Exchange")

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from ledgerwash.cli import main
-from ledgerwash.plans.deliveries import csv_file_validation, csv_sink, scan_folder
+from ledgerwash.plans.deliveries import csv_file_validation, csv_sink, receive_table, scan_folder
 from ledgerwash.plans.sales import clean_csv_export
 from ledgerwash.plans.standardize import DATE_LAYOUTS
 from ledgerwash.purchases import COLUMNS, REQUIRED_COLUMNS
@@ -18,7 +18,7 @@ from ledgerwash.streaming.drop_folder import ingest_folder
 from tests.expected import deliveries as expected
 from tests.expected.values import groups
 from tests.odd_tables import write_files, write_tables
-from tests.support import Tables, assert_rows
+from tests.support import Tables, assert_rows, recorded_scans
 
 
 def awkward_rows(count):
@@ -76,6 +76,42 @@ def test_a_stray_quote_costs_one_line_and_not_the_rest_of_the_file(spark, tmp_pa
     assert_rows(read_rows(spark, tmp_path), [("x.csv", number, "x") for number in "234"])
 
 
+def test_a_table_is_received_in_three_passes_over_its_lines(spark, tmp_path):
+    (tmp_path / "in.csv").write_text('a,b\n1,"two\nlines"\n2,x\ntoo,many,fields\n')
+    with recorded_scans(spark) as scans:
+        table = receive_table(spark, f"{tmp_path}/in.csv", f"{tmp_path}/out")
+        assert_rows(table, [("1", "two\nlines"), ("2", "x")])
+    assert sum("position" in columns for columns in scans) == 3
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_a_received_table_keeps_null_and_repeated_keys_under_odd_headers(
+    spark, tmp_path, request, is_large
+):
+    if is_large:
+        request.getfixturevalue("low_limits")
+    files = {
+        "late_header.csv": "\n" * 15 + "A,B\n1,x\n1,x\n\n,NA\n2\ntoo,many,fields\n",
+        "long_header.csv": 'a,"c\nd"\n' + '3,"y\nz"\n' * 8,
+        "only_header.csv": "a,b\n",
+        "blank.csv": "\n\n",
+        "empty.csv": "",
+    }
+    (tmp_path / "in").mkdir()
+    for name, text in files.items():
+        (tmp_path / "in" / name).write_text(text)
+    table = receive_table(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert table.columns == ["a", "b", "c\nd"]
+    plain = [("1", "x", None), ("1", "x", None), (None, None, None), ("2", None, None)]
+    assert_rows(table, plain + [("3", None, "y\nz")] * 8)
+    schema = "file_name string, record_id bigint, raw_text string, part_of bigint"
+    malformed = read_csv(spark, f"{tmp_path}/out/malformed_records", schema)
+    assert_rows(malformed, [("late_header.csv", 22, "too,many,fields", None)])
+    schema = "file_name string, verdict string, missing_columns string"
+    refused = read_csv(spark, f"{tmp_path}/out/refused_files", schema)
+    assert_rows(refused, [("blank.csv", "bad_header", None), ("empty.csv", "bad_header", None)])
+
+
 def test_the_lines_that_a_broken_record_runs_on_for_are_set_aside_with_it(spark, tmp_path):
     (tmp_path / "x.csv").write_text('a,b\n1,"stray\nshort\ntoo,many,fields\n2,"x\ny"\nshort')
     delivery = read_delivery(spark, str(tmp_path), "ab", "ab")
