@@ -151,16 +151,22 @@ def clean_versions(
     """Clean several versions of an export by the classic rules, each with its own statistics.
 
     ``versions`` names boolean columns that tell which lines each one has. A line that is in
-    several versions is standardised only once.
+    several versions is standardised only once, and read once for their names, prices and fees each.
     """
     require_columns(raw, [order, *versions, *purchases.REQUIRED_COLUMNS])
     staged = stage(_classic_lines(raw))
+    names, prices, fills = _learn_by_version(staged, versions, order, threshold)
+
+    def clean_version(number: int, version: str) -> Cleaning:
+        def own(table: Stored) -> Stored:
+            return store(table.frame.where(F.col("_version") == number).drop("_version"))
 
-    def clean_version(version: str) -> Cleaning:
         lines = staged.where(quoted(version)).drop(*versions)
-        return _classic(lines, order, threshold, is_staged=True)[0]
+        known = {"names": own(names), "prices": own(prices), "fills": fills[number]}
+        return _classic(lines, order, threshold, is_staged=True, **known)[0]
 
-    return concurrently(raw.sparkSession, *(partial(clean_version, name) for name in versions))
+    steps = (partial(clean_version, *numbered) for numbered in enumerate(versions))
+    return concurrently(raw.sparkSession, *steps)
 
 
 def clean_by_both_profiles(
@@ -219,15 +225,46 @@ def _classic_lines(raw: DataFrame, date_layouts: Sequence[str] = (ISO_LAYOUT,))
     return standardize(_without_stated_total(raw), date_layouts=date_layouts, produto=product_name)
 
 
+def _learn_by_version(
+    staged: DataFrame, versions: Sequence[str], order: str, threshold: int
+) -> tuple[Stored, Stored, list[dict[str, float]]]:
+    """The classic names and prices of all versions, numbered by _version, and the fills of each.
+
+    Each version is a block of its own, so all of them are worked out in the same jobs. Sellers are
+    not, since their lookup grows with the lines and would sooner be too large to broadcast.
+    """
+    block, group = ["_version"], ["_version", *PRICE_GROUP]
+    each_version = F.posexplode(F.array(*map(quoted, versions))).alias("_version", "_has_line")
+    lines = staged.select(order, *PRICE_GROUP, "valor", "frete", each_version).where("_has_line")
+    names = _merged_products(lines, order, threshold, Profile.CLASSIC, block)
+    lines = replace_names(lines, "produto", names, block, order)
+    prices = outliers.price_statistics(lines, group, "valor")
+    screened = outliers.screen_prices(lines, group, "valor", "_fault", prices, order)
+    lines, _ = _split_by_price(screened, keep_ungrouped=False)
+    fees = {f"_{n}": F.when(F.col("_version") == n, F.col("frete")) for n in range(len(versions))}
+    found = mean_median_fills(lines.withColumns(fees), list(fees))
+    return names, prices, [{"frete": found[fee]} if fee in found else {} for fee in fees]
+
+
 def _classic(
-    lines: DataFrame, order: str, threshold: int, is_staged: bool = False
+    lines: DataFrame,
+    order: str,
+    threshold: int,
+    is_staged: bool = False,
+    names: Stored | None = None,
+    prices: Stored | None = None,
+    fills: Mapping[str, float] | None = None,
 ) -> tuple[Cleaning, Lessons]:
-    staged, names, sellers = _learn_names(lines, order, threshold, Profile.CLASSIC, is_staged)
+    """Clean standardised lines. Their ``names``, ``prices`` and ``fills`` may be known already."""
+    staged, names, sellers = _learn_names(
+        lines, order, threshold, Profile.CLASSIC, is_staged, names
+    )
     lines = replace_names(staged, "produto", names, row_id=order)
-    prices = outliers.price_statistics(lines, PRICE_GROUP, "valor")
+    prices = prices or outliers.price_statistics(lines, PRICE_GROUP, "valor")
     screened = outliers.screen_prices(lines, PRICE_GROUP, "valor", "_fault", prices, order)
     lines, badly_priced = _split_by_price(screened, keep_ungrouped=False)
-    fills = mean_median_fills(lines, ["frete"])
+    if fills is None:
+        fills = mean_median_fills(lines, ["frete"])
     lines = _classic_amounts(lines, fills)
     complete, incomplete = _require_seller_and_amounts(sellers.apply(lines, order))
     brands = store(group_mode(complete, ["produto"], "marca").select("produto", "mode"))
@@ -319,7 +356,12 @@ def _outcome(lines: DataFrame, sellers: Vote, rejected: list[DataFrame], order:
 
 
 def _learn_names(
-    lines: DataFrame, order: str, threshold: int, profile: Profile, is_staged: bool
+    lines: DataFrame,
+    order: str,
+    threshold: int,
+    profile: Profile,
+    is_staged: bool,
+    known: Stored | None = None,
 ) -> tuple[DataFrame, Stored, Vote]:
     """The staged lines, the mapping that merges their product names, and the vote on sellers.
 
@@ -328,8 +370,7 @@ def _learn_names(
     is_classic = profile is Profile.CLASSIC
 
     def merge_products() -> Stored:
-        mapping = canonical_names(vocabulary(lines, "produto", order), threshold)
-        return store(apply_to(mapping, title_case, ["canonical"]) if is_classic else mapping)
+        return known or _merged_products(lines, order, threshold, profile)
 
     def stage_and_vote() -> tuple[DataFrame, Vote]:
         staged = lines if is_staged else stage(lines)
@@ -339,6 +380,14 @@ def _learn_names(
     return staged, products, sellers
 
 
+def _merged_products(
+    lines: DataFrame, order: str, threshold: int, profile: Profile, block: Sequence[str] = ()
+) -> Stored:
+    mapping = canonical_names(vocabulary(lines, "produto", order, block), threshold, block)
+    is_classic = profile is Profile.CLASSIC
+    return store(apply_to(mapping, title_case, ["canonical"]) if is_classic else mapping)
+
+
 def _split_by_price(screened: DataFrame, keep_ungrouped: bool) -> tuple[DataFrame, DataFrame]:
     faults = [
         (reason, F.col("_fault") == fault)

@@ -15,7 +15,7 @@ from tests.expected import names as expected_names
 from tests.expected import values as v
 from tests.expected.sales import classic
 from tests.odd_tables import write_tables
-from tests.support import Tables, assert_rows, rows_of, rows_scanned
+from tests.support import Tables, assert_rows, recorded_scans, rows_of, rows_scanned
 
 
 @pytest.fixture
@@ -174,6 +174,35 @@ def test_a_first_refresh_standardises_untouched_lines_once(spark, odd_shop, tmp_
     assert sum(counts) == len(export) + sum(row["message_id"] is not None for row in merged)
 
 
+def test_versions_share_the_scans_for_names_prices_and_fees(spark, odd_shop):
+    export = spark.read.parquet(f"{odd_shop.folder}/purchase_export.parquet").limit(40)
+    versions = {"even": F.expr("line_id % 2 = 0"), "whole": F.lit(True)}
+    with recorded_scans(spark) as scans:
+        cleaning.clean_versions(export.withColumns(versions), list(versions))
+    assert sum("vendedor" not in columns for columns in scans) == 3
+
+
+def test_each_version_is_cleaned_as_if_it_were_alone(spark, odd_shop, tmp_path):
+    lines = odd_shop["purchase_export"][:60]
+    keys = ("id_da_compra", "produto", "marca", "valor", "frete", "vendedor")
+    gaps = [line | {key: None} for key in keys for line in lines[:8]]
+    export = [line | {"line_id": n} for n, line in enumerate(lines + gaps + lines[:10])]
+    versions = {
+        "v1.0": export[:80],
+        "v2.0": export[20:],
+        "no fees": [line for line in export if line["frete"] is None],
+        "no lines": [],
+    }
+    marks = {
+        name: F.col("line_id").isin([line["line_id"] for line in own])
+        for name, own in versions.items()
+    }
+    folder = write_tables(tmp_path, purchase_export=export)
+    raw = spark.read.parquet(f"{folder}/purchase_export.parquet").withColumns(marks)
+    for cleaned, own in zip(cleaning.clean_versions(raw, list(versions)), versions.values()):
+        assert_rows(cleaned.clean_rows(), classic(own).kept)
+
+
 def test_merging_the_same_names_again_changes_nothing(spark, odd_shop, tmp_path):
     for _ in range(2):
         dictionary = names.extend_name_dictionary(spark, odd_shop.folder, str(tmp_path))
