@@ -73,9 +73,11 @@ def stream_clean_sales(
         )
 
         resold = sellers.where("NOT vendedor <=> previous_seller").select(PURCHASE_ID)
-        fetched = (members.rows_with(keys, before=number + 1) for keys in (groups, resold))
-        lines = checkpoint(union_all(fetched))
-        affected = lines.select("line_id").union(moves.select("line_id")).distinct()
+        # The batch's own lines are at hand, so only earlier batches are searched.
+        fetched = union_all(members.rows_with(keys, before=number) for keys in (groups, resold))
+        unmoved = checkpoint(fetched.join(moves, "line_id", "left_anti"))
+        lines = unmoved.unionByName(usable.drop("is_usable"))
+        affected = unmoved.select("line_id").union(moves.select("line_id")).distinct()
         updates = affected.join(_settled(lines, sellers), "line_id", "left")
         clean.merge(updates, number, delete_where=is_gone)
 

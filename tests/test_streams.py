@@ -20,7 +20,7 @@ from ledgerwash.streaming.runner import Pace, read_feed
 from tests.expected import deliveries as expected_files
 from tests.expected import streams as expected
 from tests.odd_tables import write_files, write_rows
-from tests.support import assert_rows, rows_scanned
+from tests.support import Tables, assert_rows, rows_scanned
 
 FILE_BY_FILE = Pace(batch_bytes=1)
 
@@ -142,6 +142,38 @@ def test_the_shops_feed_is_cleaned_by_the_lessons_of_its_export(spark, small_sho
     assert_rows(cleaned, expected.stream_clean_sales(small_shop))
 
 
+def test_a_batch_of_sales_fetches_only_lines_of_earlier_batches(
+    spark, small_shop, tmp_path, monkeypatch
+):
+    # Made up for the test: repeats, gaps, a redelivery, a deletion and a seller that comes late.
+    line = small_shop["purchase_feed"][0] | {"is_deleted": False, "vendedor": "Ana"}
+    line |= {"produto": "Mesa", "marca": "Alfa", "valor": "10", "quantidade": "1", "frete": "2"}
+
+    def message(number, line_id, purchase, **values):
+        return line | {"message_id": number, "line_id": line_id, "id_da_compra": purchase} | values
+
+    first = [message(n, n, 1) for n in (1, 1, 2, 3)]
+    first += [message(4, 4, 2, vendedor=None), message(5, 5, None), message(6, 6, 3)]
+    second = [message(7, 1, 1, is_deleted=True), message(8, 8, 2), message(9, 6, 3, produto=None)]
+    write_rows(tmp_path / "purchase_export.parquet", "purchase_export", [line])
+    fetched, rows_with = [], ClusteredTable.rows_with
+
+    def fetch_and_record(*arguments, **options):
+        found = rows_with(*arguments, **options)
+        fetched.extend(found.inputFiles())
+        return found
+
+    monkeypatch.setattr(ClusteredTable, "rows_with", fetch_and_record)
+    for number, (messages, line_ids) in enumerate([(first, [1, 6]), (second, [2, 4])]):
+        path = tmp_path / "purchase_feed.parquet" / f"{number}.parquet"
+        write_rows(path, "purchase_feed", messages)
+        cleaned = STREAM_JOBS["stream_clean_sales"](spark, str(tmp_path), f"{tmp_path}/out")
+        assert_rows(cleaned.select("line_id"), zip(line_ids))
+        assert_rows(cleaned, expected.stream_clean_sales(Tables(tmp_path)))
+        assert not any(f"/batch={number}/" in file for file in fetched)
+    assert any("/usable_lines/changes/batch=0/" in file for file in fetched)
+
+
 def test_a_stream_leaves_the_session_settings_alone(spark, empty_shop):
     before = spark.conf.getAll
     assert STREAM_JOBS["stream_upsert_lines"](spark, empty_shop.folder).isEmpty()
