@@ -18,7 +18,7 @@ from ledgerwash.scratch import Stored, checkpoint, output_folder, store
 from ledgerwash.sources.batches import AppendTable, KeyedTable
 from ledgerwash.sources.clustered import ClusteredTable
 from ledgerwash.sources.tables import read_export
-from ledgerwash.streaming.runner import CATCH_UP, Pace, read_feed, run_stream
+from ledgerwash.streaming.runner import CATCH_UP, Pace, adaptively, read_feed, run_stream
 from ledgerwash.streaming.votes import SellerVotes
 
 _LESSON_SCHEMAS = {
@@ -82,7 +82,7 @@ def stream_clean_sales(
         clean.merge(updates, number, delete_where=is_gone)
 
     messages = read_feed(spark, data_dir, pace)
-    run_stream(latest_per_line(messages, *COLUMNS), refresh, output_dir, pace)
+    run_stream(latest_per_line(messages, *COLUMNS), adaptively(spark, refresh), output_dir, pace)
     return clean.read()
 
 

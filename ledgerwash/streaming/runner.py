@@ -25,6 +25,8 @@ _STATE_ON_DISK = {
 # By default Spark skips a new file that was last modified a week before the newest one it has seen.
 _ANY_AGE = "36500d"
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 # A stream copies the session's settings when it starts, so streams start one at a time.
 _STARTING = Lock()
 
@@ -103,6 +105,27 @@ def run_stream(
         query.stop()
 
 
+def adaptively(
+    spark: SparkSession, store_batch: Callable[[DataFrame, int], None]
+) -> Callable[[DataFrame, int], None]:
+    """Give the queries of ``store_batch`` adaptive execution, if those of ``spark`` have it.
+
+    A stream with state turns it off in its own session, to which its batches belong. Every shuffle
+    of a batch would then run a task per partition, however few rows it has.
+    """
+
+    def store_adaptively(batch: DataFrame, number: int) -> None:
+        settings = batch.sparkSession.conf
+        earlier = settings.get(_ADAPTIVE)
+        settings.set(_ADAPTIVE, spark.conf.get(_ADAPTIVE))
+        try:
+            store_batch(batch, number)
+        finally:
+            settings.set(_ADAPTIVE, earlier)
+
+    return store_adaptively
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the moment, those settings that the session has no value of its own for."""

@@ -9,14 +9,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgerwash.catalog import STREAM_JOBS
-from ledgerwash.feed import MESSAGE_SCHEMA
+from ledgerwash.feed import MESSAGE_SCHEMA, latest_per_line
 from ledgerwash.operators.columns import union_all
 from ledgerwash.settings import UNFILTERED_ROWS
 from ledgerwash.sources.batches import AppendTable
 from ledgerwash.sources.clustered import ClusteredTable
 from ledgerwash.streaming.drop_folder import ingest_folder
 from ledgerwash.streaming.redeliveries import first_deliveries
-from ledgerwash.streaming.runner import Pace, read_feed
+from ledgerwash.streaming.runner import Pace, adaptively, read_feed, run_stream
 from tests.expected import deliveries as expected_files
 from tests.expected import streams as expected
 from tests.odd_tables import write_files, write_rows
@@ -174,6 +174,21 @@ def test_a_batch_of_sales_fetches_only_lines_of_earlier_batches(
     assert any("/usable_lines/changes/batch=0/" in file for file in fetched)
 
 
+def test_the_shuffles_of_small_batches_end_in_one_task(spark, odd_shop, tmp_path):
+    for part in range(2):
+        path = tmp_path / "purchase_feed.parquet" / f"{part}.parquet"
+        write_rows(path, "purchase_feed", odd_shop["purchase_feed"][part::2])
+    tasks = []
+
+    def count_tasks(batch, _):
+        products = batch.select("produto").distinct()
+        tasks.append(products.rdd.getNumPartitions())
+
+    latest = latest_per_line(read_feed(spark, str(tmp_path), FILE_BY_FILE), "produto")
+    run_stream(latest, adaptively(spark, count_tasks), f"{tmp_path}/out", FILE_BY_FILE)
+    assert tasks == [1, 1]
+
+
 def test_a_stream_leaves_the_session_settings_alone(spark, empty_shop):
     before = spark.conf.getAll
     assert STREAM_JOBS["stream_upsert_lines"](spark, empty_shop.folder).isEmpty()
